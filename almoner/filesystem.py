@@ -1,0 +1,106 @@
+"""File metadata through Hadoop, so that a path means here what it means to Spark."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder, named relative to the folder that was listed."""
+
+    name: str
+    is_folder: bool
+    n_bytes: int
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of something below ``folder``."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """``path`` written so that Spark's readers take it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` as a percent-encoded URI."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    system, located = _locate(spark, path)
+    return system.isFile(located)
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in ``folder``, in name order."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        raise FileNotFoundError(folder)
+    return sorted(
+        Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
+        for status in system.listStatus(located)
+    )
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Every file below ``folder``, including the empty and hidden ones that Spark passes over."""
+    for entry in entries(spark, folder):
+        if entry.is_folder:
+            for inner in walk(spark, join(folder, entry.name)):
+                yield inner._replace(name=join(entry.name, inner.name))
+        else:
+            yield entry
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. Fails if the file exists."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the Spark application ends."""
+    system, located = _locate(spark, path)
+    if system.exists(located):
+        raise FileExistsError(path)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

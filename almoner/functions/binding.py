@@ -1,0 +1,25 @@
+"""Keep Spark from evaluating a costly expression more than once per row."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it.
+
+    Spark does not share repeated subexpressions inside lambdas or conditional branches.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def fenced(value: Column) -> Column:
+    """``value`` as a generated column, for use at the top level of a projection.
+
+    A filter on an ordinary column is pushed below the projection together with a copy of the
+    column's expression. A filter on a generated column stays where it is.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,53 @@
+"""What a captured response amounts to. These read the columns of a capture table by name."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from almoner.functions.text import has_text
+
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+
+
+def succeeded() -> Column:
+    """Whether a response came and was no error. Never null."""
+    status = F.col("status")
+    return status.isNotNull() & (status < 400)
+
+
+def is_usable() -> Column:
+    """Whether the capture succeeded and has a body. Never null."""
+    return succeeded() & has_text(F.col("html"))
+
+
+def is_redirect() -> Column:
+    """Whether the capture sends the client on to another address."""
+    return F.col("status").isin(*REDIRECT_STATUSES) & has_text(F.col("redirect_to"))
+
+
+def fetch_result() -> Column:
+    """A one-word account of how the fetch went."""
+    status = F.col("status")
+    return (
+        F.when(status.isNull(), "no_response")
+        .when(status == 429, "throttled")
+        .when(status == 404, "not_found")
+        .when(status >= 500, "server_error")
+        .when(status >= 400, "client_error")
+        .when(status >= 300, "redirect")
+        .when(has_text(F.col("html")), "ok")
+        .otherwise("empty")
+    )
+
+
+def fetch_week() -> Column:
+    """The Monday on or before the fetch."""
+    return F.trunc(F.col("fetched_at").cast("date"), "week")
+
+
+def fetch_hour() -> Column:
+    """The start of the clock hour of the fetch."""
+    # date_trunc would pass through the session's time zone and lose an hour each spring.
+    fields = [part("fetched_at") for part in (F.year, F.month, F.day, F.hour)]
+    return F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0))

@@ -1,0 +1,38 @@
+"""Cells of a one-line CSV record.
+
+``from_csv`` needs one schema for all rows and silently repairs broken quoting. Registry files
+each have their own header, and a broken line has to be told from a good one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A cell that opens with a quote ends at its closing quote, inner quotes doubled.
+# Any other cell is literal text up to the next comma.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+
+
+def cells(line: Column) -> Column:
+    """The unquoted, untrimmed cells of ``line``, or null if it breaks the quoting."""
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(
+        F.transform(_quoted_cells(line), _unquoted)
+    )
+
+
+def cell_count(line: Column) -> Column:
+    """The number of cells in ``line``, or null if it breaks the quoting."""
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~line.contains('"'), n_commas + 1).otherwise(F.array_size(_quoted_cells(line)))
+
+
+def _quoted_cells(line: Column) -> Column:
+    terminated = F.concat(line, F.lit(","))
+    return F.when(line.rlike(_RECORD), F.regexp_extract_all(terminated, F.lit(f"({_CELL}),")))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

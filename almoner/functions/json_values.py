@@ -1,0 +1,107 @@
+"""Read JSON of unknown shape with ``from_json`` and keep each value as it was written.
+
+Asked for a string, ``from_json`` turns ``4.50`` into ``4.5`` and returns the same text for the
+array ``[1]`` as for the string ``"[1]"``. So `marked` first rewrites every scalar as a string
+that shows its kind: ``"text"`` becomes ``"=text"``, while ``4.50``, ``true`` and ``null`` become
+``"4.50="``, ``"true="`` and ``"null="``. Valid JSON stays valid and invalid JSON stays invalid.
+`members` and `elements` take marked JSON apart, and the ``*_value`` functions unmark the parts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from almoner.functions.binding import let
+from almoner.functions.text import quoted_name
+
+# All repetition is possessive, so that Java matches long values without recursion.
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_SCALAR = rf'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|({_NUMBER}|true|false|null)(?!\s*+:)'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def decoded_string(literal: Column) -> Column:
+    """The text of a literal that matches `STRING`, quotes included."""
+    parsed = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")
+    return F.when(literal.contains("\\"), F.get(parsed, 0)).otherwise(F.btrim(literal, F.lit('"')))
+
+
+def marked(json: Column) -> Column:
+    """``json`` with every scalar and member name marked."""
+    return F.regexp_replace(json, _SCALAR, '"$2=$1"')
+
+
+def members(marked_json: Column, names: Sequence[str]) -> Column:
+    """The named members of the object that the text starts with, as a struct of marked values.
+
+    Null unless a valid object starts there. Of repeated members the last wins.
+    """
+    parsed = F.from_json(marked_json, f"{_marked_fields(names)}, corrupt string", _STRICT)
+    return F.when(
+        marked_json.startswith("{"),
+        let(parsed, lambda found: F.when(found["corrupt"].isNull(), _named(found, names))),
+    )
+
+
+def document_members(marked_json: Column, names: Sequence[str]) -> Column:
+    """Like `members`, but null unless the whole text is exactly one object."""
+    # from_json ignores what follows the first value, so an end mark is parsed after the text.
+    # The text cannot forge the mark, because all of its own member names are marked.
+    enclosed = F.concat(F.lit('{"items":['), marked_json, F.lit(',{"end":true}]}'))
+    schema = f"items array<struct<{_marked_fields(names)}, `end` boolean>>, corrupt string"
+
+    def only_object(found: Column) -> Column:
+        items = found["items"]
+        is_whole = found["corrupt"].isNull() & F.get(items, 1)["end"]
+        return F.when(is_whole, _named(F.get(items, 0), names))
+
+    return let(F.from_json(enclosed, schema, _STRICT), only_object)
+
+
+def member(marked_json: Column, name: str) -> Column:
+    """One member of a marked value that came from a valid document; null for a non-object."""
+    parsed = F.from_json(marked_json, _marked_fields([name]))
+    return F.when(marked_json.startswith("{"), parsed[f"={name}"])
+
+
+def elements(marked_json: Column) -> Column:
+    """The marked elements of the array that the text starts with; null unless it is valid."""
+    return F.from_json(marked_json, "array<string>", _STRICT)
+
+
+def string_value(value: Column) -> Column:
+    """The text of a marked string; null for any other value."""
+    return F.when(value.startswith("="), F.substr(value, F.lit(2)))
+
+
+def number_value(value: Column) -> Column:
+    """A marked number as it was written; null for any other value."""
+    return F.when(value.rlike(r"\A[-0-9]"), F.substring_index(value, "=", 1))
+
+
+def scalar_value(value: Column) -> Column:
+    """The text of a marked string, number or boolean; null for any other value."""
+    written = F.when(value.rlike(r"\A[-0-9tf]"), F.substring_index(value, "=", 1))
+    return F.coalesce(string_value(value), written)
+
+
+def is_null_value(value: Column) -> Column:
+    """Whether a marked value is a JSON null, as opposed to absent."""
+    return value == "null="
+
+
+def _marked_fields(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted_name('=' + name)} string" for name in names)
+
+
+def _named(parsed: Column, names: Sequence[str]) -> Column:
+    return F.struct(*[parsed[f"={name}"].alias(name) for name in names])

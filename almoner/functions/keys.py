@@ -1,0 +1,55 @@
+"""The key of an organization, its EIN, and the address of its page.
+
+An EIN is nine digits held as text, because leading zeros are significant.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_BASE_URL = "https://ratings.example.org"
+KEY_HEADER = "EIN"
+PAGE_PATH = "/ein/"
+PAGE_FILE_SUFFIX = "_html.txt"
+
+
+def is_well_formed(key: Column) -> Column:
+    """Whether ``key`` is exactly nine ASCII digits. Never null."""
+    return key.isNotNull() & key.rlike(r"\A[0-9]{9}\z")
+
+
+def is_listable(key: Column) -> Column:
+    """Whether a value from a key file is a key, and not a blank or a repeated header."""
+    return key.isNotNull() & ~key.isin("", KEY_HEADER)
+
+
+def repaired(key: Column) -> Column:
+    """Undo what spreadsheets and hand edits do to a key, or null if that is not possible.
+
+    Further cells, edge spaces, a final ``.0`` and hyphens go; lost leading zeros come back.
+    """
+    first_cell = F.trim(F.substring_index(key, ",", 1))
+    digits = F.regexp_replace(first_cell, r"\.0\z|-", "")
+    return F.when(digits.rlike(r"\A[0-9]{1,9}\z"), F.lpad(digits, 9, "0"))
+
+
+def page_url(key: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """The address of the key's page. The key is neither trimmed nor escaped."""
+    return F.concat(F.lit(base_url + PAGE_PATH), key)
+
+
+def is_page_url(url: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """Whether ``url`` is the address of some key's page."""
+    return url.startswith(base_url + PAGE_PATH)
+
+
+def key_of_url(url: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """The inverse of `page_url`, for addresses that pass `is_page_url`."""
+    return F.substr(url, F.lit(len(base_url + PAGE_PATH) + 1))
+
+
+def absolute_url(target: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """``target`` if it is a full web address, else that path on the site."""
+    is_absolute = target.startswith("http://") | target.startswith("https://")
+    return F.when(is_absolute, target).otherwise(F.concat(F.lit(base_url), target))

@@ -1,0 +1,151 @@
+"""Scripts, element text and links of an HTML page, found without building a tree.
+
+Each pattern reads a page once from left to right. Repetition is possessive, and a construct that
+is never closed runs to the end of the page, so damaged pages cost no more than whole ones.
+"""
+
+from __future__ import annotations
+
+import html
+import re
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from almoner.functions.binding import let
+from almoner.functions.keys import DEFAULT_BASE_URL, PAGE_PATH
+from almoner.functions.text import literal_pattern, stripped
+
+_SPACE = r" \t\n\f\r"
+_COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->)?+"
+_VALUE = rf"""(?:"[^"]*+"|'[^']*+'|[^{_SPACE}>]*+)"""
+_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
+_TAG_REST = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TAG = rf"</?+[a-zA-Z]{_TAG_REST}>?+"
+
+
+def scripts(page: Column) -> Column:
+    """The closed scripts outside comments, in order, each as ``attributes>body``."""
+    closed = rf"<(?i:script)(?=[{_SPACE}>])([^>]*+>{_raw_text('script')}){_closing('script')}"
+    unclosed = rf"<(?i:script)[{_SPACE}>](?s:.*+)"
+    return F.array_remove(F.regexp_extract_all(page, F.lit(f"{_COMMENT}|{closed}|{unclosed}")), "")
+
+
+def script_body(script: Column) -> Column:
+    """The raw body of one of `scripts`."""
+    return F.substr(script, F.instr(script, ">") + 1)
+
+
+def script_type(script: Column) -> Column:
+    """The value of the first ``type`` attribute of one of `scripts`; null if it has none."""
+    attributes = F.substring_index(script, ">", 1)
+    up_to_type = rf"\A{_up_to_attribute('type')}"
+    value = rf"""{_EQUALS}(?:"([^"]*+)"|'([^']*+)'|([^{_SPACE}]*+))"""
+    only_value = F.regexp_replace(attributes, rf"{up_to_type}(?:{value})?+(?s:.*+)", "$1$2$3")
+    return F.when(attributes.rlike(up_to_type), only_value)
+
+
+def element_text(
+    page: Column, tag: str, css_class: str | None = None, *, nests: bool = True
+) -> Column:
+    """The text of the first ``tag`` element that has ``css_class``, or of the first at all.
+
+    Inner tags, comments, scripts and styles are removed, character entities are decoded once and
+    the ends are stripped. The result is null if there is no such element or it is never closed.
+    Where elements of this kind ``nest``, as ``div`` does, inner ones are matched with their own
+    closing tags. Otherwise the next closing tag ends the element.
+    """
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9-]*", tag):
+        raise ValueError(f"Not a tag name: {tag!r}")
+    if css_class is not None and not re.fullmatch(rf"""[^{_SPACE}"']+""", css_class):
+        raise ValueError(f"Not a single class name: {css_class!r}")
+
+    opening = _opening(tag, css_class)
+    through_opening = rf"\A{_markup_before(opening)}{opening}"
+    if nests:
+        rest = F.regexp_extract(page, rf"{through_opening}((?s:.*+))", 1)
+        content = _through_matching_close(rest, tag)
+    else:
+        closing = _closing(tag)
+        content = F.regexp_extract(page, f"{through_opening}({_markup_before(closing)}{closing})", 1)
+    text = let(content, lambda found: F.when(found != "", F.regexp_replace(found, _not_text(), "")))
+    return stripped(_decoded_entities(text))
+
+
+def linked_keys(page: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """The distinct well-formed keys whose pages ``page`` links to."""
+    link = rf'href="(?:{literal_pattern(base_url)})?+{PAGE_PATH}([0-9]{{9}})"'
+    return F.array_distinct(F.regexp_extract_all(page, F.lit(link)))
+
+
+def _closing(tag: str) -> str:
+    return rf"</(?i:{tag})[{_SPACE}]*+>"
+
+
+def _opening(tag: str, css_class: str | None = None) -> str:
+    name = rf"<(?i:{tag})(?=[{_SPACE}/>])"
+    if css_class is None:
+        return rf"{name}{_TAG_REST}>"
+    token = literal_pattern(css_class)
+    quoted = [rf"{mark}(?:[^{mark}]*?[{_SPACE}])?{token}[{_SPACE}{mark}]" for mark in "\"'"]
+    has_token = "|".join([*quoted, rf"{token}[{_SPACE}>]"])
+    return rf"{name}(?={_up_to_attribute('class')}{_EQUALS}(?:{has_token})){_TAG_REST}>"
+
+
+def _up_to_attribute(name: str) -> str:
+    """Whole attributes up to the first called ``name``, and that name."""
+    wanted = rf"(?i:{name})(?![^{_SPACE}=/>])"
+    other = rf"(?!{wanted})[^{_SPACE}=/>]++(?:{_EQUALS}{_VALUE})?+"
+    return rf"(?:[{_SPACE}=/]++|{other})*+{wanted}"
+
+
+def _raw_text(tag: str) -> str:
+    return rf"(?:[^<]++|(?!{_closing(tag)})<)*+"
+
+
+def _not_text() -> str:
+    code = [
+        rf"<(?i:{tag})(?=[{_SPACE}>]){_raw_text(tag)}(?:{_closing(tag)})?+"
+        for tag in ("script", "style")
+    ]
+    return "|".join([_COMMENT, *code, _TAG])
+
+
+def _markup_before(stop: str) -> str:
+    """Everything before the first ``stop`` outside comments, code and other tags."""
+    return rf"(?:[^<]++|(?!{stop})(?:{_not_text()}|<))*+"
+
+
+def _through_matching_close(rest: Column, tag: str) -> Column:
+    """``rest`` up to and including the closing tag that no opening tag in it accounts for."""
+    boundary = f"(?:{_opening(tag)}|{_closing(tag)})"
+    step = F.lit(rf"\G{_markup_before(boundary)}({boundary})")
+
+    def advance(state: Column, found: Column) -> Column:
+        depth = state["depth"] + F.when(found.startswith("</"), -1).otherwise(1)
+        moved = F.struct(depth.alias("depth"), (state["n_steps"] + 1).alias("n_steps"))
+        return F.when(state["depth"] == 0, state).otherwise(moved)
+
+    def cut(text: Column) -> Column:
+        n_steps = F.aggregate(
+            F.regexp_extract_all(text, step, 1),
+            F.struct(F.lit(1).alias("depth"), F.lit(0).alias("n_steps")),
+            advance,
+            lambda state: F.when(state["depth"] == 0, state["n_steps"]),
+        )
+        return F.array_join(F.slice(F.regexp_extract_all(text, step, 0), 1, n_steps), "")
+
+    return let(rest, cut)
+
+
+def _decoded_entities(text: Column) -> Column:
+    """Spark has no table of HTML's 2,000 named characters, so this one step runs in Python."""
+
+    @F.pandas_udf("string")
+    def decode_entities(texts: pd.Series) -> pd.Series:
+        # Python refuses to convert thousands of digits, and eight already exceed all of Unicode.
+        shortened = texts.str.replace(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", regex=True)
+        return shortened.map(html.unescape, na_action="ignore")
+
+    return decode_entities(text)

@@ -1,0 +1,190 @@
+"""Values in the scripts of a rating page: its JSON-LD block and its data payloads.
+
+A payload is JSON that the site hands to its own front end, usually inside a string literal and
+often not valid as a whole. Each field is therefore looked for on its own. Its first occurrence,
+at any depth, decides, even if that occurrence holds no value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from almoner.functions import json_values, markup
+from almoner.functions.binding import let
+from almoner.functions.json_values import STRING
+from almoner.functions.text import literal_pattern
+
+# Names and tokens that the rating site uses in its pages.
+JSONLD_TYPE = "application/ld+json"
+PAYLOAD_MARKERS = ("orgDetails", "causes")
+RATING_MARKER = "ratingDetails"
+ADDRESS_MEMBER = "addressPhysical"
+ADDRESS_PARTS = ("street", "street2", "city", "state", "zip")
+ADDRESS_FORMAT = "%s %s, %s %s %s"
+CAUSES_MEMBER = "causes"
+SCORE_MEMBER = "score"
+UNDEFINED = "$undefined"
+
+# JSON allows this character neither inside nor between tokens, so no value can span it.
+_PAYLOAD_SEPARATOR = "\x01"
+
+
+def jsonld(scripts: Column) -> Column:
+    """The first JSON-LD block as ``(block, name, ld_url, nonprofit_status, review)``.
+
+    ``block`` is ``missing``, ``invalid`` or ``ok``; the other fields are null unless it is ``ok``.
+    """
+    blocks = F.filter(
+        scripts,
+        lambda script: script.contains(JSONLD_TYPE) & (markup.script_type(script) == JSONLD_TYPE),
+    )
+
+    def read(script: Column) -> Column:
+        body = json_values.marked(markup.script_body(script))
+        found = json_values.document_members(body, ["name", "url", "nonprofitStatus", "review"])
+        return let(found, lambda members: _jsonld_fields(script, members))
+
+    return let(F.get(blocks, 0), read)
+
+
+def is_payload(body: Column, markers: Sequence[str] = PAYLOAD_MARKERS) -> Column:
+    """Whether a script's body contains all of the marker words."""
+    found = body.contains(markers[0])
+    for marker in markers[1:]:
+        found &= body.contains(marker)
+    return found
+
+
+def payload_bodies(scripts: Column, markers: Sequence[str] = PAYLOAD_MARKERS) -> Column:
+    """The raw bodies of the scripts that carry organization details."""
+    bodies = F.transform(scripts, markup.script_body)
+    return F.filter(bodies, lambda body: is_payload(body, markers))
+
+
+def nested_json(body: Column, markers: Sequence[str] = PAYLOAD_MARKERS) -> Column:
+    """The body's first string literal, decoded once, if the details are nested; else null."""
+    literal = F.regexp_extract(body, rf'\A[^"]*+({STRING})', 1)
+    decoded = let(literal, lambda found: F.when(found != "", json_values.decoded_string(found)))
+    return F.when(body.contains(f'\\"{markers[0]}\\"'), decoded)
+
+
+def decoded_payloads(scripts: Column, markers: Sequence[str] = PAYLOAD_MARKERS) -> Column:
+    """The payload texts of a page, in order, with nested JSON exposed."""
+    bodies = payload_bodies(scripts, markers)
+    return F.transform(bodies, lambda body: F.coalesce(nested_json(body, markers), body))
+
+
+def searchable(payloads: Column) -> Column:
+    """A page's payloads as one text, so that one search finds a field's first occurrence."""
+    return F.array_join(payloads, _PAYLOAD_SEPARATOR)
+
+
+def string_field(text: Column, name: str, starting_with: str = "") -> Column:
+    """The first string member ``name`` as ``(value, broken)``.
+
+    A member that holds no string is no occurrence. ``broken`` means invalid or never closed.
+    """
+    pattern = rf'{_member(name)}(?="{literal_pattern(starting_with)})({STRING}|")'
+
+    def read(literal: Column) -> Column:
+        value = F.when(F.octet_length(literal) > 1, json_values.decoded_string(literal))
+        return F.struct(_defined(value).alias("value"), (literal == '"').alias("broken"))
+
+    return let(F.regexp_extract(text, pattern, 1), read)
+
+
+def flag(text: Column, name: str) -> Column:
+    """The first member ``name`` as a boolean, quoted or not; null if it holds anything else."""
+    token = F.regexp_extract(text, rf'{_member(name)}(?:("?+)(true|false)\1)?+', 2)
+    return token.try_cast("boolean")
+
+
+def address(text: Column, blank_part: str | None = None) -> Column:
+    """The first physical address as ``(parts, broken)``.
+
+    ``parts`` is null if there is no address or it is not a valid object. A part that is present
+    but null or undefined reads as ``blank_part``.
+    """
+
+    def part(value: Column) -> Column:
+        given = F.coalesce(json_values.string_value(value), json_values.number_value(value))
+        is_blank = json_values.is_null_value(value) | (given == UNDEFINED)
+        return F.when(is_blank, F.lit(blank_part)).otherwise(given)
+
+    def parts(members: Column) -> Column:
+        values = F.array(*[members[name] for name in ADDRESS_PARTS])
+        return F.when(members.isNotNull(), F.transform(values, part))
+
+    def read(fragment: Column) -> Column:
+        return let(json_values.members(json_values.marked(fragment), ADDRESS_PARTS), parts)
+
+    return _container(text, ADDRESS_MEMBER, "{}", read, "parts")
+
+
+def address_line(parts: Column) -> Column:
+    """The parts of an `address` on one line. Separators stay where a part is missing."""
+    filled = [F.coalesce(F.get(parts, index), F.lit("")) for index in range(len(ADDRESS_PARTS))]
+    return F.when(parts.isNotNull(), F.format_string(ADDRESS_FORMAT, *filled))
+
+
+def causes(text: Column) -> Column:
+    """The first list of causes as ``(names, broken)``. Causes without a name are skipped."""
+
+    def name(cause: Column) -> Column:
+        return _defined(let(json_values.member(cause, "name"), json_values.string_value))
+
+    def read(fragment: Column) -> Column:
+        names = F.transform(json_values.elements(json_values.marked(fragment)), name)
+        return F.filter(names, F.isnotnull)
+
+    return _container(text, CAUSES_MEMBER, "[]", read, "names")
+
+
+def score(payloads: Column, *, whole: bool = False) -> Column:
+    """The first unsigned score in the payloads that carry a rating, cut off if ``whole``."""
+    rated = searchable(F.filter(payloads, lambda payload: payload.contains(RATING_MARKER)))
+    pattern = rf"{_member(SCORE_MEMBER)}\s*+(([0-9]++)(?:\.[0-9]++)?+)"
+    digits = F.regexp_extract(rated, pattern, 2 if whole else 1)
+    return let(digits, lambda found: F.when(found != "", found.cast("double")))
+
+
+def _jsonld_fields(script: Column, members: Column) -> Column:
+    block = F.when(script.isNull(), "missing").when(members.isNull(), "invalid").otherwise("ok")
+    review_rating = json_values.member(members["review"], "reviewRating")
+    stars = let(review_rating, lambda rating: json_values.member(rating, "ratingValue"))
+    return F.struct(
+        block.alias("block"),
+        json_values.scalar_value(members["name"]).alias("name"),
+        json_values.scalar_value(members["url"]).alias("ld_url"),
+        json_values.scalar_value(members["nonprofitStatus"]).alias("nonprofit_status"),
+        let(stars, json_values.scalar_value).alias("review"),
+    )
+
+
+def _container(text: Column, name: str, brackets: str, read, alias: str) -> Column:
+    """``read`` applied to the first object or array member ``name``, and whether that failed."""
+    left, right = (f"\\{bracket}" for bracket in brackets)
+    # A container without others of its kind inside is cut out exactly. Any other is taken with
+    # the rest of the text, and the JSON reader finds its end.
+    flat = rf'{left}(?:[^"{left}{right}]++|{STRING})*+{right}'
+    first = F.regexp_extract(text, rf"{_member(name)}({flat}|{left}(?s:.*+))", 1)
+
+    def outcome(fragment: Column) -> Column:
+        is_found = fragment != ""
+        return let(
+            F.when(is_found, read(fragment)),
+            lambda value: F.struct(value.alias(alias), (is_found & value.isNull()).alias("broken")),
+        )
+
+    return let(first, outcome)
+
+
+def _member(name: str) -> str:
+    return literal_pattern(f'"{name}":')
+
+
+def _defined(text: Column) -> Column:
+    return let(text, lambda value: F.when(value != UNDEFINED, value))

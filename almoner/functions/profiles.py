@@ -1,0 +1,77 @@
+"""Readings of stored profile values: ratings, causes, names, addresses and contacts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from almoner.functions.text import ascii_lower, ascii_upper, empty_as_null
+
+CAUSE_SEPARATOR = ", "
+HIGH_RATING = 80.0
+
+# Contacts that unrelated organizations enter when they have none of their own.
+PLACEHOLDER_PHONES = ("0000000000",)
+PLACEHOLDER_WEBSITES = ("social.example.com",)
+
+
+def rating_in_range(rating: Column) -> Column:
+    """``rating`` if it lies from 0 to 100, else null."""
+    return F.when(rating.between(0, 100), rating)
+
+
+def is_high_rated(rating: Column, threshold: float = HIGH_RATING) -> Column:
+    """Whether ``rating`` is a number above ``threshold``. Spark alone sorts NaN above all."""
+    return rating.isNotNull() & (rating > threshold) & ~F.isnan(rating)
+
+
+def causes_of(categories: Column) -> Column:
+    """The distinct, non-empty causes that ``categories`` lists."""
+    return F.array_distinct(F.array_remove(F.split(categories, CAUSE_SEPARATOR), ""))
+
+
+def main_cause(categories: Column) -> Column:
+    """The cause that ``categories`` lists first; null if there is none."""
+    return empty_as_null(F.substring_index(categories, CAUSE_SEPARATOR, 1))
+
+
+def sector(activity_code: Column) -> Column:
+    """The capital letter that a registry activity code starts with, or ``unknown``."""
+    letter = F.substring(activity_code, 1, 1)
+    return F.when(letter.between("A", "Z"), letter).otherwise("unknown")
+
+
+def name_form(name: Column) -> Column:
+    """``name`` reduced to upper-case ASCII letters and digits, for comparing spellings."""
+    return ascii_upper(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))
+
+
+def phone_form(phone: Column) -> Column:
+    """The ten digits of a phone number; null for other lengths and for placeholders."""
+    digits = F.regexp_replace(phone, "[^0-9]+", "")
+    return F.when((F.length(digits) == 10) & ~digits.isin(*PLACEHOLDER_PHONES), digits)
+
+
+def website_form(website: Column) -> Column:
+    """A website without case, scheme, ``www.`` and final slashes; null for placeholders."""
+    host_first = F.regexp_replace(ascii_lower(website), r"\A(?:https?://)?+(?:www\.)?+", "")
+    form = F.rtrim(host_first, F.lit("/"))
+    return F.when(~form.isin("", *PLACEHOLDER_WEBSITES), form)
+
+
+def address_state(address: Column) -> Column:
+    """The two capitals before the final digits of a one-line address; else null."""
+    return empty_as_null(F.regexp_extract(address, r" ([A-Z]{2}) [0-9]++\z", 1))
+
+
+def address_zip(address: Column) -> Column:
+    """The five digits that a one-line address ends with; else null."""
+    ending = F.right(address, F.lit(5))
+    return F.when(ending.rlike("[0-9]{5}"), ending)
+
+
+def changed_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
+    """The names of the ``fields`` in which two structs differ, joined by commas."""
+    return F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in fields])

@@ -1,0 +1,66 @@
+"""Plain text helpers. Case folding is ASCII only, so results do not depend on a locale."""
+
+from __future__ import annotations
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def quoted_name(name: str) -> str:
+    """``name`` as a Spark identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal_pattern(text: str) -> str:
+    """A Java regular expression that matches exactly ``text``."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def has_text(text: Column) -> Column:
+    """Whether ``text`` is neither null nor empty. Never null."""
+    return text.isNotNull() & (text != "")
+
+
+def empty_as_null(text: Column) -> Column:
+    """``text``, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
+
+
+def or_unknown(text: Column) -> Column:
+    """``text``, or the word ``unknown`` if it is null."""
+    return F.coalesce(text, F.lit("unknown"))
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def ascii_upper(text: Column) -> Column:
+    """``text`` with a to z in upper case."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """``text`` less one leading byte-order mark."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def stripped(text: Column) -> Column:
+    """``text`` without Unicode white space, no-break space included, at either end."""
+    # The look-behind tries each run of white space once, which keeps long runs linear.
+    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+
+
+def decoded_utf8(content: Column) -> Column:
+    """Bytes as text: a byte-order mark goes and each invalid sequence becomes U+FFFD."""
+    return without_byte_order_mark(F.make_valid_utf8(content.cast("string")))
+
+
+def words(text: Column) -> Column:
+    """The runs of ASCII letters in ``text``, in lower case and in order."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z]+"), 0)

@@ -1,0 +1,72 @@
+"""Keeping captured pages so that extraction can be replayed later."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.captures import is_usable, succeeded
+from almoner.operators.rows import once_each
+from almoner.operators.timeline import Timeline, running_sum
+
+ARCHIVE_COLUMNS = ("seq", "url", "fetched_at", "status", "redirect_to", "html")
+
+
+def to_archive(captures: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+    """The successful responses that ``archive`` lacks, unchanged and once each."""
+    fresh = once_each(captures.where(succeeded()).select(*ARCHIVE_COLUMNS))
+    if archive is None:
+        return fresh
+    # An anti-join would be moved below the removal of copies, and then shuffle every copy.
+    archived = archive.select("seq", F.lit(True).alias("is_archived"))
+    marked = fresh.join(archived, "seq", "left")
+    return marked.where(F.col("is_archived").isNull()).drop("is_archived")
+
+
+def fingerprints(archive: DataFrame) -> DataFrame:
+    """Size and SHA-256 of each archived body. A missing body counts as empty."""
+    body = F.coalesce("html", F.lit(""))
+    return archive.select(
+        "seq", "url", F.octet_length(body).cast("bigint").alias("n_bytes"), _sha256(body)
+    )
+
+
+def unchanged_runs(captures: DataFrame) -> DataFrame:
+    """One row per stretch of time in which the usable captures of a page had the same body.
+
+    Bodies are compared by their SHA-256, so only digests are ordered and shuffled.
+    """
+    digests = captures.where(is_usable()).select("url", "fetched_at", "seq", _sha256(F.col("html")))
+    digest, starts, ends = F.col("sha256"), F.col("starts"), F.col("ends")
+    here = F.struct("place", "fetched_at")
+    runs = (
+        Timeline.of(digests.distinct().withColumn("n", F.lit(1)), "url", ["fetched_at", "seq"])
+        .with_columns(
+            lambda window: {
+                "starts": ~digest.eqNullSafe(F.lag(digest).over(window)),
+                "ends": ~digest.eqNullSafe(F.lead(digest).over(window)),
+                "place": running_sum("n", window),
+            },
+            summed=["n"],
+        )
+        .transform(lambda rows: rows.where(starts | ends))
+        .with_columns(lambda window: {"last": F.when(ends, here).otherwise(F.lead(here).over(window))})
+    )
+    return runs.rows.where(starts).select(
+        F.col("seq").alias("first_seq"),
+        "url",
+        F.col("fetched_at").alias("first_seen"),
+        F.col("last.fetched_at").alias("last_seen"),
+        (F.col("last.place") - F.col("place") + 1).alias("n_captures"),
+        "sha256",
+    )
+
+
+def compacted(captures: DataFrame) -> DataFrame:
+    """The `unchanged_runs`, each with one copy of its body as ``html``."""
+    bodies = once_each(captures.where(is_usable()).select("seq", "html"))
+    return unchanged_runs(captures).join(bodies.withColumnRenamed("seq", "first_seq"), "first_seq")
+
+
+def _sha256(body: Column) -> Column:
+    return F.sha2(body, 256).alias("sha256")

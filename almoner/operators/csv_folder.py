@@ -1,0 +1,226 @@
+"""A folder of CSV files in which every file has its own header."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.binding import fenced
+from almoner.functions.csv_cells import cell_count, cells
+from almoner.functions.text import empty_as_null, has_text, without_byte_order_mark
+from almoner.operators.lookup import Lookup
+
+CSV_SUFFIX = ".csv"
+
+# Spark's CSV reader takes no more columns than this by default.
+MAX_COLUMNS = 20480
+
+
+class CsvFolder:
+    """Reads ``(file_name, line_no, line_text)`` rows as CSV files, aligning cells by header name.
+
+    Only files directly in the folder whose names end in ``.csv`` count, and blank lines do not.
+    A line is *malformed* if it or its header breaks the quoting, or if it has more cells than the
+    header. A file with such a line is unreadable and its other lines are *skipped*. The remaining
+    lines are *read*. Cells stay text as written; only empty and missing ones are null.
+
+    Creating the object scans the lines once and reduces them to one row per file. Each method
+    then joins the lines to those rows, so neither the number of files nor the number of different
+    headers shows in the plan, and a large file is shared by many tasks.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self._lines = lines.where(_is_csv_line())
+        self._files = Lookup.of(_describe_files(lines), "file_name")
+
+    def files(self) -> DataFrame:
+        """One row per file: its ``status``, ``header`` and numbers of lines.
+
+        ``status`` is ``ignored`` (by name), ``empty``, ``unreadable`` or ``read``.
+        """
+        return self._files.entries.drop("header_line_no")
+
+    def skipped_files(self, required: Sequence[str] = ()) -> DataFrame:
+        """The CSV files that give no rows to a job that needs the ``required`` columns, and why."""
+        status = F.col("status")
+        reason = F.when(status != "read", status).when(~_has_columns(required), "missing_column")
+        report = self.files().where(status != "ignored")
+        return report.select("file_name", reason.alias("reason"), "n_rows", "n_malformed").where(
+            F.col("reason").isNotNull()
+        )
+
+    def records(self, columns: Mapping[str, str]) -> DataFrame:
+        """Every line after a header, with its ``verdict``, raw text and number of filled cells.
+
+        ``columns`` maps further result columns to the headers whose cells they hold.
+        """
+        positions = _positions(list(columns.values()))
+        files = self._files.narrowed(
+            lambda entries: entries.select(
+                "file_name", "header_line_no", "status", "n_columns", positions
+            )
+        )
+        fits = F.array_size("cells") <= F.col("n_columns")
+        soundness = F.when(F.col("status") == "read", "read").otherwise("skipped")
+        return (
+            self._parsed_lines(files)
+            .withColumns(
+                {
+                    "verdict": F.when(fits, soundness).otherwise("malformed"),
+                    "cells": F.when(fits, F.col("cells")),
+                }
+            )
+            .select(
+                "file_name",
+                "line_no",
+                "line_text",
+                "verdict",
+                F.array_size(F.array_remove("cells", "")).alias("n_filled"),
+                *[_cell(index).alias(name) for index, name in enumerate(columns)],
+            )
+        )
+
+    def select(self, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+        """The named columns of the read lines, from the files that have all ``required`` ones."""
+        files = self._files.narrowed(
+            lambda entries: entries.where(
+                (F.col("status") == "read") & _has_columns(required)
+            ).select("file_name", "header_line_no", _positions(columns))
+        )
+        return self._parsed_lines(files).select(
+            *[_cell(index).alias(name) for index, name in enumerate(columns)]
+        )
+
+    def combined(self) -> DataFrame:
+        """All read lines under the union of their files' columns."""
+        return self.select(self.column_names())
+
+    def column(self, name: str) -> DataFrame:
+        """One column of the read lines. A file without the column adds no rows."""
+        return self.select([name], required=[name])
+
+    def column_where(self, name: str, filter_column: str, values: Sequence[str]) -> DataFrame:
+        """One column of the read lines whose ``filter_column`` is exactly one of ``values``."""
+        both = [name, filter_column]
+        rows = self.select(both, required=both).toDF("wanted", "tested")
+        return rows.where(F.col("tested").isin(list(values))).select(F.col("wanted").alias(name))
+
+    def column_names(self) -> list[str]:
+        """The header names of the readable files, in the order of their first appearance."""
+        first_seen = (
+            _header_columns(self._files.entries)
+            .groupBy("column_name")
+            .agg(F.min(F.struct("file_name", "position")).alias("place"))
+        )
+        names = [row.column_name for row in first_seen.orderBy("place").take(MAX_COLUMNS + 1)]
+        if len(names) > MAX_COLUMNS:
+            raise ValueError(f"The files have more than {MAX_COLUMNS} different columns.")
+        return names
+
+    def file_columns(self) -> DataFrame:
+        """One row per readable file and ``column_name``, with the file's ``n_rows``."""
+        return _header_columns(self._files.entries).select("file_name", "column_name", "n_rows")
+
+    def cells(self, only: DataFrame | None = None, key_column: str | None = None) -> DataFrame:
+        """One row per read line and column of its file: ``column_name`` and ``value``.
+
+        ``only`` restricts this to the names in its ``column_name``. Each row also carries the
+        line's cell under ``key_column``, as ``key``.
+        """
+        keyed = self._files.narrowed(
+            lambda entries: entries.where(F.col("status") == "read").select(
+                "file_name", "header_line_no", _positions([key_column] if key_column else [])
+            )
+        )
+        columns = _header_columns(self._files.entries)
+        if only is not None:
+            columns = columns.join(only.select("column_name").distinct(), "column_name", "left_semi")
+        wanted = Lookup.of(columns.select("file_name", "column_name", "position"), "file_name")
+        return wanted.join(self._parsed_lines(keyed), spread_by=["line_no"]).select(
+            "file_name",
+            "line_no",
+            _cell(0).alias("key"),
+            "column_name",
+            empty_as_null(F.get("cells", F.col("position"))).alias("value"),
+        )
+
+    def _parsed_lines(self, files: Lookup) -> DataFrame:
+        return (
+            files.join(self._lines, spread_by=["line_no"])
+            .where(F.col("line_no") > F.col("header_line_no"))
+            .withColumn("cells", fenced(cells(F.col("line_text"))))
+        )
+
+
+def _is_csv_file() -> Column:
+    name = F.col("file_name")
+    return name.endswith(CSV_SUFFIX) & ~name.contains("/")
+
+
+def _is_csv_line() -> Column:
+    return _is_csv_file() & has_text(F.col("line_text"))
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Header, status and line counts of each file, from a single pass over the lines.
+
+    Whether a line is too wide is known only once the header is, so lines are first counted by
+    their width. That leaves a handful of rows per file.
+    """
+    text = F.col("line_text")
+    by_width = (
+        lines.withColumn("line_text", F.when(_is_csv_line(), text))
+        .groupBy("file_name", cell_count(text).alias("width"))
+        .agg(
+            F.count(text).alias("n_lines"),
+            F.min(F.when(text.isNotNull(), F.struct("line_no", "line_text"))).alias("first"),
+        )
+        .withColumn("top", F.min("first").over(Window.partitionBy("file_name")))
+        .withColumn("header", cells(without_byte_order_mark(F.col("top.line_text"))))
+    )
+    n_rows = F.col("n_lines") - F.when(F.col("first") == F.col("top"), 1).otherwise(0)
+    fits = F.col("width") <= F.array_size("header")
+    status = (
+        F.when(~_is_csv_file(), "ignored")
+        .when(F.col("header_line_no").isNull(), "empty")
+        .when(F.col("header").isNull() | (F.col("n_malformed") > 0), "unreadable")
+        .otherwise("read")
+    )
+    return (
+        by_width.groupBy("file_name", F.col("top.line_no").alias("header_line_no"), "header")
+        .agg(
+            F.sum(n_rows).alias("n_rows"),
+            F.sum(F.when(fits, 0).otherwise(n_rows)).alias("n_malformed"),
+        )
+        .withColumns({"status": status, "n_columns": F.array_size("header")})
+    )
+
+
+def _header_columns(files: DataFrame) -> DataFrame:
+    """One row per readable file and non-empty header name. Of a repeated name the first counts."""
+    name = F.col("column_name")
+    return (
+        files.where(F.col("status") == "read")
+        .select("*", F.posexplode("header").alias("position", "column_name"))
+        .where((name != "") & (F.array_position("header", name) == F.col("position") + 1))
+    )
+
+
+def _has_columns(names: Sequence[str]) -> Column:
+    return F.array_size(F.array_except(_names(names), "header")) == 0
+
+
+def _positions(names: Sequence[str]) -> Column:
+    """Where a file's header has each of ``names``, counted from 0; -1 where it has not."""
+    found = F.transform(_names(names), lambda name: F.array_position("header", name) - 1)
+    return found.cast("array<int>").alias("positions")
+
+
+def _names(names: Sequence[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
+
+
+def _cell(index: int) -> Column:
+    return empty_as_null(F.get("cells", F.get("positions", index)))

@@ -1,0 +1,108 @@
+"""Iterative graph algorithms. Every step is materialized, so no plan grows with the steps."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.operators.lookup import Lookup
+from almoner.operators.rows import union_by_name
+from almoner.scratch import materialize, materialize_counted
+
+_LEVELS_PER_PRUNING = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for each ``node`` that the undirected ``(src, dst)`` edges touch.
+
+    The label is some node of the component. This is randomised contraction (Bögeholz, Brand and
+    Todor, 2020): every node merges into whichever of itself and its neighbours hashes lowest. The
+    graph shrinks by a constant factor per step, whatever its shape, so long chains are cheap.
+    """
+    src, dst = F.col("src"), F.col("dst")
+    merges: list[Lookup] = []
+    edges, n_edges = materialize_counted(_both_ways(edges))
+    while n_edges:
+        lots = [F.struct(F.xxhash64(F.lit(len(merges)), n), n.alias("node")) for n in (src, dst)]
+        lowest = F.min(F.least(*lots))["node"]
+        merge = Lookup.of(edges.groupBy(src.alias("node")).agg(lowest.alias("component")), "node")
+        merges.append(merge)
+        one_way = edges.where(src < dst).withColumn("edge", F.xxhash64(src, dst))
+        contracted = _relabelled(_relabelled(one_way, "src", merge, "edge"), "dst", merge, "edge")
+        edges, n_edges = materialize_counted(_both_ways(contracted))
+    if not merges:
+        return edges.toDF("node", "component")
+    # Composing from the smallest mapping back to the largest keeps the total work linear.
+    labels = merges.pop()
+    while merges:
+        labels = Lookup.of(_relabelled(merges.pop().entries, "component", labels, "node"), "node")
+    return labels.entries
+
+
+def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``node`` that directed ``(src, dst)`` edges lead to from the ``node`` of ``sources``.
+
+    ``hops`` is the length of a shortest path and ``via`` the least last-but-one node of one. The
+    sources themselves are not returned. The search goes on until it finds nothing new.
+    """
+    frontier = reached = sources.select("node").where(F.col("node").isNotNull())
+    found: list[DataFrame] = []
+    for hops in count(1):
+        if (hops - 1) % _LEVELS_PER_PRUNING == 0:
+            # Once the edges into reached nodes are gone, those nodes need not be checked again.
+            edges = materialize(_without_targets(edges, reached))
+            reached = None
+        level = (
+            edges.join(frontier.select(F.col("node").alias("src")), "src", "left_semi")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
+        )
+        if reached is not None:
+            level = level.join(reached, "node", "left_anti")
+        frontier, n_new = materialize_counted(level)
+        found.append(frontier)
+        if not n_new:
+            break
+        reached = frontier if reached is None else union_by_name(reached, frontier)
+    return union_by_name(*found)
+
+
+def follow_pointers(pointers: DataFrame, min_hops: int) -> DataFrame:
+    """Follow each ``node``'s pointer to its ``target``, that node's pointer, and so on.
+
+    Returns the ``target`` reached and the ``hops`` taken. A walk stops at a node without a
+    pointer, or somewhere after ``min_hops``. Each step doubles the distance covered.
+    """
+    walks = pointers.select("node", "target", F.lit(1).alias("hops"))
+    for _ in range((min_hops - 1).bit_length()):
+        known = Lookup.of(walks, "node")
+        onward = known.narrowed(lambda entries: entries.toDF("target", "beyond", "more"), "target")
+        walks = onward.join(known.entries, spread_by=["node"], how="left").select(
+            "node",
+            F.coalesce("beyond", "target").alias("target"),
+            (F.col("hops") + F.zeroifnull("more")).alias("hops"),
+        )
+    return walks
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    src, dst = F.col("src"), F.col("dst")
+    pair = F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst")))
+    return edges.where(src != dst).select(F.inline(pair)).distinct()
+
+
+def _relabelled(rows: DataFrame, column: str, labels: Lookup, spread_by: str) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its label, if it has one."""
+    return (
+        labels.narrowed(lambda entries: entries.toDF(column, "label"), column)
+        .join(rows, [spread_by], "left")
+        .withColumn(column, F.coalesce("label", column))
+        .select(*rows.columns)
+    )
+
+
+def _without_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    targets = Lookup.of(nodes.select(F.col("node").alias("dst")), "dst")
+    return targets.join(edges, spread_by=["src"], how="left_anti")

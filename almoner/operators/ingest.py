@@ -1,0 +1,187 @@
+"""What an ingest run does with each listed key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.captures import is_usable
+from almoner.functions.keys import DEFAULT_BASE_URL, is_page_url, key_of_url
+from almoner.operators.extraction import with_profile
+from almoner.operators.key_lists import stored_keys
+from almoner.operators.lookup import Lookup
+from almoner.operators.rows import last_per_key, once_each
+from almoner.schemas import PROFILE_FIELDS
+
+FAILED_OUTCOMES = ("no_page", "parse_error", "no_name")
+OUTCOMES = ("already_stored", *FAILED_OUTCOMES, "stored")
+
+
+def keyed_captures(captures: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The captures of organization pages, with the key from the address as ``ein``."""
+    url = F.col("url")
+    return captures.where(is_page_url(url, base_url)).withColumn("ein", key_of_url(url, base_url))
+
+
+def best_captures(captures: DataFrame, key: str) -> DataFrame:
+    """For each ``key``, the ``seq``, ``verdict`` and profile of the capture that speaks for it.
+
+    That is its latest valid capture or, failing that, its latest of all. The verdict of an
+    unusable capture is ``no_page``. Only one extracted row per key and task is shuffled.
+    """
+    usable = is_usable()
+    pages = captures.select(
+        key, "seq", usable.alias("usable"), F.when(usable, F.col("html")).alias("html")
+    )
+    verdict = F.when(F.col("usable"), F.col("verdict")).otherwise("no_page")
+    is_valid = verdict == "valid"
+    rank = F.struct(is_valid.alias("is_valid"), "seq", verdict.alias("verdict"))
+    return (
+        with_profile(pages)
+        .groupBy(key)
+        .agg(
+            F.max(rank).alias("best"),
+            F.max_by(F.struct(*PROFILE_FIELDS), F.when(is_valid, F.col("seq"))).alias("profile"),
+        )
+        .select(key, "best.seq", "best.verdict", "profile.*")
+    )
+
+
+def decide(
+    keys: DataFrame,
+    captures: DataFrame,
+    table: DataFrame | None = None,
+    base_url: str = DEFAULT_BASE_URL,
+) -> DataFrame:
+    """One row per distinct key: its ``n_lines``, its ``outcome`` and the deciding ``seq``.
+
+    Keys with the outcome ``stored`` also have the nine profile fields. Keys in ``table`` are
+    ``already_stored`` and their pages are not looked at. Nothing is written.
+
+    Pages are never shuffled. If the pending keys are few they are broadcast, and other pages are
+    dropped before extraction. If not, all pages are extracted and only the results are joined.
+    """
+    listed = keys.groupBy("ein").agg(F.count("*").alias("n_lines"))
+    if table is None:
+        listed = listed.withColumn("is_stored", F.lit(False))
+    else:
+        stored = stored_keys(table).withColumn("is_stored", F.lit(True))
+        listed = listed.join(stored, "ein", "left").fillna({"is_stored": False})
+    known = Lookup.of(listed, "ein")
+    is_stored, verdict = F.col("is_stored"), F.col("verdict")
+    pending = known.narrowed(lambda entries: entries.where(~is_stored))
+    best = best_captures(pending.prefilter(keyed_captures(captures, base_url)), "ein")
+    outcome = F.when(verdict == "valid", "stored").otherwise(F.coalesce(verdict, F.lit("no_page")))
+    tried = pending.entries.join(best, "ein", "left").select(
+        "ein", "n_lines", outcome.alias("outcome"), "seq", *PROFILE_FIELDS
+    )
+    skipped = known.entries.where(is_stored).select(
+        "ein", "n_lines", F.lit("already_stored").alias("outcome")
+    )
+    return tried.unionByName(skipped, allowMissingColumns=True)
+
+
+def decide_saved_pages(pages: DataFrame, table: DataFrame) -> DataFrame:
+    """Like `decide`, for ``(ein, html)`` rows with one page per key. There is no ``seq``."""
+    stored = stored_keys(table).withColumn("is_stored", F.lit(True))
+    extracted = with_profile(pages.select("ein", (F.col("html") == "").alias("is_empty"), "html"))
+    outcome = (
+        F.when(F.col("is_stored"), "already_stored")
+        .when(F.col("is_empty"), "no_page")
+        .when(F.col("verdict") == "valid", "stored")
+        .otherwise(F.col("verdict"))
+    )
+    return extracted.join(stored, "ein", "left").select(
+        "ein", outcome.alias("outcome"), *PROFILE_FIELDS
+    )
+
+
+def new_profiles(decisions: DataFrame, *extra: str) -> DataFrame:
+    """The rows that the decisions add to the profile table, with any ``extra`` columns."""
+    return decisions.where(F.col("outcome") == "stored").select("ein", *PROFILE_FIELDS, *extra)
+
+
+def outcome_counts(decisions: DataFrame) -> DataFrame:
+    """Keys and key lines per outcome. An outcome that no key has reports zero."""
+
+    def counts(outcome: str):
+        has_outcome = F.col("outcome") == outcome
+        return F.struct(
+            F.lit(outcome).alias("outcome"),
+            F.count_if(has_outcome).alias("n_keys"),
+            F.zeroifnull(F.sum(F.when(has_outcome, F.col("n_lines")))).alias("n_lines"),
+        )
+
+    return decisions.agg(F.array(*map(counts, OUTCOMES)).alias("all")).select(F.inline("all"))
+
+
+def latest_pages(
+    keys: DataFrame, captures: DataFrame, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """For each distinct key, whether it has a usable capture, and which is the latest."""
+    usable = keyed_captures(captures.where(is_usable()), base_url).select(
+        "ein", "seq", "status", F.octet_length("html").cast("bigint").alias("n_bytes")
+    )
+    return (
+        keys.select("ein")
+        .distinct()
+        .join(last_per_key(usable, ["ein"], "seq"), "ein", "left")
+        .select("ein", F.col("seq").isNotNull().alias("has_page"), "seq", "status", "n_bytes")
+    )
+
+
+def retry_queue(
+    decisions: DataFrame, captures: DataFrame, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """The keys that failed, with their attempts and the ``streak`` of their latest status."""
+    failed = Lookup.of(
+        decisions.where(F.col("outcome").isin(*FAILED_OUTCOMES)).select("ein", "outcome"), "ein"
+    )
+    tried = keyed_captures(captures, base_url).select("ein", "seq", "status", "fetched_at")
+    attempts = once_each(failed.prefilter(tried))
+    # The streak starts after the latest attempt with any other status. With one row per key and
+    # status, that is the runner-up, and no task has to order all attempts of a key.
+    by_recency = Window.partitionBy("ein").orderBy(F.desc("seq"))
+    latest = (
+        last_per_key(attempts, ["ein", "status"], "seq")
+        .select(
+            "ein",
+            F.col("status").alias("last_status"),
+            F.col("fetched_at").alias("last_fetched_at"),
+            F.lead("seq").over(by_recency).alias("break_seq"),
+            F.row_number().over(by_recency).alias("place"),
+        )
+        .where(F.col("place") == 1)
+    )
+    queue = Lookup.of(failed.entries.join(latest.drop("place"), "ein", "left"), "ein")
+    in_streak = F.col("break_seq").isNull() | (F.col("seq") > F.col("break_seq"))
+    counts = (
+        queue.join(attempts, spread_by=["seq"])
+        .groupBy("ein")
+        .agg(F.count("*").alias("n_attempts"), F.count_if(in_streak).alias("streak"))
+    )
+    return (
+        queue.entries.join(counts, "ein", "left")
+        .fillna({"n_attempts": 0, "streak": 0})
+        .select("ein", "outcome", "n_attempts", "last_status", "last_fetched_at", "streak")
+    )
+
+
+def refreshed(table: DataFrame, captures: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The keyed rows of ``table``, with profile fields from each key's latest valid capture.
+
+    ``seq`` names that capture. ``outcome`` is ``updated``, ``unchanged`` or, for a key without a
+    valid capture, ``kept``. Columns beyond the profile fields are left as they are.
+    """
+    keyed = table.where(F.col("ein").isNotNull())
+    wanted = Lookup.of(keyed.select("ein"), "ein")
+    best = best_captures(wanted.prefilter(keyed_captures(captures.where(is_usable()), base_url)), "ein")
+    fresh = best.where(F.col("verdict") == "valid").select(
+        "ein", "seq", F.struct(*PROFILE_FIELDS).alias("fresh")
+    )
+    old, new = F.struct(*PROFILE_FIELDS), F.col("fresh")
+    outcome = F.when(new.isNull(), "kept").when(new == old, "unchanged").otherwise("updated")
+    values = {
+        name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in PROFILE_FIELDS
+    }
+    return keyed.join(fresh, "ein", "left").withColumns({**values, "outcome": outcome}).drop("fresh")

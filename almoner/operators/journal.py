@@ -1,0 +1,108 @@
+"""Replaying a journal of writes and removals against the profile table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.text import ascii_upper
+from almoner.operators.keyed_writes import DEFAULT_POLICY, POLICIES
+from almoner.operators.rows import last_per_key, once_each, union_by_name, without_keys
+from almoner.operators.timeline import Timeline, running_sum
+from almoner.schemas import PROFILE_FIELDS
+
+
+class Journal:
+    """The effect of applying writes and removals one by one in ``seq`` order.
+
+    A write follows its own ``on_conflict``. REPLACE, the default, always stores its row; IGNORE
+    and ABORT do so only while the key is absent; an unknown policy does nothing. On equal ``seq``
+    the write comes before the removal. Null keys never conflict and are never removed.
+
+    Nothing is in fact applied one by one. After any write the key is present and after any
+    removal it is absent, so the effect of a call follows from the call before it alone.
+    """
+
+    def __init__(self, table: DataFrame, writes: DataFrame, removals: DataFrame):
+        self._table = table
+        self._writes = writes
+        # A stored row is a write without a seq, and null sorts first.
+        events = union_by_name(
+            self._known_writes().select("ein", "seq", _policy().alias("policy")),
+            table.select("ein", F.lit("REPLACE").alias("policy")),
+            removals.select("ein", "seq"),
+        )
+        events = events.where(F.col("ein").isNotNull()).distinct()
+        events = events.withColumn("removes", F.col("policy").isNull())
+        self._events = Timeline.of(events, "ein", ["seq", "removes"]).with_columns(
+            lambda window: {"was_absent": F.lag("removes", default=True).over(window)}
+        )
+
+    def final_table(self) -> DataFrame:
+        """The table after all calls. ``source_seq`` names the write behind a row, if any."""
+        effective = self._events.rows.where(_takes_effect() & F.col("seq").isNotNull())
+        latest = last_per_key(
+            effective.select("ein", "seq", "removes"), ["ein"], F.struct("seq", "removes")
+        )
+        writes = once_each(self._known_writes().select("ein", *PROFILE_FIELDS, "seq"))
+        standing = latest.where(~F.col("removes")).select("seq", F.lit(True).alias("stands"))
+        written = (
+            writes.join(standing, "seq", "left")
+            .where(F.col("stands") | F.col("ein").isNull())
+            .select("ein", *PROFILE_FIELDS, F.col("seq").alias("source_seq"))
+        )
+        return union_by_name(without_keys(self._table, latest, "ein"), written)
+
+    def history(self) -> DataFrame:
+        """Every version that a key's row has had, with the calls that began and ended it."""
+        removes, next_removes = F.col("removes"), F.col("next_removes")
+        versions = (
+            self._events.transform(
+                lambda events: events.where(_takes_effect()).withColumn("n", (~removes).cast("int"))
+            )
+            .with_columns(
+                lambda window: {
+                    "version": running_sum("n", window).cast("int"),
+                    "to_seq": F.lead("seq").over(window),
+                    "next_removes": F.lead("removes").over(window),
+                },
+                summed=["n"],
+            )
+            .rows.where(~removes)
+            .select(
+                F.struct("ein", "seq").alias("origin"),
+                "version",
+                "to_seq",
+                F.when(next_removes, "removed").when(~next_removes, "replaced").alias("ended_by"),
+            )
+        )
+        contents = union_by_name(
+            once_each(self._known_writes().select("ein", "seq", *PROFILE_FIELDS)),
+            self._table.select("ein", *PROFILE_FIELDS),
+        ).where(F.col("ein").isNotNull())
+        return versions.join(contents.withColumn("origin", F.struct("ein", "seq")), "origin").select(
+            "ein", "version", F.col("seq").alias("from_seq"), "to_seq", "ended_by", *PROFILE_FIELDS
+        )
+
+    def errors(self) -> DataFrame:
+        """The calls that fail: ABORT on a key that is present, and unknown policies."""
+        conflicts = self._events.rows.where((F.col("policy") == "ABORT") & ~F.col("was_absent"))
+        unknown = once_each(self._writes.where(~_policy().isin(*POLICIES)).select("seq", "ein"))
+        return union_by_name(
+            conflicts.select("seq", "ein", F.lit("conflict").alias("error")),
+            unknown.withColumn("error", F.lit("unknown_policy")),
+        )
+
+    def _known_writes(self) -> DataFrame:
+        return self._writes.where(_policy().isin(*POLICIES))
+
+
+def _policy() -> Column:
+    return F.coalesce(ascii_upper(F.col("on_conflict")), F.lit(DEFAULT_POLICY))
+
+
+def _takes_effect() -> Column:
+    was_absent = F.col("was_absent")
+    return F.when(F.col("removes"), ~was_absent).otherwise(
+        was_absent | (F.col("policy") == "REPLACE")
+    )

@@ -1,0 +1,88 @@
+"""Lists of keys to collect: reading, repairing, sampling and comparing with what is stored."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.binding import fenced
+from almoner.functions.csv_cells import cell_count, cells
+from almoner.functions.keys import DEFAULT_BASE_URL, is_listable, is_well_formed, page_url, repaired
+from almoner.functions.text import has_text, or_unknown
+from almoner.operators.lookup import Lookup
+from almoner.operators.registry import current_entries
+from almoner.operators.timeline import Timeline, running_sum, total
+
+_CELL_SEPARATOR = ", "
+
+
+def listed_keys(lines: DataFrame) -> DataFrame:
+    """Replace the ``line_text`` of a key file by its key, ``ein``. Repeated keys stay.
+
+    The cells of a wider line are joined into one key, and nothing is trimmed. Headers, blank
+    lines and `broken_lines` are dropped wherever they stand.
+    """
+    key = F.array_join(cells(F.col("line_text")), _CELL_SEPARATOR)
+    return lines.withColumn("ein", fenced(key)).where(is_listable(F.col("ein"))).drop("line_text")
+
+
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a key file that break the CSV quoting."""
+    text = F.col("line_text")
+    return lines.where(text.contains('"') & cell_count(text).isNull())
+
+
+def stored_keys(table: DataFrame) -> DataFrame:
+    """The distinct keys of a table, without null and the empty string."""
+    return table.select("ein").where(has_text(F.col("ein"))).distinct()
+
+
+def pending_keys(
+    keys: DataFrame, table: DataFrame | None = None, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """The rows of ``keys`` whose key is not in ``table``, each with the ``url`` of its page."""
+    pending = keys
+    if table is not None:
+        pending = Lookup.of(stored_keys(table), "ein").join(keys, keys.columns, "left_anti")
+    return pending.select(*keys.columns, page_url(F.col("ein"), base_url).alias("url"))
+
+
+def repair_report(keys: DataFrame, master: DataFrame) -> DataFrame:
+    """Each malformed key, what it was probably meant to be, and whether the registry has that."""
+    key = F.col("ein")
+    repairs = (
+        keys.where(~is_well_formed(key))
+        .groupBy(key.alias("raw_key"))
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("ein", repaired(F.col("raw_key")))
+    )
+    registered = master.where(is_well_formed(key)).select(key.alias("registered")).distinct()
+    # Keys beyond repair join under their raw text, which matches nothing and keeps them spread.
+    matches = F.coalesce("ein", "raw_key") == F.col("registered")
+    return repairs.join(registered, matches, "left").select(
+        *repairs.columns, F.col("registered").isNotNull().alias("in_registry")
+    )
+
+
+def sample_by_state(master: DataFrame, fraction: float = 0.05, seed: int = 0) -> DataFrame:
+    """From each state, the smallest whole number of keys that makes up ``fraction`` of them.
+
+    Keys are drawn in the order of a seeded hash, so the draw does not depend on row order.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}.")
+    share = Fraction(fraction).limit_denominator(10**7)
+    population = current_entries(master.where(is_well_formed(F.col("ein"))), "state").select(
+        "ein",
+        or_unknown(F.col("state")).alias("state"),
+        F.xxhash64(F.lit(seed), "ein").alias("lot"),
+        F.lit(1).alias("n"),
+    )
+    ranked = Timeline.of(population, "state", ["lot", "ein"]).with_columns(
+        lambda window: {"place": running_sum("n", window), "n_in_state": total("n", window)},
+        summed=["n"],
+    )
+    is_drawn = (F.col("place") - 1) * share.denominator < F.col("n_in_state") * share.numerator
+    return ranked.rows.where(is_drawn).select("ein", "state", "n_in_state")

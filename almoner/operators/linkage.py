@@ -1,0 +1,110 @@
+"""Finding the registry key of a profile that has none, by ZIP code and a nearly equal name."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.keys import is_well_formed
+from almoner.functions.profiles import address_zip, name_form
+from almoner.functions.text import has_text
+from almoner.operators.lookup import Lookup
+from almoner.scratch import materialize
+
+MAX_DISTANCE = 2
+
+
+def link_keyless_rows(legacy: DataFrame, master: DataFrame) -> DataFrame:
+    """For each legacy row without a key, the nearest registry match and the number of matches.
+
+    A match is a well-formed key in the row's ZIP code whose name, reduced to letters and digits,
+    is at most two edits from the row's. Of equally near matches the lowest key is given.
+    """
+    rows = legacy.where(~has_text(F.col("ein"))).select(
+        "row_id",
+        address_zip(F.col("address")).alias("block"),
+        name_form(F.col("name")).alias("probe"),
+    )
+    entries = master.where(is_well_formed(F.col("ein"))).select(
+        F.substring("zip", 1, 5).alias("block"), name_form(F.col("name")).alias("name"), "ein"
+    )
+    holders = _holders(entries.where(has_text(F.col("block")) & has_text(F.col("name"))))
+    probes = rows.where(has_text(F.col("block")) & has_text(F.col("probe")))
+    pairs = similar_names(probes.select("block", "probe").distinct(), holders)
+    matches = (
+        pairs.groupBy("block", "probe", "ein")
+        .agg(F.min("distance").alias("distance"), F.max("n_keys").alias("n_keys"))
+        .groupBy("block", "probe")
+        .agg(F.min(F.struct("distance", "ein")).alias("best"), F.sum("n_keys").alias("n_matches"))
+    )
+    return (
+        Lookup.of(matches, "block", "probe")
+        .join(rows, spread_by=["row_id"], how="left")
+        .select("row_id", "best.ein", "best.distance", F.zeroifnull("n_matches").alias("n_matches"))
+    )
+
+
+def similar_names(probes: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair ``(block, probe)`` with the ``(block, name, ...)`` rows at most two edits away.
+
+    The result is exact and has the edit ``distance``; a pair may occur more than once. The work
+    for a text of n characters is bounded by about n * n, however many names its block holds.
+    Where a block has fewer names of some length than that, they are compared with the probe.
+    Otherwise both sides list what remains after deleting up to two characters, and only texts
+    that share such a remnant are compared. Any two texts within two edits share one.
+    """
+    names = materialize(names.withColumn("length", F.length("name")))
+    length = F.col("length")
+    crowded = Lookup.of(
+        names.groupBy("block", "length").count().where(F.col("count") > F.pow(length, 2) / 2),
+        "block",
+        "length",
+    )
+    own_length = F.length("probe")
+    lengths = F.sequence(own_length - MAX_DISTANCE, own_length + MAX_DISTANCE)
+    probes = probes.withColumn("length", F.explode(lengths))
+
+    sparse_names = crowded.join(names, names.columns, "left_anti")
+    compared = Lookup.of(sparse_names, "block", "length").join(probes, spread_by=["probe"])
+
+    def remnants(rows: DataFrame, text: str) -> DataFrame:
+        dense = crowded.join(rows, rows.columns, "left_semi").drop("length").distinct()
+        return dense.withColumn("remnant", F.explode(_remnants(F.col(text))))
+
+    # Remnants multiply the rows, which the planner's size estimates do not foresee.
+    indexed = remnants(probes, "probe").join(
+        remnants(names, "name").hint("merge"), ["block", "remnant"]
+    )
+    candidates = compared.drop("length").unionByName(indexed.drop("remnant"))
+    distance = F.levenshtein("probe", "name", MAX_DISTANCE)
+    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+
+
+def _holders(entries: DataFrame) -> DataFrame:
+    """Reduce the keys that bear a name in a block to the lowest, ``ein``, and their ``n_keys``.
+
+    A key with several names in one block stays a row of its own, so that it counts once.
+    """
+    entries = materialize(entries.distinct())
+    renamed = entries.groupBy("block", "ein").count().where(F.col("count") > 1)
+    marked = Lookup.of(renamed, "block", "ein").join(entries, spread_by=["name"], how="left")
+    alone = F.when(F.col("count").isNotNull(), F.col("ein"))
+    return (
+        marked.groupBy("block", "name", alone.alias("alone"))
+        .agg(F.min("ein").alias("ein"), F.count("*").alias("n_keys"))
+        .drop("alone")
+    )
+
+
+def _remnants(text: Column) -> Column:
+    """Hashes of the distinct texts that deleting none, one or two characters leaves."""
+    past_end = F.length(text) + 1
+
+    def without(first: Column, second: Column) -> Column:
+        shortened = F.overlay(text, F.lit(""), second, 1)
+        return F.xxhash64(F.overlay(shortened, F.lit(""), first, 1))
+
+    def starting_at(first: Column) -> Column:
+        return F.transform(F.sequence(first + 1, past_end + 1), lambda second: without(first, second))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), past_end), starting_at)))

@@ -1,0 +1,95 @@
+"""How pages and organizations are connected: redirects, page links and shared contacts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.captures import is_redirect, is_usable
+from almoner.functions.keys import DEFAULT_BASE_URL, absolute_url, is_well_formed
+from almoner.functions.markup import linked_keys
+from almoner.functions.profiles import phone_form, website_form
+from almoner.operators import graph
+from almoner.operators.ingest import keyed_captures
+from almoner.operators.lookup import Lookup
+from almoner.operators.rows import last_per_key
+
+# The number of redirects after which common HTTP clients give up.
+MAX_REDIRECTS = 30
+
+
+def resolved_redirects(
+    captures: DataFrame, base_url: str = DEFAULT_BASE_URL, max_redirects: int = MAX_REDIRECTS
+) -> DataFrame:
+    """For each address whose latest capture redirects, where the chain of redirects ends.
+
+    ``outcome`` is ``page``, ``failed`` or ``uncaptured``, by the latest capture of ``final_url``.
+    It is ``too_many`` for loops and chains longer than ``max_redirects``, which have no end.
+    """
+    described = captures.select(
+        "url",
+        "seq",
+        F.when(is_redirect(), absolute_url(F.col("redirect_to"), base_url)).alias("target"),
+        F.when(is_usable(), "page").otherwise("failed").alias("ending"),
+    )
+    answers = Lookup.of(last_per_key(described, ["url"], "seq").drop("seq"), "url")
+    pointers = answers.entries.where(F.col("target").isNotNull()).withColumnRenamed("url", "node")
+    walks = graph.follow_pointers(pointers, min_hops=max_redirects + 1)
+    endings = answers.narrowed(
+        lambda entries: entries.select(F.col("url").alias("target"), "ending"), "target"
+    )
+    ends = F.col("hops") <= max_redirects
+    outcome = F.when(ends, F.coalesce("ending", F.lit("uncaptured"))).otherwise("too_many")
+    return endings.join(walks, spread_by=["node"], how="left").select(
+        F.col("node").alias("url"),
+        outcome.alias("outcome"),
+        F.when(ends, F.col("target")).alias("final_url"),
+        F.when(ends, F.col("hops")).alias("hops"),
+    )
+
+
+def discovered_keys(
+    table: DataFrame, captures: DataFrame, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """The keys not in ``table`` that links between the latest pages lead to from stored keys."""
+    pages = (
+        keyed_captures(captures.where(is_usable()), base_url)
+        .where(is_well_formed(F.col("ein")))
+        .select("ein", "seq", linked_keys(F.col("html"), base_url).alias("links"))
+    )
+    edges = last_per_key(pages, ["ein"], "seq").select(
+        F.col("ein").alias("src"), F.explode("links").alias("dst")
+    )
+    found = graph.shortest_hops(edges, table.select(F.col("ein").alias("node")))
+    return found.withColumnsRenamed({"node": "ein", "via": "via_ein"})
+
+
+def related_groups(table: DataFrame) -> DataFrame:
+    """Group the keyed profiles that chains of shared phone numbers or websites connect.
+
+    A group is named by its lowest key. The holders of a contact are each linked to the lowest of
+    them, not to each other, so a contact that very many share costs one edge per holder.
+    """
+    keyed = table.where(F.col("ein").isNotNull())
+    forms = F.posexplode(F.array(phone_form(F.col("phone")), website_form(F.col("website"))))
+    contacts = keyed.select(F.col("ein").alias("src"), forms.alias("kind", "form")).dropna()
+    shared = (
+        contacts.groupBy("kind", "form")
+        .agg(F.min("src").alias("dst"), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") > 1)
+    )
+    edges = Lookup.of(shared, "kind", "form").join(contacts, spread_by=["src"])
+    labels = graph.connected_components(edges).withColumnRenamed("node", "ein")
+    groups = labels.groupBy("component").agg(
+        F.min("ein").alias("group_ein"), F.count("*").alias("group_size")
+    )
+    members = Lookup.of(groups, "component").join(labels, spread_by=["ein"])
+    return (
+        keyed.select("ein")
+        .join(members, "ein", "left")
+        .select(
+            "ein",
+            F.coalesce("group_ein", "ein").alias("group_ein"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
+    )

@@ -1,0 +1,73 @@
+"""A join for rows whose keys may be badly skewed."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almoner.functions.text import quoted_name
+from almoner.scratch import materialize_measured
+
+_SALT = "_salt"
+_SALTS_PER_PARTITION = 4
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 16
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, computed once and measured on the way.
+
+    If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the rows joined to it
+    are not shuffled at all. If not, the join is salted, so that a frequent key is shared by all
+    tasks. The decision rests on the measured size, never on an estimate.
+    """
+
+    entries: DataFrame
+    on: tuple[str, ...]
+    is_small: bool
+
+    @classmethod
+    def of(cls, entries: DataFrame, *on: str) -> Lookup:
+        """Materialize ``entries`` for joins on the columns ``on``."""
+        written, n_bytes = materialize_measured(entries, F.sum(row_bytes(entries)))
+        return cls(written, on, fits_broadcast(entries.sparkSession, n_bytes or 0))
+
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame], *on: str) -> Lookup:
+        """The lookup after a filter or projection that does not make it larger."""
+        return replace(self, entries=narrow(self.entries), on=on or self.on)
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows.join(entries, on, how)``. ``spread_by`` tells rows with equal keys apart."""
+        on = list(self.on)
+        if self.is_small:
+            return rows.join(F.broadcast(self.entries), on, how)
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(*spread_by), F.lit(n_partitions * _SALTS_PER_PARTITION))
+        salted = rows.withColumn(_SALT, salt)
+        # An entry is copied only to the salts that its key has, so rare keys cost nothing extra.
+        copies = salted.select(*on, _SALT).distinct().join(self.entries.hint("merge"), on)
+        return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without an entry if that takes no shuffle; otherwise keep them all."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.entries), list(self.on), "left_semi")
+        return rows
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous account of the memory that one of ``rows`` takes in a hash table."""
+    printed = F.concat_ws("", *[F.col(quoted_name(name)).cast("string") for name in rows.columns])
+    return F.octet_length(printed) + (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether the session allows a table of this size to be broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return n_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,0 +1,120 @@
+"""Watching extraction from the outside: missing fields, layout drift and changing values."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions import markup, payloads
+from almoner.functions.captures import fetch_week, is_usable
+from almoner.functions.profiles import HIGH_RATING, changed_fields, is_high_rated
+from almoner.operators.extraction import valid_profiles, with_profile
+from almoner.operators.rows import last_per_key, once_each
+from almoner.operators.timeline import Timeline
+from almoner.schemas import PROFILE_FIELDS
+
+# The fields that depend on the layout of the payloads.
+LAYOUT_FIELDS = ("rating", "categories", "website", "address", "phone", "mission")
+
+
+def field_coverage(captures: DataFrame) -> DataFrame:
+    """For each profile field and the JSON-LD block, how many pages lack it at their latest."""
+    gaps = {name: F.col(name).isNull() for name in PROFILE_FIELDS}
+    gaps["jsonld"] = F.col("block") != "ok"
+    pages = with_profile(captures.where(is_usable()).select("seq", "url", "html"))
+    return _gap_counts(pages, gaps)
+
+
+def coverage_drift(captures: DataFrame) -> DataFrame:
+    """Each week's share of valid pages that lack a field, beside the share a week earlier."""
+    pages = valid_profiles(captures).withColumn("week", fetch_week())
+    counts = _gap_counts(pages, {name: F.col(name).isNull() for name in LAYOUT_FIELDS}, "week")
+    share = F.col("n_missing") / F.col("n_pages")
+    week_before = Window.partitionBy("field").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
+    return counts.select(
+        "week",
+        "field",
+        "n_pages",
+        share.alias("missing_share"),
+        F.max(share).over(week_before).alias("prev_share"),
+    )
+
+
+def member_census(captures: DataFrame) -> DataFrame:
+    """Each member name in the payloads, how many captures and pages have it, and since when."""
+    text = payloads.searchable(payloads.decoded_payloads(markup.scripts(F.col("html"))))
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(r'"([A-Za-z0-9_]++)":')))
+    found = captures.where(is_usable()).select("seq", "url", "fetched_at", names.alias("members"))
+    # The captures of a page mostly have the same names, so they are merged before the explode.
+    layouts = (
+        once_each(found)
+        .groupBy("url", "members")
+        .agg(
+            F.count("*").alias("n_captures"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+    return (
+        layouts.withColumn("member", F.explode("members"))
+        .groupBy("member")
+        .agg(
+            F.sum("n_captures").alias("n_captures"),
+            F.count_distinct("url").alias("n_urls"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def profile_changes(captures: DataFrame) -> DataFrame:
+    """The valid captures that differ from the page's previous one, and the fields that differ."""
+    versions = once_each(valid_profiles(captures)).select(
+        "url", "fetched_at", "seq", F.struct(*PROFILE_FIELDS).alias("new")
+    )
+    paired = Timeline.of(versions, "url", ["fetched_at", "seq"]).with_columns(
+        lambda window: {"prev_seq": F.lag("seq").over(window), "old": F.lag("new").over(window)}
+    )
+    old, new = F.col("old"), F.col("new")
+    return paired.rows.where(old != new).select(
+        "seq",
+        "url",
+        "prev_seq",
+        changed_fields(old, new, PROFILE_FIELDS).alias("changed_fields"),
+        old["rating"].alias("old_rating"),
+        new["rating"].alias("new_rating"),
+    )
+
+
+def page_ratings(captures: DataFrame) -> DataFrame:
+    """``url``, ``seq`` and ``rating`` of each valid capture that has a rating."""
+    return valid_profiles(captures).select("url", "seq", "rating").dropna().distinct()
+
+
+def rating_crossings(ratings: DataFrame, threshold: float = HIGH_RATING) -> DataFrame:
+    """The `page_ratings` that lie on the other side of ``threshold`` than the one before."""
+    paired = Timeline.of(ratings, "url", ["seq"]).with_columns(
+        lambda window: {"old_rating": F.lag("rating").over(window)}
+    )
+    old, new = F.col("old_rating"), F.col("rating")
+    is_above = is_high_rated(new, threshold)
+    return paired.rows.where(old.isNotNull() & (is_high_rated(old, threshold) != is_above)).select(
+        "seq",
+        "url",
+        "old_rating",
+        new.alias("new_rating"),
+        F.when(is_above, "up").otherwise("down").alias("direction"),
+    )
+
+
+def _gap_counts(pages: DataFrame, gaps: Mapping[str, Column], *period: str) -> DataFrame:
+    """Per ``period`` and field, the pages and those of them whose latest capture has the gap."""
+    flags = pages.select(*period, "url", "seq", *[gap.alias(name) for name, gap in gaps.items()])
+    latest = last_per_key(flags, [*period, "url"], "seq")
+    counts = latest.groupBy(*period).agg(
+        F.count("*").alias("n_pages"), *[F.count_if(name).alias(name) for name in gaps]
+    )
+    long_form = counts.unpivot([*period, "n_pages"], list(gaps), "field", "n_missing")
+    return long_form.select(*period, "field", "n_pages", "n_missing")

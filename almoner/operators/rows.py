@@ -1,0 +1,53 @@
+"""Choosing and combining whole rows.
+
+The choices are aggregates and not windows, so each task reduces its own share of a frequent key
+before anything is shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.text import quoted_name
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """For each key, the row with the greatest ``order``."""
+    return _chosen(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """For each key, the row with the least ``order``."""
+    return _chosen(rows, keys, order, F.min_by)
+
+
+def once_each(deliveries: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. Rows that are equal in ``seq`` are copies of each other."""
+    return deliveries.dropDuplicates(["seq"])
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among ``keys``. Rows with a null key always stay.
+
+    They also bypass the join, which would send all of them to one task.
+    """
+    value = F.col(quoted_name(key))
+    listed = keys.select(value).where(value.isNotNull()).distinct()
+    unlisted = rows.where(value.isNotNull()).join(listed, key, "left_anti")
+    return rows.where(value.isNull()).unionByName(unlisted)
+
+
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames. Columns come in first-seen order and are null where absent."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _chosen(rows: DataFrame, keys: Sequence[str], order: Column | str, choose) -> DataFrame:
+    columns = {name: quoted_name(name) for name in rows.columns}
+    values = [quoted for name, quoted in columns.items() if name not in keys]
+    chosen = rows.groupBy(*map(quoted_name, keys)).agg(choose(F.struct(*values), order).alias("_row"))
+    return chosen.select(*[f"_row.{name}" if name in values else name for name in columns.values()])

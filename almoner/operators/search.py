@@ -1,0 +1,56 @@
+"""Ranking missions against a funder's search words."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.binding import fenced
+from almoner.functions.text import words
+
+
+def search_missions(table: DataFrame, query: str, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The keyed profiles whose mission has a word of ``query``, with their BM25 ``score``.
+
+    ``k1`` limits the gain from repeating a word and ``b`` the penalty on long missions. Words are
+    counted within each row, so all that is shuffled is one row of collection statistics per task.
+    """
+    terms = sorted({term.lower() for term in re.findall("[A-Za-z]+", query)})
+    if not terms:
+        raise ValueError(f"The query has no words: {query!r}")
+    counts = {f"f{index}": term for index, term in enumerate(terms)}
+    length = F.array_size("words")
+    missions = (
+        table.where(F.col("ein").isNotNull())
+        .select("ein", "name", fenced(words(F.col("mission"))).alias("words"))
+        .where(length > 0)
+        .select(
+            "ein",
+            "name",
+            length.alias("length"),
+            *[
+                (length - F.array_size(F.array_remove("words", term))).alias(name)
+                for name, term in counts.items()
+            ],
+        )
+    )
+    statistics = F.struct(
+        F.count("*").alias("size"),
+        F.avg("length").alias("mean_length"),
+        *[F.count_if(F.col(name) > 0).alias(name) for name in counts],
+    )
+    collection = F.col("collection")
+    damping = k1 * (1 - b + b * F.col("length") / collection["mean_length"])
+
+    def weight(name: str):
+        rarity = (collection["size"] - collection[name] + 0.5) / (collection[name] + 0.5)
+        return F.log1p(rarity) * (k1 + 1) * F.col(name) / (F.col(name) + damping)
+
+    return (
+        missions.withColumn("n_terms", sum((F.col(name) > 0).cast("int") for name in counts))
+        .where(F.col("n_terms") > 0)
+        .withColumn("collection", missions.agg(statistics).scalar())
+        .select("ein", "name", "n_terms", sum(map(weight, counts)).alias("score"))
+    )

@@ -1,0 +1,71 @@
+"""Estimates from mergeable summaries of fixed size, for questions that need no exact answer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.captures import fetch_week
+from almoner.functions.profiles import sector
+from almoner.operators.lookup import Lookup
+from almoner.operators.registry import current_entries
+
+INCOME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# 2**14 HyperLogLog registers give a standard error of 0.8%.
+_HLL_LOG_SIZE = 14
+# A KLL sketch of this size errs by less than 0.1% of the ranks.
+_KLL_SIZE = 4096
+# The least support that Spark's frequent-items summary accepts.
+_MIN_SUPPORT = 1e-4
+
+
+def weekly_distinct_urls(captures: DataFrame) -> DataFrame:
+    """The number of different addresses captured in each week, and up to each week."""
+    # The sketch would pass over an empty string, but not over its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("url"), _HLL_LOG_SIZE)
+    weeks = captures.groupBy(fetch_week().alias("week")).agg(sketch.alias("urls"))
+    # This window holds one row per calendar week.
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weeks.select(
+        "week",
+        F.hll_sketch_estimate("urls").alias("urls_in_week"),
+        F.hll_sketch_estimate(F.hll_union_agg("urls").over(so_far)).alias("urls_so_far"),
+    )
+
+
+def income_quantiles(master: DataFrame) -> DataFrame:
+    """Median and upper percentiles of the registered incomes in each sector."""
+    incomes = current_entries(master, "ntee_cd", "income_amt").dropna(subset="income_amt")
+    sectors = incomes.groupBy(sector(F.col("ntee_cd")).alias("sector")).agg(
+        F.count("*").alias("n_orgs"),
+        F.kll_sketch_agg_bigint("income_amt", _KLL_SIZE).alias("incomes"),
+    )
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("incomes", F.lit(rank)).alias(name)
+        for name, rank in INCOME_QUANTILES.items()
+    ]
+    return sectors.select("sector", "n_orgs", *quantiles)
+
+
+def hot_urls(captures: DataFrame, share: float = 0.01) -> DataFrame:
+    """Every address with at least ``share`` of all captures, and none with less than half that.
+
+    A Misra-Gries summary names the candidates and a HyperLogLog sketch gives the total, neither
+    of which shuffles rows. Only the candidates' captures are then counted, exactly.
+    """
+    n_deliveries, n_captures = captures.agg(
+        F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("seq", _HLL_LOG_SIZE))
+    ).first()
+    cutoff = 0.75 * share * n_captures
+    # The summary sees repeated deliveries too, which dilute the share of every other address.
+    support = 0.5 * cutoff / max(n_deliveries, 1)
+    if support >= _MIN_SUPPORT:
+        frequent = captures.freqItems(["url"], support)
+        candidates = frequent.select(F.explode("url_freqItems").alias("url"))
+        captures = Lookup.of(candidates, "url").prefilter(captures)
+    return (
+        captures.groupBy("url")
+        .agg(F.count_distinct("seq").alias("n_captures"))
+        .where(F.col("n_captures") >= cutoff)
+    )

@@ -1,0 +1,93 @@
+"""Bringing profile tables of different ages to one schema."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.text import empty_as_null, has_text, quoted_name
+from almoner.operators.registry import current_entries
+from almoner.schemas import PROFILE_FIELDS, STANDARD_COLUMNS
+
+# Standard columns, and the profile columns that they are filled from.
+STANDARD_SOURCES = {"id": "ein", "cause": "categories"}
+
+# Columns of older tables, and their present names.
+LEGACY_NAMES = {"phone_number": "phone", "nonprofitStatus": "nonprofit_status"}
+
+
+def conformed(table: DataFrame, required: Sequence[str] = STANDARD_COLUMNS) -> DataFrame:
+    """Append each of the ``required`` columns that the table lacks, as null text."""
+    present = {name.lower() for name in table.columns}
+    missing = [name for name in required if name.lower() not in present]
+    return table.select("*", *[F.lit(None).cast("string").alias(name) for name in missing])
+
+
+def backfilled(table: DataFrame, sources: Mapping[str, str] = STANDARD_SOURCES) -> DataFrame:
+    """Overwrite each target column wherever its source is not null.
+
+    A copy whose source column the table lacks is skipped.
+    """
+    present = {name.lower() for name in table.columns}
+    for target, source in sources.items():
+        if source.lower() in present:
+            values = [F.col(quoted_name(name)).cast("string") for name in (source, target)]
+            table = table.withColumn(target, F.coalesce(*values))
+    return table
+
+
+def standardized(table: DataFrame) -> DataFrame:
+    """The table with all standard columns, and ``id`` and ``cause`` filled. Idempotent."""
+    return backfilled(conformed(table))
+
+
+def with_registry_facts(table: DataFrame, master: DataFrame) -> DataFrame:
+    """The keyed rows, standardized, with ``budget`` and ``geography`` from the registry.
+
+    The budget is the registered income, as a number. ``in_registry`` tells whether the key has a
+    registry entry at all.
+    """
+    place = F.concat_ws(", ", *[empty_as_null(F.col(part)) for part in ("city", "state")])
+    facts = current_entries(master, "income_amt", "city", "state").select(
+        "ein", F.struct("income_amt", empty_as_null(place).alias("place")).alias("facts")
+    )
+    filled = {
+        "budget": F.col("facts.income_amt"),
+        "geography": F.col("facts.place"),
+        "in_registry": F.col("facts").isNotNull(),
+    }
+    keyed = standardized(table).where(F.col("ein").isNotNull())
+    return keyed.join(facts, "ein", "left").withColumns(filled).drop("facts")
+
+
+def merged_with_legacy(table: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One row per key of either table. Stored values stay; the newest legacy values fill gaps.
+
+    ``source`` tells where the key occurs: ``stored``, ``legacy`` or ``both``.
+    """
+    is_keyed = has_text(F.col("ein"))
+    newest = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("row_id"))).alias(name)
+        for name in PROFILE_FIELDS
+    ]
+    older = (
+        legacy.withColumnsRenamed(LEGACY_NAMES)
+        .where(is_keyed)
+        .groupBy("ein")
+        .agg(F.struct(*newest).alias("older"))
+    )
+    source = (
+        F.when(F.col("older").isNull(), "stored")
+        .when(F.col("is_stored"), "both")
+        .otherwise("legacy")
+    )
+    values = {name: F.coalesce(name, f"older.{name}") for name in PROFILE_FIELDS}
+    return (
+        table.where(is_keyed)
+        .withColumn("is_stored", F.lit(True))
+        .join(older, "ein", "full")
+        .withColumns({**values, "source": source})
+        .drop("older", "is_stored")
+    )

@@ -1,0 +1,103 @@
+"""Ordered window functions for keys that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from almoner.scratch import materialize_measured
+
+_SLICE = "_slice"
+_STAND_IN = "_stand_in"
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in order within a key, cut into slices of even size.
+
+    ``Window.partitionBy(key)`` sends all rows of a key to one task. Here the rows are instead
+    range-partitioned by key and order, so a large key spans many slices, and windows run within
+    a slice. Where a key goes on in another slice, a stand-in row at that end of the slice carries
+    the neighbouring row's values. That makes ``lag``, ``lead`` and sums exact across slices.
+    """
+
+    _rows: DataFrame
+    _key: str
+    _order: tuple[str, ...]
+    _edge_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
+        """Slice ``rows``. ``key`` must not be null, and ``order`` must have no ties within it."""
+        sliced = rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
+        # The ranges come from a sample, so they have to be fixed before they are read twice.
+        sliced, last_slice = materialize_measured(sliced, F.max(_SLICE))
+        edge_keys = sliced.groupBy(_SLICE).agg(F.max(key).alias(key)).select(key)
+        return cls(sliced, key, tuple(order), edge_keys if last_slice else None)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns added so far."""
+        return self._rows.drop(_SLICE)
+
+    def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Filter the rows or add columns to them, keeping the slices."""
+        return replace(self, _rows=row_wise(self._rows))
+
+    def with_columns(
+        self, columns: Callable[[WindowSpec], Mapping[str, Column]], summed: Sequence[str] = ()
+    ) -> Timeline:
+        """Add window columns, which ``columns`` builds over the window that it is given.
+
+        They may look one row back or ahead in any column that is not listed in ``summed``, and
+        take a `running_sum` or `total` of those that are.
+        """
+        window = Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
+        added = dict(columns(window))
+        if self._edge_keys is None:
+            return replace(self, _rows=self._rows.withColumns(added))
+        padded = self._rows.unionByName(self._stand_ins(summed), allowMissingColumns=True)
+        own = padded.withColumns(added).where(F.col(_STAND_IN).isNull()).drop(_STAND_IN)
+        return replace(self, _rows=own)
+
+    def _stand_ins(self, summed: Sequence[str]) -> DataFrame:
+        """For each slice of a split key, the rows just outside it and the sums beyond them."""
+        values = F.struct(*[c for c in self._rows.columns if c not in (self._key, _SLICE, *summed)])
+        order = F.struct(*self._order)
+        # Only a key that ends a slice can be split, so this broadcast has one row per slice.
+        split = self._rows.join(F.broadcast(self._edge_keys), self._key, "left_semi")
+        pieces = split.groupBy(self._key, _SLICE).agg(
+            F.min_by(values, order).alias("_first"),
+            F.max_by(values, order).alias("_last"),
+            *[F.sum(name).alias(name) for name in summed],
+        )
+        slices = Window.partitionBy(self._key).orderBy(_SLICE)
+
+        def stand_in(neighbour: Column, beyond: Callable[[str], Column]) -> Column:
+            sums = [beyond(name).alias(name) for name in summed]
+            return F.struct(neighbour.over(slices).alias("_values"), *sums)
+
+        before = stand_in(F.lag("_last"), lambda name: running_sum(name, slices) - F.col(name))
+        after = stand_in(
+            F.lead("_first"), lambda name: total(name, slices) - running_sum(name, slices)
+        )
+        return (
+            pieces.select(self._key, _SLICE, F.array(before, after).alias("_ends"))
+            .select(self._key, _SLICE, F.inline("_ends"))
+            .where(F.col("_values").isNotNull())
+            .select(self._key, _SLICE, "_values.*", *summed, F.lit(True).alias(_STAND_IN))
+        )
+
+
+def running_sum(name: str, window: WindowSpec) -> Column:
+    """The sum of a column from the key's first row through the current one."""
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def total(name: str, window: WindowSpec) -> Column:
+    """The sum of a column over all rows of the key."""
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(name).over(whole)

@@ -1,0 +1,66 @@
+"""Intermediate results, kept where every executor can reach them.
+
+Anything that is read twice, or that a loop builds on, is written as Parquet below the folder
+that the cluster names in ``spark.checkpoint.dir``. That cuts the lineage, survives the loss of
+executors and gives the planner true sizes. Each application works in a new subfolder, which is
+removed when the application ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from almoner import filesystem
+
+_SETTING = "spark.checkpoint.dir"
+_own_folders: dict[tuple[str, str], str] = {}
+
+
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's scratch folder."""
+    return filesystem.join(_own_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result."""
+    spark = rows.sparkSession
+    path = new_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and evaluate the aggregate ``measure`` in the same pass."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, measure.alias("value")))
+    return written, observation.get["value"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    return materialize_measured(rows, F.count("*"))
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        folder = filesystem.join(shared, f"almoner-{uuid.uuid4().hex}")
+        filesystem.make_temporary_folder(spark, folder)
+        _own_folders[owner] = folder
+    return _own_folders[owner]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {_SETTING} to a folder that all executors share.")
