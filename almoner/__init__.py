@@ -1,12 +1,10 @@
 """Spark jobs that turn a nonprofit registry and captured rating pages into a profile table.
 
-Each layer builds on the ones listed before it:
-
-* ``functions``: column expressions for keys, CSV cells, JSON and HTML.
-* ``operators``: transformations from DataFrames to DataFrames.
-* ``sources``: folders, datasets and keyed catalog tables.
-* ``jobs``, ``streaming`` and ``models``: entry points that read paths and write results.
-* ``plans``: ready-made queries over a folder of Parquet tables.
+* ``operators``: batch jobs on the registry, the captured pages and the profile table.
+* ``plans``: the ingest runs that lead from a key list to stored profiles.
+* ``streaming``: the jobs that follow files as they arrive.
+* ``sources``: folders of CSV files or saved pages, and keyed catalog tables.
+* ``functions``: JSON reading and skew handling that several jobs share.
 """
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Column expressions. They see one row at a time and never shuffle."""
+"""JSON reading and skew handling that several jobs share."""

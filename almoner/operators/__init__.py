@@ -1,4 +1 @@
-"""Transformations from DataFrames to DataFrames.
-
-All of them expect that one key, file or group of copies may hold a large share of the rows.
-"""
+"""Batch jobs on the registry, the captured pages and the profile table."""

@@ -1,270 +1,497 @@
-"""From captured pages to scripts, payloads and profiles.
+"""Read an organization's profile out of its captured rating page.
 
-Extraction is a chain of projections. Repeated deliveries are dropped afterwards, so the shuffle
-that this takes carries extracted values and not whole pages.
-"""
+A page carries its data in scripts. The JSON-LD block has name, website, status and stars. The
+*payloads* have the rest: they are JSON that the site hands to its own front end, mostly inside a
+string literal and often not valid as a whole. Each field is therefore looked for on its own, and
+its first occurrence, at any depth, decides even if it holds no value.
 
-from __future__ import annotations
+Everything is a column expression that runs where the page is read, and no page can make one fail.
+The jobs work on *usable* captures, those with a status below 400 and a body. They drop repeated
+deliveries after the extraction, so that only the narrow results are shuffled and never the HTML.
+"""
 
+import html
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from almoner.functions import markup, payloads
-from almoner.functions.binding import fenced
-from almoner.functions.captures import is_usable
-from almoner.functions.keys import PAGE_FILE_SUFFIX
-from almoner.functions.payloads import ADDRESS_PARTS, PAYLOAD_MARKERS
-from almoner.functions.profiles import CAUSE_SEPARATOR
-from almoner.functions.text import decoded_utf8, has_text
-from almoner.operators.rows import once_each
+from pyspark.sql.types import StringType
+
+from almoner.functions.json_text import (
+    STRICT_JSON,
+    STRING_LITERAL,
+    decode_string,
+    mark_scalars,
+    parse_object,
+    scalar_value,
+    string_value,
+)
 from almoner.schemas import PROFILE_FIELDS
 
-# The element that holds an organization's name, and the payload members that hold its flags.
-HEADING_TAG = "h1"
-HEADING_CLASS = "charity_header__name"
+# Names, tokens and formats of the rating site's pages.
+JSONLD_TYPE = "application/ld+json"
+PAYLOAD_MARKERS = ("orgDetails", "causes")
+RATING_MARKER = "ratingDetails"
+UNDEFINED = "$undefined"
+ADDRESS_PARTS = ("street", "street2", "city", "state", "zip")
+ADDRESS_FORMAT = "%s %s, %s %s %s"
 FLAG_MEMBERS = {"accepts_gifts": "acceptsGifts", "is_claimed": "isClaimed"}
+NAME_HEADING = "h1.charity_header__name"
 
+# What `extract_by_tag_and_class` reads unless it is told otherwise, as `tag` or `tag.class`.
+PAGE_ELEMENTS = {"title": "title", "heading": "h1", "place": "p.place", "navigation": "nav"}
 
-def with_profile(pages: DataFrame, *, compat: bool = False) -> DataFrame:
-    """Replace the column ``html`` by the nine profile fields, ``verdict`` and ``block``.
+# Elements that cannot contain their own kind, so that the next closing tag ends them.
+FLAT_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "a", "title")
 
-    ``verdict`` is ``parse_error`` if a payload field is there but unreadable, else ``no_name`` if
-    the JSON-LD block gives no name, else ``valid``. ``block`` is the state of that block.
+# A comment or script that is never closed runs to the end of the page. That way each pattern
+# reads a page once from left to right, however damaged it is.
+COMMENT = r"!--.*?(?:-->|\z)"
+SCRIPT = rf"(?is)<(?:{COMMENT}|script(?=[\s>])(?:([^>]*+>.*?)</script\s*+>|.*+))"
+UNSEEN = rf"(?is)<(?:{COMMENT}|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
+TAG_END = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 
-    ``compat`` gives the values that older collectors stored, for comparison with their rows:
-    backslashes are deleted instead of decoded, scores lose their fraction, blank address parts
-    read ``None``, and the website is mostly lost.
-    """
-    carried = [name for name in pages.columns if name != "html"]
-    text, found, ld = F.col("text"), F.col("payloads"), F.col("ld")
-    strings = _string_fields(text)
-    parts = _with_payload_text(pages, compat=compat).select(
-        *carried,
-        "payloads",
-        payloads.jsonld(F.col("scripts")).alias("ld"),
-        payloads.address(text, "None" if compat else None).alias("address"),
-        payloads.causes(text).alias("causes"),
-        *[field.alias(name) for name, field in strings.items()],
-    )
-    if compat:
-        website = F.when(~has_text(ld["ld_url"]), _website_before_first_name(found))
-    else:
-        website = _website(ld["ld_url"], F.col("payload_url.value"))
-    verdict = (
-        F.when(_any_broken([*strings, "address", "causes"]), "parse_error")
-        .when(has_text(ld["name"]), "valid")
-        .otherwise("no_name")
-    )
-    return parts.select(
-        *carried,
-        "ld.name",
-        payloads.score(found, whole=compat).alias("rating"),
-        F.array_join("causes.names", CAUSE_SEPARATOR).alias("categories"),
-        website.alias("website"),
-        payloads.address_line(F.col("address.parts")).alias("address"),
-        F.col("phone.value").alias("phone"),
-        F.col("mission.value").alias("mission"),
-        "ld.review",
-        "ld.nonprofit_status",
-        fenced(verdict).alias("verdict"),
-        "ld.block",
-    )
+# A page's payloads are searched as one text. JSON allows this character neither inside nor
+# between tokens, so no value can reach from one payload into the next.
+PAYLOAD_SEPARATOR = "\x01"
 
 
-def profiles(captures: DataFrame, *, compat: bool = False) -> DataFrame:
-    """The profile and verdict of every usable capture."""
-    pages = captures.where(is_usable()).select("seq", "url", "html")
-    return once_each(with_profile(pages, compat=compat).drop("block"))
+def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine profile fields of every usable capture, and whether it can be stored."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return parse_profiles(pages.select("seq", "url", "html")).distinct()
 
 
-def valid_profiles(captures: DataFrame) -> DataFrame:
-    """The profiles that can be stored, with ``seq``, ``url`` and ``fetched_at``. Repeats stay."""
-    pages = captures.where(is_usable()).select("seq", "url", "fetched_at", "html")
-    valid = with_profile(pages).where(F.col("verdict") == "valid")
-    return valid.select("seq", "url", "fetched_at", *PROFILE_FIELDS)
+def extract_profiles_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields as older collectors stored them, to tell their faults from changes of a page."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return (
+        parse_profiles(pages.select("seq", "html"), compat=True)
+        .select("seq", "rating", "categories", "website", "address", "phone", "mission")
+        .distinct()
+    )
 
 
-def scripts(captures: DataFrame) -> DataFrame:
-    """One row per script of every usable capture, with its position, type and raw body."""
-    script = F.col("script")
+def extract_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scripts of every usable capture in document order, with type and raw body."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
     return (
-        _script_rows(captures)
-        .dropDuplicates(["seq", "position"])
-        .select(
-            "seq",
-            "position",
-            markup.script_type(script).alias("script_type"),
-            markup.script_body(script).alias("body"),
-        )
+        pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
+        .select("seq", "position", "script.*")
+        .distinct()
     )
 
 
-def payload_scripts(captures: DataFrame, markers: Sequence[str] = PAYLOAD_MARKERS) -> DataFrame:
-    """The scripts whose raw ``body`` contains all ``markers``."""
+def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, website, nonprofit status and stars from the JSON-LD block of every usable capture."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
     return (
-        _script_rows(captures)
-        .select("seq", "position", markup.script_body(F.col("script")).alias("body"))
-        .where(payloads.is_payload(F.col("body"), markers))
-        .dropDuplicates(["seq", "position"])
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_jsonld)
+        .select("seq", "block", "name", "ld_url", "nonprofit_status", "review")
+        .distinct()
     )
 
 
-def decoded_payloads(captures: DataFrame, markers: Sequence[str] = PAYLOAD_MARKERS) -> DataFrame:
-    """The text of each of `payload_scripts`, and whether it was ``escaped`` inside a literal."""
-    nested = F.col("nested")
+def decode_payloads(
+    spark: SparkSession, data_dir: str, markers: Sequence[str] = PAYLOAD_MARKERS
+) -> DataFrame:
+    """The scripts that contain all ``markers``, with the JSON that is nested in them exposed.
+
+    ``escaped`` tells whether the payload came out of a string literal or is the body as it stands.
+    """
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    body = F.col("script.body")
     return (
-        payload_scripts(captures, markers)
-        .withColumn("nested", payloads.nested_json(F.col("body"), markers))
+        pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
+        .where(_has_markers(body, markers))
+        .withColumn("nested", _nested_json(body, markers[0]))
         .select(
             "seq",
             "position",
-            nested.isNotNull().alias("escaped"),
-            F.coalesce(nested, F.col("body")).alias("payload"),
+            F.col("nested").isNotNull().alias("escaped"),
+            F.coalesce("nested", body).alias("payload"),
         )
+        .distinct()
     )
 
 
-def jsonld_fields(captures: DataFrame) -> DataFrame:
-    """What the JSON-LD block of every usable capture says."""
-    block = payloads.jsonld(markup.scripts(F.col("html")))
-    return once_each(captures.where(is_usable()).select("seq", block.alias("ld"))).select(
-        "seq", "ld.*"
+def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, website, phone and mission from the payloads of every usable capture."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    broken = F.col("text_broken").alias("broken")
+    return (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_payloads)
+        .transform(with_text_fields)
+        .select("seq", "payload_name", "payload_url", "phone", "mission", broken)
+        .distinct()
     )
 
 
-def payload_fields(captures: DataFrame) -> DataFrame:
-    """Name, website, phone and mission as the payloads of every usable capture give them."""
-    fields = _string_fields(F.col("text"))
-    values = [F.col(name)["value"].alias(name) for name in fields]
-    return _searched(captures, fields).select("seq", *values, _any_broken(fields).alias("broken"))
-
-
-def payload_flags(captures: DataFrame, members: Mapping[str, str] = FLAG_MEMBERS) -> DataFrame:
-    """Boolean payload members of every usable capture. ``members`` maps columns to members."""
-    text = F.col("text")
-    return _searched(captures, {name: payloads.flag(text, members[name]) for name in members})
+def extract_payload_flags(
+    spark: SparkSession, data_dir: str, members: Mapping[str, str] = FLAG_MEMBERS
+) -> DataFrame:
+    """Booleans from the payloads of every usable capture; ``members`` maps column to member name.
 
-
-def addresses(captures: DataFrame) -> DataFrame:
-    """The physical address of every usable capture, in parts and on one line."""
-    parts = F.col("found.parts")
-    return _searched(captures, {"found": payloads.address(F.col("text"))}).select(
-        "seq",
-        *[F.get(parts, index).alias(name) for index, name in enumerate(ADDRESS_PARTS)],
-        payloads.address_line(parts).alias("address"),
-        "found.broken",
+    The site writes them bare or in quotes. Any other value in the first occurrence gives null.
+    """
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    flags = [
+        F.regexp_extract("payload_text", rf'"{re.escape(member)}":(?:("?+)(true|false)\1)?+', 2)
+        .try_cast("boolean")
+        .alias(column)
+        for column, member in members.items()
+    ]
+    return (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_payloads)
+        .select("seq", *flags)
+        .distinct()
     )
 
 
-def causes(captures: DataFrame) -> DataFrame:
-    """The causes of every usable capture, as categories text and as a count."""
-    return _searched(captures, {"found": payloads.causes(F.col("text"))}).select(
-        "seq",
-        F.array_join("found.names", CAUSE_SEPARATOR).alias("categories"),
-        F.array_size("found.names").alias("n_causes"),
-        "found.broken",
+def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physical address of every usable capture, in parts and as one line."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_payloads)
+        .transform(with_address)
+        .select("seq", *ADDRESS_PARTS, "address", F.col("address_broken").alias("broken"))
+        .distinct()
     )
 
 
-def scores(captures: DataFrame) -> DataFrame:
-    """The rating of every usable capture."""
-    return _searched(captures, {"rating": payloads.score(F.col("payloads"))})
+def extract_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The causes of every usable capture, joined into its ``categories`` text."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_payloads)
+        .transform(with_causes)
+        .select("seq", "categories", "n_causes", F.col("causes_broken").alias("broken"))
+        .distinct()
+    )
 
 
-def websites(captures: DataFrame) -> DataFrame:
-    """The website of every usable capture, and the part of the page that supplied it."""
-    candidates = {
-        "ld_url": payloads.jsonld(F.col("scripts"))["ld_url"],
-        "payload_url": _payload_url(F.col("text"))["value"],
-    }
-    ld_url, payload_url = F.col("ld_url"), F.col("payload_url")
-    return _searched(captures, candidates).select(
-        "seq",
-        _website(ld_url, payload_url).alias("website"),
-        F.when(has_text(ld_url), "jsonld").when(payload_url.isNotNull(), "payload").alias("source"),
+def extract_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating score of every usable capture."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_payloads)
+        .transform(with_rating)
+        .select("seq", "rating")
+        .distinct()
     )
 
 
-def heading_names(captures: DataFrame) -> DataFrame:
-    """The name in the heading of every usable capture; null for a page without that heading."""
-    name = markup.element_text(F.col("html"), HEADING_TAG, HEADING_CLASS, nests=False)
-    return once_each(captures.where(is_usable()).select("seq", "url", name.alias("name")))
+def heading_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organization's name as the heading of every usable capture shows it."""
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    return parse_elements(pages.select("seq", "url", "html"), {"name": NAME_HEADING}).distinct()
 
 
-def with_element_texts(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
-    """Replace the column ``html`` by one column per selector, holding that element's text.
+def extract_by_tag_and_class(
+    spark: SparkSession, data_dir: str, elements: Mapping[str, str] = PAGE_ELEMENTS
+) -> DataFrame:
+    """The text of further ``elements``, from the usable captures and from the table ``pages``.
 
-    A selector is ``tag`` or ``tag.class``, and finds the first such element of a page.
+    One row per page, which ``source`` and ``page_id`` identify, and one column per element.
     """
-    texts = {}
-    for name, selector in selectors.items():
-        tag, _, css_class = selector.partition(".")
-        texts[name] = markup.element_text(F.col("html"), tag, css_class or None)
-    return pages.withColumns(texts).drop("html")
-
-
-def saved_pages(files: DataFrame) -> DataFrame:
-    """The page files among ``(file_name, content)`` rows, as text under the key in their name."""
-    name, content = F.col("file_name"), F.col("content")
-    return files.where(name.endswith(PAGE_FILE_SUFFIX) & (name != PAGE_FILE_SUFFIX)).select(
-        F.left(name, F.length(name) - len(PAGE_FILE_SUFFIX)).alias("ein"),
-        F.octet_length(content).cast("bigint").alias("n_bytes"),
-        F.is_valid_utf8(content.cast("string")).alias("valid_utf8"),
-        decoded_utf8(content).alias("html"),
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    rating_pages = captures.where((F.col("status") < 400) & (F.col("html") != "")).select(
+        F.lit("page_captures").alias("source"), F.col("seq").alias("page_id"), "url", "html"
+    )
+    other_pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
+        F.lit("pages").alias("source"), "page_id", "url", "html"
     )
+    return parse_elements(rating_pages.unionByName(other_pages), elements).distinct()
 
 
-def _script_rows(captures: DataFrame) -> DataFrame:
-    found = F.posexplode(markup.scripts(F.col("html"))).alias("position", "script")
-    return captures.where(is_usable()).select("seq", found)
+def parse_profiles(pages: DataFrame, compat: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the column ``html`` by the nine profile fields and a ``verdict``.
 
+    The verdict is ``parse_error`` if a field was found but is not valid JSON, else ``no_name`` if
+    the JSON-LD block names no organization, else ``valid``. The website is that of the block, or
+    failing that the payload's. ``keep`` names intermediate columns to return as well.
 
-def _with_payload_text(pages: DataFrame, *, compat: bool = False) -> DataFrame:
-    """Add each page's ``scripts``, its ``payloads`` and those as one searchable ``text``."""
+    ``compat`` reproduces four faults of older collectors. Payloads lose their backslashes instead
+    of being decoded, scores lose their fraction, a blank address part prints as ``None``, and the
+    website is lost unless only a payload before the first one with a name gives it.
+    """
+    parsed = (
+        pages.withColumn("scripts", scripts_of(F.col("html")))
+        .transform(with_jsonld)
+        .transform(with_payloads, compat)
+        .transform(with_text_fields)
+        .transform(with_address, compat)
+        .transform(with_causes)
+        .transform(with_rating, compat)
+    )
     if compat:
-        bodies = payloads.payload_bodies(F.col("scripts"))
-        texts = F.transform(bodies, lambda body: F.replace(body, F.lit("\\")))
+        is_named = F.transform("payloads", lambda payload: payload.contains('"name":"'))
+        n_unnamed = F.array_position(F.array_append(is_named, True), True).cast("int") - 1
+        linking = F.filter(
+            F.slice("payloads", 1, n_unnamed), lambda payload: payload.contains('"url":"http')
+        )
+        url = decode_string(_first_string(F.try_element_at(linking, F.lit(-1)), "url", "http"))
+        website = F.when(F.col("ld_url") != "", None).otherwise(F.nullif(url, F.lit(UNDEFINED)))
     else:
-        texts = payloads.decoded_payloads(F.col("scripts"))
+        website = F.when(F.col("ld_url") != "", F.col("ld_url")).otherwise(F.col("payload_url"))
+
+    is_broken = F.col("text_broken") | F.col("address_broken") | F.col("causes_broken")
+    verdict = F.when(is_broken, "parse_error").when(F.col("name") != "", "valid").otherwise("no_name")
+    # Spark pushes a filter on an ordinary column below the projection, together with a copy of all
+    # the parsing behind it. A filter on a generated column stays where it is.
+    profile = F.inline(F.array(F.struct(*PROFILE_FIELDS, "verdict", *keep)))
+    return parsed.withColumns({"website": website, "verdict": verdict}).select(
+        *[column for column in pages.columns if column != "html"], profile
+    )
+
+
+def scripts_of(page: Column) -> Column:
+    """The closed scripts outside comments, in document order, as ``(script_type, body)``."""
+    up_to_type = rf"\A{_up_to_attribute('type')}"
+    type_value = rf"""{up_to_type}(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+(?s:.*+)"""
+
+    def split_script(script: Column) -> Column:
+        attributes = F.substring_index(script, ">", 1)
+        script_type = F.regexp_replace(attributes, type_value, "$1$2$3")
+        return F.struct(
+            F.when(attributes.rlike(up_to_type), script_type).alias("script_type"),
+            F.substr(script, F.instr(script, ">") + 1).alias("body"),
+        )
+
+    # Comments and unclosed scripts match too, but capture nothing.
+    return F.transform(F.array_remove(F.regexp_extract_all(page, F.lit(SCRIPT)), ""), split_script)
+
+
+def with_jsonld(pages: DataFrame) -> DataFrame:
+    """From ``scripts``, add ``block``, ``name``, ``ld_url``, ``nonprofit_status`` and ``review``.
+
+    Only the first JSON-LD script counts. ``block`` is ``missing`` without one, ``ok`` if it is
+    exactly one JSON object and else ``invalid``. Unless it is ``ok``, the other columns are null.
+    """
+    blocks = F.filter("scripts", lambda script: script["script_type"] == JSONLD_TYPE)
+    # from_json ignores whatever follows the first value, so an end mark is parsed after the body.
+    # The body cannot forge that mark, because its own member names all start with "=".
+    enclosed = F.concat(
+        F.lit('{"items":['), mark_scalars(F.get(blocks, 0)["body"]), F.lit(',{"end":true}]}')
+    )
+    members = "`=name` string, `=url` string, `=nonprofitStatus` string, `=review` string"
+    schema = f"items array<struct<{members}, `end` boolean>>, rejected string"
+    is_whole = F.col("enclosed.rejected").isNull() & F.get("enclosed.items", 1)["end"]
+
+    organization = F.col("organization")
+    review_rating = parse_object(organization["=review"], ["reviewRating"])["reviewRating"]
+    block = (
+        F.when(F.col("enclosed").isNull(), "missing")
+        .when(organization.isNull(), "invalid")
+        .otherwise("ok")
+    )
     return (
-        pages.withColumn("scripts", markup.scripts(F.col("html")))
-        .withColumn("payloads", texts)
-        .withColumn("text", payloads.searchable(F.col("payloads")))
+        pages.withColumn("enclosed", F.from_json(enclosed, schema, STRICT_JSON))
+        .withColumn("organization", F.when(is_whole, F.get("enclosed.items", 0)))
+        .withColumn("stars", parse_object(review_rating, ["ratingValue"])["ratingValue"])
+        .withColumns(
+            {
+                "block": block,
+                "name": scalar_value(organization["=name"]),
+                "ld_url": scalar_value(organization["=url"]),
+                "nonprofit_status": scalar_value(organization["=nonprofitStatus"]),
+                "review": scalar_value(F.col("stars")),
+            }
+        )
     )
 
 
-def _searched(captures: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """``seq`` and ``fields`` for every usable capture."""
-    pages = _with_payload_text(captures.where(is_usable()))
-    return once_each(pages.select("seq", *[field.alias(name) for name, field in fields.items()]))
+def with_payloads(pages: DataFrame, compat: bool = False) -> DataFrame:
+    """From ``scripts``, add the decoded ``payloads`` and their concatenation ``payload_text``."""
+
+    def decode(body: Column) -> Column:
+        if compat:
+            return F.replace(body, F.lit("\\"))
+        return F.coalesce(_nested_json(body, PAYLOAD_MARKERS[0]), body)
+
+    bodies = F.filter("scripts.body", lambda body: _has_markers(body, PAYLOAD_MARKERS))
+    return pages.withColumn("payloads", F.transform(bodies, decode)).withColumn(
+        "payload_text", F.array_join("payloads", PAYLOAD_SEPARATOR)
+    )
 
 
-def _string_fields(text: Column) -> dict[str, Column]:
-    return {
-        "payload_name": payloads.string_field(text, "name"),
-        "payload_url": _payload_url(text),
-        "phone": payloads.string_field(text, "phone"),
-        "mission": payloads.string_field(text, "mission"),
+def with_text_fields(pages: DataFrame) -> DataFrame:
+    """From ``payload_text``, add ``payload_name``, ``payload_url``, ``phone`` and ``mission``.
+
+    Each is the first member of its name that holds a string, which for the url has to start with
+    ``http``. ``text_broken`` tells whether one of these strings is invalid or never closed.
+    """
+    text = F.col("payload_text")
+    literals = {
+        "payload_name": _first_string(text, "name"),
+        "payload_url": _first_string(text, "url", starting_with="http"),
+        "phone": _first_string(text, "phone"),
+        "mission": _first_string(text, "mission"),
     }
+    decoded = {name: decode_string(F.col(name)) for name in literals}
+    return (
+        pages.withColumns(literals)
+        .withColumns({**decoded, "text_broken": F.array_contains(F.array(*literals), '"')})
+        .withColumns({name: F.when(F.col(name) != UNDEFINED, F.col(name)) for name in literals})
+    )
+
+
+def with_address(pages: DataFrame, compat: bool = False) -> DataFrame:
+    """From ``payload_text``, add the `ADDRESS_PARTS`, the line ``address`` and ``address_broken``.
+
+    The line keeps its separators where a part is missing. Without a valid address object, the
+    parts and the line are null.
+    """
+    fragment = _first_container(F.col("payload_text"), "addressPhysical", "{", "}")
+    members = F.col("address_members")
+    is_valid = members.isNotNull() & members["rejected"].isNull()
+
+    parts = {}
+    for name in ADDRESS_PARTS:
+        marked = members[name]
+        parts[name] = (
+            F.when(~is_valid | marked.isin("true=", "false="), None)
+            .when(marked.isin("null=", f"={UNDEFINED}"), "None" if compat else None)
+            .otherwise(scalar_value(marked))
+        )
+    line = F.format_string(ADDRESS_FORMAT, *[F.coalesce(name, F.lit("")) for name in ADDRESS_PARTS])
+    return (
+        pages.withColumn("address_members", parse_object(mark_scalars(fragment), ADDRESS_PARTS))
+        .withColumns({**parts, "address_broken": members["rejected"].isNotNull()})
+        .withColumn("address", F.when(is_valid, line))
+    )
 
 
-def _payload_url(text: Column) -> Column:
-    return payloads.string_field(text, "url", starting_with="http")
+def with_causes(pages: DataFrame) -> DataFrame:
+    """From ``payload_text``, add ``categories``, ``n_causes`` and ``causes_broken``.
 
+    Causes without a name are passed over. An empty list gives empty text, and no valid list null.
+    """
+    fragment = F.col("causes_json")
+    causes = F.from_json(mark_scalars(fragment), "array<string>", STRICT_JSON)
+    names = F.transform(causes, lambda cause: parse_object(cause, ["name"])["name"])
+    defined = F.filter(F.transform(names, string_value), lambda name: name != UNDEFINED)
+    return (
+        pages.withColumn("causes_json", _first_container(F.col("payload_text"), "causes", "[", "]"))
+        .withColumn("cause_names", defined)
+        .withColumns(
+            {
+                "categories": F.array_join("cause_names", ", "),
+                "n_causes": F.array_size("cause_names"),
+                "causes_broken": (fragment != "") & F.col("cause_names").isNull(),
+            }
+        )
+    )
 
-def _any_broken(fields: Sequence[str]) -> Column:
-    return F.greatest(*[f"{name}.broken" for name in fields])
 
+def with_rating(pages: DataFrame, compat: bool = False) -> DataFrame:
+    """Add ``rating``: the first unsigned, unquoted score in the ``payloads`` that have a rating."""
+    rated = F.filter("payloads", lambda payload: payload.contains(RATING_MARKER))
+    number = r"[0-9]++" if compat else r"[0-9]++(?:\.[0-9]++)?+"
+    score = F.regexp_extract(F.array_join(rated, PAYLOAD_SEPARATOR), rf'"score":\s*+({number})', 1)
+    return pages.withColumn("rating", score.try_cast("double"))
 
-def _website(ld_url: Column, payload_url: Column) -> Column:
-    return F.when(has_text(ld_url), ld_url).otherwise(payload_url)
 
+def parse_elements(pages: DataFrame, elements: Mapping[str, str]) -> DataFrame:
+    """Replace the column ``html`` by the text of ``elements``, each a ``tag`` or ``tag.class``.
 
-def _website_before_first_name(texts: Column) -> Column:
-    """The url of the last payload that has one and precedes every payload with a name."""
-    first_named = F.array_position(F.transform(texts, lambda text: text.contains('"name":"')), True)
-    before = F.when(first_named > 0, F.slice(texts, 1, first_named - 1)).otherwise(texts)
-    with_url = F.filter(before, lambda text: text.contains('"url":"http'))
-    return _payload_url(F.try_element_at(with_url, F.lit(-1)))["value"]
+    The first such element outside comments, scripts and styles counts. Its inner tags are removed,
+    character entities are decoded once and white space is stripped from both ends. The text is
+    null if there is no such element or it is never closed.
+    """
+    # An empty tag stands in for what is removed, so that the text around it cannot form a new tag.
+    parsed = pages.withColumn("markup", F.regexp_replace("html", UNSEEN, "<x>"))
+    texts = []
+    for position, (column, selector) in enumerate(elements.items()):
+        if not re.fullmatch(r"""[A-Za-z][A-Za-z0-9-]*(\.[^\s"']+)?""", selector):
+            raise ValueError(f"{selector!r} is neither a tag nor a tag with one class.")
+        tag, _, css_class = selector.partition(".")
+        opening, closing = rf"<(?i:{tag})(?=[\s/>])", rf"</(?i:{tag})\s*+>"
+        has_class = ""
+        if css_class:
+            token = re.escape(css_class)
+            value = rf""""(?:[^"]*?\s)?{token}[\s"]|'(?:[^']*?\s)?{token}[\s']|{token}[\s>]"""
+            has_class = rf"(?={_up_to_attribute('class')}\s*+=\s*+(?:{value}))"
+
+        # Cut what follows the opening tag at every closing tag. The element takes the first piece,
+        # and one more for each element of its kind that opens in the pieces it has taken.
+        rest = F.regexp_extract("markup", f"{opening}{has_class}{TAG_END}((?s:.*+))", 1)
+        parsed = parsed.withColumn(f"pieces_{position}", F.split(rest, closing))
+        pieces = F.col(f"pieces_{position}")
+        n_taken = F.lit(1)
+        if tag.lower() not in FLAT_TAGS:
+            n_taken = F.aggregate(
+                F.sequence(F.lit(0), F.array_size(pieces) - 1),
+                n_taken,
+                lambda n, i: F.when(i >= n, n).otherwise(
+                    n + F.regexp_count(F.get(pieces, i), F.lit(opening))
+                ),
+            )
+        content = F.array_join(F.slice(pieces, 1, n_taken), "<x>")
+        text = F.regexp_replace(content, f"</?+[A-Za-z]{TAG_END}", "")
+        decoded = _decode_entities(F.when(n_taken < F.array_size(pieces), text))
+        texts.append(F.regexp_replace(decoded, r"(?U)\A\s++|(?<!\s)\s++\z", "").alias(column))
+    return parsed.select(*[column for column in pages.columns if column != "html"], *texts)
+
+
+@F.pandas_udf(StringType())
+def _decode_entities(texts: pd.Series) -> pd.Series:
+    """Spark has no table of HTML's 2,000 named characters, so this one step runs in Python."""
+    # Python refuses to convert thousands of digits, and eight are already beyond all of Unicode.
+    shortened = texts.str.replace(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", regex=True)
+    return shortened.map(html.unescape, na_action="ignore").astype(object)
+
+
+def _up_to_attribute(name: str) -> str:
+    """A pattern for a tag's whole attributes before the first called ``name``, and that name."""
+    wanted = rf"(?i:{name})(?![^\s=/>])"
+    other = rf"""(?!{wanted})[^\s=/<>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
+    return rf"(?:[\s=/]++|{other})*+{wanted}"
+
+
+def _has_markers(body: Column, markers: Sequence[str]) -> Column:
+    found = body.contains(markers[0])
+    for marker in markers[1:]:
+        found &= body.contains(marker)
+    return found
+
+
+def _nested_json(body: Column, member: str) -> Column:
+    """The body's first string literal, decoded once, if ``member`` occurs in escaped quotes."""
+    literal = F.regexp_extract(body, rf'\A[^"]*+({STRING_LITERAL})', 1)
+    return F.when(body.contains(f'\\"{member}\\"'), decode_string(literal))
+
+
+def _first_string(text: Column, member: str, starting_with: str = "") -> Column:
+    """The literal of the first string ``member``: a lone quote if invalid, empty if absent."""
+    return F.regexp_extract(text, f'"{member}":(?="{starting_with})({STRING_LITERAL}|")', 1)
+
+
+def _first_container(text: Column, member: str, opener: str, closer: str) -> Column:
+    """Text that starts with the first object or array ``member``; empty if there is none.
+
+    A container without others of its kind inside is cut out exactly. Any other is taken with the
+    rest of the text, and the JSON reader finds its end.
+    """
+    left, right = re.escape(opener), re.escape(closer)
+    flat = rf'{left}(?:[^"{left}{right}]++|{STRING_LITERAL})*+{right}'
+    return F.regexp_extract(text, f'"{member}":({flat}|{left}(?s:.*+))', 1)

@@ -1,78 +1,298 @@
-"""Batches of inserts into a table with a unique key.
+"""Apply insert and delete calls to a table that has a unique key.
 
-A batch holds *calls*: rows of the table with a column ``seq`` that gives their order. Calls that
-are equal in ``seq`` are repeated deliveries of one call. As in SQL, null keys never conflict.
+A call is a row with a ``seq``, which gives the order of the calls. Rows with equal ``seq`` are
+repeated deliveries of one call and count once. When a written key is already there, the policy
+decides: ``REPLACE`` stores the whole new row, nulls included, ``IGNORE`` keeps the old one, and
+``ABORT`` keeps it and reports an error. Keys compare exactly and the empty string is a key. Null
+is not: such rows never conflict and cannot be deleted.
+
+The jobs that take a ``data_dir`` apply its ``charity_writes`` and ``charity_removals``. They work
+on a trial copy of its ``charities`` unless they are given a ``table``.
 """
 
-from __future__ import annotations
+import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.text import quoted_name
-from almoner.operators.lookup import Lookup
-from almoner.operators.rows import first_per_key, last_per_key, once_each, without_keys
+from almoner.functions.skew import N_SALTS, with_neighbours
+from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS
+from almoner.sources.tables import (
+    create_table,
+    replace_rows,
+    trial_database,
+    trial_table,
+    unique_key,
+)
+from almoner.workspace import new_work_dir
 
-POLICIES = ("REPLACE", "IGNORE", "ABORT")
-DEFAULT_POLICY = "REPLACE"
+logger = logging.getLogger(__name__)
 
-_KEYLESS_CALL = "_keyless_call"
 
+def write_rows(calls: DataFrame, table: str, on_conflict: str = "REPLACE") -> None:
+    """Write ``calls`` to ``table`` under ``REPLACE`` or ``IGNORE``; see `write_rows_or_abort`.
 
-def last_calls(calls: DataFrame, key: str) -> DataFrame:
-    """The last call of each key, and each call without a key."""
-    return _one_per_key(calls, key, last_per_key)
+    ``calls`` has ``seq`` and any of the table's columns. Those it leaves out are written as null,
+    and one that the table lacks is an error. A table without a key takes every call.
+    """
+    spark = calls.sparkSession
+    policy = on_conflict.upper()
+    if policy not in ("REPLACE", "IGNORE"):
+        raise ValueError(f"The policy must be REPLACE or IGNORE, not {on_conflict!r}.")
+    stored = spark.table(table)
+    unknown = [column for column in calls.columns if column not in ("seq", *stored.columns)]
+    if unknown:
+        raise ValueError(f"{table} has no column named {', '.join(unknown)}.")
 
+    # A call without a key competes only with its own copies.
+    key_name = unique_key(spark, table)
+    key = F.col(key_name) if key_name else F.lit(None)
+    choose = F.max_by if policy == "REPLACE" else F.min_by
+    winners = (
+        calls.groupBy(key, F.when(key.isNull(), F.col("seq")))
+        .agg(choose(F.struct("*"), "seq").alias("call"))
+        .select("call.*")
+        .to(stored.schema)
+    )
+    if key_name is None:
+        winners.write.insertInto(table)
+    elif policy == "IGNORE":
+        # Null keys go around the join, which would send them all to one task.
+        unseen = winners.where(key.isNotNull()).join(
+            stored.select(key, F.lit(True).alias("is_stored")), key_name, "left"
+        )
+        new_rows = unseen.where(F.col("is_stored").isNull()).drop("is_stored")
+        winners.where(key.isNull()).unionByName(new_rows).write.insertInto(table)
+    else:
+        untouched = stored.where(key.isNotNull()).join(winners, key_name, "left_anti")
+        replace_rows(table, winners.unionByName(untouched).unionByName(stored.where(key.isNull())))
 
-def first_calls(calls: DataFrame, key: str) -> DataFrame:
-    """The first call of each key, and each call without a key."""
-    return _one_per_key(calls, key, first_per_key)
 
+def write_rows_or_abort(calls: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``calls`` under ``ABORT``, where each call stands alone and a conflict refuses it.
 
-def upserted(table: DataFrame, calls: DataFrame, key: str) -> DataFrame:
-    """The table after REPLACE: the last call of a key replaces its whole row, nulls included."""
-    return without_keys(table, calls, key).unionByName(
-        last_calls(calls, key).select(*map(quoted_name, table.columns))
+    Returns the ``outcome`` of every call, which is also written to ``call_outcomes``: ``written``,
+    ``conflict_stored``, or ``conflict_batch`` with the ``first_seq`` that took the key.
+    """
+    spark = calls.sparkSession
+    key_name = unique_key(spark, table)
+    if key_name is None:
+        raise ValueError(f"{table} has no unique key that a call could conflict on.")
+    key = F.col(key_name)
+    outcomes_path = f"{output_dir or new_work_dir(spark, 'writes')}/call_outcomes"
+
+    # One key may take much of the batch, so its calls are spread over many tasks.
+    salted = calls.select("seq", key).distinct().withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
+    rivals = (
+        salted.where(key.isNotNull())
+        .groupBy(key, "salt")
+        .agg(F.min("seq").alias("first_seq"))
+        .withColumn("first_seq", F.min("first_seq").over(Window.partitionBy(key)))
+        .join(spark.table(table).select(key, F.lit(True).alias("is_stored")), key_name, "left")
+    )
+    outcome = (
+        F.when(F.col("is_stored"), "conflict_stored")
+        .when(F.col("first_seq") < F.col("seq"), "conflict_batch")
+        .otherwise("written")
+    )
+    first_seq = F.when(outcome == "conflict_batch", F.col("first_seq"))
+    (
+        salted.join(rivals, [key_name, "salt"], "left")
+        .select("seq", key, outcome.alias("outcome"), first_seq.alias("first_seq"))
+        .write.parquet(outcomes_path, mode="overwrite")
     )
 
+    # The table ends up as under IGNORE. The two policies differ only in the errors.
+    write_rows(calls, table, on_conflict="IGNORE")
+    outcomes = spark.read.parquet(outcomes_path)
+    n_refused = outcomes.where(F.col("outcome") != "written").count()
+    if n_refused:
+        logger.error("%s refused %d calls, see %s", table, n_refused, outcomes_path)
+    return outcomes
+
+
+def delete_keys(
+    spark: SparkSession, table: str, keys: str | Sequence[str] | DataFrame, column: str = "ein"
+) -> None:
+    """Delete the rows whose ``column`` is one key, among a list of keys, or in a DataFrame."""
+    if not isinstance(keys, DataFrame):
+        values = F.lit([keys] if isinstance(keys, str) else list(keys)).cast("array<string>")
+        keys = spark.tvf.explode(values).toDF(column)
+    stored = spark.table(table)
+    kept = stored.where(F.col(column).isNotNull()).join(
+        keys.select(column).distinct(), column, "left_anti"
+    )
+    replace_rows(table, kept.unionByName(stored.where(F.col(column).isNull())))
 
-def accepted_calls(table: DataFrame, calls: DataFrame, key: str) -> DataFrame:
-    """The calls that add a row under IGNORE or ABORT: the first of each key that is not stored."""
-    return without_keys(first_calls(calls, key), table, key)
 
+def upsert_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write all calls so that the last one of a key replaces its row. Returns the table."""
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    write_rows(writes.drop("called_at", "on_conflict"), table)
+    return spark.table(table)
 
-def call_outcomes(table: DataFrame, calls: DataFrame, key: str) -> DataFrame:
-    """What a strict unique key does with each call. A refused call undoes nothing.
 
-    ``outcome`` is ``written``, ``conflict_stored`` or ``conflict_batch``. For the last of these,
-    ``first_seq`` is the earlier call that took the key.
+def insert_ignore(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write all calls so that the first one of a new key stays. Returns the table."""
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    write_rows(writes.drop("called_at", "on_conflict"), table, on_conflict="IGNORE")
+    return spark.table(table)
+
+
+def insert_abort(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write all calls, refusing each one that conflicts. Returns the outcome of every call."""
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    return write_rows_or_abort(writes.drop("called_at", "on_conflict"), table, output_dir)
+
+
+def remove_charities(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Delete every key that a removal names. Returns the table."""
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    delete_keys(spark, table, spark.read.parquet(f"{data_dir}/charity_removals.parquet"))
+    return spark.table(table)
+
+
+def charity_table_lifecycle(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Build a profile table from the calls alone: create it, insert, query and then delete.
+
+    Returns the rows that the table held after the inserts, with the ``seq`` of their calls and
+    whether each was ``high_rated`` and ``removed``.
     """
-    value, seq, first_seq = F.col(quoted_name(key)), F.col("seq"), F.col("first_seq")
-    stored = table.select(value).where(value.isNotNull()).withColumn("is_stored", F.lit(True))
-    claims = (
-        calls.where(value.isNotNull())
-        .groupBy(value)
-        .agg(F.min(seq).alias("first_seq"))
-        .join(stored, key, "left")
+    table = table or f"{trial_database(spark)}.charities"
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
+
+    create_table(spark, table, {**PROFILE_COLUMNS, "seq": "INTEGER"})
+    write_rows(writes.drop("called_at", "on_conflict"), table)
+
+    # Spark orders NaN above every number.
+    is_high = F.coalesce((F.col("rating") > HIGH_RATING) & ~F.isnan("rating"), F.lit(False))
+    # This keeps reading the table as it is now, because the delete writes a new folder.
+    held = spark.table(table).select("seq", "ein", "name", "rating", is_high.alias("high_rated"))
+
+    delete_keys(spark, table, removals)
+    remaining = spark.table(table).select("seq", F.lit(False).alias("removed"))
+    return held.join(remaining, "seq", "left").fillna({"removed": True})
+
+
+def replay_write_journal(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Apply writes, each under its own policy, and removals in the order in which they were made.
+
+    Refused ``ABORT`` calls and calls with an unknown policy are reported in ``journal_errors``.
+    Returns the final table, with the ``source_seq`` of the write behind each row that has one.
+    """
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    output_dir = output_dir or new_work_dir(spark, "journal")
+    stored = spark.table(table)
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
+
+    events = judge_calls(stored, writes, removals).checkpoint()
+    (
+        events.where(F.col("effect").isin("refused", "unknown_policy"))
+        .select("seq", "ein", "on_conflict", F.col("effect").alias("error"))
+        .write.json(f"{output_dir}/journal_errors", mode="overwrite")
     )
-    outcome = (
-        F.when(F.col("is_stored"), "conflict_stored")
-        .when(seq > first_seq, "conflict_batch")
-        .otherwise("written")
+
+    changes = events.where(F.col("effect").isin("written", "removed"))
+    last_changes = (
+        changes.where(F.col("ein").isNotNull())
+        .groupBy("ein")
+        .agg(F.max_by(F.struct("*"), F.struct("seq", "is_removal")).alias("change"))
+        .select("change.*")
     )
-    return (
-        Lookup.of(claims, key)
-        .join(once_each(calls.select(seq, value)), spread_by=["seq"], how="left")
+    final = (
+        last_changes.unionByName(changes.where(F.col("ein").isNull()))
+        .where(F.col("effect") == "written")
+        .select(*stored.columns, F.col("seq").alias("source_seq"))
+        .checkpoint()
+    )
+    replace_rows(table, final.drop("source_seq"))
+    return final
+
+
+def charity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every version that a keyed row has had under the journal to ``charity_history``.
+
+    A version stands from its write's ``from_seq``, null for an original row, until the call
+    ``to_seq`` by which it was ``replaced`` or ``removed``. Calls without effect leave no trace.
+    """
+    output_dir = output_dir or new_work_dir(spark, "journal")
+    stored = spark.read.parquet(f"{data_dir}/charities.parquet").select("ein", "name", "rating")
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
+
+    changes = (
+        judge_calls(stored, writes.select("seq", "on_conflict", *stored.columns), removals)
+        .where(F.col("ein").isNotNull() & F.col("effect").isin("written", "removed"))
+        .select("seq", "is_removal", *stored.columns)
+    )
+    is_version = ~F.col("is_removal")
+    ends_by_removal = F.col("following.is_removal")
+    history = (
+        with_neighbours(changes, "ein", ["seq", "is_removal"], weight=is_version.cast("int"))
+        .where(is_version)
         .select(
-            seq,
-            value,
-            outcome.alias("outcome"),
-            F.when(outcome == "conflict_batch", first_seq).alias("first_seq"),
+            "ein",
+            F.col("running_total").cast("int").alias("version"),
+            F.col("seq").alias("from_seq"),
+            F.col("following.seq").alias("to_seq"),
+            F.when(ends_by_removal, "removed").when(~ends_by_removal, "replaced").alias("ended_by"),
+            "name",
+            "rating",
         )
     )
+    history.write.parquet(f"{output_dir}/charity_history", mode="overwrite")
+    return spark.read.parquet(f"{output_dir}/charity_history")
+
 
+def judge_calls(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> DataFrame:
+    """The stored rows and distinct calls as one list of events, each with its ``effect``.
 
-def _one_per_key(calls: DataFrame, key: str, choose) -> DataFrame:
-    keyless_call = F.when(F.col(quoted_name(key)).isNull(), F.col("seq"))
-    grouped = calls.withColumn(_KEYLESS_CALL, keyless_call)
-    return choose(grouped, [key, _KEYLESS_CALL], "seq").drop(_KEYLESS_CALL)
+    The effect is ``written``, ``removed``, ``refused``, ``unknown_policy`` or ``none``. Events run
+    in the order of ``seq`` and ``is_removal``: stored rows, which have no ``seq``, come first, and
+    a write comes before a removal of equal ``seq``. A write without a policy replaces.
+
+    Nothing has to be replayed step by step. Whatever its policy, a write leaves its key present
+    and a removal leaves it absent, so the event just before a call tells all that the call needs.
+    """
+    calls = (
+        writes.drop("called_at")
+        .withColumn("is_removal", F.lit(False))
+        .unionByName(
+            removals.select("seq", "ein", F.lit(True).alias("is_removal")), allowMissingColumns=True
+        )
+        .dropDuplicates(["seq", "is_removal", "ein", "on_conflict"])
+    )
+    events = calls.unionByName(
+        stored.withColumn("is_removal", F.lit(False)), allowMissingColumns=True
+    )
+
+    policy = F.coalesce("on_conflict", F.lit("REPLACE"))
+    is_known = policy.rlike(r"(?i)\A(REPLACE|IGNORE|ABORT)\z")
+    is_removal = F.col("is_removal")
+    can_conflict = is_known & F.col("ein").isNotNull()
+
+    is_present = F.coalesce(~F.col("previous.is_removal"), F.lit(False))
+    effect_in_turn = (
+        F.when(is_removal, F.when(is_present, "removed").otherwise("none"))
+        .when(is_present & policy.rlike("(?i)IGNORE"), "none")
+        .when(is_present & policy.rlike("(?i)ABORT"), "refused")
+        .otherwise("written")
+    )
+    effect_alone = F.when(~is_known, "unknown_policy").when(is_removal, "none").otherwise("written")
+    return (
+        with_neighbours(events.where(can_conflict), "ein", ["seq", "is_removal"])
+        .select(*events.columns, effect_in_turn.alias("effect"))
+        .unionByName(events.where(~can_conflict).withColumn("effect", effect_alone))
+    )

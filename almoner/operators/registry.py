@@ -1,31 +1,36 @@
-"""The public registry: checking a newly downloaded release and comparing it with the loaded one.
+"""Jobs on a downloaded registry release: combine it, audit it, load it and draw key files from it.
 
-A *release* is a `CsvFolder`. The *master* is the previous release as a typed table, in which a
-key may occur more than once.
+A release is a folder of CSV files that each have their own header; `sources.files.scan_csv_lines`
+says how they are read. Cells stay text as written, so keys keep their leading zeros and ``NA`` is
+a value like any other.
+
+Each job that writes keeps its datasets under fixed names in ``output_dir`` and replaces them on a
+rerun. A dataset is a subfolder, so it is never read back as input, even if ``output_dir`` is the
+release's own folder.
 """
 
-from __future__ import annotations
+import functools
+import operator
+from collections import Counter
+from collections.abc import Sequence
+from decimal import Decimal
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.keys import KEY_HEADER, is_well_formed, repaired
-from almoner.functions.profiles import changed_fields
-from almoner.functions.text import has_text
-from almoner.operators.csv_folder import CsvFolder
-from almoner.operators.lookup import Lookup
-from almoner.operators.rows import first_per_key, last_per_key
-
-STATE_HEADER = "STATE"
-HOME_STATES = ("MI", "GA")
+from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
+from almoner.schemas import HOME_STATES, KEY_HEADER, KEY_PATTERN
+from almoner.sources.files import CSV_OPTIONS, cell_under, read_registry
+from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# Table columns, and the headers under which registry files give them.
+# The registry's columns, and the header under which its files carry each.
 REGISTRY_HEADERS = {
-    "ein": KEY_HEADER,
+    "ein": "EIN",
     "name": "NAME",
     "street": "STREET",
     "city": "CITY",
-    "state": STATE_HEADER,
+    "state": "STATE",
     "zip": "ZIP",
     "group_no": "GROUP",
     "subsection": "SUBSECTION",
@@ -39,158 +44,390 @@ REGISTRY_HEADERS = {
     "tax_id": "TAX_ID",
 }
 AMOUNT_COLUMNS = ("asset_amt", "income_amt")
+AMOUNT_PATTERN = r"\A-?[0-9]{1,18}\z"
 COMPARED_COLUMNS = ("name", "street", "city", "state", "zip")
 
+# The most columns that Spark's CSV reader accepts by default.
+MAX_COLUMNS = 20480
 
-def current_entries(master: DataFrame, *columns: str) -> DataFrame:
-    """Each key of the master with ``columns`` from its most recently loaded row."""
-    keyed = master.where(F.col("ein").isNotNull()).select("ein", "row_id", *columns)
-    return last_per_key(keyed, ["ein"], "row_id").drop("row_id")
 
+def registry_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every line after a header whether it can be used, with its key, name and state.
 
-def scan(release: CsvFolder) -> DataFrame:
-    """The verdict, key, name and state of every line."""
-    return _records(release, "ein", "name", "state").drop("line_text", "n_filled")
+    ``verdict`` is ``malformed``, ``skipped`` (sound, but in a file with a malformed line) or
+    ``read``.
+    """
+    records = read_registry(spark, folder).records
+    verdict = (
+        F.when(F.col("cells").isNull(), "malformed")
+        .when(F.col("status") == "read", "read")
+        .otherwise("skipped")
+    )
+    return records.select(
+        "file_name",
+        "line_no",
+        verdict.alias("verdict"),
+        cell_under("EIN").alias("ein"),
+        cell_under("NAME").alias("name"),
+        cell_under("STATE").alias("state"),
+    )
 
 
-def file_audit(release: CsvFolder) -> DataFrame:
-    """For each file, whether it was read and whether it has the key and state columns."""
-    return release.files().select(
+def registry_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every file whether it is read and why not, and whether it can yield keys."""
+    files = read_registry(spark, folder).files
+    return files.select(
         "file_name",
         "status",
         "n_rows",
         "n_malformed",
-        "n_columns",
-        F.array_contains("header", KEY_HEADER).alias("has_ein"),
-        F.array_contains("header", STATE_HEADER).alias("has_state"),
+        F.array_size("header").alias("n_columns"),
+        F.array_contains("header", "EIN").alias("has_ein"),
+        F.array_contains("header", "STATE").alias("has_state"),
     )
 
 
-def column_profile(release: CsvFolder) -> DataFrame:
-    """For each column of the read lines, how many files have it and how well it is filled."""
+def registry_combine(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the readable files into the CSV dataset ``combined_output``, aligned by header name.
+
+    The dataset has every column of those files, in the order of first appearance, and keeps
+    repeated lines. Unreadable files are listed in ``combined_output_skipped``. Returns the written
+    rows under the registry's own columns.
+    """
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    files, records = read_registry(spark, folder)
+    skipped_files(files).write.json(f"{output_dir}/combined_output_skipped", mode="overwrite")
+
+    first_seen = (
+        files.where(F.col("status") == "read")
+        .select("file_name", F.posexplode("header").alias("position", "name"))
+        .where(F.col("name") != "")
+        .groupBy("name")
+        .agg(F.min(F.struct("file_name", "position")).alias("place"))
+        .orderBy("place")
+    )
+    # CSV cannot hold a dataset without columns, so an empty release gets the key column.
+    names = [row["name"] for row in first_seen.take(MAX_COLUMNS + 1)] or [KEY_HEADER]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files in {folder} have more than {MAX_COLUMNS} different columns.")
+
+    # Spark refuses columns that differ only in case. All but the upper-case one get a number.
+    spellings = Counter(name.lower() for name in names)
+    labels = [
+        name if name.isupper() or spellings[name.lower()] == 1 else f"{name}.{position}"
+        for position, name in enumerate(names)
+    ]
+    combined = records.where(F.col("status") == "read").select(
+        *[cell_under(name).alias(label) for name, label in zip(names, labels)]
+    )
+    dataset = f"{output_dir}/combined_output"
+    combined.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
+
+    written = spark.read.schema(combined.schema).options(**CSV_OPTIONS).csv(dataset)
+    return written.select(
+        *[
+            (F.col(header) if header in names else F.lit(None).cast("string")).alias(column)
+            for column, header in REGISTRY_HEADERS.items()
+        ]
+    )
+
+
+def registry_extract_keys(
+    spark: SparkSession, folder: str, column: str = KEY_HEADER, output_dir: str | None = None
+) -> DataFrame:
+    """Collect one column from every readable file that has it into ``combined_<column>``.
+
+    Repeated and null values stay. A file without the column adds no rows and is listed, like an
+    unreadable one, in ``combined_<column>_skipped``. Returns the written rows.
+    """
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    dataset = f"{output_dir}/combined_{quote(column, safe=' ')}"
+    files, records = read_registry(spark, folder)
+    skipped_files(files, [column]).write.json(f"{dataset}_skipped", mode="overwrite")
+
+    values = records.where((F.col("status") == "read") & F.array_contains("header", column)).select(
+        cell_under(column).alias(column)
+    )
+    values.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
+    return spark.read.schema(values.schema).options(**CSV_OPTIONS).csv(dataset).toDF(column.lower())
+
+
+def registry_state_keys(
+    spark: SparkSession,
+    folder: str,
+    column: str = KEY_HEADER,
+    filter_column: str = "STATE",
+    filter_values: Sequence[str] = HOME_STATES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make the key file for an ingest run: ``combined_<column>_filtered_by_<filter_column>``.
+
+    It holds ``column`` of the lines whose ``filter_column`` is exactly one of ``filter_values``,
+    repeats and nulls included. Files that are unreadable or lack either column are listed beside
+    it, under the same name with ``_skipped``. Returns the written rows.
+    """
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    dataset = f"{output_dir}/" + quote(f"combined_{column}_filtered_by_{filter_column}", safe=" ")
+    files, records = read_registry(spark, folder)
+    skipped_files(files, [column, filter_column]).write.json(f"{dataset}_skipped", mode="overwrite")
+
+    values = (
+        records.where((F.col("status") == "read") & F.array_contains("header", column))
+        .where(cell_under(filter_column).isin(list(filter_values)))
+        .select(cell_under(column).alias(column))
+    )
+    values.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
+    return spark.read.schema(values.schema).options(**CSV_OPTIONS).csv(dataset).toDF(column.lower())
+
+
+def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Make the key files of all saved filters in ``filter_lists`` with one pass over the release.
+
+    A line matches a list if any of the list's ``(filter_column, filter_value)`` entries equals one
+    of its cells exactly. Each list with a match gets the CSV dataset ``key_lists/list_name=<name>``.
+    Returns the keys of each list with their numbers of matching lines.
+    """
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    ensure_checkpoint_dir(spark)
+    records = read_registry(spark, folder).records
+    entries = (
+        spark.read.parquet(f"{folder}/filter_lists.parquet")
+        .where((F.col("filter_column") != "") & (F.col("filter_value") != ""))
+        .distinct()
+        .checkpoint()
+    )
+
+    on = ["filter_column", "filter_value"]
+    cells = (
+        records.where(F.col("status") == "read")
+        .withColumn("ein", cell_under(KEY_HEADER))
+        .where(F.col("ein").isNotNull())
+        .select("file_name", "line_no", "ein", F.inline(F.arrays_zip("header", "cells")).alias(*on))
+    )
+    if fits_broadcast(entries):
+        matches = cells.join(F.broadcast(entries), on)
+    else:
+        salted = cells.withColumn("salt", F.pmod(F.hash("file_name", "line_no"), N_SALTS))
+        copies = salted.select(*on, "salt").distinct().join(entries, on)
+        matches = salted.join(copies, [*on, "salt"])
+
+    keys = (
+        matches.groupBy("list_name", "ein")
+        .agg(F.count_distinct("file_name", "line_no").alias("n_rows"))
+        .checkpoint()
+    )
+    (
+        keys.select("list_name", F.col("ein").alias(KEY_HEADER))
+        .write.partitionBy("list_name")
+        .options(**CSV_OPTIONS, partitionOverwriteMode="static")
+        .csv(f"{output_dir}/key_lists", mode="overwrite")
+    )
+    return keys
+
+
+def registry_validated_load(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the release into the typed table ``registry``, with one row per key.
+
+    Sound lines of damaged files are loaded too. Of the valid lines of one key the fullest wins,
+    then the first by file name and line. Every other line goes to ``registry_quarantine`` with its
+    raw text and its outcome: ``malformed``, ``bad_key``, ``bad_amount`` or ``duplicate``. Returns
+    the outcome of every line, with the amounts of the loaded ones.
+    """
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    records = read_registry(spark, folder).records
+
+    has_bad_amount = F.exists(F.array(*AMOUNT_COLUMNS), lambda text: ~text.rlike(AMOUNT_PATTERN))
+    fault = (
+        F.when(F.col("cells").isNull(), "malformed")
+        .when(F.col("ein").isNull() | ~F.col("ein").rlike(KEY_PATTERN), "bad_key")
+        .when(has_bad_amount, "bad_amount")
+    )
+    checked = records.withColumns(
+        {column: cell_under(header) for column, header in REGISTRY_HEADERS.items()}
+    ).withColumn("fault", fault)
+
+    line = F.struct(*REGISTRY_HEADERS, "file_name", "line_no")
+    (
+        checked.where(F.col("fault").isNull())
+        .groupBy("ein")
+        .agg(F.min_by(line, _fullest_first()).alias("line"))
+        .select("line.*")
+        .withColumns({column: F.col(column).cast("bigint") for column in AMOUNT_COLUMNS})
+        .write.parquet(f"{output_dir}/registry", mode="overwrite")
+    )
+    loaded = spark.read.parquet(f"{output_dir}/registry")
+
+    # Joining on the line, not on the key, spreads the copies of a frequent key over all tasks.
+    outcome = F.coalesce("fault", F.lit("duplicate"))
+    (
+        checked.select("file_name", "line_no", "ein", outcome.alias("outcome"), "line_text")
+        .join(loaded, ["file_name", "line_no"], "left_anti")
+        .write.parquet(f"{output_dir}/registry_quarantine", mode="overwrite")
+    )
+    quarantined = spark.read.parquet(f"{output_dir}/registry_quarantine")
+
+    return loaded.select(
+        "file_name", "line_no", "ein", F.lit("loaded").alias("outcome"), *AMOUNT_COLUMNS
+    ).unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
+
+
+def registry_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which columns the readable files have, and how full and how varied each one is."""
+    files, records = read_registry(spark, folder)
     presence = (
-        release.file_columns()
-        .where(F.col("n_rows") > 0)
+        files.where((F.col("status") == "read") & (F.col("n_rows") > 0))
+        .select(F.explode("header").alias("column_name"), "n_rows")
+        .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
     )
     content = (
-        release.cells()
+        records.where(F.col("status") == "read")
+        .select(F.inline(F.arrays_zip("header", "cells")).alias("column_name", "value"))
+        .where(F.col("value") != "")
         .groupBy("column_name")
         .agg(
-            F.count("value").alias("n_filled"),
+            F.count("*").alias("n_filled"),
             F.count_distinct("value").alias("n_distinct"),
             F.max(F.length("value")).alias("max_length"),
         )
     )
-    return presence.join(content, "column_name")
+    return presence.join(content, "column_name", "left").fillna(0, ["n_filled", "n_distinct"])
 
 
-def key_conflicts(release: CsvFolder) -> DataFrame:
-    """The keys on more than one line, and whether those lines disagree on name or state."""
-    # One key may fill a large share of the lines, so copies are counted before anything else.
-    variants = (
-        _records(release, "ein", "name", "state")
-        .where(F.col("ein") != KEY_HEADER)
-        .groupBy("ein", "file_name", "name", "state")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    keys = variants.groupBy("ein").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("file_name").alias("n_files"),
-        F.count_distinct("name").alias("n_names"),
-        F.sort_array(F.collect_set("state")).alias("states"),
+def registry_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the keys that the release lists more than once, and whether their lines disagree.
+
+    Sound lines of damaged files count too. ``conflict`` means more than one name or state.
+    """
+    records = read_registry(spark, folder).records
+    listings = records.select(
+        "file_name",
+        cell_under("EIN").alias("ein"),
+        cell_under("NAME").alias("name"),
+        cell_under("STATE").alias("state"),
     )
-    return keys.where(F.col("n_rows") > 1).withColumns(
-        {
-            "states": F.array_join("states", ","),
-            "conflict": (F.col("n_names") > 1) | (F.array_size("states") > 1),
-        }
+    return (
+        listings.where(F.col("ein") != KEY_HEADER)
+        .groupBy("ein")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("file_name").alias("n_files"),
+            F.count_distinct("name").alias("n_names"),
+            F.sort_array(F.collect_set("state")).alias("states"),
+        )
+        .where(F.col("n_rows") > 1)
+        .withColumn("conflict", (F.col("n_names") > 1) | (F.array_size("states") > 1))
+        .withColumn("states", F.array_join("states", ","))
     )
 
 
-def validated(release: CsvFolder) -> DataFrame:
-    """Every line with all registry columns, amounts as numbers, and its ``outcome``.
+def registry_release_diff(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compare the release with ``registry_master`` and write the change set ``registry_changes``.
 
-    That is ``malformed``, ``bad_key``, ``bad_amount``, ``duplicate`` or ``loaded``. Sound lines
-    of damaged files take part. Of the sound lines of one key, the fullest is loaded.
+    Each well-formed key is represented by its fullest line in the release and by its last loaded
+    row in the master. Returns the keys that were ``added`` or ``removed``, and those whose name or
+    address ``changed``.
     """
-    bad_amounts = [~F.col(name).rlike(r"\A-?[0-9]{1,18}\z") for name in AMOUNT_COLUMNS]
-    fault = (
-        F.when(F.col("verdict") == "malformed", "malformed")
-        .when(~is_well_formed(F.col("ein")), "bad_key")
-        .when(F.greatest(*bad_amounts), "bad_amount")
-    )
-    lines = _records(release, *REGISTRY_HEADERS).withColumn("fault", fault)
-    line = ["file_name", "line_no"]
-    sound = lines.where(F.col("fault").isNull()).select("ein", "n_filled", *line)
-    # Joining the choice back by line, and not by key, keeps a frequent key spread out.
-    chosen = _fullest_per_key(sound).select(*line, F.lit("loaded").alias("choice"))
-    return lines.join(chosen, line, "left").select(
-        *line,
-        "line_text",
-        F.coalesce("fault", "choice", F.lit("duplicate")).alias("outcome"),
-        *[
-            F.col(name).try_cast("bigint").alias(name) if name in AMOUNT_COLUMNS else name
-            for name in REGISTRY_HEADERS
-        ],
-    )
-
-
-def release_diff(release: CsvFolder, master: DataFrame) -> DataFrame:
-    """The well-formed keys that the release adds, removes or gives another name or address."""
-    is_key = is_well_formed(F.col("ein"))
-    lines = _records(release, "ein", *COMPARED_COLUMNS).where(is_key).drop("line_text", "verdict")
-    values = F.struct(*COMPARED_COLUMNS)
-    listed = _fullest_per_key(lines).select("ein", values.alias("new"))
-    loaded = current_entries(master.where(is_key), *COMPARED_COLUMNS)
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differences = F.when(change == "changed", changed_fields(old, new, COMPARED_COLUMNS))
-    return (
-        listed.join(loaded.select("ein", values.alias("old")), "ein", "full")
-        .where(~old.eqNullSafe(new))
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    records = read_registry(spark, folder).records
+    master = spark.read.parquet(f"{folder}/registry_master.parquet")
+
+    cells = [cell_under(REGISTRY_HEADERS[column]).alias(column) for column in COMPARED_COLUMNS]
+    new = (
+        records.withColumn("ein", cell_under(KEY_HEADER))
+        .where(F.col("ein").rlike(KEY_PATTERN))
+        .groupBy("ein")
+        .agg(F.min_by(F.struct(*cells), _fullest_first()).alias("new"))
+    )
+    old = (
+        master.where(F.col("ein").rlike(KEY_PATTERN))
+        .groupBy("ein")
+        .agg(F.max_by(F.struct(*COMPARED_COLUMNS), "row_id").alias("old"))
+    )
+
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .otherwise("changed")
+    )
+    differing = [
+        F.when(~F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")), column)
+        for column in COMPARED_COLUMNS
+    ]
+    changes = (
+        old.join(new, "ein", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             "ein",
             change.alias("change"),
-            differences.alias("changed_fields"),
-            old["state"].alias("old_state"),
-            new["state"].alias("new_state"),
+            F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_fields"),
+            F.col("old.state").alias("old_state"),
+            F.col("new.state").alias("new_state"),
         )
     )
+    changes.write.parquet(f"{output_dir}/registry_changes", mode="overwrite")
+    return spark.read.parquet(f"{output_dir}/registry_changes")
 
 
-def delisted_keys(release: CsvFolder, master: DataFrame) -> DataFrame:
-    """The master's keys that no line of the release has, as written or after repair.
+def sample_key_list(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 0.05,
+    seed: int = 0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Draw the key file ``combined_EIN_sample`` from ``registry_master`` for a trial ingest.
 
-    Lines of damaged files count, so neither a bad download nor a lost zero delists a key.
+    Each state gives exactly ``fraction`` of its well-formed keys, rounded up, so that even the
+    smallest is represented. Keys are drawn in the order of a seeded hash, which makes the sample
+    independent of row order and partitioning.
     """
-    key = F.col("ein")
-    spellings = F.explode(F.array(key, repaired(key))).alias("ein")
-    listed = _records(release, "ein").select(spellings).where(key.isNotNull()).distinct()
-    return master.select("ein").where(key.isNotNull()).distinct().join(listed, "ein", "left_anti")
+    if not 0 < fraction <= 1:
+        raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}.")
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    ensure_checkpoint_dir(spark)
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
-
-def filter_list_keys(release: CsvFolder, filter_lists: DataFrame) -> DataFrame:
-    """For each saved filter and key, the number of read lines that match one of its entries."""
-    entries = filter_lists.where(has_text(F.col("filter_value"))).select(
-        "list_name",
-        F.col("filter_column").alias("column_name"),
-        F.col("filter_value").alias("value"),
+    population = (
+        master.where(F.col("ein").rlike(KEY_PATTERN))
+        .groupBy("ein")
+        .agg(F.coalesce(F.max_by("state", "row_id"), F.lit("unknown")).alias("state"))
+        .withColumn("lot", F.xxhash64(F.lit(seed).cast("bigint"), "ein"))
     )
-    accepted = Lookup.of(entries.distinct(), "column_name", "value")
-    cells = release.cells(only=accepted.entries, key_column=KEY_HEADER)
-    return (
-        accepted.join(cells.where(F.col("key").isNotNull()), spread_by=["file_name", "line_no"])
-        .groupBy("list_name", F.col("key").alias("ein"))
-        .agg(F.count_distinct("file_name", "line_no").alias("n_rows"))
+    # In decimal, since 100 * 0.07 is a little more than 7 in floating point.
+    quota = F.ceil(F.col("key_total") * F.lit(Decimal(str(fraction))))
+    sample = (
+        with_neighbours(population, "state", ["lot", "ein"])
+        .where(F.col("running_total") <= quota)
+        .select("ein", "state", F.col("key_total").alias("n_in_state"))
+        .checkpoint()
+    )
+    (
+        sample.select(F.col("ein").alias(KEY_HEADER))
+        .write.options(**CSV_OPTIONS)
+        .csv(f"{output_dir}/combined_{KEY_HEADER}_sample", mode="overwrite")
     )
+    return sample
 
 
-def _records(release: CsvFolder, *columns: str) -> DataFrame:
-    return release.records({name: REGISTRY_HEADERS[name] for name in columns})
+def skipped_files(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The CSV files that give no rows to a job that needs the ``required`` headers, and why."""
+    has_required = functools.reduce(
+        operator.and_, [F.array_contains("header", name) for name in required], F.lit(True)
+    )
+    status = F.col("status")
+    reason = F.when(status != "read", status).when(~has_required, "missing_column")
+    return files.where((status != "ignored") & reason.isNotNull()).select(
+        "file_name", reason.alias("reason"), "n_rows", "n_malformed"
+    )
 
 
-def _fullest_per_key(lines: DataFrame) -> DataFrame:
-    preference: Column = F.struct(-F.col("n_filled"), "file_name", "line_no")
-    return first_per_key(lines, ["ein"], preference)
+def _fullest_first() -> Column:
+    """The order in which the lines of one key compete: most filled cells, then file and line."""
+    n_filled = F.array_size(F.array_remove("cells", ""))
+    return F.struct(-n_filled, "file_name", "line_no")

@@ -1,128 +1,177 @@
-"""Reports over the stored profiles, alone and beside the registry."""
+"""Reports on the stored profiles and the registry, for those who fund or collect.
 
-from __future__ import annotations
+Where ``registry_master`` has several rows for a key, the one with the highest ``row_id`` speaks
+for it. A profile's causes are the distinct pieces of its ``categories``, and a rating outside 0 to
+100 counts as missing unless a report says otherwise.
+"""
 
-from pyspark.sql import DataFrame, Window
+import math
+import re
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.captures import is_usable
-from almoner.functions.keys import DEFAULT_BASE_URL
-from almoner.functions.profiles import (
-    HIGH_RATING,
-    address_state,
-    causes_of,
-    is_high_rated,
-    name_form,
-    rating_in_range,
-)
-from almoner.functions.text import ascii_upper, or_unknown
-from almoner.operators.ingest import keyed_captures
-from almoner.operators.registry import current_entries
-from almoner.operators.rows import union_by_name
-from almoner.operators.timeline import Timeline, running_sum, total
-
-
-def high_rated(table: DataFrame, threshold: float = HIGH_RATING) -> DataFrame:
-    """The profiles rated strictly above ``threshold``."""
-    return table.where(is_high_rated(F.col("rating"), threshold))
-
-
-def cause_summary(table: DataFrame) -> DataFrame:
-    """For each cause, its number of profiles and the mean and exact median of their ratings.
-
-    Ratings outside 0 to 100 count as missing. The median is read off the running count of each
-    distinct rating, so no task has to hold all ratings of a cause.
-    """
+from almoner.functions.skew import with_neighbours
+from almoner.schemas import BASE_URL, HIGH_RATING, PAGE_PATH
+from almoner.sources.files import read_key_file
+from almoner.workspace import ensure_checkpoint_dir
+
+# The customary BM25 constants: how fast repeats of a word saturate, and how much length weighs.
+BM25_K1 = 1.2
+BM25_B = 0.75
+
+
+def state_coverage(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """Per state, how many registered keys are listed, fetched, stored and highly rated."""
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+    keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    registered = (
+        master.where(F.col("ein").isNotNull())
+        .groupBy("ein")
+        .agg(F.coalesce(F.max_by("state", "row_id"), F.lit("unknown")).alias("state"))
+    )
+    listed = keys.select("ein").distinct().withColumn("is_listed", F.lit(True))
+    prefix = base_url + PAGE_PATH
+    fetched = (
+        captures.where(F.col("url").startswith(prefix))
+        .where((F.col("status") < 400) & (F.col("html") != ""))
+        .select(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
+        .distinct()
+        .withColumn("is_fetched", F.lit(True))
+    )
+    stored = charities.select("ein", "rating", F.lit(True).alias("is_stored"))
+    return (
+        registered.join(listed, "ein", "left")
+        .join(fetched, "ein", "left")
+        .join(stored, "ein", "left")
+        .groupBy("state")
+        .agg(
+            F.count("*").alias("n_registered"),
+            F.count("is_listed").alias("n_listed"),
+            F.count("is_fetched").alias("n_fetched"),
+            F.count("is_stored").alias("n_stored"),
+            F.count_if((F.col("rating") > HIGH_RATING) & ~F.isnan("rating")).alias("n_high_rated"),
+        )
+    )
+
+
+def cause_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause, the numbers of organizations and the mean and exact median of their ratings."""
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
     rating, n = F.col("rating"), F.col("n")
     frequencies = (
-        table.select(
-            F.explode(causes_of(F.col("categories"))).alias("cause"),
-            rating_in_range(rating).alias("rating"),
+        charities.select(
+            F.explode(F.array_distinct(F.split("categories", ", "))).alias("cause"),
+            F.when(rating.between(0, 100), rating).alias("rating"),
         )
+        .where(F.col("cause") != "")
         .groupBy("cause", "rating")
-        .agg(F.count("*").alias("n_profiles"), F.count("rating").alias("n"))
-    )
-    ranked = Timeline.of(frequencies, "cause", ["rating"]).with_columns(
-        lambda window: {"through": running_sum("n", window), "n_rated": total("n", window)},
-        summed=["n"],
+        .agg(F.count("*").alias("n"))
     )
-    surplus = 2 * F.col("through") - F.col("n_rated")
-    lower_middle = F.min(F.when(surplus >= 0, rating))
-    upper_middle = F.min(F.when(surplus > 0, rating))
-    return ranked.rows.groupBy("cause").agg(
-        F.sum("n_profiles").alias("n_charities"),
-        F.sum(n).alias("n_rated"),
-        F.sum(F.when(is_high_rated(rating), n).otherwise(0)).alias("n_high_rated"),
-        F.try_divide(F.sum(rating * n), F.sum(n)).alias("avg_rating"),
-        ((lower_middle + upper_middle) / 2).alias("median_rating"),
+
+    # Spark's exact median holds all values of a group in memory. Here it is read off the running
+    # count: the two middle ratings are the first to reach and the first to pass half of the total.
+    n_rated = F.when(rating.isNotNull(), n).otherwise(0)
+    progress = 2 * F.col("running_total") - F.col("key_total")
+    median = (F.min(F.when(progress >= 0, rating)) + F.min(F.when(progress > 0, rating))) / 2
+    return (
+        with_neighbours(frequencies, "cause", ["rating"], weight=n_rated)
+        .groupBy("cause")
+        .agg(
+            F.sum(n).alias("n_charities"),
+            F.sum(n_rated).alias("n_rated"),
+            F.sum(F.when(rating > HIGH_RATING, n).otherwise(0)).alias("n_high_rated"),
+            F.try_divide(F.sum(rating * n), F.sum(n_rated)).alias("avg_rating"),
+            median.alias("median_rating"),
+        )
     )
 
 
-def top_rated_by_state_and_cause(table: DataFrame, master: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` best-rated profiles of each registry state and cause. Ties go to the lower key."""
-    rated = table.where(F.col("rating").between(0, 100))
-    states = current_entries(master, "state").where(F.col("state").isNotNull())
-    # Spark applies the limit on the rank in each map task, so a large group is cut down to n
-    # rows per task before it is shuffled.
-    best_first = Window.partitionBy("state", "cause").orderBy(F.desc("rating"), "ein")
+def top_rated_by_state_cause(spark: SparkSession, data_dir: str, n_places: int = 5) -> DataFrame:
+    """The best-rated organizations of each registry state and cause, ties going to the lowest key."""
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+
+    states = master.groupBy("ein").agg(F.max_by("state", "row_id").alias("state")).dropna()
+    # Spark applies the limit on the rank within each task first, so a large group is never sorted
+    # in one place.
+    ranking = Window.partitionBy("state", "cause").orderBy(F.desc("rating"), "ein")
     return (
-        rated.join(states, "ein")
-        .withColumn("cause", F.explode(causes_of(F.col("categories"))))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= n)
+        charities.where(F.col("rating").between(0, 100))
+        .join(states, "ein")
+        .withColumn("cause", F.explode(F.array_distinct(F.split("categories", ", "))))
+        .where(F.col("cause") != "")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= n_places)
         .select("state", "cause", "place", "ein", "name", "rating")
     )
 
 
-def state_coverage(
-    master: DataFrame,
-    keys: DataFrame,
-    captures: DataFrame,
-    table: DataFrame,
-    base_url: str = DEFAULT_BASE_URL,
+def mission_search(
+    spark: SparkSession, data_dir: str, search: str = "tutoring mentor children"
 ) -> DataFrame:
-    """Per state, how many registered keys are listed, fetched, stored and highly rated.
+    """Score the stored missions that contain any word of ``search`` by BM25.
 
-    The four inputs are stacked and reduced by key in one shuffle, instead of being joined.
+    Words are runs of ASCII letters in any case, without stemming. ``n_terms`` is the number of
+    search words that a mission has.
     """
-    stages = ("listed", "fetched", "stored", "high_rated")
-    yes = F.lit(True)
-    sightings = union_by_name(
-        master.select("ein", "row_id", or_unknown(F.col("state")).alias("state")),
-        keys.select("ein", yes.alias("listed")),
-        keyed_captures(captures.where(is_usable()), base_url).select("ein", yes.alias("fetched")),
-        table.select("ein", yes.alias("stored"), is_high_rated(F.col("rating")).alias("high_rated")),
+    terms = sorted({word.lower() for word in re.findall("[A-Za-z]+", search)})
+    if not terms:
+        raise ValueError(f"There is no word to search for in {search!r}.")
+    ensure_checkpoint_dir(spark)
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    # The missions are read once. Their lengths and term counts serve both statistics and scores.
+    lowered = F.translate("mission", string.ascii_uppercase, string.ascii_lowercase)
+    n_words = F.array_size("words")
+    term_counts = [n_words - F.array_size(F.array_remove("words", term)) for term in terms]
+    missions = (
+        charities.where(F.col("ein").isNotNull() & F.col("mission").rlike("[A-Za-z]"))
+        .withColumn("words", F.regexp_extract_all(lowered, F.lit("[a-z]+"), 0))
+        .select("ein", "name", n_words.alias("n_words"), F.array(*term_counts).alias("counts"))
+        .checkpoint()
     )
-    return (
-        sightings.where(F.col("ein").isNotNull())
-        .groupBy("ein")
-        .agg(F.max_by("state", "row_id").alias("state"), *[F.max(s).alias(s) for s in stages])
-        .where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.count("*").alias("n_registered"), *[F.count_if(s).alias(f"n_{s}") for s in stages])
+    counts = [F.col("counts")[position] for position in range(len(terms))]
+    n_missions, mean_words, *n_having = missions.agg(
+        F.count("*"), F.avg("n_words"), *[F.count_if(count > 0) for count in counts]
+    ).first()
+
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("n_words") / F.lit(mean_words))
+    score = sum(
+        math.log(1 + (n_missions - n + 0.5) / (n + 0.5)) * (BM25_K1 + 1) * count / (count + damping)
+        for count, n in zip(counts, n_having)
+    )
+    n_terms = F.array_size(F.array_remove("counts", 0))
+    return missions.where(n_terms > 0).select(
+        "ein", "name", n_terms.alias("n_terms"), score.alias("score")
     )
 
 
-def registry_mismatches(table: DataFrame, master: DataFrame) -> DataFrame:
-    """The profiles whose name or state is not the registry's, case and punctuation aside."""
-    profiles = table.select(
-        "ein",
-        F.col("name").alias("profile_name"),
-        address_state(F.col("address")).alias("profile_state"),
-    )
-    entries = current_entries(master, "name", "state").toDF("ein", "registry_name", "registry_state")
-    name_differs = name_form(F.col("profile_name")) != name_form(F.col("registry_name"))
-    state_differs = F.col("profile_state") != ascii_upper(F.col("registry_state"))
+def approx_income_quantiles(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+) -> DataFrame:
+    """Estimate the 50th, 90th and 99th percentile of income per sector, to set budget bands.
+
+    The sector is the letter that the activity code starts with. Each estimate is an income that
+    occurs, and its rank is off by at most ``rank_error`` of the sector's size.
+    """
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+    sector = F.coalesce(F.regexp_substr("entry.ntee_cd", F.lit(r"\A[A-Z]")), F.lit("unknown"))
+    quantiles = F.percentile_approx("entry.income_amt", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
     return (
-        profiles.join(entries, "ein")
-        .where(name_differs | state_differs)
-        .select(
-            "ein",
-            "profile_name",
-            "registry_name",
-            "profile_state",
-            "registry_state",
-            name_differs.eqNullSafe(True).alias("name_differs"),
-            state_differs.eqNullSafe(True).alias("state_differs"),
+        master.where(F.col("ein").isNotNull())
+        .groupBy("ein")
+        .agg(F.max_by(F.struct("ntee_cd", "income_amt"), "row_id").alias("entry"))
+        .where(F.col("entry.income_amt").isNotNull())
+        .groupBy(sector.alias("sector"))
+        .agg(
+            F.count("*").alias("n_orgs"),
+            quantiles[0].alias("p50"),
+            quantiles[1].alias("p90"),
+            quantiles[2].alias("p99"),
         )
     )

@@ -1,8 +1,20 @@
-"""Declared schemas of the tables that the jobs read and keep."""
+"""Columns, addresses and thresholds that the jobs agree on."""
 
-PROFILE_TABLE = "charities"
+# The page of key K is BASE_URL + PAGE_PATH + K.
+BASE_URL = "https://ratings.example.org"
+PAGE_PATH = "/ein/"
 
-# Columns of the profile table, as `Database.create_table` takes them.
+# A key is an EIN: nine digits held as text, because leading zeros count.
+KEY_PATTERN = r"\A[0-9]{9}\z"
+KEY_HEADER = "EIN"
+
+# The states that are collected unless a job is told otherwise.
+HOME_STATES = ("MI", "GA")
+
+# An organization is highly rated if its score, normally 0 to 100, is strictly above this.
+HIGH_RATING = 80.0
+
+# The profile table, as `sources.tables.create_table` takes it.
 PROFILE_COLUMNS = {
     "ein": "TEXT UNIQUE",
     "name": "TEXT",
@@ -19,50 +31,15 @@ PROFILE_COLUMNS = {
 # The nine values that are read from an organization's page.
 PROFILE_FIELDS = tuple(name for name in PROFILE_COLUMNS if name != "ein")
 
-# Columns that the standard schema requires, in the order in which missing ones are appended.
-STANDARD_COLUMNS = (
-    "id",
-    "name",
-    "website",
-    "budget",
-    "cause",
-    "geography",
-    "mission",
-    "vision",
-    "programs_summary",
-    "outcomes",
-    "impact",
-    "funding_needs",
-    "match_rating",
-    "fundable projects",
+# One row per delivered response. `seq` is the order of arrival; equal `seq` marks a copy.
+CAPTURE_SCHEMA = (
+    "seq bigint, url string, fetched_at timestamp_ntz, status int, redirect_to string, html string"
 )
 
-_PROFILE = (
-    "ein string, name string, rating double, categories string, website string, address string, "
-    "phone string, mission string, review string, nonprofit_status string"
+# One row per delivered insert or delete call. Both kinds draw `seq` from one counter.
+WRITE_SCHEMA = (
+    "seq bigint, called_at timestamp_ntz, on_conflict string, ein string, name string, "
+    "rating double, categories string, website string, address string, phone string, "
+    "mission string, review string, nonprofit_status string"
 )
-
-INPUT_SCHEMAS = {
-    "charities": _PROFILE,
-    "charity_removals": "seq bigint, called_at timestamp_ntz, ein string",
-    "charity_writes": f"seq bigint, called_at timestamp_ntz, on_conflict string, {_PROFILE}",
-    "filter_lists": "list_name string, filter_column string, filter_value string",
-    "key_lines": "line_no bigint, line_text string",
-    "legacy_charities": (
-        "row_id bigint, ein string, name string, rating double, categories string, "
-        "website string, address string, phone_number string, mission string, review string, "
-        "nonprofit_status string, id string, cause string, budget string"
-    ),
-    "page_captures": (
-        "seq bigint, url string, fetched_at timestamp_ntz, status int, redirect_to string, "
-        "html string"
-    ),
-    "pages": "page_id bigint, url string, html string",
-    "registry_lines": "file_name string, line_no bigint, line_text string",
-    "registry_master": (
-        "row_id bigint, ein string, name string, street string, city string, state string, "
-        "zip string, group_no string, subsection string, ruling string, ntee_cd string, "
-        "asset_amt bigint, income_amt bigint"
-    ),
-    "saved_pages": "file_name string, content binary",
-}
+REMOVAL_SCHEMA = "seq bigint, called_at timestamp_ntz, ein string"
