@@ -36,7 +36,7 @@ def decode_string(literal: Column) -> Column:
 def mark_scalars(json: Column) -> Column:
     """``json`` with every scalar and member name marked."""
     quoted = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
-    bare = rf"({NUMBER}|true|false|null)(?!\s*+:)"
+    bare = rf"(?<![0-9])({NUMBER}|true|false|null)(?!\s*+:)"
     return F.regexp_replace(json, f"(?s){quoted}|{bare}", '"$2=$1"')
 
 

@@ -43,20 +43,17 @@ def predict_causes(
     """Predict the main cause of every keyed profile with a mission from its name and mission.
 
     The ``label`` is the first of the profile's causes. Naive Bayes over hashed words learns in a
-    single pass, and its size does not depend on the vocabulary.
+    single pass, and its size does not depend on the vocabulary. Its complement form keeps the
+    common causes from crowding out the rare ones.
     """
     output_dir = output_dir or new_work_dir(spark, "causes")
     ensure_checkpoint_dir(spark)
     charities = spark.read.parquet(f"{data_dir}/charities.parquet")
 
-    # A word says more about the main cause in the name or the opening sentence than elsewhere, so
-    # it is a feature of its own there.
-    opening = F.substring_index("mission", ". ", 1)
-    terms = F.concat(
-        _words(F.col("mission")),
-        F.transform(_words(opening), lambda word: F.concat(F.lit("opening:"), word)),
-        F.transform(_words(F.coalesce("name", F.lit(""))), lambda word: F.concat(F.lit("name:"), word)),
-    )
+    # A word in a name is a feature apart from the same word in a mission.
+    name_words = _words(F.coalesce("name", F.lit("")))
+    name_terms = F.transform(name_words, lambda word: F.concat(F.lit("name:"), word))
+    terms = F.concat(name_terms, _words(F.col("mission")))
     examples = (
         charities.where(F.col("ein").isNotNull() & (F.col("mission") != ""))
         .withColumn("label", F.nullif(F.substring_index("categories", ", ", 1), F.lit("")))
@@ -73,7 +70,7 @@ def predict_causes(
         causes = StringIndexer(inputCol="label", outputCol="cause").fit(training)
         stages = [
             HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14, binary=True),
-            NaiveBayes(labelCol="cause", smoothing=0.1),
+            NaiveBayes(labelCol="cause", modelType="complement"),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=causes.labels),
         ]
         model = Pipeline(stages=stages).fit(causes.transform(training))
@@ -167,6 +164,8 @@ def predict_page_yield(
         registry_facts(master)
         .join(tried, "ein", "left")
         .withColumns({"split": _split(), "has_page": F.col("label").cast("double")})
+        # There are two classes even if the training rows show only one.
+        .withMetadata("has_page", {"ml_attr": {"type": "binary"}})
         .checkpoint()
     )
     training = examples.where(F.col("split") == "train")
@@ -214,8 +213,10 @@ def mission_themes(
     n_partitions = max(8, math.ceil(charities.count() / MISSIONS_PER_PARTITION))
     missions = missions.repartition(n_partitions, "ein").sortWithinPartitions("ein").checkpoint()
 
-    # Words of a single mission connect nothing, and those of very many are only phrasing.
-    vocabulary = CountVectorizer(inputCol="words", outputCol="counts", minDF=0.005, maxDF=0.15).fit(missions)
+    # Very rare words cannot carry a theme, and very common ones are only phrasing. Both limits are
+    # shares of the missions, so the vocabulary does not grow with their number.
+    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=0.005, maxDF=0.15)
+    vocabulary = counter.fit(missions)
     stages = [
         vocabulary,
         IDF(inputCol="counts", outputCol="weights"),

@@ -177,13 +177,21 @@ def read_key_file(spark: SparkSession, key_file: str) -> DataFrame:
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, content)`` of the page files in ``folder``, or of its packed table of them."""
-    packed = spark._jvm.org.apache.hadoop.fs.Path(folder, PACKED_PAGES)
-    if packed.getFileSystem(spark._jsc.hadoopConfiguration()).exists(packed):
+    """``(file_name, content)`` of the page files in ``folder``, or of its packed table of them.
+
+    No key starts with a dot or an underscore, so such hidden files are left out.
+    """
+    listed = list_files(spark, folder)
+    if any(file.name.rstrip("/") == PACKED_PAGES for file in listed):
         return spark.read.parquet(f"{folder}/{PACKED_PAGES}")
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{PAGE_SUFFIX}").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    # Spark's reader gives no row for a file of zero bytes.
+    empty = [(file.name, b"") for file in listed if file.n_bytes == 0]
+    return (
+        spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
+        .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+        .unionByName(spark.createDataFrame(empty, "file_name string, content binary"))
+    )
 
 
 def list_files(spark: SparkSession, path: str) -> list[ListedFile]:

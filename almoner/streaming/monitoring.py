@@ -170,10 +170,9 @@ def fetch_burst_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # Fetches in one slot as long as the gap always belong together. Reducing them first leaves
         # the windows below a row per slot, however often a url is fetched.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        slot = F.floor(F.timestamp_diff("minute", epoch, "fetched_at") / gap_minutes)
+        slot = F.floor((60 * F.hour("fetched_at") + F.minute("fetched_at")) / gap_minutes)
         pieces = (
-            batch.groupBy("url", slot)
+            batch.groupBy("url", F.to_date("fetched_at"), slot)
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.max("fetched_at").alias("ended_at"),
