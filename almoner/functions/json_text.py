@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Repetition is possessive throughout, so that Java matches long values without recursion.
-STRING_LITERAL = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# What stands between the quotes of a string. Groups repeat possessively, so that Java matches long
+# values without recursion.
+STRING_CONTENT = r'(?>[^"\\]*)(?:\\(?s:.)[^"\\]*)*+'
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 # Options that hold `from_json` to the standard. It puts text that it rejects in `rejected`.
@@ -28,16 +29,16 @@ STRICT_JSON = {
 }
 
 
-def decode_string(literal: Column) -> Column:
-    """The text of a `STRING_LITERAL`; null for empty input or a lone quote."""
-    return F.get(F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>"), 0)
+def decode_string(text: Column) -> Column:
+    """The JSON string whose opening quote starts ``text``; null if it is invalid or never closed."""
+    return F.try_parse_json(text).cast("string")
 
 
 def mark_scalars(json: Column) -> Column:
     """``json`` with every scalar and member name marked."""
-    quoted = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
-    bare = rf"(?<![0-9])({NUMBER}|true|false|null)(?!\s*+:)"
-    return F.regexp_replace(json, f"(?s){quoted}|{bare}", '"$2=$1"')
+    quoted = rf'"({STRING_CONTENT})(?:"|\\?\z)'
+    bare = rf"(?=[-0-9tfn])(?<![0-9])({NUMBER}|true|false|null)(?!\s*+:)"
+    return F.regexp_replace(json, f"{quoted}|{bare}", '"$2=$1"')
 
 
 def parse_object(marked: Column, names: Sequence[str]) -> Column:

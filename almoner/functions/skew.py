@@ -1,4 +1,4 @@
-"""Tools for inputs in which a single key may hold a large share of all rows."""
+"""Keep work even across tasks, also where a single key holds a large share of all rows."""
 
 import re
 from collections.abc import Sequence
@@ -28,6 +28,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (n_bytes or 0) <= limit
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that has too few splits to keep half of the cores busy.
+
+    Pages compress so well that a modest file holds minutes of parsing. A scan with enough splits,
+    as any large one has, is returned as it is.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def with_neighbours(
     rows: DataFrame,
     key: str,

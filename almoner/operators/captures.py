@@ -8,7 +8,7 @@ One url may hold a large share of all captures, so nothing here gives a task all
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import with_neighbours
+from almoner.functions.skew import spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles, scripts_of, with_payloads
 from almoner.schemas import PROFILE_FIELDS
 from almoner.workspace import new_work_dir
@@ -33,9 +33,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None
     (
         captures.where(F.col("status") < 400)
         .dropDuplicates(["seq"])
-        .join(archived.select("seq", F.lit(True).alias("is_archived")), "seq", "left")
-        .where(F.col("is_archived").isNull())
-        .drop("is_archived")
+        .join(archived, "seq", "left_anti")
         # Versions of one page compress far better side by side.
         .sortWithinPartitions("url", "seq")
         .write.parquet(archive, mode="append", compression="zstd")
@@ -96,7 +94,7 @@ def compact_page_archive(
 def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid captures whose profile differs from that of the page's valid capture before."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     profiles = (
         parse_profiles(pages.select("seq", "url", "fetched_at", "html"))
         .where(F.col("verdict") == "valid")
@@ -127,7 +125,7 @@ def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages lack each field, or a readable JSON-LD block, in their newest usable capture."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     is_missing = {field: F.col(field).isNull() for field in PROFILE_FIELDS}
     is_missing["jsonld"] = F.col("block") != "ok"
     return (
@@ -146,7 +144,7 @@ def coverage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A page counts once a week, by its newest valid capture. A jump points to a change of layout.
     """
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     monday = F.trunc(F.to_date("fetched_at"), "week")
     shares = (
         parse_profiles(pages.select("seq", "url", monday.alias("week"), "html"))
@@ -165,7 +163,7 @@ def coverage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which member names the payloads carry, how widely and since when, to spot renamed fields."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     members = F.array_distinct(F.regexp_extract_all("payload_text", F.lit(r'"(\w++)":')))
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))

@@ -7,7 +7,7 @@ its first occurrence, at any depth, decides even if it holds no value.
 
 Everything is a column expression that runs where the page is read, and no page can make one fail.
 The jobs work on *usable* captures, those with a status below 400 and a body. They drop repeated
-deliveries after the extraction, so that only the narrow results are shuffled and never the HTML.
+deliveries after the extraction, so that this shuffles the narrow results and not the HTML.
 """
 
 import html
@@ -21,13 +21,14 @@ from pyspark.sql.types import StringType
 
 from almoner.functions.json_text import (
     STRICT_JSON,
-    STRING_LITERAL,
+    STRING_CONTENT,
     decode_string,
     mark_scalars,
     parse_object,
     scalar_value,
     string_value,
 )
+from almoner.functions.skew import spread_over_cores
 from almoner.schemas import PROFILE_FIELDS
 
 # Names, tokens and formats of the rating site's pages.
@@ -49,8 +50,9 @@ FLAT_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "a", "title")
 # A comment or script that is never closed runs to the end of the page. That way each pattern
 # reads a page once from left to right, however damaged it is.
 COMMENT = r"!--.*?(?:-->|\z)"
-SCRIPT = rf"(?is)<(?:{COMMENT}|script(?=[\s>])(?:([^>]*+>.*?)</script\s*+>|.*+))"
-UNSEEN = rf"(?is)<(?:{COMMENT}|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
+SCRIPT_BODY = r"(?>[^<]*)(?:<(?!/script\s*+>)[^<]*)*+"
+SCRIPT = rf"(?is)<(?:{COMMENT}|script(?=[\s>])(?:([^>]*+>{SCRIPT_BODY})</script|.*))"
+UNSEEN = rf"(?is)<(?:{COMMENT}|(script|style)[\s>][^<]*(?:<(?!/\1\s*+>)[^<]*)*+(?:<[^>]*>)?)"
 TAG_END = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 
 # A page's payloads are searched as one text. JSON allows this character neither inside nor
@@ -61,14 +63,14 @@ PAYLOAD_SEPARATOR = "\x01"
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine profile fields of every usable capture, and whether it can be stored."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return parse_profiles(pages.select("seq", "url", "html")).distinct()
 
 
 def extract_profiles_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields as older collectors stored them, to tell their faults from changes of a page."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return (
         parse_profiles(pages.select("seq", "html"), compat=True)
         .select("seq", "rating", "categories", "website", "address", "phone", "mission")
@@ -79,10 +81,11 @@ def extract_profiles_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripts of every usable capture in document order, with type and raw body."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
+    script_type = _script_type(F.col("script.attributes"))
     return (
         pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
-        .select("seq", "position", "script.*")
+        .select("seq", "position", script_type.alias("script_type"), "script.body")
         .distinct()
     )
 
@@ -90,7 +93,7 @@ def extract_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, website, nonprofit status and stars from the JSON-LD block of every usable capture."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))
         .transform(with_jsonld)
@@ -107,7 +110,7 @@ def decode_payloads(
     ``escaped`` tells whether the payload came out of a string literal or is the body as it stands.
     """
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     body = F.col("script.body")
     return (
         pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
@@ -126,7 +129,7 @@ def decode_payloads(
 def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, website, phone and mission from the payloads of every usable capture."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     broken = F.col("text_broken").alias("broken")
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))
@@ -145,7 +148,7 @@ def extract_payload_flags(
     The site writes them bare or in quotes. Any other value in the first occurrence gives null.
     """
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     flags = [
         F.regexp_extract("payload_text", rf'"{re.escape(member)}":(?:("?+)(true|false)\1)?+', 2)
         .try_cast("boolean")
@@ -163,7 +166,7 @@ def extract_payload_flags(
 def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical address of every usable capture, in parts and as one line."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))
         .transform(with_payloads)
@@ -176,7 +179,7 @@ def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of every usable capture, joined into its ``categories`` text."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))
         .transform(with_payloads)
@@ -189,7 +192,7 @@ def extract_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating score of every usable capture."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return (
         pages.withColumn("scripts", scripts_of(F.col("html")))
         .transform(with_payloads)
@@ -202,7 +205,7 @@ def extract_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def heading_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organization's name as the heading of every usable capture shows it."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     return parse_elements(pages.select("seq", "url", "html"), {"name": NAME_HEADING}).distinct()
 
 
@@ -214,7 +217,8 @@ def extract_by_tag_and_class(
     One row per page, which ``source`` and ``page_id`` identify, and one column per element.
     """
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    rating_pages = captures.where((F.col("status") < 400) & (F.col("html") != "")).select(
+    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
+    rating_pages = pages.select(
         F.lit("page_captures").alias("source"), F.col("seq").alias("page_id"), "url", "html"
     )
     other_pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
@@ -265,20 +269,13 @@ def parse_profiles(pages: DataFrame, compat: bool = False, keep: Sequence[str] =
 
 
 def scripts_of(page: Column) -> Column:
-    """The closed scripts outside comments, in document order, as ``(script_type, body)``."""
-    up_to_type = rf"\A{_up_to_attribute('type')}"
-    type_value = rf"""{up_to_type}(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+(?s:.*+)"""
-
-    def split_script(script: Column) -> Column:
-        attributes = F.substring_index(script, ">", 1)
-        script_type = F.regexp_replace(attributes, type_value, "$1$2$3")
-        return F.struct(
-            F.when(attributes.rlike(up_to_type), script_type).alias("script_type"),
-            F.substr(script, F.instr(script, ">") + 1).alias("body"),
-        )
-
+    """The closed scripts outside comments, in document order, as ``(attributes, body)``."""
     # Comments and unclosed scripts match too, but capture nothing.
-    return F.transform(F.array_remove(F.regexp_extract_all(page, F.lit(SCRIPT)), ""), split_script)
+    scripts = F.array_remove(F.regexp_extract_all(page, F.lit(SCRIPT)), "")
+    return F.transform(
+        F.transform(scripts, lambda script: F.split(script, ">", 2)),
+        lambda parts: F.struct(parts[0].alias("attributes"), parts[1].alias("body")),
+    )
 
 
 def with_jsonld(pages: DataFrame) -> DataFrame:
@@ -287,7 +284,12 @@ def with_jsonld(pages: DataFrame) -> DataFrame:
     Only the first JSON-LD script counts. ``block`` is ``missing`` without one, ``ok`` if it is
     exactly one JSON object and else ``invalid``. Unless it is ``ok``, the other columns are null.
     """
-    blocks = F.filter("scripts", lambda script: script["script_type"] == JSONLD_TYPE)
+
+    def is_block(script: Column) -> Column:
+        attributes = script["attributes"]
+        return attributes.contains(JSONLD_TYPE) & (_script_type(attributes) == JSONLD_TYPE)
+
+    blocks = F.filter("scripts", is_block)
     # from_json ignores whatever follows the first value, so an end mark is parsed after the body.
     # The body cannot forge that mark, because its own member names all start with "=".
     enclosed = F.concat(
@@ -347,10 +349,12 @@ def with_text_fields(pages: DataFrame) -> DataFrame:
         "phone": _first_string(text, "phone"),
         "mission": _first_string(text, "mission"),
     }
-    decoded = {name: decode_string(F.col(name)) for name in literals}
+    decoded = {name: decode_string(F.col(f"{name}_json")) for name in literals}
+    failed = [F.col(f"{name}_json").isNotNull() & F.col(name).isNull() for name in literals]
     return (
-        pages.withColumns(literals)
-        .withColumns({**decoded, "text_broken": F.array_contains(F.array(*literals), '"')})
+        pages.withColumns({f"{name}_json": literal for name, literal in literals.items()})
+        .withColumns(decoded)
+        .withColumn("text_broken", F.array_contains(F.array(*failed), True))
         .withColumns({name: F.when(F.col(name) != UNDEFINED, F.col(name)) for name in literals})
     )
 
@@ -434,7 +438,7 @@ def parse_elements(pages: DataFrame, elements: Mapping[str, str]) -> DataFrame:
 
         # Cut what follows the opening tag at every closing tag. The element takes the first piece,
         # and one more for each element of its kind that opens in the pieces it has taken.
-        rest = F.regexp_extract("markup", f"{opening}{has_class}{TAG_END}((?s:.*+))", 1)
+        rest = F.regexp_extract("markup", f"{opening}{has_class}{TAG_END}((?s:.*))", 1)
         parsed = parsed.withColumn(f"pieces_{position}", F.split(rest, closing))
         pieces = F.col(f"pieces_{position}")
         n_taken = F.lit(1)
@@ -468,6 +472,14 @@ def _up_to_attribute(name: str) -> str:
     return rf"(?:[\s=/]++|{other})*+{wanted}"
 
 
+def _script_type(attributes: Column) -> Column:
+    """The unchanged value of the first ``type`` attribute, in any quoting; null without one."""
+    up_to_type = rf"\A{_up_to_attribute('type')}"
+    value = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+"""
+    only_value = F.regexp_replace(attributes, f"{up_to_type}{value}(?s:.*)", "$1$2$3")
+    return F.when(attributes.rlike(up_to_type), only_value)
+
+
 def _has_markers(body: Column, markers: Sequence[str]) -> Column:
     found = body.contains(markers[0])
     for marker in markers[1:]:
@@ -477,13 +489,14 @@ def _has_markers(body: Column, markers: Sequence[str]) -> Column:
 
 def _nested_json(body: Column, member: str) -> Column:
     """The body's first string literal, decoded once, if ``member`` occurs in escaped quotes."""
-    literal = F.regexp_extract(body, rf'\A[^"]*+({STRING_LITERAL})', 1)
-    return F.when(body.contains(f'\\"{member}\\"'), decode_string(literal))
+    from_first_quote = F.substr(body, F.instr(body, '"'))
+    return F.when(body.contains(f'\\"{member}\\"'), decode_string(from_first_quote))
 
 
 def _first_string(text: Column, member: str, starting_with: str = "") -> Column:
-    """The literal of the first string ``member``: a lone quote if invalid, empty if absent."""
-    return F.regexp_extract(text, f'"{member}":(?="{starting_with})({STRING_LITERAL}|")', 1)
+    """The literal, valid or not, of the first ``member`` that holds a string; null without one."""
+    pattern = f'"{member}":("{starting_with}{STRING_CONTENT}"?)'
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def _first_container(text: Column, member: str, opener: str, closer: str) -> Column:
@@ -493,5 +506,5 @@ def _first_container(text: Column, member: str, opener: str, closer: str) -> Col
     rest of the text, and the JSON reader finds its end.
     """
     left, right = re.escape(opener), re.escape(closer)
-    flat = rf'{left}(?:[^"{left}{right}]++|{STRING_LITERAL})*+{right}'
-    return F.regexp_extract(text, f'"{member}":({flat}|{left}(?s:.*+))', 1)
+    flat = rf'{left}(?:[^"{left}{right}]+|"{STRING_CONTENT}")*+{right}'
+    return F.regexp_extract(text, f'"{member}":({flat}|{left}(?s:.*))', 1)

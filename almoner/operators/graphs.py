@@ -126,12 +126,10 @@ def discover_linked_keys(spark: SparkSession, data_dir: str, base_url: str = BAS
         hops += 1
         (
             links.join(frontier, "via_ein", "left_semi")
-            .select(F.explode("targets").alias("ein"), "via_ein", F.lit(False).alias("is_known"))
-            .unionByName(reached.select("ein", "via_ein", F.lit(True).alias("is_known")))
+            .select(F.explode("targets").alias("ein"), "via_ein")
             .groupBy("ein")
-            .agg(F.min("via_ein").alias("via_ein"), F.bool_or("is_known").alias("is_known"))
-            .where(~F.col("is_known"))
-            .drop("is_known")
+            .agg(F.min("via_ein").alias("via_ein"))
+            .join(reached, "ein", "left_anti")
             .write.parquet(f"{work_dir}/reached/hops={hops}")
         )
 
@@ -143,69 +141,49 @@ def related_charity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     key gets the lowest key of its group as ``group_ein``, and the ``group_size``.
     """
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    keyed = spark.read.parquet(f"{data_dir}/charities.parquet").where(F.col("ein").isNotNull())
 
     digits = F.regexp_replace("phone", "[^0-9]+", "")
     lowered = F.translate("website", string.ascii_uppercase, string.ascii_lowercase)
     site = F.rtrim(F.regexp_replace(lowered, r"\A(https?://)?(www\.)?", ""), F.lit("/"))
     is_phone = (F.length(digits) == 10) & (digits != PLACEHOLDER_PHONE)
-    contacts = charities.where(F.col("ein").isNotNull()).select(
-        "ein",
-        F.when(is_phone, F.concat(F.lit("phone:"), digits)).alias("phone"),
-        F.when(~site.isin("", PLACEHOLDER_WEBSITE), F.concat(F.lit("site:"), site)).alias("site"),
+    phone_detail = F.when(is_phone, F.concat(F.lit("phone:"), digits))
+    site_detail = F.when(~site.isin("", PLACEHOLDER_WEBSITE), F.concat(F.lit("site:"), site))
+    details = keyed.select(F.explode(F.array(phone_detail, site_detail)), "ein").dropna()
+
+    # Each organization is linked to the lowest key that shares a detail with it. That connects the
+    # same groups as all pairs would, with at most two edges per organization.
+    sharing = with_lowest_neighbour(details.toDF("node", "neighbour"))
+    roots = connected_components(sharing.select("neighbour", "lowest").toDF("node", "neighbour"))
+
+    members = (
+        keyed.select("ein")
+        .join(roots.withColumnRenamed("node", "ein"), "ein", "left")
+        .select("ein", F.coalesce("root", "ein").alias("group_ein"))
+        .withColumn("salt", F.pmod(F.hash("ein"), N_SALTS))
     )
-
-    # The nodes are the contact details, and an organization is the edge between its two. However
-    # many organizations share a detail, no pairs of them are ever formed.
-    roots = connected_components(contacts.select("phone", "site").dropna().toDF("node", "neighbour"))
-
-    members = contacts.select(
-        "ein",
-        F.coalesce("phone", "site", F.concat(F.lit("ein:"), "ein")).alias("node"),
-        F.pmod(F.hash("ein"), N_SALTS).alias("salt"),
-    )
-    copies = members.select("node", "salt").distinct().join(roots, "node")
-    grouped = (
-        members.join(copies, ["node", "salt"], "left")
-        .select("ein", "salt", F.coalesce("root", "node").alias("root"))
-        .checkpoint()
+    sizes = members.groupBy("group_ein", "salt").agg(
+        F.sum(F.count("*")).over(Window.partitionBy("group_ein")).alias("group_size")
     )
-    whole_group = Window.partitionBy("root")
-    groups = grouped.groupBy("root", "salt").agg(
-        F.min(F.min("ein")).over(whole_group).alias("group_ein"),
-        F.sum(F.count("*")).over(whole_group).alias("group_size"),
-    )
-    return grouped.join(groups, ["root", "salt"]).select("ein", "group_ein", "group_size")
+    return members.join(sizes, ["group_ein", "salt"]).select("ein", "group_ein", "group_size")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` but the lowest of its component, that lowest one as its ``root``.
 
-    ``edges`` has ``node`` and ``neighbour``, in either direction. Large-star and small-star steps
-    alternate until every component is a star, which takes about as many rounds as the logarithm
-    of its size (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
+    Each edge leads from a ``node`` to a ``neighbour`` that is not higher. Large-star and small-star
+    steps alternate until every component is a star, which takes about as many rounds as the
+    logarithm of its size (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
-
-    def with_lowest_neighbour(links: DataFrame) -> DataFrame:
-        salted = links.withColumn("salt", F.pmod(F.hash(neighbour), N_SALTS))
-        lowest_of_node = salted.groupBy("node", "salt").agg(
-            F.min(F.min(neighbour)).over(Window.partitionBy("node")).alias("lowest")
-        )
-        return salted.join(lowest_of_node, ["node", "salt"])
-
-    # From here on every edge points from its higher end to its lower one.
-    edges = (
-        edges.where(node != neighbour)
-        .select(F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour"))
-        .distinct()
-        .checkpoint()
-    )
     while True:
+        edges = edges.where(node != neighbour).distinct().checkpoint()
         both_ways = edges.union(edges.select("neighbour", "node"))
+
         # In a star, a node that has a lower neighbour has no other.
-        unsettled = both_ways.groupBy("node").agg(F.min(neighbour).alias("lowest"), F.count("*").alias("degree"))
-        if unsettled.where((lowest < node) & (F.col("degree") > 1)).isEmpty():
+        is_unsettled = F.bool_or(neighbour < node) & (F.count("*") > 1)
+        nodes = both_ways.groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+        if nodes.where(F.col("is_unsettled")).isEmpty():
             return edges.withColumnRenamed("neighbour", "root")
 
         # Large star: each node hands its higher neighbours to the lowest node that it knows.
@@ -213,14 +191,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             with_lowest_neighbour(both_ways)
             .where(neighbour > node)
             .select(neighbour.alias("node"), F.least(node, lowest).alias("neighbour"))
-            .distinct()
             .checkpoint()
         )
         # Small star: each node hands its other lower neighbours to the lowest, and stays with that.
         moved = F.when(neighbour == lowest, node).otherwise(neighbour)
-        edges = (
-            with_lowest_neighbour(edges)
-            .select(moved.alias("node"), lowest.alias("neighbour"))
-            .distinct()
-            .checkpoint()
-        )
+        edges = with_lowest_neighbour(edges).select(moved.alias("node"), lowest.alias("neighbour"))
+
+
+def with_lowest_neighbour(edges: DataFrame) -> DataFrame:
+    """Add to each edge the ``lowest`` neighbour of its node, spreading a hub over many tasks."""
+    salted = edges.withColumn("salt", F.pmod(F.hash("neighbour"), N_SALTS))
+    lowest = salted.groupBy("node", "salt").agg(
+        F.min(F.min("neighbour")).over(Window.partitionBy("node")).alias("lowest")
+    )
+    return salted.join(lowest, ["node", "salt"])

@@ -59,11 +59,8 @@ def write_rows(calls: DataFrame, table: str, on_conflict: str = "REPLACE") -> No
         winners.write.insertInto(table)
     elif policy == "IGNORE":
         # Null keys go around the join, which would send them all to one task.
-        unseen = winners.where(key.isNotNull()).join(
-            stored.select(key, F.lit(True).alias("is_stored")), key_name, "left"
-        )
-        new_rows = unseen.where(F.col("is_stored").isNull()).drop("is_stored")
-        winners.where(key.isNull()).unionByName(new_rows).write.insertInto(table)
+        unseen = winners.where(key.isNotNull()).join(stored, key_name, "left_anti")
+        winners.where(key.isNull()).unionByName(unseen).write.insertInto(table)
     else:
         untouched = stored.where(key.isNotNull()).join(winners, key_name, "left_anti")
         replace_rows(table, winners.unionByName(untouched).unionByName(stored.where(key.isNull())))
@@ -197,24 +194,32 @@ def replay_write_journal(
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
-    events = judge_calls(stored, writes, removals).checkpoint()
+    # The calls are judged by their keys alone. Only the rows that win are then fetched in full.
+    policies = writes.select("seq", "ein", "on_conflict")
+    events = judge_calls(stored.select("ein"), policies, removals).checkpoint()
     (
         events.where(F.col("effect").isin("refused", "unknown_policy"))
         .select("seq", "ein", "on_conflict", F.col("effect").alias("error"))
         .write.json(f"{output_dir}/journal_errors", mode="overwrite")
     )
 
-    changes = events.where(F.col("effect").isin("written", "removed"))
+    # A write without a key is a group of its own.
     last_changes = (
-        changes.where(F.col("ein").isNotNull())
-        .groupBy("ein")
-        .agg(F.max_by(F.struct("*"), F.struct("seq", "is_removal")).alias("change"))
-        .select("change.*")
+        events.where(F.col("seq").isNotNull() & F.col("effect").isin("written", "removed"))
+        .groupBy("ein", F.when(F.col("ein").isNull(), F.col("seq")))
+        .agg(F.max(F.struct("seq", "is_removal")).alias("change"))
+        .select("ein", "change.*")
+    )
+    written = (
+        writes.dropDuplicates(["seq"])
+        .join(last_changes.where(~F.col("is_removal")), "seq", "left_semi")
+        .select(*PROFILE_COLUMNS, F.col("seq").alias("source_seq"))
     )
+    untouched = stored.where(F.col("ein").isNotNull()).join(last_changes, "ein", "left_anti")
     final = (
-        last_changes.unionByName(changes.where(F.col("ein").isNull()))
-        .where(F.col("effect") == "written")
-        .select(*stored.columns, F.col("seq").alias("source_seq"))
+        stored.where(F.col("ein").isNull())
+        .unionByName(untouched)
+        .unionByName(written, allowMissingColumns=True)
         .checkpoint()
     )
     replace_rows(table, final.drop("source_seq"))
@@ -266,16 +271,12 @@ def judge_calls(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> Da
     Nothing has to be replayed step by step. Whatever its policy, a write leaves its key present
     and a removal leaves it absent, so the event just before a call tells all that the call needs.
     """
-    calls = (
-        writes.drop("called_at")
-        .withColumn("is_removal", F.lit(False))
-        .unionByName(
-            removals.select("seq", "ein", F.lit(True).alias("is_removal")), allowMissingColumns=True
-        )
-        .dropDuplicates(["seq", "is_removal", "ein", "on_conflict"])
-    )
-    events = calls.unionByName(
-        stored.withColumn("is_removal", F.lit(False)), allowMissingColumns=True
+    events = (
+        removals.select("seq", "ein", F.lit(True).alias("is_removal"))
+        .unionByName(writes, allowMissingColumns=True)
+        .distinct()
+        .unionByName(stored, allowMissingColumns=True)
+        .fillna({"is_removal": False})
     )
 
     policy = F.coalesce("on_conflict", F.lit("REPLACE"))

@@ -63,17 +63,11 @@ def prune_delisted(spark: SparkSession, data_dir: str, table: str | None = None)
     records = read_registry(spark, data_dir).records
 
     spellings = F.array_distinct(F.array("cell", _repaired_key(F.col("cell"))))
-    in_new_release = records.select(cell_under(KEY_HEADER).alias("cell")).select(
-        F.explode(spellings).alias("ein"), F.lit(True).alias("is_listed")
+    released = records.select(cell_under(KEY_HEADER).alias("cell")).select(
+        F.explode(spellings).alias("ein")
     )
     delisted = (
-        master.select("ein", F.lit(False).alias("is_listed"))
-        .unionByName(in_new_release)
-        .where(F.col("ein").isNotNull())
-        .groupBy("ein")
-        .agg(F.bool_or("is_listed").alias("is_listed"))
-        .where(~F.col("is_listed"))
-        .checkpoint()
+        master.select("ein").distinct().join(released.distinct(), "ein", "left_anti").checkpoint()
     )
 
     kept = stored.where(F.col("ein").isNotNull()).join(delisted, "ein", "left_anti")

@@ -17,7 +17,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast
+from almoner.functions.skew import N_SALTS, fits_broadcast, spread_over_cores
 from almoner.operators.extraction import parse_profiles
 from almoner.operators.registry import registry_state_keys
 from almoner.schemas import (
@@ -160,13 +160,13 @@ def decide_keys(
 def parse_captures_of(keys: DataFrame, captures: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """``ein``, ``seq``, profile fields and ``verdict`` of the captures of the pages of ``keys``.
 
-    An unusable capture has the verdict ``no_page``. HTML is never shuffled. If the keys are few
+    An unusable capture has the verdict ``no_page``. No join shuffles the HTML. If the keys are few
     enough to broadcast, only their pages are parsed. Otherwise the pages of all keys are parsed
     and returned, and the caller drops the others once it has reduced them to a row per key.
     """
     prefix = base_url + PAGE_PATH
     is_usable = F.coalesce((F.col("status") < 400) & (F.col("html") != ""), F.lit(False))
-    pages = captures.where(F.col("url").startswith(prefix)).select(
+    pages = spread_over_cores(captures.where(F.col("url").startswith(prefix))).select(
         F.substr("url", F.lit(len(prefix) + 1)).alias("ein"),
         "seq",
         is_usable.alias("is_usable"),
@@ -274,20 +274,15 @@ def ingest_saved_pages(
     create_table(spark, table, PROFILE_COLUMNS)
     stored = spark.table(table)
 
-    pages = saved_page_scan(spark, folder)
+    stored_keys = stored.select("ein").dropna()
+    pages = saved_page_scan(spark, folder).join(stored_keys, "ein", "left_anti")
     outcome = (
         F.when(F.col("n_bytes") == 0, "no_page")
         .when(F.col("verdict") == "valid", "stored")
         .otherwise(F.col("verdict"))
     )
-    # Spark would move a plain anti-join below the parsing, and shuffle the HTML for it.
     profiles = parse_profiles(pages).withColumn("outcome", outcome).drop("verdict")
-    (
-        profiles.join(stored.select("ein", F.lit(True).alias("is_stored")), "ein", "left")
-        .where(F.col("is_stored").isNull())
-        .drop("is_stored")
-        .write.parquet(outcomes_path, mode="overwrite")
-    )
+    profiles.write.parquet(outcomes_path, mode="overwrite")
 
     outcomes = spark.read.parquet(outcomes_path)
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)

@@ -71,15 +71,13 @@ def registry_keys_stream(
         )
         session.catalog.refreshTable(table)
         queued = session.read.schema(queue_schema).parquet(queue)
-        known = queued.select("ein").union(session.table(table).select("ein"))
         (
             records.where((F.col("status") == "read") & cell_under("STATE").isin(*states))
-            .select(cell_under(KEY_HEADER).alias("ein"), F.lit(False).alias("is_known"))
-            .unionByName(known.withColumn("is_known", F.lit(True)))
+            .select(cell_under(KEY_HEADER).alias("ein"))
             .where(F.col("ein") != KEY_HEADER)
-            .groupBy("ein")
-            .agg(F.bool_or("is_known").alias("is_known"))
-            .where(~F.col("is_known"))
+            .distinct()
+            .join(session.table(table), "ein", "left_anti")
+            .join(queued, "ein", "left_anti")
             .select("ein", url)
             .write.parquet(queue, mode="append")
         )
@@ -137,15 +135,7 @@ def ingest_profiles_stream(
         session.catalog.refreshTable(table)
         stored = session.table(table)
         keys = read_key_file(session, f"{data_dir}/key_lines.parquet")
-        pending = (
-            keys.select("ein", F.lit(False).alias("is_stored"))
-            .unionByName(stored.select("ein", F.lit(True).alias("is_stored")))
-            .groupBy("ein")
-            .agg(F.bool_or("is_stored").alias("is_stored"))
-            .where(F.col("ein").isNotNull() & ~F.col("is_stored"))
-            .select("ein")
-            .checkpoint()
-        )
+        pending = keys.select("ein").dropna().distinct().join(stored, "ein", "left_anti").checkpoint()
         new_rows = (
             parse_captures_of(pending, captures.where(F.col("status") < 400), base_url)
             .where(F.col("verdict") == "valid")

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, with_neighbours
+from almoner.functions.skew import N_SALTS, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
@@ -93,7 +93,7 @@ def rating_alert_stream(
 
     def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
         ratings = (
-            parse_profiles(batch.select("seq", "url", "html"))
+            parse_profiles(spread_over_cores(batch).select("seq", "url", "html"))
             .where((F.col("verdict") == "valid") & F.col("rating").isNotNull())
             .select("url", "seq", "rating")
             .distinct()

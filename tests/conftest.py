@@ -53,8 +53,9 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, no merged partitions."""
+    """Make small inputs take the paths of large ones: many splits and no broadcasts."""
     settings = {
+        "spark.sql.files.openCostInBytes": "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -155,6 +155,6 @@ def test_all_hot_urls_are_found_and_no_rare_one(spark, request, source):
 @pytest.mark.parametrize(
     "job", [captures.field_coverage, captures.coverage_drift, captures.payload_member_census]
 )
-def test_html_is_never_shuffled(spark, sample_dir, job):
+def test_html_of_large_inputs_is_never_shuffled(spark, sample_dir, as_if_large, job):
     shuffled = shuffled_columns(job(spark, sample_dir))
     assert "url" in shuffled and "html" not in shuffled

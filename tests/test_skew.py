@@ -4,7 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import fits_broadcast, with_neighbours
+from almoner.functions.skew import fits_broadcast, spread_over_cores, with_neighbours
 from tests.support import assert_rows
 
 
@@ -44,3 +44,10 @@ def test_a_broadcast_is_allowed_by_measured_size(spark):
     assert fits_broadcast(spark.range(1000))
     assert fits_broadcast(spark.range(0))
     assert not fits_broadcast(spark.range(20).select(F.repeat(F.lit("x"), 1_000_000).alias("text")))
+
+
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    enough = spark.range(100, numPartitions=n_cores)
+    assert spread_over_cores(enough) is enough
+    assert spread_over_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == n_cores
