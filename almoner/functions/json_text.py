@@ -30,7 +30,7 @@ STRICT_JSON = {
 
 
 def decode_string(text: Column) -> Column:
-    """The JSON string whose opening quote starts ``text``; null if it is invalid or never closed."""
+    """The JSON string that ``text`` starts with; null if it is invalid or never closed."""
     return F.try_parse_json(text).cast("string")
 
 

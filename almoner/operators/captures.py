@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from almoner.functions.skew import spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles, scripts_of, with_payloads
-from almoner.schemas import PROFILE_FIELDS
-from almoner.workspace import new_work_dir
+from almoner.schemas import BASE_URL, KEY_HEADER, PAGE_PATH, PROFILE_FIELDS
+from almoner.sources.files import CSV_OPTIONS
+from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The fields that a change of the payload's layout would wipe out.
 DRIFT_FIELDS = ("rating", "categories", "website", "address", "phone", "mission")
 
+# How long a page must be watched before its own rate of change counts as much as the common one.
+PRIOR_DAYS = 30
+
 
 def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Add every successful response, unchanged, to the Parquet dataset ``archive``.
@@ -27,8 +31,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None
     archive = archive or new_work_dir(spark, "archive")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
 
-    # Appending no rows creates the dataset on the first run and changes nothing afterwards.
-    captures.where(F.lit(False)).write.parquet(archive, mode="append")
+    captures.where(F.lit(False)).write.parquet(archive, mode="ignore")
     archived = spark.read.schema(captures.schema).parquet(archive)
     (
         captures.where(F.col("status") < 400)
@@ -42,7 +45,8 @@ def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None
     archived = spark.read.schema(captures.schema).parquet(archive)
     body = F.coalesce("html", F.lit(""))
     n_bytes = F.octet_length(body).cast("bigint")
-    return archived.select("seq", "url", n_bytes.alias("n_bytes"), F.sha2(body, 256).alias("sha256"))
+    digest = F.sha2(body, 256)
+    return archived.select("seq", "url", n_bytes.alias("n_bytes"), digest.alias("sha256"))
 
 
 def compact_page_archive(
@@ -122,8 +126,72 @@ def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_queue(
+    spark: SparkSession,
+    data_dir: str,
+    min_probability: float = 0.25,
+    base_url: str = BASE_URL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Estimate for every stored key how likely its page has changed since it was last seen.
+
+    Changes are taken to come at a steady rate: the number of new profiles that a page showed over
+    the days from its first to its last valid capture, blended with the rate of all pages.
+    Time runs until the newest capture of all, and a page never seen counts as changed. The keys
+    that reach ``min_probability`` are written to the key file ``refetch_keys``.
+    """
+    output_dir = output_dir or new_work_dir(spark, "refetch")
+    ensure_checkpoint_dir(spark)
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    prefix = base_url + PAGE_PATH
+    day = F.unix_date(F.to_date("fetched_at"))
+    pages = (
+        spread_over_cores(captures)
+        .where(F.col("url").startswith(prefix) & (F.col("status") < 400) & (F.col("html") != ""))
+        .select(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"), day.alias("day"), "html")
+    )
+    histories = (
+        parse_profiles(pages)
+        .where(F.col("verdict") == "valid")
+        .withColumn("version", F.sha2(F.to_json(F.struct(*PROFILE_FIELDS)), 256))
+        .groupBy("ein")
+        .agg(
+            (F.count_distinct("version") - 1).alias("n_changes"),
+            (F.max("day") - F.min("day")).alias("days_watched"),
+            F.max("day").alias("last_day"),
+        )
+        .checkpoint()
+    )
+    today = captures.agg(F.max(day)).first()[0] or 0
+    common_rate = histories.agg(F.try_divide(F.sum("n_changes"), F.sum("days_watched"))).first()[0]
+
+    prior_changes = PRIOR_DAYS * (common_rate or 0.0)
+    rate = (F.col("n_changes") + prior_changes) / (F.col("days_watched") + PRIOR_DAYS)
+    days_unseen = today - F.col("last_day")
+    queue = (
+        charities.where(F.col("ein") != "")
+        .join(histories, "ein", "left")
+        .select(
+            "ein",
+            "n_changes",
+            days_unseen.alias("days_unseen"),
+            F.coalesce(1 - F.exp(-rate * days_unseen), F.lit(1.0)).alias("probability"),
+        )
+        .checkpoint()
+    )
+    (
+        queue.where(F.col("probability") >= min_probability)
+        .select(F.col("ein").alias(KEY_HEADER))
+        .write.options(**CSV_OPTIONS)
+        .csv(f"{output_dir}/refetch_keys", mode="overwrite")
+    )
+    return queue
+
+
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pages lack each field, or a readable JSON-LD block, in their newest usable capture."""
+    """How many pages lack each field, or a sound JSON-LD block, in their newest usable capture."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
     pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
     is_missing = {field: F.col(field).isNull() for field in PROFILE_FIELDS}
@@ -132,7 +200,7 @@ def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_profiles(pages.select("seq", "url", "html"), keep=["block"])
         .groupBy("url")
         .agg(*[F.max_by(missing, "seq").alias(field) for field, missing in is_missing.items()])
-        .agg(F.count("*").alias("n_pages"), *[F.count_if(field).alias(field) for field in is_missing])
+        .agg(F.count("*").alias("n_pages"), *[F.count_if(name).alias(name) for name in is_missing])
         .unpivot("n_pages", list(is_missing), "field", "n_missing")
         .select("field", "n_pages", "n_missing")
     )
@@ -156,8 +224,8 @@ def coverage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["week", "n_pages"], list(DRIFT_FIELDS), "field", "missing_share")
     )
     week_before = Window.partitionBy("field").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
-    prev_share = F.max("missing_share").over(week_before)
-    return shares.select("week", "field", "n_pages", "missing_share", prev_share.alias("prev_share"))
+    prev_share = F.max("missing_share").over(week_before).alias("prev_share")
+    return shares.select("week", "field", "n_pages", "missing_share", prev_share)
 
 
 def payload_member_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Query, count and export the tables of a database, and bring old tables to the standard schema.
+"""Query, count and export the tables of a database, and bring old tables up to standard.
 
 A database is a namespace of the Spark catalog. The jobs that take a ``data_dir`` work on a trial
 copy of the Parquet table in it unless they are given a ``table``.
@@ -7,6 +7,7 @@ copy of the Parquet table in it unless they are given a ``table``.
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,18 @@ STANDARD_COLUMNS = (
 # Standard columns that are filled from a profile column.
 COPIED_COLUMNS = {"id": "ein", "cause": "categories"}
 
+# The characters that the site escapes in its payloads, as they read once the backslash is lost.
+LOST_ESCAPES = {"u0026": "&", "u0027": "'", "u003c": "<", "u003e": ">"}
+
 
 def query_table(
     spark: SparkSession, table: str, selection: Sequence[str] = (), clause: str = ""
 ) -> DataFrame:
     """Run ``SELECT <selection> FROM <table> <clause>``: by default all columns and all rows.
 
-    The selection and the clause are the caller's own Spark SQL and are trusted like code.
+    All three are the caller's own Spark SQL and are trusted like code.
     """
-    columns = ", ".join(selection or ["*"])
-    return spark.sql(f"SELECT {columns} FROM IDENTIFIER(:table) {clause or ''}", {"table": table})
+    return spark.sql(f"SELECT {', '.join(selection or ['*'])} FROM {table} {clause or ''}")
 
 
 def query_with_clause(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -83,23 +86,24 @@ def count_tables(spark: SparkSession, database: str) -> DataFrame:
 
 
 def export_database(spark: SparkSession, database: str, output_dir: str) -> DataFrame:
-    """Export every table of ``database`` as JSON Lines, to ``tables/<name>`` in ``output_dir``.
+    """Export every table of ``database`` as JSON Lines, to ``json/<name>`` in ``output_dir``.
 
     Each row is one UTF-8 object with every column as a member, nulls included. A rerun replaces
-    the datasets. Returns the ``manifest``, which is written last and lists the ``table_name``,
+    the datasets. Returns ``json_manifest``, which is written last and has the ``table_name``,
     ``path`` and ``schema`` of exactly the tables that make up this export, empty ones included.
     """
     entries = []
     for table in spark.catalog.listTables(database):
         if table.tableType in ("MANAGED", "EXTERNAL"):
             rows = spark.table(f"{database}.{table.name}")
-            path = f"{output_dir}/tables/{table.name}"
+            path = f"{output_dir}/json/{table.name}"
             rows.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
-            entries.append((table.name, path, rows.schema.toDDL()))
+            entries.append({"table_name": table.name, "path": path, "schema": rows.schema.toDDL()})
 
-    manifest = spark.createDataFrame(entries, "table_name string, path string, schema string")
-    manifest.repartition(1).write.json(f"{output_dir}/manifest", mode="overwrite")
-    return spark.read.schema(manifest.schema).json(f"{output_dir}/manifest")
+    columns = pa.schema([(column, pa.string()) for column in ("table_name", "path", "schema")])
+    manifest = spark.createDataFrame(pa.Table.from_pylist(entries, columns))
+    manifest.write.json(f"{output_dir}/json_manifest", mode="overwrite")
+    return manifest
 
 
 def standardize_table(spark: SparkSession, table: str = "charities") -> None:
@@ -206,7 +210,9 @@ def merge_legacy_rows(
         .agg(F.struct(*newest_values).alias("legacy"))
     )
     source = (
-        F.when(F.col("legacy").isNull(), "stored").when(F.col("is_stored"), "both").otherwise("legacy")
+        F.when(F.col("legacy").isNull(), "stored")
+        .when(F.col("is_stored"), "both")
+        .otherwise("legacy")
     )
     merged = (
         stored.where(~is_keyless)
@@ -218,3 +224,32 @@ def merge_legacy_rows(
     )
     replace_rows(table, merged.drop("source").unionByName(stored.where(is_keyless)))
     return merged.select(*PROFILE_COLUMNS, "source")
+
+
+def clean_stored_profiles(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Repair what older collectors and hand edits left in the profile table, without any page.
+
+    Lost escapes become their characters again, a ``None`` printed for a missing second street line
+    or ZIP code goes, a repeated cause is listed once, and a rating outside 0 to 100 becomes null.
+    Returns the repaired rows with the names of their ``changed_fields``.
+    """
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    stored = spark.table(table)
+
+    texts = {field: F.col(field) for field in ("categories", "address", "mission")}
+    for remains, character in LOST_ESCAPES.items():
+        texts = {f: F.replace(text, F.lit(remains), F.lit(character)) for f, text in texts.items()}
+    repairs = {
+        "rating": F.when(F.col("rating").between(0, 100), F.col("rating")),
+        "categories": F.array_join(F.array_distinct(F.split(texts["categories"], ", ")), ", "),
+        "address": F.regexp_replace(texts["address"], r"(?<= )None(?=, |\z)", ""),
+        "mission": texts["mission"],
+    }
+    changed = [F.when(~value.eqNullSafe(F.col(field)), field) for field, value in repairs.items()]
+    cleaned = stored.withColumns({**repairs, "changed_fields": F.concat_ws(",", *changed)})
+
+    replace_rows(table, cleaned.drop("changed_fields"))
+    # `cleaned` keeps reading the table as it was, because the rewrite went to a new folder.
+    return cleaned.where(F.col("changed_fields") != "").select("ein", *repairs, "changed_fields")

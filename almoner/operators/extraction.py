@@ -259,7 +259,8 @@ def parse_profiles(pages: DataFrame, compat: bool = False, keep: Sequence[str] =
         website = F.when(F.col("ld_url") != "", F.col("ld_url")).otherwise(F.col("payload_url"))
 
     is_broken = F.col("text_broken") | F.col("address_broken") | F.col("causes_broken")
-    verdict = F.when(is_broken, "parse_error").when(F.col("name") != "", "valid").otherwise("no_name")
+    has_name = F.col("name") != ""
+    verdict = F.when(is_broken, "parse_error").when(has_name, "valid").otherwise("no_name")
     # Spark pushes a filter on an ordinary column below the projection, together with a copy of all
     # the parsing behind it. A filter on a generated column stays where it is.
     profile = F.inline(F.array(F.struct(*PROFILE_FIELDS, "verdict", *keep)))

@@ -58,7 +58,7 @@ def resolve_redirects(
     paths = answers.where(F.col("outcome").isNull()).select(
         "url", F.col("target").alias("reached"), F.lit(1).alias("hops"), "outcome"
     )
-    sequels = answers.select("url", F.col("url").alias("reached"), F.lit(0).alias("hops"), "outcome")
+    sequels = answers.withColumns({"reached": F.col("url"), "hops": F.lit(0)})
     for _ in range(1 + (max_hops - 1).bit_length()):
         unfinished = paths.where(F.col("outcome").isNull()).withColumn(
             "salt", F.pmod(F.hash("url"), N_SALTS)
@@ -85,6 +85,35 @@ def resolve_redirects(
     )
 
 
+def moved_charities(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """The stored profiles whose page now redirects to the live page of another key, ``new_ein``.
+
+    These organizations have merged or were given a new key. Where ``new_is_stored``, the table
+    holds them twice.
+    """
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    page_of_key = rf"\A{re.escape(base_url + PAGE_PATH)}([0-9]{{9}})\z"
+    moves = (
+        resolve_redirects(spark, data_dir, base_url=base_url)
+        .where(F.col("outcome") == "page")
+        .where(F.col("url").rlike(page_of_key) & F.col("final_url").rlike(page_of_key))
+        .select(
+            F.regexp_extract("url", page_of_key, 1).alias("ein"),
+            F.regexp_extract("final_url", page_of_key, 1).alias("new_ein"),
+            F.pmod(F.hash("url"), N_SALTS).alias("salt"),
+        )
+    )
+    stored = charities.select(F.col("ein").alias("new_ein"), F.lit(True).alias("new_is_stored"))
+    copies = moves.select("new_ein", "salt").distinct().join(stored, "new_ein")
+    return (
+        moves.join(copies, ["new_ein", "salt"], "left")
+        .join(charities, "ein")
+        .select("ein", "name", "new_ein", "new_is_stored")
+        .fillna({"new_is_stored": False})
+    )
+
+
 def discover_linked_keys(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """The keys not stored yet that links lead to, starting from the pages of the stored keys.
 

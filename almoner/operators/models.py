@@ -2,8 +2,8 @@
 
 Each supervised job splits its rows the same way. Rows without a label are ``unlabelled``, keys
 that end in 0 or 5 are held out as ``test``, and the model learns from the remaining ``train`` rows
-alone. It is saved as ``model`` in ``output_dir``, beside its held-out ``metrics``. A later run with
-``train=False`` scores with the saved model.
+alone. It is saved in ``output_dir`` as ``cause_model``, ``rating_model`` or ``yield_model``, beside
+its held-out ``*_metrics``. A later run with ``train=False`` scores with the saved model.
 """
 
 import math
@@ -28,7 +28,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.schemas import BASE_URL, PAGE_PATH
+from almoner.schemas import BASE_URL, NO_GROUP, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 NUMERIC_FACTS = ("log_size", "log_assets", "ruling_decade", "no_income", "no_size", "no_ruling")
@@ -62,7 +62,7 @@ def predict_causes(
     training = examples.where(F.col("split") == "train")
 
     if not train:
-        model = PipelineModel.load(f"{output_dir}/model")
+        model = PipelineModel.load(f"{output_dir}/cause_model")
     elif training.isEmpty():
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return examples.drop("terms").withColumns(unknown)
@@ -74,7 +74,7 @@ def predict_causes(
             IndexToString(inputCol="prediction", outputCol="predicted", labels=causes.labels),
         ]
         model = Pipeline(stages=stages).fit(causes.transform(training))
-        model.write().overwrite().save(f"{output_dir}/model")
+        model.write().overwrite().save(f"{output_dir}/cause_model")
 
     confidence = F.array_max(vector_to_array(F.col("probability")))
     scored = (
@@ -86,7 +86,7 @@ def predict_causes(
     (
         scored.where(F.col("split") == "test")
         .agg(F.count("*").alias("n_test"), F.avg(is_right).alias("accuracy"))
-        .write.json(f"{output_dir}/metrics", mode="overwrite")
+        .write.json(f"{output_dir}/cause_metrics", mode="overwrite")
     )
     return scored
 
@@ -115,12 +115,13 @@ def predict_ratings(
     training_mean = training.agg(F.avg("label")).first()[0]
 
     if not train:
-        model = PipelineModel.load(f"{output_dir}/model")
+        model = PipelineModel.load(f"{output_dir}/rating_model")
     elif training_mean is None:
-        return examples.select("ein", "label", "split", F.lit(None).cast("double").alias("predicted"))
+        unknown = F.lit(None).cast("double")
+        return examples.select("ein", "label", "split", unknown.alias("predicted"))
     else:
         model = Pipeline(stages=[LinearRegression(regParam=0.1, solver="normal")]).fit(training)
-        model.write().overwrite().save(f"{output_dir}/model")
+        model.write().overwrite().save(f"{output_dir}/rating_model")
 
     predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0))
     scored = model.transform(examples).select("ein", "label", "split", predicted.alias("predicted"))
@@ -131,7 +132,7 @@ def predict_ratings(
             F.avg(F.abs(F.col("label") - F.col("predicted"))).alias("mean_absolute_error"),
             F.avg(F.abs(F.col("label") - F.lit(training_mean))).alias("baseline_error"),
         )
-        .write.json(f"{output_dir}/metrics", mode="overwrite")
+        .write.json(f"{output_dir}/rating_metrics", mode="overwrite")
     )
     return scored
 
@@ -174,15 +175,15 @@ def predict_page_yield(
         if training.isEmpty():
             return examples.select("ein", "label", "split", F.lit(0.5).alias("probability"))
         regression = LogisticRegression(labelCol="has_page", regParam=0.01, maxIter=20, tol=1e-3)
-        regression.fit(training).write().overwrite().save(f"{output_dir}/model")
+        regression.fit(training).write().overwrite().save(f"{output_dir}/yield_model")
 
-    scored = LogisticRegressionModel.load(f"{output_dir}/model").transform(examples)
+    scored = LogisticRegressionModel.load(f"{output_dir}/yield_model").transform(examples)
     held_out = scored.where(F.col("split") == "test")
     area = BinaryClassificationEvaluator(labelCol="has_page").evaluate(held_out)
     has_both_labels = F.bool_or("label") & ~F.bool_and("label")
     held_out.agg(
         F.count("*").alias("n_test"), F.when(has_both_labels, area).alias("area_under_roc")
-    ).write.json(f"{output_dir}/metrics", mode="overwrite")
+    ).write.json(f"{output_dir}/yield_metrics", mode="overwrite")
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("ein", "label", "split", probability.alias("probability"))
 
@@ -203,7 +204,8 @@ def mission_themes(
     ensure_checkpoint_dir(spark)
     charities = spark.read.parquet(f"{data_dir}/charities.parquet")
 
-    missions = charities.where(F.col("ein").isNotNull() & F.col("mission").rlike("[A-Za-z]")).select(
+    has_words = F.col("mission").rlike("[A-Za-z]")
+    missions = charities.where(F.col("ein").isNotNull() & has_words).select(
         "ein",
         F.nullif(F.substring_index("categories", ", ", 1), F.lit("")).alias("label"),
         F.array_distinct(_words(F.col("mission"))).alias("words"),
@@ -272,7 +274,7 @@ def registry_facts(master: DataFrame) -> DataFrame:
                 "no_size": log_income.isNull() & log_assets.isNull(),
                 "no_ruling": ruling_year.isNull(),
                 "sector": F.substring("ntee_cd", 1, 1),
-                "in_group": F.col("group_no") != "0000",
+                "in_group": F.col("group_no") != NO_GROUP,
             }
         )
     )

@@ -214,7 +214,8 @@ def similar_names(wanted: DataFrame, listed: DataFrame, max_distance: int) -> Da
         & (start + size - 1 <= F.length(rest))
     )
     whole_block = Window.partitionBy("block")
-    n_pairs = F.sum("n_wanted").over(whole_block) * F.sum("n_listed").over(whole_block).cast("double")
+    n_wanted = F.sum("n_wanted").over(whole_block).cast("double")
+    n_pairs = n_wanted * F.sum("n_listed").over(whole_block)
     is_crowded = (F.col("n_pairs") > MAX_BLOCK_PAIRS) & (length >= n_segments)
 
     settled = None
@@ -247,7 +248,7 @@ def similar_names(wanted: DataFrame, listed: DataFrame, max_distance: int) -> Da
             break
         entries = entries.distinct()
 
-    candidates = settled.where(~is_wanted).select("block", "zip", F.col("name").alias("listed_name"))
+    candidates = settled.where(~is_wanted).withColumnRenamed("name", "listed_name")
     distance = F.levenshtein("name", "listed_name", max_distance)
     return (
         settled.where(is_wanted)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
@@ -184,7 +184,7 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
     """Make the key files of all saved filters in ``filter_lists`` with one pass over the release.
 
     A line matches a list if any of the list's ``(filter_column, filter_value)`` entries equals one
-    of its cells exactly. Each list with a match gets the CSV dataset ``key_lists/list_name=<name>``.
+    of its cells exactly. A list with a match gets the CSV dataset ``key_lists/list_name=<name>``.
     Returns the keys of each list with their numbers of matching lines.
     """
     output_dir = output_dir or new_work_dir(spark, "registry")
@@ -228,7 +228,7 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
 def registry_validated_load(
     spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the release into the typed table ``registry``, with one row per key.
+    """Load the release into the typed table ``registry_loaded``, with one row per key.
 
     Sound lines of damaged files are loaded too. Of the valid lines of one key the fullest wins,
     then the first by file name and line. Every other line goes to ``registry_quarantine`` with its
@@ -255,9 +255,9 @@ def registry_validated_load(
         .agg(F.min_by(line, _fullest_first()).alias("line"))
         .select("line.*")
         .withColumns({column: F.col(column).cast("bigint") for column in AMOUNT_COLUMNS})
-        .write.parquet(f"{output_dir}/registry", mode="overwrite")
+        .write.parquet(f"{output_dir}/registry_loaded", mode="overwrite")
     )
-    loaded = spark.read.parquet(f"{output_dir}/registry")
+    loaded = spark.read.parquet(f"{output_dir}/registry_loaded")
 
     # Joining on the line, not on the key, spreads the copies of a frequent key over all tasks.
     outcome = F.coalesce("fault", F.lit("duplicate"))

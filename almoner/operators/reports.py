@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import with_neighbours
-from almoner.schemas import BASE_URL, HIGH_RATING, PAGE_PATH
+from almoner.schemas import BASE_URL, HIGH_RATING, NO_GROUP, PAGE_PATH
 from almoner.sources.files import read_key_file
 from almoner.workspace import ensure_checkpoint_dir
 
@@ -59,6 +59,39 @@ def state_coverage(spark: SparkSession, data_dir: str, base_url: str = BASE_URL)
     )
 
 
+def registry_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll chapters up to their parent group: reach, total income and how their profiles rate.
+
+    ``largest_ein`` is the member with the highest income, ties going to the lowest key.
+    """
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    # In decimal, so that no sum of damaged amounts can overflow.
+    income = F.col("income_amt").cast("decimal(20)")
+    members = (
+        master.where(F.col("ein").isNotNull())
+        .groupBy("ein")
+        .agg(F.max_by(F.struct("group_no", "state", "income_amt"), "row_id").alias("entry"))
+        .select("ein", "entry.*")
+        .where(F.col("group_no") != NO_GROUP)
+    )
+    profiles = charities.select("ein", "rating", F.lit(True).alias("is_stored"))
+    richest_first = F.when(income.isNotNull(), F.struct(-income, "ein"))
+    return (
+        members.join(profiles, "ein", "left")
+        .groupBy("group_no")
+        .agg(
+            F.count("*").alias("n_members"),
+            F.count_distinct("state").alias("n_states"),
+            F.sum(income).cast("double").alias("total_income"),
+            F.min_by("ein", richest_first).alias("largest_ein"),
+            F.count("is_stored").alias("n_stored"),
+            F.avg(F.when(F.col("rating").between(0, 100), F.col("rating"))).alias("avg_rating"),
+        )
+    )
+
+
 def cause_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause, the numbers of organizations and the mean and exact median of their ratings."""
     charities = spark.read.parquet(f"{data_dir}/charities.parquet")
@@ -92,7 +125,7 @@ def cause_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rated_by_state_cause(spark: SparkSession, data_dir: str, n_places: int = 5) -> DataFrame:
-    """The best-rated organizations of each registry state and cause, ties going to the lowest key."""
+    """The best-rated organizations per registry state and cause, ties going to the lowest key."""
     charities = spark.read.parquet(f"{data_dir}/charities.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 

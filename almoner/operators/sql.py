@@ -89,8 +89,8 @@ REGISTRY_COLUMN_PROFILE = f"""
 WITH {REGISTRY_RECORDS},
 named_cells AS (
     SELECT file_name, column_name, nullif(cells[list_position(header, column_name)], '') AS cell
-    FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM records WHERE verdict = 'read')
-    WHERE column_name <> ''
+    FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM records)
+    WHERE verdict = 'read' AND column_name <> ''
 )
 SELECT column_name, count(DISTINCT file_name) AS n_files, count(*) AS n_rows,
        count(cell) AS n_filled, count(DISTINCT cell) AS n_distinct,
@@ -237,6 +237,33 @@ WHERE ein <> ''
 GROUP BY ein
 """
 
+CLEAN_STORED_PROFILES = """
+WITH unescaped AS (
+    SELECT ein, rating,
+           {'categories': categories, 'address': address, 'mission': mission} AS stored,
+           replace(replace(replace(replace(COLUMNS('^(categories|address|mission)$'),
+               'u0026', '&'), 'u0027', ''''), 'u003c', '<'), 'u003e', '>')
+    FROM charities
+),
+cleaned AS (
+    SELECT ein, stored, rating AS stored_rating,
+           if(rating BETWEEN 0 AND 100, rating, NULL) AS rating,
+           array_to_string(
+               [cause FOR cause, place IN causes IF list_position(causes, cause) = place], ', '
+           ) AS categories,
+           regexp_replace(address, ' None(, |$)', ' \\1', 'g') AS address,
+           mission
+    FROM (SELECT *, string_split(categories, ', ') AS causes FROM unescaped)
+)
+SELECT ein, rating, categories, address, mission,
+       concat_ws(',', if(rating IS DISTINCT FROM stored_rating, 'rating', NULL),
+                      if(categories <> stored.categories, 'categories', NULL),
+                      if(address <> stored.address, 'address', NULL),
+                      if(mission <> stored.mission, 'mission', NULL)) AS changed_fields
+FROM cleaned
+WHERE changed_fields <> ''
+"""
+
 # Captures
 
 ARCHIVE_PAGES = """
@@ -353,6 +380,19 @@ FROM tested
 GROUP BY state
 """
 
+REGISTRY_GROUP_SUMMARY = f"""
+WITH {REGISTRY_ENTRIES}
+SELECT group_no, count(*) AS n_members, count(DISTINCT state) AS n_states,
+       CAST(sum(income_amt) AS DOUBLE) AS total_income,
+       first(entries.ein ORDER BY income_amt DESC, entries.ein)
+           FILTER (income_amt IS NOT NULL) AS largest_ein,
+       count(charities.ein) AS n_stored,
+       avg(rating) FILTER (rating BETWEEN 0 AND 100) AS avg_rating
+FROM entries LEFT JOIN charities ON charities.ein = entries.ein
+WHERE group_no <> '0000'
+GROUP BY group_no
+"""
+
 CAUSE_RATING_SUMMARY = """
 SELECT cause, count(*) AS n_charities, count(rating) AS n_rated,
        count(*) FILTER (rating > 80) AS n_high_rated,

@@ -58,7 +58,7 @@ def ingest(
 ) -> DataFrame:
     """Add the profiles of the keys in ``key_file`` to ``table``, which is created if it is absent.
 
-    Returns what `decide_keys` decided, which is also written to ``outcomes`` in ``output_dir``.
+    Returns what `decide_keys` decided, which is also written to ``key_outcomes`` in ``output_dir``.
     Without a table this is a dry run that writes neither. ``fetched_before`` hides later captures,
     so that a run can be reproduced while captures keep arriving. ``from_key`` and the exclusive
     ``until_key`` leave the keys outside that range to other runs.
@@ -80,7 +80,7 @@ def ingest(
     create_table(spark, table, PROFILE_COLUMNS)
     stored = spark.table(table)
     # The outcomes depend on the table, so they are written out before it changes.
-    outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/outcomes"
+    outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/key_outcomes"
     decide_keys(keys, captures, stored, base_url).write.parquet(outcomes_path, mode="overwrite")
     outcomes = spark.read.parquet(outcomes_path)
 
@@ -139,7 +139,8 @@ def decide_keys(
     listed = listed.checkpoint()
 
     is_valid = F.col("verdict") == "valid"
-    capture = F.struct("seq", "verdict", F.when(is_valid, F.struct(*PROFILE_FIELDS)).alias("profile"))
+    profile = F.when(is_valid, F.struct(*PROFILE_FIELDS))
+    capture = F.struct("seq", "verdict", profile.alias("profile"))
     chosen = (
         parse_captures_of(listed.where(~F.col("is_stored")).select("ein"), captures, base_url)
         .groupBy("ein")
@@ -274,8 +275,7 @@ def ingest_saved_pages(
     create_table(spark, table, PROFILE_COLUMNS)
     stored = spark.table(table)
 
-    stored_keys = stored.select("ein").dropna()
-    pages = saved_page_scan(spark, folder).join(stored_keys, "ein", "left_anti")
+    pages = saved_page_scan(spark, folder).join(stored, "ein", "left_anti")
     outcome = (
         F.when(F.col("n_bytes") == 0, "no_page")
         .when(F.col("verdict") == "valid", "stored")
@@ -329,18 +329,31 @@ def refresh_stored_profiles(
     return refreshed.select(*PROFILE_COLUMNS, "seq", "outcome")
 
 
-def key_list_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The keys of the key list by line, repeats included, without header and blank lines.
+def key_list_scan(
+    spark: SparkSession, data_dir: str, key_file: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The keys of the folder's key list, or of ``key_file``, without header and blank lines.
 
-    Lines that break the CSV quoting are reported in ``broken_key_lines``.
+    Repeated keys stay. Lines that break the CSV quoting are reported in ``broken_key_lines``.
     """
     output_dir = output_dir or new_work_dir(spark, "ingest")
-    lines = read_key_file(spark, f"{data_dir}/key_lines.parquet")
+    lines = read_key_file(spark, key_file or f"{data_dir}/key_lines.parquet", numbered=True)
     broken = lines.where(F.col("broken")).select("line_no", "line_text")
     broken.write.json(f"{output_dir}/broken_key_lines", mode="overwrite")
     return lines.where(F.col("ein").isNotNull()).select("line_no", "ein")
 
 
+def stored_keys(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write the keys that the table has to the key file ``stored_keys``, for a fetcher to skip."""
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    output_dir = output_dir or new_work_dir(spark, "ingest")
+    keys = spark.table(table).where(F.col("ein") != "").select("ein")
+    keys.toDF(KEY_HEADER).write.options(**CSV_OPTIONS).csv(f"{output_dir}/stored_keys", "overwrite")
+    return keys
+
+
 def pending_keys(
     spark: SparkSession, data_dir: str, table: str | None = None, base_url: str = BASE_URL
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from almoner.sources.sql import LISTED_KEYS
 
 KEY_LIST_SCAN = f"WITH {LISTED_KEYS} SELECT line_no, ein FROM listed"
 
+STORED_KEYS = "SELECT DISTINCT ein FROM charities WHERE ein <> ''"
+
 PENDING_KEYS = f"""
 WITH {LISTED_KEYS}
 SELECT line_no, ein, 'https://ratings.example.org/ein/' || ein AS url

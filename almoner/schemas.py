@@ -8,6 +8,9 @@ PAGE_PATH = "/ein/"
 KEY_PATTERN = r"\A[0-9]{9}\z"
 KEY_HEADER = "EIN"
 
+# The group number of a registry row that belongs to no parent group.
+NO_GROUP = "0000"
+
 # The states that are collected unless a job is told otherwise.
 HOME_STATES = ("MI", "GA")
 

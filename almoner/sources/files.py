@@ -8,9 +8,12 @@ into a Parquet table, which is the better form for very many small files.
 
 import io
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +59,8 @@ class CsvScan(NamedTuple):
 
 
 class ListedFile(NamedTuple):
+    """An entry of a folder, with its fully qualified path."""
+
     name: str
     path: str
     n_bytes: int
@@ -156,17 +161,21 @@ def split_cells(line: Column) -> Column:
     )
 
 
-def read_key_file(spark: SparkSession, key_file: str) -> DataFrame:
-    """The lines of a key file, with the key of each as ``ein``.
+def read_key_file(spark: SparkSession, key_file: str, numbered: bool = False) -> DataFrame:
+    """The ``line_text`` of a key file, with the key of each line as ``ein``.
 
     ``key_file`` is a CSV file, a CSV dataset, or a ``.parquet`` table of ``(line_no, line_text)``.
+    For CSV, ``line_no`` takes a further pass and is added only if the lines are to be ``numbered``.
+
     A line's key is its cells joined by a comma and a space, with nothing trimmed. ``ein`` is null
     on blank lines, on header lines wherever they stand, and on lines whose quoting is ``broken``.
     """
     if key_file.rstrip("/").endswith(".parquet"):
         lines = spark.read.parquet(key_file)
-    else:
+    elif numbered:
         lines = read_lines(spark, key_file)
+    else:
+        lines = spark.read.text(key_file).select(F.make_valid_utf8("value").alias("line_text"))
     text = F.col("line_text")
     key = F.when(~text.contains('"'), F.replace(text, F.lit(","), F.lit(", "))).otherwise(
         F.array_join(split_cells(text), ", ")
@@ -186,11 +195,12 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{PACKED_PAGES}")
 
     # Spark's reader gives no row for a file of zero bytes.
-    empty = [(file.name, b"") for file in listed if file.n_bytes == 0]
+    empty_names = pa.array([file.name for file in listed if file.n_bytes == 0], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": empty_names}))
     return (
         spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
         .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .unionByName(spark.createDataFrame(empty, "file_name string, content binary"))
+        .unionByName(empty.withColumn("content", F.lit(b"")))
     )
 
 
@@ -221,13 +231,16 @@ def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = No
             continue
         is_wanted = file.name.endswith(CSV_SUFFIX) or path.rsplit("/", 1)[-1] == file.name
         if not is_wanted or file.n_bytes == 0:
-            unread.append((file.name, 0, 0, None))
+            unread.append(file.name)
         elif file.name.startswith(HIDDEN_PREFIXES):
             hidden.append(file)
         else:
             visible.append(re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path))
 
-    lines = spark.createDataFrame(unread, "file_name string, block long, row long, line_text string")
+    lines = spark.createDataFrame(pa.table({"file_name": pa.array(unread, pa.string())}))
+    lines = lines.withColumns(
+        {"block": F.lit(0), "row": F.lit(0), "line_text": F.lit(None).cast("string")}
+    )
     if hidden:
         lines = lines.unionByName(_read_hidden_files(spark, hidden))
     if visible:
@@ -260,10 +273,7 @@ def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = No
 def _read_hidden_files(spark: SparkSession, files: list[ListedFile]) -> DataFrame:
     """The lines of files that Spark's own readers refuse, read block by block on the executors."""
 
-    def read_blocks(batches):
-        import pandas as pd
-        from pyarrow.fs import FileSystem
-
+    def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, path, start, end in batch.itertuples(index=False):
                 store, inner_path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path).groups()

@@ -56,9 +56,10 @@ def unique_key(spark: SparkSession, table: str) -> str | None:
     A table that was made elsewhere has to declare its key first. Taking it for keyless would
     silently turn every replacement into a duplicate.
     """
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
+    shown = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
+    properties = dict(shown.collect())
     if "unique_key" not in properties:
-        raise ValueError(f"Set the property 'unique_key' of {table} to a column, or to '' for none.")
+        raise ValueError(f"Set the property unique_key of {table} to a column, or to '' for none.")
     return properties["unique_key"] or None
 
 
@@ -111,9 +112,11 @@ def trial_table(
     touch a table's files, so the rows are copied only if the table is opened ``for_append``.
     """
     rows = spark.read.parquet(snapshot)
-    name = snapshot.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
+    name = path.getName().removesuffix(".parquet")
     table = f"{trial_database(spark)}.{name}"
-    location = snapshot
+    # The catalog would take a relative path to lie in the database's folder.
+    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     if for_append:
         location = new_work_dir(spark, name)
         rows.write.parquet(location)

@@ -9,8 +9,11 @@ Without a ``table``, a job works on a trial copy of the folder's ``charities``.
 given as patterns in braces, because a plain path would have to be a folder and not a single file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner.operators.registry import skipped_files
 from almoner.plans.ingest import parse_captures_of
@@ -41,13 +44,16 @@ from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 # The names of one batch of registry files pass through the driver, so their number is bounded.
 REGISTRY_FILES_PER_BATCH = 10_000
 
+QUEUE_SCHEMA = StructType().add("ein", "string").add("url", "string")
+STORED_CAPTURE_SCHEMA = StructType().add("ein", "string").add("seq", "long")
+
 
 def registry_keys_stream(
     spark: SparkSession,
     folder: str,
     table: str | None = None,
     output_dir: str | None = None,
-    states: tuple[str, ...] = HOME_STATES,
+    states: Sequence[str] = HOME_STATES,
     base_url: str = BASE_URL,
     interval: str | None = None,
 ) -> DataFrame:
@@ -58,10 +64,8 @@ def registry_keys_stream(
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "key-stream")
-    queue, queue_schema = f"{output_dir}/key_queue", "ein string, url string"
-    url = F.concat(F.lit(base_url + PAGE_PATH), "ein").alias("url")
-    # Appending no rows creates the queue on the first run and changes nothing afterwards.
-    spark.table(table).where(F.lit(False)).select("ein", url).write.parquet(queue, mode="append")
+    queue = f"{output_dir}/key_queue"
+    spark.range(0).to(QUEUE_SCHEMA).write.parquet(queue, mode="ignore")
 
     def queue_lines(lines: DataFrame, batch_id: int | str) -> None:
         session = lines.sparkSession
@@ -70,7 +74,7 @@ def registry_keys_stream(
             f"{output_dir}/skipped_files/batch={batch_id}", mode="overwrite"
         )
         session.catalog.refreshTable(table)
-        queued = session.read.schema(queue_schema).parquet(queue)
+        queued = session.read.schema(QUEUE_SCHEMA).parquet(queue)
         (
             records.where((F.col("status") == "read") & cell_under("STATE").isin(*states))
             .select(cell_under(KEY_HEADER).alias("ein"))
@@ -78,7 +82,7 @@ def registry_keys_stream(
             .distinct()
             .join(session.table(table), "ein", "left_anti")
             .join(queued, "ein", "left_anti")
-            .select("ein", url)
+            .withColumn("url", F.concat(F.lit(base_url + PAGE_PATH), "ein"))
             .write.parquet(queue, mode="append")
         )
 
@@ -88,8 +92,11 @@ def registry_keys_stream(
 
     present = [file.name.rstrip("/") for file in list_files(spark, folder)]
     if PACKED_REGISTRY in present:
-        lines = spark.readStream.schema("file_name string, line_no bigint, line_text string")
-        writer = lines.parquet(f"{folder}/{{{PACKED_REGISTRY}}}").writeStream.foreachBatch(queue_lines)
+        writer = (
+            spark.readStream.schema("file_name string, line_no bigint, line_text string")
+            .parquet(f"{folder}/{{{PACKED_REGISTRY}}}")
+            .writeStream.foreachBatch(queue_lines)
+        )
     else:
         # A stream never sees hidden files, so they are swept up at every start.
         hidden = [name for name in present if name.startswith(HIDDEN_PREFIXES)]
@@ -104,8 +111,9 @@ def registry_keys_stream(
         )
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress").awaitTermination()
-    return spark.read.schema(queue_schema).parquet(queue)
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/queue_progress")
+    query.awaitTermination()
+    return spark.read.schema(QUEUE_SCHEMA).parquet(queue)
 
 
 def ingest_profiles_stream(
@@ -126,16 +134,15 @@ def ingest_profiles_stream(
     ensure_checkpoint_dir(spark)
     create_table(spark, table, PROFILE_COLUMNS)
     log = f"{output_dir}/stored_captures"
-    # Appending no rows creates the log on the first run and changes nothing afterwards.
-    no_entries = spark.range(0).select(F.lit("").alias("ein"), F.col("id").alias("seq"))
-    no_entries.write.parquet(log, mode="append")
+    spark.range(0).to(STORED_CAPTURE_SCHEMA).write.parquet(log, mode="ignore")
 
     def store_batch(captures: DataFrame, batch_id: int) -> None:
         session = captures.sparkSession
         session.catalog.refreshTable(table)
         stored = session.table(table)
         keys = read_key_file(session, f"{data_dir}/key_lines.parquet")
-        pending = keys.select("ein").dropna().distinct().join(stored, "ein", "left_anti").checkpoint()
+        listed = keys.select("ein").dropna().distinct()
+        pending = listed.join(stored, "ein", "left_anti").checkpoint()
         new_rows = (
             parse_captures_of(pending, captures.where(F.col("status") < 400), base_url)
             .where(F.col("verdict") == "valid")
@@ -155,7 +162,7 @@ def ingest_profiles_stream(
         .parquet(f"{data_dir}/{{page_captures.parquet}}")
         .writeStream.foreachBatch(store_batch)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/progress")
+        .start(checkpointLocation=f"{output_dir}/ingest_progress")
         .awaitTermination()
     )
 
@@ -224,7 +231,7 @@ def upsert_stream(
         deciding_calls.writeStream.outputMode("update")
         .foreachBatch(merge_batch)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/progress")
+        .start(checkpointLocation=f"{output_dir}/upsert_progress")
         .awaitTermination()
     )
 

@@ -14,12 +14,37 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner.functions.skew import N_SALTS, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
+# The result tables. A job creates its table empty, so that it can be read before anything arrives.
+HOURLY_SCHEMA = (
+    StructType()
+    .add("hour_start", "timestamp_ntz")
+    .add("result", "string")
+    .add("n_captures", "long")
+)
+ALERT_SCHEMA = (
+    StructType()
+    .add("seq", "long")
+    .add("url", "string")
+    .add("old_rating", "double")
+    .add("new_rating", "double")
+    .add("direction", "string")
+)
+BURST_SCHEMA = (
+    StructType()
+    .add("url", "string")
+    .add("started_at", "timestamp_ntz")
+    .add("ended_at", "timestamp_ntz")
+    .add("n_captures", "long")
+    .add("n_failed", "long")
+)
+
 
 def capture_health_stream(
     spark: SparkSession,
@@ -34,6 +59,7 @@ def capture_health_stream(
     """
     output_dir = output_dir or new_work_dir(spark, "health-stream")
     results = f"{output_dir}/hourly_results"
+    spark.range(0).to(HOURLY_SCHEMA).write.parquet(results, mode="ignore")
     captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
         f"{data_dir}/{{page_captures.parquet}}"
     )
@@ -65,10 +91,10 @@ def capture_health_stream(
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda table, batch_id: table.write.parquet(results, mode="overwrite"))
         .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/progress")
+        .start(checkpointLocation=f"{output_dir}/health_progress")
         .awaitTermination()
     )
-    return spark.read.schema(counts.schema).parquet(results)
+    return spark.read.schema(HOURLY_SCHEMA).parquet(results)
 
 
 def rating_alert_stream(
@@ -86,6 +112,7 @@ def rating_alert_stream(
     """
     output_dir = output_dir or new_work_dir(spark, "alert-stream")
     ensure_checkpoint_dir(spark)
+    spark.range(0).to(ALERT_SCHEMA).write.parquet(f"{output_dir}/alerts/batch=0", mode="ignore")
     captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
         f"{data_dir}/{{page_captures.parquet}}"
     )
@@ -101,7 +128,7 @@ def rating_alert_stream(
         )
         # Two copies of the last ratings take turns, so a repeated batch finds its input unchanged.
         if batch_id > 0:
-            known = batch.sparkSession.read.parquet(f"{output_dir}/last_ratings/{(batch_id - 1) % 2}")
+            known = spark.read.parquet(f"{output_dir}/last_ratings/{(batch_id - 1) % 2}")
             salted = ratings.withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
             progress = known.select("url", F.col("seq").alias("last_seq"))
             copies = salted.select("url", "salt").distinct().join(progress, "url")
@@ -136,10 +163,10 @@ def rating_alert_stream(
     (
         pages.writeStream.foreachBatch(alert_on_batch)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/progress")
+        .start(checkpointLocation=f"{output_dir}/alert_progress")
         .awaitTermination()
     )
-    return spark.read.parquet(f"{output_dir}/alerts").drop("batch")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output_dir}/alerts").drop("batch")
 
 
 def fetch_burst_stream(
@@ -159,13 +186,14 @@ def fetch_burst_stream(
     """
     output_dir = output_dir or new_work_dir(spark, "burst-stream")
     ensure_checkpoint_dir(spark)
-    log = f"{output_dir}/stretch_changes"
+    log, bursts = f"{output_dir}/stretch_changes", f"{output_dir}/bursts"
+    spark.range(0).to(BURST_SCHEMA).write.parquet(bursts, mode="ignore")
     captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
         f"{data_dir}/{{page_captures.parquet}}"
     )
-    fetches = drop_redeliveries(captures.select("seq", "url", "fetched_at", "status"), redelivery_horizon)
+    fetches = drop_redeliveries(captures.drop("redirect_to", "html"), redelivery_horizon)
     gap = F.lit(timedelta(minutes=gap_minutes))
-    stretch = ["url", "started_at", "ended_at", "n_captures", "n_failed"]
+    stretch = BURST_SCHEMA.names
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # Fetches in one slot as long as the gap always belong together. Reducing them first leaves
@@ -186,7 +214,7 @@ def fetch_burst_stream(
         if batch_id > 0:
             reach = pieces.agg((F.min("started_at") - gap).cast("string")).first()[0]
             known = (
-                batch.sparkSession.read.parquet(log)
+                spark.read.parquet(log)
                 .where(F.col("batch") < batch_id)
                 .where(F.col("ended_at") >= F.lit(reach).cast("timestamp_ntz"))
                 .groupBy(*stretch)
@@ -219,23 +247,23 @@ def fetch_burst_stream(
         )
 
         (
-            batch.sparkSession.read.parquet(log)
+            spark.read.parquet(log)
             .where(F.col("n_captures") > 1)
             .groupBy(*stretch)
             .agg(F.sum("sign").alias("sign"))
             .where(F.col("sign") > 0)
             .drop("sign")
-            .write.parquet(f"{output_dir}/bursts", mode="overwrite")
+            .write.parquet(bursts, mode="overwrite")
         )
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
         fetches.writeStream.foreachBatch(merge_batch)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/progress")
+        .start(checkpointLocation=f"{output_dir}/burst_progress")
         .awaitTermination()
     )
-    return spark.read.parquet(f"{output_dir}/bursts")
+    return spark.read.schema(BURST_SCHEMA).parquet(bursts)
 
 
 def drop_redeliveries(captures: DataFrame, horizon: str | None) -> DataFrame:

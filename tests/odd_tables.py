@@ -1,6 +1,6 @@
 """Small input tables full of odd rows, in which one key holds about a third of each table.
 
-All organizations, pages and contact details here, and the damage to them, are made up for the tests.
+All organizations, pages and contact details, and the damage to them, are made up for the tests.
 """
 
 import json
@@ -60,7 +60,8 @@ def page(name="Alpha Fund", score=93, jsonld=None, details=None, escaped=True):
     return (
         f'<html><head><script type="application/ld+json">{jsonld}</script></head><body>'
         f'<h1 class="big charity_header__name"> Alpha <b>Fund</b> </h1>'
-        f"<script>data.push([1,{json.dumps(payload) if escaped else payload}])</script></body></html>"
+        f"<script>data.push([1,{json.dumps(payload) if escaped else payload}])</script>"
+        "</body></html>"
     )
 
 
@@ -102,10 +103,12 @@ ODD_DETAILS = [
     '{"causes":[1,null,"x",[{"name":"n"}],{},{"name":7},{"name":"$undefined"},{"name":"a]"}]}',
     '{"causes":[{"name":""},{"name":"A","tags":["x"]},{"name":"A"}],"after":oops}',
     '{"causes":[{"name":"A"},]}',
-    '{"causes":[],"url":"/relative","x":{"url":"http://b.example"},"mission":"Say \\"hi\\" \\u0026"}',
+    '{"causes":[],"url":"/relative","x":{"url":"http://b.example"},'
+    '"mission":"Say \\"hi\\" \\u0026"}',
     '{"causes":[],"mission":"bad \\x escape","name":""}',
     '{"causes":[],"addressPhysical":{}}',
-    '{"causes":[],"addressPhysical":{"street":"a}b","street2":"$undefined","city":null,"zip":1.50}}',
+    '{"causes":[],'
+    '"addressPhysical":{"street":"a}b","street2":"$undefined","city":null,"zip":1.50}}',
     '{"causes":[],"addressPhysical":{"geo":{"zip":"no"},"state":true,"city":["x"],"zip":-0}}',
     '{"causes":[],"addressPhysical":{street:"x"}}',
     '{"phone":"no marker word"}',
@@ -115,10 +118,13 @@ ODD_MARKUP = [
     "<!-- <script>hidden</script> --><script></script><SCRIPT\n>a<!--b</ScRiPt >c<script>open",
     "<!-- never closed <script>a</script>",
     "<scripts>a</script><script data-type='x' TYPE = 'a b' type=c>1</script>",
-    "<script title='a type=b' type=bare/x>1</script><script type>2</script><script type=''></script>",
+    "<script title='a type=b' type=bare/x>1</script>"
+    "<script type>2</script><script type=''></script>",
     "<script type=APPLICATION/LD+JSON>{}</script><script type=application/ld+json>{}</script>",
-    '<script>orgDetails causes "phone":"cut</script><script>orgDetails causes " "url":"http"</script>',
-    '<script>"x" \\"orgDetails\\" causes "phone":"1"</script><script>ratingDetails "score":5</script>',
+    '<script>orgDetails causes "phone":"cut</script>'
+    '<script>orgDetails causes " "url":"http"</script>',
+    '<script>"x" \\"orgDetails\\" causes "phone":"1"</script>'
+    '<script>ratingDetails "score":5</script>',
     '<script>orgDetails causes ratingDetails "score":-1 "score":"2" "score":\n07.50.1</script>',
     "<h1>first</h1><H1 id=x CLASS=charity_header__name>\xa0A &amp;amp; &#x27;B&apos;&nbsp;</H1 >",
     "<!--<h1 class=charity_header__name>no</h1>--><h1 class='x\ncharity_header__name'> </h1>",
@@ -138,7 +144,7 @@ REGISTRY_FILES = {
     "a.csv": ["EIN,NAME,STATE", f'{KEYS[0]},"Alpha ""A"", Inc",MI', f"{KEYS[1]},NA,NY"],
     "b c+%[1].csv": [
         "",
-        '﻿"STATE","EIN",CITY,EIN,,ein,a.`b',
+        '\N{BYTE ORDER MARK}"STATE","EIN",CITY,EIN,,ein,a.`b',
         f"GA,{KEYS[2]},Macon,second,nameless,lower,dotted",
         f'MI,{KEYS[0]},Fl"int\\',
         "mi,  ,Troy",
@@ -206,7 +212,8 @@ def write_odd_tables(folder):
     write_table(folder, "page_captures", with_copies(captures))
     write_table(folder, "pages", [{"page_id": n, "html": h} for n, h in enumerate([None, page()])])
 
-    contents = [b"", b"\xef\xbb\xbf", page().encode().replace(b"Feed", b"\xe2\x82 \xed\xa0\x80\xff")]
+    not_utf8 = page().encode().replace(b"Feed", b"\xe2\x82 \xed\xa0\x80\xff")
+    contents = [b"", b"\xef\xbb\xbf", not_utf8]
     contents += [b"\xef\xbb\xbf" * 2 + page().encode(), *[body.encode() for body in ODD_PAGES]]
     files = [(f"{key}_html.txt", content) for key, content in zip(reversed(KEYS), contents)]
     files += [(name, page().encode()) for name in ("_html.txt", "a b%_html.txt", "1_HTML.TXT")]
@@ -268,7 +275,8 @@ def write_odd_tables(folder):
 
     lines = [any_key() for _ in range(200)] + ['"EIN"', '""', '"open', '"a"b', "a,b", '"a",b', ","]
     lines += [f'"{KEYS[31]}"', " 1-2.0 ,x", "1234567890", "-", "1.0.0", "٣"]
-    write_table(folder, "key_lines", [{"line_no": 2 * n, "line_text": t} for n, t in enumerate(lines)])
+    key_lines = [{"line_no": 2 * number, "line_text": text} for number, text in enumerate(lines)]
+    write_table(folder, "key_lines", key_lines)
 
     entries = [
         ("home", "STATE", "MI"),

@@ -91,7 +91,7 @@ def assert_rows(frame, expected):
     columns = frame.columns
     actual = Counter(tuple(map(comparable, row)) for row in frame.collect())
     wanted = Counter(tuple(comparable(row[column]) for column in columns) for row in expected)
-    missing, unexpected = (sorted(rows, key=repr)[:3] for rows in (wanted - actual, actual - wanted))
+    missing, unexpected = list(wanted - actual)[:3], list(actual - wanted)[:3]
     assert not missing and not unexpected, f"{columns}\nmissing {missing}\nunexpected {unexpected}"
 
 

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -10,7 +11,14 @@ from almoner.operators import captures, sql
 from almoner.schemas import PROFILE_FIELDS
 from tests import page_model
 from tests.odd_tables import START
-from tests.support import assert_matches_sql, assert_rows, shuffled_columns, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_csv_dataset,
+    read_table,
+    shuffled_columns,
+    write_table,
+)
 
 
 def week_of(capture):
@@ -74,6 +82,30 @@ def test_profile_changes(spark, data_dir):
     assert_rows(captures.profile_changes(spark, data_dir), expected)
 
 
+def test_the_chance_of_a_change_follows_each_history(spark, data_dir, tmp_path):
+    today = max(row["fetched_at"] for row in page_model.distinct_captures(data_dir)).date()
+    histories = {}
+    for ein, profiles in page_model.valid_profiles(data_dir).items():
+        versions = {tuple(profile[field] for field in PROFILE_FIELDS) for profile in profiles}
+        days = sorted(profile["fetched_at"].date() for profile in profiles)
+        histories[ein] = (len(versions) - 1, (days[-1] - days[0]).days, (today - days[-1]).days)
+    all_changes, all_days, _ = map(sum, zip(*histories.values()))
+
+    expected = []
+    for ein in {row["ein"] for row in read_table(data_dir, "charities")} - {None, ""}:
+        row = {"ein": ein, "n_changes": None, "days_unseen": None, "probability": 1.0}
+        if ein in histories:
+            n_changes, watched, unseen = histories[ein]
+            rate = (n_changes + 30 * all_changes / all_days) / (watched + 30)
+            probability = 1 - math.exp(-rate * unseen)
+            row.update(n_changes=n_changes, days_unseen=unseen, probability=probability)
+        expected.append(row)
+
+    assert_rows(captures.refetch_queue(spark, data_dir, 0.5, output_dir=str(tmp_path)), expected)
+    due = sorted(row["ein"] for row in expected if row["probability"] >= 0.5)
+    assert sorted(row["EIN"] for row in read_csv_dataset(tmp_path / "refetch_keys")) == due
+
+
 def test_field_coverage(spark, data_dir):
     newest = {row["url"]: row for row in page_model.parsed_captures(data_dir)}.values()
     missing = {field: sum(row[field] is None for row in newest) for field in PROFILE_FIELDS}

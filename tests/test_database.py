@@ -7,7 +7,14 @@ from almoner.operators import database as jobs
 from almoner.operators import sql
 from almoner.schemas import PROFILE_COLUMNS
 from almoner.sources.tables import create_table, replace_rows, trial_table
-from tests.support import assert_matches_sql, assert_rows, plan_of, read_json_dataset, read_table, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    read_json_dataset,
+    read_table,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize(
@@ -19,6 +26,7 @@ from tests.support import assert_matches_sql, assert_rows, plan_of, read_json_da
         (jobs.standardize_legacy, sql.STANDARDIZE_LEGACY),
         (jobs.fill_budget_geography, sql.FILL_BUDGET_GEOGRAPHY),
         (jobs.merge_legacy_rows, sql.MERGE_LEGACY_ROWS),
+        (jobs.clean_stored_profiles, sql.CLEAN_STORED_PROFILES),
     ],
 )
 def test_job_matches_sql(spark, data_dir, job, statement):
@@ -39,7 +47,7 @@ def test_a_clause_reaches_the_scan_and_may_hold_any_text(spark, sample_dir):
 
 def test_every_table_is_counted_and_no_view(spark, database):
     assert jobs.count_tables(spark, database).collect() == []
-    spark.range(3).select(F.lit(None).cast("string").alias("a")).write.saveAsTable(f"{database}.nulls")
+    spark.createDataFrame([(None,)] * 3, "a string").write.saveAsTable(f"{database}.nulls")
     create_table(spark, f"{database}.nothing", PROFILE_COLUMNS)
     spark.sql(f"CREATE VIEW {database}.shown AS SELECT 1 AS a")
     spark.range(1).createOrReplaceTempView("passing")
@@ -54,11 +62,11 @@ def test_the_export_keeps_nulls_text_and_empty_tables(spark, database, tmp_path)
         manifest = jobs.export_database(spark, database, str(tmp_path))
 
     assert sorted(row.table_name for row in manifest.collect()) == ["nothing", "things"]
-    exported = read_json_dataset(tmp_path / "tables" / "things")
+    exported = read_json_dataset(tmp_path / "json" / "things")
     assert sorted(exported, key=json.dumps) == sorted(rows, key=json.dumps)
-    text = "".join(part.read_text("utf-8") for part in (tmp_path / "tables").rglob("part-*.json"))
+    text = "".join(part.read_text("utf-8") for part in (tmp_path / "json").rglob("part-*.json"))
     assert "Café" in text and "😀" in text
-    assert (tmp_path / "tables" / "nothing" / "_SUCCESS").exists()
+    assert (tmp_path / "json" / "nothing" / "_SUCCESS").exists()
 
 
 def test_standardizing_twice_changes_nothing(spark, odd_dir):
@@ -96,4 +104,13 @@ def test_merging_loses_no_keyless_row_and_can_be_repeated(spark, odd_dir, tmp_pa
     keyless = [row for row in read_table(odd_dir, "charities") if not row["ein"]]
     assert_rows(spark.table(table), merged + keyless)
     set_aside = spark.read.parquet(str(tmp_path / "keyless_legacy_rows"))
-    assert_rows(set_aside, [row for row in read_table(odd_dir, "legacy_charities") if not row["ein"]])
+    legacy = read_table(odd_dir, "legacy_charities")
+    assert_rows(set_aside, [row for row in legacy if not row["ein"]])
+
+
+def test_cleaning_keeps_every_row_and_leaves_nothing_to_clean(spark, odd_dir):
+    table = trial_table(spark, f"{odd_dir}/charities.parquet")
+    jobs.clean_stored_profiles(spark, odd_dir, table)
+    assert jobs.clean_stored_profiles(spark, odd_dir, table).count() == 0
+    assert_rows(spark.table(table).select("ein", "name", "phone"), read_table(odd_dir, "charities"))
+    assert "2 Elm , Rome GA 30161" in {row.address for row in spark.table(table).collect()}

@@ -106,7 +106,8 @@ def test_compat_reproduces_the_four_faults(spark):
 @pytest.mark.parametrize("compat", [False, True])
 def test_damaged_pages_match_the_model(spark, compat):
     # The damage is made up for the test: pieces of markup and JSON pasted over random places.
-    pieces = [*"\"\\{}[],:'<>= \n\t1.e-", '\\"', "null", "true", "</script>", "<!--", "-->", "", "é"]
+    pieces = list("\"\\{}[],:'<>= \n\t1.e-")
+    pieces += ['\\"', "null", "true", "</script>", "<!--", "-->", "", "é"]
     chance = random.Random(11)
     bodies = []
     for _ in range(6000):

@@ -1,6 +1,7 @@
 import itertools
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from almoner.sources import files
@@ -57,19 +58,24 @@ def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path, monk
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     for name in ("a.csv", "_a.csv"):
         (tmp_path / name).write_bytes(b"Caf\xe9")
-    assert [row.line_text for row in files.read_lines(spark, str(tmp_path)).collect()] == ["Caf�"] * 2
+    lines = files.read_lines(spark, str(tmp_path)).collect()
+    assert [line.line_text for line in lines] == ["Caf\N{REPLACEMENT CHARACTER}"] * 2
 
 
 def test_a_key_file_is_read_as_csv_of_any_width(spark, tmp_path):
     key_file = tmp_path / "keys.txt"
-    key_file.write_text('﻿EIN\n010000001\n\n"0,2",x,\n"open\n"EIN"\n ein', encoding="utf-8")
-    lines = rows_of(files.read_key_file(spark, str(key_file)).orderBy("line_no"))
-    assert [line["ein"] for line in lines] == [None, "010000001", None, "0,2, x, ", None, None, " ein"]
+    key_file.write_text('EIN\n010000001\n\n"0,2",x,\n"open\n"EIN"\n ein', encoding="utf-8-sig")
+    lines = rows_of(files.read_key_file(spark, str(key_file), numbered=True).orderBy("line_no"))
+    keys = [None, "010000001", None, "0,2, x, ", None, None, " ein"]
+    assert [line["ein"] for line in lines] == keys
     assert [line["line_no"] for line in lines if line["broken"]] == [5]
+    assert_rows(files.read_key_file(spark, str(key_file)), lines)
 
 
 def test_a_missing_path_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         files.read_key_file(spark, str(tmp_path / "absent.csv"))
+    with pytest.raises(FileNotFoundError):
+        files.read_key_file(spark, str(tmp_path / "absent.csv"), numbered=True)
     with pytest.raises(FileNotFoundError):
         files.read_registry(spark, str(tmp_path / "absent"))

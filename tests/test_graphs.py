@@ -86,6 +86,18 @@ def test_long_chains_loops_and_hubs_of_redirects(spark, tmp_path):
     assert_rows(graphs.resolve_redirects(spark, str(tmp_path)), expected)
 
 
+def test_profiles_whose_page_leads_to_another_key_have_moved(spark, data_dir):
+    names = {row["ein"]: row["name"] for row in read_table(data_dir, "charities")}
+    expected = []
+    for path in follow_redirects(data_dir):
+        if path["outcome"] == "page":
+            old, new = path["url"].removeprefix(PAGE_URL), path["final_url"].removeprefix(PAGE_URL)
+            if old in names and re.fullmatch("[0-9]{9} [0-9]{9}", f"{old} {new}"):
+                move = {"ein": old, "new_ein": new, "new_is_stored": new in names}
+                expected.append({**move, "name": names[old]})
+    assert_rows(graphs.moved_charities(spark, data_dir), expected)
+
+
 def test_linked_keys_are_found_as_by_a_plain_search(spark, data_dir):
     assert_rows(graphs.discover_linked_keys(spark, data_dir), search_links(data_dir))
 

@@ -100,7 +100,8 @@ def test_abort_writes_the_accepted_calls_and_reports_the_rest(spark, table, call
     outcomes = keyed_writes.write_rows_or_abort(calls, table)
     refused = outcomes.where(F.col("outcome") != "written").orderBy("seq").collect()
     assert refused == [(1, "01", "conflict_stored", None), (3, "03", "conflict_batch", 2)]
-    assert [name for name, _ in names_and_ratings(spark, table)] == ["A", "B", "C1", "M1", "M2", "N"]
+    names = [name for name, _ in names_and_ratings(spark, table)]
+    assert names == ["A", "B", "C1", "M1", "M2", "N"]
     assert "refused 2 calls" in caplog.text
 
 

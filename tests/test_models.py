@@ -69,7 +69,8 @@ def test_equal_missions_share_a_theme(spark, data_dir, tmp_path):
         row["ein"]: (row["mission"] or "").encode().lower() for row in keyed_profiles(data_dir)
     }
     themed = models.mission_themes(spark, data_dir, output_dir=str(tmp_path)).collect()
-    assert sorted(row.ein for row in themed) == sorted(k for k, m in missions.items() if m.islower())
+    having_letters = [ein for ein, mission in missions.items() if mission.islower()]
+    assert sorted(row.ein for row in themed) == sorted(having_letters)
     assert {row.theme for row in themed} <= set(range(20))
     pairs = {(missions[row.ein], row.theme) for row in themed}
     assert len(pairs) == len(dict(pairs))
@@ -84,7 +85,7 @@ def test_held_out_accuracy_of_causes(spark, tmp_path, scale, least):
     scored = models.predict_causes(spark, scale_dir(scale), str(tmp_path)).collect()
     accuracy = mean(row.predicted == row.label for row in scored if row.split == "test")
     assert accuracy >= least
-    assert read_json_dataset(tmp_path / "metrics")[0]["accuracy"] == pytest.approx(accuracy)
+    assert read_json_dataset(tmp_path / "cause_metrics")[0]["accuracy"] == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize("scale, most", [("sf0.01", 1.0), ("sf0.1", 0.85)])
@@ -96,7 +97,7 @@ def test_held_out_error_of_ratings(spark, tmp_path, scale, most):
     baseline = mean(abs(row.label - training_mean) for row in held_out)
     assert correlation([row.label for row in held_out], [row.predicted for row in held_out]) > 0
     assert error <= most * baseline
-    (metrics,) = read_json_dataset(tmp_path / "metrics")
+    (metrics,) = read_json_dataset(tmp_path / "rating_metrics")
     assert metrics["mean_absolute_error"] == pytest.approx(error)
     assert metrics["baseline_error"] == pytest.approx(baseline)
 
@@ -109,7 +110,7 @@ def test_held_out_ranking_of_page_yield(spark, tmp_path, scale, least):
     wins = sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses)
     area = wins / len(hits) / len(misses)
     assert area >= least
-    (metrics,) = read_json_dataset(tmp_path / "metrics")
+    (metrics,) = read_json_dataset(tmp_path / "yield_metrics")
     assert metrics["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
@@ -128,7 +129,8 @@ def test_a_saved_model_scores_without_any_labels(spark, sample_dir, tmp_path, jo
     trained = rows_of(job(spark, sample_dir, str(tmp_path)))
 
     profiles = read_table(sample_dir, "charities")
-    write_table(tmp_path, "charities", [{**p, "categories": None, "rating": None} for p in profiles])
+    unlabelled = [{**profile, "categories": None, "rating": None} for profile in profiles]
+    write_table(tmp_path, "charities", unlabelled)
     write_table(tmp_path, "registry_master", read_table(sample_dir, "registry_master"))
     write_table(tmp_path, "page_captures", [])
     rescored = job(spark, str(tmp_path), str(tmp_path), train=False)
@@ -145,7 +147,8 @@ def test_files_and_row_order_do_not_matter(spark, sample_dir, tmp_path, job):
 @pytest.mark.parametrize("job", [*SUPERVISED, models.mission_themes])
 @pytest.mark.parametrize("ein, status", [("1", 200), ("1", 404), ("5", 200)])
 def test_a_single_row_is_enough(spark, tmp_path, job, ein, status):
-    write_table(tmp_path, "charities", [{"ein": ein, "mission": "a", "categories": "A", "rating": 0}])
+    profile = {"ein": ein, "mission": "a", "categories": "A", "rating": 0}
+    write_table(tmp_path, "charities", [profile])
     write_table(tmp_path, "registry_master", [{"row_id": 1, "ein": ein}])
     capture = {"seq": 1, "url": PAGE_URL + ein, "status": status, "html": "x"}
     write_table(tmp_path, "page_captures", [capture])

@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, plan_of, read_table, write_table
 def long_tail_dir(tmp_path_factory):
     chance = random.Random(1)
     rows = [
-        {"row_id": n, "ein": str(n), "ntee_cd": "B", "income_amt": int(chance.lognormvariate(12, 3))}
-        for n in range(100_000)
+        {"row_id": n, "ein": str(n), "ntee_cd": "B", "income_amt": int(income)}
+        for n, income in enumerate(chance.lognormvariate(12, 3) for _ in range(100_000))
     ]
     folder = tmp_path_factory.mktemp("long_tail")
     write_table(folder, "registry_master", rows)
@@ -25,6 +25,7 @@ def long_tail_dir(tmp_path_factory):
     "job, statement",
     [
         (reports.state_coverage, sql.STATE_COVERAGE),
+        (reports.registry_group_summary, sql.REGISTRY_GROUP_SUMMARY),
         (reports.cause_rating_summary, sql.CAUSE_RATING_SUMMARY),
         (reports.top_rated_by_state_cause, sql.TOP_RATED_BY_STATE_CAUSE),
         (reports.mission_search, sql.MISSION_SEARCH),

@@ -145,7 +145,9 @@ def test_alerts_survive_restarts_and_repeated_deliveries(
     assert_rows(alerts, alerts_by_hand(odd_dir))
 
 
-def test_the_ingest_stream_adds_no_key_twice(spark, odd_dir, arrivals, output_dir, crash_and_restart):
+def test_the_ingest_stream_adds_no_key_twice(
+    spark, odd_dir, arrivals, output_dir, crash_and_restart
+):
     table = trial_table(spark, f"{odd_dir}/charities.parquet", for_append=True)
     write_table(arrivals, "key_lines", read_table(odd_dir, "key_lines"))
 
@@ -221,3 +223,15 @@ def test_with_an_interval_a_stream_keeps_running(spark, arrivals, output_dir):
         query.stop()
         job.join()
     assert results[0].collect() == [(START.replace(minute=0), "no_response", 2)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.capture_health_stream,
+        monitoring.rating_alert_stream,
+        monitoring.fetch_burst_stream,
+    ],
+)
+def test_a_stream_may_start_before_anything_has_arrived(spark, arrivals, job):
+    assert job(spark, str(arrivals)).collect() == []

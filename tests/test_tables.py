@@ -14,7 +14,8 @@ def test_creating_a_table_again_changes_nothing(spark, database):
     spark.createDataFrame([("a", 1.5, 2)]).write.insertInto(table)
     create_table(spark, table, {"other": "TEXT"})
 
-    assert spark.table(table).dtypes == [("id", "string"), ("unit price", "double"), ("n", "bigint")]
+    types = [("id", "string"), ("unit price", "double"), ("n", "bigint")]
+    assert spark.table(table).dtypes == types
     assert spark.table(table).collect() == [("a", 1.5, 2)]
     assert unique_key(spark, table) == "id"
 
