@@ -370,19 +370,23 @@ def with_address(pages: DataFrame, compat: bool = False) -> DataFrame:
     members = F.col("address_members")
     is_valid = members.isNotNull() & members["rejected"].isNull()
 
-    parts = {}
-    for name in ADDRESS_PARTS:
-        marked = members[name]
-        parts[name] = (
-            F.when(~is_valid | marked.isin("true=", "false="), None)
+    def part(marked: Column) -> Column:
+        return (
+            F.when(marked.isin("true=", "false="), None)
             .when(marked.isin("null=", f"={UNDEFINED}"), "None" if compat else None)
             .otherwise(scalar_value(marked))
         )
-    line = F.format_string(ADDRESS_FORMAT, *[F.coalesce(name, F.lit("")) for name in ADDRESS_PARTS])
+
+    parts = F.transform(F.array(*[f"address_members.{name}" for name in ADDRESS_PARTS]), part)
+    blank = F.lit("")
+    line = F.format_string(ADDRESS_FORMAT, *[F.coalesce(name, blank) for name in ADDRESS_PARTS])
     return (
         pages.withColumn("address_members", parse_object(mark_scalars(fragment), ADDRESS_PARTS))
-        .withColumns({**parts, "address_broken": members["rejected"].isNotNull()})
-        .withColumn("address", F.when(is_valid, line))
+        .withColumn("address_parts", F.when(is_valid, parts))
+        .withColumns({name: F.get("address_parts", i) for i, name in enumerate(ADDRESS_PARTS)})
+        .withColumns(
+            {"address": F.when(is_valid, line), "address_broken": members["rejected"].isNotNull()}
+        )
     )
 
 
@@ -497,7 +501,7 @@ def _nested_json(body: Column, member: str) -> Column:
 def _first_string(text: Column, member: str, starting_with: str = "") -> Column:
     """The literal, valid or not, of the first ``member`` that holds a string; null without one."""
     pattern = f'"{member}":("{starting_with}{STRING_CONTENT}"?)'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def _first_container(text: Column, member: str, opener: str, closer: str) -> Column:

@@ -74,6 +74,7 @@ def resolve_redirects(
             F.nvl2("sequel", "sequel.outcome", F.lit("uncaptured")).alias("outcome"),
         )
         finished = paths.where(F.col("outcome").isNotNull())
+        # Without rebalancing, every union would add to the number of partitions.
         paths = sequels = finished.unionByName(extended).hint("rebalance").checkpoint()
 
     has_ended = F.col("outcome").isNotNull() & (F.col("hops") <= max_hops)

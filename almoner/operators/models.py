@@ -34,6 +34,10 @@ from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 NUMERIC_FACTS = ("log_size", "log_assets", "ruling_decade", "no_income", "no_size", "no_ruling")
 CATEGORICAL_FACTS = ("sector", "subsection", "in_group")
 
+# A model has a weight for every cause and hashed word, and has to fit in each task.
+MAX_CAUSES = 1000
+N_WORD_FEATURES = 2**14
+
 MISSIONS_PER_PARTITION = 250_000
 
 
@@ -60,16 +64,21 @@ def predict_causes(
         .select("ein", "label", _split().alias("split"), terms.alias("terms"))
     )
     training = examples.where(F.col("split") == "train")
+    n_causes = training.select("label").distinct().count()
+    if n_causes > MAX_CAUSES:
+        raise ValueError(f"{n_causes} different causes are more than a model can hold.")
 
     if not train:
         model = PipelineModel.load(f"{output_dir}/cause_model")
-    elif training.isEmpty():
+    elif n_causes == 0:
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return examples.drop("terms").withColumns(unknown)
     else:
         causes = StringIndexer(inputCol="label", outputCol="cause").fit(training)
         stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14, binary=True),
+            HashingTF(
+                inputCol="terms", outputCol="features", numFeatures=N_WORD_FEATURES, binary=True
+            ),
             NaiveBayes(labelCol="cause", modelType="complement"),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=causes.labels),
         ]

@@ -1,8 +1,8 @@
 """Jobs on a downloaded registry release: combine it, audit it, load it and draw key files from it.
 
 A release is a folder of CSV files that each have their own header; `sources.files.scan_csv_lines`
-says how they are read. Cells stay text as written, so keys keep their leading zeros and ``NA`` is
-a value like any other.
+says how they are read. Cells stay text as written, so keys keep their leading zeros, and ``NA`` is
+a value like any other unless a job is given it among its ``null_tokens``.
 
 Each job that writes keeps its datasets under fixed names in ``output_dir`` and replaces them on a
 rerun. A dataset is a subfolder, so it is never read back as input, even if ``output_dir`` is the
@@ -87,7 +87,9 @@ def registry_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def registry_combine(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def registry_combine(
+    spark: SparkSession, folder: str, output_dir: str | None = None, null_tokens: Sequence[str] = ()
+) -> DataFrame:
     """Combine the readable files into the CSV dataset ``combined_output``, aligned by header name.
 
     The dataset has every column of those files, in the order of first appearance, and keeps
@@ -118,7 +120,7 @@ def registry_combine(spark: SparkSession, folder: str, output_dir: str | None =
         for position, name in enumerate(names)
     ]
     combined = records.where(F.col("status") == "read").select(
-        *[cell_under(name).alias(label) for name, label in zip(names, labels)]
+        *[cell_under(name, null_tokens).alias(label) for name, label in zip(names, labels)]
     )
     dataset = f"{output_dir}/combined_output"
     combined.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
@@ -133,7 +135,11 @@ def registry_combine(spark: SparkSession, folder: str, output_dir: str | None =
 
 
 def registry_extract_keys(
-    spark: SparkSession, folder: str, column: str = KEY_HEADER, output_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    column: str = KEY_HEADER,
+    output_dir: str | None = None,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Collect one column from every readable file that has it into ``combined_<column>``.
 
@@ -146,7 +152,7 @@ def registry_extract_keys(
     skipped_files(files, [column]).write.json(f"{dataset}_skipped", mode="overwrite")
 
     values = records.where((F.col("status") == "read") & F.array_contains("header", column)).select(
-        cell_under(column).alias(column)
+        cell_under(column, null_tokens).alias(column)
     )
     values.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
     return spark.read.schema(values.schema).options(**CSV_OPTIONS).csv(dataset).toDF(column.lower())
@@ -159,6 +165,7 @@ def registry_state_keys(
     filter_column: str = "STATE",
     filter_values: Sequence[str] = HOME_STATES,
     output_dir: str | None = None,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Make the key file for an ingest run: ``combined_<column>_filtered_by_<filter_column>``.
 
@@ -174,7 +181,7 @@ def registry_state_keys(
     values = (
         records.where((F.col("status") == "read") & F.array_contains("header", column))
         .where(cell_under(filter_column).isin(list(filter_values)))
-        .select(cell_under(column).alias(column))
+        .select(cell_under(column, null_tokens).alias(column))
     )
     values.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
     return spark.read.schema(values.schema).options(**CSV_OPTIONS).csv(dataset).toDF(column.lower())
@@ -197,13 +204,21 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
         .checkpoint()
     )
 
-    on = ["filter_column", "filter_value"]
+    # Only the cells of columns that some list tests become rows.
+    tested = entries.select("filter_column").distinct().take(MAX_COLUMNS + 1)
+    if len(tested) > MAX_COLUMNS:
+        raise ValueError(f"The saved filters test more than {MAX_COLUMNS} different columns.")
+    names = F.lit([row.filter_column for row in tested]).cast("array<string>")
     cells = (
         records.where(F.col("status") == "read")
         .withColumn("ein", cell_under(KEY_HEADER))
-        .where(F.col("ein").isNotNull())
-        .select("file_name", "line_no", "ein", F.inline(F.arrays_zip("header", "cells")).alias(*on))
+        .withColumn("filter_column", F.explode(names))
+        .withColumn("filter_value", cell_under(F.col("filter_column")))
+        .select("file_name", "line_no", "ein", "filter_column", "filter_value")
+        .dropna()
     )
+
+    on = ["filter_column", "filter_value"]
     if fits_broadcast(entries):
         matches = cells.join(F.broadcast(entries), on)
     else:

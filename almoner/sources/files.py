@@ -38,6 +38,7 @@ HIDDEN_BLOCK_BYTES = 32 * 1024 * 1024
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -142,10 +143,12 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
     return CsvScan(files.drop("header_line_no"), records)
 
 
-def cell_under(header_name: str) -> Column:
-    """A record's untrimmed cell under ``header_name``; null if it is empty or missing."""
-    position = F.array_position("header", header_name).cast("int")
-    return F.nullif(F.get("cells", position - 1), F.lit(""))
+def cell_under(header_name: str | Column, null_tokens: Collection[str] = ()) -> Column:
+    """A record's untrimmed cell under ``header_name``; null if missing, empty or a null token."""
+    cell = F.get("cells", F.array_position("header", header_name).cast("int") - 1)
+    for token in ("", *null_tokens):
+        cell = F.nullif(cell, F.lit(token))
+    return cell
 
 
 def split_cells(line: Column) -> Column:

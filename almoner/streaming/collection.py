@@ -129,6 +129,8 @@ def ingest_profiles_stream(
     The table is the only state: stored keys are never refreshed and failed ones stay open. Returns
     the added rows, each with the ``seq`` that the log ``stored_captures`` has for it.
     """
+    if output_dir and not table:
+        raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     output_dir = output_dir or new_work_dir(spark, "ingest-stream")
     ensure_checkpoint_dir(spark)
@@ -185,6 +187,8 @@ def upsert_stream(
     a key. A write without a key is stored once. The table gains the column ``source_seq``, which
     names the write behind a row. Returns the keyed rows.
     """
+    if output_dir and not table:
+        raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "upsert-stream")
     create_table(spark, table, PROFILE_COLUMNS)

@@ -127,34 +127,35 @@ def rating_alert_stream(
             .checkpoint()
         )
         # Two copies of the last ratings take turns, so a repeated batch finds its input unchanged.
+        known = ratings.where(F.lit(False))
         if batch_id > 0:
             known = spark.read.parquet(f"{output_dir}/last_ratings/{(batch_id - 1) % 2}")
-            salted = ratings.withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
-            progress = known.select("url", F.col("seq").alias("last_seq"))
-            copies = salted.select("url", "salt").distinct().join(progress, "url")
-            # A capture that is no newer than the last one of its url is a repeated delivery.
-            ratings = (
-                salted.join(copies, ["url", "salt"], "left")
-                .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-                .select(*known.columns)
-                .unionByName(known)
-            )
 
-        is_high, was_high = F.col("rating") > threshold, F.col("previous.rating") > threshold
+        salted = ratings.withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
+        last = known.select("url", F.struct("seq", "rating").alias("last"))
+        copies = salted.select("url", "salt").distinct().join(last, "url")
+        # A capture that is no newer than the last one of its url is a repeated delivery.
+        fresh = salted.join(copies, ["url", "salt"], "left").where(
+            F.col("last").isNull() | (F.col("seq") > F.col("last.seq"))
+        )
+
+        old_rating = F.coalesce("previous.rating", "last.rating")
+        is_high = F.col("rating") > threshold
         (
-            with_neighbours(ratings, "url", ["seq"], ["rating"])
-            .where(is_high != was_high)
+            with_neighbours(fresh, "url", ["seq"], ["rating"])
+            .where(is_high != (old_rating > threshold))
             .select(
                 "seq",
                 "url",
-                F.col("previous.rating").alias("old_rating"),
+                old_rating.alias("old_rating"),
                 F.col("rating").alias("new_rating"),
                 F.when(is_high, "up").otherwise("down").alias("direction"),
             )
             .write.parquet(f"{output_dir}/alerts/batch={batch_id}", mode="overwrite")
         )
         (
-            ratings.groupBy("url")
+            ratings.unionByName(known)
+            .groupBy("url")
             .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"))
             .write.parquet(f"{output_dir}/last_ratings/{batch_id % 2}", mode="overwrite")
         )

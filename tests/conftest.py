@@ -31,7 +31,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # No result may depend on the time zone, so the tests use one with daylight saving time.
         .config("spark.sql.session.timeZone", "America/Detroit")
+        # Call-site tracking and the optimizing compiler only slow down jobs as small as these.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        )
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -235,3 +235,9 @@ def test_with_an_interval_a_stream_keeps_running(spark, arrivals, output_dir):
 )
 def test_a_stream_may_start_before_anything_has_arrived(spark, arrivals, job):
     assert job(spark, str(arrivals)).collect() == []
+
+
+@pytest.mark.parametrize("job", [collection.ingest_profiles_stream, collection.upsert_stream])
+def test_progress_is_not_kept_for_a_trial_table(spark, odd_dir, output_dir, job):
+    with pytest.raises(ValueError, match="table that lasts"):
+        job(spark, odd_dir, output_dir=output_dir)
