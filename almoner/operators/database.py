@@ -86,23 +86,29 @@ def count_tables(spark: SparkSession, database: str) -> DataFrame:
 
 
 def export_database(spark: SparkSession, database: str, output_dir: str) -> DataFrame:
-    """Export every table of ``database`` as JSON Lines, to ``json/<name>`` in ``output_dir``.
+    """Export every table of ``database`` as JSON Lines to ``json_export/<name>`` in ``output_dir``.
 
-    Each row is one UTF-8 object with every column as a member, nulls included. A rerun replaces
-    the datasets. Returns ``json_manifest``, which is written last and has the ``table_name``,
-    ``path`` and ``schema`` of exactly the tables that make up this export, empty ones included.
+    Each row is one UTF-8 object with every column as a member, nulls included, and an empty table
+    gives an empty dataset. Returns the manifest that lies in ``json_export`` itself, with the
+    ``table_name``, ``path`` and ``schema`` of each dataset.
     """
-    entries = []
-    for table in spark.catalog.listTables(database):
-        if table.tableType in ("MANAGED", "EXTERNAL"):
-            rows = spark.table(f"{database}.{table.name}")
-            path = f"{output_dir}/json/{table.name}"
-            rows.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
-            entries.append({"table_name": table.name, "path": path, "schema": rows.schema.toDDL()})
-
+    export = f"{output_dir}/json_export"
+    tables = {
+        table.name: spark.table(f"{database}.{table.name}")
+        for table in spark.catalog.listTables(database)
+        if table.tableType in ("MANAGED", "EXTERNAL")
+    }
+    entries = [
+        {"table_name": name, "path": f"{export}/{name}", "schema": rows.schema.toDDL()}
+        for name, rows in tables.items()
+    ]
     columns = pa.schema([(column, pa.string()) for column in ("table_name", "path", "schema")])
     manifest = spark.createDataFrame(pa.Table.from_pylist(entries, columns))
-    manifest.write.json(f"{output_dir}/json_manifest", mode="overwrite")
+
+    # The manifest replaces the whole of an earlier export, so no dropped table lingers in it.
+    manifest.write.json(export, mode="overwrite")
+    for name, rows in tables.items():
+        rows.write.json(f"{export}/{name}", encoding="UTF-8", ignoreNullFields=False)
     return manifest
 
 

@@ -139,11 +139,13 @@ def link_keyless_rows(spark: SparkSession, data_dir: str, max_distance: int = 2)
             _reduced_name(F.col("name")).alias("listed_name"),
         )
         .where(F.col("listed_name") != "")
+        .distinct()
+        .withColumn("salt", F.pmod(F.hash("listed_name"), N_SALTS))
+        .checkpoint()
     )
 
     # Many keys may share one name, so they are counted before the matching. A key with several
     # names in one ZIP code must still count once, and therefore stays a group of its own.
-    listings = listings.withColumn("salt", F.pmod(F.hash("listed_name"), N_SALTS)).distinct()
     n_names = (
         listings.groupBy("zip", "ein", "salt")
         .agg(F.count("*").alias("n_names"))
@@ -249,7 +251,8 @@ def similar_names(wanted: DataFrame, listed: DataFrame, max_distance: int) -> Da
         entries = entries.distinct()
 
     candidates = settled.where(~is_wanted).withColumnRenamed("name", "listed_name")
-    distance = F.levenshtein("name", "listed_name", max_distance)
+    # Beyond the limit this is -1. As a generated column it is not computed again for the filter.
+    distance = F.explode(F.array(F.levenshtein("name", "listed_name", max_distance)))
     return (
         settled.where(is_wanted)
         .join(candidates, ["block", "zip"])
@@ -271,5 +274,4 @@ def _repaired_key(raw_key: Column) -> Column:
 
 def _reduced_name(name: Column) -> Column:
     """The ASCII letters, in upper case, and digits of a name."""
-    kept = F.regexp_replace(name, "[^A-Za-z0-9]+", "")
-    return F.translate(kept, string.ascii_lowercase, string.ascii_uppercase)
+    return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))

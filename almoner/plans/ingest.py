@@ -43,6 +43,9 @@ from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 FAILURES = ("no_page", "parse_error", "no_name")
 OUTCOMES = ("already_stored", *FAILURES, "stored")
 
+# The size, in 64-bit words, of the filter that stands in for keys too many to broadcast.
+KEY_FILTER_WORDS = 2**19
+
 
 def ingest(
     spark: SparkSession,
@@ -161,9 +164,9 @@ def decide_keys(
 def parse_captures_of(keys: DataFrame, captures: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """``ein``, ``seq``, profile fields and ``verdict`` of the captures of the pages of ``keys``.
 
-    An unusable capture has the verdict ``no_page``. No join shuffles the HTML. If the keys are few
-    enough to broadcast, only their pages are parsed. Otherwise the pages of all keys are parsed
-    and returned, and the caller drops the others once it has reduced them to a row per key.
+    An unusable capture has the verdict ``no_page``. No join shuffles the HTML. Keys that are too
+    many to broadcast are hashed into a bit filter of fixed size, which lets some pages of other
+    keys through. The caller drops those once it has reduced them to a row per key.
     """
     prefix = base_url + PAGE_PATH
     is_usable = F.coalesce((F.col("status") < 400) & (F.col("html") != ""), F.lit(False))
@@ -175,6 +178,12 @@ def parse_captures_of(keys: DataFrame, captures: DataFrame, base_url: str = BASE
     )
     if fits_broadcast(keys):
         pages = pages.join(F.broadcast(keys), "ein", "left_semi")
+    else:
+        word, bit = F.pmod(F.xxhash64("ein"), KEY_FILTER_WORDS), F.pmod(F.hash("ein"), 64)
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        key_filter = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+        may_be_wanted = (word == F.col("word")) & (F.bit_get("bits", bit) == 1)
+        pages = pages.join(F.broadcast(key_filter), may_be_wanted, "left_semi")
     verdict = F.when(F.col("is_usable"), F.col("verdict")).otherwise("no_page")
     return parse_profiles(pages).withColumn("verdict", verdict).drop("is_usable")
 

@@ -58,15 +58,18 @@ def test_the_export_keeps_nulls_text_and_empty_tables(spark, database, tmp_path)
     rows = [{"name": 'Café "😀"\n', "a b": 1.5}, {"name": "", "a b": None}] * 2
     spark.createDataFrame(rows, "name string, `a b` double").write.saveAsTable(f"{database}.things")
     create_table(spark, f"{database}.nothing", PROFILE_COLUMNS)
-    for _ in range(2):
-        manifest = jobs.export_database(spark, database, str(tmp_path))
+    create_table(spark, f"{database}.dropped", PROFILE_COLUMNS)
+    jobs.export_database(spark, database, str(tmp_path))
+    spark.sql(f"DROP TABLE {database}.dropped")
+    manifest = jobs.export_database(spark, database, str(tmp_path))
 
+    export = tmp_path / "json_export"
+    assert sorted(path.name for path in export.iterdir() if path.is_dir()) == ["nothing", "things"]
     assert sorted(row.table_name for row in manifest.collect()) == ["nothing", "things"]
-    exported = read_json_dataset(tmp_path / "json" / "things")
+    exported = read_json_dataset(export / "things")
     assert sorted(exported, key=json.dumps) == sorted(rows, key=json.dumps)
-    text = "".join(part.read_text("utf-8") for part in (tmp_path / "json").rglob("part-*.json"))
+    text = "".join(part.read_text("utf-8") for part in export.rglob("part-*.json"))
     assert "Café" in text and "😀" in text
-    assert (tmp_path / "json" / "nothing" / "_SUCCESS").exists()
 
 
 def test_standardizing_twice_changes_nothing(spark, odd_dir):
