@@ -236,7 +236,8 @@ def parse_profiles(pages: DataFrame, compat: bool = False, keep: Sequence[str] =
 
     ``compat`` reproduces four faults of older collectors. Payloads lose their backslashes instead
     of being decoded, scores lose their fraction, a blank address part prints as ``None``, and the
-    website is lost unless only a payload before the first one with a name gives it.
+    website is null if the block has one, and else comes only from the payloads before the first
+    with a name.
     """
     parsed = (
         pages.withColumn("scripts", scripts_of(F.col("html")))
@@ -439,7 +440,7 @@ def parse_elements(pages: DataFrame, elements: Mapping[str, str]) -> DataFrame:
         if css_class:
             token = re.escape(css_class)
             value = rf""""(?:[^"]*?\s)?{token}[\s"]|'(?:[^']*?\s)?{token}[\s']|{token}[\s>]"""
-            has_class = rf"(?={_up_to_attribute('class')}\s*+=\s*+(?:{value}))"
+            has_class = rf"(?={_up_to_attribute('class', stops='<>')}\s*+=\s*+(?:{value}))"
 
         # Cut what follows the opening tag at every closing tag. The element takes the first piece,
         # and one more for each element of its kind that opens in the pieces it has taken.
@@ -470,10 +471,14 @@ def _decode_entities(texts: pd.Series) -> pd.Series:
     return shortened.map(html.unescape, na_action="ignore").astype(object)
 
 
-def _up_to_attribute(name: str) -> str:
-    """A pattern for a tag's whole attributes before the first called ``name``, and that name."""
+def _up_to_attribute(name: str, stops: str = ">") -> str:
+    """A pattern for a tag's whole attributes before the first called ``name``, and that name.
+
+    It gives up at any of the characters ``stops`` outside quotes.
+    """
     wanted = rf"(?i:{name})(?![^\s=/>])"
-    other = rf"""(?!{wanted})[^\s=/<>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
+    value = rf""""[^"]*+"|'[^']*+'|[^\s{stops}]*+"""
+    other = rf"(?!{wanted})[^\s=/{stops}]++(?:\s*+=\s*+(?:{value}))?+"
     return rf"(?:[\s=/]++|{other})*+{wanted}"
 
 

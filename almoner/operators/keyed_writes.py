@@ -194,9 +194,9 @@ def replay_write_journal(
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
-    # The calls are judged by their keys alone. Only the rows that win are then fetched in full.
+    # The keys alone decide what a call does. Only the rows that win are then fetched in full.
     policies = writes.select("seq", "ein", "on_conflict")
-    events = judge_calls(stored.select("ein"), policies, removals).checkpoint()
+    events = call_effects(stored.select("ein"), policies, removals).checkpoint()
     (
         events.where(F.col("effect").isin("refused", "unknown_policy"))
         .select("seq", "ein", "on_conflict", F.col("effect").alias("error"))
@@ -238,7 +238,7 @@ def charity_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
     changes = (
-        judge_calls(stored, writes.select("seq", "on_conflict", *stored.columns), removals)
+        call_effects(stored, writes.select("seq", "on_conflict", *stored.columns), removals)
         .where(F.col("ein").isNotNull() & F.col("effect").isin("written", "removed"))
         .select("seq", "is_removal", *stored.columns)
     )
@@ -261,7 +261,7 @@ def charity_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(f"{output_dir}/charity_history")
 
 
-def judge_calls(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> DataFrame:
+def call_effects(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> DataFrame:
     """The stored rows and distinct calls as one list of events, each with its ``effect``.
 
     The effect is ``written``, ``removed``, ``refused``, ``unknown_policy`` or ``none``. Events run

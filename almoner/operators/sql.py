@@ -74,7 +74,7 @@ checked AS (
               END AS fault
     FROM records
 ),
-judged AS (
+decided AS (
     SELECT *, coalesce(fault, if(row_number() OVER rivals = 1, 'loaded', 'duplicate')) AS outcome
     FROM checked
     WINDOW rivals AS (PARTITION BY ein, fault ORDER BY n_filled DESC, file_name, line_no)
@@ -82,7 +82,7 @@ judged AS (
 SELECT file_name, line_no, ein, outcome,
        CAST(if(outcome = 'loaded', asset_amt, NULL) AS BIGINT) AS asset_amt,
        CAST(if(outcome = 'loaded', income_amt, NULL) AS BIGINT) AS income_amt
-FROM judged
+FROM decided
 """
 
 REGISTRY_COLUMN_PROFILE = f"""
@@ -154,14 +154,15 @@ SELECT {PROFILE} FROM charities
 
 INSERT_ABORT = """
 WITH calls AS (SELECT DISTINCT seq, ein FROM charity_writes),
-judged AS (
+decided AS (
     SELECT seq, ein, min(seq) OVER (PARTITION BY ein) AS lowest_seq,
            CASE WHEN ein IN (SELECT ein FROM charities) THEN 'conflict_stored'
                 WHEN ein IS NOT NULL AND lowest_seq < seq THEN 'conflict_batch'
                 ELSE 'written' END AS outcome
     FROM calls
 )
-SELECT seq, ein, outcome, if(outcome = 'conflict_batch', lowest_seq, NULL) AS first_seq FROM judged
+SELECT seq, ein, outcome, if(outcome = 'conflict_batch', lowest_seq, NULL) AS first_seq
+FROM decided
 """
 
 REMOVE_CHARITIES = f"SELECT {PROFILE} FROM charities ANTI JOIN charity_removals USING (ein)"

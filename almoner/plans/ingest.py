@@ -88,7 +88,8 @@ def ingest(
     outcomes = spark.read.parquet(outcomes_path)
 
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)
-    new_rows.to(stored.schema).write.insertInto(table)
+    # Further columns of the table stay null. If it lacks a profile column, the insert fails.
+    stored.limit(0).unionByName(new_rows, allowMissingColumns=True).write.insertInto(table)
     return outcomes
 
 
@@ -295,7 +296,7 @@ def ingest_saved_pages(
 
     outcomes = spark.read.parquet(outcomes_path)
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)
-    new_rows.to(stored.schema).write.insertInto(table)
+    stored.limit(0).unionByName(new_rows, allowMissingColumns=True).write.insertInto(table)
     return new_rows
 
 

@@ -41,7 +41,7 @@ from almoner.sources.files import (
 from almoner.sources.tables import create_table, replace_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# The names of one batch of registry files pass through the driver, so their number is bounded.
+# The names of one batch of registry files are collected, so their number is bounded.
 REGISTRY_FILES_PER_BATCH = 10_000
 
 QUEUE_SCHEMA = StructType().add("ein", "string").add("url", "string")
@@ -156,7 +156,8 @@ def ingest_profiles_stream(
         )
         # The log goes first, so that no stored key lacks its entry. A repeated batch may repeat it.
         new_rows.select("ein", "seq").write.parquet(log, mode="append")
-        new_rows.select(*PROFILE_COLUMNS).to(stored.schema).write.insertInto(table)
+        profiles = new_rows.drop("seq")
+        stored.limit(0).unionByName(profiles, allowMissingColumns=True).write.insertInto(table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
@@ -216,16 +217,16 @@ def upsert_stream(
         stored = changes.sparkSession.table(table)
         changes.persist()
         has_key, has_source = F.col("ein").isNotNull(), F.col("source_seq").isNotNull()
+        other_keys = stored.where(has_key).join(changes, "ein", "left_anti")
+        other_keyless_writes = stored.where(~has_key & has_source).join(
+            changes.where(~has_key), "source_seq", "left_anti"
+        )
+        written = changes.where(~F.col("is_removal")).drop("is_removal")
         merged = (
-            changes.where(~F.col("is_removal"))
-            .to(stored.schema)
-            .unionByName(stored.where(has_key).join(changes, "ein", "left_anti"))
-            .unionByName(
-                stored.where(~has_key & has_source).join(
-                    changes.where(~has_key), "source_seq", "left_anti"
-                )
-            )
-            .unionByName(stored.where(~has_key & ~has_source))
+            stored.where(~has_key & ~has_source)
+            .unionByName(other_keys)
+            .unionByName(other_keyless_writes)
+            .unionByName(written, allowMissingColumns=True)
         )
         replace_rows(table, merged)
         changes.unpersist()

@@ -14,6 +14,14 @@ def pages_frame(spark, bodies):
     return spark.createDataFrame(list(enumerate(bodies)), "number int, html string")
 
 
+def scripts_by_hand(captures):
+    return [
+        {"seq": capture["seq"], "position": position, "script_type": kind, "body": body}
+        for capture in captures
+        for position, (kind, body) in enumerate(page_model.scripts(capture["html"]))
+    ]
+
+
 @pytest.mark.parametrize(
     "job, broken",
     [
@@ -37,11 +45,7 @@ def test_compat_fields_match_the_model(spark, data_dir):
 
 
 def test_scripts_match_the_model(spark, data_dir):
-    expected = [
-        {"seq": capture["seq"], "position": position, "script_type": kind, "body": body}
-        for capture in page_model.parsed_captures(data_dir)
-        for position, (kind, body) in enumerate(page_model.scripts(capture["html"]))
-    ]
+    expected = scripts_by_hand(page_model.parsed_captures(data_dir))
     assert_rows(extraction.extract_scripts(spark, data_dir), expected)
 
 
@@ -103,8 +107,8 @@ def test_compat_reproduces_the_four_faults(spark):
     assert faulty == ("A u0026 B", 93.0, "1 Main St None, Flint  ", None)
 
 
-@pytest.mark.parametrize("compat", [False, True])
-def test_damaged_pages_match_the_model(spark, compat):
+@pytest.fixture(scope="module")
+def damaged_pages():
     # The damage is made up for the test: pieces of markup and JSON pasted over random places.
     pieces = list("\"\\{}[],:'<>= \n\t1.e-")
     pieces += ['\\"', "null", "true", "</script>", "<!--", "-->", "", "é"]
@@ -118,8 +122,20 @@ def test_damaged_pages_match_the_model(spark, compat):
         # Half of a surrogate pair has no UTF-8 form that the two sides could agree on.
         if "d83" not in body and "de0" not in body:
             bodies.append(body)
-    expected = [{"number": n, **page_model.fields(body, compat)} for n, body in enumerate(bodies)]
-    assert_rows(extraction.parse_profiles(pages_frame(spark, bodies), compat, ["block"]), expected)
+    return bodies
+
+
+@pytest.mark.parametrize("compat", [False, True])
+def test_fields_of_damaged_pages_match_the_model(spark, damaged_pages, compat):
+    profiles = extraction.parse_profiles(pages_frame(spark, damaged_pages), compat, ["block"])
+    fields = [page_model.fields(body, compat) for body in damaged_pages]
+    assert_rows(profiles, [{"number": number, **row} for number, row in enumerate(fields)])
+
+
+def test_scripts_of_damaged_pages_match_the_model(spark, damaged_pages, tmp_path):
+    captures = [{"seq": seq, "status": 200, "html": body} for seq, body in enumerate(damaged_pages)]
+    write_table(tmp_path, "page_captures", captures)
+    assert_rows(extraction.extract_scripts(spark, str(tmp_path)), scripts_by_hand(captures))
 
 
 def test_huge_and_hostile_pages_are_read_in_linear_time(spark):

@@ -40,6 +40,17 @@ def test_no_task_gets_all_rows_of_a_frequent_key(spark, as_if_large):
     assert max(row["count"] for row in per_task) < 10_000
 
 
+def test_the_slices_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
+    rows = spark.range(5000).withColumn("key", F.lit("hot"))
+    numbered = with_neighbours(rows, "key", ["id"]).select("id", "running_total")
+    expected = {number: number + 1 for number in range(5000)}
+    assert dict(numbered.collect()) == expected
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert dict(numbered.collect()) == expected
+
+
 def test_a_broadcast_is_allowed_by_measured_size(spark):
     assert fits_broadcast(spark.range(1000))
     assert fits_broadcast(spark.range(0))

@@ -10,6 +10,7 @@ import pytest
 from almoner.sources.tables import trial_table
 from almoner.streaming import collection, monitoring, sql
 from tests import page_model
+from tests.ingest_model import added_by_hand
 from tests.odd_tables import START
 from tests.support import (
     assert_matches_sql,
@@ -18,7 +19,6 @@ from tests.support import (
     read_table,
     write_table,
 )
-from tests.test_ingest import added_by_hand
 
 
 @pytest.fixture
