@@ -63,12 +63,13 @@ def unique_key(spark: SparkSession, table: str) -> str | None:
     return properties["unique_key"] or None
 
 
-def replace_rows(table: str, rows: DataFrame) -> None:
+def replace_rows(table: str, rows: DataFrame) -> str:
     """Make ``rows`` the content of ``table``. They may be computed from it and may add columns.
 
     The rows are written in full to a new folder before one catalog update switches the table to
     it. A job that stops midway leaves the old rows in place, and queries that are under way
-    finish on them. The old folder is logged and kept, so that the switch can be undone.
+    finish on them. The old folder is logged and kept, so that the switch can be undone. Returns the
+    new folder.
     """
     spark = rows.sparkSession
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
@@ -91,6 +92,7 @@ def replace_rows(table: str, rows: DataFrame) -> None:
         {"table": table, "location": location},
     )
     logger.info("%s moved from %s to %s", table, details["location"], location)
+    return location
 
 
 def trial_database(spark: SparkSession) -> str:

@@ -1 +1,4 @@
 """Structured Streaming jobs that follow files as they arrive."""
+
+# A backlog is worked off oldest file first, in batches of at most this many, each with its commit.
+FILES_PER_BATCH = 10_000

@@ -39,10 +39,11 @@ from almoner.sources.files import (
     scan_csv_lines,
 )
 from almoner.sources.tables import create_table, replace_rows, trial_table
+from almoner.streaming import FILES_PER_BATCH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# The names of one batch of registry files are collected, so their number is bounded.
-REGISTRY_FILES_PER_BATCH = 10_000
+# How many of its own versions of the table a run of `upsert_stream` keeps for queries under way.
+KEPT_VERSIONS = 3
 
 QUEUE_SCHEMA = StructType().add("ein", "string").add("url", "string")
 STORED_CAPTURE_SCHEMA = StructType().add("ein", "string").add("seq", "long")
@@ -87,6 +88,7 @@ def registry_keys_stream(
         )
 
     def queue_files(arrived: DataFrame, batch_id: int) -> None:
+        # The stream only names the files of a batch. They are read in splits like any other.
         names = {row["path"].rsplit("/", 1)[-1] for row in arrived.collect()}
         queue_lines(read_lines(arrived.sparkSession, folder, only=names), batch_id)
 
@@ -105,7 +107,7 @@ def registry_keys_stream(
         writer = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(f"{folder}/*{CSV_SUFFIX}", maxFilesPerTrigger=REGISTRY_FILES_PER_BATCH)
+            .load(f"{folder}/*{CSV_SUFFIX}", maxFilesPerTrigger=FILES_PER_BATCH)
             .select("path")
             .writeStream.foreachBatch(queue_files)
         )
@@ -162,6 +164,7 @@ def ingest_profiles_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
         spark.readStream.schema(CAPTURE_SCHEMA)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{page_captures.parquet}}")
         .writeStream.foreachBatch(store_batch)
         .trigger(**trigger)
@@ -196,10 +199,9 @@ def upsert_stream(
     if "source_seq" not in spark.table(table).columns:
         spark.sql("ALTER TABLE IDENTIFIER(:table) ADD COLUMN source_seq bigint", {"table": table})
 
-    writes = spark.readStream.schema(WRITE_SCHEMA).parquet(f"{data_dir}/{{charity_writes.parquet}}")
-    removals = spark.readStream.schema(REMOVAL_SCHEMA).parquet(
-        f"{data_dir}/{{charity_removals.parquet}}"
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    writes = reader.schema(WRITE_SCHEMA).parquet(f"{data_dir}/{{charity_writes.parquet}}")
+    removals = reader.schema(REMOVAL_SCHEMA).parquet(f"{data_dir}/{{charity_removals.parquet}}")
     calls = writes.withColumn("is_removal", F.lit(False)).unionByName(
         removals.where(F.col("ein").isNotNull()).withColumn("is_removal", F.lit(True)),
         allowMissingColumns=True,
@@ -212,6 +214,8 @@ def upsert_stream(
         .select("call.*")
     )
 
+    own_versions = []
+
     def merge_batch(changes: DataFrame, batch_id: int) -> None:
         changes.sparkSession.catalog.refreshTable(table)
         stored = changes.sparkSession.table(table)
@@ -228,9 +232,14 @@ def upsert_stream(
             .unionByName(other_keyless_writes)
             .unionByName(written, allowMissingColumns=True)
         )
-        replace_rows(table, merged)
+        own_versions.append(replace_rows(table, merged))
         changes.unpersist()
 
+        # Every batch writes the table anew. Only folders that this run made are ever removed.
+        if len(own_versions) > KEPT_VERSIONS:
+            oldest = spark._jvm.org.apache.hadoop.fs.Path(own_versions.pop(0))
+            oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
         deciding_calls.writeStream.outputMode("update")

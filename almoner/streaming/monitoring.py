@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from almoner.functions.skew import N_SALTS, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
+from almoner.streaming import FILES_PER_BATCH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The result tables. A job creates its table empty, so that it can be read before anything arrives.
@@ -60,9 +61,8 @@ def capture_health_stream(
     output_dir = output_dir or new_work_dir(spark, "health-stream")
     results = f"{output_dir}/hourly_results"
     spark.range(0).to(HOURLY_SCHEMA).write.parquet(results, mode="ignore")
-    captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
-        f"{data_dir}/{{page_captures.parquet}}"
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
 
     status = F.col("status")
     result = (
@@ -113,9 +113,8 @@ def rating_alert_stream(
     output_dir = output_dir or new_work_dir(spark, "alert-stream")
     ensure_checkpoint_dir(spark)
     spark.range(0).to(ALERT_SCHEMA).write.parquet(f"{output_dir}/alerts/batch=0", mode="ignore")
-    captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
-        f"{data_dir}/{{page_captures.parquet}}"
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
     pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
 
     def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -189,9 +188,8 @@ def fetch_burst_stream(
     ensure_checkpoint_dir(spark)
     log, bursts = f"{output_dir}/stretch_changes", f"{output_dir}/bursts"
     spark.range(0).to(BURST_SCHEMA).write.parquet(bursts, mode="ignore")
-    captures = spark.readStream.schema(CAPTURE_SCHEMA).parquet(
-        f"{data_dir}/{{page_captures.parquet}}"
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
     fetches = drop_redeliveries(captures.drop("redirect_to", "html"), redelivery_horizon)
     gap = F.lit(timedelta(minutes=gap_minutes))
     stretch = BURST_SCHEMA.names

@@ -4,6 +4,8 @@ import threading
 import time
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -180,6 +182,23 @@ def test_calls_may_arrive_in_any_order(spark, odd_dir, arrivals, output_dir, cra
     assert_rows(stored.where(stored["ein"].isNull()), keyless)
 
 
+def test_a_backlog_is_merged_in_batches_that_leave_few_versions(
+    spark, odd_dir, arrivals, monkeypatch
+):
+    write_table(arrivals, "charities", read_table(odd_dir, "charities"))
+    for part in range(4):
+        for name in ("charity_writes", "charity_removals"):
+            write_table(arrivals, name, read_table(odd_dir, name)[part::4], part)
+    monkeypatch.setattr(collection, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(collection, "KEPT_VERSIONS", 2)
+
+    table = trial_table(spark, f"{arrivals}/charities.parquet")
+    keyed = collection.upsert_stream(spark, str(arrivals), table)
+    assert_matches_sql(keyed, sql.UPSERTED_PROFILES, arrivals)
+    database_dir = urlparse(spark.catalog.getDatabase(table.split(".")[0]).locationUri).path
+    assert len(list(Path(database_dir).iterdir())) == 2
+
+
 def test_arriving_csv_files_queue_each_key_once(
     spark, odd_dir, arrivals, output_dir, crash_and_restart
 ):
