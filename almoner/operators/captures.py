@@ -256,6 +256,62 @@ def payload_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_outages(
+    spark: SparkSession, data_dir: str, min_share: float = 0.5, min_failures: int = 3
+) -> DataFrame:
+    """The spells in which the site was down or throttling, and how much is still missing from each.
+
+    A fetch counts as failed if it got no response, status 429 or a server error. An outage is a run
+    of clock hours that each have ``min_failures`` such fetches, making up ``min_share`` of all.
+    ``n_urls_left`` counts the urls whose newest capture is still a failure from that outage.
+    """
+    captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    status, failed = F.col("status"), F.col("failed")
+    fetches = captures.select(
+        "seq",
+        "url",
+        "fetched_at",
+        (24 * F.unix_date(F.to_date("fetched_at")) + F.hour("fetched_at")).alias("hour"),
+        (status.isNull() | (status == 429) | (status >= 500)).alias("failed"),
+    )
+
+    n_failed = F.col("n_failed")
+    bad_hours = (
+        fetches.drop("url")
+        .distinct()
+        .groupBy("hour")
+        .agg(
+            F.min(F.when(failed, F.col("fetched_at"))).alias("first_failure"),
+            F.max(F.when(failed, F.col("fetched_at"))).alias("last_failure"),
+            F.count("*").alias("n_captures"),
+            F.count_if(failed).alias("n_failed"),
+        )
+        .where((n_failed >= min_failures) & (n_failed >= min_share * F.col("n_captures")))
+    )
+    left_behind = (
+        fetches.groupBy("url")
+        .agg(F.max_by(F.when(failed, F.col("hour")), "seq").alias("hour"))
+        .groupBy("hour")
+        .agg(F.count("*").alias("n_urls_left"))
+    )
+
+    # This window has at most one row per hour of the calendar, whatever the number of captures.
+    outage = F.col("hour") - F.row_number().over(Window.orderBy("hour"))
+    return (
+        bad_hours.join(left_behind, "hour", "left")
+        .withColumn("outage", outage)
+        .groupBy("outage")
+        .agg(
+            F.min("first_failure").alias("started_at"),
+            F.max("last_failure").alias("ended_at"),
+            F.sum("n_captures").alias("n_captures"),
+            F.sum("n_failed").alias("n_failed"),
+            F.coalesce(F.sum("n_urls_left"), F.lit(0)).alias("n_urls_left"),
+        )
+        .drop("outage")
+    )
+
+
 def approx_distinct_urls(spark: SparkSession, data_dir: str, lg_buckets: int = 14) -> DataFrame:
     """Estimate how many different urls were fetched in each week, and up to its end.
 

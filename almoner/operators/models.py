@@ -20,7 +20,7 @@ from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
     Normalizer,
-    StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -48,7 +48,8 @@ def predict_causes(
 
     The ``label`` is the first of the profile's causes. Naive Bayes over hashed words learns in a
     single pass, and its size does not depend on the vocabulary. Its complement form keeps the
-    common causes from crowding out the rare ones.
+    common causes from crowding out the rare ones. Should hand edits have left more than
+    `MAX_CAUSES` different labels, the rarest are not learnt; their rows are still scored.
     """
     output_dir = output_dir or new_work_dir(spark, "causes")
     ensure_checkpoint_dir(spark)
@@ -64,23 +65,22 @@ def predict_causes(
         .select("ein", "label", _split().alias("split"), terms.alias("terms"))
     )
     training = examples.where(F.col("split") == "train")
-    n_causes = training.select("label").distinct().count()
-    if n_causes > MAX_CAUSES:
-        raise ValueError(f"{n_causes} different causes are more than a model can hold.")
+    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in by_frequency.take(MAX_CAUSES)]
 
     if not train:
         model = PipelineModel.load(f"{output_dir}/cause_model")
-    elif n_causes == 0:
+    elif not labels:
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return examples.drop("terms").withColumns(unknown)
     else:
-        causes = StringIndexer(inputCol="label", outputCol="cause").fit(training)
+        causes = StringIndexerModel.from_labels(labels, "label", "cause", handleInvalid="skip")
         stages = [
             HashingTF(
                 inputCol="terms", outputCol="features", numFeatures=N_WORD_FEATURES, binary=True
             ),
             NaiveBayes(labelCol="cause", modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=causes.labels),
+            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
         ]
         model = Pipeline(stages=stages).fit(causes.transform(training))
         model.write().overwrite().save(f"{output_dir}/cause_model")

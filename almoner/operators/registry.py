@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
 from almoner.schemas import HOME_STATES, KEY_HEADER, KEY_PATTERN
 from almoner.sources.files import CSV_OPTIONS, cell_under, read_registry
+from almoner.sources.tables import trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The registry's columns, and the header under which its files carry each.
@@ -288,6 +289,43 @@ def registry_validated_load(
     ).unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
 
 
+def extend_registry_master(
+    spark: SparkSession, folder: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the master table up to the release, by appending a row for each new or changed key.
+
+    The release is loaded by `registry_validated_load`. Its files differ in their columns, so a
+    value that it lacks is carried over from the key's last row. The new rows take the next
+    ``row_id`` values in key order. Works on a trial copy of the folder's ``registry_master`` unless
+    it is given a ``table``. Returns the appended rows; a second run has none.
+    """
+    snapshot = f"{folder}/registry_master.parquet"
+    table = table or trial_table(spark, snapshot, key="row_id", for_append=True)
+    output_dir = output_dir or new_work_dir(spark, "registry")
+    registry_validated_load(spark, folder, output_dir)
+    loaded = spark.read.parquet(f"{output_dir}/registry_loaded")
+    master = spark.table(table)
+
+    facts = [column for column in master.columns if column not in ("row_id", "ein")]
+    last_rows = master.groupBy("ein").agg(F.max_by(F.struct(*facts), "row_id").alias("last"))
+    changed = (
+        loaded.select("ein", *facts)
+        .join(last_rows, "ein", "left")
+        .withColumns({fact: F.coalesce(fact, f"last.{fact}") for fact in facts})
+        .where(~F.struct(*facts).eqNullSafe(F.col("last")))
+        .drop("last")
+    )
+
+    last_row_id = master.agg(F.max("row_id")).first()[0] or 0
+    new_rows = (
+        with_neighbours(changed.withColumn("after", F.lit(last_row_id)), "after", ["ein"])
+        .withColumn("row_id", F.col("after") + F.col("running_total"))
+        .select(*master.columns)
+    )
+    new_rows.write.insertInto(table)
+    return spark.table(table).where(F.col("row_id") > last_row_id)
+
+
 def registry_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Show which columns the readable files have, and how full and how varied each one is."""
     files, records = read_registry(spark, folder)

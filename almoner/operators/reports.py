@@ -12,8 +12,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import with_neighbours
-from almoner.schemas import BASE_URL, HIGH_RATING, NO_GROUP, PAGE_PATH
+from almoner.functions.skew import N_SALTS, with_neighbours
+from almoner.schemas import BASE_URL, HIGH_RATING, KEY_PATTERN, NO_GROUP, PAGE_PATH
 from almoner.sources.files import read_key_file
 from almoner.workspace import ensure_checkpoint_dir
 
@@ -21,6 +21,8 @@ from almoner.workspace import ensure_checkpoint_dir
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+ZIP_AT_END = r" [0-9]{5}(-[0-9]{4})?\z"
+
 
 def state_coverage(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """Per state, how many registered keys are listed, fetched, stored and highly rated."""
@@ -144,6 +146,74 @@ def top_rated_by_state_cause(spark: SparkSession, data_dir: str, n_places: int =
     )
 
 
+def peer_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every rated organization among its peers, since large ones rate higher throughout.
+
+    Peers share the ``sector`` and the ``income_digits``, which is 0 without a positive income.
+    ``percentile`` is the exact share of them that rate lower, with ties counting half.
+    """
+    ensure_checkpoint_dir(spark)
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+
+    income = F.col("income_amt")
+    peer_group = F.struct(
+        F.coalesce(F.regexp_substr("ntee_cd", F.lit(r"\A[A-Z]")), F.lit("unknown")).alias("sector"),
+        F.when(income > 0, F.length(income.cast("string"))).otherwise(0).alias("income_digits"),
+    )
+    entries = master.groupBy("ein").agg(F.max_by(peer_group, "row_id").alias("peers"))
+    rated = (
+        charities.where(F.col("rating").between(0, 100))
+        .join(entries, "ein")
+        .select("ein", "peers", "rating", F.pmod(F.hash("ein"), N_SALTS).alias("salt"))
+        .checkpoint()
+    )
+
+    # Many peers may have the same rating, so the counts are kept per salt and joined back by it.
+    counts = rated.groupBy("peers", "rating", "salt").agg(F.count("*").alias("n"))
+    tied = Window.partitionBy("peers", "rating")
+    place = F.max("running_total").over(tied) - F.sum("n").over(tied) / 2
+    standings = with_neighbours(counts, "peers", ["rating", "salt"], weight=F.col("n")).withColumns(
+        {"n_peers": F.col("key_total"), "percentile": place / F.col("key_total")}
+    )
+    return rated.join(standings, ["peers", "rating", "salt"]).select(
+        "ein", "peers.*", "rating", "n_peers", "percentile"
+    )
+
+
+def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored profiles that have each known ``fault``, with the lowest key as an example.
+
+    Only the key and the name are required. Any other field is at fault if it has a value that
+    cannot be right.
+    """
+    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+
+    ein, phone, website = F.col("ein"), F.col("phone"), F.col("website")
+    digits = F.regexp_replace(phone, "[^0-9]+", "")
+    causes = F.split("categories", ", ")
+    faults = {
+        "no_key": ein.isNull() | (ein == ""),
+        "malformed_key": (ein != "") & ~ein.rlike(KEY_PATTERN),
+        "no_name": F.col("name").isNull() | (F.trim("name") == ""),
+        "rating_out_of_range": ~F.col("rating").between(0, 100),
+        "repeated_cause": F.array_size(causes) > F.array_size(F.array_distinct(causes)),
+        "unusable_phone": (phone != "") & ((F.length(digits) != 10) | ~digits.rlike("[1-9]")),
+        "unusable_website": (website != "") & ~website.contains("."),
+        "address_without_zip": (F.col("address") != "") & ~F.col("address").rlike(ZIP_AT_END),
+    }
+    findings = [
+        F.struct(
+            F.lit(fault).alias("fault"),
+            F.count_if(is_faulty).alias("n_profiles"),
+            F.try_divide(F.count_if(is_faulty), F.count("*")).alias("share"),
+            F.min(F.when(is_faulty, ein)).alias("example_ein"),
+        )
+        for fault, is_faulty in faults.items()
+    ]
+    return charities.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def mission_search(
     spark: SparkSession, data_dir: str, search: str = "tutoring mentor children"
 ) -> DataFrame:

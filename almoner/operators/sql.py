@@ -85,6 +85,31 @@ SELECT file_name, line_no, ein, outcome,
 FROM decided
 """
 
+EXTEND_REGISTRY_MASTER = f"""
+WITH {REGISTRY_RECORDS}, {REGISTRY_ENTRIES},
+loaded AS (SELECT * FROM ({REGISTRY_VALIDATED_LOAD}) WHERE outcome = 'loaded'),
+changed AS (
+    SELECT line.ein, coalesce(line.name, entry.name) AS name,
+           coalesce(line.street, entry.street) AS street, coalesce(line.city, entry.city) AS city,
+           coalesce(line.state, entry.state) AS state, coalesce(line.zip, entry.zip) AS zip,
+           coalesce(nullif(cells[list_position(header, 'GROUP')], ''), group_no) AS group_no,
+           coalesce(nullif(cells[list_position(header, 'SUBSECTION')], ''), subsection)
+               AS subsection,
+           coalesce(nullif(cells[list_position(header, 'RULING')], ''), ruling) AS ruling,
+           coalesce(nullif(cells[list_position(header, 'NTEE_CD')], ''), ntee_cd) AS ntee_cd,
+           coalesce(loaded.asset_amt, entry.asset_amt) AS asset_amt,
+           coalesce(loaded.income_amt, entry.income_amt) AS income_amt
+    FROM records AS line
+    JOIN loaded USING (file_name, line_no)
+    LEFT JOIN entries AS entry ON entry.ein = line.ein
+    EXCEPT
+    SELECT * EXCLUDE (row_id) FROM entries
+)
+SELECT (SELECT coalesce(max(row_id), 0) FROM registry_master)
+       + row_number() OVER (ORDER BY ein) AS row_id, *
+FROM changed
+"""
+
 REGISTRY_COLUMN_PROFILE = f"""
 WITH {REGISTRY_RECORDS},
 named_cells AS (
@@ -289,6 +314,27 @@ FROM numbered
 GROUP BY url, html, stretch
 """
 
+FETCH_OUTAGES = """
+WITH fetches AS (
+    SELECT DISTINCT seq, fetched_at, coalesce(status = 429 OR status >= 500, true) AS failed,
+           seq = max(seq) OVER (PARTITION BY url) AS is_newest
+    FROM page_captures
+),
+bad_hours AS (
+    SELECT date_trunc('hour', fetched_at) AS hour_start FROM fetches GROUP BY hour_start
+    HAVING count(*) FILTER (failed) >= greatest(3, count(*) / 2)
+),
+outage_hours AS (
+    SELECT hour_start, hour_start - to_hours(row_number() OVER (ORDER BY hour_start)) AS outage
+    FROM bad_hours
+)
+SELECT min(fetched_at) FILTER (failed) AS started_at, max(fetched_at) FILTER (failed) AS ended_at,
+       count(*) AS n_captures, count(*) FILTER (failed) AS n_failed,
+       count(*) FILTER (failed AND is_newest) AS n_urls_left
+FROM fetches JOIN outage_hours ON date_trunc('hour', fetched_at) = hour_start
+GROUP BY outage
+"""
+
 # Reconciliation
 
 # The nine digits behind the column `raw_key`, or null.
@@ -422,6 +468,42 @@ WINDOW ranking AS (PARTITION BY state, cause ORDER BY rating DESC, ein)
 QUALIFY place <= 5
 """
 
+PEER_RATING_PERCENTILES = f"""
+WITH {REGISTRY_ENTRIES},
+rated AS (
+    SELECT ein, if(regexp_matches(ntee_cd, '^[A-Z]'), ntee_cd[1], 'unknown') AS sector,
+           CAST(if(income_amt > 0, length(income_amt::VARCHAR), 0) AS INTEGER) AS income_digits,
+           rating
+    FROM charities JOIN entries USING (ein)
+    WHERE rating BETWEEN 0 AND 100
+)
+SELECT own.ein, sector, income_digits, own.rating, count(*) AS n_peers,
+       avg(sign(own.rating - peer.rating) + 1) / 2 AS percentile
+FROM rated AS own JOIN rated AS peer USING (sector, income_digits)
+GROUP BY ALL
+"""
+
+PROFILE_QUALITY_REPORT = """
+WITH tested AS (
+    SELECT ein,
+           coalesce(ein, '') = '' AS no_key,
+           NOT regexp_full_match(ein, '|[0-9]{9}') AS malformed_key,
+           regexp_full_match(coalesce(name, ''), ' *') AS no_name,
+           rating NOT BETWEEN 0 AND 100 AS rating_out_of_range,
+           len(string_split(categories, ', ')) > list_unique(string_split(categories, ', '))
+               AS repeated_cause,
+           phone <> '' AND NOT (regexp_full_match(phone, '[^0-9]*([0-9][^0-9]*){10}')
+                                AND regexp_matches(phone, '[1-9]')) AS unusable_phone,
+           regexp_full_match(website, '[^.]+') AS unusable_website,
+           NOT regexp_matches(address, '^$| [0-9]{5}(-[0-9]{4})?$') AS address_without_zip
+    FROM charities
+)
+SELECT fault, count(*) FILTER (is_faulty) AS n_profiles, n_profiles / count(*) AS share,
+       min(ein) FILTER (is_faulty) AS example_ein
+FROM tested UNPIVOT INCLUDE NULLS (is_faulty FOR fault IN (COLUMNS(* EXCLUDE (ein))))
+GROUP BY fault
+"""
+
 MISSION_SEARCH = """
 WITH words AS (
     SELECT ein, name, lower(unnest(regexp_extract_all(mission, '[A-Za-z]+'))) AS word

@@ -43,6 +43,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
+    "multiLine": True,
 }
 
 # A cell that opens with a quote ends at its closing quote, inner quotes doubled.

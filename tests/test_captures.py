@@ -49,6 +49,7 @@ def crowded_dir(tmp_path_factory):
     [
         (captures.archive_pages, sql.ARCHIVE_PAGES),
         (captures.compact_page_archive, sql.COMPACT_PAGE_ARCHIVE),
+        (captures.fetch_outages, sql.FETCH_OUTAGES),
     ],
 )
 def test_job_matches_sql(spark, data_dir, job, statement):

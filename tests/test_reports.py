@@ -28,6 +28,8 @@ def long_tail_dir(tmp_path_factory):
         (reports.registry_group_summary, sql.REGISTRY_GROUP_SUMMARY),
         (reports.cause_rating_summary, sql.CAUSE_RATING_SUMMARY),
         (reports.top_rated_by_state_cause, sql.TOP_RATED_BY_STATE_CAUSE),
+        (reports.peer_rating_percentiles, sql.PEER_RATING_PERCENTILES),
+        (reports.profile_quality_report, sql.PROFILE_QUALITY_REPORT),
         (reports.mission_search, sql.MISSION_SEARCH),
     ],
 )
