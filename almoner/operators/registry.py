@@ -193,7 +193,8 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
 
     A line matches a list if any of the list's ``(filter_column, filter_value)`` entries equals one
     of its cells exactly. A list with a match gets the CSV dataset ``key_lists/list_name=<name>``.
-    Returns the keys of each list with their numbers of matching lines.
+    A name that a folder cannot have is simplified there, and a digest keeps it distinct. Returns
+    the keys of each list with their numbers of matching lines.
     """
     output_dir = output_dir or new_work_dir(spark, "registry")
     ensure_checkpoint_dir(spark)
@@ -232,8 +233,12 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
         .agg(F.count_distinct("file_name", "line_no").alias("n_rows"))
         .checkpoint()
     )
+
+    name = F.col("list_name")
+    simplified = F.regexp_replace(F.substring(name, 1, 100), r"[^\w-]", "_")
+    folder_name = F.concat_ws(".", simplified, F.when(simplified != name, F.md5(name)))
     (
-        keys.select("list_name", F.col("ein").alias(KEY_HEADER))
+        keys.select(folder_name.alias("list_name"), F.col("ein").alias(KEY_HEADER))
         .write.partitionBy("list_name")
         .options(**CSV_OPTIONS, partitionOverwriteMode="static")
         .csv(f"{output_dir}/key_lists", mode="overwrite")

@@ -61,7 +61,8 @@ def registry_keys_stream(
     """Append each new key of ``states`` to ``key_queue`` once, as registry files arrive whole.
 
     Keys that are stored already are not queued. Files that are unreadable or lack a column are
-    reported in ``skipped_files``. Returns the queue, with the address of each key's page.
+    reported in ``skipped_files``. A stream never sees names that start with an underscore or a
+    dot, so such files are read at every start. Returns the queue, with each key's page address.
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "key-stream")
@@ -100,7 +101,6 @@ def registry_keys_stream(
             .writeStream.foreachBatch(queue_lines)
         )
     else:
-        # A stream never sees hidden files, so they are swept up at every start.
         hidden = [name for name in present if name.startswith(HIDDEN_PREFIXES)]
         if any(name.endswith(CSV_SUFFIX) for name in hidden):
             queue_lines(read_lines(spark, folder, only=hidden), "hidden")
@@ -148,7 +148,7 @@ def ingest_profiles_stream(
         listed = keys.select("ein").dropna().distinct()
         pending = listed.join(stored, "ein", "left_anti").checkpoint()
         new_rows = (
-            parse_captures_of(pending, captures.where(F.col("status") < 400), base_url)
+            parse_captures_of(pending, captures, base_url)
             .where(F.col("verdict") == "valid")
             .groupBy("ein")
             .agg(F.min_by(F.struct("seq", *PROFILE_FIELDS), "seq").alias("first"))
@@ -166,6 +166,8 @@ def ingest_profiles_stream(
         spark.readStream.schema(CAPTURE_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{page_captures.parquet}}")
+        .where(F.col("status") < 400)
+        .select("seq", "url", "status", "html")
         .writeStream.foreachBatch(store_batch)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output_dir}/ingest_progress")

@@ -284,6 +284,7 @@ def write_odd_tables(folder):
         ("home", "STATE", "GA"),
         ("../either", "STATE", "MI"),
         ("../either", "NAME", "Beta"),
+        ("\0é" * 200, "STATE", "NY"),
         ("blank", "STATE", ""),
         ("blank", "STATE", None),
         ("absent", "COUNTY", "MI"),
