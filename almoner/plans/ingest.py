@@ -81,6 +81,7 @@ def ingest(
         return decide_keys(keys, captures, None, base_url)
 
     create_table(spark, table, PROFILE_COLUMNS)
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
     # The outcomes depend on the table, so they are written out before it changes.
     outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/key_outcomes"
@@ -106,8 +107,9 @@ def ingest_in_batches(
 ) -> Iterator[DataFrame]:
     """Run `ingest` over ``n_batches`` key ranges, yielding the outcomes after each commit.
 
-    A long run that is stopped then loses one batch of work at most. Every page is still parsed
-    only once, and on an archive that is sorted by url each batch also reads only its own part.
+    A batch runs when the caller asks for its outcomes, and a run that is stopped loses one batch of
+    work at most. Every page is still parsed only once, and on an archive that is sorted by url each
+    batch also reads only its own part.
     """
     output_dir = output_dir or new_work_dir(spark, "ingest")
     cuts = [f"{batch * 10**9 // n_batches:09d}" for batch in range(1, n_batches)]
@@ -138,8 +140,8 @@ def decide_keys(
     if stored is None:
         listed = listed.withColumn("is_stored", F.lit(False))
     else:
-        stored_keys = stored.select("ein", F.lit(True).alias("is_stored"))
-        listed = listed.join(stored_keys, "ein", "left").fillna({"is_stored": False})
+        known = stored.select("ein", F.lit(True).alias("is_stored"))
+        listed = listed.join(known, "ein", "left").fillna({"is_stored": False})
     listed = listed.checkpoint()
 
     is_valid = F.col("verdict") == "valid"
@@ -283,6 +285,7 @@ def ingest_saved_pages(
     table = table or trial_table(spark, f"{folder}/charities.parquet", for_append=True)
     outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/saved_page_outcomes"
     create_table(spark, table, PROFILE_COLUMNS)
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
 
     pages = saved_page_scan(spark, folder).join(stored, "ein", "left_anti")
@@ -311,6 +314,7 @@ def refresh_stored_profiles(
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     ensure_checkpoint_dir(spark)
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
     keyed = stored.where(F.col("ein").isNotNull())
 

@@ -2,7 +2,8 @@
 
 Parquet has no constraints and no updates. The key is a table property that the writing jobs
 honour, and a rewrite goes to a new folder that the catalog is then pointed at. One job writes to
-a table at a time.
+a table at a time. It refreshes the table first, because a session remembers the files that it last
+saw and would miss what another session has written since.
 """
 
 import json

@@ -127,6 +127,18 @@ def test_one_key_or_many_can_be_deleted(spark, table, keys, left):
     assert [name for name, _ in names_and_ratings(spark, table)] == left
 
 
+def test_rewrites_keep_rows_that_another_session_has_added(spark, table, calls):
+    other = spark.newSession()
+    other.createDataFrame([("08", "X", 1.0)]).write.insertInto(table)
+    keyed_writes.delete_keys(spark, table, "02")
+    assert ("X", 1.0) in names_and_ratings(spark, table)
+
+    other.catalog.refreshTable(table)
+    other.createDataFrame([("09", "Y", 2.0)]).write.insertInto(table)
+    keyed_writes.write_rows(calls, table)
+    assert ("Y", 2.0) in names_and_ratings(spark, table)
+
+
 def test_the_lifecycle_leaves_exactly_the_rows_not_removed(spark, odd_dir, database):
     held = keyed_writes.charity_table_lifecycle(spark, odd_dir, f"{database}.charities")
     remaining = spark.table(f"{database}.charities").select("seq", "ein", "name")
