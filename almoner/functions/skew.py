@@ -12,6 +12,12 @@ from almoner.workspace import ensure_checkpoint_dir
 # to the salts that a key really has, so a high number costs rare keys nothing.
 N_SALTS = 4096
 
+# A key filter has 16 bits for each key, in pages of 64 words of 64 bits. It stops growing at
+# 128 MB, where it still turns away 98% of the unwanted rows for 100 million keys.
+FILTER_PAGE_WORDS = 64
+FILTER_PAGE_KEYS = 256
+MAX_FILTER_PAGES = 2**18
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``, by measuring them.
@@ -38,6 +44,44 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+def split_by_key_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among ``keys``, and those whose key certainly is not.
+
+    Wide rows are split where they are read, so that only the first part has to be shuffled for an
+    exact join. The test is a blocked Bloom filter, sized from the number of keys, that lets about
+    one in 200 other keys through. Pass keys that are checkpointed.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    n_pages = min(keys.count() // FILTER_PAGE_KEYS + 1, MAX_FILTER_PAGES)
+
+    def address(value: Column) -> tuple[Column, Column, Column]:
+        digest, one = F.xxhash64(value, F.lit("key filter")), F.lit(1).cast("bigint")
+        word, *bits = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(5))
+        mask = F.lit(0)
+        for bit in bits:
+            mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
+        return F.shiftrightunsigned(digest, 30) % n_pages, word, mask
+
+    page, word, mask = address(F.col(key))
+    every_word = F.sequence(F.lit(0), F.lit(FILTER_PAGE_WORDS - 1))
+    dense = F.transform(every_word, lambda n: F.coalesce(F.try_element_at("words", n), F.lit(0)))
+    pages = (
+        keys.groupBy(page.alias("page"), word.alias("word"))
+        .agg(F.bit_or(mask).alias("bits"))
+        .groupBy("page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .select("page", dense.alias("words"))
+        .checkpoint()
+    )
+
+    page, word, mask = address(rows[key].cast(keys.schema[key].dataType.simpleString()))
+    passes = (page == pages["page"]) & (F.get(pages["words"], word).bitwiseAND(mask) == mask)
+    return (
+        rows.join(F.broadcast(pages), passes, "left_semi"),
+        rows.join(F.broadcast(pages), passes, "left_anti"),
+    )
+
+
 def with_neighbours(
     rows: DataFrame,
     key: str,

@@ -206,23 +206,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of its size (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
+    flipped = F.struct(neighbour.alias("node"), node.alias("neighbour"))
+    # In a star, a node that has a lower neighbour has no other.
+    is_unsettled = (lowest < node) & (neighbour != lowest)
     while True:
-        edges = edges.where(node != neighbour).distinct().checkpoint()
-        both_ways = edges.union(edges.select("neighbour", "node"))
-
-        # In a star, a node that has a lower neighbour has no other.
-        is_unsettled = F.bool_or(neighbour < node) & (F.count("*") > 1)
-        nodes = both_ways.groupBy("node").agg(is_unsettled.alias("is_unsettled"))
-        if nodes.where(F.col("is_unsettled")).isEmpty():
-            return edges.withColumnRenamed("neighbour", "root")
+        distinct = edges.where(node != neighbour).distinct()
+        both_ways = distinct.select(F.inline(F.array(F.struct(node, neighbour), flipped)))
+        seen = with_lowest_neighbour(both_ways).where((neighbour > node) | is_unsettled)
+        seen = seen.checkpoint()
 
         # Large star: each node hands its higher neighbours to the lowest node that it knows.
-        edges = (
-            with_lowest_neighbour(both_ways)
-            .where(neighbour > node)
-            .select(neighbour.alias("node"), F.least(node, lowest).alias("neighbour"))
-            .checkpoint()
+        edges = seen.where(neighbour > node).select(
+            neighbour.alias("node"), F.least(node, lowest).alias("neighbour")
         )
+        if seen.where(is_unsettled).isEmpty():
+            return edges.withColumnRenamed("neighbour", "root")
+
         # Small star: each node hands its other lower neighbours to the lowest, and stays with that.
         moved = F.when(neighbour == lowest, node).otherwise(neighbour)
         edges = with_lowest_neighbour(edges).select(moved.alias("node"), lowest.alias("neighbour"))

@@ -5,9 +5,10 @@ import uuid
 from pathlib import Path
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -33,3 +34,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint_and_free_shuffles(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have Spark free the shuffle files behind them right away.
+
+    Otherwise those stay on the executors' disks until the driver happens to collect its garbage,
+    and a job with several large shuffles needs room for all of them at once.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A query reads the setting when it is made, so it has to be a new one.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
