@@ -161,12 +161,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def spectrum(text: str) -> np.ndarray:
-    """The sorted, distinct hashes of the character n-grams of a lower-cased text."""
+    """The sorted, distinct hashes of the character n-grams of a lower-cased text.
+
+    A lone space is left out. It would make a short text in any script resemble every language.
+    """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
     hashes, by_length = np.full(len(codes), MIXER), []
     for n in range(min(LONGEST_NGRAM, len(codes))):
         hashes = (hashes[: len(codes) - n] ^ codes[n:]) * MIXER
-        by_length.append(hashes)
+        by_length.append(hashes if n else hashes[codes != ord(" ")])
     ngrams = np.concatenate(by_length) >> np.uint32(32 - FEATURE_BITS)
     ngrams.sort()
     return ngrams[np.append(True, ngrams[1:] != ngrams[:-1])]
