@@ -1,4 +1,4 @@
-"""Fill gaps in the profiles with MLlib: main cause, rating, chance of a page and mission theme.
+"""Fill gaps in the profiles by learning: main cause, rating, chance of a page and mission theme.
 
 Each supervised job splits its rows the same way. Rows without a label are ``unlabelled``, keys
 that end in 0 or 5 are held out as ``test``, and the model learns from the remaining ``train`` rows
@@ -10,87 +10,107 @@ import math
 import string
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    FeatureHasher,
-    HashingTF,
-    IndexToString,
-    Normalizer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.skew import N_SALTS, fits_broadcast
 from almoner.schemas import BASE_URL, NO_GROUP, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 NUMERIC_FACTS = ("log_size", "log_assets", "ruling_decade", "no_income", "no_size", "no_ruling")
 CATEGORICAL_FACTS = ("sector", "subsection", "in_group")
 
-# A model has a weight for every cause and hashed word, and has to fit in each task.
-MAX_CAUSES = 1000
+# A theme's centre has a weight for every hashed word, and has to fit in each task.
 N_WORD_FEATURES = 2**14
 
 MISSIONS_PER_PARTITION = 250_000
 
 
 def predict_causes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train: bool = True,
+    table: str | None = None,
 ) -> DataFrame:
     """Predict the main cause of every keyed profile with a mission from its name and mission.
 
-    The ``label`` is the first of the profile's causes. Naive Bayes over hashed words learns in a
-    single pass, and its size does not depend on the vocabulary. Its complement form keeps the
-    common causes from crowding out the rare ones. Should hand edits have left more than
-    `MAX_CAUSES` different labels, the rarest are not learnt; their rows are still scored.
+    The ``label`` is the first of the profile's causes. Naive Bayes learns in a single pass, and its
+    complement form keeps the common causes from crowding out the rare ones (Rennie et al.,
+    "Tackling the Poor Assumptions of Naive Bayes Text Classifiers", 2003). The model is a table
+    with a row for each cause and word that occur together, so any number of causes can be learned.
     """
     output_dir = output_dir or new_work_dir(spark, "causes")
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     # A word in a name is a feature apart from the same word in a mission.
     name_words = _words(F.coalesce("name", F.lit("")))
     name_terms = F.transform(name_words, lambda word: F.concat(F.lit("name:"), word))
-    terms = F.concat(name_terms, _words(F.col("mission")))
+    terms = F.array_union(name_terms, _words(F.col("mission")))
     examples = (
         charities.where(F.col("ein").isNotNull() & (F.col("mission") != ""))
         .withColumn("label", F.nullif(F.substring_index("categories", ", ", 1), F.lit("")))
         .select("ein", "label", _split().alias("split"), terms.alias("terms"))
     )
     training = examples.where(F.col("split") == "train")
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(MAX_CAUSES)]
+    model = f"{output_dir}/cause_model"
 
-    if not train:
-        model = PipelineModel.load(f"{output_dir}/cause_model")
-    elif not labels:
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return examples.drop("terms").withColumns(unknown)
+    if train:
+        if training.isEmpty():
+            unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+            return examples.drop("terms").withColumns(unknown)
+        counts = (
+            training.select(F.col("label").alias("cause"), F.explode_outer("terms").alias("term"))
+            .groupBy("cause", "term")
+            .agg(F.count("term").alias("n"))
+            .checkpoint()
+        )
+        n_all, n_terms = counts.agg(F.sum("n"), F.count_distinct("term")).first()
+        # A term scores the negated logarithm of its smoothed share among all other causes. That is
+        # the cause's `base`, a `weight` if the cause has the term, and a part that all causes share.
+        n_elsewhere = n_all - F.sum("n") + n_terms + 1
+        causes = counts.groupBy("cause").agg(F.log(n_elsewhere).alias("base"))
+        causes.write.parquet(f"{model}/causes", mode="overwrite")
+        n_of_term = F.sum("n").over(Window.partitionBy("term")) + 1
+        # In decimal, so that sums do not depend on the order of their terms.
+        weight = F.log(n_of_term / (n_of_term - F.col("n"))).cast("decimal(8, 6)").alias("weight")
+        weights = counts.dropna().select("term", "cause", weight).join(causes, "cause")
+        weights.write.parquet(f"{model}/weights", mode="overwrite")
+
+    weights = spark.read.parquet(f"{model}/weights")
+    uses = examples.select("ein", F.size("terms").alias("n"), F.explode("terms").alias("term"))
+    if fits_broadcast(weights):
+        votes = uses.join(F.broadcast(weights), "term")
     else:
-        causes = StringIndexerModel.from_labels(labels, "label", "cause", handleInvalid="skip")
-        stages = [
-            HashingTF(
-                inputCol="terms", outputCol="features", numFeatures=N_WORD_FEATURES, binary=True
-            ),
-            NaiveBayes(labelCol="cause", modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-        ]
-        model = Pipeline(stages=stages).fit(causes.transform(training))
-        model.write().overwrite().save(f"{output_dir}/cause_model")
-
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    scored = (
-        model.transform(examples)
-        .select("ein", "label", "split", "predicted", confidence.alias("confidence"))
-        .checkpoint()
+        salted = uses.withColumn("salt", F.pmod(F.hash("ein"), N_SALTS))
+        copies = salted.select("term", "salt").distinct().join(weights, "term")
+        votes = salted.join(copies, ["term", "salt"])
+    # Of the causes that share no term with a profile, only the one with the highest base can win.
+    fallback = spark.read.parquet(f"{model}/causes").orderBy(F.desc("base"), "cause").first()
+    defaults = examples.select("ein", F.size("terms").alias("n")).withColumns(
+        {"cause": F.lit(fallback.cause), "base": F.lit(fallback.base), "weight": F.lit(0)}
     )
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("ein")))
+    predictions = (
+        votes.select(*defaults.columns)
+        .unionByName(defaults)
+        .groupBy("ein", "cause")
+        .agg((F.sum("weight") + F.max(F.col("n") * F.col("base"))).alias("score"))
+        .withColumn("odds", odds)
+        .groupBy("ein")
+        .agg(
+            F.min_by("cause", F.struct(-F.col("score"), "cause")).alias("predicted"),
+            F.round(1 / F.sum("odds"), 6).alias("confidence"),
+        )
+    )
+    scored = examples.drop("terms").join(predictions, "ein").checkpoint()
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     (
         scored.where(F.col("split") == "test")
@@ -101,7 +121,11 @@ def predict_causes(
 
 
 def predict_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train: bool = True,
+    table: str | None = None,
 ) -> DataFrame:
     """Estimate a rating for every profile that is in the registry, from its registry facts.
 
@@ -110,7 +134,7 @@ def predict_ratings(
     """
     output_dir = output_dir or new_work_dir(spark, "ratings")
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
     label = F.when(F.col("rating").between(0, 100), F.col("rating"))
@@ -203,6 +227,7 @@ def mission_themes(
     n_themes: int = 20,
     seed: int = 0,
     output_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Group the keyed profiles into themes by k-means on the TF-IDF of their missions alone.
 
@@ -211,7 +236,7 @@ def mission_themes(
     """
     output_dir = output_dir or new_work_dir(spark, "themes")
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     has_words = F.col("mission").rlike("[A-Za-z]")
     missions = charities.where(F.col("ein").isNotNull() & has_words).select(
@@ -221,23 +246,20 @@ def mission_themes(
     )
     # k-means draws its first centres partition by partition. Laying the rows out by their content
     # alone makes the grouping independent of files, row order and cluster size.
-    n_partitions = max(8, math.ceil(charities.count() / MISSIONS_PER_PARTITION))
+    n_partitions = max(8, math.ceil(missions.count() / MISSIONS_PER_PARTITION))
     missions = missions.repartition(n_partitions, "ein").sortWithinPartitions("ein").checkpoint()
 
-    # Very rare words cannot carry a theme, and very common ones are only phrasing. Both limits are
-    # shares of the missions, so the vocabulary does not grow with their number.
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=0.005, maxDF=0.15)
-    vocabulary = counter.fit(missions)
     stages = [
-        vocabulary,
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=N_WORD_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme"),
+        # The block solver fails if there are fewer distinct missions than themes.
+        KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme", solver="row"),
     ]
-    if vocabulary.vocabulary:
-        themed = Pipeline(stages=stages).fit(missions).transform(missions)
-    else:
+    if missions.isEmpty():
         themed = missions.withColumn("theme", F.lit(0))
+    else:
+        themed = Pipeline(stages=stages).fit(missions).transform(missions)
     themed = themed.select("ein", "label", "theme", "words").checkpoint()
 
     # A word is telling if many of the theme's missions have it and few others do.

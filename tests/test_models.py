@@ -1,7 +1,9 @@
 import os
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 from statistics import correlation, mean
+from string import ascii_lowercase
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests import page_model
 from tests.support import PAGE_URL, assert_rows, read_json_dataset, read_table, rows_of, write_table
 
 SUPERVISED = [models.predict_causes, models.predict_ratings, models.predict_page_yield]
+INVENTED_WORDS = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
 
 
 def scale_dir(name):
@@ -124,6 +127,23 @@ def test_themes_follow_the_causes_that_they_never_saw(spark, scale):
     assert n_agreeing >= 0.3 * sum(counts.total() for counts in labels.values())
 
 
+def test_every_one_of_many_causes_is_learned(spark, tmp_path):
+    profiles = [
+        {"ein": f"{number}{ending}", "mission": word, "categories": f"Cause {number}"}
+        for number, word in enumerate(INVENTED_WORDS[:1200])
+        for ending in (1, 5)
+    ]
+    write_table(tmp_path, "charities", profiles)
+    scored = models.predict_causes(spark, str(tmp_path)).collect()
+    assert len(scored) == 2400 and all(row.predicted == row.label for row in scored)
+
+
+def test_many_small_topics_still_give_many_themes(spark, tmp_path):
+    missions = [" ".join(INVENTED_WORDS[3 * topic : 3 * topic + 3]) for topic in range(250)] * 10
+    write_table(tmp_path, "charities", [{"ein": str(n), "mission": m} for n, m in enumerate(missions)])
+    assert len({row.theme for row in models.mission_themes(spark, str(tmp_path)).collect()}) >= 10
+
+
 @pytest.mark.parametrize("job", SUPERVISED)
 def test_a_saved_model_scores_without_any_labels(spark, sample_dir, tmp_path, job):
     trained = rows_of(job(spark, sample_dir, str(tmp_path)))
