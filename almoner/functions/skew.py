@@ -82,6 +82,17 @@ def split_by_key_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[Dat
     )
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the wide ``rows`` for each ``key``, shuffling little more than the repeated ones.
+
+    The repeated keys are found on that column alone, and all other rows stay where they are read.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key).checkpoint()
+    suspects, single = split_by_key_filter(rows, repeated, key)
+    return single.unionByName(suspects.dropDuplicates([key]))
+
+
 def with_neighbours(
     rows: DataFrame,
     key: str,

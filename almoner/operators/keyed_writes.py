@@ -13,103 +13,136 @@ on a trial copy of its ``charities`` unless they are given a ``table``.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, with_neighbours
 from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS
 from almoner.sources.tables import (
+    PARTITION,
+    append_rows,
     create_table,
+    read_partitions_of,
     replace_rows,
     trial_database,
     trial_table,
     unique_key,
 )
-from almoner.workspace import new_work_dir
+from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 logger = logging.getLogger(__name__)
 
+KNOWN_POLICY = r"(?i)\A(REPLACE|IGNORE|ABORT)\z"
 
-def write_rows(calls: DataFrame, table: str, on_conflict: str = "REPLACE") -> None:
-    """Write ``calls`` to ``table`` under ``REPLACE`` or ``IGNORE``; see `write_rows_or_abort`.
 
-    ``calls`` has ``seq`` and any of the table's columns. Those it leaves out are written as null,
-    and one that the table lacks is an error. A table without a key takes every call.
+def write_rows(
+    calls: DataFrame,
+    table: str,
+    on_conflict: str | Column = "REPLACE",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Insert ``calls`` into ``table`` under one policy, or under a column of each call's own.
+
+    ``calls`` has ``seq`` and any of the table's columns, and may have ``on_conflict``. Columns that
+    it leaves out are written as null, and any other that the table lacks is an error. In a table
+    without a key nothing conflicts. Policies are read in any case, and null means ``REPLACE``.
+
+    Returns ``seq``, the key and the ``outcome`` of each call: ``inserted``, ``replaced``,
+    ``ignored``, ``aborted`` or ``bad_policy``. ``standing`` tells whether its row is in the table
+    now, and ``first_seq`` which call brought in a key that was not stored. Aborted calls and bad
+    policies undo nothing; they are logged and written to ``call_errors`` in ``output_dir``.
     """
     spark = calls.sparkSession
-    policy = on_conflict.upper()
-    if policy not in ("REPLACE", "IGNORE"):
-        raise ValueError(f"The policy must be REPLACE or IGNORE, not {on_conflict!r}.")
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table)
-    unknown = [column for column in calls.columns if column not in ("seq", *stored.columns)]
-    if unknown:
+    ensure_checkpoint_dir(spark)
+    is_fixed = isinstance(on_conflict, str)
+    if is_fixed and on_conflict.upper() not in ("REPLACE", "IGNORE", "ABORT"):
+        raise ValueError(f"The policy must be REPLACE, IGNORE or ABORT, not {on_conflict!r}.")
+    schema = spark.table(table).drop(PARTITION).schema
+    if unknown := sorted(set(calls.columns) - {"seq", "on_conflict", *schema.names}):
         raise ValueError(f"{table} has no column named {', '.join(unknown)}.")
 
-    # A call without a key competes only with its own copies.
+    given = F.coalesce(F.lit(on_conflict), F.lit("REPLACE"))
+    values = [
+        (calls[f.name] if f.name in calls.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema
+    ]
     key_name = unique_key(spark, table)
-    key = F.col(key_name) if key_name else F.lit(None)
-    choose = F.max_by if policy == "REPLACE" else F.min_by
+    key, seq, policy = F.col("key"), F.col("seq"), F.col("policy")
+    calls = calls.select(
+        seq,
+        F.when(given.rlike(KNOWN_POLICY), F.upper(given)).alias("policy"),
+        F.struct(*values).alias("row"),
+    ).withColumn("key", F.col("row")[key_name] if key_name else F.lit(None).cast("string"))
+
+    # The last call that replaces decides its key, and without one the first. A call without a key
+    # competes only with its own copies.
+    replaces = policy == "REPLACE"
+    precedence = F.struct(replaces, F.when(replaces, seq).otherwise(F.bitwise_not(seq)))
     winners = (
-        calls.groupBy(key, F.when(key.isNull(), F.col("seq")))
-        .agg(choose(F.struct("*"), "seq").alias("call"))
-        .select("call.*")
-        .to(stored.schema)
+        calls.where(policy.isNotNull())
+        .groupBy(key, F.when(key.isNull(), seq))
+        .agg(F.max_by(F.struct(seq, "row"), precedence).alias("call"), F.max(replaces).alias("wins"))
+        .select(key, "call.*", "wins")
+    )
+    stored, partitions = read_partitions_of(table, calls.select("row.*"))
+    stored_key = stored[key_name] if key_name else F.lit(None).cast("string")
+    stored_keys = stored.select(stored_key.alias("key"), F.lit(True).alias("is_stored")).dropna()
+    # Null keys go around the joins, which would send them all to one task.
+    winners = (
+        winners.where(key.isNotNull())
+        .join(stored_keys, "key", "left")
+        .unionByName(winners.where(key.isNull()), allowMissingColumns=True)
+        .withColumn("wins", F.col("wins") | F.col("is_stored").isNull())
+        .checkpoint()
     )
-    if key_name is None:
-        winners.write.insertInto(table)
-    elif policy == "IGNORE":
-        # Null keys go around the join, which would send them all to one task.
-        unseen = winners.where(key.isNotNull()).join(stored, key_name, "left_anti")
-        winners.where(key.isNull()).unionByName(unseen).write.insertInto(table)
-    else:
-        untouched = stored.where(key.isNotNull()).join(winners, key_name, "left_anti")
-        replace_rows(table, winners.unionByName(untouched).unionByName(stored.where(key.isNull())))
 
+    written = winners.where(F.col("wins"))
+    if key_name is None or (is_fixed and on_conflict.upper() != "REPLACE"):
+        append_rows(table, written.select("row.*"))
+    else:
+        untouched = stored.where(stored_key.isNotNull()).join(
+            written.select(key.alias(key_name)).dropna(), key_name, "left_anti"
+        )
+        kept = untouched.unionByName(stored.where(stored_key.isNull())).drop(PARTITION)
+        replace_rows(table, written.select("row.*").unionByName(kept), partitions)
+
+    outcomes = call_outcomes(calls.drop("row"), winners.drop("row"))
+    if not is_fixed or on_conflict.upper() == "ABORT":
+        outcomes = outcomes.checkpoint()
+        errors = outcomes.where(F.col("outcome").isin("aborted", "bad_policy"))
+        errors_path = f"{output_dir or new_work_dir(spark, 'writes')}/call_errors"
+        errors.drop("standing").write.json(errors_path, mode="overwrite")
+        if n_refused := errors.count():
+            logger.error("%s refused %d calls, see %s", table, n_refused, errors_path)
+    return outcomes
 
-def write_rows_or_abort(calls: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``calls`` under ``ABORT``, where each call stands alone and a conflict refuses it.
 
-    Returns the ``outcome`` of every call, which is also written to ``call_outcomes``: ``written``,
-    ``conflict_stored``, or ``conflict_batch`` with the ``first_seq`` that took the key.
-    """
-    spark = calls.sparkSession
-    key_name = unique_key(spark, table)
-    if key_name is None:
-        raise ValueError(f"{table} has no unique key that a call could conflict on.")
-    key = F.col(key_name)
-    outcomes_path = f"{output_dir or new_work_dir(spark, 'writes')}/call_outcomes"
-    spark.catalog.refreshTable(table)
+def call_outcomes(calls: DataFrame, winners: DataFrame) -> DataFrame:
+    """What each of the ``calls`` of `write_rows` did, given the one that decides each key."""
+    key, seq, policy = F.col("key"), F.col("seq"), F.col("policy")
 
     # One key may take much of the batch, so its calls are spread over many tasks.
-    salted = calls.select("seq", key).distinct().withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
+    salted = calls.distinct().withColumn("salt", F.pmod(F.hash(seq), N_SALTS))
+    decided = winners.select(key, "is_stored", F.when(F.col("wins"), seq).alias("standing_seq"))
     rivals = (
-        salted.where(key.isNotNull())
+        salted.where(key.isNotNull() & policy.isNotNull())
         .groupBy(key, "salt")
-        .agg(F.min("seq").alias("first_seq"))
-        .withColumn("first_seq", F.min("first_seq").over(Window.partitionBy(key)))
-        .join(spark.table(table).select(key, F.lit(True).alias("is_stored")), key_name, "left")
+        .agg(F.min(F.min(seq)).over(Window.partitionBy(key)).alias("first_seq"))
+        .join(decided, "key")
+        .withColumn("first_seq", F.when(F.col("is_stored").isNull(), F.col("first_seq")))
     )
     outcome = (
-        F.when(F.col("is_stored"), "conflict_stored")
-        .when(F.col("first_seq") < F.col("seq"), "conflict_batch")
-        .otherwise("written")
+        F.when(policy.isNull(), "bad_policy")
+        .when(key.isNull() | (seq == F.col("first_seq")), "inserted")
+        .when(policy == "REPLACE", "replaced")
+        .when(policy == "IGNORE", "ignored")
+        .otherwise("aborted")
     )
-    first_seq = F.when(outcome == "conflict_batch", F.col("first_seq"))
-    (
-        salted.join(rivals, [key_name, "salt"], "left")
-        .select("seq", key, outcome.alias("outcome"), first_seq.alias("first_seq"))
-        .write.parquet(outcomes_path, mode="overwrite")
+    standing = policy.isNotNull() & (key.isNull() | seq.eqNullSafe(F.col("standing_seq")))
+    return salted.join(rivals, ["key", "salt"], "left").select(
+        seq, key, outcome.alias("outcome"), standing.alias("standing"), "first_seq"
     )
 
-    # The table ends up as under IGNORE. The two policies differ only in the errors.
-    write_rows(calls, table, on_conflict="IGNORE")
-    outcomes = spark.read.parquet(outcomes_path)
-    n_refused = outcomes.where(F.col("outcome") != "written").count()
-    if n_refused:
-        logger.error("%s refused %d calls, see %s", table, n_refused, outcomes_path)
-    return outcomes
-
 
 def delete_keys(
     spark: SparkSession, table: str, keys: str | Sequence[str] | DataFrame, column: str = "ein"
@@ -118,12 +151,10 @@ def delete_keys(
     if not isinstance(keys, DataFrame):
         values = F.lit([keys] if isinstance(keys, str) else list(keys)).cast("array<string>")
         keys = spark.tvf.explode(values).toDF(column)
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table)
-    kept = stored.where(F.col(column).isNotNull()).join(
-        keys.select(column).distinct(), column, "left_anti"
-    )
-    replace_rows(table, kept.unionByName(stored.where(F.col(column).isNull())))
+    keys = keys.select(column).dropna().distinct()
+    stored, partitions = read_partitions_of(table, keys)
+    kept = stored.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    replace_rows(table, kept.unionByName(stored.where(F.col(column).isNull())), partitions)
 
 
 def upsert_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -131,7 +162,7 @@ def upsert_replace(spark: SparkSession, data_dir: str, table: str | None = None)
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     write_rows(writes.drop("called_at", "on_conflict"), table)
-    return spark.table(table)
+    return spark.table(table).drop(PARTITION)
 
 
 def insert_ignore(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -139,23 +170,70 @@ def insert_ignore(spark: SparkSession, data_dir: str, table: str | None = None)
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     write_rows(writes.drop("called_at", "on_conflict"), table, on_conflict="IGNORE")
-    return spark.table(table)
+    return spark.table(table).drop(PARTITION)
 
 
 def insert_abort(
     spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all calls, refusing each one that conflicts. Returns the outcome of every call."""
+    """Write all calls, refusing each one that conflicts. Returns the ``outcome`` of every call.
+
+    It is ``written``, ``conflict_stored``, or ``conflict_batch`` with the ``first_seq`` that took
+    the key.
+    """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
-    return write_rows_or_abort(writes.drop("called_at", "on_conflict"), table, output_dir)
+    outcomes = write_rows(writes.drop("called_at"), table, "ABORT", output_dir)
+
+    first_seq = F.when(F.col("outcome") == "aborted", F.col("first_seq"))
+    outcome = (
+        F.when(F.col("outcome") == "inserted", "written")
+        .when(first_seq.isNull(), "conflict_stored")
+        .otherwise("conflict_batch")
+    )
+    return outcomes.select(
+        "seq", F.col("key").alias("ein"), outcome.alias("outcome"), first_seq.alias("first_seq")
+    )
+
+
+def insert_with_policy(
+    spark: SparkSession,
+    data_dir: str,
+    keyed_table: str | None = None,
+    unkeyed_table: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Send every call, under its own policy, to a table with a unique key and to one without.
+
+    Returns what `write_rows` says of each call, by ``table_name``: ``keyed`` or ``unkeyed``. Each
+    table's errors are reported in a folder of that name.
+    """
+    snapshot = f"{data_dir}/charities.parquet"
+    output_dir = output_dir or new_work_dir(spark, "writes")
+    tables = {
+        "keyed": keyed_table or trial_table(spark, snapshot),
+        "unkeyed": unkeyed_table or trial_table(spark, snapshot, key="", for_append=True),
+    }
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet").drop("called_at")
+
+    keyed, unkeyed = (
+        write_rows(writes, table, F.col("on_conflict"), f"{output_dir}/{name}").select(
+            F.lit(name).alias("table_name"), "seq", "outcome", "standing"
+        )
+        for name, table in tables.items()
+    )
+    return (
+        keyed.unionByName(unkeyed)
+        .join(writes.select("seq", "ein").distinct(), "seq")
+        .select("table_name", "seq", "ein", "outcome", "standing")
+    )
 
 
 def remove_charities(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Delete every key that a removal names. Returns the table."""
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     delete_keys(spark, table, spark.read.parquet(f"{data_dir}/charity_removals.parquet"))
-    return spark.table(table)
+    return spark.table(table).drop(PARTITION)
 
 
 def charity_table_lifecycle(
@@ -175,8 +253,8 @@ def charity_table_lifecycle(
 
     # Spark orders NaN above every number.
     is_high = F.coalesce((F.col("rating") > HIGH_RATING) & ~F.isnan("rating"), F.lit(False))
-    # This keeps reading the table as it is now, because the delete writes a new folder.
     held = spark.table(table).select("seq", "ein", "name", "rating", is_high.alias("high_rated"))
+    held = held.checkpoint()
 
     delete_keys(spark, table, removals)
     remaining = spark.table(table).select("seq", F.lit(False).alias("removed"))
@@ -194,7 +272,7 @@ def replay_write_journal(
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "journal")
     spark.catalog.refreshTable(table)
-    stored = spark.table(table)
+    stored = spark.table(table).drop(PARTITION)
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
@@ -230,14 +308,17 @@ def replay_write_journal(
     return final
 
 
-def charity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def charity_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Write every version that a keyed row has had under the journal to ``charity_history``.
 
     A version stands from its write's ``from_seq``, null for an original row, until the call
     ``to_seq`` by which it was ``replaced`` or ``removed``. Calls without effect leave no trace.
     """
     output_dir = output_dir or new_work_dir(spark, "journal")
-    stored = spark.read.parquet(f"{data_dir}/charities.parquet").select("ein", "name", "rating")
+    stored = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
+    stored = stored.select("ein", "name", "rating")
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 

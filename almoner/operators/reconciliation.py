@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS
+from almoner.operators.keyed_writes import delete_keys
 from almoner.schemas import KEY_HEADER, KEY_PATTERN
 from almoner.sources.files import cell_under, read_key_file, read_registry
-from almoner.sources.tables import replace_rows, trial_table
+from almoner.sources.tables import trial_table
 from almoner.workspace import ensure_checkpoint_dir
 
 # A block of similar names is cut up further as long as it would give more pairs than this.
@@ -67,23 +68,21 @@ def prune_delisted(spark: SparkSession, data_dir: str, table: str | None = None)
     released = records.select(cell_under(KEY_HEADER).alias("cell")).select(
         F.explode(spellings).alias("ein")
     )
-    delisted = (
-        master.select("ein").distinct().join(released.distinct(), "ein", "left_anti").checkpoint()
-    )
-
-    kept = stored.where(F.col("ein").isNotNull()).join(delisted, "ein", "left_anti")
-    replace_rows(table, kept.unionByName(stored.where(F.col("ein").isNull())))
-    # `stored` keeps reading the table as it was, because the rewrite went to a new folder.
-    return stored.join(delisted, "ein", "left_semi").select("ein", "name", "rating")
+    delisted = master.select("ein").distinct().join(released.distinct(), "ein", "left_anti")
+    pruned = stored.join(delisted, "ein").select("ein", "name", "rating").checkpoint()
+    delete_keys(spark, table, pruned)
+    return pruned
 
 
-def registry_profile_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_profile_mismatches(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """The stored profiles whose name or state disagrees with the registry.
 
     Names are compared without case and punctuation, and states without case. A value that is
     missing on either side is no disagreement.
     """
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
     state_in_address = F.regexp_extract("address", r" ([A-Z]{2}) [0-9]++\z", 1)

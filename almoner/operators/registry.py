@@ -11,7 +11,6 @@ release's own folder.
 
 import functools
 import operator
-from collections import Counter
 from collections.abc import Sequence
 from decimal import Decimal
 from urllib.parse import quote
@@ -19,10 +18,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
+from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, with_neighbours
 from almoner.schemas import HOME_STATES, KEY_HEADER, KEY_PATTERN
 from almoner.sources.files import CSV_OPTIONS, cell_under, read_registry
-from almoner.sources.tables import trial_table
+from almoner.sources.tables import PARTITION, append_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The registry's columns, and the header under which its files carry each.
@@ -48,8 +47,7 @@ AMOUNT_COLUMNS = ("asset_amt", "income_amt")
 AMOUNT_PATTERN = r"\A-?[0-9]{1,18}\z"
 COMPARED_COLUMNS = ("name", "street", "city", "state", "zip")
 
-# The most columns that Spark's CSV reader accepts by default.
-MAX_COLUMNS = 20480
+CASE_SETTING = "spark.sql.caseSensitive"
 
 
 def registry_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +56,7 @@ def registry_scan(spark: SparkSession, folder: str) -> DataFrame:
     ``verdict`` is ``malformed``, ``skipped`` (sound, but in a file with a malformed line) or
     ``read``.
     """
-    records = read_registry(spark, folder).records
+    records = read_registry(spark, folder, numbered=True).records
     verdict = (
         F.when(F.col("cells").isNull(), "malformed")
         .when(F.col("status") == "read", "read")
@@ -89,16 +87,37 @@ def registry_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_combine(
-    spark: SparkSession, folder: str, output_dir: str | None = None, null_tokens: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    null_tokens: Sequence[str] = (),
+    multiline: bool = False,
+) -> DataFrame:
+    """Combine a release by `combine_csv_files`, and return it under the registry's own columns."""
+    written = combine_csv_files(spark, folder, output_dir, null_tokens, multiline)
+    # Columns are taken by position, since Spark would not tell `NAME` from `name`.
+    positions = {header: F.col(f"_{n}") for n, header in enumerate(written.columns)}
+    missing = F.lit(None).cast("string")
+    return written.toDF(*[f"_{n}" for n in range(len(positions))]).select(
+        *[positions.get(header, missing).alias(name) for name, header in REGISTRY_HEADERS.items()]
+    )
+
+
+def combine_csv_files(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    null_tokens: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Combine the readable files into the CSV dataset ``combined_output``, aligned by header name.
 
     The dataset has every column of those files, in the order of first appearance, and keeps
-    repeated lines. Unreadable files are listed in ``combined_output_skipped``. Returns the written
-    rows under the registry's own columns.
+    repeated records. Unreadable files are listed in ``combined_output_skipped``. With ``multiline``
+    a quoted cell may hold line breaks, which costs a shuffle of the lines. Returns the written rows.
     """
     output_dir = output_dir or new_work_dir(spark, "registry")
-    files, records = read_registry(spark, folder)
+    files, records = read_registry(spark, folder, multiline=multiline)
     skipped_files(files).write.json(f"{output_dir}/combined_output_skipped", mode="overwrite")
 
     first_seen = (
@@ -110,30 +129,22 @@ def registry_combine(
         .orderBy("place")
     )
     # CSV cannot hold a dataset without columns, so an empty release gets the key column.
-    names = [row["name"] for row in first_seen.take(MAX_COLUMNS + 1)] or [KEY_HEADER]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files in {folder} have more than {MAX_COLUMNS} different columns.")
-
-    # Spark refuses columns that differ only in case. All but the upper-case one get a number.
-    spellings = Counter(name.lower() for name in names)
-    labels = [
-        name if name.isupper() or spellings[name.lower()] == 1 else f"{name}.{position}"
-        for position, name in enumerate(names)
-    ]
+    names = [row["name"] for row in first_seen.collect()] or [KEY_HEADER]
     combined = records.where(F.col("status") == "read").select(
-        *[cell_under(name, null_tokens).alias(label) for name, label in zip(names, labels)]
-    )
-    dataset = f"{output_dir}/combined_output"
-    combined.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
-
-    written = spark.read.schema(combined.schema).options(**CSV_OPTIONS).csv(dataset)
-    return written.select(
-        *[
-            (F.col(header) if header in names else F.lit(None).cast("string")).alias(column)
-            for column, header in REGISTRY_HEADERS.items()
-        ]
+        *[cell_under(name, null_tokens).alias(f"_{n}") for n, name in enumerate(names)]
     )
 
+    # Unless it minds case, Spark refuses to write headers that differ only in that.
+    dataset, minded_case = f"{output_dir}/combined_output", spark.conf.get(CASE_SETTING)
+    spark.conf.set(CASE_SETTING, "true")
+    try:
+        combined.toDF(*names).write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
+    finally:
+        spark.conf.set(CASE_SETTING, minded_case)
+
+    reader = spark.read.schema(combined.schema).options(**CSV_OPTIONS, maxColumns=len(names) + 1)
+    return reader.csv(dataset).toDF(*names)
+
 
 def registry_extract_keys(
     spark: SparkSession,
@@ -202,31 +213,25 @@ def filter_list_keys(spark: SparkSession, folder: str, output_dir: str | None =
     entries = (
         spark.read.parquet(f"{folder}/filter_lists.parquet")
         .where((F.col("filter_column") != "") & (F.col("filter_value") != ""))
+        .select("list_name", F.array("filter_column", "filter_value").alias("cell"))
         .distinct()
         .checkpoint()
     )
 
-    # Only the cells of columns that some list tests become rows.
-    tested = entries.select("filter_column").distinct().take(MAX_COLUMNS + 1)
-    if len(tested) > MAX_COLUMNS:
-        raise ValueError(f"The saved filters test more than {MAX_COLUMNS} different columns.")
-    names = F.lit([row.filter_column for row in tested]).cast("array<string>")
     cells = (
         records.where(F.col("status") == "read")
         .withColumn("ein", cell_under(KEY_HEADER))
-        .withColumn("filter_column", F.explode(names))
-        .withColumn("filter_value", cell_under(F.col("filter_column")))
-        .select("file_name", "line_no", "ein", "filter_column", "filter_value")
-        .dropna()
+        .where(F.col("ein").isNotNull())
+        .withColumn("cell", F.explode(F.zip_with("header", "cells", lambda a, b: F.array(a, b))))
+        .select("file_name", "line_no", "ein", "cell")
     )
-
-    on = ["filter_column", "filter_value"]
     if fits_broadcast(entries):
-        matches = cells.join(F.broadcast(entries), on)
+        matches = cells.join(F.broadcast(entries), "cell")
     else:
-        salted = cells.withColumn("salt", F.pmod(F.hash("file_name", "line_no"), N_SALTS))
-        copies = salted.select(*on, "salt").distinct().join(entries, on)
-        matches = salted.join(copies, [*on, "salt"])
+        likely, _ = split_by_key_filter(cells, entries, "cell")
+        salted = likely.withColumn("salt", F.pmod(F.hash("file_name", "line_no"), N_SALTS))
+        copies = salted.select("cell", "salt").distinct().join(entries, "cell")
+        matches = salted.join(copies, ["cell", "salt"])
 
     keys = (
         matches.groupBy("list_name", "ein")
@@ -252,12 +257,13 @@ def registry_validated_load(
     """Load the release into the typed table ``registry_loaded``, with one row per key.
 
     Sound lines of damaged files are loaded too. Of the valid lines of one key the fullest wins,
-    then the first by file name and line. Every other line goes to ``registry_quarantine`` with its
-    raw text and its outcome: ``malformed``, ``bad_key``, ``bad_amount`` or ``duplicate``. Returns
-    the outcome of every line, with the amounts of the loaded ones.
+    then the first by file name and line; ``given_headers`` tells which cells it had, even if empty.
+    Every other line goes to ``registry_quarantine`` with its raw text and its outcome:
+    ``malformed``, ``bad_key``, ``bad_amount`` or ``duplicate``. Returns the outcome of every line,
+    with the amounts of the loaded ones.
     """
     output_dir = output_dir or new_work_dir(spark, "registry")
-    records = read_registry(spark, folder).records
+    records = read_registry(spark, folder, numbered=True).records
 
     has_bad_amount = F.exists(F.array(*AMOUNT_COLUMNS), lambda text: ~text.rlike(AMOUNT_PATTERN))
     fault = (
@@ -269,7 +275,8 @@ def registry_validated_load(
         {column: cell_under(header) for column, header in REGISTRY_HEADERS.items()}
     ).withColumn("fault", fault)
 
-    line = F.struct(*REGISTRY_HEADERS, "file_name", "line_no")
+    given_headers = F.slice("header", 1, F.array_size("cells")).alias("given_headers")
+    line = F.struct(*REGISTRY_HEADERS, "file_name", "line_no", given_headers)
     (
         checked.where(F.col("fault").isNull())
         .groupBy("ein")
@@ -299,10 +306,14 @@ def extend_registry_master(
 ) -> DataFrame:
     """Bring the master table up to the release, by appending a row for each new or changed key.
 
-    The release is loaded by `registry_validated_load`. Its files differ in their columns, so a
-    value that it lacks is carried over from the key's last row. The new rows take the next
-    ``row_id`` values in key order. Works on a trial copy of the folder's ``registry_master`` unless
-    it is given a ``table``. Returns the appended rows; a second run has none.
+    The release is loaded by `registry_validated_load`. Its files differ in their columns, so where
+    a line has no cell for a value, that is carried over from the key's last row. An empty cell
+    clears the value. A cell that differs from the last value only in case or in spaces at its edges
+    is no change, and states are always stored in upper case without such spaces.
+
+    The new rows take the next ``row_id`` values in key order. Works on a trial copy of the folder's
+    ``registry_master`` unless it is given a ``table``. Returns the appended rows; a second run has
+    none.
     """
     snapshot = f"{folder}/registry_master.parquet"
     table = table or trial_table(spark, snapshot, key="row_id", for_append=True)
@@ -310,16 +321,22 @@ def extend_registry_master(
     registry_validated_load(spark, folder, output_dir)
     loaded = spark.read.parquet(f"{output_dir}/registry_loaded")
     spark.catalog.refreshTable(table)
-    master = spark.table(table)
+    master = spark.table(table).drop(PARTITION)
+
+    def updated(fact: str) -> Column:
+        new, last = F.col(fact), F.col("last")[fact]
+        is_given = F.array_contains("given_headers", REGISTRY_HEADERS[fact])
+        is_same = F.upper(F.trim(new)).eqNullSafe(F.upper(F.trim(last)))
+        return F.when(is_given & ~is_same, new).otherwise(last)
 
     facts = [column for column in master.columns if column not in ("row_id", "ein")]
     last_rows = master.groupBy("ein").agg(F.max_by(F.struct(*facts), "row_id").alias("last"))
     changed = (
-        loaded.select("ein", *facts)
+        loaded.withColumn("state", F.upper(F.trim("state")))
         .join(last_rows, "ein", "left")
-        .withColumns({fact: F.coalesce(fact, f"last.{fact}") for fact in facts})
+        .withColumns({fact: updated(fact) for fact in facts})
         .where(~F.struct(*facts).eqNullSafe(F.col("last")))
-        .drop("last")
+        .select("ein", *facts)
     )
 
     last_row_id = master.agg(F.max("row_id")).first()[0] or 0
@@ -328,8 +345,8 @@ def extend_registry_master(
         .withColumn("row_id", F.col("after") + F.col("running_total"))
         .select(*master.columns)
     )
-    new_rows.write.insertInto(table)
-    return spark.table(table).where(F.col("row_id") > last_row_id)
+    append_rows(table, new_rows)
+    return spark.table(table).where(F.col("row_id") > last_row_id).drop(PARTITION)
 
 
 def registry_column_profile(spark: SparkSession, folder: str) -> DataFrame:

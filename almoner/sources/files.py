@@ -3,12 +3,14 @@
 Spark's CSV reader gives all files one schema, aligns them by position and quietly repairs broken
 quoting. Here every file has its own header and a broken line has to be told from a good one, so
 files are read as lines and split with column expressions. Each kind of file may also come packed
-into a Parquet table, which is the better form for very many small files.
+into a Parquet table in the same folder, which is the better form for very many small files. A real
+file takes the place of a packed one of the same name.
 """
 
 import io
 import re
 from collections.abc import Collection, Iterator
+from decimal import Decimal
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast
+from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
 from almoner.schemas import KEY_HEADER
 from almoner.workspace import ensure_checkpoint_dir
 
@@ -31,6 +33,7 @@ LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 # Spark's file sources pass over names that start like this.
 HIDDEN_PREFIXES = ("_", ".")
+HIDDEN_PATTERN = "[_.]*"
 HIDDEN_BLOCK_BYTES = 32 * 1024 * 1024
 
 # With these options Spark writes and reads standard CSV and changes no value. Quoting every cell
@@ -48,7 +51,8 @@ CSV_OPTIONS = {
 
 # A cell that opens with a quote ends at its closing quote, inner quotes doubled.
 # Any other cell is literal text up to the next comma.
-CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
 
 
 class CsvScan(NamedTuple):
@@ -68,11 +72,78 @@ class ListedFile(NamedTuple):
     n_bytes: int
 
 
-def read_registry(spark: SparkSession, folder: str) -> CsvScan:
-    """Scan the CSV files in ``folder``, or the table of their lines if the folder has that."""
-    if any(file.name.rstrip("/") == PACKED_REGISTRY for file in list_files(spark, folder)):
-        return scan_csv_lines(spark.read.parquet(f"{folder}/{PACKED_REGISTRY}"))
-    return scan_csv_lines(read_lines(spark, folder))
+def read_registry(
+    spark: SparkSession, folder: str, numbered: bool = False, multiline: bool = False
+) -> CsvScan:
+    """Scan the CSV files in ``folder``, and those in its packed table of lines if it has one.
+
+    For ``numbered``, see `read_lines`. With ``multiline``, quoted cells may hold line breaks.
+    """
+    separator = "\n" if multiline else None
+    if not list_files(spark, folder, pattern=PACKED_REGISTRY):
+        lines = read_lines(spark, folder, None, numbered, separator)
+    else:
+        lines = spark.read.parquet(f"{folder}/{PACKED_REGISTRY}")
+        if names := {file.name for file in list_files(spark, folder, pattern=f"*{CSV_SUFFIX}")}:
+            real = read_lines(spark, folder, names, numbered, separator)
+            lines = lines.where(~F.col("file_name").isin(names)).unionByName(real)
+    return scan_csv_lines(join_open_lines(lines) if multiline else lines)
+
+
+def join_open_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines that were cut at line feeds into CSV records, which end only outside quotes.
+
+    Whether a line ends inside quotes depends on whether it starts there, and so on all lines before
+    it. But each line can be tried from both states on its own. It then keeps the state, swaps it,
+    or sets it whatever it was, and running counts of those lines give the state everywhere. So a
+    large file is still read by many tasks. A quote that is never closed gives one broken record.
+    """
+    text, opens, closes = F.col("line_text"), F.col("opens"), F.col("closes")
+    cell = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r]*+)'
+    lines = lines.withColumns(
+        {
+            "opens": text.rlike(rf'\A(?:{cell}[,\r])*+"{QUOTED_TEXT}\z'),
+            "closes": text.rlike(rf'\A{QUOTED_TEXT}"(?:[,\r]{cell})*+\z'),
+        }
+    )
+
+    swaps = opens & closes
+    marks = lines.where(opens | closes).drop("line_text")
+    marks = with_neighbours(marks, "file_name", ["line_no"], weight=swaps.cast("int")).select(
+        *marks.columns, F.col("running_total").alias("n_swaps")
+    )
+    n_swaps_since = F.col("n_swaps") - F.coalesce("previous.n_swaps", F.lit(0))
+    was_inside = F.coalesce("previous.opens", F.lit(False)) != (n_swaps_since % 2 == 1)
+    changes = (
+        with_neighbours(marks.where(~swaps), "file_name", ["line_no"], ["opens", "n_swaps"])
+        .where(was_inside != opens)
+        .select("file_name", "line_no")
+        .union(marks.where(swaps).select("file_name", "line_no"))
+        .withColumn("change", F.lit(1))
+    )
+
+    # The lines of one record lie from an odd change of state to the next even one.
+    n_changes, change = F.col("running_total"), F.col("change")
+    is_part = (n_changes % 2 == 1) | (change == 1)
+    is_never_closed = (n_changes % 2 == 1) & (n_changes == F.col("key_total"))
+    counted = lines.drop("opens", "closes").join(changes, ["file_name", "line_no"], "left")
+    counted = with_neighbours(counted.fillna({"change": 0}), "file_name", ["line_no"], (), change)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        counted.where(is_part & (~is_never_closed | (change == 1)))
+        .groupBy("file_name", F.ceil(n_changes / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text"))
+        .select("file_name", "line_no", "line_text")
+        .union(counted.where(~is_part).select("file_name", "line_no", "line_text"))
+    )
+
+    # A carriage return outside quotes ends a record too.
+    loose_cell = rf'(?:"{QUOTED_TEXT}")?+[^,\r]*+'
+    records = F.regexp_extract_all(text, F.lit(f"{loose_cell}(?:,{loose_cell})*+"), 0)
+    pieces = F.posexplode(F.when(text.contains("\r"), records).otherwise(F.array(text)))
+    return joined.select("file_name", "line_no", pieces.alias("piece", "line_text")).select(
+        "file_name", F.struct("line_no", "piece").alias("line_no"), "line_text"
+    )
 
 
 def scan_csv_lines(lines: DataFrame) -> CsvScan:
@@ -190,43 +261,72 @@ def read_key_file(spark: SparkSession, key_file: str, numbered: bool = False) ->
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, content)`` of the page files in ``folder``, or of its packed table of them.
+    """``(file_name, content)`` of the page files in ``folder`` and in its packed table of them.
 
-    No key starts with a dot or an underscore, so such hidden files are left out.
+    Only the names of hidden files, which are rare, pass through Python on the driver.
     """
-    listed = list_files(spark, folder)
-    if any(file.name.rstrip("/") == PACKED_PAGES for file in listed):
-        return spark.read.parquet(f"{folder}/{PACKED_PAGES}")
-
-    # Spark's reader gives no row for a file of zero bytes.
-    empty_names = pa.array([file.name for file in listed if file.n_bytes == 0], pa.string())
-    empty = spark.createDataFrame(pa.table({"file_name": empty_names}))
-    return (
-        spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
-        .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .unionByName(empty.withColumn("content", F.lit(b"")))
+    name, is_packed = F.col("file_name"), bool(list_files(spark, folder, pattern=PACKED_PAGES))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    pattern = f"{_literal(folder)}/*{PAGE_SUFFIX}"
+    file_system = hadoop.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(hadoop.Path(folder)):
+        raise FileNotFoundError(folder)
+
+    pages = spark.createDataFrame([], "file_name string, content binary").limit(0)
+    if is_packed:
+        pages = spark.read.parquet(f"{folder}/{PACKED_PAGES}")
+    if not file_system.globStatus(hadoop.Path(pattern)):
+        return pages
+
+    # Spark's reader gives no row for a file of zero bytes, but has it in its list of files.
+    scan = spark.read.load(pattern, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
+    paths = spark._jsparkSession.createDataset(
+        spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
+    encoded_name = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    names = DataFrame(paths.toDF(), spark).select(F.url_decode(encoded_name).alias("file_name"))
+    filled = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    pages = pages.join(names, "file_name", "left_anti").unionByName(filled).unionByName(empty)
+
+    hidden = list_files(spark, folder, pattern=HIDDEN_PATTERN + PAGE_SUFFIX)
+    if hidden := [file for file in hidden if file.name.endswith(PAGE_SUFFIX)]:
+        contents = _read_hidden_files(spark, hidden, whole=True).select(name, "content")
+        pages = pages.where(~name.isin([file.name for file in hidden])).unionByName(contents)
+    return pages
+
 
+def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> list[ListedFile]:
+    """The file at ``path``, or what lies directly in that folder. Subfolders end in a slash.
 
-def list_files(spark: SparkSession, path: str) -> list[ListedFile]:
-    """The file at ``path``, or what lies directly in that folder. Subfolders end in a slash."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    A glob ``pattern`` picks names in the folder, and finds none if there is no such folder.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{_literal(path)}/{pattern}" if pattern else path)
     file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(root):
+    if not pattern and not file_system.exists(root):
         raise FileNotFoundError(path)
     listed = []
-    for status in file_system.listStatus(root):
+    for status in (file_system.globStatus(root) if pattern else file_system.listStatus(root)) or []:
         found = status.getPath().toString()
         name = found.rsplit("/", 1)[-1] + ("/" if status.isDirectory() else "")
         listed.append(ListedFile(name, found, status.getLen()))
     return listed
 
 
-def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    only: Collection[str] | None = None,
+    numbered: bool = True,
+    separator: str | None = None,
+) -> DataFrame:
     """``(file_name, line_no, line_text)`` of the file at ``path`` or a folder's CSV files.
 
-    Lines count from 1. Empty files and whatever else the folder holds give one row with a null
-    text, so that they can be reported. ``only`` restricts the folder to the named files.
+    If they are ``numbered``, which takes a further pass, lines count from 1. Otherwise ``line_no``
+    just rises within a file. Lines end at ``separator``, or else at any line break. Empty files and
+    whatever else the folder holds give one row with a null text, so that they can be reported.
+    ``only`` restricts the folder to the named files.
     """
     ensure_checkpoint_dir(spark)
     visible, hidden, unread = [], [], []
@@ -239,43 +339,55 @@ def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = No
         elif file.name.startswith(HIDDEN_PREFIXES):
             hidden.append(file)
         else:
-            visible.append(re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path))
+            visible.append(_literal(file.path))
 
     lines = spark.createDataFrame(pa.table({"file_name": pa.array(unread, pa.string())}))
     lines = lines.withColumns(
-        {"block": F.lit(0), "row": F.lit(0), "line_text": F.lit(None).cast("string")}
+        {"block": F.lit(0), "row": F.lit(0), "content": F.lit(None).cast("binary")}
     )
     if hidden:
-        lines = lines.unionByName(_read_hidden_files(spark, hidden))
+        lines = lines.unionByName(_read_hidden_files(spark, hidden, separator=separator))
     if visible:
         encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        lines = lines.unionByName(
-            spark.read.text(visible).select(
-                F.url_decode(encoded_name).alias("file_name"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-                F.col("value").alias("line_text"),
-            )
+        scan = spark.read.text(visible, lineSep=separator).select(
+            F.url_decode(encoded_name).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").cast("binary").alias("content"),
         )
-    # Row ids depend on how the files were split, so they are fixed before they are read twice.
-    lines = lines.checkpoint()
-
-    # Within a block of a file the ids are consecutive, so one offset per block numbers its lines.
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = (
-        lines.groupBy("file_name", "block")
-        .agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
-        .select("file_name", "block", (lines_so_far - F.col("last_row")).alias("offset"))
-    )
-    return lines.join(offsets, ["file_name", "block"]).select(
-        "file_name",
-        (F.col("row") + F.col("offset")).alias("line_no"),
-        F.make_valid_utf8("line_text").alias("line_text"),
-    )
+        # Row ids depend on how the files are split, which Spark decides anew for every query from
+        # the cores that it has then. Going through the scan's RDD fixes the splits without a copy.
+        pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+        lines = lines.unionByName(DataFrame(pinned, spark))
+
+    line_no = F.col("block").cast("decimal(16)") * F.lit(Decimal(2**63)) + F.col("row")
+    if numbered:
+        # Within a block the ids are consecutive, so one offset per block numbers its lines.
+        lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+        offsets = (
+            lines.groupBy("file_name", "block")
+            .agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
+            .select("file_name", "block", (lines_so_far - F.col("last_row")).alias("offset"))
+            .checkpoint()
+        )
+        offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+        lines, line_no = lines.join(offsets, ["file_name", "block"]), F.col("row") + F.col("offset")
+    line_text = F.make_valid_utf8(F.col("content").cast("string"))
+    return lines.select("file_name", line_no.alias("line_no"), line_text.alias("line_text"))
+
+
+def _literal(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _read_hidden_files(spark: SparkSession, files: list[ListedFile]) -> DataFrame:
-    """The lines of files that Spark's own readers refuse, read block by block on the executors."""
+def _read_hidden_files(
+    spark: SparkSession, files: list[ListedFile], whole: bool = False, separator: str | None = None
+) -> DataFrame:
+    """The ``content`` of files that Spark's and Hadoop's readers refuse, ``whole`` or by line.
+
+    They are read on the executors, and for lines in blocks.
+    """
 
     def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -288,21 +400,25 @@ def _read_hidden_files(spark: SparkSession, files: list[ListedFile]) -> DataFram
                     if start > 0:
                         stream.seek(start - 1)
                         stream.readline()
-                    content = stream.read(max(end - stream.tell(), 0))
+                    content = stream.read(-1 if whole else max(end - stream.tell(), 0))
                     if content and not content.endswith(b"\n"):
                         content += stream.readline()
-                texts = pd.Series(content.splitlines(), dtype=object)
+                if whole:
+                    pieces = [content]
+                elif separator and content:
+                    pieces = content.removesuffix(separator.encode()).split(separator.encode())
+                else:
+                    pieces = content.splitlines()
+                pieces = pd.Series(pieces, dtype=object)
                 yield pd.DataFrame(
-                    {"file_name": name, "block": start, "row": texts.index, "line_text": texts}
+                    {"file_name": name, "block": start, "row": pieces.index, "content": pieces}
                 )
 
     blocks = [
         (file.name, file.path, start, start + HIDDEN_BLOCK_BYTES)
         for file in files
-        for start in range(0, file.n_bytes, HIDDEN_BLOCK_BYTES)
+        for start in ([0] if whole else range(0, file.n_bytes, HIDDEN_BLOCK_BYTES))
     ]
-    return (
-        spark.createDataFrame(blocks, "name string, path string, start long, end long")
-        .mapInPandas(read_blocks, "file_name string, block long, row long, line_text binary")
-        .withColumn("line_text", F.col("line_text").cast("string"))
-    )
+    return spark.createDataFrame(
+        blocks, "name string, path string, start long, end long"
+    ).mapInPandas(read_blocks, "file_name string, block long, row long, content binary")

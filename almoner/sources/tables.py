@@ -1,18 +1,21 @@
 """Parquet tables in the Spark catalog that have a unique key and can be rewritten safely.
 
 Parquet has no constraints and no updates. The key is a table property that the writing jobs
-honour, and a rewrite goes to a new folder that the catalog is then pointed at. One job writes to
-a table at a time. It refreshes the table first, because a session remembers the files that it last
-saw and would miss what another session has written since.
+honour, and a rewrite goes to a new folder that the catalog is then pointed at. A large table should
+be partitioned by a hash of its key, so that a change rewrites only the partitions of its keys.
+
+One job writes to a table at a time. It refreshes the table first, because a session remembers the
+files that it last saw and would miss what another session has written since.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from almoner.workspace import new_work_dir
@@ -26,12 +29,18 @@ COLUMN_TYPES = {
     "BLOB": BinaryType(),
 }
 
+# The further column of a partitioned table. The functions here fill it.
+PARTITION = "key_partition"
+
 
-def create_table(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
+def create_table(
+    spark: SparkSession, table: str, columns: Mapping[str, str], n_partitions: int = 0
+) -> None:
     """Create ``table`` unless it exists, whatever columns the existing one has.
 
     ``columns`` maps each name to one of `COLUMN_TYPES`. The type of at most one column is followed
-    by ``UNIQUE``, which makes it the table's key.
+    by ``UNIQUE``, which makes it the table's key. With ``n_partitions``, the rows are partitioned
+    by a hash of that key; some hundred megabytes for each partition is a good size.
     """
     fields, keys = [], []
     for name, declaration in columns.items():
@@ -43,11 +52,14 @@ def create_table(spark: SparkSession, table: str, columns: Mapping[str, str]) ->
             keys.append(name)
     if len(keys) > 1:
         raise ValueError(f"A table has at most one unique key, not {keys}.")
+    if n_partitions and not keys:
+        raise ValueError("Only a table with a unique key can be partitioned.")
 
+    layout = f"PARTITIONED BY ({PARTITION} int)" if n_partitions else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({StructType(fields).toDDL()}) "
-        "USING parquet TBLPROPERTIES ('unique_key' = :key)",
-        {"table": table, "key": keys[0] if keys else ""},
+        f"USING parquet {layout} TBLPROPERTIES ('unique_key' = :key, 'key_partitions' = :number)",
+        {"table": table, "key": keys[0] if keys else "", "number": str(n_partitions)},
     )
 
 
@@ -64,36 +76,95 @@ def unique_key(spark: SparkSession, table: str) -> str | None:
     return properties["unique_key"] or None
 
 
-def replace_rows(table: str, rows: DataFrame) -> str:
-    """Make ``rows`` the content of ``table``. They may be computed from it and may add columns.
+def partitioning(spark: SparkSession, table: str) -> tuple[Column, int]:
+    """The partition of ``table`` that a row belongs to by its key, and the number of partitions.
 
-    The rows are written in full to a new folder before one catalog update switches the table to
-    it. A job that stops midway leaves the old rows in place, and queries that are under way
-    finish on them. The old folder is logged and kept, so that the switch can be undone. Returns the
-    new folder.
+    An unpartitioned table has none, and all of its rows count as partition 0.
+    """
+    stored = spark.table(table)
+    if PARTITION not in stored.columns:
+        return F.lit(0), 0
+    shown = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
+    properties = dict(shown.collect())
+    key, n_partitions = stored.schema[properties["unique_key"]], int(properties["key_partitions"])
+    return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), n_partitions), n_partitions
+
+
+def read_partitions_of(table: str, keys: DataFrame) -> tuple[DataFrame, list[int] | None]:
+    """The current rows of the partitions that ``keys`` fall into, and those partitions' numbers.
+
+    If the table is not partitioned, or ``keys`` lacks its key column, these are all rows and None.
+    """
+    spark = keys.sparkSession
+    spark.catalog.refreshTable(table)
+    partition, n_partitions = partitioning(spark, table)
+    if not n_partitions or unique_key(spark, table) not in keys.columns:
+        return spark.table(table), None
+    numbers = sorted(number for (number,) in keys.select(partition).distinct().collect())
+    return spark.table(table).where(F.col(PARTITION).isin(numbers)), numbers
+
+
+def append_rows(table: str, rows: DataFrame) -> None:
+    """Add ``rows`` to ``table`` by column name, without looking at its key.
+
+    Further columns of the table stay null. If it lacks a column of the rows, the insert fails.
+    """
+    spark = rows.sparkSession
+    aligned = spark.table(table).limit(0).unionByName(rows, allowMissingColumns=True)
+    partition, n_partitions = partitioning(spark, table)
+    if n_partitions:
+        aligned = aligned.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+    aligned.write.insertInto(table)
+
+
+def replace_rows(
+    table: str, rows: DataFrame, partitions: Collection[int] | None = None
+) -> dict[int, str]:
+    """Make ``rows`` the content of ``table``, or just of its ``partitions`` that they belong to.
+
+    The rows may be computed from the table and may add columns. They are written in full to a new
+    folder before the catalog is switched to it, for a partitioned table one partition at a time. A
+    job that stops midway thus leaves every key either as it was or as it should be. The old folders
+    are kept, so that queries under way finish on them. Returns the new folder of each partition.
     """
     spark = rows.sparkSession
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
     details = json.loads(described.first()[0])
-    if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
-        raise ValueError(f"{table} is not an unpartitioned Parquet table.")
+    has_known_layout = details.get("partition_columns", []) in ([], [PARTITION])
+    if details.get("provider", "").lower() != "parquet" or not has_known_layout:
+        raise ValueError(f"{table} is not a Parquet table, unpartitioned or partitioned by key.")
 
     old_schema = spark.table(table).schema
     added = StructType(
         [StructField(f.name, f.dataType) for f in rows.schema if f.name not in old_schema.names]
     )
+    rows = rows.to(StructType(old_schema.fields + added.fields))
     database_dir = unquote(spark.catalog.getDatabase(details["schema_name"]).locationUri)
     location = f"{database_dir}/{details['table_name']}-{uuid.uuid4().hex}"
-    rows.to(StructType(old_schema.fields + added.fields)).write.parquet(location)
+    partition, n_partitions = partitioning(spark, table)
+    if n_partitions:
+        rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+    rows.write.parquet(location, partitionBy=[PARTITION] if n_partitions else [])
 
+    alter = "ALTER TABLE IDENTIFIER(:table)"
     if added.fields:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toDDL()})", {"table": table})
-    spark.sql(
-        "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
-        {"table": table, "location": location},
-    )
-    logger.info("%s moved from %s to %s", table, details["location"], location)
-    return location
+        spark.sql(f"{alter} ADD COLUMNS ({added.toDDL()})", {"table": table})
+    if not n_partitions:
+        spark.sql(f"{alter} SET LOCATION :location", {"table": table, "location": location})
+        logger.info("%s moved from %s to %s", table, details["location"], location)
+        return {0: location}
+
+    numbers = range(n_partitions) if partitions is None else partitions
+    folders = {number: f"{location}/{PARTITION}={number}" for number in numbers}
+    for number, folder in folders.items():
+        # A partition that has lost all of its rows still needs a folder.
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+        which, names = f"PARTITION ({PARTITION} = {number:d})", {"table": table, "location": folder}
+        spark.sql(f"{alter} ADD IF NOT EXISTS {which} LOCATION :location", names)
+        spark.sql(f"{alter} {which} SET LOCATION :location", names)
+    logger.info("%d partitions of %s moved to %s", len(folders), table, location)
+    return folders
 
 
 def trial_database(spark: SparkSession) -> str:
@@ -107,12 +178,18 @@ def trial_database(spark: SparkSession) -> str:
 
 
 def trial_table(
-    spark: SparkSession, snapshot: str, key: str = "ein", *, for_append: bool = False
+    spark: SparkSession,
+    snapshot: str,
+    key: str = "ein",
+    *,
+    for_append: bool = False,
+    n_partitions: int = 0,
 ) -> str:
     """Open a Parquet snapshot as a table in a new database, and return the table's name.
 
     A job can change that table while the snapshot stays as it is. Reading and `replace_rows` never
-    touch a table's files, so the rows are copied only if the table is opened ``for_append``.
+    touch a table's files, so the rows are copied only if the table is opened ``for_append`` or is
+    to have ``n_partitions``. An empty ``key`` declares none.
     """
     rows = spark.read.parquet(snapshot)
     path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
@@ -120,12 +197,18 @@ def trial_table(
     table = f"{trial_database(spark)}.{name}"
     # The catalog would take a relative path to lie in the database's folder.
     location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    if for_append:
+    is_copied = for_append or n_partitions > 0
+    if is_copied:
         location = new_work_dir(spark, name)
+    if is_copied and not n_partitions:
         rows.write.parquet(location)
+
+    layout = f"PARTITIONED BY ({PARTITION} int)" if n_partitions else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toDDL()}) "
-        "USING parquet LOCATION :location TBLPROPERTIES ('unique_key' = :key)",
-        {"table": table, "location": location, "key": key},
+        f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toDDL()}) USING parquet {layout} "
+        "LOCATION :location TBLPROPERTIES ('unique_key' = :key, 'key_partitions' = :number)",
+        {"table": table, "location": location, "key": key, "number": str(n_partitions)},
     )
+    if n_partitions:
+        append_rows(table, rows)
     return table

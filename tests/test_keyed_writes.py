@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.operators import keyed_writes, sql
-from almoner.sources.tables import create_table, trial_database, trial_table
+from almoner.sources.tables import PARTITION, create_table, trial_database, trial_table
 from tests.support import assert_matches_sql, assert_rows, read_json_dataset, read_table, rows_of
 
 
@@ -97,17 +97,48 @@ def test_replace_is_the_default_and_erases_omitted_columns(spark, table, calls):
 
 
 def test_abort_writes_the_accepted_calls_and_reports_the_rest(spark, table, calls, caplog):
-    outcomes = keyed_writes.write_rows_or_abort(calls, table)
-    refused = outcomes.where(F.col("outcome") != "written").orderBy("seq").collect()
-    assert refused == [(1, "01", "conflict_stored", None), (3, "03", "conflict_batch", 2)]
+    outcomes = keyed_writes.write_rows(calls, table, on_conflict="abort")
+    refused = outcomes.where(F.col("outcome") != "inserted").orderBy("seq").collect()
+    assert refused == [(1, "01", "aborted", False, None), (3, "03", "aborted", False, 2)]
     names = [name for name, _ in names_and_ratings(spark, table)]
     assert names == ["A", "B", "C1", "M1", "M2", "N"]
     assert "refused 2 calls" in caplog.text
 
 
-def test_a_table_without_a_key_takes_every_call_once(spark, database, calls):
+def test_each_call_follows_its_own_policy_with_and_without_a_key(spark, data_dir, tmp_path):
+    stored = read_table(data_dir, "charities")
+    calls = sorted({row["seq"]: row for row in read_table(data_dir, "charity_writes")}.items())
+    expected, contents = [], {}
+    for name in ("keyed", "unkeyed"):
+        rows = {}
+        for number, row in [*enumerate(stored, -len(stored) - 10**12), *calls]:
+            slot = row["ein"] if name == "keyed" and row["ein"] is not None else number
+            policy = row.get("on_conflict")
+            on_conflict = {b"REPLACE": "replaced", b"IGNORE": "ignored", b"ABORT": "aborted"}.get(
+                b"REPLACE" if policy is None else policy.encode().upper()
+            )
+            outcome = "bad_policy" if not on_conflict else on_conflict if slot in rows else "inserted"
+            call = {**row, "table_name": name, "outcome": outcome, "standing": False}
+            if outcome in ("inserted", "replaced"):
+                rows.get(slot, {})["standing"], call["standing"], rows[slot] = False, True, call
+            expected += [call] if "seq" in row else []
+        contents[name] = rows.values()
+
+    snapshot = f"{data_dir}/charities.parquet"
+    tables = [trial_table(spark, snapshot, key, for_append=True) for key in ("ein", "")]
+    outcomes = keyed_writes.insert_with_policy(spark, data_dir, *tables, str(tmp_path))
+    assert outcomes.columns == ["table_name", "seq", "ein", "outcome", "standing"]
+    assert_rows(outcomes, expected)
+    for table, rows in zip(tables, contents.values()):
+        assert_rows(spark.table(table), rows)
+    errors = [row["seq"] for row in expected if row["outcome"] in ("aborted", "bad_policy")]
+    assert sorted(row["seq"] for row in read_json_dataset(tmp_path)) == sorted(errors)
+
+
+@pytest.mark.parametrize("policy", ["REPLACE", "ABORT"])
+def test_a_table_without_a_key_takes_every_call_once(spark, database, calls, policy):
     create_table(spark, f"{database}.log", {"name": "TEXT", "ein": "TEXT"})
-    keyed_writes.write_rows(calls, f"{database}.log")
+    keyed_writes.write_rows(calls, f"{database}.log", policy)
     assert_rows(spark.table(f"{database}.log"), rows_of(calls.distinct()))
 
 
@@ -145,20 +176,62 @@ def test_the_lifecycle_leaves_exactly_the_rows_not_removed(spark, odd_dir, datab
     assert_rows(remaining, [row for row in rows_of(held) if not row["removed"]])
 
 
+@pytest.fixture
+def partitioned(spark, tmp_path):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("ein"), F.lit("old").alias("name"))
+    rows.write.parquet(f"{tmp_path}/things")
+    return trial_table(spark, f"{tmp_path}/things", n_partitions=4)
+
+
+def test_one_key_rewrites_only_its_own_partition(spark, partitioned):
+    def files():
+        return dict(spark.table(partitioned).select("ein", F.input_file_name()).collect())
+
+    before = files()
+    neighbours = {ein for ein, file in before.items() if file == before["7"]}
+    call = spark.createDataFrame([(1, 7, "new")], "seq long, ein int, name string")
+    keyed_writes.write_rows(call, partitioned)
+    assert {ein for ein, file in files().items() if file != before[ein]} == neighbours
+    assert dict(spark.table(partitioned).groupBy("name").count().collect()) == {"old": 39, "new": 1}
+
+    keyed_writes.delete_keys(spark, partitioned, sorted(neighbours))
+    assert files() == {ein: file for ein, file in before.items() if ein not in neighbours}
+    keyed_writes.write_rows(call, partitioned, on_conflict="IGNORE")
+    assert files().keys() == before.keys() - neighbours | {"7"} and len(neighbours) < 20
+
+
+def test_a_stop_between_partitions_loses_no_row(spark, partitioned, monkeypatch):
+    run_sql = spark.sql
+
+    def stop_at_partition_2(statement, *arguments):
+        if f"{PARTITION} = 2" in statement:
+            raise RuntimeError("stop made up for the test")
+        return run_sql(statement, *arguments)
+
+    calls = spark.table(partitioned).select(F.hash("ein").alias("seq"), "ein")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(spark, "sql", stop_at_partition_2)
+        keyed_writes.write_rows(calls.withColumn("name", F.lit("new")), partitioned)
+    rows = spark.table(partitioned).collect()
+    assert sorted(int(row.ein) for row in rows) == list(range(40))
+    assert all(row.name == ("new" if row[PARTITION] < 2 else "old") for row in rows)
+
+
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     batches=st.lists(
         st.tuples(
-            st.sampled_from(["REPLACE", "IGNORE", "DELETE"]),
+            st.sampled_from(["REPLACE", "IGNORE", "ABORT", "DELETE"]),
             st.lists(st.sampled_from([None, "", "a", "A", "b"]), max_size=6),
         ),
         min_size=2,
         max_size=4,
-    )
+    ),
+    n_partitions=st.sampled_from([0, 3]),
 )
-def test_any_series_of_batches_behaves_like_a_dict(spark, batches):
+def test_any_series_of_batches_behaves_like_a_dict(spark, batches, n_partitions):
     table = f"{trial_database(spark)}.things"
-    create_table(spark, table, {"ein": "TEXT UNIQUE", "name": "TEXT"})
+    create_table(spark, table, {"ein": "TEXT UNIQUE", "name": "TEXT"}, n_partitions)
     model = {}
     for number, (action, keys) in enumerate(batches):
         rows = [{"seq": seq, "ein": key, "name": f"{number}.{seq}"} for seq, key in enumerate(keys)]
@@ -173,4 +246,4 @@ def test_any_series_of_batches_behaves_like_a_dict(spark, batches):
                 model.pop(slot, None)
             elif action == "REPLACE" or slot not in model:
                 model[slot] = row
-    assert_rows(spark.table(table), model.values())
+    assert_rows(spark.table(table).drop(PARTITION), model.values())

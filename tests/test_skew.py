@@ -4,7 +4,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import fits_broadcast, spread_over_cores, with_neighbours
+from almoner.functions.skew import (
+    drop_copies,
+    fits_broadcast,
+    split_by_key_filter,
+    spread_over_cores,
+    with_neighbours,
+)
 from tests.support import assert_rows
 
 
@@ -62,3 +68,20 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     enough = spark.range(100, numPartitions=n_cores)
     assert spread_over_cores(enough) is enough
     assert spread_over_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == n_cores
+
+
+def test_the_key_filter_passes_every_key_and_few_others(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(1)).cast("int").alias("page"))
+    keys = spark.range(0, 100_000, 10).toDF("page")
+    likely, others = split_by_key_filter(rows, keys, "page")
+    passed = {row.page for row in likely.collect()}
+    assert passed >= set(range(0, 100_000, 10)) and len(passed) < 10_000 + 900
+    assert others.count() == 100_000 - len(passed)
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_their_copies(spark):
+    rows = spark.range(0, 4040, 1, 4).select(F.pmod("id", 4000).alias("seq"))
+    rows = rows.withColumn("read_by", F.spark_partition_id()).checkpoint()
+    kept = drop_copies(rows, "seq").withColumn("kept_by", F.spark_partition_id()).collect()
+    assert sorted(row.seq for row in kept) == list(range(4000))
+    assert sum(row.read_by == row.kept_by for row in kept) >= 4000 - 50
