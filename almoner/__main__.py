@@ -25,13 +25,14 @@ from almoner.operators import (
     registry,
     reports,
 )
-from almoner.plans import ingest
+from almoner.plans import ingest, upkeep
 from almoner.streaming import collection, monitoring
 
 JOB_MODULES = (
     registry,
     extraction,
     ingest,
+    upkeep,
     keyed_writes,
     database,
     captures,
@@ -108,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         # The state has an entry per key or capture, which is more than a heap should hold.
         provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         builder = builder.config("spark.sql.streaming.stateStore.providerClass", provider)
-    if arguments.get("table") or arguments.get("database"):
+    if any(value for name, value in arguments.items() if name.endswith(("table", "database"))):
         # Named tables have to outlive the run. Trial tables stay out of the metastore.
         builder = builder.enableHiveSupport()
 

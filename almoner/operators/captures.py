@@ -5,10 +5,13 @@ once, and urls compare exactly. A capture is *usable* if its status is below 400
 One url may hold a large share of all captures, so nothing here gives a task all rows of a url.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import spread_over_cores, with_neighbours
+from almoner.functions.skew import split_by_key_filter, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles, scripts_of, with_payloads
 from almoner.schemas import BASE_URL, KEY_HEADER, PAGE_PATH, PROFILE_FIELDS
 from almoner.sources.files import CSV_OPTIONS
@@ -29,14 +32,23 @@ def archive_pages(spark: SparkSession, data_dir: str, archive: str | None = None
     Returns the size and SHA-256 of every body as read back.
     """
     archive = archive or new_work_dir(spark, "archive")
+    ensure_checkpoint_dir(spark)
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
 
     captures.where(F.lit(False)).write.parquet(archive, mode="ignore")
     archived = spark.read.schema(captures.schema).parquet(archive)
+
+    # What is new and what came twice is decided on `seq` alone. A new capture that came once, as
+    # nearly all do, goes from the scan straight to the archive.
+    successes = captures.where(F.col("status") < 400)
+    new = successes.groupBy("seq").count().join(archived, "seq", "left_anti").checkpoint()
+    likely, _ = split_by_key_filter(successes, new, "seq")
+    doubtful = likely.select("seq").distinct().join(new.where(F.col("count") == 1), "seq", "anti")
+    suspects, certain = split_by_key_filter(likely, doubtful.checkpoint(), "seq")
     (
-        captures.where(F.col("status") < 400)
-        .dropDuplicates(["seq"])
-        .join(archived, "seq", "left_anti")
+        suspects.dropDuplicates(["seq"])
+        .join(new, "seq", "left_semi")
+        .unionByName(certain)
         # Versions of one page compress far better side by side.
         .sortWithinPartitions("url", "seq")
         .write.parquet(archive, mode="append", compression="zstd")
@@ -132,35 +144,41 @@ def refetch_queue(
     min_probability: float = 0.25,
     base_url: str = BASE_URL,
     output_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Estimate for every stored key how likely its page has changed since it was last seen.
 
-    Changes are taken to come at a steady rate: the number of new profiles that a page showed over
-    the days from its first to its last valid capture, blended with the rate of all pages.
+    Changes are taken to come at a steady rate: how often a valid capture differed from the one
+    before, over the days from the page's first to its last, blended with the rate of all pages.
     Time runs until the newest capture of all, and a page never seen counts as changed. The keys
     that reach ``min_probability`` are written to the key file ``refetch_keys``.
     """
     output_dir = output_dir or new_work_dir(spark, "refetch")
     ensure_checkpoint_dir(spark)
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     prefix = base_url + PAGE_PATH
     day = F.unix_date(F.to_date("fetched_at"))
     pages = (
         spread_over_cores(captures)
         .where(F.col("url").startswith(prefix) & (F.col("status") < 400) & (F.col("html") != ""))
-        .select(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"), day.alias("day"), "html")
+        .select(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"), "fetched_at", "seq", "html")
     )
-    histories = (
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE_FIELDS)), 256))
+    versions = (
         parse_profiles(pages)
         .where(F.col("verdict") == "valid")
-        .withColumn("version", F.sha2(F.to_json(F.struct(*PROFILE_FIELDS)), 256))
+        .select("ein", "fetched_at", "seq", digest.alias("version"))
+        .distinct()
+    )
+    histories = (
+        with_neighbours(versions, "ein", ["fetched_at", "seq"], ["version"])
         .groupBy("ein")
         .agg(
-            (F.count_distinct("version") - 1).alias("n_changes"),
-            (F.max("day") - F.min("day")).alias("days_watched"),
-            F.max("day").alias("last_day"),
+            F.count_if(F.col("version") != F.col("previous.version")).alias("n_changes"),
+            (F.max(day) - F.min(day)).alias("days_watched"),
+            F.max(day).alias("last_day"),
         )
         .checkpoint()
     )
@@ -257,14 +275,17 @@ def payload_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_outages(
-    spark: SparkSession, data_dir: str, min_share: float = 0.5, min_failures: int = 3
+    spark: SparkSession, data_dir: str, outage_share: float = 0.7, min_odds: float = 1e5
 ) -> DataFrame:
     """The spells in which the site was down or throttling, and how much is still missing from each.
 
-    A fetch counts as failed if it got no response, status 429 or a server error. An outage is a run
-    of clock hours that each have ``min_failures`` such fetches, making up ``min_share`` of all.
-    ``n_urls_left`` counts the urls whose newest capture is still a failure from that outage.
+    A fetch counts as failed if it got no response, status 429 or a server error. A spell is a run
+    of clock hours whose fetches are ``min_odds`` times likelier if ``outage_share`` of them fail
+    than at the usual rate. Only evidence of health that is as strong cuts a spell in two, so an
+    hour with few fetches or none does not. ``n_urls_left`` counts the urls whose newest capture is
+    still a failure from that outage.
     """
+    ensure_checkpoint_dir(spark)
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
     status, failed = F.col("status"), F.col("failed")
     fetches = captures.select(
@@ -275,8 +296,7 @@ def fetch_outages(
         (status.isNull() | (status == 429) | (status >= 500)).alias("failed"),
     )
 
-    n_failed = F.col("n_failed")
-    bad_hours = (
+    hours = (
         fetches.drop("url")
         .distinct()
         .groupBy("hour")
@@ -286,7 +306,7 @@ def fetch_outages(
             F.count("*").alias("n_captures"),
             F.count_if(failed).alias("n_failed"),
         )
-        .where((n_failed >= min_failures) & (n_failed >= min_share * F.col("n_captures")))
+        .checkpoint()
     )
     left_behind = (
         fetches.groupBy("url")
@@ -295,11 +315,21 @@ def fetch_outages(
         .agg(F.count("*").alias("n_urls_left"))
     )
 
-    # This window has at most one row per hour of the calendar, whatever the number of captures.
-    outage = F.col("hour") - F.row_number().over(Window.orderBy("hour"))
+    # There is at most one row per hour of the calendar, whatever the number of captures. The usual
+    # rate is kept from the extremes, which a record that is all quiet or all outage would give.
+    counts = sorted(hours.select("hour", "n_captures", "n_failed").collect())
+    overall = sum(row.n_failed for row in counts) / max(sum(row.n_captures for row in counts), 1)
+    usual_share = min(max(overall, outage_share / 50), outage_share / 5)
+    per_failure = math.log(outage_share / usual_share)
+    per_success = math.log((1 - outage_share) / (1 - usual_share))
+    evidence = [(hour, bad * per_failure + (n - bad) * per_success) for hour, n, bad in counts]
+    spells = spark.createDataFrame(
+        list(strongest_runs(evidence, math.log(min_odds))), "outage int, last_hour int"
+    )
     return (
-        bad_hours.join(left_behind, "hour", "left")
-        .withColumn("outage", outage)
+        spells.select("outage", F.explode(F.sequence("outage", "last_hour")).alias("hour"))
+        .join(hours, "hour")
+        .join(left_behind, "hour", "left")
         .groupBy("outage")
         .agg(
             F.min("first_failure").alias("started_at"),
@@ -312,6 +342,25 @@ def fetch_outages(
     )
 
 
+def strongest_runs(evidence: Sequence[tuple[int, float]], least: float) -> Iterator[tuple[int, int]]:
+    """The first and last hour of each run whose evidence adds up to at least ``least``.
+
+    This is Page's cumulative sum. A run ends at its peak, once the sum has fallen from there by
+    ``least`` or has dropped to zero.
+    """
+    first, last, total, peak = None, None, 0.0, 0.0
+    for hour, weight in [*evidence, (None, -math.inf)]:
+        if first is None:
+            first = hour
+        total += weight
+        if total > peak:
+            last, peak = hour, total
+        elif total <= max(peak - least, 0):
+            if peak >= least:
+                yield first, last
+            first, total, peak = None, 0.0, 0.0
+
+
 def approx_distinct_urls(spark: SparkSession, data_dir: str, lg_buckets: int = 14) -> DataFrame:
     """Estimate how many different urls were fetched in each week, and up to its end.
 

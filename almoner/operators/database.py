@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS, PROFILE_FIELDS
-from almoner.sources.tables import replace_rows, trial_table
+from almoner.sources.tables import PARTITION, replace_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The columns that the standard schema requires, in the order in which missing ones are appended.
@@ -38,6 +38,16 @@ COPIED_COLUMNS = {"id": "ein", "cause": "categories"}
 
 # The characters that the site escapes in its payloads, as they read once the backslash is lost.
 LOST_ESCAPES = {"u0026": "&", "u0027": "'", "u003c": "<", "u003e": ">"}
+PAYLOAD_FIELDS = ("categories", "website", "address", "phone", "mission")
+
+# Where older collectors printed None for a missing part of "street street2, city state zip". A None
+# that starts a longer street, as in "None Such Road", is part of its name.
+PRINTED_NONE = (
+    r"\ANone(?= )(?! [^,]+ (None)?,)",
+    r"(?<= )None(?=, )",
+    r"(?<=, )None(?= \S* \S*\z)",
+    r"(?<= )None(?=( \S*)?\z)",
+)
 
 
 def query_table(
@@ -68,7 +78,7 @@ def high_rated_charities(
     """The stored profiles whose rating is strictly ``above`` a score."""
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     # Spark orders NaN above every number.
-    return spark.table(table).where((F.col("rating") > above) & ~F.isnan("rating"))
+    return spark.table(table).where((F.col("rating") > above) & ~F.isnan("rating")).drop(PARTITION)
 
 
 def count_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -94,7 +104,7 @@ def export_database(spark: SparkSession, database: str, output_dir: str) -> Data
     """
     export = f"{output_dir}/json_export"
     tables = {
-        table.name: spark.table(f"{database}.{table.name}")
+        table.name: spark.table(f"{database}.{table.name}").drop(PARTITION)
         for table in spark.catalog.listTables(database)
         if table.tableType in ("MANAGED", "EXTERNAL")
     }
@@ -240,26 +250,41 @@ def clean_stored_profiles(
 ) -> DataFrame:
     """Repair what older collectors and hand edits left in the profile table, without any page.
 
-    Lost escapes become their characters again, a ``None`` printed for a missing second street line
-    or ZIP code goes, a repeated cause is listed once, and a rating outside 0 to 100 becomes null.
-    Returns the repaired rows with the names of their ``changed_fields``.
+    The repairs are those of `profile_repairs`. Returns the repaired rows with the names of their
+    ``changed_fields``.
     """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    ensure_checkpoint_dir(spark)
     spark.catalog.refreshTable(table)
-    stored = spark.table(table)
 
-    texts = {field: F.col(field) for field in ("categories", "address", "mission")}
+    fields = ["rating", *PAYLOAD_FIELDS]
+    cleaned = spark.table(table).withColumn("before", F.struct(*fields))
+    for repair in profile_repairs().values():
+        cleaned = cleaned.withColumns(repair)
+    changed = [F.when(~F.col(field).eqNullSafe(F.col("before")[field]), field) for field in fields]
+    repaired = (
+        cleaned.select("ein", *fields, F.concat_ws(",", *changed).alias("changed_fields"))
+        .where(F.col("changed_fields") != "")
+        .checkpoint()
+    )
+    replace_rows(table, cleaned.drop("before"))
+    return repaired
+
+
+def profile_repairs() -> dict[str, dict[str, Column]]:
+    """The faults that can be mended without a page, each with the repaired value of its fields.
+
+    Lost escapes become their characters again, a ``None`` printed for a missing part of the address
+    goes, a repeated cause is listed once, and a rating outside 0 to 100 becomes null.
+    """
+    unescaped = {field: F.col(field) for field in PAYLOAD_FIELDS}
     for remains, character in LOST_ESCAPES.items():
-        texts = {f: F.replace(text, F.lit(remains), F.lit(character)) for f, text in texts.items()}
-    repairs = {
-        "rating": F.when(F.col("rating").between(0, 100), F.col("rating")),
-        "categories": F.array_join(F.array_distinct(F.split(texts["categories"], ", ")), ", "),
-        "address": F.regexp_replace(texts["address"], r"(?<= )None(?=, |\z)", ""),
-        "mission": texts["mission"],
+        for field, text in unescaped.items():
+            unescaped[field] = F.replace(text, F.lit(remains), F.lit(character))
+    rating, causes = F.col("rating"), F.split("categories", ", ")
+    return {
+        "lost_escape": unescaped,
+        "printed_none": {"address": F.regexp_replace("address", "|".join(PRINTED_NONE), "")},
+        "repeated_cause": {"categories": F.array_join(F.array_distinct(causes), ", ")},
+        "rating_out_of_range": {"rating": F.when(rating.between(0, 100), rating)},
     }
-    changed = [F.when(~value.eqNullSafe(F.col(field)), field) for field, value in repairs.items()]
-    cleaned = stored.withColumns({**repairs, "changed_fields": F.concat_ws(",", *changed)})
-
-    replace_rows(table, cleaned.drop("changed_fields"))
-    # `cleaned` keeps reading the table as it was, because the rewrite went to a new folder.
-    return cleaned.where(F.col("changed_fields") != "").select("ein", *repairs, "changed_fields")

@@ -7,7 +7,8 @@ its first occurrence, at any depth, decides even if it holds no value.
 
 Everything is a column expression that runs where the page is read, and no page can make one fail.
 The jobs work on *usable* captures, those with a status below 400 and a body. They drop repeated
-deliveries after the extraction, so that this shuffles the narrow results and not the HTML.
+deliveries after the extraction, so that this shuffles the narrow results and not the HTML. Those
+whose results are as wide as the page drop them first, and shuffle only the repeated captures.
 """
 
 import html
@@ -28,7 +29,7 @@ from almoner.functions.json_text import (
     scalar_value,
     string_value,
 )
-from almoner.functions.skew import spread_over_cores
+from almoner.functions.skew import drop_copies, spread_over_cores
 from almoner.schemas import PROFILE_FIELDS
 
 # Names, tokens and formats of the rating site's pages.
@@ -52,7 +53,7 @@ FLAT_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "a", "title")
 COMMENT = r"!--.*?(?:-->|\z)"
 SCRIPT_BODY = r"(?>[^<]*)(?:<(?!/script\s*+>)[^<]*)*+"
 SCRIPT = rf"(?is)<(?:{COMMENT}|script(?=[\s>])(?:([^>]*+>{SCRIPT_BODY})</script|.*))"
-UNSEEN = rf"(?is)<(?:{COMMENT}|(script|style)[\s>][^<]*(?:<(?!/\1\s*+>)[^<]*)*+(?:<[^>]*>)?)"
+RAW_TEXT_END = r"[\s>][^<]*(?:<(?!/\1\s*+>)[^<]*)*+(?:<[^>]*>)?"
 TAG_END = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 
 # A page's payloads are searched as one text. JSON allows this character neither inside nor
@@ -81,13 +82,11 @@ def extract_profiles_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripts of every usable capture in document order, with type and raw body."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = drop_copies(spread_over_cores(captures).where(F.col("status") < 400), "seq")
     script_type = _script_type(F.col("script.attributes"))
-    return (
-        pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
-        .select("seq", "position", script_type.alias("script_type"), "script.body")
-        .distinct()
-    )
+    return pages.select(
+        "seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script")
+    ).select("seq", "position", script_type.alias("script_type"), "script.body")
 
 
 def extract_jsonld(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def decode_payloads(
     ``escaped`` tells whether the payload came out of a string literal or is the body as it stands.
     """
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
+    pages = drop_copies(spread_over_cores(captures).where(F.col("status") < 400), "seq")
     body = F.col("script.body")
     return (
         pages.select("seq", F.posexplode(scripts_of(F.col("html"))).alias("position", "script"))
@@ -122,7 +121,6 @@ def decode_payloads(
             F.col("nested").isNotNull().alias("escaped"),
             F.coalesce("nested", body).alias("payload"),
         )
-        .distinct()
     )
 
 
@@ -206,7 +204,8 @@ def heading_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organization's name as the heading of every usable capture shows it."""
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
     pages = spread_over_cores(captures).where((F.col("status") < 400) & (F.col("html") != ""))
-    return parse_elements(pages.select("seq", "url", "html"), {"name": NAME_HEADING}).distinct()
+    pages = pages.select("seq", "url", "html")
+    return parse_elements(pages, {"name": NAME_HEADING}, skipped_tags=["script"]).distinct()
 
 
 def extract_by_tag_and_class(
@@ -421,15 +420,18 @@ def with_rating(pages: DataFrame, compat: bool = False) -> DataFrame:
     return pages.withColumn("rating", score.try_cast("double"))
 
 
-def parse_elements(pages: DataFrame, elements: Mapping[str, str]) -> DataFrame:
+def parse_elements(
+    pages: DataFrame, elements: Mapping[str, str], skipped_tags: Sequence[str] = ("script", "style")
+) -> DataFrame:
     """Replace the column ``html`` by the text of ``elements``, each a ``tag`` or ``tag.class``.
 
-    The first such element outside comments, scripts and styles counts. Its inner tags are removed,
+    The first such element outside comments and ``skipped_tags`` counts. Its inner tags are removed,
     character entities are decoded once and white space is stripped from both ends. The text is
     null if there is no such element or it is never closed.
     """
+    unseen = f"(?is)<(?:{COMMENT}|({'|'.join(skipped_tags)}){RAW_TEXT_END})"
     # An empty tag stands in for what is removed, so that the text around it cannot form a new tag.
-    parsed = pages.withColumn("markup", F.regexp_replace("html", UNSEEN, "<x>"))
+    parsed = pages.withColumn("markup", F.regexp_replace("html", unseen, "<x>"))
     texts = []
     for position, (column, selector) in enumerate(elements.items()):
         if not re.fullmatch(r"""[A-Za-z][A-Za-z0-9-]*(\.[^\s"']+)?""", selector):

@@ -7,16 +7,22 @@ meet one are salted.
 
 import re
 import string
+from collections import defaultdict
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS
+from almoner.functions.skew import N_SALTS, fits_broadcast
 from almoner.schemas import BASE_URL, KEY_PATTERN, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
+# The keys that a search has not reached yet are kept in buckets of about this many.
+KEYS_PER_BUCKET = 1_000_000
+
 # Contact details that stand for "none" and relate nobody.
 PLACEHOLDER_PHONE = "0000000000"
 PLACEHOLDER_WEBSITE = "social.example.com"
@@ -63,6 +69,8 @@ def resolve_redirects(
         unfinished = paths.where(F.col("outcome").isNull()).withColumn(
             "salt", F.pmod(F.hash("url"), N_SALTS)
         )
+        if unfinished.isEmpty():
+            break
         onward = sequels.select(
             F.col("url").alias("reached"), F.struct("reached", "hops", "outcome").alias("sequel")
         )
@@ -86,13 +94,15 @@ def resolve_redirects(
     )
 
 
-def moved_charities(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+def moved_charities(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, table: str | None = None
+) -> DataFrame:
     """The stored profiles whose page now redirects to the live page of another key, ``new_ein``.
 
     These organizations have merged or were given a new key. Where ``new_is_stored``, the table
     holds them twice.
     """
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     page_of_key = rf"\A{re.escape(base_url + PAGE_PATH)}([0-9]{{9}})\z"
     moves = (
@@ -115,53 +125,80 @@ def moved_charities(spark: SparkSession, data_dir: str, base_url: str = BASE_URL
     )
 
 
-def discover_linked_keys(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+def discover_linked_keys(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, table: str | None = None
+) -> DataFrame:
     """The keys not stored yet that links lead to, starting from the pages of the stored keys.
 
     A key's page is its newest usable capture. ``hops`` is the least number of links, and
     ``via_ein`` the lowest key that links to it on such a path. The search is breadth-first.
+    A key leaves the table of unreached keys with its links, so no page is looked at twice, and a
+    level reads only the buckets of that table that it leads into.
     """
     work_dir = new_work_dir(spark, "discovery")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     prefix = base_url + PAGE_PATH
     link = rf'href="(?:{re.escape(base_url)})?+{PAGE_PATH}([0-9]{{9}})"'
-    (
+    links = (
         captures.where(F.col("url").startswith(prefix))
         .where((F.col("status") < 400) & (F.col("html") != ""))
         .select(
-            F.substr("url", F.lit(len(prefix) + 1)).alias("via_ein"),
+            F.substr("url", F.lit(len(prefix) + 1)).alias("ein"),
             "seq",
             F.array_distinct(F.regexp_extract_all("html", F.lit(link))).alias("targets"),
         )
-        .where(F.col("via_ein").rlike(KEY_PATTERN))
-        .groupBy("via_ein")
+        .where(F.col("ein").rlike(KEY_PATTERN))
+        .groupBy("ein")
         .agg(F.max_by("targets", "seq").alias("targets"))
-        .write.parquet(f"{work_dir}/links")
+        .checkpoint()
+    )
+    stored = charities.select("ein", F.lit(True).alias("is_reached")).dropna()
+    n_buckets, is_reached = links.count() // KEYS_PER_BUCKET + 1, F.col("is_reached")
+    bucket = F.pmod(F.xxhash64("ein"), n_buckets).cast("int").alias("bucket")
+    keys = (
+        links.select(F.explode("targets").alias("ein"))
+        .distinct()
+        .join(links, "ein", "full")
+        .join(stored, "ein", "left")
+        .select("ein", "targets", F.when(is_reached, F.col("ein")).alias("via_ein"), bucket)
     )
-    links = spark.read.parquet(f"{work_dir}/links")
 
-    # Every level is written once, as a partition of one table, and never rewritten.
-    start = charities.where(F.col("ein").rlike(KEY_PATTERN))
-    start.select("ein", F.col("ein").alias("via_ein")).write.parquet(f"{work_dir}/reached/hops=0")
-    hops = 0
-    while True:
-        reached = spark.read.schema("ein string, via_ein string, hops int").parquet(
-            f"{work_dir}/reached"
-        )
-        frontier = reached.where(F.col("hops") == hops).select(F.col("ein").alias("via_ein"))
-        if frontier.isEmpty():
-            return reached.where(F.col("hops") > 0).select("ein", "hops", "via_ein")
-        hops += 1
-        (
-            links.join(frontier, "via_ein", "left_semi")
-            .select(F.explode("targets").alias("ein"), "via_ein")
+    # Each level writes the buckets that it touches anew, split into the reached keys and the rest.
+    levels, level_of = [], dict.fromkeys(range(n_buckets), 0)
+    for hops in count():
+        keys = keys.withColumn("is_reached", F.col("via_ein").isNotNull())
+        folder = f"{work_dir}/hops={hops}"
+        keys.hint("rebalance", "bucket").write.parquet(folder, partitionBy=["is_reached", "bucket"])
+        levels.append(spark.read.schema(keys.schema).parquet(folder))
+        arrivals = (
+            levels[hops]
+            .where(is_reached)
+            .select(F.col("ein").alias("via_ein"), F.explode("targets").alias("ein"))
             .groupBy("ein")
             .agg(F.min("via_ein").alias("via_ein"))
-            .join(reached, "ein", "left_anti")
-            .write.parquet(f"{work_dir}/reached/hops={hops}")
+            .checkpoint()
         )
+        touched = defaultdict(list)
+        for (number,) in arrivals.select(bucket).distinct().collect():
+            touched[level_of[number]].append(number)
+            level_of[number] = hops + 1
+        if not touched:
+            break
+        unreached = [
+            levels[level].where(~is_reached & F.col("bucket").isin(numbers))
+            for level, numbers in touched.items()
+        ]
+        keys = (
+            reduce(DataFrame.union, unreached)
+            .select("ein", "targets", "bucket")
+            .join(F.broadcast(arrivals) if fits_broadcast(arrivals) else arrivals, "ein", "left")
+        )
+
+    schema = "ein string, via_ein string, hops int, is_reached boolean, bucket int"
+    found = spark.read.schema(schema).parquet(work_dir).where(is_reached & (F.col("hops") > 0))
+    return found.select("ein", "hops", "via_ein")
 
 
 def related_charity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

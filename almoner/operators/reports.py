@@ -2,7 +2,8 @@
 
 Where ``registry_master`` has several rows for a key, the one with the highest ``row_id`` speaks
 for it. A profile's causes are the distinct pieces of its ``categories``, and a rating outside 0 to
-100 counts as missing unless a report says otherwise.
+100 counts as missing unless a report says otherwise. Profiles come from the folder's ``charities``,
+or from the live ``table`` if a report is given one.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, with_neighbours
+from almoner.operators.database import profile_repairs
 from almoner.schemas import BASE_URL, HIGH_RATING, KEY_PATTERN, NO_GROUP, PAGE_PATH
 from almoner.sources.files import read_key_file
 from almoner.workspace import ensure_checkpoint_dir
@@ -24,12 +26,14 @@ BM25_B = 0.75
 ZIP_AT_END = r" [0-9]{5}(-[0-9]{4})?\z"
 
 
-def state_coverage(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+def state_coverage(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, table: str | None = None
+) -> DataFrame:
     """Per state, how many registered keys are listed, fetched, stored and highly rated."""
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
     keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     registered = (
         master.where(F.col("ein").isNotNull())
@@ -61,13 +65,15 @@ def state_coverage(spark: SparkSession, data_dir: str, base_url: str = BASE_URL)
     )
 
 
-def registry_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_group_summary(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Roll chapters up to their parent group: reach, total income and how their profiles rate.
 
     ``largest_ein`` is the member with the highest income, ties going to the lowest key.
     """
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     # In decimal, so that no sum of damaged amounts can overflow.
     income = F.col("income_amt").cast("decimal(20)")
@@ -94,9 +100,9 @@ def registry_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cause_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_rating_summary(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per cause, the numbers of organizations and the mean and exact median of their ratings."""
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     rating, n = F.col("rating"), F.col("n")
     frequencies = (
         charities.select(
@@ -126,9 +132,11 @@ def cause_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_rated_by_state_cause(spark: SparkSession, data_dir: str, n_places: int = 5) -> DataFrame:
+def top_rated_by_state_cause(
+    spark: SparkSession, data_dir: str, n_places: int = 5, table: str | None = None
+) -> DataFrame:
     """The best-rated organizations per registry state and cause, ties going to the lowest key."""
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
     states = master.groupBy("ein").agg(F.max_by("state", "row_id").alias("state")).dropna()
@@ -146,14 +154,16 @@ def top_rated_by_state_cause(spark: SparkSession, data_dir: str, n_places: int =
     )
 
 
-def peer_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_rating_percentiles(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Place every rated organization among its peers, since large ones rate higher throughout.
 
     Peers share the ``sector`` and the ``income_digits``, which is 0 without a positive income.
     ``percentile`` is the exact share of them that rate lower, with ties counting half.
     """
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
     income = F.col("income_amt")
@@ -181,27 +191,28 @@ def peer_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_quality_report(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Count the stored profiles that have each known ``fault``, with the lowest key as an example.
 
     Only the key and the name are required. Any other field is at fault if it has a value that
-    cannot be right.
+    cannot be right, which includes all that `database.clean_stored_profiles` would repair.
     """
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     ein, phone, website = F.col("ein"), F.col("phone"), F.col("website")
     digits = F.regexp_replace(phone, "[^0-9]+", "")
-    causes = F.split("categories", ", ")
     faults = {
         "no_key": ein.isNull() | (ein == ""),
         "malformed_key": (ein != "") & ~ein.rlike(KEY_PATTERN),
         "no_name": F.col("name").isNull() | (F.trim("name") == ""),
-        "rating_out_of_range": ~F.col("rating").between(0, 100),
-        "repeated_cause": F.array_size(causes) > F.array_size(F.array_distinct(causes)),
         "unusable_phone": (phone != "") & ((F.length(digits) != 10) | ~digits.rlike("[1-9]")),
         "unusable_website": (website != "") & ~website.contains("."),
         "address_without_zip": (F.col("address") != "") & ~F.col("address").rlike(ZIP_AT_END),
     }
+    for fault, repair in profile_repairs().items():
+        faults[fault] = F.array(*repair.values()) != F.array(*repair)
     findings = [
         F.struct(
             F.lit(fault).alias("fault"),
@@ -215,7 +226,10 @@ def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mission_search(
-    spark: SparkSession, data_dir: str, search: str = "tutoring mentor children"
+    spark: SparkSession,
+    data_dir: str,
+    search: str = "tutoring mentor children",
+    table: str | None = None,
 ) -> DataFrame:
     """Score the stored missions that contain any word of ``search`` by BM25.
 
@@ -226,7 +240,7 @@ def mission_search(
     if not terms:
         raise ValueError(f"There is no word to search for in {search!r}.")
     ensure_checkpoint_dir(spark)
-    charities = spark.read.parquet(f"{data_dir}/charities.parquet")
+    charities = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     # The missions are read once. Their lengths and term counts serve both statistics and scores.
     lowered = F.translate("mission", string.ascii_uppercase, string.ascii_lowercase)

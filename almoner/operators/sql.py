@@ -85,20 +85,32 @@ SELECT file_name, line_no, ein, outcome,
 FROM decided
 """
 
+_UPDATED_FACT = """
+    CASE WHEN cells[list_position(header, '{header}')] IS NULL THEN entry.{fact}
+         WHEN upper(trim(CAST({new} AS VARCHAR))) = upper(trim(CAST(entry.{fact} AS VARCHAR)))
+         THEN entry.{fact} ELSE {new} END AS {fact}"""
+_RELEASED_FACTS = [
+    ("name", "NAME", "line.name"),
+    ("street", "STREET", "line.street"),
+    ("city", "CITY", "line.city"),
+    ("state", "STATE", "upper(trim(line.state))"),
+    ("zip", "ZIP", "line.zip"),
+    ("group_no", "GROUP", "nullif(cells[list_position(header, 'GROUP')], '')"),
+    ("subsection", "SUBSECTION", "nullif(cells[list_position(header, 'SUBSECTION')], '')"),
+    ("ruling", "RULING", "nullif(cells[list_position(header, 'RULING')], '')"),
+    ("ntee_cd", "NTEE_CD", "nullif(cells[list_position(header, 'NTEE_CD')], '')"),
+    ("asset_amt", "ASSET_AMT", "loaded.asset_amt"),
+    ("income_amt", "INCOME_AMT", "loaded.income_amt"),
+]
+_UPDATED_FACTS = ",".join(
+    _UPDATED_FACT.format(fact=fact, header=header, new=new) for fact, header, new in _RELEASED_FACTS
+)
+
 EXTEND_REGISTRY_MASTER = f"""
 WITH {REGISTRY_RECORDS}, {REGISTRY_ENTRIES},
 loaded AS (SELECT * FROM ({REGISTRY_VALIDATED_LOAD}) WHERE outcome = 'loaded'),
 changed AS (
-    SELECT line.ein, coalesce(line.name, entry.name) AS name,
-           coalesce(line.street, entry.street) AS street, coalesce(line.city, entry.city) AS city,
-           coalesce(line.state, entry.state) AS state, coalesce(line.zip, entry.zip) AS zip,
-           coalesce(nullif(cells[list_position(header, 'GROUP')], ''), group_no) AS group_no,
-           coalesce(nullif(cells[list_position(header, 'SUBSECTION')], ''), subsection)
-               AS subsection,
-           coalesce(nullif(cells[list_position(header, 'RULING')], ''), ruling) AS ruling,
-           coalesce(nullif(cells[list_position(header, 'NTEE_CD')], ''), ntee_cd) AS ntee_cd,
-           coalesce(loaded.asset_amt, entry.asset_amt) AS asset_amt,
-           coalesce(loaded.income_amt, entry.income_amt) AS income_amt
+    SELECT line.ein, {_UPDATED_FACTS}
     FROM records AS line
     JOIN loaded USING (file_name, line_no)
     LEFT JOIN entries AS entry ON entry.ein = line.ein
@@ -263,28 +275,35 @@ WHERE ein <> ''
 GROUP BY ein
 """
 
-CLEAN_STORED_PROFILES = """
+CLEAN_STORED_PROFILES = r"""
 WITH unescaped AS (
-    SELECT ein, rating,
-           {'categories': categories, 'address': address, 'mission': mission} AS stored,
-           replace(replace(replace(replace(COLUMNS('^(categories|address|mission)$'),
+    SELECT ein, rating, charities AS stored,
+           replace(replace(replace(replace(COLUMNS('^(categories|website|address|phone|mission)$'),
                'u0026', '&'), 'u0027', ''''), 'u003c', '<'), 'u003e', '>')
     FROM charities
 ),
+parts AS (
+    SELECT *, string_split(categories, ', ') AS causes,
+           if(regexp_matches(address, '^None [^,]+ (None)?,'), address,
+              regexp_replace(address, '^None ', ' ')) AS line
+    FROM unescaped
+),
 cleaned AS (
-    SELECT ein, stored, rating AS stored_rating,
-           if(rating BETWEEN 0 AND 100, rating, NULL) AS rating,
+    SELECT ein, stored, if(rating BETWEEN 0 AND 100, rating, NULL) AS rating,
            array_to_string(
                [cause FOR cause, place IN causes IF list_position(causes, cause) = place], ', '
            ) AS categories,
-           regexp_replace(address, ' None(, |$)', ' \\1', 'g') AS address,
-           mission
-    FROM (SELECT *, string_split(categories, ', ') AS causes FROM unescaped)
+           regexp_replace(regexp_replace(regexp_replace(replace(line, ' None, ', ' , '),
+               ', None( [^ ]* [^ ]*)$', ', \1'), ' None( [^ ]*)$', ' \1'), ' None$', ' ') AS address,
+           website, phone, mission
+    FROM parts
 )
-SELECT ein, rating, categories, address, mission,
-       concat_ws(',', if(rating IS DISTINCT FROM stored_rating, 'rating', NULL),
+SELECT ein, rating, categories, website, address, phone, mission,
+       concat_ws(',', if(rating IS DISTINCT FROM stored.rating, 'rating', NULL),
                       if(categories <> stored.categories, 'categories', NULL),
+                      if(website <> stored.website, 'website', NULL),
                       if(address <> stored.address, 'address', NULL),
+                      if(phone <> stored.phone, 'phone', NULL),
                       if(mission <> stored.mission, 'mission', NULL)) AS changed_fields
 FROM cleaned
 WHERE changed_fields <> ''
@@ -314,27 +333,6 @@ FROM numbered
 GROUP BY url, html, stretch
 """
 
-FETCH_OUTAGES = """
-WITH fetches AS (
-    SELECT DISTINCT seq, fetched_at, coalesce(status = 429 OR status >= 500, true) AS failed,
-           seq = max(seq) OVER (PARTITION BY url) AS is_newest
-    FROM page_captures
-),
-bad_hours AS (
-    SELECT date_trunc('hour', fetched_at) AS hour_start FROM fetches GROUP BY hour_start
-    HAVING count(*) FILTER (failed) >= greatest(3, count(*) / 2)
-),
-outage_hours AS (
-    SELECT hour_start, hour_start - to_hours(row_number() OVER (ORDER BY hour_start)) AS outage
-    FROM bad_hours
-)
-SELECT min(fetched_at) FILTER (failed) AS started_at, max(fetched_at) FILTER (failed) AS ended_at,
-       count(*) AS n_captures, count(*) FILTER (failed) AS n_failed,
-       count(*) FILTER (failed AND is_newest) AS n_urls_left
-FROM fetches JOIN outage_hours ON date_trunc('hour', fetched_at) = hour_start
-GROUP BY outage
-"""
-
 # Reconciliation
 
 # The nine digits behind the column `raw_key`, or null.
@@ -495,7 +493,12 @@ WITH tested AS (
            phone <> '' AND NOT (regexp_full_match(phone, '[^0-9]*([0-9][^0-9]*){10}')
                                 AND regexp_matches(phone, '[1-9]')) AS unusable_phone,
            regexp_full_match(website, '[^.]+') AS unusable_website,
-           NOT regexp_matches(address, '^$| [0-9]{5}(-[0-9]{4})?$') AS address_without_zip
+           NOT regexp_matches(address, '^$| [0-9]{5}(-[0-9]{4})?$') AS address_without_zip,
+           regexp_matches(concat_ws(' ', categories, website, address, phone, mission),
+                          'u0026|u0027|u003c|u003e') AS lost_escape,
+           regexp_matches(address, ' None, |, None [^ ]* [^ ]*$| None( [^ ]*)?$')
+           OR address LIKE 'None %' AND NOT regexp_matches(address, '^None [^,]+ (None)?,')
+               AS printed_none
     FROM charities
 )
 SELECT fault, count(*) FILTER (is_faulty) AS n_profiles, n_profiles / count(*) AS share,

@@ -8,16 +8,19 @@ every run tries the failed keys anew.
 
 The jobs that take a ``data_dir`` find their inputs there as Parquet tables. Those that change the
 profile table work on a trial copy of the folder's ``charities`` unless they are given a ``table``.
+Those that only read it take that snapshot, or the live ``table`` if they are given one.
 """
 
+import codecs
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast, spread_over_cores
+from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, spread_over_cores
 from almoner.operators.extraction import parse_profiles
 from almoner.operators.registry import registry_state_keys
 from almoner.schemas import (
@@ -36,15 +39,23 @@ from almoner.sources.files import (
     read_key_file,
     read_saved_pages,
 )
-from almoner.sources.tables import create_table, replace_rows, trial_table
+from almoner.sources.tables import PARTITION, append_rows, create_table, replace_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # What a run can do with a key.
 FAILURES = ("no_page", "parse_error", "no_name")
 OUTCOMES = ("already_stored", *FAILURES, "stored")
 
-# The size, in 64-bit words, of the filter that stands in for keys too many to broadcast.
-KEY_FILTER_WORDS = 2**19
+# The byte-order marks, and the charsets that are tried if neither a mark nor a declaration fits.
+MARKED_CHARSETS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16le",
+    codecs.BOM_UTF16_BE: "utf-16be",
+}
+FALLBACK_CHARSETS = ("utf-8", "windows-1252")
+
+# Python has codecs of these names, but they are no charsets.
+OTHER_CODECS = ("charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape")
 
 
 def ingest(
@@ -89,8 +100,7 @@ def ingest(
     outcomes = spark.read.parquet(outcomes_path)
 
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)
-    # Further columns of the table stay null. If it lacks a profile column, the insert fails.
-    stored.limit(0).unionByName(new_rows, allowMissingColumns=True).write.insertInto(table)
+    append_rows(table, new_rows)
     return outcomes
 
 
@@ -133,7 +143,8 @@ def decide_keys(
     """One row per listed ``ein``: its ``n_lines``, ``outcome``, deciding ``seq`` and profile.
 
     A key that is not ``already_stored`` is ``stored`` from its newest valid capture, whatever
-    failed later. Without one, its newest capture of any kind tells what went wrong.
+    failed later. Without one, its newest capture of any kind tells what went wrong. Only a key's
+    newest successful response is parsed, and the older ones just where that gives no profile.
     """
     ensure_checkpoint_dir(keys.sparkSession)
     listed = keys.where(F.col("ein").isNotNull()).groupBy("ein").agg(F.count("*").alias("n_lines"))
@@ -142,36 +153,64 @@ def decide_keys(
     else:
         known = stored.select("ein", F.lit(True).alias("is_stored"))
         listed = listed.join(known, "ein", "left").fillna({"is_stored": False})
-    listed = listed.checkpoint()
 
-    is_valid = F.col("verdict") == "valid"
-    profile = F.when(is_valid, F.struct(*PROFILE_FIELDS))
-    capture = F.struct("seq", "verdict", profile.alias("profile"))
+    prefix, success = base_url + PAGE_PATH, F.when(F.col("status") < 400, F.col("seq"))
+    attempts = (
+        captures.where(F.col("url").startswith(prefix))
+        .groupBy(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
+        .agg(
+            F.max("seq").alias("last_seq"),
+            F.min(success).alias("first_success"),
+            F.max(success).alias("last_success"),
+        )
+    )
+    listed = listed.join(attempts, "ein", "left").checkpoint()
+    pending = listed.where(~F.col("is_stored") & F.col("last_success").isNotNull())
+
+    successes, is_valid = captures.where(F.col("status") < 400), F.col("verdict") == "valid"
+    newest = pending.select(F.col("last_success").alias("seq"))
+    parsed = parse_captures_of(newest, successes, base_url).checkpoint()
+    unsettled = (
+        pending.where(F.col("first_success") < F.col("last_success"))
+        .join(parsed.where(~is_valid).select("ein").distinct(), "ein")
+        .select("ein")
+        .checkpoint()
+    )
+    if not unsettled.isEmpty():
+        parsed = parsed.unionByName(parse_captures_of(unsettled, successes, base_url))
+
+    profile = F.when(is_valid, F.struct(*PROFILE_FIELDS)).alias("profile")
     chosen = (
-        parse_captures_of(listed.where(~F.col("is_stored")).select("ein"), captures, base_url)
-        .groupBy("ein")
-        .agg(F.max_by(capture, F.struct(is_valid, "seq")).alias("capture"))
+        parsed.groupBy("ein")
+        .agg(F.max_by(F.struct("seq", "verdict", profile), F.struct(is_valid, "seq")).alias("best"))
+        .select("ein", "best.*")
     )
+    is_pending = ~F.col("is_stored")
     outcome = (
-        F.when(F.col("is_stored"), "already_stored")
-        .when(F.col("capture.verdict") == "valid", "stored")
-        .otherwise(F.coalesce("capture.verdict", F.lit("no_page")))
+        F.when(~is_pending, "already_stored")
+        .when(is_valid, "stored")
+        .when(F.col("seq") == F.col("last_seq"), F.col("verdict"))
+        .otherwise("no_page")
     )
+    seq = F.when(is_pending, F.when(is_valid, F.col("seq")).otherwise(F.col("last_seq")))
     return (
         listed.join(chosen, "ein", "left")
-        .withColumn("capture", F.when(~F.col("is_stored"), F.col("capture")))
-        .select("ein", "n_lines", outcome.alias("outcome"), "capture.seq", "capture.profile.*")
+        .withColumns({"outcome": outcome, "seq": seq})
+        .withColumn("profile", F.when(is_pending, F.col("profile")))
+        .select("ein", "n_lines", "outcome", "seq", "profile.*")
     )
 
 
-def parse_captures_of(keys: DataFrame, captures: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """``ein``, ``seq``, profile fields and ``verdict`` of the captures of the pages of ``keys``.
+def parse_captures_of(
+    wanted: DataFrame, captures: DataFrame, base_url: str = BASE_URL
+) -> DataFrame:
+    """``ein``, ``seq``, profile fields and ``verdict`` of the ``wanted`` captures of keys' pages.
 
-    An unusable capture has the verdict ``no_page``. No join shuffles the HTML. Keys that are too
-    many to broadcast are hashed into a bit filter of fixed size, which lets some pages of other
-    keys through. The caller drops those once it has reduced them to a row per key.
+    ``wanted`` has the one column ``ein`` or ``seq``. An unusable capture has the verdict
+    ``no_page``. No join shuffles the HTML. Values that are too many to broadcast are hashed into a
+    filter, which lets a few other captures through. The caller drops those from the narrow result.
     """
-    prefix = base_url + PAGE_PATH
+    prefix, (column,) = base_url + PAGE_PATH, wanted.columns
     is_usable = F.coalesce((F.col("status") < 400) & (F.col("html") != ""), F.lit(False))
     pages = spread_over_cores(captures.where(F.col("url").startswith(prefix))).select(
         F.substr("url", F.lit(len(prefix) + 1)).alias("ein"),
@@ -179,14 +218,10 @@ def parse_captures_of(keys: DataFrame, captures: DataFrame, base_url: str = BASE
         is_usable.alias("is_usable"),
         F.when(is_usable, F.col("html")).alias("html"),
     )
-    if fits_broadcast(keys):
-        pages = pages.join(F.broadcast(keys), "ein", "left_semi")
+    if fits_broadcast(wanted):
+        pages = pages.join(F.broadcast(wanted), column, "left_semi")
     else:
-        word, bit = F.pmod(F.xxhash64("ein"), KEY_FILTER_WORDS), F.pmod(F.hash("ein"), 64)
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        key_filter = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        may_be_wanted = (word == F.col("word")) & (F.bit_get("bits", bit) == 1)
-        pages = pages.join(F.broadcast(key_filter), may_be_wanted, "left_semi")
+        pages, _ = split_by_key_filter(pages, wanted, column)
     verdict = F.when(F.col("is_usable"), F.col("verdict")).otherwise("no_page")
     return parse_profiles(pages).withColumn("verdict", verdict).drop("is_usable")
 
@@ -198,7 +233,7 @@ def ingest_profiles(
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     key_file, captures_path = f"{data_dir}/key_lines.parquet", f"{data_dir}/page_captures.parquet"
     ingest(spark, key_file, captures_path, table, output_dir)
-    return spark.table(table)
+    return spark.table(table).drop(PARTITION)
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,32 +309,99 @@ def saved_page_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def transcode_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the saved pages in ``folder`` by `decode_saved_pages`, with their names and missions."""
+    pages = decode_saved_pages(spark, folder).withColumn("text", F.col("html"))
+    return parse_profiles(pages).select(
+        "ein", "declared", "charset", F.col("text").alias("html"), "name", "mission"
+    )
+
+
+def decode_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files ``<key>_html.txt`` in ``folder``, each in the ``charset`` that it fits.
+
+    That is the first in which the whole file is valid, of: the charset of a byte-order mark, the
+    one ``declared`` in the first meta tag to name any, UTF-8 and Windows-1252. The mark is dropped.
+    If none fits, ``charset`` is null and the text is that of `saved_page_scan`.
+    """
+
+    def decode_one(content: bytes, declared: str | None) -> tuple[str | None, str | None]:
+        mark = next((mark for mark in MARKED_CHARSETS if content.startswith(mark)), b"")
+        for charset in filter(None, [MARKED_CHARSETS.get(mark), declared, *FALLBACK_CHARSETS]):
+            try:
+                if codecs.lookup(charset).name not in OTHER_CODECS:
+                    # Encoding again refuses the lone surrogates that a few charsets can spell.
+                    content.decode(charset).encode()
+                    return charset, content.removeprefix(mark).decode(charset)
+            except (LookupError, UnicodeError):
+                continue
+        return None, None
+
+    # Spark's own decode knows only a few charsets, and fails the query on a bad byte.
+    @F.pandas_udf("charset string, html string")
+    def decode(contents: pd.Series, declared: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(decode_one, contents, declared), columns=["charset", "html"])
+
+    name, content = F.col("file_name"), F.col("content")
+    meta_tags = F.regexp_extract_all(
+        F.decode(content, "ISO-8859-1"), F.lit(r"(?i)<meta[\s/][^>]*+"), 0
+    )
+    declared = F.regexp_extract(F.array_join(meta_tags, ">"), r"""(?i)charset=["']?([\w-]*)""", 1)
+    as_utf8 = F.regexp_replace(F.make_valid_utf8(content.cast("string")), LEADING_BYTE_ORDER_MARK, "")
+    return (
+        read_saved_pages(spark, folder)
+        .where(name.endswith(PAGE_SUFFIX) & (name != PAGE_SUFFIX))
+        .withColumn("declared", F.nullif(F.lower(declared), F.lit("")))
+        .withColumn("decoded", decode(content, "declared"))
+        .select(
+            F.left(name, F.length(name) - len(PAGE_SUFFIX)).alias("ein"),
+            F.octet_length(content).cast("bigint").alias("n_bytes"),
+            "declared",
+            "decoded.charset",
+            F.coalesce("decoded.html", as_utf8).alias("html"),
+        )
+    )
+
+
 def ingest_saved_pages(
-    spark: SparkSession, folder: str, table: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    output_dir: str | None = None,
+    transcode: bool = False,
 ) -> DataFrame:
     """Ingest offline from saved page files, whose names give the keys. Returns the added rows.
 
-    Files of stored keys are passed over. What became of each other file is written to
-    ``saved_page_outcomes``, which thereby reports those that gave no profile.
+    Files are read as UTF-8, or with ``transcode`` by `decode_saved_pages`. Those of stored keys are
+    passed over. What became of each other file is written to ``saved_page_outcomes``, which thereby
+    reports those that gave no profile.
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet", for_append=True)
     outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/saved_page_outcomes"
     create_table(spark, table, PROFILE_COLUMNS)
     spark.catalog.refreshTable(table)
-    stored = spark.table(table)
+    stored = spark.table(table).select("ein")
 
-    pages = saved_page_scan(spark, folder).join(stored, "ein", "left_anti")
+    # The pending keys are found from the names alone, and only profiles are ever joined.
+    pages = decode_saved_pages(spark, folder) if transcode else saved_page_scan(spark, folder)
+    if fits_broadcast(stored):
+        profiles = parse_profiles(pages.join(F.broadcast(stored), "ein", "left_anti"))
+    else:
+        ensure_checkpoint_dir(spark)
+        pending = pages.select("ein").join(stored.dropna(), "ein", "left_anti").checkpoint()
+        likely, _ = split_by_key_filter(pages, pending, "ein")
+        profiles = parse_profiles(likely).join(pending, "ein")
     outcome = (
         F.when(F.col("n_bytes") == 0, "no_page")
         .when(F.col("verdict") == "valid", "stored")
         .otherwise(F.col("verdict"))
     )
-    profiles = parse_profiles(pages).withColumn("outcome", outcome).drop("verdict")
+    profiles = profiles.withColumn("outcome", outcome).drop("verdict")
     profiles.write.parquet(outcomes_path, mode="overwrite")
 
     outcomes = spark.read.parquet(outcomes_path)
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)
-    stored.limit(0).unionByName(new_rows, allowMissingColumns=True).write.insertInto(table)
+    append_rows(table, new_rows)
     return new_rows
 
 
@@ -405,19 +507,23 @@ def attach_pages(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -
     )
 
 
-def ingest_outcomes(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+def ingest_outcomes(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, table: str | None = None
+) -> DataFrame:
     """What a run would do with each listed key, and the capture that decides it."""
     keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    stored = spark.read.parquet(f"{data_dir}/charities.parquet")
+    stored = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
     return decide_keys(keys, captures, stored, base_url).select("ein", "outcome", "seq")
 
 
-def ingest_report(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+def ingest_report(
+    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, table: str | None = None
+) -> DataFrame:
     """The numbers of keys and of key lines that a run would give each of the five outcomes."""
     keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    stored = spark.read.parquet(f"{data_dir}/charities.parquet")
+    stored = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     # Counting into columns gives a zero for an outcome that grouping would leave out.
     counts = [
@@ -437,7 +543,11 @@ def ingest_report(spark: SparkSession, data_dir: str, base_url: str = BASE_URL)
 
 
 def retry_queue(
-    spark: SparkSession, data_dir: str, base_url: str = BASE_URL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str = BASE_URL,
+    output_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Write the keys that fail to the key file ``retry_keys``, and return their fetch history.
 
@@ -447,7 +557,7 @@ def retry_queue(
     output_dir = output_dir or new_work_dir(spark, "ingest")
     keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
     captures = spark.read.parquet(f"{data_dir}/page_captures.parquet")
-    stored = spark.read.parquet(f"{data_dir}/charities.parquet")
+    stored = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
 
     failed = (
         decide_keys(keys, captures, stored, base_url)

@@ -1,8 +1,11 @@
 import math
+import os
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import pairwise
+from datetime import date, timedelta
+from itertools import groupby, pairwise
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,7 +52,6 @@ def crowded_dir(tmp_path_factory):
     [
         (captures.archive_pages, sql.ARCHIVE_PAGES),
         (captures.compact_page_archive, sql.COMPACT_PAGE_ARCHIVE),
-        (captures.fetch_outages, sql.FETCH_OUTAGES),
     ],
 )
 def test_job_matches_sql(spark, data_dir, job, statement):
@@ -87,7 +89,8 @@ def test_the_chance_of_a_change_follows_each_history(spark, data_dir, tmp_path):
     today = max(row["fetched_at"] for row in page_model.distinct_captures(data_dir)).date()
     histories = {}
     for ein, profiles in page_model.valid_profiles(data_dir).items():
-        versions = {tuple(profile[field] for field in PROFILE_FIELDS) for profile in profiles}
+        in_time = sorted(profiles, key=lambda profile: profile["fetched_at"])
+        versions = [version for version, _ in groupby(in_time, itemgetter(*PROFILE_FIELDS))]
         days = sorted(profile["fetched_at"].date() for profile in profiles)
         histories[ein] = (len(versions) - 1, (days[-1] - days[0]).days, (today - days[-1]).days)
     all_changes, all_days, _ = map(sum, zip(*histories.values()))
@@ -107,6 +110,15 @@ def test_the_chance_of_a_change_follows_each_history(spark, data_dir, tmp_path):
     assert sorted(row["EIN"] for row in read_csv_dataset(tmp_path / "refetch_keys")) == due
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_all_day_outage_is_one_spell_at_any_traffic(spark, scale):
+    folder = Path(os.environ["TEST_DATA_DIR"]) / scale
+    (outage,) = captures.fetch_outages(spark, str(folder)).collect()
+    duration = outage.ended_at - outage.started_at
+    assert (outage.started_at + duration / 2).date() == date(2025, 4, 9)
+    assert timedelta(hours=20) < duration < timedelta(hours=28)
+
+
 def test_field_coverage(spark, data_dir):
     newest = {row["url"]: row for row in page_model.parsed_captures(data_dir)}.values()
     missing = {field: sum(row[field] is None for row in newest) for field in PROFILE_FIELDS}
