@@ -1,4 +1,8 @@
-"""Structured Streaming jobs that follow files as they arrive."""
+"""Structured Streaming jobs that follow files as they arrive.
+
+No result depends on the order of the files or on where a batch ends. The jobs keep what they have
+to remember in partitioned Parquet tables, of which a batch reads and writes only its own part.
+"""
 
 # A backlog is worked off oldest file first, in batches of at most this many, each with its commit.
 FILES_PER_BATCH = 10_000

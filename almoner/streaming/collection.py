@@ -9,12 +9,16 @@ Without a ``table``, a job works on a trial copy of the folder's ``charities``.
 given as patterns in braces, because a plain path would have to be a folder and not a single file.
 """
 
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from almoner.functions.skew import split_by_key_filter
+from almoner.operators.keyed_writes import write_rows
 from almoner.operators.registry import skipped_files
 from almoner.plans.ingest import parse_captures_of
 from almoner.schemas import (
@@ -30,7 +34,7 @@ from almoner.schemas import (
 )
 from almoner.sources.files import (
     CSV_SUFFIX,
-    HIDDEN_PREFIXES,
+    HIDDEN_PATTERN,
     PACKED_REGISTRY,
     cell_under,
     list_files,
@@ -38,15 +42,26 @@ from almoner.sources.files import (
     read_lines,
     scan_csv_lines,
 )
-from almoner.sources.tables import create_table, replace_rows, trial_table
+from almoner.sources.tables import (
+    PARTITION,
+    append_rows,
+    create_table,
+    partitioning,
+    read_partitions_of,
+    replace_rows,
+    trial_table,
+)
 from almoner.streaming import FILES_PER_BATCH
+from almoner.streaming.monitoring import read_partitions
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# How many of its own versions of the table a run of `upsert_stream` keeps for queries under way.
+# How many of its own versions of a partition a run of `upsert_stream` keeps for queries under way.
 KEPT_VERSIONS = 3
 
 QUEUE_SCHEMA = StructType().add("ein", "string").add("url", "string")
-STORED_CAPTURE_SCHEMA = StructType().add("ein", "string").add("seq", "long")
+STORED_CAPTURE_SCHEMA = StructType().add("ein", "string").add("seq", "long").add("batch", "long")
+PACKED_LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
+TOMBSTONE_SCHEMA = f"ein string, source_seq bigint, {PARTITION} int"
 
 
 def registry_keys_stream(
@@ -61,60 +76,78 @@ def registry_keys_stream(
     """Append each new key of ``states`` to ``key_queue`` once, as registry files arrive whole.
 
     Keys that are stored already are not queued. Files that are unreadable or lack a column are
-    reported in ``skipped_files``. A stream never sees names that start with an underscore or a
-    dot, so such files are read at every start. Returns the queue, with each key's page address.
+    reported in ``skipped_files``. Spark's file stream never sees names that start with an
+    underscore or a dot, so the job looks for those itself, at its start and at every interval.
+    Returns the queue, with each key's page address.
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "key-stream")
     queue = f"{output_dir}/key_queue"
     spark.range(0).to(QUEUE_SCHEMA).write.parquet(queue, mode="ignore")
 
-    def queue_lines(lines: DataFrame, batch_id: int | str) -> None:
+    # Each kind of file has its own query, and they take turns at the queue.
+    turn, hidden_done = threading.Lock(), set()
+
+    def queue_lines(lines: DataFrame, batch: str) -> None:
         session = lines.sparkSession
         files, records = scan_csv_lines(lines)
         skipped_files(files, [KEY_HEADER, "STATE"]).write.json(
-            f"{output_dir}/skipped_files/batch={batch_id}", mode="overwrite"
-        )
-        session.catalog.refreshTable(table)
-        queued = session.read.schema(QUEUE_SCHEMA).parquet(queue)
-        (
-            records.where((F.col("status") == "read") & cell_under("STATE").isin(*states))
-            .select(cell_under(KEY_HEADER).alias("ein"))
-            .where(F.col("ein") != KEY_HEADER)
-            .distinct()
-            .join(session.table(table), "ein", "left_anti")
-            .join(queued, "ein", "left_anti")
-            .withColumn("url", F.concat(F.lit(base_url + PAGE_PATH), "ein"))
-            .write.parquet(queue, mode="append")
+            f"{output_dir}/skipped_files/batch={batch}", mode="overwrite"
         )
+        with turn:
+            session.catalog.refreshTable(table)
+            queued = session.read.schema(QUEUE_SCHEMA).parquet(queue)
+            (
+                records.where((F.col("status") == "read") & cell_under("STATE").isin(*states))
+                .select(cell_under(KEY_HEADER).alias("ein"))
+                .where(F.col("ein") != KEY_HEADER)
+                .distinct()
+                .join(session.table(table), "ein", "left_anti")
+                .join(queued, "ein", "left_anti")
+                .withColumn("url", F.concat(F.lit(base_url + PAGE_PATH), "ein"))
+                .write.parquet(queue, mode="append")
+            )
 
     def queue_files(arrived: DataFrame, batch_id: int) -> None:
         # The stream only names the files of a batch. They are read in splits like any other.
         names = {row["path"].rsplit("/", 1)[-1] for row in arrived.collect()}
-        queue_lines(read_lines(arrived.sparkSession, folder, only=names), batch_id)
-
-    present = [file.name.rstrip("/") for file in list_files(spark, folder)]
-    if PACKED_REGISTRY in present:
-        writer = (
-            spark.readStream.schema("file_name string, line_no bigint, line_text string")
-            .parquet(f"{folder}/{{{PACKED_REGISTRY}}}")
-            .writeStream.foreachBatch(queue_lines)
-        )
-    else:
-        hidden = [name for name in present if name.startswith(HIDDEN_PREFIXES)]
-        if any(name.endswith(CSV_SUFFIX) for name in hidden):
-            queue_lines(read_lines(spark, folder, only=hidden), "hidden")
-        writer = (
-            spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(f"{folder}/*{CSV_SUFFIX}", maxFilesPerTrigger=FILES_PER_BATCH)
-            .select("path")
-            .writeStream.foreachBatch(queue_files)
-        )
+        queue_lines(read_lines(arrived.sparkSession, folder, names, numbered=False), str(batch_id))
 
+    def queue_hidden_files(*tick: object) -> None:
+        hidden = list_files(spark, folder, pattern=HIDDEN_PATTERN + CSV_SUFFIX)
+        if names := {file.name for file in hidden} - hidden_done:
+            lines = read_lines(spark, folder, names, numbered=False)
+            queue_lines(lines, f"hidden-{len(hidden_done)}")
+            hidden_done.update(names)
+
+    writers = {
+        "queue_progress": spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(f"{folder}/*{CSV_SUFFIX}", maxFilesPerTrigger=FILES_PER_BATCH)
+        .select("path")
+        .writeStream.foreachBatch(queue_files),
+        "packed_progress": spark.readStream.schema(PACKED_LINES_SCHEMA)
+        .parquet(f"{folder}/{{{PACKED_REGISTRY}}}")
+        .writeStream.foreachBatch(lambda lines, batch_id: queue_lines(lines, f"packed-{batch_id}")),
+    }
+    if interval:
+        clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        writers["clock_progress"] = clock.writeStream.foreachBatch(queue_hidden_files)
+
+    queue_hidden_files()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/queue_progress")
-    query.awaitTermination()
+    queries = [
+        writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/{progress}")
+        for progress, writer in writers.items()
+    ]
+    try:
+        # Without an interval every query runs to its end. With one, the first to end stops all.
+        has_ended = any if interval else all
+        while not has_ended([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
     return spark.read.schema(QUEUE_SCHEMA).parquet(queue)
 
 
@@ -126,10 +159,12 @@ def ingest_profiles_stream(
     base_url: str = BASE_URL,
     interval: str | None = None,
 ) -> DataFrame:
-    """Store each listed key at its first valid capture, as captures arrive in ``seq`` order.
+    """Store each listed key from its first valid capture, the one with the lowest ``seq``.
 
-    The table is the only state: stored keys are never refreshed and failed ones stay open. Returns
-    the added rows, each with the ``seq`` that the log ``stored_captures`` has for it.
+    Stored keys are never refreshed and failed ones stay open. The log ``stored_captures`` tells
+    which capture each row came from. Should an earlier one arrive out of turn, it takes that row's
+    place, so the order of the files does not matter. The key list is read once for each run.
+    Returns the added rows, each with its ``seq``.
     """
     if output_dir and not table:
         raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
@@ -140,26 +175,56 @@ def ingest_profiles_stream(
     log = f"{output_dir}/stored_captures"
     spark.range(0).to(STORED_CAPTURE_SCHEMA).write.parquet(log, mode="ignore")
 
+    keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
+    listed = keys.select("ein").dropna().distinct().checkpoint()
+    prefix = base_url + PAGE_PATH
+
     def store_batch(captures: DataFrame, batch_id: int) -> None:
         session = captures.sparkSession
-        session.catalog.refreshTable(table)
-        stored = session.table(table)
-        keys = read_key_file(session, f"{data_dir}/key_lines.parquet")
-        listed = keys.select("ein").dropna().distinct()
-        pending = listed.join(stored, "ein", "left_anti").checkpoint()
-        new_rows = (
-            parse_captures_of(pending, captures, base_url)
+        arrived = (
+            captures.where(F.col("url").startswith(prefix))
+            .groupBy(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
+            .agg(F.min("seq").alias("first_seq"))
+            .checkpoint()
+        )
+        stored, _ = read_partitions_of(table, arrived)
+        logged = session.read.parquet(log).where(F.col("batch") < batch_id)
+
+        # Only what is known about the batch's own keys is shuffled.
+        facts = logged.unionByName(
+            stored.select("ein", F.lit(True).alias("is_stored")), allowMissingColumns=True
+        ).unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
+        facts, _ = split_by_key_filter(facts, arrived, "ein")
+        pending = (
+            facts.groupBy("ein")
+            .agg(
+                F.bool_or("is_listed").alias("is_listed"),
+                (F.count("is_stored") > 0).alias("is_stored"),
+                F.max_by("seq", "batch").alias("stored_seq"),
+            )
+            .join(arrived, "ein")
+            .where(F.col("is_listed"))
+            .where(~F.col("is_stored") | (F.col("first_seq") < F.col("stored_seq")))
+            .checkpoint()
+        )
+        firsts = (
+            parse_captures_of(pending.select("ein"), captures, base_url)
             .where(F.col("verdict") == "valid")
             .groupBy("ein")
             .agg(F.min_by(F.struct("seq", *PROFILE_FIELDS), "seq").alias("first"))
             .join(pending, "ein")
-            .select("ein", "first.*")
+            .where(~F.col("is_stored") | (F.col("first.seq") < F.col("stored_seq")))
+            .select("ein", "first.*", "is_stored")
             .checkpoint()
         )
+
         # The log goes first, so that no stored key lacks its entry. A repeated batch may repeat it.
-        new_rows.select("ein", "seq").write.parquet(log, mode="append")
-        profiles = new_rows.drop("seq")
-        stored.limit(0).unionByName(profiles, allowMissingColumns=True).write.insertInto(table)
+        entries = firsts.withColumn("batch", F.lit(batch_id)).to(STORED_CAPTURE_SCHEMA)
+        entries.write.parquet(log, mode="append")
+        append_rows(table, firsts.where(~F.col("is_stored")).select(*PROFILE_COLUMNS))
+        corrections = firsts.where(F.col("is_stored")).drop("is_stored")
+        if not corrections.isEmpty():
+            write_rows(corrections, table, on_conflict="REPLACE")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
@@ -175,7 +240,7 @@ def ingest_profiles_stream(
     )
 
     spark.catalog.refreshTable(table)
-    added = spark.read.parquet(log).groupBy("ein").agg(F.max("seq").alias("seq"))
+    added = spark.read.parquet(log).groupBy("ein").agg(F.max_by("seq", "batch").alias("seq"))
     return spark.table(table).join(added, "ein").select(*PROFILE_COLUMNS, "seq")
 
 
@@ -185,19 +250,23 @@ def upsert_stream(
     table: str | None = None,
     output_dir: str | None = None,
     interval: str | None = None,
+    n_partitions: int = 16,
 ) -> DataFrame:
     """Keep the profile table current from writes and removals that may arrive in any order.
 
     Every write replaces. The call with the highest ``seq`` decides its key, a removal winning a
-    tie. The state store remembers that call even if it is a removal, so a late write never revives
-    a key. A write without a key is stored once. The table gains the column ``source_seq``, which
-    names the write behind a row. Returns the keyed rows.
+    tie. The table gains the column ``source_seq``, which names the write behind a row, and removals
+    are remembered in ``tombstones``, so a late write never revives a key. A write without a key is
+    stored once. A batch rewrites only the partitions of its keys; a table that this job has to
+    create gets ``n_partitions``. Returns the keyed rows.
     """
     if output_dir and not table:
         raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
-    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet", n_partitions=n_partitions)
     output_dir = output_dir or new_work_dir(spark, "upsert-stream")
-    create_table(spark, table, PROFILE_COLUMNS)
+    tombstones = f"{output_dir}/tombstones"
+    ensure_checkpoint_dir(spark)
+    create_table(spark, table, PROFILE_COLUMNS, n_partitions)
     if "source_seq" not in spark.table(table).columns:
         spark.sql("ALTER TABLE IDENTIFIER(:table) ADD COLUMN source_seq bigint", {"table": table})
 
@@ -208,44 +277,50 @@ def upsert_stream(
         removals.where(F.col("ein").isNotNull()).withColumn("is_removal", F.lit(True)),
         allowMissingColumns=True,
     )
-    # A write without a key competes only with its own copies.
-    call = F.struct(*PROFILE_COLUMNS, F.col("seq").alias("source_seq"), "is_removal")
-    deciding_calls = (
-        calls.groupBy("ein", F.when(F.col("ein").isNull(), F.col("seq")).alias("keyless_seq"))
-        .agg(F.max_by(call, F.struct("seq", "is_removal")).alias("call"))
-        .select("call.*")
-    )
 
-    own_versions = []
+    def deciding(rivals: DataFrame) -> DataFrame:
+        # A write without a key competes only with its own copies. An original row has no seq, and
+        # so loses to every call.
+        return (
+            rivals.groupBy("ein", F.when(F.col("ein").isNull(), F.col("source_seq")))
+            .agg(F.max_by(F.struct("*"), F.struct("source_seq", "is_removal")).alias("winner"))
+            .select("winner.*")
+        )
+
+    own_versions = defaultdict(list)
 
-    def merge_batch(changes: DataFrame, batch_id: int) -> None:
-        changes.sparkSession.catalog.refreshTable(table)
-        stored = changes.sparkSession.table(table)
-        changes.persist()
-        has_key, has_source = F.col("ein").isNotNull(), F.col("source_seq").isNotNull()
-        other_keys = stored.where(has_key).join(changes, "ein", "left_anti")
-        other_keyless_writes = stored.where(~has_key & has_source).join(
-            changes.where(~has_key), "source_seq", "left_anti"
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changes = deciding(batch).checkpoint()
+        stored, partitions = read_partitions_of(table, changes)
+        (
+            changes.where(F.col("is_removal"))
+            .select("ein", "source_seq", partitioning(session, table)[0].alias(PARTITION))
+            .write.parquet(tombstones, mode="append", partitionBy=PARTITION)
         )
-        written = changes.where(~F.col("is_removal")).drop("is_removal")
-        merged = (
-            stored.where(~has_key & ~has_source)
-            .unionByName(other_keys)
-            .unionByName(other_keyless_writes)
-            .unionByName(written, allowMissingColumns=True)
+        removed = read_partitions(session, tombstones, TOMBSTONE_SCHEMA, partitions).drop(PARTITION)
+
+        has_rivals = F.col("ein").isNotNull() | F.col("source_seq").isNotNull()
+        rivals = (
+            stored.where(has_rivals)
+            .withColumn("is_removal", F.lit(False))
+            .unionByName(removed.withColumn("is_removal", F.lit(True)), allowMissingColumns=True)
+            .unionByName(changes, allowMissingColumns=True)
         )
-        own_versions.append(replace_rows(table, merged))
-        changes.unpersist()
+        merged = deciding(rivals).where(~F.col("is_removal")).drop("is_removal")
+        folders = replace_rows(table, merged.unionByName(stored.where(~has_rivals)), partitions)
 
-        # Every batch writes the table anew. Only folders that this run made are ever removed.
-        if len(own_versions) > KEPT_VERSIONS:
-            oldest = spark._jvm.org.apache.hadoop.fs.Path(own_versions.pop(0))
-            oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
+        # Only folders that this run made are ever removed.
+        for partition, folder in folders.items():
+            own_versions[partition].append(folder)
+            if len(own_versions[partition]) > KEPT_VERSIONS:
+                oldest = spark._jvm.org.apache.hadoop.fs.Path(own_versions[partition].pop(0))
+                oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
-        deciding_calls.writeStream.outputMode("update")
-        .foreachBatch(merge_batch)
+        calls.select(*PROFILE_COLUMNS, F.col("seq").alias("source_seq"), "is_removal")
+        .writeStream.foreachBatch(merge_batch)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output_dir}/upsert_progress")
         .awaitTermination()

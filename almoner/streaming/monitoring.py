@@ -3,64 +3,63 @@
 Each job reads the files of ``page_captures`` as they arrive and keeps its progress and its tables
 in ``output_dir``. It handles what is there and returns, so that a scheduler can call it again with
 the same ``output_dir`` to go on from there. With an ``interval`` such as ``"5 minutes"`` it keeps
-running instead. Spark repeats a batch that was cut short, and every batch here can be repeated
-without effect.
+running instead.
 
-Captures count however late they come, so there is no watermark on ``fetched_at``. Input paths are
-given as patterns in braces, because a plain path would have to be a folder and not a single file.
+Captures count however late they come, so there is no watermark and no state store. A batch appends
+to a narrow log that is partitioned by day or by range of ``seq``, and derives from it the same
+partitions of the result table. Spark repeats a batch that was cut short. That only repeats rows of
+the log, which count once, and writes the same results again.
+
+Input paths are given as patterns in braces, because a plain path would have to be a folder and not
+a single file.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from almoner.functions.skew import N_SALTS, spread_over_cores, with_neighbours
+from almoner.functions.skew import split_by_key_filter, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
+from almoner.sources.files import list_files
 from almoner.streaming import FILES_PER_BATCH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# The result tables. A job creates its table empty, so that it can be read before anything arrives.
-HOURLY_SCHEMA = (
-    StructType()
-    .add("hour_start", "timestamp_ntz")
-    .add("result", "string")
-    .add("n_captures", "long")
-)
+# So many consecutive values of `seq` share a partition.
+SEQ_SPAN = 10_000_000
+
+# The result tables and the logs behind them. Each is partitioned by its last column.
+HOURLY_SCHEMA = "hour_start timestamp_ntz, result string, n_captures bigint, day date"
+FETCH_LOG_SCHEMA = "seq bigint, hour_start timestamp_ntz, result string, day date"
+
 ALERT_SCHEMA = (
-    StructType()
-    .add("seq", "long")
-    .add("url", "string")
-    .add("old_rating", "double")
-    .add("new_rating", "double")
-    .add("direction", "string")
+    "seq bigint, url string, old_rating double, new_rating double, direction string, span bigint"
+)
+RATING_LOG_SCHEMA = (
+    "url string, seq bigint, rating double, old_rating double, batch bigint, span bigint"
 )
-BURST_SCHEMA = (
-    StructType()
-    .add("url", "string")
-    .add("started_at", "timestamp_ntz")
-    .add("ended_at", "timestamp_ntz")
-    .add("n_captures", "long")
-    .add("n_failed", "long")
+
+STRETCH_SCHEMA = (
+    "url string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "n_captures bigint, n_failed bigint"
 )
+BURST_SCHEMA = f"{STRETCH_SCHEMA}, day date"
+STRETCH_LOG_SCHEMA = f"{STRETCH_SCHEMA}, sign bigint, batch bigint, day date"
+SEEN_LOG_SCHEMA = "seq bigint, batch bigint, day date"
 
 
 def capture_health_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    redelivery_horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``hourly_results`` current: the number of captures per hour of fetching and result.
 
-    For ``redelivery_horizon``, see `drop_redeliveries`.
+    Copies of a capture have the same time, so each day is counted on its own.
     """
     output_dir = output_dir or new_work_dir(spark, "health-stream")
-    results = f"{output_dir}/hourly_results"
-    spark.range(0).to(HOURLY_SCHEMA).write.parquet(results, mode="ignore")
+    ensure_checkpoint_dir(spark)
+    log, results = f"{output_dir}/fetch_results", f"{output_dir}/hourly_results"
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
 
@@ -77,24 +76,33 @@ def capture_health_stream(
     )
     # date_trunc would pass through the session's time zone and lose an hour each spring.
     clock = [part("fetched_at") for part in (F.year, F.month, F.day, F.hour)]
-    hour_start = F.make_timestamp_ntz(*clock, F.lit(0), F.lit(0))
-    counts = (
-        captures.select("seq", hour_start.alias("hour_start"), result.alias("result"))
-        .transform(drop_redeliveries, redelivery_horizon)
-        .groupBy("hour_start", "result")
-        .agg(F.count("*").alias("n_captures"))
+    fetches = captures.select(
+        "seq",
+        F.make_timestamp_ntz(*clock, F.lit(0), F.lit(0)).alias("hour_start"),
+        result.alias("result"),
+        F.to_date("fetched_at").alias("day"),
     )
 
-    # The table has at most eight rows per hour, so each batch writes it whole.
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.distinct().hint("rebalance", "day").checkpoint()
+        arrived.write.parquet(log, mode="append", partitionBy="day")
+        days = [day for (day,) in arrived.select("day").distinct().collect()]
+        counts = (
+            read_partitions(batch.sparkSession, log, FETCH_LOG_SCHEMA, days)
+            .distinct()
+            .groupBy("hour_start", "result", "day")
+            .agg(F.count("*").alias("n_captures"))
+        )
+        replace_partitions(counts, results, "day", days)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda table, batch_id: table.write.parquet(results, mode="overwrite"))
+        fetches.writeStream.foreachBatch(count_batch)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output_dir}/health_progress")
         .awaitTermination()
     )
-    return spark.read.schema(HOURLY_SCHEMA).parquet(results)
+    return read_partitions(spark, results, HOURLY_SCHEMA).drop("day")
 
 
 def rating_alert_stream(
@@ -103,60 +111,84 @@ def rating_alert_stream(
     output_dir: str | None = None,
     threshold: float = HIGH_RATING,
     interval: str | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
-    """Append to ``alerts`` whenever a page's rating goes ``up`` or ``down`` across ``threshold``.
+    """Add to ``alerts`` whenever a page's rating goes ``up`` or ``down`` across ``threshold``.
 
-    Captures arrive in ``seq`` order. Each valid one with a rating is compared with the one before
-    it, which may be in an earlier batch. The last rating of every url is therefore kept in a
-    table, where a state function per url would give one task all captures of a busy page.
+    Each valid capture with a rating is compared with the one of its url that has the next lower
+    ``seq``. That is normally in the same batch or in ``last_ratings``, to which a batch appends and
+    which is compacted once in ``compact_every`` batches. A capture that comes out of turn sends its
+    url back to the log of all ratings, and may withdraw the alert of the capture after it.
     """
     output_dir = output_dir or new_work_dir(spark, "alert-stream")
     ensure_checkpoint_dir(spark)
-    spark.range(0).to(ALERT_SCHEMA).write.parquet(f"{output_dir}/alerts/batch=0", mode="ignore")
+    log, alerts = f"{output_dir}/ratings", f"{output_dir}/alerts"
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
     pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
+    span, rating = F.floor(F.col("seq") / SEQ_SPAN).alias("span"), ["url", "seq", "rating"]
+
+    def last_ratings(batch_id: int) -> str:
+        # Two folders take turns, so that a repeated compaction finds its input unchanged.
+        return f"{output_dir}/last_ratings/{batch_id // compact_every % 2}"
 
     def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
-        ratings = (
+        session, is_earlier = batch.sparkSession, F.col("batch") < batch_id
+        this_batch = F.lit(batch_id).cast("bigint").alias("batch")
+        arrived = (
             parse_profiles(spread_over_cores(batch).select("seq", "url", "html"))
             .where((F.col("verdict") == "valid") & F.col("rating").isNotNull())
-            .select("url", "seq", "rating")
+            .select(*rating)
             .distinct()
             .checkpoint()
         )
-        # Two copies of the last ratings take turns, so a repeated batch finds its input unchanged.
-        known = ratings.where(F.lit(False))
+        spans = [number for (number,) in arrived.select(span).distinct().collect()]
+        seen = read_partitions(session, log, RATING_LOG_SCHEMA, spans).where(is_earlier)
+        fresh = arrived.join(seen, "seq", "left_anti").select(*rating).checkpoint()
+
+        known = history = fresh.limit(0)
         if batch_id > 0:
-            known = spark.read.parquet(f"{output_dir}/last_ratings/{(batch_id - 1) % 2}")
-
-        salted = ratings.withColumn("salt", F.pmod(F.hash("seq"), N_SALTS))
-        last = known.select("url", F.struct("seq", "rating").alias("last"))
-        copies = salted.select("url", "salt").distinct().join(last, "url")
-        # A capture that is no newer than the last one of its url is a repeated delivery.
-        fresh = salted.join(copies, ["url", "salt"], "left").where(
-            F.col("last").isNull() | (F.col("seq") > F.col("last.seq"))
+            known = session.read.parquet(last_ratings(batch_id - 1)).where(is_earlier).drop("batch")
+            lasts = (
+                known.groupBy("url")
+                .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"))
+                .join(fresh.groupBy("url").agg(F.min("seq").alias("first_seq")), "url")
+                .checkpoint()
+            )
+            history, late = lasts.select(*rating), lasts.where(F.col("seq") > F.col("first_seq"))
+            if not late.isEmpty():
+                logged = read_partitions(session, log, RATING_LOG_SCHEMA).where(is_earlier)
+                of_late_urls, _ = split_by_key_filter(logged.select(*rating), late, "url")
+                history = history.union(of_late_urls).distinct()
+
+        in_turn = history.withColumn("is_fresh", F.lit(False)).union(
+            fresh.withColumn("is_fresh", F.lit(True))
+        )
+        compared = (
+            with_neighbours(in_turn, "url", ["seq"], ["rating", "is_fresh"])
+            .where(F.col("is_fresh") | F.col("previous.is_fresh"))
+            .select(*rating, F.col("previous.rating").alias("old_rating"), this_batch, span)
+            .checkpoint()
         )
+        compared.hint("rebalance", "span").write.parquet(log, mode="append", partitionBy="span")
 
-        old_rating = F.coalesce("previous.rating", "last.rating")
-        is_high = F.col("rating") > threshold
-        (
-            with_neighbours(fresh, "url", ["seq"], ["rating"])
-            .where(is_high != (old_rating > threshold))
-            .select(
-                "seq",
-                "url",
-                old_rating.alias("old_rating"),
-                F.col("rating").alias("new_rating"),
-                F.when(is_high, "up").otherwise("down").alias("direction"),
-            )
-            .write.parquet(f"{output_dir}/alerts/batch={batch_id}", mode="overwrite")
+        spans = [number for (number,) in compared.select("span").distinct().collect()]
+        is_high = F.col("new_rating") > threshold
+        crossings = (
+            read_partitions(session, log, RATING_LOG_SCHEMA, spans)
+            .groupBy("seq", "url", "span", F.col("rating").alias("new_rating"))
+            .agg(F.max_by("old_rating", "batch").alias("old_rating"))
+            .where(is_high != (F.col("old_rating") > threshold))
+            .withColumn("direction", F.when(is_high, "up").otherwise("down"))
         )
+        replace_partitions(crossings, alerts, "span", spans)
+
+        is_compacting = batch_id % compact_every == 0
         (
-            ratings.unionByName(known)
+            (fresh.union(known) if is_compacting else fresh)
             .groupBy("url")
-            .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"))
-            .write.parquet(f"{output_dir}/last_ratings/{batch_id % 2}", mode="overwrite")
+            .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"), this_batch)
+            .write.parquet(last_ratings(batch_id), "overwrite" if is_compacting else "append")
         )
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -166,7 +198,7 @@ def rating_alert_stream(
         .start(checkpointLocation=f"{output_dir}/alert_progress")
         .awaitTermination()
     )
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output_dir}/alerts").drop("batch")
+    return read_partitions(spark, alerts, ALERT_SCHEMA).drop("span")
 
 
 def fetch_burst_stream(
@@ -175,57 +207,58 @@ def fetch_burst_stream(
     output_dir: str | None = None,
     gap_minutes: int = 30,
     interval: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> DataFrame:
     """Keep ``bursts`` current: two or more fetches of a url, each within the gap of the one before.
 
     A late capture may join two bursts, or turn a lone fetch into one. So every stretch of fetches,
     lone ones too, is kept in the log ``stretch_changes``, where a batch enters the stretches that
-    it makes with the sign 1 and those that it absorbs with -1. A batch looks back no further than
-    its earliest capture reaches. For ``redelivery_horizon``, see `drop_redeliveries`.
+    it makes with the sign 1 and those that it absorbs with -1. A stretch is filed under the day on
+    which it ends, so a batch looks back no further than its earliest new capture reaches.
     """
     output_dir = output_dir or new_work_dir(spark, "burst-stream")
     ensure_checkpoint_dir(spark)
-    log, bursts = f"{output_dir}/stretch_changes", f"{output_dir}/bursts"
-    spark.range(0).to(BURST_SCHEMA).write.parquet(bursts, mode="ignore")
+    seen_log, log = f"{output_dir}/seen_captures", f"{output_dir}/stretch_changes"
+    bursts = f"{output_dir}/bursts"
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
-    fetches = drop_redeliveries(captures.drop("redirect_to", "html"), redelivery_horizon)
+    fetches = captures.drop("redirect_to", "html").withColumn("day", F.to_date("fetched_at"))
     gap = F.lit(timedelta(minutes=gap_minutes))
-    stretch = BURST_SCHEMA.names
+    stretch = ["url", "started_at", "ended_at", "n_captures", "n_failed"]
+
+    def standing(changes: DataFrame) -> DataFrame:
+        signs = changes.distinct().groupBy(*stretch).agg(F.sum("sign").alias("sign"))
+        return signs.where(F.col("sign") > 0).drop("sign")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        session, is_earlier = batch.sparkSession, F.col("batch") < batch_id
+        this_batch = F.lit(batch_id).cast("bigint").alias("batch")
+        arrived = batch.distinct().checkpoint()
+        days = [day for (day,) in arrived.select("day").distinct().collect()]
+        seen = read_partitions(session, seen_log, SEEN_LOG_SCHEMA, days).where(is_earlier)
+        fresh = arrived.join(seen, "seq", "left_anti").hint("rebalance", "day").checkpoint()
+        first_day = fresh.agg(F.to_date(F.min("fetched_at") - gap)).first()[0]
+        if first_day is None:
+            return
+        fresh.select("seq", this_batch, "day").write.parquet(seen_log, "append", partitionBy="day")
+
         # Fetches in one slot as long as the gap always belong together. Reducing them first leaves
         # the windows below a row per slot, however often a url is fetched.
         slot = F.floor((60 * F.hour("fetched_at") + F.minute("fetched_at")) / gap_minutes)
-        pieces = (
-            batch.groupBy("url", F.to_date("fetched_at"), slot)
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.max("fetched_at").alias("ended_at"),
-                F.count("*").alias("n_captures"),
-                F.count_if(F.col("status").isNull() | (F.col("status") >= 400)).alias("n_failed"),
-            )
-            .select(*stretch)
-            .checkpoint()
+        pieces = fresh.groupBy("url", "day", slot).agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("n_captures"),
+            F.count_if(F.col("status").isNull() | (F.col("status") >= 400)).alias("n_failed"),
         )
-        known = pieces.where(F.lit(False))
-        if batch_id > 0:
-            reach = pieces.agg((F.min("started_at") - gap).cast("string")).first()[0]
-            known = (
-                spark.read.parquet(log)
-                .where(F.col("batch") < batch_id)
-                .where(F.col("ended_at") >= F.lit(reach).cast("timestamp_ntz"))
-                .groupBy(*stretch)
-                .agg(F.sum("sign").alias("sign"))
-                .where(F.col("sign") > 0)
-                .drop("sign")
-            )
+        logged_days = map(date.fromisoformat, partition_folders(session, log))
+        days = [day for day in logged_days if day >= first_day]
+        known = standing(read_partitions(session, log, STRETCH_LOG_SCHEMA, days).where(is_earlier))
 
         in_time = Window.partitionBy("url").orderBy("started_at", "ended_at")
         end_before = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         merged = (
-            pieces.unionByName(known)
+            pieces.select(*stretch)
+            .unionByName(known)
             .withColumn("is_apart", F.col("started_at") > end_before + gap)
             .withColumn("stretch_no", F.count_if("is_apart").over(in_time))
             .groupBy("url", "stretch_no")
@@ -236,24 +269,21 @@ def fetch_burst_stream(
                 F.sum("n_failed").alias("n_failed"),
             )
         )
-        (
+        changes = (
             merged.select(*stretch, F.lit(1).alias("sign"))
             .unionByName(known.withColumn("sign", F.lit(-1)))
             .groupBy(*stretch)
-            .agg(F.sum("sign").alias("sign"))
+            .agg(F.sum("sign").alias("sign"), this_batch, F.to_date("ended_at").alias("day"))
             .where(F.col("sign") != 0)
-            .write.parquet(f"{log}/batch={batch_id}", mode="overwrite")
+            .hint("rebalance", "day")
+            .checkpoint()
         )
+        changes.write.parquet(log, mode="append", partitionBy="day")
 
-        (
-            spark.read.parquet(log)
-            .where(F.col("n_captures") > 1)
-            .groupBy(*stretch)
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") > 0)
-            .drop("sign")
-            .write.parquet(bursts, mode="overwrite")
-        )
+        is_burst = F.col("n_captures") > 1
+        days = [day for (day,) in changes.where(is_burst).select("day").distinct().collect()]
+        current = standing(read_partitions(session, log, STRETCH_LOG_SCHEMA, days).where(is_burst))
+        replace_partitions(current.withColumn("day", F.to_date("ended_at")), bursts, "day", days)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
@@ -262,22 +292,42 @@ def fetch_burst_stream(
         .start(checkpointLocation=f"{output_dir}/burst_progress")
         .awaitTermination()
     )
-    return spark.read.schema(BURST_SCHEMA).parquet(bursts)
+    return read_partitions(spark, bursts, BURST_SCHEMA).drop("day")
+
 
+def partition_folders(spark: SparkSession, dataset: str) -> dict[str, str]:
+    """The folder of each partition by its value as text. A dataset not yet written has none."""
+    folders = list_files(spark, dataset, pattern="*=*")
+    return {folder.name.rstrip("/").partition("=")[2]: folder.path for folder in folders}
 
-def drop_redeliveries(captures: DataFrame, horizon: str | None) -> DataFrame:
-    """Let each ``seq`` of a stream through once.
 
-    Without a ``horizon`` every ``seq`` is remembered for good, which is exact but lets the state
-    grow by one entry per capture. Where copies are known to follow within a time such as
-    ``"14 days"``, that horizon bounds the state. It runs on the time of arrival, so a capture is
-    never dropped for being late.
+def read_partitions(
+    spark: SparkSession, dataset: str, schema: str, values: Collection[date | int] | None = None
+) -> DataFrame:
+    """The rows of a dataset's partitions with these ``values``, or of all that it has.
+
+    A filter would give the same rows, but only after Spark had listed the files of all partitions.
     """
-    if horizon is None:
-        return captures.dropDuplicates(["seq"])
-    return (
-        captures.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", horizon)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("arrived_at")
-    )
+    folders = partition_folders(spark, dataset)
+    wanted = folders.keys() if values is None else folders.keys() & set(map(str, values))
+    if not wanted:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", dataset).parquet(*map(folders.get, wanted))
+
+
+def replace_partitions(
+    rows: DataFrame, dataset: str, column: str, values: Collection[date | int]
+) -> None:
+    """Make ``rows`` the content of the partitions with these ``values``, and leave all others.
+
+    Spark writes the new files aside and then moves each partition into place, so the dataset can be
+    read while they are computed, and a failure until then leaves it as it was.
+    """
+    rows = rows.hint("rebalance", column).checkpoint()
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(dataset, "overwrite", column)
+
+    # Spark does not touch a partition that gets no rows, so one that has lost them all is emptied.
+    emptied = set(values) - {value for (value,) in rows.select(column).distinct().collect()}
+    folders = partition_folders(rows.sparkSession, dataset) if emptied else {}
+    for value in folders.keys() & set(map(str, emptied)):
+        rows.drop(column).limit(0).write.parquet(folders[value], mode="overwrite")

@@ -1,5 +1,6 @@
 """Each stream is run once over everything, and again file by file with restarts and a replay."""
 
+import os
 import threading
 import time
 from datetime import timedelta
@@ -8,13 +9,15 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from almoner.sources.tables import trial_table
+from almoner.sources.tables import PARTITION, trial_table
 from almoner.streaming import collection, monitoring, sql
 from tests import page_model
 from tests.ingest_model import added_by_hand
-from tests.odd_tables import START
+from tests.odd_tables import START, page
 from tests.support import (
+    PAGE_URL,
     assert_matches_sql,
     assert_rows,
     read_json_dataset,
@@ -103,7 +106,6 @@ def test_alerts_are_raised_at_every_crossing(spark, data_dir):
     assert_rows(monitoring.rating_alert_stream(spark, data_dir), alerts_by_hand(data_dir))
 
 
-@pytest.mark.parametrize("horizon", [None, "14 days"])
 @pytest.mark.parametrize(
     "job, statement",
     [
@@ -112,10 +114,10 @@ def test_alerts_are_raised_at_every_crossing(spark, data_dir):
     ],
 )
 def test_late_captures_and_restarts_change_no_count(
-    spark, odd_dir, arrivals, output_dir, crash_and_restart, job, statement, horizon
+    spark, odd_dir, arrivals, output_dir, crash_and_restart, job, statement
 ):
     def run():
-        return job(spark, str(arrivals), output_dir, redelivery_horizon=horizon)
+        return job(spark, str(arrivals), output_dir)
 
     for part, rows in enumerate(deliveries(odd_dir)):
         write_table(arrivals, "page_captures", rows, part)
@@ -135,11 +137,71 @@ def test_a_late_capture_joins_two_bursts_at_exactly_the_gap(spark, arrivals, out
     assert deliver(2, 120) == [5, 2]
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (monitoring.capture_health_stream, sql.HOURLY_RESULTS),
+        (monitoring.fetch_burst_stream, sql.FETCH_BURSTS),
+    ],
+)
+def test_old_days_are_neither_read_nor_rewritten(spark, arrivals, output_dir, job, statement):
+    def deliver(part, *minutes):
+        rows = [{"seq": m, "url": "u", "fetched_at": START + timedelta(minutes=m)} for m in minutes]
+        write_table(arrivals, "page_captures", rows, part)
+        return job(spark, str(arrivals), output_dir)
+
+    # The second burst ends just before midnight, until the next file carries it into the next day.
+    midnight = 5 * 24 * 60 - START.minute
+    deliver(0, 0, 10, midnight - 20, midnight - 10)
+    old_files = Path(output_dir).glob(f"*/day={START.date()}/part-*")
+    contents = {file: file.read_bytes() for file in old_files}
+    for file in contents:
+        file.write_bytes(b"spoilt for the test")
+
+    deliver(1, midnight - 10, midnight + 10)
+    assert contents and all(file.read_bytes() == b"spoilt for the test" for file in contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    result = job(spark, str(arrivals), output_dir)
+    assert_matches_sql(result, statement, arrivals)
+
+
+def test_results_stay_as_they_were_when_their_replacement_fails(spark, output_dir):
+    rows = spark.range(4).withColumn("day", F.col("id") % 2)
+    monitoring.replace_partitions(rows, output_dir, "day", [0, 1])
+    failing = rows.withColumn("id", F.when(F.col("id") == 3, F.raise_error("stop")).otherwise(9))
+    with pytest.raises(Exception, match="stop"):
+        monitoring.replace_partitions(failing, output_dir, "day", [0, 1])
+    assert sorted(spark.read.parquet(output_dir).collect()) == rows.collect()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_files_out_of_turn_give_the_same_rows_at_any_batch_size(
+    spark, arrivals, monkeypatch, files_per_batch
+):
+    monkeypatch.setattr(collection, "FILES_PER_BATCH", files_per_batch)
+    monkeypatch.setattr(monitoring, "FILES_PER_BATCH", files_per_batch)
+    monkeypatch.setattr(monitoring, "SEQ_SPAN", 2)
+    scores = {1: 70, 2: 75, 3: 90, 4: 95, 6: 60, 8: 85}
+    for part, seqs in enumerate([(2, 4, 8), (1, 3, 4, 6)]):
+        pages = [{"seq": seq, "html": page(score=scores[seq])} for seq in seqs]
+        captures = [{**row, "url": PAGE_URL + "1", "status": 200} for row in pages]
+        write_table(arrivals, "page_captures", captures, part)
+        os.utime(arrivals / "page_captures.parquet" / f"part-{part}.parquet", (part, part))
+    write_table(arrivals, "key_lines", [{"line_no": 1, "line_text": "1"}])
+    write_table(arrivals, "charities", [])
+
+    alerts = monitoring.rating_alert_stream(spark, str(arrivals)).drop("url")
+    assert sorted(alerts.collect()) == [(3, 75, 90, "up"), (6, 95, 60, "down"), (8, 60, 85, "up")]
+    added = collection.ingest_profiles_stream(spark, str(arrivals))
+    assert added.select("ein", "seq", "rating").collect() == [("1", 1, 70)]
+
+
 def test_alerts_survive_restarts_and_repeated_deliveries(
     spark, odd_dir, arrivals, output_dir, crash_and_restart
 ):
     def run():
-        return monitoring.rating_alert_stream(spark, str(arrivals), output_dir)
+        return monitoring.rating_alert_stream(spark, str(arrivals), output_dir, compact_every=2)
 
     for part, rows in enumerate(deliveries(odd_dir)):
         write_table(arrivals, "page_captures", rows, part)
@@ -164,7 +226,7 @@ def test_the_ingest_stream_adds_no_key_twice(
 
 
 def test_calls_may_arrive_in_any_order(spark, odd_dir, arrivals, output_dir, crash_and_restart):
-    table = trial_table(spark, f"{odd_dir}/charities.parquet")
+    table = trial_table(spark, f"{odd_dir}/charities.parquet", n_partitions=3)
 
     def run():
         return collection.upsert_stream(spark, str(arrivals), table, output_dir)
@@ -178,7 +240,7 @@ def test_calls_may_arrive_in_any_order(spark, odd_dir, arrivals, output_dir, cra
     writes = {row["seq"]: row for row in read_table(odd_dir, "charity_writes")}
     rows = [*read_table(odd_dir, "charities"), *writes.values()]
     keyless = [{**row, "source_seq": row.get("seq")} for row in rows if row["ein"] is None]
-    stored = spark.table(table)
+    stored = spark.table(table).drop(PARTITION)
     assert_rows(stored.where(stored["ein"].isNull()), keyless)
 
 
@@ -220,6 +282,28 @@ def test_arriving_csv_files_queue_each_key_once(
     assert [row["file_name"] for row in skipped] == ["cut.csv"]
 
 
+def test_a_running_key_stream_picks_up_hidden_files(spark, odd_dir, arrivals, output_dir):
+    table = trial_table(spark, f"{odd_dir}/charities.parquet")
+    arguments = (spark, str(arrivals), table, output_dir)
+    job = threading.Thread(
+        target=collection.registry_keys_stream, args=arguments, kwargs={"interval": "1 second"}
+    )
+    job.start()
+    while job.is_alive() and not spark.streams.active:
+        time.sleep(0.1)
+    try:
+        (arrivals.parent / "late.csv").write_text("EIN,STATE\n7,MI\n")
+        (arrivals / "_late.csv").hardlink_to(arrivals.parent / "late.csv")
+        deadline, queued = time.monotonic() + 120, []
+        while not queued and job.is_alive() and time.monotonic() < deadline:
+            queued = spark.read.parquet(f"{output_dir}/key_queue").collect()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join()
+    assert queued == [("7", PAGE_URL + "7")]
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, arrivals, output_dir):
     write_table(arrivals, "page_captures", [{"seq": 1, "url": "u", "fetched_at": START}], 0)
     results = []
