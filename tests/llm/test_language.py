@@ -35,7 +35,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert [kind for _, kind in predictions.dtypes] == ["bigint", "boolean", "string", "double"]
     rows = sorted(predictions.collect())
     labels = {row["doc_id"]: row["lang"] for row in read_table(sample_dir, "documents")}
-    assert [row[:2] for row in rows] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(labels)]
+    assert [row.doc_id for row in rows] == sorted(labels)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     tested = [row for row in rows if row.held_out and labels[row.doc_id] and row.lang_pred != "und"]
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in tested]) > 0.98

@@ -1,4 +1,5 @@
 import random
+from os.path import commonprefix
 
 from almoner.llm.line_dedup import deduplicated_lines, remove_repeated_lines
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
@@ -7,7 +8,7 @@ from tests.support import assert_rows, plan_of, read_table
 
 def are_one_edit_apart(one, other):
     shorter, longer = sorted([one, other], key=len)
-    at = next((n for n, pair in enumerate(zip(shorter, longer)) if len(set(pair)) > 1), len(shorter))
+    at = len(commonprefix([shorter, longer]))
     return longer[at + 1 :] == shorter[at + (len(shorter) == len(longer)) :]
 
 

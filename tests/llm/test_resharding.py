@@ -28,7 +28,7 @@ def assert_gapless(rows):
 def test_the_job_fills_24_shards_evenly(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] or "" for row in read_table(sample_dir, "documents")}
     result = resharding.shard_assignments(spark, sample_dir)
-    assert [kind for _, kind in result.dtypes] == ["bigint"] * 3 + ["string", "int", "bigint", "int"]
+    assert " ".join(dict(result.dtypes).values()) == "bigint bigint bigint string int bigint int"
 
     rows = result.collect()
     assert sorted(row[:4] for row in rows) == [

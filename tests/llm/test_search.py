@@ -52,7 +52,8 @@ def test_odd_vectors_across_many_blocks(spark, as_if_large, tmp_path, monkeypatc
     unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [float("-inf")], [3e38], [1e9]]
     rows += [*zip(range(400, 500, 2), unusable), (None, [1.0]), rows[0]]
     embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
-    with_columns_named(embeddings, "vector", "shard").write.parquet(f"{tmp_path}/embeddings.parquet")
+    embeddings = with_columns_named(embeddings, "vector", "shard")
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
 
     found = nearest_embeddings(spark, str(tmp_path), query_stride=2)
     query_ids = [vec_id for vec_id in vectors if vec_id % 2 == 0]

@@ -12,7 +12,11 @@ from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
 from tests.support import assert_rows, plan_of, read_table
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+SHAPES = [
+    ("assign", ASSIGNED, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 SAMPLE_SCHEMA = "token string, is_random boolean"
 WORDS = (
     "account address buffer cache client column config connection customer default delete error "
@@ -36,7 +40,8 @@ def labelled_tokens(seed, n_each):
     for _ in range(n_each):
         words = rng.sample(WORDS, 4)
         yield rng.choice(["_".join(words), "".join(map(str.title, words))]), False
-        yield "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))), True
+        characters = rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))
+        yield "".join(characters), True
 
 
 @pytest.fixture(scope="module")

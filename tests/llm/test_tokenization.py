@@ -11,6 +11,8 @@ from almoner.llm.tokenization import BytePairCodec, decode_documents, encode_doc
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
 from tests.support import assert_rows, plan_of, read_table
 
+TRICKY_CHARACTERS = "aenst' \n\t\x00\x1c\x85\xa0é日ю😀09.!-"
+
 
 @pytest.fixture(scope="module")
 def codec():
@@ -19,8 +21,9 @@ def codec():
 
 @pytest.fixture(scope="module")
 def encode_by_library(codec):
-    pattern = tokenization.SPLIT_PATTERN
-    encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=tokenization.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -40,7 +43,7 @@ def test_the_job_matches_tiktoken(spark, sample_dir, encode_by_library):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aenst' \n\t\x00\x1c\x85\xa0é日ю😀09.!-") | st.text(st.characters(codec="cp1252"))))
+@given(st.lists(st.text(TRICKY_CHARACTERS) | st.text(st.characters(codec="cp1252"))))
 def test_any_texts_match_tiktoken_and_decode_again(codec, encode_by_library, texts):
     token_ids = codec.encode(texts)
     assert token_ids.to_pylist() == [encode_by_library(text) for text in texts]
@@ -54,7 +57,8 @@ def test_long_pieces_merge_leftmost_first(codec, encode_by_library, length):
 
 
 def test_odd_rows_make_a_round_trip_without_a_shuffle(spark, codec, encode_by_library):
-    rows = [*enumerate([*ODD_TEXTS, "<|endoftext|>", "many words " * 10**5]), (None, "a"), (3, "one")]
+    texts = [*ODD_TEXTS, "<|endoftext|>", "many words " * 10**5]
+    rows = [*enumerate(texts), (None, "a"), (3, "one")]
     documents = with_columns_named(spark.createDataFrame(rows, DOCUMENT_SCHEMA), "token_ids")
     decoded = decode_documents(encode_documents(documents, codec), codec)
     assert "Exchange" not in plan_of(decoded)
