@@ -1,10 +1,11 @@
 """Spark jobs that turn a nonprofit registry and captured rating pages into a profile table.
 
 * ``operators``: batch jobs on the registry, the captured pages and the profile table.
-* ``plans``: the ingest runs that lead from a key list to stored profiles.
+* ``plans``: the ingest runs that lead from a key list to stored profiles, and their upkeep.
 * ``streaming``: the jobs that follow files as they arrive.
 * ``sources``: folders of CSV files or saved pages, and keyed catalog tables.
 * ``functions``: JSON reading and skew handling that several jobs share.
+* ``llm``: optional operators that prepare a text corpus for training a language model.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -43,6 +43,12 @@ JOB_MODULES = (
     collection,
     monitoring,
 )
+JOBS = [
+    job
+    for module in JOB_MODULES
+    for _, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__ and "spark" in inspect.signature(job).parameters
+]
 
 
 class StoreMapping(argparse.Action):
@@ -54,20 +60,18 @@ class StoreMapping(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="almoner", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for module in JOB_MODULES:
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            if job.__module__ == module.__name__ and "spark" in inspect.signature(job).parameters:
-                description = inspect.getdoc(job)
-                command = commands.add_parser(
-                    name,
-                    help=description.splitlines()[0],
-                    description=description,
-                    formatter_class=argparse.RawDescriptionHelpFormatter,
-                )
-                add_job_arguments(command, job)
+    for job in jobs:
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            job.__name__,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        add_job_arguments(command, job)
     return parser
 
 
@@ -94,8 +98,8 @@ def add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, default=parameter.default, help="[%(default)s]", **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("almoner").setLevel(logging.INFO)
@@ -105,10 +109,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
-    if job.__module__.startswith("almoner.streaming"):
-        # The state has an entry per key or capture, which is more than a heap should hold.
-        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        builder = builder.config("spark.sql.streaming.stateStore.providerClass", provider)
     if any(value for name, value in arguments.items() if name.endswith(("table", "database"))):
         # Named tables have to outlive the run. Trial tables stay out of the metastore.
         builder = builder.enableHiveSupport()

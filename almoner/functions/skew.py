@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.workspace import ensure_checkpoint_dir
@@ -19,40 +19,56 @@ FILTER_PAGE_KEYS = 256
 MAX_FILTER_PAGES = 2**18
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``, by measuring them.
 
     Spark's own estimate is of little use after a filter or an aggregate. The size taken here is
     that of the rows as JSON, which errs on the high side. Pass rows that are checkpointed.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
     n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0]
     return (n_bytes or 0) <= limit
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a file scan that has too few splits to keep half of the cores busy.
+def spread_over_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out the ``rows`` of a file scan that has too few splits to keep half of the cores busy.
 
-    Pages compress so well that a modest file holds minutes of parsing. A scan with enough splits,
-    as any large one has, is returned as it is.
+    Pages compress so well that a modest file holds minutes of parsing. The rows of a scan with
+    enough splits, as any large one has, stay where they are. Rows that have been through a join
+    since come with their ``scan``.
     """
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(n_cores) if 2 * n_splits <= n_cores else rows
 
 
 def split_by_key_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``key`` may be among ``keys``, and those whose key certainly is not.
 
     Wide rows are split where they are read, so that only the first part has to be shuffled for an
-    exact join. The test is a blocked Bloom filter, sized from the number of keys, that lets about
-    one in 200 other keys through. Pass keys that are checkpointed.
+    exact join. A few keys are broadcast as their hashes. More go into a blocked Bloom filter, sized
+    from their number, that lets about one in 200 others through. Pass keys that are checkpointed.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    n_pages = min(keys.count() // FILTER_PAGE_KEYS + 1, MAX_FILTER_PAGES)
+    n_keys, probe = keys.count(), rows[key].cast(keys.schema[key].dataType.simpleString())
+    if 32 * n_keys <= broadcast_limit(rows.sparkSession):
+        hashes = keys.select(F.xxhash64(key).alias("hash"))
+        passes = F.xxhash64(probe) == hashes["hash"]
+        return (
+            rows.join(F.broadcast(hashes), passes, "left_semi"),
+            rows.join(F.broadcast(hashes), passes, "left_anti"),
+        )
+
+    n_pages = min(n_keys // FILTER_PAGE_KEYS + 1, MAX_FILTER_PAGES)
 
     def address(value: Column) -> tuple[Column, Column, Column]:
         digest, one = F.xxhash64(value, F.lit("key filter")), F.lit(1).cast("bigint")
@@ -74,7 +90,7 @@ def split_by_key_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[Dat
         .checkpoint()
     )
 
-    page, word, mask = address(rows[key].cast(keys.schema[key].dataType.simpleString()))
+    page, word, mask = address(probe)
     passes = (page == pages["page"]) & (F.get(pages["words"], word).bitwiseAND(mask) == mask)
     return (
         rows.join(F.broadcast(pages), passes, "left_semi"),

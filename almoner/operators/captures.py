@@ -6,7 +6,7 @@ One url may hold a large share of all captures, so nothing here gives a task all
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -342,7 +342,7 @@ def fetch_outages(
     )
 
 
-def strongest_runs(evidence: Sequence[tuple[int, float]], least: float) -> Iterator[tuple[int, int]]:
+def strongest_runs(evidence: list[tuple[int, float]], least: float) -> Iterator[tuple[int, int]]:
     """The first and last hour of each run whose evidence adds up to at least ``least``.
 
     This is Page's cumulative sum. A run ends at its peak, once the sum has fallen from there by

@@ -47,7 +47,7 @@ def write_rows(
     it leaves out are written as null, and any other that the table lacks is an error. In a table
     without a key nothing conflicts. Policies are read in any case, and null means ``REPLACE``.
 
-    Returns ``seq``, the key and the ``outcome`` of each call: ``inserted``, ``replaced``,
+    Returns the ``seq``, ``key`` and ``outcome`` of each call: ``inserted``, ``replaced``,
     ``ignored``, ``aborted`` or ``bad_policy``. ``standing`` tells whether its row is in the table
     now, and ``first_seq`` which call brought in a key that was not stored. Aborted calls and bad
     policies undo nothing; they are logged and written to ``call_errors`` in ``output_dir``.
@@ -78,10 +78,11 @@ def write_rows(
     # competes only with its own copies.
     replaces = policy == "REPLACE"
     precedence = F.struct(replaces, F.when(replaces, seq).otherwise(F.bitwise_not(seq)))
+    deciding_call = F.max_by(F.struct(seq, "row"), precedence)
     winners = (
         calls.where(policy.isNotNull())
         .groupBy(key, F.when(key.isNull(), seq))
-        .agg(F.max_by(F.struct(seq, "row"), precedence).alias("call"), F.max(replaces).alias("wins"))
+        .agg(deciding_call.alias("call"), F.max(replaces).alias("wins"))
         .select(key, "call.*", "wins")
     )
     stored, partitions = read_partitions_of(table, calls.select("row.*"))

@@ -74,7 +74,7 @@ def predict_causes(
         )
         n_all, n_terms = counts.agg(F.sum("n"), F.count_distinct("term")).first()
         # A term scores the negated logarithm of its smoothed share among all other causes. That is
-        # the cause's `base`, a `weight` if the cause has the term, and a part that all causes share.
+        # the cause's `base`, a `weight` if the cause has the term, and a part that all share.
         n_elsewhere = n_all - F.sum("n") + n_terms + 1
         causes = counts.groupBy("cause").agg(F.log(n_elsewhere).alias("base"))
         causes.write.parquet(f"{model}/causes", mode="overwrite")

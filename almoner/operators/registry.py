@@ -114,7 +114,7 @@ def combine_csv_files(
 
     The dataset has every column of those files, in the order of first appearance, and keeps
     repeated records. Unreadable files are listed in ``combined_output_skipped``. With ``multiline``
-    a quoted cell may hold line breaks, which costs a shuffle of the lines. Returns the written rows.
+    a quoted cell may hold line breaks, at the cost of a shuffle. Returns the written rows.
     """
     output_dir = output_dir or new_work_dir(spark, "registry")
     files, records = read_registry(spark, folder, multiline=multiline)
@@ -130,17 +130,18 @@ def combine_csv_files(
     )
     # CSV cannot hold a dataset without columns, so an empty release gets the key column.
     names = [row["name"] for row in first_seen.collect()] or [KEY_HEADER]
-    combined = records.where(F.col("status") == "read").select(
-        *[cell_under(name, null_tokens).alias(f"_{n}") for n, name in enumerate(names)]
-    )
+    cells = [cell_under(name, null_tokens).alias(name) for name in names]
+    combined = records.where(F.col("status") == "read").select(*cells)
 
-    # Unless it minds case, Spark refuses to write headers that differ only in that.
+    # Unless it minds case, Spark refuses to write or read headers that differ only in that.
     dataset, minded_case = f"{output_dir}/combined_output", spark.conf.get(CASE_SETTING)
     spark.conf.set(CASE_SETTING, "true")
     try:
-        combined.toDF(*names).write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
+        combined.write.options(**CSV_OPTIONS).csv(dataset, mode="overwrite")
     finally:
         spark.conf.set(CASE_SETTING, minded_case)
+    if len({name.lower() for name in names}) < len(names):
+        combined = combined.toDF(*[f"_{n}" for n in range(len(names))])
 
     reader = spark.read.schema(combined.schema).options(**CSV_OPTIONS, maxColumns=len(names) + 1)
     return reader.csv(dataset).toDF(*names)

@@ -294,7 +294,8 @@ cleaned AS (
                [cause FOR cause, place IN causes IF list_position(causes, cause) = place], ', '
            ) AS categories,
            regexp_replace(regexp_replace(regexp_replace(replace(line, ' None, ', ' , '),
-               ', None( [^ ]* [^ ]*)$', ', \1'), ' None( [^ ]*)$', ' \1'), ' None$', ' ') AS address,
+               ', None( [^ ]* [^ ]*)$', ', \1'), ' None( [^ ]*)$', ' \1'), ' None$', ' ')
+               AS address,
            website, phone, mission
     FROM parts
 )

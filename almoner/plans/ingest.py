@@ -212,7 +212,7 @@ def parse_captures_of(
     """
     prefix, (column,) = base_url + PAGE_PATH, wanted.columns
     is_usable = F.coalesce((F.col("status") < 400) & (F.col("html") != ""), F.lit(False))
-    pages = spread_over_cores(captures.where(F.col("url").startswith(prefix))).select(
+    pages = captures.where(F.col("url").startswith(prefix)).select(
         F.substr("url", F.lit(len(prefix) + 1)).alias("ein"),
         "seq",
         is_usable.alias("is_usable"),
@@ -223,7 +223,8 @@ def parse_captures_of(
     else:
         pages, _ = split_by_key_filter(pages, wanted, column)
     verdict = F.when(F.col("is_usable"), F.col("verdict")).otherwise("no_page")
-    return parse_profiles(pages).withColumn("verdict", verdict).drop("is_usable")
+    profiles = parse_profiles(spread_over_cores(pages, scan=captures))
+    return profiles.withColumn("verdict", verdict).drop("is_usable")
 
 
 def ingest_profiles(
@@ -347,7 +348,8 @@ def decode_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.decode(content, "ISO-8859-1"), F.lit(r"(?i)<meta[\s/][^>]*+"), 0
     )
     declared = F.regexp_extract(F.array_join(meta_tags, ">"), r"""(?i)charset=["']?([\w-]*)""", 1)
-    as_utf8 = F.regexp_replace(F.make_valid_utf8(content.cast("string")), LEADING_BYTE_ORDER_MARK, "")
+    as_utf8 = F.make_valid_utf8(content.cast("string"))
+    html = F.coalesce("decoded.html", F.regexp_replace(as_utf8, LEADING_BYTE_ORDER_MARK, ""))
     return (
         read_saved_pages(spark, folder)
         .where(name.endswith(PAGE_SUFFIX) & (name != PAGE_SUFFIX))
@@ -358,7 +360,7 @@ def decode_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
             F.octet_length(content).cast("bigint").alias("n_bytes"),
             "declared",
             "decoded.charset",
-            F.coalesce("decoded.html", as_utf8).alias("html"),
+            html.alias("html"),
         )
     )
 

@@ -42,7 +42,7 @@ def collection_cycle(
     A ``table`` that does not exist yet starts as the folder's ``charities``. Before the first stage
     and after each, the live table is counted: its rows, those highly rated and those in the
     registry, and the listed keys that it has, could get or would fail on. The keys that still fail
-    at the end go to the key file ``retry_keys``. Returns the counts, as written to ``cycle_report``.
+    at the end go to the key file ``retry_keys``. Returns the counts from ``cycle_report``.
     """
     snapshot = f"{data_dir}/charities.parquet"
     output_dir = output_dir or new_work_dir(spark, "cycle")
@@ -92,8 +92,8 @@ def recover_redirected_keys(
     """Store the listed keys that an ingest fails on, from the page that their own redirects to.
 
     That page is the newest capture of the final url, on any host. Its profile is stored under the
-    listed key, also where several keys reach one page. What became of each redirected key is written
-    to ``redirect_outcomes``: ``stored``, or how the chain or the page failed. Returns the added rows
+    listed key, also where several keys reach one page. What became of each redirected key goes to
+    ``redirect_outcomes``: ``stored``, or how the chain or the page failed. Returns the added rows
     with the ``final_url``, the ``hops`` to it and the ``seq`` of its capture.
     """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
@@ -128,7 +128,7 @@ def recover_redirected_keys(
     # Many keys may lead to one page, so they are spread over many tasks.
     salted = missed.withColumn("salt", F.pmod(F.hash("ein"), N_SALTS))
     copies = salted.select("final_url", "salt").distinct().join(profiles, "final_url")
-    outcome = F.when(F.col("verdict") == "valid", "stored").otherwise(F.coalesce("verdict", "chain"))
+    outcome = F.coalesce(F.when(F.col("verdict") == "valid", "stored"), "verdict", "chain")
     (
         salted.join(copies, ["final_url", "salt"], "left")
         .select(*PROFILE_COLUMNS, "final_url", "hops", "seq", outcome.alias("outcome"))

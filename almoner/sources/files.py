@@ -265,27 +265,29 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the names of hidden files, which are rare, pass through Python on the driver.
     """
-    name, is_packed = F.col("file_name"), bool(list_files(spark, folder, pattern=PACKED_PAGES))
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    pattern = f"{_literal(folder)}/*{PAGE_SUFFIX}"
-    file_system = hadoop.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(hadoop.Path(folder)):
+    name, jvm = F.col("file_name"), spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(root):
         raise FileNotFoundError(folder)
 
     pages = spark.createDataFrame([], "file_name string, content binary").limit(0)
-    if is_packed:
+    if file_system.exists(root.suffix(f"/{PACKED_PAGES}")):
         pages = spark.read.parquet(f"{folder}/{PACKED_PAGES}")
-    if not file_system.globStatus(hadoop.Path(pattern)):
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{_literal(folder)}/*{PAGE_SUFFIX}")
+    if not file_system.globStatus(pattern):
         return pages
 
-    # Spark's reader gives no row for a file of zero bytes, but has it in its list of files.
-    scan = spark.read.load(pattern, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
+    # Spark's reader gives no row for a file of zero bytes, but has it in its list of files. That
+    # list becomes a DataFrame without leaving the JVM.
+    scan = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{PAGE_SUFFIX}")
     paths = spark._jsparkSession.createDataset(
-        spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
     )
     encoded_name = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
     names = DataFrame(paths.toDF(), spark).select(F.url_decode(encoded_name).alias("file_name"))
+    names = names.where(name.endswith(PAGE_SUFFIX))
     filled = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
     pages = pages.join(names, "file_name", "left_anti").unionByName(filled).unionByName(empty)

@@ -6,18 +6,23 @@ be partitioned by a hash of its key, so that a change rewrites only the partitio
 
 One job writes to a table at a time. It refreshes the table first, because a session remembers the
 files that it last saw and would miss what another session has written since.
+
+The logs and results of streams are plain partitioned datasets outside the catalog, of which
+`read_partitions` and `replace_partitions` touch only the given partitions.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
+from almoner.sources.files import list_files
 from almoner.workspace import new_work_dir
 
 logger = logging.getLogger(__name__)
@@ -212,3 +217,41 @@ def trial_table(
     if n_partitions:
         append_rows(table, rows)
     return table
+
+
+def partition_folders(spark: SparkSession, dataset: str) -> dict[str, str]:
+    """The folder of each partition by its value as text. A dataset not yet written has none."""
+    folders = list_files(spark, dataset, pattern="*=*")
+    return {folder.name.rstrip("/").partition("=")[2]: folder.path for folder in folders}
+
+
+def read_partitions(
+    spark: SparkSession, dataset: str, schema: str, values: Collection[date | int] | None = None
+) -> DataFrame:
+    """The rows of a dataset's partitions with these ``values``, or of all that it has.
+
+    A filter would give the same rows, but only after Spark had listed the files of all partitions.
+    """
+    folders = partition_folders(spark, dataset)
+    wanted = folders.keys() if values is None else folders.keys() & set(map(str, values))
+    if not wanted:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", dataset).parquet(*map(folders.get, wanted))
+
+
+def replace_partitions(
+    rows: DataFrame, dataset: str, column: str, values: Collection[date | int]
+) -> None:
+    """Make ``rows`` the content of the partitions with these ``values``, and leave all others.
+
+    Spark writes the new files aside and then moves each partition into place, so the dataset can be
+    read while they are computed, and a failure until then leaves it as it was.
+    """
+    rows = rows.hint("rebalance", column).checkpoint()
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(dataset, "overwrite", column)
+
+    # Spark does not touch a partition that gets no rows, so one that has lost them all is emptied.
+    emptied = set(values) - {value for (value,) in rows.select(column).distinct().collect()}
+    folders = partition_folders(rows.sparkSession, dataset) if emptied else {}
+    for value in folders.keys() & set(map(str, emptied)):
+        rows.drop(column).limit(0).write.parquet(folders[value], mode="overwrite")

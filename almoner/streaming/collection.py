@@ -47,12 +47,12 @@ from almoner.sources.tables import (
     append_rows,
     create_table,
     partitioning,
+    read_partitions,
     read_partitions_of,
     replace_rows,
     trial_table,
 )
 from almoner.streaming import FILES_PER_BATCH
-from almoner.streaming.monitoring import read_partitions
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # How many of its own versions of a partition a run of `upsert_stream` keeps for queries under way.
@@ -120,24 +120,27 @@ def registry_keys_stream(
             queue_lines(lines, f"hidden-{len(hidden_done)}")
             hidden_done.update(names)
 
-    writers = {
-        "queue_progress": spark.readStream.format("binaryFile")
+    real_files = (
+        spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(f"{folder}/*{CSV_SUFFIX}", maxFilesPerTrigger=FILES_PER_BATCH)
         .select("path")
-        .writeStream.foreachBatch(queue_files),
-        "packed_progress": spark.readStream.schema(PACKED_LINES_SCHEMA)
-        .parquet(f"{folder}/{{{PACKED_REGISTRY}}}")
-        .writeStream.foreachBatch(lambda lines, batch_id: queue_lines(lines, f"packed-{batch_id}")),
+    )
+    packed = spark.readStream.schema(PACKED_LINES_SCHEMA).parquet(f"{folder}/{{{PACKED_REGISTRY}}}")
+    writers = {
+        f"{output_dir}/queue_progress": real_files.writeStream.foreachBatch(queue_files),
+        f"{output_dir}/packed_progress": packed.writeStream.foreachBatch(
+            lambda lines, batch_id: queue_lines(lines, f"packed-{batch_id}")
+        ),
     }
     if interval:
         clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        writers["clock_progress"] = clock.writeStream.foreachBatch(queue_hidden_files)
+        writers[new_work_dir(spark, "clock")] = clock.writeStream.foreachBatch(queue_hidden_files)
 
     queue_hidden_files()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     queries = [
-        writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/{progress}")
+        writer.trigger(**trigger).start(checkpointLocation=progress)
         for progress, writer in writers.items()
     ]
     try:

@@ -14,7 +14,6 @@ Input paths are given as patterns in braces, because a plain path would have to
 a single file.
 """
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,13 +22,16 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import split_by_key_filter, spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
-from almoner.sources.files import list_files
+from almoner.sources.tables import partition_folders, read_partitions, replace_partitions
 from almoner.streaming import FILES_PER_BATCH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # So many consecutive values of `seq` share a partition.
 SEQ_SPAN = 10_000_000
 
+# The last ratings are reduced to one row per url after so many batches.
+COMPACT_EVERY = 100
+
 # The result tables and the logs behind them. Each is partitioned by its last column.
 HOURLY_SCHEMA = "hour_start timestamp_ntz, result string, n_captures bigint, day date"
 FETCH_LOG_SCHEMA = "seq bigint, hour_start timestamp_ntz, result string, day date"
@@ -111,13 +113,12 @@ def rating_alert_stream(
     output_dir: str | None = None,
     threshold: float = HIGH_RATING,
     interval: str | None = None,
-    compact_every: int = 100,
 ) -> DataFrame:
     """Add to ``alerts`` whenever a page's rating goes ``up`` or ``down`` across ``threshold``.
 
     Each valid capture with a rating is compared with the one of its url that has the next lower
     ``seq``. That is normally in the same batch or in ``last_ratings``, to which a batch appends and
-    which is compacted once in ``compact_every`` batches. A capture that comes out of turn sends its
+    which is compacted once in `COMPACT_EVERY` batches. A capture that comes out of turn sends its
     url back to the log of all ratings, and may withdraw the alert of the capture after it.
     """
     output_dir = output_dir or new_work_dir(spark, "alert-stream")
@@ -130,7 +131,7 @@ def rating_alert_stream(
 
     def last_ratings(batch_id: int) -> str:
         # Two folders take turns, so that a repeated compaction finds its input unchanged.
-        return f"{output_dir}/last_ratings/{batch_id // compact_every % 2}"
+        return f"{output_dir}/last_ratings/{batch_id // COMPACT_EVERY % 2}"
 
     def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
         session, is_earlier = batch.sparkSession, F.col("batch") < batch_id
@@ -183,7 +184,7 @@ def rating_alert_stream(
         )
         replace_partitions(crossings, alerts, "span", spans)
 
-        is_compacting = batch_id % compact_every == 0
+        is_compacting = batch_id % COMPACT_EVERY == 0
         (
             (fresh.union(known) if is_compacting else fresh)
             .groupBy("url")
@@ -293,41 +294,3 @@ def fetch_burst_stream(
         .awaitTermination()
     )
     return read_partitions(spark, bursts, BURST_SCHEMA).drop("day")
-
-
-def partition_folders(spark: SparkSession, dataset: str) -> dict[str, str]:
-    """The folder of each partition by its value as text. A dataset not yet written has none."""
-    folders = list_files(spark, dataset, pattern="*=*")
-    return {folder.name.rstrip("/").partition("=")[2]: folder.path for folder in folders}
-
-
-def read_partitions(
-    spark: SparkSession, dataset: str, schema: str, values: Collection[date | int] | None = None
-) -> DataFrame:
-    """The rows of a dataset's partitions with these ``values``, or of all that it has.
-
-    A filter would give the same rows, but only after Spark had listed the files of all partitions.
-    """
-    folders = partition_folders(spark, dataset)
-    wanted = folders.keys() if values is None else folders.keys() & set(map(str, values))
-    if not wanted:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", dataset).parquet(*map(folders.get, wanted))
-
-
-def replace_partitions(
-    rows: DataFrame, dataset: str, column: str, values: Collection[date | int]
-) -> None:
-    """Make ``rows`` the content of the partitions with these ``values``, and leave all others.
-
-    Spark writes the new files aside and then moves each partition into place, so the dataset can be
-    read while they are computed, and a failure until then leaves it as it was.
-    """
-    rows = rows.hint("rebalance", column).checkpoint()
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(dataset, "overwrite", column)
-
-    # Spark does not touch a partition that gets no rows, so one that has lost them all is emptied.
-    emptied = set(values) - {value for (value,) in rows.select(column).distinct().collect()}
-    folders = partition_folders(rows.sparkSession, dataset) if emptied else {}
-    for value in folders.keys() & set(map(str, emptied)):
-        rows.drop(column).limit(0).write.parquet(folders[value], mode="overwrite")

@@ -117,7 +117,8 @@ def test_each_call_follows_its_own_policy_with_and_without_a_key(spark, data_dir
             on_conflict = {b"REPLACE": "replaced", b"IGNORE": "ignored", b"ABORT": "aborted"}.get(
                 b"REPLACE" if policy is None else policy.encode().upper()
             )
-            outcome = "bad_policy" if not on_conflict else on_conflict if slot in rows else "inserted"
+            outcome = on_conflict if slot in rows else "inserted"
+            outcome = outcome if on_conflict else "bad_policy"
             call = {**row, "table_name": name, "outcome": outcome, "standing": False}
             if outcome in ("inserted", "replaced"):
                 rows.get(slot, {})["standing"], call["standing"], rows[slot] = False, True, call
@@ -178,7 +179,7 @@ def test_the_lifecycle_leaves_exactly_the_rows_not_removed(spark, odd_dir, datab
 
 @pytest.fixture
 def partitioned(spark, tmp_path):
-    rows = spark.range(40).select(F.col("id").cast("string").alias("ein"), F.lit("old").alias("name"))
+    rows = spark.range(40).select(F.col("id").cast("string"), F.lit("old")).toDF("ein", "name")
     rows.write.parquet(f"{tmp_path}/things")
     return trial_table(spark, f"{tmp_path}/things", n_partitions=4)
 

@@ -140,7 +140,8 @@ def test_every_one_of_many_causes_is_learned(spark, tmp_path):
 
 def test_many_small_topics_still_give_many_themes(spark, tmp_path):
     missions = [" ".join(INVENTED_WORDS[3 * topic : 3 * topic + 3]) for topic in range(250)] * 10
-    write_table(tmp_path, "charities", [{"ein": str(n), "mission": m} for n, m in enumerate(missions)])
+    profiles = [{"ein": str(number), "mission": text} for number, text in enumerate(missions)]
+    write_table(tmp_path, "charities", profiles)
     assert len({row.theme for row in models.mission_themes(spark, str(tmp_path)).collect()}) >= 10
 
 

@@ -70,7 +70,7 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert spread_over_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == n_cores
 
 
-def test_the_key_filter_passes_every_key_and_few_others(spark):
+def test_the_key_filter_passes_every_key_and_few_others(spark, as_if_large):
     rows = spark.range(100_000).select(F.nullif("id", F.lit(1)).cast("int").alias("page"))
     keys = spark.range(0, 100_000, 10).toDF("page")
     likely, others = split_by_key_filter(rows, keys, "page")

@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.sources.tables import PARTITION, trial_table
+from almoner.sources.tables import PARTITION, replace_partitions, trial_table
 from almoner.streaming import collection, monitoring, sql
 from tests import page_model
 from tests.ingest_model import added_by_hand
@@ -168,10 +168,10 @@ def test_old_days_are_neither_read_nor_rewritten(spark, arrivals, output_dir, jo
 
 def test_results_stay_as_they_were_when_their_replacement_fails(spark, output_dir):
     rows = spark.range(4).withColumn("day", F.col("id") % 2)
-    monitoring.replace_partitions(rows, output_dir, "day", [0, 1])
+    replace_partitions(rows, output_dir, "day", [0, 1])
     failing = rows.withColumn("id", F.when(F.col("id") == 3, F.raise_error("stop")).otherwise(9))
     with pytest.raises(Exception, match="stop"):
-        monitoring.replace_partitions(failing, output_dir, "day", [0, 1])
+        replace_partitions(failing, output_dir, "day", [0, 1])
     assert sorted(spark.read.parquet(output_dir).collect()) == rows.collect()
 
 
@@ -198,10 +198,12 @@ def test_files_out_of_turn_give_the_same_rows_at_any_batch_size(
 
 
 def test_alerts_survive_restarts_and_repeated_deliveries(
-    spark, odd_dir, arrivals, output_dir, crash_and_restart
+    spark, odd_dir, arrivals, output_dir, crash_and_restart, monkeypatch
 ):
+    monkeypatch.setattr(monitoring, "COMPACT_EVERY", 2)
+
     def run():
-        return monitoring.rating_alert_stream(spark, str(arrivals), output_dir, compact_every=2)
+        return monitoring.rating_alert_stream(spark, str(arrivals), output_dir)
 
     for part, rows in enumerate(deliveries(odd_dir)):
         write_table(arrivals, "page_captures", rows, part)

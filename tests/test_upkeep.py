@@ -45,7 +45,8 @@ def test_every_stage_of_the_cycle_reports_from_the_live_table(spark, database, t
     report = upkeep.collection_cycle(spark, folder, table, f"{folder}/out")
 
     counts = "n_rows n_high_rated n_retry n_already_stored n_storable n_registered_stored".split()
-    assert report.dtypes == [("stage_no", "int"), ("stage", "string")] + [(c, "bigint") for c in counts]
+    assert report.columns == ["stage_no", "stage", *counts]
+    assert [kind for _, kind in report.dtypes] == ["int", "string"] + ["bigint"] * 6
     assert sorted(report.collect()) == [
         (0, "start", 3, 1, 2, 1, 1, 2),
         (1, "ingest", 4, 2, 2, 2, 0, 3),
@@ -54,7 +55,8 @@ def test_every_stage_of_the_cycle_reports_from_the_live_table(spark, database, t
         (4, "prune", 3, 1, 1, 2, 1, 1),
     ]
     assert spark.table(table).columns == list(PROFILE_COLUMNS)
-    assert dict(spark.table(table).select("ein", "rating").collect()) == {"1": 85, "4": 10, None: None}
+    ratings = dict(spark.table(table).select("ein", "rating").collect())
+    assert ratings == {"1": 85, "4": 10, None: None}
     assert read_csv_dataset(f"{folder}/out/retry_keys") == [{"EIN": "5"}]
 
 
@@ -94,4 +96,5 @@ def test_redirected_keys_are_stored_from_the_page_that_they_reach(spark, tmp_pat
     reported = spark.read.parquet(f"{folder}/out/redirect_outcomes").select("ein", "outcome")
     failures = {"looping": "too_many", "lost": "uncaptured", "nameless": "no_name"}
     assert dict(reported.collect()) == failures
-    assert sorted(row.ein for row in spark.table(table).collect()) == ["chained", "direct", "stored"]
+    stored_keys = sorted(row.ein for row in spark.table(table).collect())
+    assert stored_keys == ["chained", "direct", "stored"]
