@@ -9,6 +9,7 @@ Seeger, "Using the Nystroem Method to Speed Up Kernel Machines", 2001).
 Tasks sum up the normal equations and the driver solves them. Prediction is a scan with no shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -31,6 +32,9 @@ FEATURE_BITS = 20
 # The most cells of one batch's matrix of documents by n-grams.
 BATCH_CELLS = 2**21
 
+# The normal equations grow with the square of the landmarks, so many languages share this many.
+MAX_LANDMARKS = 2048
+
 TRAINING_TASKS = 8
 
 # An odd multiplier with well-spread bits: about 2**32 divided by the golden ratio.
@@ -89,7 +93,8 @@ def train_language_model(
         .repartition(TRAINING_TASKS)
         .checkpoint()
     )
-    landmarks = sorted(sample.where(F.col("rank") <= landmarks_per_language).collect())
+    n_each = min(landmarks_per_language, math.ceil(MAX_LANDMARKS / max(sizes.count(), 1)))
+    landmarks = sorted(sample.where(F.col("rank") <= n_each).collect())
     if not landmarks:
         return LanguageModel([], np.empty(0, np.uint32), np.empty((0, 0)))
 
