@@ -10,7 +10,7 @@ with Multi-Index Hashing", 2012). Close signatures connect documents into famili
 shingle sets decide which members of a family are really linked.
 
 No step emits the pairs of a bucket or family. They are compared in tiles of bounded size, and a
-tile returns only one link for each of its documents.
+tile returns at most one link for each of its documents.
 """
 
 import math
@@ -309,25 +309,30 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
     )
     placed = (
         salted.join(sizes.where(n_blocks > 1), ["group", "salt"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.coalesce(n_blocks, F.lit(1))))
-        .select("group", "block", "doc_id", F.col("pivot.doc_id").alias("pivot_id"))
+        .select("group", "doc_id", "n_blocks", F.col("pivot.doc_id").alias("pivot_id"))
         .checkpoint()
     )
-    small = placed.where(F.col("pivot_id").isNull())
-    crowded = placed.where(F.col("pivot_id").isNotNull())
-
-    # The pivot is block -1. It comes first in its tiles, and so is the root of all it links with.
-    pivot_seats = crowded.select(
-        "group", F.lit(-1).alias("block"), F.col("pivot_id").alias("doc_id"), block.alias("partner")
-    ).distinct()
-    facing_seats = crowded.select("group", "block", "doc_id", F.lit(-1).alias("partner"))
-    tried = compare_tiles(pivot_seats.unionByName(facing_seats), values, are_linked)
-    tried = tried.where(block >= 0).checkpoint()
+    small, crowded = placed.where(n_blocks.isNull()), placed.where(n_blocks.isNotNull())
+    own_block = F.pmod(F.xxhash64("doc_id"), n_blocks).alias("block")
+
+    # A crowd fills many groups that have the same pivot, and each member meets that pivot once. The
+    # pivot is block -1. It comes first in its tiles, and so is the root of all that it links with.
+    trials = (
+        crowded.groupBy(F.col("pivot_id").alias("group"), "doc_id")
+        .agg(F.max(n_blocks).alias("n_blocks"))
+        .select("group", own_block, "doc_id", F.lit(-1).alias("partner"))
+    )
+    pivot_seats = trials.select("group", "partner", "group", "block").distinct()
+    settled = compare_tiles(trials.union(pivot_seats), values, are_linked).checkpoint()
 
     # Settled members stay in their blocks. The open ones gather in further blocks, which meet all.
     is_open = F.col("root").isNull()
+    tried = (
+        crowded.join(settled.withColumn("pivot_id", F.col("root")), ["pivot_id", "doc_id"], "left")
+        .select("group", own_block, "doc_id", "n_blocks", "root")
+        .checkpoint()
+    )
     block_counts = tried.groupBy("group", "block").agg(
-        (F.max("block").over(whole_group) + 1).alias("n_blocks"),
         F.sum(F.count("*")).over(whole_group).alias("n_members"),
         F.sum(F.count_if(is_open)).over(whole_group).alias("n_open"),
     )
@@ -339,16 +344,12 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
         .withColumn("block", F.when(is_open, open_block).otherwise(block))
         .select("group", "block", "doc_id", F.explode(partners).alias("partner"))
     )
-    small_seats = small.select("group", "block", "doc_id", block.alias("partner"))
+    small_seats = small.select("group", "doc_id").withColumns(
+        {"block": F.lit(0), "partner": F.lit(0)}
+    )
     compared = compare_tiles(small_seats.unionByName(crowd_seats), values, are_linked)
 
-    links = (
-        compared.unionByName(tried)
-        .where(F.col("doc_id") != F.col("root"))
-        .select("doc_id", "root")
-        .distinct()
-        .checkpoint()
-    )
+    links = compared.union(settled).distinct().checkpoint()
     stars = links.repartitionByRange(links.count() // LINKS_PER_TASK + 1, "root", "doc_id")
     stars = stars.mapInArrow(contract_links, "node bigint, neighbour bigint").checkpoint()
     return connected_components(stars).withColumnRenamed("node", "doc_id")
@@ -357,14 +358,14 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
 def compare_tiles(seats: DataFrame, values: DataFrame, are_linked: LinkTest) -> DataFrame:
     """Compare each ``block`` of a ``group`` with its ``partner`` blocks, or with itself.
 
-    Returns ``group``, ``block`` and ``doc_id`` of every seat with its ``root``: the first document
-    of the tile that links connect it to. The root is null for that first document itself.
+    Returns a link from each ``doc_id`` to its ``root``, the first document of the tile that it is
+    connected to, unless that is the document itself.
     """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for frame in frames for row in frame.itertuples(index=False))
         found = []
-        for (group, low, high), tile in groupby(rows, attrgetter("group", "low", "high")):
+        for (_, low, high), tile in groupby(rows, attrgetter("group", "low", "high")):
             tile = list(tile)
             left = [seat.values for seat in tile if seat.block == low]
             right = [seat.values for seat in tile if seat.block == high]
@@ -377,23 +378,21 @@ def compare_tiles(seats: DataFrame, values: DataFrame, are_linked: LinkTest) ->
                 is_joined[roots[place]] = is_joined[roots[-len(right) :][linked[place]]] = True
                 roots[is_joined[roots]] = is_joined.argmax()
 
-            for place, (seat, root) in enumerate(zip(tile, roots.tolist())):
-                found.append((group, seat.block, seat.doc_id, tile[root].doc_id, root != place))
+            for place in np.flatnonzero(roots != np.arange(len(tile))):
+                found.append((tile[place].doc_id, tile[roots[place]].doc_id))
             if len(found) >= 50_000:
                 yield pd.DataFrame(found)
                 found = []
         if found:
             yield pd.DataFrame(found)
 
-    schema = "group bigint, block bigint, doc_id bigint, root bigint, is_linked boolean"
     return (
         seats.join(values, "doc_id")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner")
         .repartition("group", "low", "high")
         .sortWithinPartitions("group", "low", "high", "block", "doc_id")
-        .mapInPandas(compare, schema)
-        .select("group", "block", "doc_id", F.when(F.col("is_linked"), F.col("root")).alias("root"))
+        .mapInPandas(compare, "doc_id bigint, root bigint")
     )
 
 
