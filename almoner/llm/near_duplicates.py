@@ -136,7 +136,9 @@ def find_near_duplicates(
         .checkpoint()
     )
     related_texts, _ = split_by_key_filter(texts, relatives, "doc_id")
-    sets = related_texts.mapInArrow(shingle, "doc_id bigint, values array<bigint>").checkpoint()
+    sets = related_texts.mapInArrow(shingle, "doc_id bigint, values array<bigint>")
+    # Rows that repeat an id may add copies of a set, or an empty one.
+    sets = sets.where(F.array_size("values") > 0).distinct().checkpoint()
     components = connect_groups(relatives, sets, partial(are_similar, threshold=threshold))
 
     labels = originals.join(components, "doc_id", "left").select(

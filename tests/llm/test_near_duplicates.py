@@ -65,11 +65,13 @@ def test_crowds_chains_and_odd_rows_match_brute_force(spark, as_if_large, monkey
     texts = [" ".join(words) for words in word_lists] + ODD_TEXTS * 2 + ["a copy"] * 70
     rng.shuffle(texts)
 
-    rows = [*enumerate(texts), (0, texts[0]), (None, "a copy")]
+    twice = texts.index(" ".join(long))
+    rows = [*enumerate(texts), (0, texts[0]), (None, "a copy"), (twice, None)]
     documents = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
     documents = with_columns_named(documents, "digest", "kept", "salt", "page", "words")
     expected = components_by_hand(texts, 85)
     expected += [expected[0], {"doc_id": None, "n_shingles": 1, "component_id": None, "kept": True}]
+    expected.append({"doc_id": twice, "n_shingles": 0, "component_id": twice, "kept": True})
     assert_rows(find_near_duplicates(documents, 0.85), expected)
 
 
