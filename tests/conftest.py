@@ -31,6 +31,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # No result may depend on the time zone, so the tests use one with daylight saving time.
         .config("spark.sql.session.timeZone", "America/Detroit")
+        # Many tests run the same plans, whose generated code is then compiled only once.
+        .config("spark.sql.codegen.cache.maxEntries", "10000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Call-site tracking and the optimizing compiler only slow down jobs as small as these.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(
