@@ -46,6 +46,9 @@ from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 FAILURES = ("no_page", "parse_error", "no_name")
 OUTCOMES = ("already_stored", *FAILURES, "stored")
 
+# A second pass over the captures pays once it can spare the parsing of so many pages.
+MIN_SPARED_PAGES = 50_000
+
 # The byte-order marks, and the charsets that are tried if neither a mark nor a declaration fits.
 MARKED_CHARSETS = {
     codecs.BOM_UTF8: "utf-8",
@@ -143,8 +146,8 @@ def decide_keys(
     """One row per listed ``ein``: its ``n_lines``, ``outcome``, deciding ``seq`` and profile.
 
     A key that is not ``already_stored`` is ``stored`` from its newest valid capture, whatever
-    failed later. Without one, its newest capture of any kind tells what went wrong. Only a key's
-    newest successful response is parsed, and the older ones just where that gives no profile.
+    failed later. Without one, its newest capture of any kind tells what went wrong. Unless there
+    are few to spare, a key's older captures are parsed only if its newest gives no profile.
     """
     ensure_checkpoint_dir(keys.sparkSession)
     listed = keys.where(F.col("ein").isNotNull()).groupBy("ein").agg(F.count("*").alias("n_lines"))
@@ -160,7 +163,7 @@ def decide_keys(
         .groupBy(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
         .agg(
             F.max("seq").alias("last_seq"),
-            F.min(success).alias("first_success"),
+            F.count(success).alias("n_successes"),
             F.max(success).alias("last_success"),
         )
     )
@@ -168,15 +171,18 @@ def decide_keys(
     pending = listed.where(~F.col("is_stored") & F.col("last_success").isNotNull())
 
     successes, is_valid = captures.where(F.col("status") < 400), F.col("verdict") == "valid"
-    newest = pending.select(F.col("last_success").alias("seq"))
-    parsed = parse_captures_of(newest, successes, base_url).checkpoint()
-    unsettled = (
-        pending.where(F.col("first_success") < F.col("last_success"))
-        .join(parsed.where(~is_valid).select("ein").distinct(), "ein")
-        .select("ein")
-        .checkpoint()
-    )
-    if not unsettled.isEmpty():
+    n_older = pending.agg(F.sum(F.col("n_successes") - 1)).first()[0] or 0
+    if n_older < MIN_SPARED_PAGES:
+        parsed = parse_captures_of(pending.select("ein"), successes, base_url)
+    else:
+        newest = pending.select(F.col("last_success").alias("seq"))
+        parsed = parse_captures_of(newest, successes, base_url).checkpoint()
+        unsettled = (
+            pending.where(F.col("n_successes") > 1)
+            .join(parsed.where(~is_valid).select("ein").distinct(), "ein")
+            .select("ein")
+            .checkpoint()
+        )
         parsed = parsed.unionByName(parse_captures_of(unsettled, successes, base_url))
 
     profile = F.when(is_valid, F.struct(*PROFILE_FIELDS)).alias("profile")
