@@ -98,11 +98,10 @@ def assert_rows(frame, expected):
 def run_sql(statement, folder):
     """The column names and rows that DuckDB gives over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(statement)
         columns = [column[0] for column in result.description]
         return columns, [dict(zip(columns, row)) for row in result.fetchall()]
