@@ -2,10 +2,6 @@
 
 import random
 
-import duckdb
-
-from tests.support import assert_rows
-
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Één twéé", "😀 \x00 \u2028 日本語", "12345 !?"]
@@ -20,12 +16,3 @@ def with_columns_named(rows, *names):
     for name in names:
         rows = rows.withColumn(name, rows[rows.columns[0]].isNull().cast("string"))
     return rows
-
-
-def assert_matches_corpus_sql(frame, statement, folder):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        result = connection.execute(statement)
-        assert frame.columns == [column[0] for column in result.description]
-        assert_rows(frame, [dict(zip(frame.columns, row)) for row in result.fetchall()])

@@ -7,14 +7,8 @@ import pytest
 
 from almoner.llm import near_duplicates, sql
 from almoner.llm.near_duplicates import SignatureScheme, find_near_duplicates, shingle_set
-from tests.llm.corpus import (
-    DOCUMENT_SCHEMA,
-    ODD_TEXTS,
-    assert_matches_corpus_sql,
-    invented_words,
-    with_columns_named,
-)
-from tests.support import assert_rows
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, invented_words, with_columns_named
+from tests.support import assert_matches_sql, assert_rows
 
 
 def components_by_hand(texts, percent):
@@ -44,7 +38,7 @@ def edited(rng, words, n_edits):
 def test_the_job_matches_sql(spark, sample_dir):
     components = near_duplicates.near_duplicate_components(spark, sample_dir)
     assert [kind for _, kind in components.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
-    assert_matches_corpus_sql(components, sql.NEAR_DUPLICATE_COMPONENTS, sample_dir)
+    assert_matches_sql(components, sql.NEAR_DUPLICATE_COMPONENTS, sample_dir)
 
 
 def test_crowds_chains_and_odd_rows_match_brute_force(spark, as_if_large, monkeypatch):

@@ -4,13 +4,8 @@ import pytest
 
 from almoner.llm import screening, sql
 from almoner.llm.screening import SITE_RULES, find_benchmark_passages, judge_urls
-from tests.llm.corpus import (
-    DOCUMENT_SCHEMA,
-    ODD_TEXTS,
-    assert_matches_corpus_sql,
-    with_columns_named,
-)
-from tests.support import plan_of, read_table
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
+from tests.support import assert_matches_sql, plan_of, read_table
 
 # The questions and answers are made up for the test.
 ITEM_SCHEMA = "item_id bigint, question string, answer string"
@@ -25,7 +20,7 @@ ITEMS = [
 def test_the_contamination_job_matches_sql(spark, sample_dir):
     result = screening.benchmark_contamination(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string", "boolean"]
-    assert_matches_corpus_sql(result, sql.BENCHMARK_CONTAMINATION, sample_dir)
+    assert_matches_sql(result, sql.BENCHMARK_CONTAMINATION, sample_dir)
 
 
 @pytest.mark.parametrize("max_windows", [1000, 4])

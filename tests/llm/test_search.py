@@ -4,7 +4,8 @@ from hypothesis import strategies as st
 
 from almoner.llm import search, sql
 from almoner.llm.search import SortedLists, nearest_embeddings
-from tests.llm.corpus import assert_matches_corpus_sql, with_columns_named
+from tests.llm.corpus import with_columns_named
+from tests.support import assert_matches_sql
 
 
 def top_k_by_hand(vectors, query_ids, k):
@@ -21,7 +22,7 @@ def top_k_by_hand(vectors, query_ids, k):
 def test_the_job_matches_sql(spark, sample_dir):
     result = nearest_embeddings(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
-    assert_matches_corpus_sql(result, sql.NEAREST_EMBEDDINGS, sample_dir)
+    assert_matches_sql(result, sql.NEAREST_EMBEDDINGS, sample_dir)
 
 
 @settings(deadline=None, max_examples=300)
