@@ -6,9 +6,9 @@ the same ``output_dir`` to go on from there. With an ``interval`` such as ``"5 m
 running instead.
 
 Captures count however late they come, so there is no watermark and no state store. A batch appends
-to a narrow log that is partitioned by day or by range of ``seq``, and derives from it the same
-partitions of the result table. Spark repeats a batch that was cut short. That only repeats rows of
-the log, which count once, and writes the same results again.
+to a narrow log that is partitioned by the day of fetching, and derives from it the same days of the
+result table. Copies of a capture have the same time, and so meet there. Spark repeats a batch that
+was cut short. That only repeats rows of the log, which count once, and writes the same results.
 
 Input paths are given as patterns in braces, because a plain path would have to be a folder and not
 a single file.
@@ -26,21 +26,18 @@ from almoner.sources.tables import partition_folders, read_partitions, replace_p
 from almoner.streaming import FILES_PER_BATCH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# So many consecutive values of `seq` share a partition.
-SEQ_SPAN = 10_000_000
-
 # The last ratings are reduced to one row per url after so many batches.
 COMPACT_EVERY = 100
 
-# The result tables and the logs behind them. Each is partitioned by its last column.
+# The result tables and the logs behind them. Each is partitioned by day.
 HOURLY_SCHEMA = "hour_start timestamp_ntz, result string, n_captures bigint, day date"
 FETCH_LOG_SCHEMA = "seq bigint, hour_start timestamp_ntz, result string, day date"
 
 ALERT_SCHEMA = (
-    "seq bigint, url string, old_rating double, new_rating double, direction string, span bigint"
+    "seq bigint, url string, old_rating double, new_rating double, direction string, day date"
 )
 RATING_LOG_SCHEMA = (
-    "url string, seq bigint, rating double, old_rating double, batch bigint, span bigint"
+    "url string, seq bigint, rating double, old_rating double, batch bigint, day date"
 )
 
 STRETCH_SCHEMA = (
@@ -55,10 +52,7 @@ SEEN_LOG_SCHEMA = "seq bigint, batch bigint, day date"
 def capture_health_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``hourly_results`` current: the number of captures per hour of fetching and result.
-
-    Copies of a capture have the same time, so each day is counted on its own.
-    """
+    """Keep ``hourly_results`` current: the number of captures per hour of fetching and result."""
     output_dir = output_dir or new_work_dir(spark, "health-stream")
     ensure_checkpoint_dir(spark)
     log, results = f"{output_dir}/fetch_results", f"{output_dir}/hourly_results"
@@ -127,7 +121,8 @@ def rating_alert_stream(
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
     pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
-    span, rating = F.floor(F.col("seq") / SEQ_SPAN).alias("span"), ["url", "seq", "rating"]
+    rating, day = ["url", "seq", "rating", "day"], F.to_date("fetched_at").alias("day")
+    newest = [F.max_by(column, "seq").alias(column) for column in rating[1:]]
 
     def last_ratings(batch_id: int) -> str:
         # Two folders take turns, so that a repeated compaction finds its input unchanged.
@@ -137,14 +132,14 @@ def rating_alert_stream(
         session, is_earlier = batch.sparkSession, F.col("batch") < batch_id
         this_batch = F.lit(batch_id).cast("bigint").alias("batch")
         arrived = (
-            parse_profiles(spread_over_cores(batch).select("seq", "url", "html"))
+            parse_profiles(spread_over_cores(batch).select("seq", "url", day, "html"))
             .where((F.col("verdict") == "valid") & F.col("rating").isNotNull())
             .select(*rating)
             .distinct()
             .checkpoint()
         )
-        spans = [number for (number,) in arrived.select(span).distinct().collect()]
-        seen = read_partitions(session, log, RATING_LOG_SCHEMA, spans).where(is_earlier)
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        seen = read_partitions(session, log, RATING_LOG_SCHEMA, days).where(is_earlier)
         fresh = arrived.join(seen, "seq", "left_anti").select(*rating).checkpoint()
 
         known = history = fresh.limit(0)
@@ -152,7 +147,7 @@ def rating_alert_stream(
             known = session.read.parquet(last_ratings(batch_id - 1)).where(is_earlier).drop("batch")
             lasts = (
                 known.groupBy("url")
-                .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"))
+                .agg(*newest)
                 .join(fresh.groupBy("url").agg(F.min("seq").alias("first_seq")), "url")
                 .checkpoint()
             )
@@ -168,27 +163,27 @@ def rating_alert_stream(
         compared = (
             with_neighbours(in_turn, "url", ["seq"], ["rating", "is_fresh"])
             .where(F.col("is_fresh") | F.col("previous.is_fresh"))
-            .select(*rating, F.col("previous.rating").alias("old_rating"), this_batch, span)
+            .select(*rating, F.col("previous.rating").alias("old_rating"), this_batch)
             .checkpoint()
         )
-        compared.hint("rebalance", "span").write.parquet(log, mode="append", partitionBy="span")
+        compared.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
 
-        spans = [number for (number,) in compared.select("span").distinct().collect()]
+        days = [row.day for row in compared.select("day").distinct().collect()]
         is_high = F.col("new_rating") > threshold
         crossings = (
-            read_partitions(session, log, RATING_LOG_SCHEMA, spans)
-            .groupBy("seq", "url", "span", F.col("rating").alias("new_rating"))
+            read_partitions(session, log, RATING_LOG_SCHEMA, days)
+            .groupBy("seq", "url", "day", F.col("rating").alias("new_rating"))
             .agg(F.max_by("old_rating", "batch").alias("old_rating"))
             .where(is_high != (F.col("old_rating") > threshold))
             .withColumn("direction", F.when(is_high, "up").otherwise("down"))
         )
-        replace_partitions(crossings, alerts, "span", spans)
+        replace_partitions(crossings, alerts, "day", days)
 
         is_compacting = batch_id % COMPACT_EVERY == 0
         (
             (fresh.union(known) if is_compacting else fresh)
             .groupBy("url")
-            .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"), this_batch)
+            .agg(*newest, this_batch)
             .write.parquet(last_ratings(batch_id), "overwrite" if is_compacting else "append")
         )
 
@@ -199,7 +194,7 @@ def rating_alert_stream(
         .start(checkpointLocation=f"{output_dir}/alert_progress")
         .awaitTermination()
     )
-    return read_partitions(spark, alerts, ALERT_SCHEMA).drop("span")
+    return read_partitions(spark, alerts, ALERT_SCHEMA).drop("day")
 
 
 def fetch_burst_stream(

@@ -181,10 +181,12 @@ def test_files_out_of_turn_give_the_same_rows_at_any_batch_size(
 ):
     monkeypatch.setattr(collection, "FILES_PER_BATCH", files_per_batch)
     monkeypatch.setattr(monitoring, "FILES_PER_BATCH", files_per_batch)
-    monkeypatch.setattr(monitoring, "SEQ_SPAN", 2)
     scores = {1: 70, 2: 75, 3: 90, 4: 95, 6: 60, 8: 85}
     for part, seqs in enumerate([(2, 4, 8), (1, 3, 4, 6)]):
-        pages = [{"seq": seq, "html": page(score=scores[seq])} for seq in seqs]
+        pages = [
+            {"seq": n, "fetched_at": START + timedelta(days=n // 2), "html": page(score=scores[n])}
+            for n in seqs
+        ]
         captures = [{**row, "url": PAGE_URL + "1", "status": 200} for row in pages]
         write_table(arrivals, "page_captures", captures, part)
         os.utime(arrivals / "page_captures.parquet" / f"part-{part}.parquet", (part, part))
