@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, groupby
 from operator import attrgetter
 
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, split_by_key_filter, spread_over_cores
+from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, spread_over_cores
 from almoner.llm.batches import text_slices
 from almoner.operators.graphs import connected_components
 from almoner.workspace import ensure_checkpoint_dir
@@ -127,12 +127,20 @@ def find_near_duplicates(
         scheme.are_close,
     )
 
-    centralities = buckets.select("doc_id", "centrality").distinct()
+    facts = [
+        families.select(F.explode(F.array("doc_id", "root")).alias("doc_id"), "root"),
+        buckets.select("doc_id", "centrality"),
+        originals.select("doc_id", "n_shingles"),
+    ]
     relatives = (
-        families.union(families.select("root", "root").distinct())
-        .toDF("doc_id", "group")
-        .join(centralities, "doc_id")
-        .join(originals.select("doc_id", F.col("n_shingles").alias("n_values")), "doc_id")
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+        .groupBy("doc_id")
+        .agg(
+            F.max("root").alias("group"),
+            F.max("centrality").alias("centrality"),
+            F.max("n_shingles").alias("n_values"),
+        )
+        .where(F.col("group").isNotNull())
         .checkpoint()
     )
     related_texts, _ = split_by_key_filter(texts, relatives, "doc_id")
@@ -141,13 +149,13 @@ def find_near_duplicates(
     sets = sets.where(F.array_size("values") > 0).distinct().checkpoint()
     components = connect_groups(relatives, sets, partial(are_similar, threshold=threshold))
 
-    labels = originals.join(components, "doc_id", "left").select(
-        "digest", F.coalesce("root", "doc_id").alias("root")
+    labels = (
+        originals.join(components, "doc_id", "left")
+        .select("digest", F.coalesce("root", "doc_id").alias("root"))
+        .checkpoint()
     )
-    salted = sketches.withColumn("salt", F.pmod(F.hash("doc_id"), N_SALTS))
-    copies = salted.select("digest", "salt").distinct().join(labels, "digest")
     return (
-        salted.join(copies, ["digest", "salt"], "left")
+        with_facts_of_group(sketches.drop("signature"), labels, "digest")
         .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
@@ -267,6 +275,7 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
     variants = (
         signatures.select("doc_id", "signature")
         .repartition(max(n_cores, signatures.count() // SIGNATURES_PER_TASK))
+        .checkpoint()
         .select("doc_id", F.posexplode("signature").alias("chunk_no", "chunk"))
         .withColumn("mask", F.explode(F.lit(scheme.masks).cast("array<bigint>")))
         .select("doc_id", F.xxhash64("chunk_no", "mask", kept_hashes).alias("bucket"))
@@ -300,61 +309,84 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
     among them would connect nothing new. Only the others are compared with the whole group, so a
     crowd of near copies takes linear work.
     """
-    block, n_blocks, n_open = F.col("block"), F.col("n_blocks"), F.col("n_open_blocks")
-    whole_group = Window.partitionBy("group")
     share = F.greatest(F.col("n_values") / BLOCK_VALUES, F.lit(1 / BLOCK_DOCUMENTS))
-    most_central = F.max(F.max(F.struct("centrality", "doc_id"))).over(whole_group)
-
-    salted = members.withColumn("salt", F.pmod(F.hash("doc_id"), N_SALTS))
-    sizes = salted.groupBy("group", "salt").agg(
-        F.ceil(F.sum(F.sum(share)).over(whole_group)).alias("n_blocks"), most_central.alias("pivot")
-    )
-    placed = (
-        salted.join(sizes.where(n_blocks > 1), ["group", "salt"], "left")
-        .select("group", "doc_id", "n_blocks", F.col("pivot.doc_id").alias("pivot_id"))
+    pivot_id = F.max_by("doc_id", "centrality")
+    crowds = (
+        members.groupBy("group")
+        .agg(F.ceil(F.sum(share)).alias("n_blocks"), pivot_id.alias("pivot_id"))
+        .where(F.col("n_blocks") > 1)
         .checkpoint()
     )
-    small, crowded = placed.where(n_blocks.isNull()), placed.where(n_blocks.isNotNull())
-    own_block = F.pmod(F.xxhash64("doc_id"), n_blocks).alias("block")
+    placed = with_facts_of_group(members.select("group", "doc_id"), crowds, "group")
+    seats = placed.where(F.col("pivot_id").isNull()).select(
+        "group", F.lit(0).alias("block"), "doc_id", F.lit(0).alias("partner")
+    )
+    if crowds.isEmpty():
+        links = compare_tiles(seats, values, are_linked)
+    else:
+        settled, crowd_seats = settle_crowds(placed.dropna(), values, are_linked)
+        links = compare_tiles(seats.union(crowd_seats), values, are_linked).union(settled)
+    links = links.distinct().checkpoint()
+
+    # Each task turns its links into stars. If one task holds them all, those are the components.
+    n_tasks = links.count() // LINKS_PER_TASK + 1
+    if n_tasks == 1:
+        return links.coalesce(1).mapInArrow(contract_links, links.schema).checkpoint()
+    dealt = links.repartitionByRange(n_tasks, "root", "doc_id")
+    stars = dealt.mapInArrow(contract_links, links.schema).toDF("node", "neighbour").checkpoint()
+    return connected_components(stars).withColumnRenamed("node", "doc_id")
+
+
+def settle_crowds(
+    crowded: DataFrame, values: DataFrame, are_linked: LinkTest
+) -> tuple[DataFrame, DataFrame]:
+    """The links of large groups' members with their pivots, and the seats of the tiles left."""
+    n_blocks, n_open_blocks = F.col("n_blocks"), F.col("n_open_blocks")
+    own_block = F.pmod(F.xxhash64("doc_id"), n_blocks)
 
     # A crowd fills many groups that have the same pivot, and each member meets that pivot once. The
     # pivot is block -1. It comes first in its tiles, and so is the root of all that it links with.
     trials = (
         crowded.groupBy(F.col("pivot_id").alias("group"), "doc_id")
         .agg(F.max(n_blocks).alias("n_blocks"))
-        .select("group", own_block, "doc_id", F.lit(-1).alias("partner"))
+        .select("group", own_block.alias("block"), "doc_id", F.lit(-1).alias("partner"))
     )
-    pivot_seats = trials.select("group", "partner", "group", "block").distinct()
-    settled = compare_tiles(trials.union(pivot_seats), values, are_linked).checkpoint()
+    pivot_seats = trials.withColumns(
+        {"block": F.col("partner"), "doc_id": F.col("group"), "partner": F.col("block")}
+    )
+    settled = compare_tiles(trials.union(pivot_seats.distinct()), values, are_linked).checkpoint()
 
     # Settled members stay in their blocks. The open ones gather in further blocks, which meet all.
+    tried = crowded.join(
+        settled.withColumn("pivot_id", F.col("root")), ["pivot_id", "doc_id"], "left"
+    ).checkpoint()
     is_open = F.col("root").isNull()
-    tried = (
-        crowded.join(settled.withColumn("pivot_id", F.col("root")), ["pivot_id", "doc_id"], "left")
-        .select("group", own_block, "doc_id", "n_blocks", "root")
+    unsettled = (
+        tried.groupBy("group")
+        .agg(F.ceil(F.max(n_blocks) * F.avg(is_open.cast("int"))).alias("n_open_blocks"))
+        .where(n_open_blocks > 0)
         .checkpoint()
     )
-    block_counts = tried.groupBy("group", "block").agg(
-        F.sum(F.count("*")).over(whole_group).alias("n_members"),
-        F.sum(F.count_if(is_open)).over(whole_group).alias("n_open"),
-    )
-    open_block = n_blocks + F.pmod(F.hash("doc_id"), n_open)
-    partners = F.sequence(F.when(is_open, 0).otherwise(n_blocks), n_blocks + n_open - 1)
-    crowd_seats = (
-        tried.join(block_counts.where(F.col("n_open") > 0), ["group", "block"])
-        .withColumn("n_open_blocks", F.ceil(n_blocks * F.col("n_open") / F.col("n_members")))
-        .withColumn("block", F.when(is_open, open_block).otherwise(block))
-        .select("group", "block", "doc_id", F.explode(partners).alias("partner"))
+    block = F.when(is_open, n_blocks + F.pmod(F.hash("doc_id"), n_open_blocks)).otherwise(own_block)
+    partners = F.sequence(F.when(is_open, 0).otherwise(n_blocks), n_blocks + n_open_blocks - 1)
+    seats = (
+        with_facts_of_group(tried, unsettled, "group")
+        .where(n_open_blocks.isNotNull())
+        .select("group", block.alias("block"), "doc_id", F.explode(partners).alias("partner"))
     )
-    small_seats = small.select("group", "doc_id").withColumns(
-        {"block": F.lit(0), "partner": F.lit(0)}
-    )
-    compared = compare_tiles(small_seats.unionByName(crowd_seats), values, are_linked)
+    return settled, seats
 
-    links = compared.union(settled).distinct().checkpoint()
-    stars = links.repartitionByRange(links.count() // LINKS_PER_TASK + 1, "root", "doc_id")
-    stars = stars.mapInArrow(contract_links, "node bigint, neighbour bigint").checkpoint()
-    return connected_components(stars).withColumnRenamed("node", "doc_id")
+
+def with_facts_of_group(members: DataFrame, facts: DataFrame, group: str) -> DataFrame:
+    """Add to each document the one row of ``facts`` about its ``group``, however large that is.
+
+    Facts that are too many to broadcast are copied to each of the salts that their group has.
+    """
+    if fits_broadcast(facts):
+        return members.join(F.broadcast(facts), group, "left")
+    salted = members.withColumn("salt", F.pmod(F.hash("doc_id"), N_SALTS))
+    copies = salted.select(group, "salt").distinct().join(facts, group)
+    return salted.join(copies, [group, "salt"], "left").drop("salt")
 
 
 def compare_tiles(seats: DataFrame, values: DataFrame, are_linked: LinkTest) -> DataFrame:
@@ -416,4 +448,4 @@ def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if low != high:
                 parents[high] = low
     if nodes := list(parents):
-        yield pa.record_batch({"node": nodes, "neighbour": [root_of(node) for node in nodes]})
+        yield pa.record_batch({"doc_id": nodes, "root": [root_of(node) for node in nodes]})
