@@ -267,8 +267,9 @@ class SignatureScheme:
 def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
     """``group``, ``doc_id`` and ``centrality`` for the members of buckets that have several.
 
-    Buckets with the same members are one group. A document's centrality is the total size of its
-    buckets, which is highest for the text that the others of its family were derived from.
+    Buckets with the same lowest member are merged into one group. Near copies share most of their
+    buckets, and so meet in a few groups and not in a hundred. A document's centrality is the total
+    size of its buckets, which is highest for the text that its family was derived from.
     """
     n_cores = signatures.sparkSession.sparkContext.defaultParallelism
     kept_hashes = F.col("chunk").bitwiseAND(F.col("mask"))
@@ -289,7 +290,7 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
     whole_bucket = Window.partitionBy("bucket")
     summaries = salted.groupBy("bucket", "salt").agg(
         F.sum(F.count("*")).over(whole_bucket).alias("size"),
-        F.bit_xor(F.bit_xor(F.xxhash64("doc_id"))).over(whole_bucket).alias("group"),
+        F.min(F.min("doc_id")).over(whole_bucket).alias("group"),
     )
     centrality = F.sum("size").over(Window.partitionBy("doc_id"))
     return (
@@ -344,7 +345,7 @@ def settle_crowds(
     n_blocks, n_open_blocks = F.col("n_blocks"), F.col("n_open_blocks")
     own_block = F.pmod(F.xxhash64("doc_id"), n_blocks)
 
-    # A crowd fills many groups that have the same pivot, and each member meets that pivot once. The
+    # A crowd fills several groups with the same pivot, and each member meets that pivot once. The
     # pivot is block -1. It comes first in its tiles, and so is the root of all that it links with.
     trials = (
         crowded.groupBy(F.col("pivot_id").alias("group"), "doc_id")
