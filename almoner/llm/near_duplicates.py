@@ -39,7 +39,7 @@ BLOCK_DOCUMENTS = 512
 BLOCK_VALUES = 2**20
 
 SLICE_BYTES = 4 * 2**20
-SIGNATURES_PER_TASK = 10_000
+DOCUMENTS_PER_TASK = 10_000
 LINKS_PER_TASK = 250_000
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
@@ -111,6 +111,11 @@ def find_near_duplicates(
         .checkpoint()
     )
 
+    # The narrow tables below are read back in as many tasks as their documents need, which may be
+    # far fewer than the session's shuffle partitions.
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, sketches.count() // DOCUMENTS_PER_TASK)
+
     # Documents with the same set, however many, go through the join as the lowest of them.
     originals = (
         sketches.where(takes_part)
@@ -118,13 +123,15 @@ def find_near_duplicates(
         .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
         .select("digest", "first.*")
         .checkpoint()
+        .coalesce(n_tasks)
     )
 
-    buckets = shared_buckets(originals, scheme)
+    buckets = shared_buckets(originals, scheme, n_tasks)
     families = connect_groups(
         buckets.withColumn("n_values", F.lit(scheme.n_chunks)),
         originals.select("doc_id", F.col("signature").alias("values")),
         scheme.are_close,
+        n_tasks,
     )
 
     facts = [
@@ -142,17 +149,19 @@ def find_near_duplicates(
         )
         .where(F.col("group").isNotNull())
         .checkpoint()
+        .coalesce(n_tasks)
     )
     related_texts, _ = split_by_key_filter(texts, relatives, "doc_id")
     sets = related_texts.mapInArrow(shingle, "doc_id bigint, values array<bigint>")
     # Rows that repeat an id may add copies of a set, or an empty one.
-    sets = sets.where(F.array_size("values") > 0).distinct().checkpoint()
-    components = connect_groups(relatives, sets, partial(are_similar, threshold=threshold))
+    sets = sets.where(F.array_size("values") > 0).distinct().checkpoint().coalesce(n_tasks)
+    components = connect_groups(relatives, sets, partial(are_similar, threshold=threshold), n_tasks)
 
     labels = (
         originals.join(components, "doc_id", "left")
         .select("digest", F.coalesce("root", "doc_id").alias("root"))
         .checkpoint()
+        .coalesce(n_tasks)
     )
     return (
         with_facts_of_group(sketches.drop("signature"), labels, "digest")
@@ -264,18 +273,17 @@ class SignatureScheme:
         return differs.sum(axis=2, dtype=np.uint16) <= self.max_distance
 
 
-def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
+def shared_buckets(signatures: DataFrame, scheme: SignatureScheme, n_tasks: int) -> DataFrame:
     """``group``, ``doc_id`` and ``centrality`` for the members of buckets that have several.
 
     Buckets with the same lowest member are merged into one group. Near copies share most of their
     buckets, and so meet in a few groups and not in a hundred. A document's centrality is the total
     size of its buckets, which is highest for the text that its family was derived from.
     """
-    n_cores = signatures.sparkSession.sparkContext.defaultParallelism
     kept_hashes = F.col("chunk").bitwiseAND(F.col("mask"))
     variants = (
         signatures.select("doc_id", "signature")
-        .repartition(max(n_cores, signatures.count() // SIGNATURES_PER_TASK))
+        .repartition(n_tasks)
         .checkpoint()
         .select("doc_id", F.posexplode("signature").alias("chunk_no", "chunk"))
         .withColumn("mask", F.explode(F.lit(scheme.masks).cast("array<bigint>")))
@@ -284,7 +292,7 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
 
     # Nearly all buckets have one member. Counting the bare keys first spares them the join.
     shared = variants.groupBy("bucket").count().where(F.col("count") > 1).checkpoint()
-    candidates, _ = split_by_key_filter(variants, shared, "bucket")
+    candidates, _ = split_by_key_filter(variants, shared.coalesce(n_tasks), "bucket")
     salted = candidates.withColumn("salt", F.pmod(F.hash("doc_id"), N_SALTS)).checkpoint()
 
     whole_bucket = Window.partitionBy("bucket")
@@ -298,10 +306,13 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
         .select("group", "doc_id", centrality.alias("centrality"))
         .distinct()
         .checkpoint()
+        .coalesce(n_tasks)
     )
 
 
-def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest) -> DataFrame:
+def connect_groups(
+    members: DataFrame, values: DataFrame, are_linked: LinkTest, n_tasks: int
+) -> DataFrame:
     """The components that links within groups form, as a ``root`` for each other ``doc_id``.
 
     ``members`` has ``group``, ``doc_id``, ``centrality`` and ``n_values``, and ``values`` holds
@@ -317,6 +328,7 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
         .agg(F.ceil(F.sum(share)).alias("n_blocks"), pivot_id.alias("pivot_id"))
         .where(F.col("n_blocks") > 1)
         .checkpoint()
+        .coalesce(n_tasks)
     )
     placed = with_facts_of_group(members.select("group", "doc_id"), crowds, "group")
     seats = placed.where(F.col("pivot_id").isNull()).select(
@@ -325,21 +337,21 @@ def connect_groups(members: DataFrame, values: DataFrame, are_linked: LinkTest)
     if crowds.isEmpty():
         links = compare_tiles(seats, values, are_linked)
     else:
-        settled, crowd_seats = settle_crowds(placed.dropna(), values, are_linked)
+        settled, crowd_seats = settle_crowds(placed.dropna(), values, are_linked, n_tasks)
         links = compare_tiles(seats.union(crowd_seats), values, are_linked).union(settled)
-    links = links.distinct().checkpoint()
+    links = links.distinct().checkpoint().coalesce(n_tasks)
 
     # Each task turns its links into stars. If one task holds them all, those are the components.
-    n_tasks = links.count() // LINKS_PER_TASK + 1
-    if n_tasks == 1:
+    n_ranges = links.count() // LINKS_PER_TASK + 1
+    if n_ranges == 1:
         return links.coalesce(1).mapInArrow(contract_links, links.schema).checkpoint()
-    dealt = links.repartitionByRange(n_tasks, "root", "doc_id")
+    dealt = links.repartitionByRange(n_ranges, "root", "doc_id")
     stars = dealt.mapInArrow(contract_links, links.schema).toDF("node", "neighbour").checkpoint()
     return connected_components(stars).withColumnRenamed("node", "doc_id")
 
 
 def settle_crowds(
-    crowded: DataFrame, values: DataFrame, are_linked: LinkTest
+    crowded: DataFrame, values: DataFrame, are_linked: LinkTest, n_tasks: int
 ) -> tuple[DataFrame, DataFrame]:
     """The links of large groups' members with their pivots, and the seats of the tiles left."""
     n_blocks, n_open_blocks = F.col("n_blocks"), F.col("n_open_blocks")
@@ -351,22 +363,28 @@ def settle_crowds(
         crowded.groupBy(F.col("pivot_id").alias("group"), "doc_id")
         .agg(F.max(n_blocks).alias("n_blocks"))
         .select("group", own_block.alias("block"), "doc_id", F.lit(-1).alias("partner"))
+        .checkpoint()
+        .coalesce(n_tasks)
     )
     pivot_seats = trials.withColumns(
         {"block": F.col("partner"), "doc_id": F.col("group"), "partner": F.col("block")}
     )
-    settled = compare_tiles(trials.union(pivot_seats.distinct()), values, are_linked).checkpoint()
+    settled = compare_tiles(trials.union(pivot_seats.distinct()), values, are_linked)
+    settled = settled.checkpoint().coalesce(n_tasks)
 
     # Settled members stay in their blocks. The open ones gather in further blocks, which meet all.
-    tried = crowded.join(
-        settled.withColumn("pivot_id", F.col("root")), ["pivot_id", "doc_id"], "left"
-    ).checkpoint()
+    tried = (
+        crowded.join(settled.withColumn("pivot_id", F.col("root")), ["pivot_id", "doc_id"], "left")
+        .checkpoint()
+        .coalesce(n_tasks)
+    )
     is_open = F.col("root").isNull()
     unsettled = (
         tried.groupBy("group")
         .agg(F.ceil(F.max(n_blocks) * F.avg(is_open.cast("int"))).alias("n_open_blocks"))
         .where(n_open_blocks > 0)
         .checkpoint()
+        .coalesce(n_tasks)
     )
     block = F.when(is_open, n_blocks + F.pmod(F.hash("doc_id"), n_open_blocks)).otherwise(own_block)
     partners = F.sequence(F.when(is_open, 0).otherwise(n_blocks), n_blocks + n_open_blocks - 1)
