@@ -1,6 +1,6 @@
 """Encode documents as byte-level BPE tokens, and decode them again.
 
-A task splits a few megabytes of text into pieces and encodes each distinct piece once. Pieces of
+A task splits a megabyte of text into pieces and encodes each distinct piece once. Pieces of
 similar length are the rows of one padded matrix. In each round every row merges its leftmost pair
 of the lowest rank, the matrix closes the gap, and finished rows leave it. There is no shuffle, and
 only the vocabulary is sent to the tasks.
@@ -26,7 +26,8 @@ from almoner.llm.batches import text_slices
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 4 * 2**20
+# Encoding takes some 30 times the text's size in memory.
+SLICE_BYTES = 2**20
 
 # A matrix takes time in the square of its width, so the rare longer piece is merged on a heap.
 MAX_MATRIX_WIDTH = 4096
