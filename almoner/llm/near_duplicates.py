@@ -56,11 +56,28 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the lowest id of each group that `find_near_duplicates` finds."""
-    components = find_near_duplicates(documents, threshold)
-    dropped = components.where(~F.col("kept")).select("doc_id").checkpoint()
-    suspects, others = split_by_key_filter(documents, dropped, "doc_id")
-    return others.unionByName(suspects.join(dropped, "doc_id", "left_anti"))
+    """Keep the document with the lowest id of each group that `find_near_duplicates` finds.
+
+    Rows with a null id and texts without words belong to no group and stay. Of rows that repeat
+    both id and text, one stays. An id with several texts goes only if none of them is kept, so no
+    group loses all its members. All columns are returned as they are, and no rows give no rows.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    affected = (
+        find_near_duplicates(documents, threshold)
+        .where(has_id)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where(~F.col("kept") | (F.col("n_rows") > 1))
+        .checkpoint()
+    )
+
+    # Only the texts that may be dropped or repeated are shuffled.
+    suspects, others = split_by_key_filter(documents.where(has_id), affected, "doc_id")
+    cleared = suspects.dropDuplicates(["doc_id", "text"]).join(
+        affected.where(~F.col("kept")), "doc_id", "left_anti"
+    )
+    return others.unionByName(cleared).unionByName(documents.where(~has_id))
 
 
 def find_near_duplicates(

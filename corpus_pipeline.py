@@ -4,8 +4,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
-All stages but the last return the columns that they were given, whatever their names. An empty
-table passes through empty.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts of any length, accepts nulls in any column, and passes an empty table on empty.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -30,7 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that have no letter or are unlike every language labelled in ``lang``.
 
     A missing ``lang`` is filled with the prediction. A corpus without any labels has nothing to be
-    held against, and loses only the documents without a letter.
+    held against, and loses only the documents without a letter, null and empty texts among them.
+    Each row is judged on its own, whether its id is null or repeated. A tie between languages goes
+    to the one that sorts first.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -44,7 +46,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document that has no line left goes."""
+    """Remove repeated lines and update ``n_chars``. The lowest id keeps a shared line.
+
+    A document that has no line left goes, and so does a null or blank one. A row with a null id
+    keeps all its lines. Rows that repeat an id are one document, and keep the same lines.
+    """
     rewritten = F.col("doc").withField("text", F.col("text"))
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("doc"))
     return (
@@ -57,12 +63,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by 80% or more shared five-word shingles, keep the lowest id."""
+    """Of documents connected by 80% or more shared five-word shingles, keep the lowest id.
+
+    Null and wordless texts and rows with a null id are connected with nothing, and stay. Of rows
+    that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of ``benchmark``."""
+    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or a shorter one.
+
+    Each row is judged on its own, whether its id is null or repeated. Null and empty texts stay,
+    and null or wordless items hit nothing.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return (
         find_benchmark_passages(docs.select("text", F.struct("*").alias("doc")), benchmark)
@@ -72,7 +86,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens``, and the ``text`` that the ids decode to."""
+    """``doc_id``, ``token_ids``, ``n_tokens``, and the ``text`` that the ids decode to.
+
+    Every row gives one row, whether its id is null or repeated. A null text counts as empty, and
+    has no tokens. Further columns are left out.
+    """
     return encode_documents(docs, BytePairCodec.load(), round_trip=True).select(
         "doc_id", "token_ids", "n_tokens", F.col("decoded").cast("string").alias("text")
     )

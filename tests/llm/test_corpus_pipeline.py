@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import invented_words, with_columns_named
@@ -40,6 +43,41 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert all(row.n_tokens == len(row.token_ids) > 150 for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [20, 21, 22]),
+        ("line_dedup", [20, 21, 22, 25]),
+        ("near_dedup", [0, 25]),
+        ("decontamination", [23]),
+        ("tokenization", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
+    rng = random.Random(8)
+    prose = [" ".join(invented_words(rng, 150)) for _ in range(22)]
+    question = " ".join(invented_words(rng, 10))
+    ends_in_question = " ".join([*prose[21].split() * 700, question])
+    rows = [(n, prose[n], "aa", "web", len(prose[n])) for n in [0, *range(20)]]
+    odd_texts = [None, "", " \n\t", ends_in_question, prose[20], prose[20]]
+    rows += [(n, text, None, None, None) for n, text in enumerate(odd_texts, start=20)]
+    rows += [(None, prose[1], "aa", None, None)] * 2
+    documents = write_inputs(spark, tmp_path, rows, [(1, question), (None, None), (2, "?")])
+    clashing = ["lang_pred", "n_lines_kept", "numbers", "kept", "hash", "passages", "token_ids"]
+    documents = with_columns_named(documents, *clashing)
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, str(tmp_path))
+
+    texts = {doc_id: text or "" for doc_id, text, *_ in rows}
+    expected = Counter((doc_id, texts[doc_id]) for doc_id, *_ in rows)
+    expected -= Counter((doc_id, texts[doc_id]) for doc_id in dropped)
+    kept = result.collect()
+    assert Counter((row.doc_id, row.text or "") for row in kept) == expected
+    if name != "tokenization":
+        assert result.dtypes == documents.dtypes
+        assert {row[column] for row in kept for column in clashing} == {"true", "false"}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

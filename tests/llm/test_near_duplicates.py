@@ -69,6 +69,15 @@ def test_crowds_chains_and_odd_rows_match_brute_force(spark, as_if_large, monkey
     assert_rows(find_near_duplicates(documents, 0.85), expected)
 
 
+def test_dropping_leaves_one_row_of_each_text_whatever_ids_repeat(spark, as_if_large):
+    staying = [(1, "first text"), (2, "first text"), (2, "second text"), (4, None)]
+    staying += [(None, "first text")] * 2
+    rows = staying + [(1, "first text")] * 3 + [(3, "second text")] * 2
+    documents = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
+    expected = [dict(zip(documents.columns, row)) for row in staying]
+    assert_rows(near_duplicates.drop_near_duplicates(documents), expected)
+
+
 @pytest.mark.parametrize("chunk_errors", [0, 1, 2])
 def test_signatures_within_the_distance_always_share_a_key(chunk_errors):
     scheme = SignatureScheme.for_threshold(0.8, chunk_errors)
