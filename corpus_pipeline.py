@@ -25,6 +25,11 @@ from almoner.workspace import new_work_dir
 # Text without a letter, or in a script that no learned language uses, scores below this.
 MIN_LANGUAGE_SCORE = 0.1
 
+# A batch of texts on its way to Python is held several times, outside the executor's heap. The
+# stages that send texts there lower the session's limit on a batch, which is 64 MB by default.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are unlike every language labelled in ``lang``.
@@ -34,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Each row is judged on its own, whether its id is null or repeated. A tie between languages goes
     to the one that sorts first.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
@@ -68,6 +74,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and wordless texts and rows with a null id are connected with nothing, and stay. Of rows
     that repeat both id and text, one stays.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return drop_near_duplicates(docs, threshold=0.8)
 
 
@@ -77,6 +84,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row is judged on its own, whether its id is null or repeated. Null and empty texts stay,
     and null or wordless items hit nothing.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return (
         find_benchmark_passages(docs.select("text", F.struct("*").alias("doc")), benchmark)
@@ -91,6 +99,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gives one row, whether its id is null or repeated. A null text counts as empty, and
     has no tokens. Further columns are left out.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return encode_documents(docs, BytePairCodec.load(), round_trip=True).select(
         "doc_id", "token_ids", "n_tokens", F.col("decoded").cast("string").alias("text")
     )
