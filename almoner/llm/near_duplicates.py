@@ -347,7 +347,11 @@ def connect_groups(
         .checkpoint()
         .coalesce(n_tasks)
     )
-    placed = with_facts_of_group(members.select("group", "doc_id"), crowds, "group")
+    placed = (
+        with_facts_of_group(members.select("group", "doc_id"), crowds, "group")
+        .checkpoint()
+        .coalesce(n_tasks)
+    )
     seats = placed.where(F.col("pivot_id").isNull()).select(
         "group", F.lit(0).alias("block"), "doc_id", F.lit(0).alias("partner")
     )
