@@ -10,7 +10,9 @@ with Multi-Index Hashing", 2012). Close signatures connect documents into famili
 shingle sets decide which members of a family are really linked.
 
 No step emits the pairs of a bucket or family. They are compared in tiles of bounded size, and a
-tile returns at most one link for each of its documents.
+tile returns at most one link for each of its documents. Pages of one template fill the same buckets
+without being near copies. Such a loose crowd is taken as one family, and is split by its rarest
+shingles before any sets are compared, which loses no link.
 """
 
 import math
@@ -31,13 +33,17 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, spread_over_cores
 from almoner.llm.batches import text_slices
 from almoner.operators.graphs import connected_components
-from almoner.workspace import ensure_checkpoint_dir
+from almoner.workspace import checkpoint_and_free_shuffles, ensure_checkpoint_dir
 
 # A tile compares two blocks. A block has about this many documents, or this many 64-bit values of
 # their signatures or shingle sets, whichever it reaches first.
 BLOCK_DOCUMENTS = 512
 BLOCK_VALUES = 2**20
 
+# A crowd is loose if more blocks than this would have to be compared with all of its members. From
+# there on, counting its shingles shuffles less than copying its sets to every tile.
+MAX_OPEN_BLOCKS = 8
+
 SLICE_BYTES = 4 * 2**20
 DOCUMENTS_PER_TASK = 10_000
 LINKS_PER_TASK = 250_000
@@ -48,6 +54,9 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Given the values of the documents on the two sides of a tile, tells which pairs are linked.
 LinkTest = Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]
 
+# Given the doc_id and group of the members of loose crowds, links each doc_id to a root.
+CrowdLinker = Callable[[DataFrame], DataFrame]
+
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the folder's ``documents`` that share at least 85% of their five-word shingles."""
@@ -145,10 +154,11 @@ def find_near_duplicates(
 
     buckets = shared_buckets(originals, scheme, n_tasks)
     families = connect_groups(
-        buckets.withColumn("n_values", F.lit(scheme.n_chunks)),
+        buckets.withColumns({"n_values": F.lit(scheme.n_chunks), "is_anchor": F.lit(True)}),
         originals.select("doc_id", F.col("signature").alias("values")),
         scheme.are_close,
         n_tasks,
+        link_loose=lambda crowds: crowds.withColumnRenamed("group", "root"),
     )
 
     facts = [
@@ -165,6 +175,7 @@ def find_near_duplicates(
             F.max("n_shingles").alias("n_values"),
         )
         .where(F.col("group").isNotNull())
+        .withColumn("is_anchor", F.lit(True))
         .checkpoint()
         .coalesce(n_tasks)
     )
@@ -172,8 +183,14 @@ def find_near_duplicates(
     sets = related_texts.mapInArrow(shingle, "doc_id bigint, values array<bigint>")
     # Rows that repeat an id may add copies of a set, or an empty one.
     sets = sets.where(F.array_size("values") > 0).distinct().checkpoint().coalesce(n_tasks)
-    components = connect_groups(relatives, sets, partial(are_similar, threshold=threshold), n_tasks)
+    are_linked = partial(are_similar, threshold=threshold)
 
+    def link_by_rare_shingles(crowds: DataFrame) -> DataFrame:
+        crowd_sets = sets.join(crowds, "doc_id", "left_semi").repartition(n_tasks).checkpoint()
+        groups = rare_shingle_buckets(crowd_sets, threshold, n_tasks)
+        return connect_groups(groups, crowd_sets, are_linked, n_tasks)
+
+    components = connect_groups(relatives, sets, are_linked, n_tasks, link_by_rare_shingles)
     labels = (
         originals.join(components, "doc_id", "left")
         .select("digest", F.coalesce("root", "doc_id").alias("root"))
@@ -327,16 +344,73 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme, n_tasks: int)
     )
 
 
+def rare_shingle_buckets(sets: DataFrame, threshold: float, n_tasks: int) -> DataFrame:
+    """Members for `connect_groups`, such that any two similar ``sets`` share a group.
+
+    Rank each set's shared shingles from the commonest on. The rarest one that two sets have in
+    common ranks at least as high as the size of their overlap. If they are similar, that is t of
+    either set, and 2t / (1 + t) of the smaller, which is then an anchor of the shingle's bucket
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So the shingles
+    of a template, which rank lowest, make no bucket. Buckets are merged as in `shared_buckets`.
+    """
+    shingles = sets.select(
+        "doc_id", F.array_size("values").alias("n_values"), F.explode("values").alias("shingle")
+    )
+    shared = checkpoint_and_free_shuffles(
+        shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    )
+
+    # Half a rank of slack keeps rounding from losing a pair that is just at the threshold.
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    rarest = checkpoint_and_free_shuffles(
+        with_facts_of_group(shingles, shared, "shingle")
+        .where(F.col("count").isNotNull())
+        .withColumn("reach", (rank + 0.5) / F.col("n_values"))
+        .where(F.col("reach") >= threshold)
+        .withColumn("is_anchor", F.col("reach") >= 2 * threshold / (1 + threshold))
+        .select("doc_id", "n_values", "shingle", "is_anchor")
+    )
+    buckets = (
+        rarest.groupBy("shingle")
+        .agg(
+            F.min("doc_id").alias("group"),
+            F.count("*").alias("size"),
+            F.bool_or("is_anchor").alias("has_anchor"),
+        )
+        .where((F.col("size") > 1) & F.col("has_anchor"))
+        .checkpoint()
+    )
+    return (
+        with_facts_of_group(rarest, buckets, "shingle")
+        .where(F.col("group").isNotNull())
+        .groupBy("group", "doc_id")
+        .agg(
+            F.sum(F.sum("size")).over(Window.partitionBy("doc_id")).alias("centrality"),
+            F.max("n_values").alias("n_values"),
+            F.bool_or("is_anchor").alias("is_anchor"),
+        )
+        .checkpoint()
+        .coalesce(n_tasks)
+    )
+
+
 def connect_groups(
-    members: DataFrame, values: DataFrame, are_linked: LinkTest, n_tasks: int
+    members: DataFrame,
+    values: DataFrame,
+    are_linked: LinkTest,
+    n_tasks: int,
+    link_loose: CrowdLinker | None = None,
 ) -> DataFrame:
     """The components that links within groups form, as a ``root`` for each other ``doc_id``.
 
-    ``members`` has ``group``, ``doc_id``, ``centrality`` and ``n_values``, and ``values`` holds
-    what ``are_linked`` compares. A group that fits one block is one tile. In a larger group, every
-    member is first compared with the most central one. Those that link with it are settled: links
-    among them would connect nothing new. Only the others are compared with the whole group, so a
-    crowd of near copies takes linear work.
+    ``members`` has ``group``, ``doc_id``, ``centrality``, ``n_values`` and ``is_anchor``; a pair
+    without an anchor need not be compared. ``values`` holds what ``are_linked`` compares.
+
+    A group that fits one block is one tile. In a larger group, every member is first compared with
+    the most central one. Those that link with it are settled: links among them would connect
+    nothing new. Only the others, or the anchors if they are fewer, are compared with the whole
+    group, so a crowd of near copies takes linear work. If those are still too many, the crowd is
+    left to ``link_loose``, and so is every group that shares a member with it.
     """
     share = F.greatest(F.col("n_values") / BLOCK_VALUES, F.lit(1 / BLOCK_DOCUMENTS))
     pivot_id = F.max_by("doc_id", "centrality")
@@ -348,7 +422,7 @@ def connect_groups(
         .coalesce(n_tasks)
     )
     placed = (
-        with_facts_of_group(members.select("group", "doc_id"), crowds, "group")
+        with_facts_of_group(members.select("group", "doc_id", "is_anchor"), crowds, "group")
         .checkpoint()
         .coalesce(n_tasks)
     )
@@ -358,8 +432,24 @@ def connect_groups(
     if crowds.isEmpty():
         links = compare_tiles(seats, values, are_linked)
     else:
-        settled, crowd_seats = settle_crowds(placed.dropna(), values, are_linked, n_tasks)
-        links = compare_tiles(seats.union(crowd_seats), values, are_linked).union(settled)
+        crowded = placed.where(F.col("pivot_id").isNotNull())
+        settled, loose, crowd_seats = settle_crowds(crowded, values, are_linked, n_tasks)
+        is_loose = F.col("is_loose")
+        seats = seats.withColumn("is_loose", F.lit(False)).unionByName(crowd_seats)
+        if link_loose and not loose.isEmpty():
+            loose_members = with_facts_of_group(placed, loose, "group").where(is_loose)
+            touched = (
+                placed.join(loose_members.select("doc_id"), "doc_id", "left_semi")
+                .select("group", F.lit(True).alias("is_touched"))
+                .distinct()
+                .checkpoint()
+            )
+            is_touched = F.col("is_touched").isNotNull()
+            handed_over = with_facts_of_group(placed, touched, "group").where(is_touched)
+            settled = settled.unionByName(link_loose(handed_over.select("doc_id", "group")))
+            seats = with_facts_of_group(seats.where(~is_loose), touched, "group").where(~is_touched)
+        seats = seats.select("group", "block", "doc_id", "partner")
+        links = compare_tiles(seats, values, are_linked).unionByName(settled)
     links = links.distinct().checkpoint().coalesce(n_tasks)
 
     # Each task turns its links into stars. If one task holds them all, those are the components.
@@ -373,8 +463,8 @@ def connect_groups(
 
 def settle_crowds(
     crowded: DataFrame, values: DataFrame, are_linked: LinkTest, n_tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """The links of large groups' members with their pivots, and the seats of the tiles left."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The links of members with their pivots, the loose crowds, and the seats of the tiles left."""
     n_blocks, n_open_blocks = F.col("n_blocks"), F.col("n_open_blocks")
     own_block = F.pmod(F.xxhash64("doc_id"), n_blocks)
 
@@ -399,22 +489,29 @@ def settle_crowds(
         .checkpoint()
         .coalesce(n_tasks)
     )
-    is_open = F.col("root").isNull()
+    n_unsettled, n_anchors = F.count_if(F.col("root").isNull()), F.count_if("is_anchor")
+    open_share = F.least(n_unsettled, n_anchors) / F.count("*")
     unsettled = (
         tried.groupBy("group")
-        .agg(F.ceil(F.max(n_blocks) * F.avg(is_open.cast("int"))).alias("n_open_blocks"))
+        .agg(
+            F.ceil(F.max(n_blocks) * open_share).alias("n_open_blocks"),
+            (n_anchors < n_unsettled).alias("by_anchors"),
+        )
         .where(n_open_blocks > 0)
+        .withColumn("is_loose", n_open_blocks > MAX_OPEN_BLOCKS)
         .checkpoint()
         .coalesce(n_tasks)
     )
+    is_open = F.when(F.col("by_anchors"), F.col("is_anchor")).otherwise(F.col("root").isNull())
     block = F.when(is_open, n_blocks + F.pmod(F.hash("doc_id"), n_open_blocks)).otherwise(own_block)
     partners = F.sequence(F.when(is_open, 0).otherwise(n_blocks), n_blocks + n_open_blocks - 1)
     seats = (
         with_facts_of_group(tried, unsettled, "group")
         .where(n_open_blocks.isNotNull())
-        .select("group", block.alias("block"), "doc_id", F.explode(partners).alias("partner"))
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .select("group", "block", "doc_id", "partner", "is_loose")
     )
-    return settled, seats
+    return settled, unsettled.where(F.col("is_loose")), seats
 
 
 def with_facts_of_group(members: DataFrame, facts: DataFrame, group: str) -> DataFrame:

@@ -69,6 +69,42 @@ def test_crowds_chains_and_odd_rows_match_brute_force(spark, as_if_large, monkey
     assert_rows(find_near_duplicates(documents, 0.85), expected)
 
 
+def template_pages(rng, n_pages):
+    """Pages that share 100 words, and have too many of their own to be near copies."""
+    template = invented_words(rng, 100)
+    return [template + invented_words(rng, rng.randint(12, 30)) for _ in range(n_pages)]
+
+
+def test_loose_crowds_match_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "MAX_OPEN_BLOCKS", 1)
+    rng = random.Random(2)
+    word_lists = template_pages(rng, 200)
+    word_lists += [edited(rng, words, rng.randint(1, 3)) for words in word_lists[:60]]
+    # Nearly bare templates link with the shorter pages only.
+    word_lists += [words[:102] + invented_words(rng, 2) for words in word_lists[:3]]
+    base = invented_words(rng, 120)
+    word_lists += [edited(rng, base, rng.randint(1, 3)) for _ in range(80)]
+    texts = [" ".join(words) for words in word_lists] + ODD_TEXTS
+    rng.shuffle(texts)
+
+    documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENT_SCHEMA)
+    assert_rows(find_near_duplicates(documents, 0.85), components_by_hand(texts, 85))
+
+
+def test_a_template_makes_no_bucket_but_a_pair_at_the_threshold_does(spark):
+    rng = random.Random(3)
+    word_lists = template_pages(rng, 50)
+    words = invented_words(rng, 24)
+    word_lists += [word_lists[7] + ["more"], words, words[:21]]
+    sets = [shingle_set(" ".join(each), 5).view(np.int64).tolist() for each in word_lists]
+    table = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, values array<bigint>")
+
+    members = near_duplicates.rare_shingle_buckets(table, 0.85, n_tasks=2)
+    found = sorted(map(tuple, members.select("group", "doc_id").collect()))
+    assert found == [(7, 7), (7, 50), (51, 51), (51, 52)]
+
+
 def test_dropping_leaves_one_row_of_each_text_whatever_ids_repeat(spark, as_if_large):
     staying = [(1, "first text"), (2, "first text"), (2, "second text"), (4, None)]
     staying += [(None, "first text")] * 2
