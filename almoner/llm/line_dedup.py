@@ -37,7 +37,8 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
 
     Every row is returned with all of its columns. ``n_lines_kept`` and ``n_lines_removed`` are
     added, or replace columns of those names. A null text stays null, and a row with a null id takes
-    no part and stays as it is. Rows that repeat an id are one document and keep the same lines.
+    no part and stays as it is. Rows that repeat an id are one document and keep the same line
+    numbers; each counts only the lines that it has.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     line = F.col("line")
@@ -83,10 +84,12 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
         return F.array_join(F.transform(staying, lambda n: F.get(all_lines, n)), "\n")
 
     split_text = F.split(documents["text"], "\n")
-    filled = F.filter(split_text, lambda each: F.btrim(each, F.lit(EDGE_SPACE)) != "")
+    filled = F.array_compact(
+        F.transform(split_text, lambda each, n: F.when(F.btrim(each, F.lit(EDGE_SPACE)) != "", n))
+    )
     n_lines = F.coalesce(F.array_size(filled), F.lit(0))
     n_kept = F.when(documents["doc_id"].isNull(), n_lines).otherwise(
-        F.coalesce(F.array_size(kept["numbers"]), F.lit(0))
+        F.coalesce(F.array_size(F.array_intersect(kept["numbers"], filled)), F.lit(0))
     )
     # Passing the lines in as a lambda's argument splits the text once, not once for every line.
     text = F.get(F.transform(F.array(split_text), rewrite), 0)

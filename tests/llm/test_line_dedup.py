@@ -81,3 +81,10 @@ def test_odd_ids_and_further_columns_pass_through(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCUMENT_SCHEMA)).collect() == []
+
+
+def test_rows_that_share_an_id_count_only_their_own_lines(spark):
+    rows = [(1, "one\ntwo\nthree"), (1, "one"), (1, None), (2, "two\nfour")]
+    result = remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
+    counts = {row.text: (row.n_lines_kept, row.n_lines_removed) for row in result.collect()}
+    assert counts == {"one\ntwo\nthree": (3, 0), "one": (1, 0), None: (0, 0), "four": (1, 1)}
