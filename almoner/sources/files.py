@@ -299,17 +299,29 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages
 
 
-def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> list[ListedFile]:
+def list_files(
+    spark: SparkSession, path: str, pattern: str | None = None, only: Collection[str] | None = None
+) -> list[ListedFile]:
     """The file at ``path``, or what lies directly in that folder. Subfolders end in a slash.
 
-    A glob ``pattern`` picks names in the folder, and finds none if there is no such folder.
+    A glob ``pattern`` picks names in the folder, and finds none if there is no such folder. The
+    names in ``only`` are looked up one by one, however much else the folder holds.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(f"{_literal(path)}/{pattern}" if pattern else path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(f"{_literal(path)}/{pattern}" if pattern else path)
     file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
     if not pattern and not file_system.exists(root):
         raise FileNotFoundError(path)
+    if pattern:
+        statuses = file_system.globStatus(root) or []
+    elif only is None:
+        statuses = file_system.listStatus(root)
+    else:
+        named = (hadoop_path(f"{path}/{name}") for name in sorted(only))
+        statuses = (file_system.getFileStatus(file) for file in named if file_system.exists(file))
+
     listed = []
-    for status in (file_system.globStatus(root) if pattern else file_system.listStatus(root)) or []:
+    for status in statuses:
         found = status.getPath().toString()
         name = found.rsplit("/", 1)[-1] + ("/" if status.isDirectory() else "")
         listed.append(ListedFile(name, found, status.getLen()))
@@ -332,9 +344,7 @@ def read_lines(
     """
     ensure_checkpoint_dir(spark)
     visible, hidden, unread = [], [], []
-    for file in list_files(spark, path):
-        if only is not None and file.name not in only:
-            continue
+    for file in list_files(spark, path, only=only):
         is_wanted = file.name.endswith(CSV_SUFFIX) or path.rsplit("/", 1)[-1] == file.name
         if not is_wanted or file.n_bytes == 0:
             unread.append(file.name)

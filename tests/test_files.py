@@ -55,6 +55,17 @@ def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path, monk
     assert_rows(lines, [dict(zip(lines.columns, line)) for line in expected])
 
 
+def test_only_the_named_files_are_looked_at(spark, tmp_path):
+    for name in ("old.csv", "new [1] %20.csv", "_new.csv"):
+        (tmp_path / name).write_text(name)
+    names = {"new [1] %20.csv", "_new.csv"}
+
+    listed = files.list_files(spark, str(tmp_path), only=names | {"gone.csv"})
+    assert {file.name for file in listed} == names
+    lines = files.read_lines(spark, str(tmp_path), only=names)
+    assert set(map(tuple, lines.collect())) == {(name, 1, name) for name in names}
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     for name in ("a.csv", "_a.csv"):
         (tmp_path / name).write_bytes(b"Caf\xe9")
