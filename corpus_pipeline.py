@@ -118,13 +118,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's ``documents`` and return the last one's result.
 
     Each stage writes a new dataset of its own name in ``output_dir``, which defaults to a new
-    folder below ``spark.checkpoint.dir``.
+    folder below ``spark.checkpoint.dir``. The session's limit on a batch is put back at the end.
     """
     output_dir = output_dir or new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    batch_bytes = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_bytes)
     return docs
 
 

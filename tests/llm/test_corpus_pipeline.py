@@ -28,7 +28,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     rows = [(n, text, "aa" if n < 19 else None, None, len(text or "")) for n, text in texts.items()]
     documents = write_inputs(spark, tmp_path, rows, [(1, question), (2, None)])
 
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+    batch_bytes = spark.conf.get(corpus_pipeline.BATCH_SETTING)
     tokens = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == batch_bytes
+
     clean = set(range(20))
     survivors = [{24, 25, 26, 27}, {25, 26, 27}, {25, 27}, {25}]
     for (name, _), others in zip(corpus_pipeline.STAGES, survivors):
