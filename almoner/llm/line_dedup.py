@@ -77,25 +77,27 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
 
     def rewrite(all_lines: Column) -> Column:
         every = F.sequence(F.lit(0), F.array_size(all_lines) - 1)
-        blank = F.filter(every, lambda n: F.btrim(F.get(all_lines, n), F.lit(EDGE_SPACE)) == "")
-        staying = F.when(documents["doc_id"].isNull(), every).otherwise(
-            F.sort_array(F.array_union(F.coalesce(kept["numbers"], F.array()), blank))
-        )
-        return F.array_join(F.transform(staying, lambda n: F.get(all_lines, n)), "\n")
-
-    split_text = F.split(documents["text"], "\n")
-    filled = F.array_compact(
-        F.transform(split_text, lambda each, n: F.when(F.btrim(each, F.lit(EDGE_SPACE)) != "", n))
-    )
-    n_lines = F.coalesce(F.array_size(filled), F.lit(0))
-    n_kept = F.when(documents["doc_id"].isNull(), n_lines).otherwise(
-        F.coalesce(F.array_size(F.array_intersect(kept["numbers"], filled)), F.lit(0))
-    )
-    # Passing the lines in as a lambda's argument splits the text once, not once for every line.
-    text = F.get(F.transform(F.array(split_text), rewrite), 0)
+        filled = F.filter(every, lambda n: F.btrim(F.get(all_lines, n), F.lit(EDGE_SPACE)) != "")
+
+        def without_repeats(filled: Column) -> Column:
+            repeats = F.array_except(filled, F.coalesce(kept["numbers"], F.array()))
+            removed = F.when(documents["doc_id"].isNotNull(), repeats).otherwise(F.array())
+            staying = F.transform(F.array_except(every, removed), lambda n: F.get(all_lines, n))
+            return F.struct(
+                F.array_join(staying, "\n").alias("text"),
+                (F.array_size(filled) - F.array_size(removed)).alias("n_lines_kept"),
+                F.array_size(removed).alias("n_lines_removed"),
+            )
+
+        return F.get(F.transform(F.array(F.coalesce(filled, F.array())), without_repeats), 0)
+
+    # A lambda's argument and a generated column are computed once, however often they are used.
+    rewritten = F.explode(F.transform(F.array(F.split(documents["text"], "\n")), rewrite))
+    fields = ("text", "n_lines_kept", "n_lines_removed")
     return (
         documents.join(kept.hint("shuffle_hash"), documents["doc_id"] == kept["kept_id"], "left")
-        .withColumns({"text": text, "n_lines_kept": n_kept, "n_lines_removed": n_lines - n_kept})
+        .withColumn("text", rewritten)
+        .withColumns({name: F.col("text")[name] for name in fields})
         .drop(kept["kept_id"], kept["numbers"])
     )
 
