@@ -1,29 +1,35 @@
 """Judge the quality of documents by their perplexity under a model of trusted text.
 
 The model is a word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman,
-"An Empirical Study of Smoothing Techniques for Language Modeling", 1998). It holds every n-gram of
-all trusted documents, and stays in a table of shards that grows with them.
+"An Empirical Study of Smoothing Techniques for Language Modeling", 1998). It holds every word and
+n-gram of all trusted documents, and stays in a table of shards that grows with them.
 
     documents -> trigrams by shard --+
                                      +-> join on shard -> sums per document -> quantiles by language
     trusted text -> counts by shard -+
 
-All counts behind P(w | u, v), down to the unigram, have v as their last word of context. Trigrams
-are therefore sharded by v, and a single join serves every order. The trigrams of a frequent v are
-spread over several shards by u, and each of those gets a copy of v's bigrams. N-grams cross the
-shuffle as compressed arrays, at a fraction of the size of one row for each.
+The trigrams and bigrams behind P(w | u, v) have v as their last word of context. They are therefore
+sharded by v, each shard gets the counts of the words in its bigrams, and a single join serves every
+order. The trigrams of a frequent v are spread over several shards by u, and each of those gets a
+copy of v's bigrams.
+
+N-grams cross the shuffle in compressed blocks, at a fraction of the size of one row for each. A
+block spells out its own ``words``, and its ``ngrams`` are an array of places among them, with the
+rows v, u, w for trigrams and v, w for bigrams. So words are told apart by their spelling, and no
+process needs the whole vocabulary. The empty word is a document's edge.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +37,16 @@ from almoner.functions.skew import fits_broadcast, split_by_key_filter, spread_o
 from almoner.llm.batches import text_slices
 from almoner.workspace import checkpoint_and_free_shuffles, ensure_checkpoint_dir
 
-# Words are hashed to this many bits. That bounds the tables of single words, which are broadcast,
-# and makes the trigram (u, v, w) one integer with the fields v, u, w. Word 0 is a document's edge.
-WORD_BITS = 21
-N_WORDS = 2**WORD_BITS
-
 TOKENS_PER_SHARD = 2**20
 SLICE_BYTES = 6 * 2**20
 
+# So many rows of a shard are handled at once. The first lot must take in its three rows of counts.
+ROWS_PER_LOOKUP = 64
+
+# A word with a smaller share of a slice of text is not worth several shards. That only shapes the
+# plan: the model counts rare words like any other.
+MIN_SPREAD_SHARE = 1e-5
+
 # Log-probabilities are summed as whole multiples of this many bits, so that the order of the
 # summands cannot matter and equal texts get equal scores.
 BIT_UNIT = 2.0**-24
@@ -46,51 +54,44 @@ BIT_UNIT = 2.0**-24
 # The share of documents from which the load on each shard is estimated. It only shapes the plan.
 LOAD_SAMPLE = 0.01
 
-COUNTS_SCHEMA = "shard bigint, order bigint, ngrams binary, counts binary"
-REQUESTS_SCHEMA = "shard bigint, n_tokens bigint, ngrams binary, counts binary, doc_ids binary"
+BLOCK_SCHEMA = "shard bigint, words binary, ngrams array<binary>, counts binary"
+COUNTS_SCHEMA = f"{BLOCK_SCHEMA}, order bigint"
+REQUESTS_SCHEMA = f"{BLOCK_SCHEMA}, n_tokens bigint, doc_ids binary"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How words are numbered and n-grams sharded.
-
-    ``ranks`` renumbers the hashed words by falling frequency, which makes n-grams compress well.
-    ``spreads`` tells over how many shards each word's trigrams go, up to the first word with one.
-    """
+    """How n-grams are sharded. ``spreads`` gives the number of shards of each frequent word."""
 
     n_shards: int
-    ranks: Broadcast
-    spreads: np.ndarray
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One trigram for every word and for the end of each text, and the row that it is from."""
-        hashed = [hash_words(text) for text in texts.to_pylist()]
-        words = self.ranks.value[np.concatenate(hashed)].astype(np.int64)
-        rows = np.repeat(np.arange(len(hashed), dtype=np.int32), [len(each) for each in hashed])
-        trigrams = (words[1:-1] << WORD_BITS | words[:-2]) << WORD_BITS | words[2:]
-        is_inside = rows[:-2] == rows[2:]
-        return trigrams[is_inside], rows[2:][is_inside]
+    spreads: dict[str, int]
 
-    def spread_of(self, words: np.ndarray) -> np.ndarray:
-        return self.spreads.take(words, mode="clip")
+    def locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each word, and over how many shards its trigrams go from there."""
+        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64)
+        frequent = pc.index_in(words, pa.array(list(self.spreads), pa.string())).fill_null(-1)
+        return hashes % self.n_shards, np.array([*self.spreads.values(), 1])[frequent.to_numpy()]
 
-    def shard_of(self, words: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
-        # The factor, a prime, keeps the shards of the most frequent words apart.
-        return (words * 7919 + parts) % self.n_shards
-
-    def shard_of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
-        v, u = trigrams >> 2 * WORD_BITS, (trigrams >> WORD_BITS) & (N_WORDS - 1)
-        return self.shard_of(v, u % self.spread_of(v))
+    def shard_of_trigrams(self, words: pa.Array, trigrams: np.ndarray) -> np.ndarray:
+        homes, spreads = self.locate(words)
+        v, u, _ = trigrams
+        return (homes[v] + homes[u] % spreads[v]) % self.n_shards
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Sharded ``counts`` of trigrams and bigrams, their ``discounts``, and word probabilities."""
+    """Sharded ``counts`` of trigrams, bigrams and words, and the ``discounts`` of each order.
+
+    A shard's row of order 1 has a count for each of the words in its row of order 2.
+    ``word_total`` is the sum of those counts over the vocabulary.
+    """
 
     layout: Layout
     counts: DataFrame
     discounts: dict[int, np.ndarray]
-    unigram_probabilities: np.ndarray
+    word_total: int
+    unseen_probability: float
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str, keep_share: float = 0.9) -> DataFrame:
@@ -121,100 +122,131 @@ def perplexity_quality(spark: SparkSession, data_dir: str, keep_share: float = 0
 def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramModel:
     """Count the n-grams of every ``text``. Words end at white space and are lower-cased.
 
-    Null and wordless texts add nothing, and repeated rows count as often as they occur. With no
-    words at all, the model takes every word as equally likely.
+    Null and wordless texts add nothing, and repeated rows count as often as they occur. Smoothing
+    ends in a uniform distribution over the vocabulary and one entry for all unseen words. With no
+    words at all, every word is that entry and has the probability 1.
     """
-    spark = trusted.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(trusted.sparkSession)
     texts = trusted.select("text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(N_WORDS, np.int64)
+        """Counts for the layout. Of rare words it needs just the total, given under a null word."""
         for batch in text_slices(batches, SLICE_BYTES):
-            words = [hash_words(text)[2:] for text in batch["text"].to_pylist()]
-            np.add.at(counts, np.concatenate(words), 1)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    counted = texts.mapInArrow(count_words, "word bigint, n bigint")
-    totals = counted.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(N_WORDS, np.int64)
-    frequencies[totals["word"].to_numpy()] = totals["n"].to_numpy()
-    by_rank, n_tokens = np.argsort(-frequencies, kind="stable"), int(frequencies.sum())
-    n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, min_shards)
-    # A word is spread so that it fills about a quarter of a shard at most.
-    spreads = np.minimum(frequencies[by_rank] / (n_tokens + 1) * 4 * n_shards + 1, n_shards)
-    layout = Layout(
-        n_shards,
-        spark.sparkContext.broadcast(np.argsort(by_rank).astype(np.int32)),
-        np.append(spreads[spreads >= 2], 1).astype(np.int64),
+            words, (_, _, w), _ = find_trigrams(batch["text"])
+            n = np.bincount(w, minlength=len(words))
+            is_rare = n < MIN_SPREAD_SHARE * len(w)
+            yield pa.record_batch({"word": words.filter(~is_rare), "n": n[~is_rare]})
+            yield pa.record_batch({"word": pa.nulls(1, pa.string()), "n": [n[is_rare].sum()]})
+
+    frequencies = checkpoint_and_free_shuffles(
+        texts.mapInArrow(count_words, "word string, n bigint")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
     )
+    n_tokens = frequencies.agg(F.sum("n")).first()[0] or 0
+    n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, min_shards)
+    # A word is spread so that it fills about a quarter of a shard at most. No more than four words
+    # for each shard can be that frequent.
+    spread = F.least(F.floor(F.col("n") / (n_tokens + 1) * 4 * n_shards) + 1, F.lit(n_shards))
+    frequent = frequencies.where(F.col("word").isNotNull() & (spread > 1)).select("word", spread)
+    layout = Layout(n_shards, dict(frequent.collect()))
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            trigrams, counts = np.unique(layout.trigrams(batch["text"])[0], return_counts=True)
-            yield from pack_counts(3, layout.shard_of_trigrams(trigrams), trigrams, counts)
-
-    def merge_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, trigrams, counts = merge_counts(batches)
-        yield from pack_counts(3, np.full(len(counts), shard), trigrams, counts)
-
-        # Below the highest order, an n-gram counts the distinct words that precede it.
-        bigrams, n_preceding = np.unique(last_two_words(trigrams), return_counts=True)
-        part = 0
-        while bigrams.size:
-            contexts = bigrams >> WORD_BITS
-            yield from pack_counts(2, layout.shard_of(contexts, part), bigrams, n_preceding)
-            part += 1
-            goes_further = layout.spread_of(contexts) > part
-            bigrams, n_preceding = bigrams[goes_further], n_preceding[goes_further]
-
-    def merge_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, bigrams, counts = merge_counts(batches)
-        yield from pack_counts(2, np.full(len(counts), shard), bigrams, counts)
+            words, trigrams, rows = find_trigrams(batch["text"])
+            words, trigrams = rank_words(words, trigrams)
+            trigrams, counts = sum_counts(trigrams, np.ones(len(rows), np.int64))
+            shards = layout.shard_of_trigrams(words, trigrams)
+            yield from pack_counts(shards, words, trigrams, counts)
+
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Below the highest order, an n-gram counts the distinct words that precede it."""
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, trigrams, counts = unpack_counts(row)
+            bigrams, n_preceding = sum_counts(trigrams[[0, 2]], np.ones_like(counts))
+            homes, spreads = layout.locate(words)
+            part = 0
+            while bigrams.size:
+                shards = (homes[bigrams[0]] + part) % n_shards
+                yield from pack_counts(shards, words, bigrams, n_preceding)
+                part += 1
+                goes_further = spreads[bigrams[0]] > part
+                bigrams, n_preceding = bigrams[:, goes_further], n_preceding[goes_further]
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each shard, and how many of its bigrams end in them, copies aside."""
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, (v, w), _ = unpack_counts(row)
+            homes, _ = layout.locate(words)
+            yield pa.record_batch(
+                {
+                    "shard": np.full(len(words), row["shard"]),
+                    "place": np.arange(len(words)),
+                    "word": words,
+                    "is_home": homes == row["shard"],
+                    "n": np.bincount(w[homes[v] == row["shard"]], minlength=len(words)),
+                }
+            )
+
+    def pack_word_counts(words: pa.Table) -> pa.Table:
+        """A shard's word counts, and a tally of them for the words that are at home there."""
+        words = words.sort_by("place")
+        counts, is_home = words["count"].to_numpy(), words["is_home"].to_numpy()
+        tallied = np.bincount(counts[is_home].clip(max=5))
+        return pa.table({"shard": words["shard"][:1], "counts": [pack(counts)], "tally": [tallied]})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For orders 3 and 2, how many n-grams have each count. For order 1, each word's count."""
+        """How many n-grams have each count from 1 to 5 or more, copies aside."""
         for row in (row for batch in batches for row in batch.to_pylist()):
-            counts = unpack(row["counts"]).clip(max=5)
-            tallied = {3: counts}
+            counts = unpack(row["counts"])
             if row["order"] == 2:
-                bigrams = unpack(row["ngrams"]).cumsum()
-                is_first_copy = layout.shard_of(bigrams >> WORD_BITS, 0) == row["shard"]
-                tallied = {2: counts[is_first_copy], 1: bigrams[is_first_copy] % N_WORDS}
-            for order, values in tallied.items():
-                values, n = np.unique(values, return_counts=True)
-                yield pa.record_batch({"order": np.full(len(n), order), "value": values, "n": n})
-
-    merged = checkpoint_and_free_shuffles(
+                words, (v, _), _ = unpack_counts(row)
+                homes, _ = layout.locate(words)
+                counts = counts[homes[v] == row["shard"]]
+            values, n = np.unique(counts.clip(max=5), return_counts=True)
+            yield pa.record_batch({"order": np.full(len(n), row["order"]), "value": values, "n": n})
+
+    trigram_counts = checkpoint_and_free_shuffles(
         texts.mapInArrow(count_trigrams, COUNTS_SCHEMA)
         .groupBy("shard")
-        .applyInArrow(merge_trigrams, COUNTS_SCHEMA)
+        .applyInArrow(merge_counts, COUNTS_SCHEMA)
     )
     bigram_counts = checkpoint_and_free_shuffles(
-        merged.where(F.col("order") == 2)
+        trigram_counts.mapInArrow(count_bigrams, COUNTS_SCHEMA)
         .groupBy("shard")
-        .applyInArrow(merge_bigrams, COUNTS_SCHEMA)
+        .applyInArrow(merge_counts, COUNTS_SCHEMA)
+    )
+    ngram_counts = trigram_counts.unionByName(bigram_counts)
+
+    # A word has at most one row for each shard, however frequent it is.
+    listed = bigram_counts.mapInArrow(
+        list_words, "shard bigint, place bigint, word string, is_home boolean, n bigint"
+    )
+    word_counts = checkpoint_and_free_shuffles(
+        listed.withColumn("count", F.sum("n").over(Window.partitionBy("word")))
+        .select("shard", "place", "is_home", "count")
+        .groupBy("shard")
+        .applyInArrow(pack_word_counts, "shard bigint, counts binary, tally array<bigint>")
+        .withColumn("order", F.lit(1))
     )
-    counts = merged.where(F.col("order") == 3).unionByName(bigram_counts)
 
     tallies = (
-        counts.mapInArrow(tally, "order bigint, value bigint, n bigint")
+        ngram_counts.mapInArrow(tally, "order bigint, value bigint, n bigint")
+        .unionByName(word_counts.select("order", F.posexplode("tally").alias("value", "n")))
         .groupBy("order", "value")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
-        .sort_by("value")
-    )
-    orders, values, n = (column.to_numpy() for column in tallies.columns)
-    discounts = {
-        order: estimate_discounts(np.bincount(values[orders == order], n[orders == order], 5))
-        for order in (2, 3)
-    }
-    words, word_counts = values[orders == 1], n[orders == 1]
-    word_discounts = estimate_discounts(np.bincount(word_counts.clip(max=5), minlength=5))
-    unigrams = SmoothedOrder(words, word_counts, word_discounts)
-    return TrigramModel(
-        layout, counts, discounts, unigrams.interpolate(np.arange(N_WORDS), 1 / N_WORDS)
     )
+    n_with_count = {order: np.zeros(6, np.int64) for order in (1, 2, 3)}
+    for order, value, n in tallies.collect():
+        n_with_count[order][value] = n
+    discounts = {order: estimate_discounts(n) for order, n in n_with_count.items()}
+
+    # Every distinct bigram adds one to the count of its last word.
+    n_words, word_total = int(n_with_count[1].sum()), int(n_with_count[2].sum())
+    taken = n_with_count[1] @ discounts[1].take(np.arange(6), mode="clip")
+    left_over = taken / word_total if word_total else 1.0
+    counts = ngram_counts.unionByName(word_counts.drop("tally"), allowMissingColumns=True)
+    return TrigramModel(layout, counts, discounts, word_total, left_over / (n_words + 1))
 
 
 def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int = 4) -> DataFrame:
@@ -229,21 +261,24 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     layout, discounts = model.layout, model.discounts
-    unigram_probabilities = spark.sparkContext.broadcast(model.unigram_probabilities)
+    word_total, unseen_probability = model.word_total, model.unseen_probability
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            trigrams, rows = layout.trigrams(batch["text"])
+            words, trigrams, rows = find_trigrams(batch["text"])
+            words, trigrams = rank_words(words, trigrams)
             doc_ids, requests = batch["doc_id"].to_numpy(), []
-            for shard, places in places_by_shard(layout.shard_of_trigrams(trigrams)):
+            for shard, places in places_by_shard(layout.shard_of_trigrams(words, trigrams)):
                 askers, counts = np.unique(rows[places], return_counts=True)
+                packed_words, ngrams = pack_words(words, trigrams.take(places, axis=1))
                 requests.append(
                     {
                         "shard": shard,
-                        "n_tokens": len(places),
-                        "ngrams": pack(trigrams[places]),
+                        "words": packed_words,
+                        "ngrams": [pack(each) for each in ngrams],
                         "counts": pack(counts),
+                        "n_tokens": len(places),
                         "doc_ids": pack(np.diff(doc_ids[askers], prepend=0)),
                     }
                 )
@@ -252,32 +287,24 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join by merging: a shard's counts come first, and its requests stream past them."""
-        shard, orders = None, {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if row["shard"] != shard:
-                shard, orders = row["shard"], {}
-            ngrams, counts, order = unpack(row["ngrams"]), unpack(row["counts"]), row["order"]
-            if order is not None:
-                orders[order] = SmoothedOrder(ngrams.cumsum(), counts, discounts[order])
-                continue
-
-            # Sorted trigrams are looked up several times faster.
-            ascending = np.argsort(ngrams)
-            trigrams = ngrams[ascending]
-            probabilities = unigram_probabilities.value[trigrams & (N_WORDS - 1)]
-            if 2 in orders:
-                probabilities = orders[2].interpolate(last_two_words(trigrams), probabilities)
-            if 3 in orders:
-                probabilities = orders[3].interpolate(trigrams, probabilities)
-            units = np.empty_like(ngrams)
-            units[ascending] = np.rint(-np.log2(probabilities) / BIT_UNIT)
-            yield pa.record_batch(
-                {
-                    "doc_id": unpack(row["doc_ids"]).cumsum(),
-                    "units": np.add.reduceat(units, counts.cumsum() - counts),
-                    "n_tokens": counts,
-                }
-            )
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, rows_of_shard in groupby(rows, itemgetter("shard")):
+            shard = None
+            while chunk := list(islice(rows_of_shard, ROWS_PER_LOOKUP)):
+                if shard is None:
+                    blocks = {row["order"]: row for row in chunk if row["order"]}
+                    shard = ModelShard(blocks, discounts, word_total, unseen_probability)
+                if requests := [row for row in chunk if row["order"] is None]:
+                    units = np.rint(shard.bits(requests) / BIT_UNIT).astype(np.int64)
+                    counts = np.concatenate([unpack(row["counts"]) for row in requests])
+                    doc_ids = [unpack(row["doc_ids"]).cumsum() for row in requests]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": np.concatenate(doc_ids),
+                            "units": np.add.reduceat(units, counts.cumsum() - counts),
+                            "n_tokens": counts,
+                        }
+                    )
 
     # A shard that is asked far more than others, as for a phrase that fills a third of the corpus,
     # is copied, and its requests are dealt among the copies.
@@ -368,42 +395,137 @@ def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
     return np.append(0, np.where(estimate > 0, estimate, counts / 2))
 
 
+class ModelShard:
+    """One shard of the model in memory, built from its ``blocks`` of counts by order."""
+
+    def __init__(
+        self,
+        blocks: dict[int, dict],
+        discounts: dict[int, np.ndarray],
+        word_total: int,
+        unseen_probability: float,
+    ):
+        self.words, self.orders = pa.array([], pa.string()), {}
+        self.unigrams = np.array([unseen_probability])
+        if not blocks:
+            return
+
+        # The bigrams go first, so that their words keep the places that they have in ``unigrams``.
+        words, ngrams, counts = zip(*(unpack_counts(blocks[n]) for n in (2, 3) if n in blocks))
+        self.words, ngrams = unify_words(words, ngrams)
+        for places, n in zip(ngrams, counts):
+            self.orders[len(places)] = SmoothedOrder(places, n, discounts[len(places)])
+        n = np.append(unpack(blocks[1]["counts"]), 0)
+        self.unigrams = (n - discounts[1][n.clip(max=3)]) / word_total + unseen_probability
+
+    def bits(self, requests: list[dict]) -> np.ndarray:
+        """What each trigram of the requests adds to the -log2 probability of its text."""
+        words = [unpack_words(row["words"]) for row in requests]
+        starts = np.cumsum([0, *map(len, words)])
+        places = [
+            np.stack([unpack(each) for each in row["ngrams"]]) + start
+            for row, start in zip(requests, starts)
+        ]
+        known = pc.index_in(pa.concat_arrays(words), self.words).fill_null(len(self.words))
+        trigrams = known.to_numpy()[np.hstack(places)]
+
+        # Sorted trigrams are looked up several times faster.
+        ascending = sort_order(trigrams[:2])
+        trigrams = trigrams.take(ascending, axis=1)
+        ngrams = {2: trigrams[[0, 2]], 3: trigrams}
+        v_alone, w_alone = self.unigrams.take(ngrams[2], mode="clip")
+        probabilities = w_alone
+        for order, smoothed in self.orders.items():
+            probabilities = smoothed.interpolate(ngrams[order], probabilities)
+
+        # The shard always knows P(v). It lacks P(w) only if w never follows v, and then P(w) is a
+        # plain factor of the result. Each word of a text, and its edge, is once a w and once a v,
+        # so trading P(w) for P(v) gives the exact product over the text.
+        bits = np.empty(len(ascending))
+        bits[ascending] = -np.log2(probabilities / w_alone * v_alone)
+        return bits
+
+
 class SmoothedOrder:
-    """The discounted n-grams of one order. They are sorted, and hold all of each context's."""
+    """The discounted bigrams or trigrams of a shard, which holds all of each context's."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        is_first = np.diff(ngrams >> WORD_BITS, prepend=-1) != 0
+        ascending = sort_order(ngrams)
+        ngrams, counts = ngrams.take(ascending, axis=1), counts[ascending]
+        contexts = reduce(pair_keys, ngrams[:-1])
+        is_first = np.diff(contexts, prepend=-1) != 0
         context_of = np.cumsum(is_first) - 1
         taken = discounts[counts.clip(max=3)]
         totals = np.bincount(context_of, counts)
-        self.ngrams, self.contexts = ngrams, ngrams[is_first] >> WORD_BITS
+        self.keys, self.contexts = pair_keys(context_of, ngrams[-1]), contexts[is_first]
         self.own_shares = (counts - taken) / totals[context_of]
         self.left_over = np.bincount(context_of, taken) / totals
 
-    def interpolate(self, ngrams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those by the next lower order."""
 
-        def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-            if not keys.size:
-                return np.full(len(wanted), default)
+        def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            return np.where(keys[places] == wanted, values[places], default)
+            return places, keys[places] == wanted
+
+        context_of, has_context = look_up(self.contexts, reduce(pair_keys, ngrams[:-1]))
+        places, is_seen = look_up(self.keys, pair_keys(context_of, ngrams[-1]))
+        own_shares = np.where(is_seen, self.own_shares[places], 0.0)
+        return np.where(has_context, own_shares + self.left_over[context_of] * lower, lower)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One sortable integer for each pair of places within a shard."""
+    return first.astype(np.int64) << 32 | second
+
+
+def find_trigrams(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, a trigram for every word and each text's end, and each trigram's row."""
+    # The spaces put an empty word at both ends of each text, and so two between any two texts.
+    padded = pa.array([f" {(text or '').lower()} " for text in texts.to_pylist()], pa.string())
+    split = pc.ascii_split_whitespace(padded)
+    encoded = split.flatten().dictionary_encode()
+    w = encoded.indices.to_numpy()
+    v, u = np.roll(w, 1), np.roll(w, 2)
+    is_inside = (v != 0) | (w != 0)
+    rows = pc.list_parent_indices(split).to_numpy()
+    return encoded.dictionary, np.stack([v, u, w]).compress(is_inside, axis=1), rows[is_inside]
 
-        left_over = look_up(self.contexts, self.left_over, ngrams >> WORD_BITS, 1.0)
-        return look_up(self.ngrams, self.own_shares, ngrams, 0.0) + left_over * lower
 
+def unify_words(
+    words: Sequence[pa.Array], ngrams: Sequence[np.ndarray]
+) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of several blocks as they first appear, and the n-grams renumbered."""
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(each) for each in words]))
+    return encoded.dictionary, [new[places] for new, places in zip(numbers, ngrams)]
 
-def hash_words(text: str | None) -> np.ndarray:
-    """The hashed words of a text, after two edges and before one. Without words, nothing."""
-    words = (text or "").lower().encode().split()
-    hashed = np.zeros(len(words) + 3 if words else 0, np.int32)
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashed[2:-1] = digests % np.uint64(N_WORDS - 1) + np.uint64(1)
-    return hashed
 
+def rank_words(words: pa.Array, ngrams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Sort words by rough frequency, then spelling, and renumber the n-grams to compress well."""
+    frequencies = np.bincount(ngrams.ravel(), minlength=len(words))
+    magnitudes = np.log10(frequencies + 1).astype(np.int8)
+    by_spelling = pc.sort_indices(words).to_numpy()
+    by_rank = by_spelling[np.argsort(-magnitudes[by_spelling], kind="stable")]
+    ranks = np.empty(len(words), np.int32)
+    ranks[by_rank] = np.arange(len(words))
+    return words.take(by_rank), ranks[ngrams]
 
-def last_two_words(trigrams: np.ndarray) -> np.ndarray:
-    return (trigrams >> 2 * WORD_BITS) << WORD_BITS | trigrams & (N_WORDS - 1)
+
+def sort_order(ngrams: np.ndarray) -> np.ndarray:
+    """The order that sorts n-grams. A plain sort for each row is far faster than ``np.lexsort``."""
+    order = places = np.arange(ngrams.shape[1])
+    for row in ngrams[::-1]:
+        order = order[np.sort(pair_keys(row[order], places)) & (2**32 - 1)]
+    return order
+
+
+def sum_counts(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, with the sum of the counts of each."""
+    ascending = sort_order(ngrams)
+    ngrams = ngrams.take(ascending, axis=1)
+    starts = np.flatnonzero(np.diff(ngrams, prepend=-1).any(axis=0))
+    return ngrams.take(starts, axis=1), np.add.reduceat(counts[ascending], starts)
 
 
 def places_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -414,44 +536,71 @@ def places_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[places[start]]), places[start:end]
 
 
+def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the blocks of one shard into a single block, a batch at a time."""
+    blocks = []
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        words, ngrams, counts = zip(*blocks, *map(unpack_counts, batch.to_pylist()))
+        words, ngrams = unify_words(words, ngrams)
+        words, ngrams = rank_words(words, np.hstack(ngrams))
+        ngrams, counts = sum_counts(ngrams, np.concatenate(counts))
+        blocks = [(words, ngrams, counts)]
+    yield from pack_counts(np.full(len(counts), shard), words, ngrams, counts)
+
+
 def pack_counts(
-    order: int, shards: np.ndarray, ngrams: np.ndarray, counts: np.ndarray
+    shards: np.ndarray, words: pa.Array, ngrams: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each shard, with its sorted n-grams as the differences between neighbours."""
-    rows = [
-        {
-            "shard": shard,
-            "order": order,
-            "ngrams": pack(np.diff(ngrams[places], prepend=0)),
-            "counts": pack(counts[places]),
-        }
-        for shard, places in places_by_shard(shards)
-    ]
+    """One block for each shard. The first two rows of its sorted n-grams become differences."""
+    rows = []
+    for shard, places in places_by_shard(shards):
+        packed_words, steps = pack_words(words, ngrams.take(places, axis=1))
+        steps[:2] = np.diff(steps[:2], prepend=0) % (steps.max() + 1)
+        rows.append(
+            {
+                "shard": shard,
+                "words": packed_words,
+                "ngrams": [pack(each) for each in steps],
+                "counts": pack(counts[places]),
+                "order": len(ngrams),
+            }
+        )
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def merge_counts(batches: Iterable[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Sum the rows of one shard, a batch at a time: the shard, its sorted n-grams and counts."""
-    ngrams = counts = np.empty(0, np.int64)
-    for batch in batches:
-        shard = batch["shard"][0].as_py()
-        more_ngrams = [unpack(steps).cumsum() for steps in batch["ngrams"].to_pylist()]
-        weights = np.concatenate([counts, *map(unpack, batch["counts"].to_pylist())])
-        ngrams, places = np.unique(np.concatenate([ngrams, *more_ngrams]), return_inverse=True)
-        counts = np.bincount(places, weights).astype(np.int64)
-    return shard, ngrams, counts
+def unpack_counts(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, n-grams and counts of a block from `pack_counts`."""
+    words, ngrams = unpack_words(row["words"]), np.stack([unpack(each) for each in row["ngrams"]])
+    ngrams[:2] = ngrams[:2].cumsum(axis=1) % len(words)
+    return words, ngrams, unpack(row["counts"])
+
+
+def pack_words(words: pa.Array, ngrams: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Compress the words that ``ngrams`` use, and renumber those as places among them."""
+    is_used = np.zeros(len(words), bool)
+    is_used[ngrams] = True
+    used = np.flatnonzero(is_used)
+    places = np.empty(len(words), np.int32)
+    places[used] = np.arange(len(used))
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(used)], words.take(used)), " ")
+    return zstandard.compress(joined[0].as_buffer()), places[ngrams]
+
+
+def unpack_words(packed: bytes) -> pa.Array:
+    return pc.split_pattern(pa.array([zstandard.decompress(packed)], pa.string()), " ").flatten()
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, since each plane has its own statistics."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    planes = numbers.astype(f"<i{numbers.itemsize}").view(np.uint8).reshape(len(numbers), -1).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
+    blocks = [stream.compress(plane.copy()) + stream.flush(end_block) for plane in planes]
+    return b"".join([bytes([len(planes)]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.flatten().view("<i8")
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).view(f"<i{len(planes)}").ravel()

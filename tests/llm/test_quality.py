@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from almoner.llm import quality
-from almoner.llm.quality import N_WORDS, score_perplexity, train_trigram_model
+from almoner.llm.quality import score_perplexity, train_trigram_model
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, invented_words, with_columns_named
 from tests.support import read_table
 
@@ -33,7 +33,7 @@ def kneser_ney_by_hand(texts):
 
     def probability(ngram):
         if not ngram:
-            return 1 / N_WORDS
+            return 1 / (len(counts[1]) + 1)
         seen, lower = followers.get(ngram[:-1]), probability(ngram[1:])
         if not seen:
             return lower
@@ -44,6 +44,15 @@ def kneser_ney_by_hand(texts):
     return probability
 
 
+def perplexities_by_hand(trusted, texts):
+    probability, expected = kneser_ney_by_hand(trusted), {}
+    for doc_id, text in enumerate(texts):
+        if trigrams := Counter(trigrams_of(text)):
+            bits = -sum(n * math.log2(probability(trigram)) for trigram, n in trigrams.items())
+            expected[doc_id] = 2 ** (bits / trigrams.total())
+    return expected
+
+
 def test_sharded_perplexities_match_the_textbook(spark, as_if_large):
     rng = random.Random(6)
     vocabulary = invented_words(rng, 300)
@@ -57,15 +66,26 @@ def test_sharded_perplexities_match_the_textbook(spark, as_if_large):
     documents = with_columns_named(spark.createDataFrame(rows, DOCUMENT_SCHEMA), "shard", "counts")
     scores = score_perplexity(documents, model, n_passes=2).collect()
 
-    probability, expected = kneser_ney_by_hand(trusted), {}
-    for doc_id, text in enumerate(texts):
-        if trigrams := Counter(trigrams_of(text)):
-            bits = -sum(n * math.log2(probability(trigram)) for trigram, n in trigrams.items())
-            expected[doc_id] = 2 ** (bits / trigrams.total())
+    expected = perplexities_by_hand(trusted, texts)
     assert len(scores) == len(expected)
     assert dict(scores) == pytest.approx(expected, rel=1e-6)
 
 
+def test_words_with_the_same_short_hash_keep_their_own_counts(spark):
+    # Made-up words. Their XXH3 hashes are equal modulo 2**21 - 1 for word1300 and word2670,
+    # which are both trusted, and for word3009 and word3753, of which only the first is.
+    trusted = ["a word1300 b", "c word1300 b", "d word2670 e", "a word3009 e"]
+    texts = ["a word3753 e", "a unseen e", "a word3009 e", "a word1300 b", "a word2670 b"]
+
+    model = train_trigram_model(spark.createDataFrame(zip(trusted), "text string"))
+    documents = spark.createDataFrame(enumerate(texts), DOCUMENT_SCHEMA)
+    scores = dict(score_perplexity(documents, model, n_passes=1).collect())
+
+    assert scores[0] == scores[1] > scores[2]
+    assert scores[3] < scores[4]
+    assert scores == pytest.approx(perplexities_by_hand(trusted, texts), rel=1e-6)
+
+
 def test_the_job_keeps_good_documents_and_drops_junk(spark, sample_dir):
     rows = {row.doc_id: row for row in quality.perplexity_quality(spark, sample_dir).collect()}
     assert sorted(rows) == sorted(row["doc_id"] for row in read_table(sample_dir, "documents"))
@@ -90,5 +110,5 @@ def test_without_trusted_text_all_words_are_equally_likely(spark):
     nothing = spark.createDataFrame([], DOCUMENT_SCHEMA)
     model = train_trigram_model(nothing)
     documents = spark.createDataFrame([(1, "any words")], DOCUMENT_SCHEMA)
-    assert score_perplexity(documents, model, n_passes=1).collect() == [(1, N_WORDS)]
+    assert score_perplexity(documents, model, n_passes=1).collect() == [(1, 1.0)]
     assert score_perplexity(nothing, model, n_passes=1).collect() == []
