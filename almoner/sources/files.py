@@ -7,21 +7,21 @@ into a Parquet table in the same folder, which is the better form for very many
 file takes the place of a packed one of the same name.
 """
 
-import io
 import re
-from collections.abc import Collection, Iterator
+import shutil
+import uuid
+from collections.abc import Collection
 from decimal import Decimal
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
 from almoner.schemas import KEY_HEADER
-from almoner.workspace import ensure_checkpoint_dir
+from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # Names of the tables that stand in for a folder's files.
 PACKED_REGISTRY = "registry_lines.parquet"
@@ -34,7 +34,6 @@ LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # Spark's file sources pass over names that start like this.
 HIDDEN_PREFIXES = ("_", ".")
 HIDDEN_PATTERN = "[_.]*"
-HIDDEN_BLOCK_BYTES = 32 * 1024 * 1024
 
 # With these options Spark writes and reads standard CSV and changes no value. Quoting every cell
 # keeps the row of a lone null or blank, which would otherwise be an empty line.
@@ -294,7 +293,16 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     hidden = list_files(spark, folder, pattern=HIDDEN_PATTERN + PAGE_SUFFIX)
     if hidden := [file for file in hidden if file.name.endswith(PAGE_SUFFIX)]:
-        contents = _read_hidden_files(spark, hidden, whole=True).select(name, "content")
+        copies, original_names = _copy_to_visible_names(spark, hidden)
+        contents = (
+            spark.read.load(_literal(copies), format="binaryFile")
+            .select(F.col("_metadata.file_name").alias("copy_name"), "content")
+            .join(original_names, "copy_name", "right")
+            .select(
+                F.col("original_name").alias("file_name"),
+                F.coalesce("content", F.lit(b"")).alias("content"),
+            )
+        )
         pages = pages.where(~name.isin([file.name for file in hidden])).unionByName(contents)
     return pages
 
@@ -358,7 +366,8 @@ def read_lines(
         {"block": F.lit(0), "row": F.lit(0), "content": F.lit(None).cast("binary")}
     )
     if hidden:
-        lines = lines.unionByName(_read_hidden_files(spark, hidden, separator=separator))
+        copies, original_names = _copy_to_visible_names(spark, hidden)
+        visible.append(_literal(copies))
     if visible:
         encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
         scan = spark.read.text(visible, lineSep=separator).select(
@@ -371,6 +380,11 @@ def read_lines(
         # the cores that it has then. Going through the scan's RDD fixes the splits without a copy.
         pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
         lines = lines.unionByName(DataFrame(pinned, spark))
+    if hidden:
+        # The names come from the driver's listing. Broadcasting them keeps a large file in splits.
+        lines = lines.join(
+            F.broadcast(original_names), F.col("file_name") == F.col("copy_name"), "left"
+        ).withColumn("file_name", F.coalesce("original_name", "file_name"))
 
     line_no = F.col("block").cast("decimal(16)") * F.lit(Decimal(2**63)) + F.col("row")
     if numbered:
@@ -393,44 +407,33 @@ def _literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _read_hidden_files(
-    spark: SparkSession, files: list[ListedFile], whole: bool = False, separator: str | None = None
-) -> DataFrame:
-    """The ``content`` of files that Spark's and Hadoop's readers refuse, ``whole`` or by line.
+def _copy_to_visible_names(spark: SparkSession, files: list[ListedFile]) -> tuple[str, DataFrame]:
+    """Have the executors copy files whose names Spark's readers refuse into a new work folder.
 
-    They are read on the executors, and for lines in blocks.
+    Returns that folder, and the ``copy_name`` and ``original_name`` of each file.
     """
-
-    def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, path, start, end in batch.itertuples(index=False):
-                store, inner_path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path).groups()
-                file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
-                opened = file_system.open_input_file(root.rstrip("/") + inner_path)
-                with io.BufferedReader(opened) as stream:
-                    # A block owns the lines that start in it.
-                    if start > 0:
-                        stream.seek(start - 1)
-                        stream.readline()
-                    content = stream.read(-1 if whole else max(end - stream.tell(), 0))
-                    if content and not content.endswith(b"\n"):
-                        content += stream.readline()
-                if whole:
-                    pieces = [content]
-                elif separator and content:
-                    pieces = content.removesuffix(separator.encode()).split(separator.encode())
-                else:
-                    pieces = content.splitlines()
-                pieces = pd.Series(pieces, dtype=object)
-                yield pd.DataFrame(
-                    {"file_name": name, "block": start, "row": pieces.index, "content": pieces}
-                )
-
-    blocks = [
-        (file.name, file.path, start, start + HIDDEN_BLOCK_BYTES)
-        for file in files
-        for start in ([0] if whole else range(0, file.n_bytes, HIDDEN_BLOCK_BYTES))
-    ]
-    return spark.createDataFrame(
-        blocks, "name string, path string, start long, end long"
-    ).mapInPandas(read_blocks, "file_name string, block long, row long, content binary")
+    folder = new_work_dir(spark, "visible-copies")
+
+    def locate(path: str) -> tuple[FileSystem, str]:
+        store, inner_path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path).groups()
+        file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
+        return file_system, root.rstrip("/") + inner_path
+
+    def copy_file(file: Row) -> None:
+        (source_system, source), (target_system, target) = locate(file.path), locate(folder)
+        target_system.create_dir(target)
+        # A copy gets its visible name only when whole, so a failed or repeated task does no harm.
+        draft = f"{target}/_{uuid.uuid4().hex}"
+        with (
+            source_system.open_input_file(source) as reader,
+            target_system.open_output_stream(draft) as writer,
+        ):
+            shutil.copyfileobj(reader, writer, 2**23)
+        target_system.move(draft, f"{target}/{file.copy_name}")
+
+    copies = spark.createDataFrame(
+        [(file.path, uuid.uuid4().hex, file.name) for file in files],
+        "path string, copy_name string, original_name string",
+    )
+    copies.foreach(copy_file)
+    return folder, copies.drop("path")

@@ -33,7 +33,7 @@ def test_every_short_line_is_split_as_by_hand(spark):
     assert dict(split.collect()) == {line: cells_by_hand(line) for line in lines}
 
 
-def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path, monkeypatch):
+def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"é{number}" * (number % 40) for number in range(1, 300)]
     endings = {"a b+%20[1].csv": "\n", "dos.csv": "\r\n", "_hid den%.csv": "\n", ".dos.csv": "\r\n"}
     for name, ending in endings.items():
@@ -43,7 +43,6 @@ def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path, monk
     (tmp_path / "old.csv").mkdir()
     (tmp_path / "old.csv" / "inner.csv").write_text("not read")
 
-    monkeypatch.setattr(files, "HIDDEN_BLOCK_BYTES", 100)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         lines = files.read_lines(spark, str(tmp_path))
@@ -55,6 +54,31 @@ def test_lines_are_numbered_across_blocks_and_line_endings(spark, tmp_path, monk
     assert_rows(lines, [dict(zip(lines.columns, line)) for line in expected])
 
 
+def test_a_hidden_file_is_split_among_tasks(spark, tmp_path):
+    texts = [f"line {number}" for number in range(1000)]
+    (tmp_path / "_large.csv").write_bytes("\r".join(texts).encode())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = files.read_lines(spark, str(tmp_path), numbered=False)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    rows = lines.withColumn("task", F.spark_partition_id()).orderBy("line_no").collect()
+    assert [row.line_text for row in rows] == texts
+    assert {row.file_name for row in rows} == {"_large.csv"}
+    assert len({row.task for row in rows}) > 1
+    assert [file.name for file in tmp_path.iterdir()] == ["_large.csv"]
+
+
+def test_a_byte_order_mark_does_not_turn_a_hidden_files_header_into_a_key(spark, tmp_path):
+    key_file = tmp_path / "_keys.txt"
+    # The key is made up for the test.
+    key_file.write_text("EIN\n010000001\n", encoding="utf-8-sig")
+    lines = files.read_key_file(spark, str(key_file), numbered=True).orderBy("line_no").collect()
+    assert [line.ein for line in lines] == [None, "010000001"]
+
+
 def test_only_the_named_files_are_looked_at(spark, tmp_path):
     for name in ("old.csv", "new [1] %20.csv", "_new.csv"):
         (tmp_path / name).write_text(name)
