@@ -4,7 +4,7 @@ A database is a namespace of the Spark catalog. The jobs that take a ``data_dir`
 copy of the Parquet table in it unless they are given a ``table``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS, PROFILE_FIELDS
-from almoner.sources.tables import PARTITION, replace_rows, trial_table
+from almoner.sources.tables import compact_table, list_tables, replace_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The columns that the standard schema requires, in the order in which missing ones are appended.
@@ -78,17 +78,16 @@ def high_rated_charities(
     """The stored profiles whose rating is strictly ``above`` a score."""
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     # Spark orders NaN above every number.
-    return spark.table(table).where((F.col("rating") > above) & ~F.isnan("rating")).drop(PARTITION)
+    return spark.table(table).where((F.col("rating") > above) & ~F.isnan("rating"))
 
 
 def count_tables(spark: SparkSession, database: str) -> DataFrame:
     """The exact number of rows of every table in ``database``, empty ones included."""
     counts = [
-        spark.table(f"{database}.{table.name}").agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows")
+        spark.table(f"{database}.{name}").agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("n_rows")
         )
-        for table in spark.catalog.listTables(database)
-        if table.tableType in ("MANAGED", "EXTERNAL")
+        for name in list_tables(spark, database)
     ]
     if not counts:
         return spark.createDataFrame([], "table_name string, n_rows bigint")
@@ -102,18 +101,21 @@ def export_database(spark: SparkSession, database: str, output_dir: str) -> Data
     gives an empty dataset. Returns the manifest that lies in ``json_export`` itself, with the
     ``table_name``, ``path`` and ``schema`` of each dataset.
     """
+    tables = {name: spark.table(f"{database}.{name}") for name in list_tables(spark, database)}
+    return export_tables(tables, output_dir, spark)
+
+
+def export_tables(
+    tables: Mapping[str, DataFrame], output_dir: str, session: SparkSession
+) -> DataFrame:
+    """Do what `export_database` does, for ``tables`` by their names."""
     export = f"{output_dir}/json_export"
-    tables = {
-        table.name: spark.table(f"{database}.{table.name}").drop(PARTITION)
-        for table in spark.catalog.listTables(database)
-        if table.tableType in ("MANAGED", "EXTERNAL")
-    }
     entries = [
         {"table_name": name, "path": f"{export}/{name}", "schema": rows.schema.toDDL()}
         for name, rows in tables.items()
     ]
     columns = pa.schema([(column, pa.string()) for column in ("table_name", "path", "schema")])
-    manifest = spark.createDataFrame(pa.Table.from_pylist(entries, columns))
+    manifest = session.createDataFrame(pa.Table.from_pylist(entries, columns))
 
     # The manifest replaces the whole of an earlier export, so no dropped table lingers in it.
     manifest.write.json(export, mode="overwrite")
@@ -122,6 +124,12 @@ def export_database(spark: SparkSession, database: str, output_dir: str) -> Data
     return manifest
 
 
+def compact_database(spark: SparkSession, database: str) -> None:
+    """Merge the small files of every table in ``database``, and fit its partitions to its size."""
+    for name in list_tables(spark, database):
+        compact_table(spark, f"{database}.{name}")
+
+
 def standardize_table(spark: SparkSession, table: str = "charities") -> None:
     """Bring ``table`` to the standard schema in place. A second run changes nothing."""
     spark.catalog.refreshTable(table)

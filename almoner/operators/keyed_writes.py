@@ -6,6 +6,9 @@ decides: ``REPLACE`` stores the whole new row, nulls included, ``IGNORE`` keeps
 ``ABORT`` keeps it and reports an error. Keys compare exactly and the empty string is a key. Null
 is not: such rows never conflict and cannot be deleted.
 
+Every write first holds its rows against the stored ones. Only a partition in which a stored row
+changes or goes is rewritten, new keys are appended, and a batch without effect touches no file.
+
 The jobs that take a ``data_dir`` apply its ``charity_writes`` and ``charity_removals``. They work
 on a trial copy of its ``charities`` unless they are given a ``table``.
 """
@@ -19,11 +22,10 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import N_SALTS, with_neighbours
 from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS
 from almoner.sources.tables import (
-    PARTITION,
-    append_rows,
+    change_rows,
     create_table,
+    open_table,
     read_partitions_of,
-    replace_rows,
     trial_database,
     trial_table,
     unique_key,
@@ -34,6 +36,13 @@ logger = logging.getLogger(__name__)
 
 KNOWN_POLICY = r"(?i)\A(REPLACE|IGNORE|ABORT)\z"
 
+# With these options, JSON tells any two times apart and is the same in every time zone.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def write_rows(
     calls: DataFrame,
@@ -57,21 +66,15 @@ def write_rows(
     is_fixed = isinstance(on_conflict, str)
     if is_fixed and on_conflict.upper() not in ("REPLACE", "IGNORE", "ABORT"):
         raise ValueError(f"The policy must be REPLACE, IGNORE or ABORT, not {on_conflict!r}.")
-    schema = spark.table(table).drop(PARTITION).schema
-    if unknown := sorted(set(calls.columns) - {"seq", "on_conflict", *schema.names}):
-        raise ValueError(f"{table} has no column named {', '.join(unknown)}.")
+    row = whole_row(calls, table, may_have=("seq", "on_conflict"))
 
     given = F.coalesce(F.lit(on_conflict), F.lit("REPLACE"))
-    values = [
-        (calls[f.name] if f.name in calls.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema
-    ]
     key_name = unique_key(spark, table)
     key, seq, policy = F.col("key"), F.col("seq"), F.col("policy")
     calls = calls.select(
         seq,
         F.when(given.rlike(KNOWN_POLICY), F.upper(given)).alias("policy"),
-        F.struct(*values).alias("row"),
+        row.alias("row"),
     ).withColumn("key", F.col("row")[key_name] if key_name else F.lit(None).cast("string"))
 
     # The last call that replaces decides its key, and without one the first. A call without a key
@@ -85,31 +88,19 @@ def write_rows(
         .agg(deciding_call.alias("call"), F.max(replaces).alias("wins"))
         .select(key, "call.*", "wins")
     )
-    stored, partitions = read_partitions_of(table, calls.select("row.*"))
-    stored_key = stored[key_name] if key_name else F.lit(None).cast("string")
-    stored_keys = stored.select(stored_key.alias("key"), F.lit(True).alias("is_stored")).dropna()
-    # Null keys go around the joins, which would send them all to one task.
+    is_stored = F.when(F.col("stored_digest").isNotNull(), True)
     winners = (
-        winners.where(key.isNotNull())
-        .join(stored_keys, "key", "left")
-        .unionByName(winners.where(key.isNull()), allowMissingColumns=True)
-        .withColumn("wins", F.col("wins") | F.col("is_stored").isNull())
+        with_stored_digests(winners, table, keys=calls.select("row.*"))
+        .withColumns({"is_stored": is_stored, "wins": F.col("wins") | is_stored.isNull()})
         .checkpoint()
     )
-
-    written = winners.where(F.col("wins"))
-    if key_name is None or (is_fixed and on_conflict.upper() != "REPLACE"):
-        append_rows(table, written.select("row.*"))
-    else:
-        untouched = stored.where(stored_key.isNotNull()).join(
-            written.select(key.alias(key_name)).dropna(), key_name, "left_anti"
-        )
-        kept = untouched.unionByName(stored.where(stored_key.isNull())).drop(PARTITION)
-        replace_rows(table, written.select("row.*").unionByName(kept), partitions)
-
     outcomes = call_outcomes(calls.drop("row"), winners.drop("row"))
-    if not is_fixed or on_conflict.upper() == "ABORT":
+    can_refuse = not is_fixed or on_conflict.upper() == "ABORT"
+    if can_refuse:
         outcomes = outcomes.checkpoint()
+    apply_changes(winners.where(F.col("wins")), table)
+
+    if can_refuse:
         errors = outcomes.where(F.col("outcome").isin("aborted", "bad_policy"))
         errors_path = f"{output_dir or new_work_dir(spark, 'writes')}/call_errors"
         errors.drop("standing").write.json(errors_path, mode="overwrite")
@@ -118,6 +109,79 @@ def write_rows(
     return outcomes
 
 
+def write_if_unchanged(rows: DataFrame, table: str) -> DataFrame:
+    """Replace stored rows, but only those that still are what the caller last saw of them.
+
+    Each of ``rows`` has a key of its own and an ``expected_digest``: the `row_digest` of the row
+    that it is to replace, or null if it expects none. Returns each ``key`` with the ``digest`` of
+    its new row, and whether the table now ``holds`` that row. Repeating the write gives the same.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    key_name = unique_key(rows.sparkSession, table)
+    if key_name is None:
+        raise ValueError(f"{table} has no key to find a stored row by.")
+    row = whole_row(rows, table, may_have=("expected_digest",))
+    changes = rows.select(row[key_name].alias("key"), row.alias("row"), "expected_digest")
+    changes = with_stored_digests(changes, table, keys=rows).checkpoint()
+
+    stored, digest = F.col("stored_digest"), row_digest(F.col("row"))
+    is_expected = stored.eqNullSafe(F.col("expected_digest"))
+    apply_changes(changes.where(is_expected), table)
+    holds = is_expected | stored.eqNullSafe(digest)
+    return changes.select("key", digest.alias("digest"), holds.alias("holds"))
+
+
+def whole_row(rows: DataFrame, table: str, may_have: Sequence[str] = ()) -> Column:
+    """A struct of all the table's columns, with nulls for those that ``rows`` leave out.
+
+    It is an error if ``rows`` have a column that is neither the table's nor one that they may have.
+    """
+    schema = rows.sparkSession.table(table).schema
+    if unknown := sorted(set(rows.columns) - {*may_have, *schema.names}):
+        raise ValueError(f"{table} has no column named {', '.join(unknown)}.")
+    values = [
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema
+    ]
+    return F.struct(*values)
+
+
+def row_digest(row: Column) -> Column:
+    """A digest of a row's values. It stays the same when the table gains a column of nulls."""
+    return F.unhex(F.sha2(F.to_json(row, EXACT_JSON | {"ignoreNullFields": "true"}), 256))
+
+
+def with_stored_digests(changes: DataFrame, table: str, keys: DataFrame) -> DataFrame:
+    """Add the ``stored_digest`` of the row that ``table`` has for each ``key``, or null.
+
+    Only the partitions that ``keys``, with the table's own key column, fall into are read.
+    """
+    key_name, key = unique_key(changes.sparkSession, table), F.col("key")
+    if key_name is None:
+        return changes.withColumn("stored_digest", F.lit(None).cast("binary"))
+    digests = read_partitions_of(table, keys).select(
+        F.col(key_name).alias("key"), row_digest(F.struct("*")).alias("stored_digest")
+    )
+    # Null keys go around the join, which would send them all to one task.
+    return (
+        changes.where(key.isNotNull())
+        .join(digests.where(key.isNotNull()), "key", "left")
+        .unionByName(changes.where(key.isNull()), allowMissingColumns=True)
+    )
+
+
+def apply_changes(changes: DataFrame, table: str) -> None:
+    """Make each ``row`` the one that ``table`` has for its ``key``; a null row deletes the key.
+
+    ``changes`` come from `with_stored_digests` and are checkpointed. Those that would store what is
+    there already are left out.
+    """
+    key_name, row = unique_key(changes.sparkSession, table) or "key", F.col("row")
+    effective = changes.where(~row_digest(row).eqNullSafe(F.col("stored_digest")))
+    removed = effective.where(F.col("stored_digest").isNotNull()).select("key").toDF(key_name)
+    change_rows(table, removed, key_name, effective.where(row.isNotNull()).select("row.*"))
+
+
 def call_outcomes(calls: DataFrame, winners: DataFrame) -> DataFrame:
     """What each of the ``calls`` of `write_rows` did, given the one that decides each key."""
     key, seq, policy = F.col("key"), F.col("seq"), F.col("policy")
@@ -148,14 +212,19 @@ def call_outcomes(calls: DataFrame, winners: DataFrame) -> DataFrame:
 def delete_keys(
     spark: SparkSession, table: str, keys: str | Sequence[str] | DataFrame, column: str = "ein"
 ) -> None:
-    """Delete the rows whose ``column`` is one key, among a list of keys, or in a DataFrame."""
+    """Delete the rows whose ``column`` is one key, among a list of keys, or in a DataFrame.
+
+    Only the partitions that really hold such a row are rewritten, so unknown keys write nothing.
+    """
+    ensure_checkpoint_dir(spark)
     if not isinstance(keys, DataFrame):
         values = F.lit([keys] if isinstance(keys, str) else list(keys)).cast("array<string>")
         keys = spark.tvf.explode(values).toDF(column)
     keys = keys.select(column).dropna().distinct()
-    stored, partitions = read_partitions_of(table, keys)
-    kept = stored.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    replace_rows(table, kept.unionByName(stored.where(F.col(column).isNull())), partitions)
+    key_name = open_table(spark, table).key_name
+    stored = read_partitions_of(table, keys).select(*{column, key_name or column})
+    held = stored.dropna(subset=column).join(keys, column, "left_semi").checkpoint()
+    change_rows(table, held, column)
 
 
 def upsert_replace(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -163,7 +232,7 @@ def upsert_replace(spark: SparkSession, data_dir: str, table: str | None = None)
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     write_rows(writes.drop("called_at", "on_conflict"), table)
-    return spark.table(table).drop(PARTITION)
+    return spark.table(table)
 
 
 def insert_ignore(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -171,7 +240,7 @@ def insert_ignore(spark: SparkSession, data_dir: str, table: str | None = None)
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     write_rows(writes.drop("called_at", "on_conflict"), table, on_conflict="IGNORE")
-    return spark.table(table).drop(PARTITION)
+    return spark.table(table)
 
 
 def insert_abort(
@@ -234,7 +303,7 @@ def remove_charities(spark: SparkSession, data_dir: str, table: str | None = Non
     """Delete every key that a removal names. Returns the table."""
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     delete_keys(spark, table, spark.read.parquet(f"{data_dir}/charity_removals.parquet"))
-    return spark.table(table).drop(PARTITION)
+    return spark.table(table)
 
 
 def charity_table_lifecycle(
@@ -271,15 +340,43 @@ def replay_write_journal(
     Returns the final table, with the ``source_seq`` of the write behind each row that has one.
     """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
-    output_dir = output_dir or new_work_dir(spark, "journal")
-    spark.catalog.refreshTable(table)
-    stored = spark.table(table).drop(PARTITION)
+    ensure_checkpoint_dir(spark)
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
+    # Rows without a key cannot be told apart afterwards, so the original ones are set aside first.
+    is_keyless = F.col("ein").isNull()
+    spark.catalog.refreshTable(table)
+    originals = spark.table(table).where(is_keyless).checkpoint()
+    changes = apply_journal(writes, removals, table, output_dir)
+
+    sources = changes.select(F.col("key").alias("ein"), "source_seq").dropna()
+    keyless = changes.where(F.col("key").isNull()).select("row.*", "source_seq")
+    return (
+        spark.table(table)
+        .where(~is_keyless)
+        .join(sources, "ein", "left")
+        .unionByName(keyless)
+        .unionByName(originals, allowMissingColumns=True)
+    )
+
+
+def apply_journal(
+    writes: DataFrame, removals: DataFrame, table: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply a batch of mixed calls to ``table``, and report the refused in ``journal_errors``.
+
+    Returns the last effective call of each ``key``, and every write without one: its
+    ``source_seq``, its ``row`` unless it removes, and the ``change`` that the batch made on the
+    whole, which is ``added``, ``changed``, ``removed`` or ``none``.
+    """
+    spark = writes.sparkSession
+    output_dir = output_dir or new_work_dir(spark, "journal")
+    called = writes.select("ein").union(removals.select("ein")).distinct()
+
     # The keys alone decide what a call does. Only the rows that win are then fetched in full.
-    policies = writes.select("seq", "ein", "on_conflict")
-    events = call_effects(stored.select("ein"), policies, removals).checkpoint()
+    stored = read_partitions_of(table, called).select("ein").dropna().join(called, "ein")
+    events = call_effects(stored, writes.select("seq", "ein", "on_conflict"), removals).checkpoint()
     (
         events.where(F.col("effect").isin("refused", "unknown_policy"))
         .select("seq", "ein", "on_conflict", F.col("effect").alias("error"))
@@ -287,26 +384,30 @@ def replay_write_journal(
     )
 
     # A write without a key is a group of its own.
-    last_changes = (
+    last_calls = (
         events.where(F.col("seq").isNotNull() & F.col("effect").isin("written", "removed"))
         .groupBy("ein", F.when(F.col("ein").isNull(), F.col("seq")))
-        .agg(F.max(F.struct("seq", "is_removal")).alias("change"))
-        .select("ein", "change.*")
+        .agg(F.max(F.struct("seq", "is_removal")).alias("call"))
+        .select(F.col("ein").alias("key"), "call.*")
     )
-    written = (
-        writes.dropDuplicates(["seq"])
-        .join(last_changes.where(~F.col("is_removal")), "seq", "left_semi")
-        .select(*PROFILE_COLUMNS, F.col("seq").alias("source_seq"))
+    row = whole_row(writes, table, may_have=("seq", "called_at", "on_conflict"))
+    rows = writes.dropDuplicates(["seq"]).select("seq", row.alias("row"))
+    decided = (
+        last_calls.join(rows, "seq", "left")
+        .withColumn("row", F.when(~F.col("is_removal"), F.col("row")))
+        .select("key", F.col("seq").alias("source_seq"), "row")
     )
-    untouched = stored.where(F.col("ein").isNotNull()).join(last_changes, "ein", "left_anti")
-    final = (
-        stored.where(F.col("ein").isNull())
-        .unionByName(untouched)
-        .unionByName(written, allowMissingColumns=True)
-        .checkpoint()
+    changes = with_stored_digests(decided, table, keys=called).checkpoint()
+    apply_changes(changes, table)
+
+    before, after = F.col("stored_digest"), row_digest(F.col("row"))
+    change = (
+        F.when(before.eqNullSafe(after), "none")
+        .when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .otherwise("changed")
     )
-    replace_rows(table, final.drop("source_seq"))
-    return final
+    return changes.select("key", "source_seq", "row", change.alias("change"))
 
 
 def charity_history(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, with_neighbours
 from almoner.schemas import HOME_STATES, KEY_HEADER, KEY_PATTERN
 from almoner.sources.files import CSV_OPTIONS, cell_under, read_registry
-from almoner.sources.tables import PARTITION, append_rows, trial_table
+from almoner.sources.tables import append_rows, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # The registry's columns, and the header under which its files carry each.
@@ -322,7 +322,7 @@ def extend_registry_master(
     registry_validated_load(spark, folder, output_dir)
     loaded = spark.read.parquet(f"{output_dir}/registry_loaded")
     spark.catalog.refreshTable(table)
-    master = spark.table(table).drop(PARTITION)
+    master = spark.table(table)
 
     def updated(fact: str) -> Column:
         new, last = F.col(fact), F.col("last")[fact]
@@ -347,7 +347,7 @@ def extend_registry_master(
         .select(*master.columns)
     )
     append_rows(table, new_rows)
-    return spark.table(table).where(F.col("row_id") > last_row_id).drop(PARTITION)
+    return spark.table(table).where(F.col("row_id") > last_row_id)
 
 
 def registry_column_profile(spark: SparkSession, folder: str) -> DataFrame:

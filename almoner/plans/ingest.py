@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, spread_over_cores
 from almoner.operators.extraction import parse_profiles
+from almoner.operators.keyed_writes import apply_changes, row_digest
 from almoner.operators.registry import registry_state_keys
 from almoner.schemas import (
     BASE_URL,
@@ -39,7 +40,7 @@ from almoner.sources.files import (
     read_key_file,
     read_saved_pages,
 )
-from almoner.sources.tables import PARTITION, append_rows, create_table, replace_rows, trial_table
+from almoner.sources.tables import append_rows, create_table, partitions_for, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # What a run can do with a key.
@@ -76,12 +77,15 @@ def ingest(
     """Add the profiles of the keys in ``key_file`` to ``table``, which is created if it is absent.
 
     Returns what `decide_keys` decided, which is also written to ``key_outcomes`` in ``output_dir``.
-    Without a table this is a dry run that writes neither. ``fetched_before`` hides later captures,
-    so that a run can be reproduced while captures keep arriving. ``from_key`` and the exclusive
-    ``until_key`` leave the keys outside that range to other runs.
+    Without a table this is a dry run that writes neither. A new table gets as many partitions as
+    the key file calls for. ``fetched_before`` hides later captures, so that a run can be reproduced
+    while captures keep arriving. ``from_key`` and the exclusive ``until_key`` leave the keys
+    outside that range to other runs.
     """
     keys = read_key_file(spark, key_file)
     captures = spark.read.parquet(captures_path)
+    if table is not None and not spark.catalog.tableExists(table):
+        create_table(spark, table, PROFILE_COLUMNS, partitions_for(keys.count()))
     if fetched_before is not None:
         cutoff = F.lit(fetched_before.isoformat()).cast("timestamp_ntz")
         captures = captures.where(F.col("fetched_at") < cutoff)
@@ -94,7 +98,6 @@ def ingest(
     if table is None:
         return decide_keys(keys, captures, None, base_url)
 
-    create_table(spark, table, PROFILE_COLUMNS)
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
     # The outcomes depend on the table, so they are written out before it changes.
@@ -240,7 +243,7 @@ def ingest_profiles(
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     key_file, captures_path = f"{data_dir}/key_lines.parquet", f"{data_dir}/page_captures.parquet"
     ingest(spark, key_file, captures_path, table, output_dir)
-    return spark.table(table).drop(PARTITION)
+    return spark.table(table)
 
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,8 +421,9 @@ def refresh_stored_profiles(
 ) -> DataFrame:
     """Replace each stored profile by that of its newest valid capture, nulls included.
 
-    No key is added or removed. Returns every keyed row with the capture used and an ``outcome``:
-    ``updated``, ``unchanged``, or ``kept`` if the key has no valid capture.
+    No key is added or removed, and only partitions with an updated row are rewritten. Returns every
+    keyed row with the capture used and an ``outcome``: ``updated``, ``unchanged``, or ``kept`` if
+    the key has no valid capture.
     """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     ensure_checkpoint_dir(spark)
@@ -441,15 +445,16 @@ def refresh_stored_profiles(
         .otherwise("updated")
     )
     refreshed = (
-        keyed.join(newest, "ein", "left")
+        keyed.withColumn("stored_digest", row_digest(F.struct(*stored.columns)))
+        .join(newest, "ein", "left")
         .withColumns({"outcome": outcome, "fresh": F.coalesce("fresh", old)})
         .withColumns({field: F.col("fresh")[field] for field in PROFILE_FIELDS})
         .drop("fresh")
         .checkpoint()
     )
 
-    keyless = stored.where(F.col("ein").isNull())
-    replace_rows(table, refreshed.drop("seq", "outcome").unionByName(keyless))
+    row = F.struct(*stored.columns).alias("row")
+    apply_changes(refreshed.select(F.col("ein").alias("key"), row, "stored_digest"), table)
     return refreshed.select(*PROFILE_COLUMNS, "seq", "outcome")
 
 

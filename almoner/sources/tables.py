@@ -1,8 +1,17 @@
-"""Parquet tables in the Spark catalog that have a unique key and can be rewritten safely.
+"""Parquet tables in the Spark catalog that have a unique key and are updated in place.
 
-Parquet has no constraints and no updates. The key is a table property that the writing jobs
-honour, and a rewrite goes to a new folder that the catalog is then pointed at. A large table should
-be partitioned by a hash of its key, so that a change rewrites only the partitions of its keys.
+Parquet has no constraints and no updates. The key is a table property that the writing jobs honour,
+and an update overwrites the rows around it. So that those are few, a keyed table is partitioned by
+a hash of its key. The partitions are the Spark table ``<name>__partitions``, and the name itself is
+a view of them with just the declared columns.
+
+Spark's overwrite is not atomic, so readers are led around it:
+
+    write the new rows to a spare folder -> point the name at it -> overwrite -> point it back
+
+A stop at any point leaves the old rows or the new ones, and the next job finishes the rest. The
+spare folder is then removed, which leaves a single copy of the table. No other folder is ever
+removed, and only one that the property ``owns_folder`` declares the table's own is overwritten.
 
 One job writes to a table at a time. It refreshes the table first, because a session remembers the
 files that it last saw and would miss what another session has written since.
@@ -13,8 +22,11 @@ The logs and results of streams are plain partitioned datasets outside the catal
 
 import json
 import logging
+import math
+import re
 import uuid
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
 
@@ -22,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
-from almoner.sources.files import list_files
+from almoner.sources.files import glob_literal, list_files
 from almoner.workspace import new_work_dir
 
 logger = logging.getLogger(__name__)
@@ -34,18 +46,67 @@ COLUMN_TYPES = {
     "BLOB": BinaryType(),
 }
 
-# The further column of a partitioned table. The functions here fill it.
 PARTITION = "key_partition"
+PARTITIONS_SUFFIX = "__partitions"
+SPARE_SUFFIX = ".spare"
+
+# Half a million profiles make a file of about a hundred megabytes.
+ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 16
+
+# Where Spark keeps the files of a write until it commits, and where a killed one leaves them.
+UNCOMMITTED = (".spark-staging-*/*", "_temporary/*/task_*", "_temporary/*/_temporary/*")
+
+# The spare folders that this process has written and not yet removed.
+_own_spares: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored. ``store`` is the Spark table that has its files in ``folder``.
+
+    ``owns_folder`` is false for a table that was opened on a snapshot, and None for one that was
+    made elsewhere. ``detoured`` lists the partitions that are being read from the spare folder.
+    An unpartitioned table has no ``n_partitions``, and all of its rows count as partition 0.
+    """
+
+    name: str
+    store: str
+    folder: str
+    owns_folder: bool | None
+    key: StructField | None
+    n_partitions: int
+    detoured: list[int]
+
+    @property
+    def key_name(self) -> str | None:
+        return self.key and self.key.name
+
+    @property
+    def spare(self) -> str:
+        return self.folder + SPARE_SUFFIX
+
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to by its key."""
+        if not self.n_partitions:
+            return F.lit(0)
+        return F.pmod(F.hash(F.col(self.key.name).cast(self.key.dataType)), self.n_partitions)
+
+
+def partitions_for(n_rows: int) -> int:
+    """A fitting number of partitions for a table or log of ``n_rows``."""
+    return max(math.ceil(n_rows / ROWS_PER_PARTITION), MIN_PARTITIONS)
 
 
 def create_table(
-    spark: SparkSession, table: str, columns: Mapping[str, str], n_partitions: int = 0
+    spark: SparkSession, table: str, columns: Mapping[str, str], n_partitions: int | None = None
 ) -> None:
     """Create ``table`` unless it exists, whatever columns the existing one has.
 
     ``columns`` maps each name to one of `COLUMN_TYPES`. The type of at most one column is followed
-    by ``UNIQUE``, which makes it the table's key. With ``n_partitions``, the rows are partitioned
-    by a hash of that key; some hundred megabytes for each partition is a good size.
+    by ``UNIQUE``, which makes it the table's key. A keyed table is partitioned by a hash of that
+    key, unless ``n_partitions`` is 0. `compact_table` fits their number to a table that has grown.
     """
     fields, keys = [], []
     for name, declaration in columns.items():
@@ -60,12 +121,35 @@ def create_table(
     if n_partitions and not keys:
         raise ValueError("Only a table with a unique key can be partitioned.")
 
-    layout = f"PARTITIONED BY ({PARTITION} int)" if n_partitions else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({StructType(fields).toDDL()}) "
-        f"USING parquet {layout} TBLPROPERTIES ('unique_key' = :key, 'key_partitions' = :number)",
-        {"table": table, "key": keys[0] if keys else "", "number": str(n_partitions)},
-    )
+    if spark.catalog.tableExists(table):
+        return
+    if keys and n_partitions != 0:
+        n_partitions = n_partitions or MIN_PARTITIONS
+        _create_partitioned(spark, table, StructType(fields), keys[0], n_partitions)
+    else:
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:table) ({StructType(fields).toDDL()}) USING parquet "
+            "TBLPROPERTIES ('unique_key' = :key, 'owns_folder' = 'true')",
+            {"table": table, "key": keys[0] if keys else ""},
+        )
+
+
+def create_table_from(
+    rows: DataFrame, table: str, key: str = "ein", n_partitions: int | None = None
+) -> None:
+    """Create a partitioned ``table`` of ``rows`` unless it exists. It appears only when filled."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        n_partitions = n_partitions or partitions_for(rows.count())
+        _create_partitioned(spark, table, rows.schema, key, n_partitions, rows)
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """The tables of ``database``. A partitioned one is listed once, and other views are not."""
+    kinds = {table.name: table.tableType for table in spark.catalog.listTables(database)}
+    stored = [name for name, kind in kinds.items() if kind in ("MANAGED", "EXTERNAL")]
+    views = {name + PARTITIONS_SUFFIX: name for name, kind in kinds.items() if kind == "VIEW"}
+    return [views.get(name, name) for name in stored]
 
 
 def unique_key(spark: SparkSession, table: str) -> str | None:
@@ -81,32 +165,26 @@ def unique_key(spark: SparkSession, table: str) -> str | None:
     return properties["unique_key"] or None
 
 
-def partitioning(spark: SparkSession, table: str) -> tuple[Column, int]:
-    """The partition of ``table`` that a row belongs to by its key, and the number of partitions.
-
-    An unpartitioned table has none, and all of its rows count as partition 0.
-    """
-    stored = spark.table(table)
-    if PARTITION not in stored.columns:
-        return F.lit(0), 0
-    shown = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
-    properties = dict(shown.collect())
-    key, n_partitions = stored.schema[properties["unique_key"]], int(properties["key_partitions"])
-    return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), n_partitions), n_partitions
+def open_table(spark: SparkSession, table: str) -> Layout:
+    """Refresh ``table``, finish a rewrite of it that was stopped, and tell how it is stored."""
+    layout = _layout_of(spark, table)
+    spark.catalog.refreshTable(layout.store)
+    if layout.detoured:
+        logger.warning("Finishing a rewrite of %s that was stopped", table)
+        _return_from_spare(spark, layout)
+    return replace(layout, detoured=[])
 
 
-def read_partitions_of(table: str, keys: DataFrame) -> tuple[DataFrame, list[int] | None]:
-    """The current rows of the partitions that ``keys`` fall into, and those partitions' numbers.
+def read_partitions_of(table: str, keys: DataFrame) -> DataFrame:
+    """The current rows of the partitions that ``keys`` fall into.
 
-    If the table is not partitioned, or ``keys`` lacks its key column, these are all rows and None.
+    If the table is not partitioned, or ``keys`` lacks its key column, these are all rows.
     """
     spark = keys.sparkSession
-    spark.catalog.refreshTable(table)
-    partition, n_partitions = partitioning(spark, table)
-    if not n_partitions or unique_key(spark, table) not in keys.columns:
-        return spark.table(table), None
-    numbers = sorted(number for (number,) in keys.select(partition).distinct().collect())
-    return spark.table(table).where(F.col(PARTITION).isin(numbers)), numbers
+    layout = open_table(spark, table)
+    if not layout.n_partitions or layout.key_name not in keys.columns:
+        return spark.table(table)
+    return _rows_in(spark, layout, _partitions_of(keys, layout))
 
 
 def append_rows(table: str, rows: DataFrame) -> None:
@@ -114,62 +192,76 @@ def append_rows(table: str, rows: DataFrame) -> None:
 
     Further columns of the table stay null. If it lacks a column of the rows, the insert fails.
     """
-    spark = rows.sparkSession
-    aligned = spark.table(table).limit(0).unionByName(rows, allowMissingColumns=True)
-    partition, n_partitions = partitioning(spark, table)
-    if n_partitions:
-        aligned = aligned.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-    aligned.write.insertInto(table)
+    _append(rows, open_table(rows.sparkSession, table))
 
 
-def replace_rows(
-    table: str, rows: DataFrame, partitions: Collection[int] | None = None
-) -> dict[int, str]:
-    """Make ``rows`` the content of ``table``, or just of its ``partitions`` that they belong to.
+def replace_rows(table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the content of ``table``. They may be computed from it, and may add columns."""
+    layout = open_table(rows.sparkSession, table)
+    _rewrite(rows, layout, list(range(layout.n_partitions or 1)))
 
-    The rows may be computed from the table and may add columns. They are written in full to a new
-    folder before the catalog is switched to it, for a partitioned table one partition at a time. A
-    job that stops midway thus leaves every key either as it was or as it should be. The old folders
-    are kept, so that queries under way finish on them. Returns the new folder of each partition.
-    """
-    spark = rows.sparkSession
-    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-    details = json.loads(described.first()[0])
-    has_known_layout = details.get("partition_columns", []) in ([], [PARTITION])
-    if details.get("provider", "").lower() != "parquet" or not has_known_layout:
-        raise ValueError(f"{table} is not a Parquet table, unpartitioned or partitioned by key.")
 
-    old_schema = spark.table(table).schema
-    added = StructType(
-        [StructField(f.name, f.dataType) for f in rows.schema if f.name not in old_schema.names]
-    )
-    rows = rows.to(StructType(old_schema.fields + added.fields))
-    database_dir = unquote(spark.catalog.getDatabase(details["schema_name"]).locationUri)
-    location = f"{database_dir}/{details['table_name']}-{uuid.uuid4().hex}"
-    partition, n_partitions = partitioning(spark, table)
-    if n_partitions:
-        rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-    rows.write.parquet(location, partitionBy=[PARTITION] if n_partitions else [])
+def change_rows(
+    table: str, removed: DataFrame, column: str, added: DataFrame | None = None
+) -> None:
+    """Take the rows whose ``column`` is among ``removed`` out of ``table``, and put ``added`` in.
 
-    alter = "ALTER TABLE IDENTIFIER(:table)"
-    if added.fields:
-        spark.sql(f"{alter} ADD COLUMNS ({added.toDDL()})", {"table": table})
-    if not n_partitions:
-        spark.sql(f"{alter} SET LOCATION :location", {"table": table, "location": location})
-        logger.info("%s moved from %s to %s", table, details["location"], location)
-        return {0: location}
-
-    numbers = range(n_partitions) if partitions is None else partitions
-    folders = {number: f"{location}/{PARTITION}={number}" for number in numbers}
-    for number, folder in folders.items():
-        # A partition that has lost all of its rows still needs a folder.
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
-        which, names = f"PARTITION ({PARTITION} = {number:d})", {"table": table, "location": folder}
-        spark.sql(f"{alter} ADD IF NOT EXISTS {which} LOCATION :location", names)
-        spark.sql(f"{alter} {which} SET LOCATION :location", names)
-    logger.info("%d partitions of %s moved to %s", len(folders), table, location)
-    return folders
+    ``removed`` names rows that the table really has, by that column and the table's key. Only their
+    partitions are rewritten. Rows for other partitions are appended, and with nothing to remove or
+    add no file is touched. Pass rows that are checkpointed, since the table changes under them.
+    """
+    spark = removed.sparkSession
+    layout = open_table(spark, table)
+    if partitions := _partitions_of(removed, layout):
+        stored, is_null = _rows_in(spark, layout, partitions), F.col(column).isNull()
+        # Null keys go around the join, which would send them all to one task.
+        rows = stored.where(~is_null).join(removed.select(column), column, "left_anti")
+        rows = rows.unionByName(stored.where(is_null))
+        if added is not None:
+            is_beside = layout.partition.isin(partitions)
+            rows, added = rows.unionByName(added.where(is_beside)), added.where(~is_beside)
+        _rewrite(rows, layout, partitions)
+    if added is not None and not added.isEmpty():
+        _append(added, layout)
+
+
+def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
+    """Give ``table`` those of ``columns`` that it lacks, as nulls and without touching a file."""
+    layout = open_table(spark, table)
+    if _widen(spark, layout, columns) and layout.n_partitions:
+        _point_name(spark, layout)
+
+
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Merge the small files that appends leave, and fit the number of partitions to the rows."""
+    layout, rows = open_table(spark, table), spark.table(table)
+    if not layout.n_partitions:
+        _rewrite(rows.hint("rebalance"), layout, [0])
+        return
+    resized = replace(layout, n_partitions=partitions_for(rows.count()))
+    detoured = list(range(max(layout.n_partitions, resized.n_partitions)))
+    _leave_for_spare(rows, replace(resized, detoured=detoured))
+    _set_property(spark, layout.store, "key_partitions", resized.n_partitions)
+    _return_from_spare(spark, replace(resized, detoured=detoured))
+
+
+def rows_on_disk(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of every data file that was written for ``table``, live or not.
+
+    That takes in a spare folder and the readable files of a write that was killed.
+    """
+    layout = _layout_of(spark, table)
+    parent, _, name = layout.folder.rpartition("/")
+    folders = list_files(spark, parent, only=[name, name + SPARE_SUFFIX])
+    leftovers = [
+        each
+        for folder in folders
+        for pattern in UNCOMMITTED
+        for each in list_files(spark, folder.path, pattern)
+    ]
+    reader = spark.read.schema(spark.table(table).schema)
+    reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return reader.parquet(*[glob_literal(each.path) for each in folders + leftovers])
 
 
 def trial_database(spark: SparkSession) -> str:
@@ -192,30 +284,28 @@ def trial_table(
 ) -> str:
     """Open a Parquet snapshot as a table in a new database, and return the table's name.
 
-    A job can change that table while the snapshot stays as it is. Reading and `replace_rows` never
-    touch a table's files, so the rows are copied only if the table is opened ``for_append`` or is
-    to have ``n_partitions``. An empty ``key`` declares none.
+    A job can change that table while the snapshot stays as it is, since the first change moves the
+    table to a folder of its own. The rows are copied right away only if the table is opened
+    ``for_append`` or is to have ``n_partitions``. An empty ``key`` declares none.
     """
     rows = spark.read.parquet(snapshot)
     path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
     name = path.getName().removesuffix(".parquet")
     table = f"{trial_database(spark)}.{name}"
+    if n_partitions:
+        create_table_from(rows, table, key, n_partitions)
+        return table
+
     # The catalog would take a relative path to lie in the database's folder.
     location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    is_copied = for_append or n_partitions > 0
-    if is_copied:
+    if for_append:
         location = new_work_dir(spark, name)
-    if is_copied and not n_partitions:
         rows.write.parquet(location)
-
-    layout = f"PARTITIONED BY ({PARTITION} int)" if n_partitions else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toDDL()}) USING parquet {layout} "
-        "LOCATION :location TBLPROPERTIES ('unique_key' = :key, 'key_partitions' = :number)",
-        {"table": table, "location": location, "key": key, "number": str(n_partitions)},
+        f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toDDL()}) USING parquet "
+        "LOCATION :location TBLPROPERTIES ('unique_key' = :key, 'owns_folder' = :owns)",
+        {"table": table, "location": location, "key": key, "owns": str(for_append).lower()},
     )
-    if n_partitions:
-        append_rows(table, rows)
     return table
 
 
@@ -255,3 +345,179 @@ def replace_partitions(
     folders = partition_folders(rows.sparkSession, dataset) if emptied else {}
     for value in folders.keys() & set(map(str, emptied)):
         rows.drop(column).limit(0).write.parquet(folders[value], mode="overwrite")
+
+
+def _describe(spark: SparkSession, table: str) -> dict:
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
+    return json.loads(described.first()[0])
+
+
+def _quoted(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def _set_property(spark: SparkSession, table: str, name: str, value: object) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{name}' = :value)", {"value": str(value)})
+
+
+def _layout_of(spark: SparkSession, table: str) -> Layout:
+    named = stored = _describe(spark, table)
+    name = store = _quoted(named["schema_name"], named["table_name"])
+    if named["type"] == "VIEW":
+        store = _quoted(named["schema_name"], named["table_name"] + PARTITIONS_SUFFIX)
+        stored = _describe(spark, store)
+    is_parquet = stored.get("provider", "").lower() == "parquet"
+    if not is_parquet or (name == store and stored.get("partition_columns")):
+        raise ValueError(f"{table} is not a Parquet table, unpartitioned or partitioned by key.")
+
+    properties, location = stored.get("table_properties", {}), stored["location"].rstrip("/")
+    owns_folder = {"true": True, "false": False}.get(properties.get("owns_folder"))
+    key = named.get("table_properties", {}).get("unique_key")
+    if owns_folder and location.endswith(SPARE_SUFFIX):
+        location, detoured = location.removesuffix(SPARE_SUFFIX), [0]
+    else:
+        listed = re.search(rf"{PARTITION} NOT IN (\(.*?\))", named.get("view_text", ""))
+        detoured = list(map(int, re.findall(r"\d+", listed[1]))) if listed else []
+    return Layout(
+        name,
+        store,
+        location,
+        owns_folder,
+        spark.table(store).schema[key] if key else None,
+        int(properties.get("key_partitions", 0)),
+        detoured,
+    )
+
+
+def _create_partitioned(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    key: str,
+    n_partitions: int,
+    rows: DataFrame | None = None,
+) -> None:
+    store = re.sub(r"(`?)\Z", rf"{PARTITIONS_SUFFIX}\1", table, count=1)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {store} ({schema.toDDL()}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} int) "
+        f"TBLPROPERTIES ('key_partitions' = '{n_partitions:d}', 'owns_folder' = 'true')"
+    )
+    if rows is not None:
+        placed = rows.withColumn(PARTITION, F.pmod(F.hash(key), n_partitions))
+        placed.hint("rebalance", PARTITION).write.insertInto(store, overwrite=True)
+    # A view takes no parameters, so the key is escaped here.
+    literal = re.sub(r"(['\\])", r"\\\1", key)
+    spark.sql(
+        f"CREATE VIEW {table} TBLPROPERTIES ('unique_key' = '{literal}') "
+        f"AS SELECT {', '.join(map(_quoted, schema.names))} FROM {store}"
+    )
+
+
+def _partitions_of(keys: DataFrame, layout: Layout) -> list[int]:
+    if not layout.n_partitions:
+        return [] if keys.isEmpty() else [0]
+    return sorted(number for (number,) in keys.select(layout.partition).distinct().collect())
+
+
+def _rows_in(spark: SparkSession, layout: Layout, partitions: list[int]) -> DataFrame:
+    rows = spark.table(layout.store)
+    if not layout.n_partitions:
+        return rows
+    return rows.where(F.col(PARTITION).isin(partitions)).drop(PARTITION)
+
+
+def _widen(spark: SparkSession, layout: Layout, columns: StructType) -> bool:
+    present = spark.table(layout.store).columns
+    added = StructType([StructField(f.name, f.dataType) for f in columns if f.name not in present])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {layout.store} ADD COLUMNS ({added.toDDL()})")
+    return bool(added.fields)
+
+
+def _append(rows: DataFrame, layout: Layout) -> None:
+    stored = rows.sparkSession.table(layout.name)
+    aligned = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+    if layout.owns_folder is False:
+        _rewrite(stored.union(aligned), layout, [0])
+    elif layout.n_partitions:
+        placed = aligned.withColumn(PARTITION, layout.partition).hint("rebalance", PARTITION)
+        placed.write.insertInto(layout.store)
+    else:
+        aligned.write.insertInto(layout.store)
+
+
+def _rewrite(rows: DataFrame, layout: Layout, partitions: list[int]) -> None:
+    """Make ``rows`` the content of ``partitions``, to which they all belong."""
+    spark = rows.sparkSession
+    schema = spark.table(layout.store).drop(PARTITION).schema
+    added = [StructField(f.name, f.dataType) for f in rows.schema if f.name not in schema.names]
+    rows = rows.to(StructType(schema.fields + added))
+    if layout.owns_folder:
+        _leave_for_spare(rows, replace(layout, detoured=partitions))
+        _return_from_spare(spark, replace(layout, detoured=partitions))
+        return
+
+    details = _describe(spark, layout.store)
+    database_dir = unquote(spark.catalog.getDatabase(details["schema_name"]).locationUri)
+    folder = f"{database_dir}/{details['table_name']}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    _widen(spark, layout, rows.schema)
+    _point_name(spark, replace(layout, folder=folder))
+    _set_property(spark, layout.store, "owns_folder", "true")
+    logger.info("%s moved to %s, and left %s as it was", layout.name, folder, layout.folder)
+
+
+def _leave_for_spare(rows: DataFrame, layout: Layout) -> None:
+    """Write the new rows of the ``detoured`` partitions aside, and have them read from there."""
+    spark = rows.sparkSession
+    if layout.n_partitions:
+        rows = rows.withColumn(PARTITION, layout.partition).hint("rebalance", PARTITION)
+    _own_spares.add(layout.spare)
+    try:
+        rows.drop(PARTITION).write.parquet(layout.spare, mode="overwrite")
+    except Exception:
+        _remove_own_spare(spark, layout)
+        raise
+    _widen(spark, layout, rows.schema)
+    _point_name(spark, layout)
+
+
+def _return_from_spare(spark: SparkSession, layout: Layout) -> None:
+    """Overwrite the ``detoured`` partitions from the spare folder. This can safely be repeated."""
+    schema = spark.table(layout.store).drop(PARTITION).schema
+    rows = spark.read.schema(schema).parquet(glob_literal(layout.spare))
+    if layout.n_partitions:
+        rows.withColumn(PARTITION, layout.partition).write.insertInto(layout.store, overwrite=True)
+        # Spark does not touch a partition that gets no rows, so one that lost them all is named.
+        shown = spark.sql(f"SHOW PARTITIONS {layout.store}").collect()
+        existing = {int(partition.rpartition("=")[2]) for (partition,) in shown}
+        for number in existing & set(layout.detoured) - set(_partitions_of(rows, layout)):
+            which = f"PARTITION ({PARTITION} = {number:d})"
+            spark.sql(f"TRUNCATE TABLE {layout.store} {which}")
+    else:
+        rows.write.parquet(layout.folder, mode="overwrite")
+    _point_name(spark, replace(layout, detoured=[]))
+    _remove_own_spare(spark, layout)
+
+
+def _point_name(spark: SparkSession, layout: Layout) -> None:
+    """Have the table's name read what ``layout`` says, by a single call to the catalog."""
+    if not layout.n_partitions:
+        folder = layout.spare if layout.detoured else layout.folder
+        spark.sql(f"ALTER TABLE {layout.name} SET LOCATION :folder", {"folder": folder})
+        return
+    columns = ", ".join(map(_quoted, spark.table(layout.store).drop(PARTITION).columns))
+    query = f"SELECT {columns} FROM {layout.store}"
+    if layout.detoured:
+        query += f" WHERE {PARTITION} NOT IN ({', '.join(map(str, layout.detoured))})"
+        query += f" UNION ALL SELECT {columns} FROM parquet.{_quoted(glob_literal(layout.spare))}"
+    spark.sql(f"ALTER VIEW {layout.name} AS {query}")
+
+
+def _remove_own_spare(spark: SparkSession, layout: Layout) -> None:
+    """A spare folder that an earlier run left behind stays, until the next rewrite reuses it."""
+    if layout.spare in _own_spares:
+        path = spark._jvm.org.apache.hadoop.fs.Path(layout.spare)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _own_spares.remove(layout.spare)

@@ -4,14 +4,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.operators import keyed_writes, sql
-from almoner.sources.tables import PARTITION, create_table, trial_database, trial_table
+from almoner.sources import tables
+from almoner.sources.tables import create_table, trial_database, trial_table
 from tests.support import assert_matches_sql, assert_rows, read_json_dataset, read_table, rows_of
 
 
 @pytest.fixture
 def table(spark, database):
     name = f"{database}.charities"
-    create_table(spark, name, {"ein": "TEXT UNIQUE", "name": "TEXT", "rating": "REAL"})
+    create_table(spark, name, {"ein": "TEXT UNIQUE", "name": "TEXT", "rating": "REAL"}, 0)
     rows = [("01", "A", 90.0), ("02", "B", 70.0), (None, "N", 50.0)]
     spark.createDataFrame(rows).write.insertInto(name)
     return name
@@ -126,11 +127,11 @@ def test_each_call_follows_its_own_policy_with_and_without_a_key(spark, data_dir
         contents[name] = rows.values()
 
     snapshot = f"{data_dir}/charities.parquet"
-    tables = [trial_table(spark, snapshot, key, for_append=True) for key in ("ein", "")]
-    outcomes = keyed_writes.insert_with_policy(spark, data_dir, *tables, str(tmp_path))
+    targets = [trial_table(spark, snapshot, key, for_append=True) for key in ("ein", "")]
+    outcomes = keyed_writes.insert_with_policy(spark, data_dir, *targets, str(tmp_path))
     assert outcomes.columns == ["table_name", "seq", "ein", "outcome", "standing"]
     assert_rows(outcomes, expected)
-    for table, rows in zip(tables, contents.values()):
+    for table, rows in zip(targets, contents.values()):
         assert_rows(spark.table(table), rows)
     errors = [row["seq"] for row in expected if row["outcome"] in ("aborted", "bad_policy")]
     assert sorted(row["seq"] for row in read_json_dataset(tmp_path)) == sorted(errors)
@@ -201,21 +202,42 @@ def test_one_key_rewrites_only_its_own_partition(spark, partitioned):
     assert files().keys() == before.keys() - neighbours | {"7"} and len(neighbours) < 20
 
 
-def test_a_stop_between_partitions_loses_no_row(spark, partitioned, monkeypatch):
-    run_sql = spark.sql
+def test_a_delete_rewrites_only_the_partitions_that_hold_its_keys(spark, partitioned):
+    before = set(spark.table(partitioned).inputFiles())
+    keyed_writes.delete_keys(spark, partitioned, ["7", *[f"unknown {n}" for n in range(100)]])
+    assert len(before - set(spark.table(partitioned).inputFiles())) == 1 and len(before) == 4
 
-    def stop_at_partition_2(statement, *arguments):
-        if f"{PARTITION} = 2" in statement:
-            raise RuntimeError("stop made up for the test")
-        return run_sql(statement, *arguments)
+    keyed_writes.delete_keys(spark, partitioned, "old", column="name")
+    assert spark.table(partitioned).isEmpty()
+
+
+def test_a_stop_amid_the_overwrite_loses_no_row(spark, partitioned, monkeypatch):
+    def stop_with_a_partition_gone(session, layout):
+        session.sql(f"TRUNCATE TABLE {layout.store} PARTITION ({tables.PARTITION} = 2)")
+        raise RuntimeError("stop made up for the test")
 
     calls = spark.table(partitioned).select(F.hash("ein").alias("seq"), "ein")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(spark, "sql", stop_at_partition_2)
+        patch.setattr(tables, "_return_from_spare", stop_with_a_partition_gone)
         keyed_writes.write_rows(calls.withColumn("name", F.lit("new")), partitioned)
-    rows = spark.table(partitioned).collect()
-    assert sorted(int(row.ein) for row in rows) == list(range(40))
-    assert all(row.name == ("new" if row[PARTITION] < 2 else "old") for row in rows)
+    expected = sorted((str(ein), "new") for ein in range(40))
+    assert sorted(spark.table(partitioned).collect()) == expected
+    tables.open_table(spark, partitioned)
+    assert sorted(tables.rows_on_disk(spark, partitioned).collect()) == expected
+
+
+def test_a_conditional_write_spares_rows_that_have_changed_since(spark, table, calls):
+    digest = keyed_writes.row_digest(F.struct("*")).alias("expected_digest")
+    seen = spark.table(table).dropna().select("ein", digest).checkpoint()
+    keyed_writes.write_rows(calls.where(F.col("ein") == "01"), table)
+
+    absent = spark.createDataFrame([("03", None)], seen.schema)
+    rows = seen.union(absent).withColumn("name", F.lit("mine"))
+    for _ in range(2):
+        holds = dict(keyed_writes.write_if_unchanged(rows, table).drop("digest").collect())
+        assert holds == {"01": False, "02": True, "03": True}
+    names = dict(spark.table(table).drop("rating").collect())
+    assert names == {"01": "A2", "02": "mine", "03": "mine", None: "N"}
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -247,4 +269,4 @@ def test_any_series_of_batches_behaves_like_a_dict(spark, batches, n_partitions)
                 model.pop(slot, None)
             elif action == "REPLACE" or slot not in model:
                 model[slot] = row
-    assert_rows(spark.table(table).drop(PARTITION), model.values())
+    assert_rows(spark.table(table), model.values())

@@ -1,17 +1,20 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from almoner import workspace
-from almoner.sources.tables import create_table, replace_rows, trial_table, unique_key
+from almoner.operators.keyed_writes import delete_keys, write_rows
+from almoner.sources import tables
+from almoner.sources.tables import append_rows, create_table, replace_rows, trial_table, unique_key
 
 
 def test_creating_a_table_again_changes_nothing(spark, database):
     table = f"{database}.things"
     create_table(spark, table, {"id": "text  unique", "unit price": "REAL", "n": "INTEGER"})
-    spark.createDataFrame([("a", 1.5, 2)]).write.insertInto(table)
+    append_rows(table, spark.createDataFrame([("a", 1.5, 2)], ["id", "unit price", "n"]))
     create_table(spark, table, {"other": "TEXT"})
 
     types = [("id", "string"), ("unit price", "double"), ("n", "bigint")]
@@ -66,9 +69,91 @@ def test_a_trial_table_leaves_its_snapshot_alone(spark, tmp_path):
 
     spark.range(5).write.insertInto(trial_table(spark, snapshot, "id", for_append=True))
     replace_rows(trial_table(spark, snapshot, "id"), spark.range(1))
+    opened = trial_table(spark, snapshot, "id")
+    append_rows(opened, spark.range(3, 5))
+    replace_rows(opened, spark.table(opened).where(F.col("id") > 0))
+    assert sorted(spark.table(opened).collect()) == [(1,), (2,), (3,), (4,)]
     assert sorted(Path(snapshot).iterdir()) == files_before
 
 
+@pytest.fixture(params=[0, 4], ids=["unpartitioned", "partitioned"])
+def things(request, spark, database):
+    table = f"{database}.things"
+    create_table(spark, table, {"ein": "TEXT UNIQUE", "name": "TEXT"}, request.param)
+    append_rows(table, named(spark, range(40), "old").drop("seq"))
+    return table
+
+
+def named(spark, keys, name):
+    rows = [(key, str(key), name) for key in keys]
+    return spark.createDataFrame(rows, "seq long, ein string, name string")
+
+
+def files_of(spark, table):
+    """Every data file in the table's database, whether or not the table reads it."""
+    database_dir = Path(urlparse(tables.open_table(spark, table).folder).path).parent
+    return sorted(database_dir.rglob("*.parquet"))
+
+
+def test_repeated_writes_leave_one_copy(spark, things):
+    for turn in range(2):
+        write_rows(named(spark, range(turn, 45, 3), f"new {turn}"), things)
+        delete_keys(spark, things, [str(turn), "20"])
+    on_disk = spark.read.parquet(*map(str, files_of(spark, things))).select("ein", "name")
+    assert sorted(on_disk.collect()) == sorted(spark.table(things).collect())
+    assert tables.rows_on_disk(spark, things).count() == on_disk.count() == 40
+
+
+def test_a_batch_without_effect_touches_no_file(spark, things):
+    before = files_of(spark, things)
+    delete_keys(spark, things, [f"unknown {number}" for number in range(100)])
+    write_rows(named(spark, range(40), "old"), things)
+    write_rows(named(spark, range(40), "new"), things, "IGNORE")
+    assert files_of(spark, things) == before
+
+
+@pytest.mark.parametrize("n_switches, name", [(0, "old"), (1, "new")])
+def test_a_killed_rewrite_leaves_old_or_new_rows_and_the_next_one_clears_up(
+    spark, things, monkeypatch, n_switches, name
+):
+    point_name, calls = tables._point_name, []
+
+    def stop_at_a_switch(*arguments):
+        if len(calls) == n_switches:
+            raise RuntimeError("stop made up for the test")
+        calls.append(point_name(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(tables, "_point_name", stop_at_a_switch)
+        write_rows(named(spark, range(40), "new"), things)
+    assert sorted(spark.table(things).collect()) == sorted((str(n), name) for n in range(40))
+    assert tables.rows_on_disk(spark, things).count() == 80
+
+    # The next run is another process, which has made none of these folders.
+    monkeypatch.setattr(tables, "_own_spares", set())
+    append_rows(things, named(spark, [40], name).drop("seq"))
+    delete_keys(spark, things, "0")
+    assert sorted(spark.table(things).collect()) == sorted((str(n), name) for n in range(1, 41))
+    assert tables.rows_on_disk(spark, things).count() == 40
+
+
+def test_compaction_merges_files_and_fits_the_partitions_to_the_rows(spark, things, monkeypatch):
+    write_rows(named(spark, range(40, 60), "old"), things)
+    monkeypatch.setattr(tables, "MIN_PARTITIONS", 1)
+    monkeypatch.setattr(tables, "ROWS_PER_PARTITION", 20)
+    tables.compact_table(spark, things)
+    assert len(files_of(spark, things)) == (tables.open_table(spark, things).n_partitions or 1) <= 3
+
+    delete_keys(spark, things, [str(number) for number in range(1, 60)])
+    assert tables.rows_on_disk(spark, things).collect() == [("0", "old")]
+
+
+def test_a_partitioned_table_shows_only_its_own_name_and_columns(spark, database, things):
+    replace_rows(things, spark.table(things).withColumn("a `b`", F.lit(1)))
+    assert spark.table(things).columns == ["ein", "name", "a `b`"]
+    assert tables.list_tables(spark, database) == ["things"]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
