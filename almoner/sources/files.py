@@ -7,21 +7,22 @@ into a Parquet table in the same folder, which is the better form for very many
 file takes the place of a packed one of the same name.
 """
 
+import hashlib
 import re
 import shutil
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast, with_neighbours
+from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, with_neighbours
 from almoner.schemas import KEY_HEADER
-from almoner.workspace import ensure_checkpoint_dir, new_work_dir
+from almoner.workspace import ensure_checkpoint_dir, shared_dir
 
 # Names of the tables that stand in for a folder's files.
 PACKED_REGISTRY = "registry_lines.parquet"
@@ -35,6 +36,12 @@ LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 HIDDEN_PREFIXES = ("_", ".")
 HIDDEN_PATTERN = "[_.]*"
 
+# The copy of a hidden file has this in front of its name.
+COPY_PREFIX = "v"
+
+# No path holds this character, so many paths can go to or from the JVM as one string.
+PATH_SEPARATOR = "\0"
+
 # With these options Spark writes and reads standard CSV and changes no value. Quoting every cell
 # keeps the row of a lone null or blank, which would otherwise be an empty line.
 CSV_OPTIONS = {
@@ -69,6 +76,12 @@ class ListedFile(NamedTuple):
     name: str
     path: str
     n_bytes: int
+    modified_ms: int
+
+    @property
+    def version(self) -> str:
+        """A digest that changes when the file is replaced."""
+        return hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:32]
 
 
 def read_registry(
@@ -83,9 +96,9 @@ def read_registry(
         lines = read_lines(spark, folder, None, numbered, separator)
     else:
         lines = spark.read.parquet(f"{folder}/{PACKED_REGISTRY}")
-        if names := {file.name for file in list_files(spark, folder, pattern=f"*{CSV_SUFFIX}")}:
-            real = read_lines(spark, folder, names, numbered, separator)
-            lines = lines.where(~F.col("file_name").isin(names)).unionByName(real)
+        if files := list_files(spark, folder, pattern=f"*{CSV_SUFFIX}"):
+            lines = lines.join(_names_of(spark, files), "file_name", "left_anti")
+            lines = lines.unionByName(read_listed_lines(spark, files, numbered, separator))
     return scan_csv_lines(join_open_lines(lines) if multiline else lines)
 
 
@@ -119,13 +132,19 @@ def join_open_lines(lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no")
         .union(marks.where(swaps).select("file_name", "line_no"))
         .withColumn("change", F.lit(1))
+        .checkpoint()
     )
 
+    # The lines of a file that never opens a quote are its records, and stay where they are read.
+    open_files = changes.select("file_name").distinct().checkpoint()
+    lines = lines.select("file_name", "line_no", "line_text")
+    lines, whole_records = split_by_key_filter(lines, open_files, "file_name")
+
     # The lines of one record lie from an odd change of state to the next even one.
     n_changes, change = F.col("running_total"), F.col("change")
     is_part = (n_changes % 2 == 1) | (change == 1)
     is_never_closed = (n_changes % 2 == 1) & (n_changes == F.col("key_total"))
-    counted = lines.drop("opens", "closes").join(changes, ["file_name", "line_no"], "left")
+    counted = lines.join(changes, ["file_name", "line_no"], "left")
     counted = with_neighbours(counted.fillna({"change": 0}), "file_name", ["line_no"], (), change)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     joined = (
@@ -134,6 +153,7 @@ def join_open_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text"))
         .select("file_name", "line_no", "line_text")
         .union(counted.where(~is_part).select("file_name", "line_no", "line_text"))
+        .union(whole_records)
     )
 
     # A carriage return outside quotes ends a record too.
@@ -251,12 +271,14 @@ def read_key_file(spark: SparkSession, key_file: str, numbered: bool = False) ->
     else:
         lines = spark.read.text(key_file).select(F.make_valid_utf8("value").alias("line_text"))
     text = F.col("line_text")
-    key = F.when(~text.contains('"'), F.replace(text, F.lit(","), F.lit(", "))).otherwise(
-        F.array_join(split_cells(text), ", ")
-    )
-    return lines.withColumns(
-        {"ein": F.when(~key.isin("", KEY_HEADER), key), "broken": text.isNotNull() & key.isNull()}
-    )
+    is_broken = text.isNotNull() & _joined_cells(text).isNull()
+    return lines.withColumns({"ein": key_of_line(text), "broken": is_broken})
+
+
+def key_of_line(text: Column) -> Column:
+    """The key that a line of a key file gives, as `read_key_file` describes it."""
+    key = _joined_cells(text)
+    return F.when(~key.isin("", KEY_HEADER), key)
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +295,7 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.createDataFrame([], "file_name string, content binary").limit(0)
     if file_system.exists(root.suffix(f"/{PACKED_PAGES}")):
         pages = spark.read.parquet(f"{folder}/{PACKED_PAGES}")
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{_literal(folder)}/*{PAGE_SUFFIX}")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{glob_literal(folder)}/*{PAGE_SUFFIX}")
     if not file_system.globStatus(pattern):
         return pages
 
@@ -293,17 +315,17 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     hidden = list_files(spark, folder, pattern=HIDDEN_PATTERN + PAGE_SUFFIX)
     if hidden := [file for file in hidden if file.name.endswith(PAGE_SUFFIX)]:
-        copies, original_names = _copy_to_visible_names(spark, hidden)
-        contents = (
-            spark.read.load(_literal(copies), format="binaryFile")
-            .select(F.col("_metadata.file_name").alias("copy_name"), "content")
-            .join(original_names, "copy_name", "right")
-            .select(
-                F.col("original_name").alias("file_name"),
-                F.coalesce("content", F.lit(b"")).alias("content"),
-            )
+        hidden_names = _names_of(spark, hidden)
+        copy_name = F.substring_index("path", "/", -1)
+        copies = _load(spark.read.format("binaryFile"), _visible_copies(spark, hidden)).select(
+            F.substr(copy_name, F.lit(len(COPY_PREFIX) + 1)).alias("file_name"), "content"
+        )
+        empty = _names_of(spark, [file for file in hidden if file.n_bytes == 0])
+        pages = (
+            pages.join(hidden_names, "file_name", "left_anti")
+            .unionByName(copies)
+            .unionByName(empty.withColumn("content", F.lit(b"")))
         )
-        pages = pages.where(~name.isin([file.name for file in hidden])).unionByName(contents)
     return pages
 
 
@@ -313,27 +335,35 @@ def list_files(
     """The file at ``path``, or what lies directly in that folder. Subfolders end in a slash.
 
     A glob ``pattern`` picks names in the folder, and finds none if there is no such folder. The
-    names in ``only`` are looked up one by one, however much else the folder holds.
+    names in ``only`` are looked up one by one, however much else the folder holds. Any other
+    listing takes a fixed number of calls to the JVM, whatever the number of files.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(f"{_literal(path)}/{pattern}" if pattern else path)
+    jvm = spark._jvm
+    hadoop_path, commons = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.commons
+    root = hadoop_path(f"{glob_literal(path)}/{pattern}" if pattern else path)
     file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
     if not pattern and not file_system.exists(root):
         raise FileNotFoundError(path)
-    if pattern:
-        statuses = file_system.globStatus(root) or []
-    elif only is None:
-        statuses = file_system.listStatus(root)
+    if only is None:
+        found = file_system.globStatus(root) if pattern else file_system.listStatus(root)
+        iterators = commons.collections4.IteratorUtils
+        statuses = iterators.toList(iterators.getIterator(found))
     else:
         named = (hadoop_path(f"{path}/{name}") for name in sorted(only))
-        statuses = (file_system.getFileStatus(file) for file in named if file_system.exists(file))
+        statuses = [file_system.getFileStatus(file) for file in named if file_system.exists(file)]
+    if not statuses:
+        return []
+
+    def of_each(getter: str) -> list[str]:
+        invoke = commons.collections4.TransformerUtils.invokerTransformer(getter)
+        values = commons.collections4.CollectionUtils.collect(statuses, invoke)
+        return commons.lang3.StringUtils.join(values, PATH_SEPARATOR).split(PATH_SEPARATOR)
 
-    listed = []
-    for status in statuses:
-        found = status.getPath().toString()
-        name = found.rsplit("/", 1)[-1] + ("/" if status.isDirectory() else "")
-        listed.append(ListedFile(name, found, status.getLen()))
-    return listed
+    columns = map(of_each, ["getPath", "isDirectory", "getLen", "getModificationTime"])
+    return [
+        ListedFile(each.rsplit("/", 1)[-1] + "/" * (is_folder == "true"), each, int(size), int(ms))
+        for each, is_folder, size, ms in zip(*columns)
+    ]
 
 
 def read_lines(
@@ -350,41 +380,48 @@ def read_lines(
     whatever else the folder holds give one row with a null text, so that they can be reported.
     ``only`` restricts the folder to the named files.
     """
+    files = list_files(spark, path, only=only)
+    is_one_file = [file.name for file in files] == [path.rsplit("/", 1)[-1]]
+    return read_listed_lines(spark, files, numbered, separator, "" if is_one_file else CSV_SUFFIX)
+
+
+def read_listed_lines(
+    spark: SparkSession,
+    files: Sequence[ListedFile],
+    numbered: bool = True,
+    separator: str | None = None,
+    suffix: str = CSV_SUFFIX,
+) -> DataFrame:
+    """What `read_lines` gives for ``files``, of which it reads those that end in ``suffix``."""
     ensure_checkpoint_dir(spark)
     visible, hidden, unread = [], [], []
-    for file in list_files(spark, path, only=only):
-        is_wanted = file.name.endswith(CSV_SUFFIX) or path.rsplit("/", 1)[-1] == file.name
-        if not is_wanted or file.n_bytes == 0:
-            unread.append(file.name)
-        elif file.name.startswith(HIDDEN_PREFIXES):
-            hidden.append(file)
+    for file in files:
+        if not file.name.endswith(suffix) or file.n_bytes == 0:
+            unread.append(file)
         else:
-            visible.append(_literal(file.path))
+            (hidden if file.name.startswith(HIDDEN_PREFIXES) else visible).append(file)
 
-    lines = spark.createDataFrame(pa.table({"file_name": pa.array(unread, pa.string())}))
-    lines = lines.withColumns(
-        {"block": F.lit(0), "row": F.lit(0), "content": F.lit(None).cast("binary")}
-    )
-    if hidden:
-        copies, original_names = _copy_to_visible_names(spark, hidden)
-        visible.append(_literal(copies))
-    if visible:
+    def scan(paths: list[str], prefix: str) -> DataFrame:
         encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        scan = spark.read.text(visible, lineSep=separator).select(
-            F.url_decode(encoded_name).alias("file_name"),
+        options = {"lineSep": separator} if separator else {}
+        rows = _load(spark.read.format("text").options(**options), paths).select(
+            F.substr(F.url_decode(encoded_name), F.lit(len(prefix) + 1)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").cast("binary").alias("content"),
         )
         # Row ids depend on how the files are split, which Spark decides anew for every query from
         # the cores that it has then. Going through the scan's RDD fixes the splits without a copy.
-        pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
-        lines = lines.unionByName(DataFrame(pinned, spark))
+        pinned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+        return DataFrame(pinned, spark)
+
+    lines = _names_of(spark, unread).withColumns(
+        {"block": F.lit(0), "row": F.lit(0), "content": F.lit(None).cast("binary")}
+    )
+    if visible:
+        lines = lines.unionByName(scan([file.path for file in visible], ""))
     if hidden:
-        # The names come from the driver's listing. Broadcasting them keeps a large file in splits.
-        lines = lines.join(
-            F.broadcast(original_names), F.col("file_name") == F.col("copy_name"), "left"
-        ).withColumn("file_name", F.coalesce("original_name", "file_name"))
+        lines = lines.unionByName(scan(_visible_copies(spark, hidden), COPY_PREFIX))
 
     line_no = F.col("block").cast("decimal(16)") * F.lit(Decimal(2**63)) + F.col("row")
     if numbered:
@@ -402,38 +439,58 @@ def read_lines(
     return lines.select("file_name", line_no.alias("line_no"), line_text.alias("line_text"))
 
 
-def _literal(path: str) -> str:
+def glob_literal(path: str) -> str:
     """The glob pattern that matches only ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _copy_to_visible_names(spark: SparkSession, files: list[ListedFile]) -> tuple[str, DataFrame]:
-    """Have the executors copy files whose names Spark's readers refuse into a new work folder.
+def _joined_cells(text: Column) -> Column:
+    return F.when(~text.contains('"'), F.replace(text, F.lit(","), F.lit(", "))).otherwise(
+        F.array_join(split_cells(text), ", ")
+    )
+
+
+def _names_of(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    names = pa.array([file.name for file in files], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
 
-    Returns that folder, and the ``copy_name`` and ``original_name`` of each file.
+def _load(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Read ``paths``, handing them to the JVM at once where PySpark makes a call for each."""
+    jvm, joined = reader._spark._jvm, PATH_SEPARATOR.join(map(glob_literal, paths))
+    patterns = jvm.org.apache.commons.lang3.StringUtils.split(joined, PATH_SEPARATOR)
+    return DataFrame(reader._jreader.load(patterns), reader._spark)
+
+
+def _visible_copies(spark: SparkSession, files: Sequence[ListedFile]) -> list[str]:
+    """The paths of copies of files whose names Spark's readers refuse, made by the executors.
+
+    A copy lies in the shared folder under the version of its file. Each version is therefore copied
+    once, however often and by whichever application it is read.
     """
-    folder = new_work_dir(spark, "visible-copies")
+    folder = f"{shared_dir(spark)}/visible-copies"
+    copies = [f"{folder}/{file.version}/{COPY_PREFIX}{file.name}" for file in files]
 
     def locate(path: str) -> tuple[FileSystem, str]:
-        store, inner_path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path).groups()
+        store, inner_path = re.fullmatch(r"(?s)(\w+:(?://[^/]*)?)(.*)", path).groups()
         file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
         return file_system, root.rstrip("/") + inner_path
 
     def copy_file(file: Row) -> None:
-        (source_system, source), (target_system, target) = locate(file.path), locate(folder)
-        target_system.create_dir(target)
+        (source_system, source), (target_system, target) = locate(file.path), locate(file.copy)
+        if target_system.get_file_info(target).type == FileType.File:
+            return
+        parent = target.rpartition("/")[0]
+        target_system.create_dir(parent)
         # A copy gets its visible name only when whole, so a failed or repeated task does no harm.
-        draft = f"{target}/_{uuid.uuid4().hex}"
+        draft = f"{parent}/_{uuid.uuid4().hex}"
         with (
             source_system.open_input_file(source) as reader,
-            target_system.open_output_stream(draft) as writer,
+            target_system.open_output_stream(draft, compression=None) as writer,
         ):
             shutil.copyfileobj(reader, writer, 2**23)
-        target_system.move(draft, f"{target}/{file.copy_name}")
+        target_system.move(draft, target)
 
-    copies = spark.createDataFrame(
-        [(file.path, uuid.uuid4().hex, file.name) for file in files],
-        "path string, copy_name string, original_name string",
-    )
-    copies.foreach(copy_file)
-    return folder, copies.drop("path")
+    pairs = [(file.path, copy) for file, copy in zip(files, copies)]
+    spark.createDataFrame(pairs, "path string, copy string").foreach(copy_file)
+    return copies

@@ -31,6 +31,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder itself, for what later applications should find again."""
+    return ensure_checkpoint_dir(spark).rpartition("/")[0]
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"

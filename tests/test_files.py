@@ -1,10 +1,13 @@
 import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from almoner.sources import files
+from almoner.workspace import shared_dir
 from tests.support import assert_rows, rows_of
 
 
@@ -79,6 +82,42 @@ def test_a_byte_order_mark_does_not_turn_a_hidden_files_header_into_a_key(spark,
     assert [line.ein for line in lines] == [None, "010000001"]
 
 
+def test_a_hidden_file_is_copied_once_for_each_version(spark, tmp_path):
+    def read():
+        texts = [row.line_text for row in files.read_lines(spark, str(tmp_path)).collect()]
+        copies = Path(urlparse(shared_dir(spark)).path).glob("visible-copies/*/v_versions.csv")
+        return texts, {(copy, copy.stat().st_ino) for copy in copies}
+
+    (tmp_path / "_versions.csv").write_text("first")
+    texts, copies = read()
+    assert texts == ["first"] and len(copies) == 1 and read() == (texts, copies)
+    (tmp_path / "_versions.csv").write_text("the second")
+    assert read()[0] == ["the second"]
+
+
+def test_calls_to_the_jvm_do_not_grow_with_the_files(spark, tmp_path, monkeypatch):
+    client = spark.sparkContext._gateway._gateway_client
+    send_command, calls = client.send_command, []
+
+    def counting(command, *arguments, **options):
+        # Commands that start with m only release objects, whenever Python collects them.
+        calls.extend([] if command.startswith("m") else [command])
+        return send_command(command, *arguments, **options)
+
+    def n_calls(n_files):
+        for number in range(n_files):
+            (tmp_path / f"{number}.csv").write_text("EIN\n1\n")
+            (tmp_path / f"{number}.txt").write_text("")
+        calls.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", counting)
+            lines = files.read_lines(spark, str(tmp_path), numbered=False)
+        assert lines.count() == 3 * n_files
+        return len(calls)
+
+    assert n_calls(2) >= n_calls(200)
+
+
 def test_only_the_named_files_are_looked_at(spark, tmp_path):
     for name in ("old.csv", "new [1] %20.csv", "_new.csv"):
         (tmp_path / name).write_text(name)
