@@ -10,7 +10,6 @@ given as patterns in braces, because a plain path would have to be a folder and
 """
 
 import threading
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.skew import split_by_key_filter
-from almoner.operators.keyed_writes import write_rows
+from almoner.operators.keyed_writes import (
+    apply_changes,
+    row_digest,
+    whole_row,
+    with_stored_digests,
+    write_if_unchanged,
+)
 from almoner.operators.registry import skipped_files
 from almoner.plans.ingest import parse_captures_of
 from almoner.schemas import (
@@ -40,28 +45,27 @@ from almoner.sources.files import (
     list_files,
     read_key_file,
     read_lines,
+    read_listed_lines,
     scan_csv_lines,
 )
 from almoner.sources.tables import (
     PARTITION,
+    add_columns,
     append_rows,
     create_table,
-    partitioning,
+    partitions_for,
     read_partitions,
     read_partitions_of,
-    replace_rows,
     trial_table,
 )
 from almoner.streaming import FILES_PER_BATCH
+from almoner.streaming.logs import KeyedLog, key_partitions, latest_by, write_by_key
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# How many of its own versions of a partition a run of `upsert_stream` keeps for queries under way.
-KEPT_VERSIONS = 3
-
 QUEUE_SCHEMA = StructType().add("ein", "string").add("url", "string")
-STORED_CAPTURE_SCHEMA = StructType().add("ein", "string").add("seq", "long").add("batch", "long")
 PACKED_LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
-TOMBSTONE_SCHEMA = f"ein string, source_seq bigint, {PARTITION} int"
+STORED_CAPTURE_SCHEMA = "ein string, seq bigint, digest binary"
+TOMBSTONE_SCHEMA = "ein string, source_seq bigint"
 
 
 def registry_keys_stream(
@@ -77,8 +81,8 @@ def registry_keys_stream(
 
     Keys that are stored already are not queued. Files that are unreadable or lack a column are
     reported in ``skipped_files``. Spark's file stream never sees names that start with an
-    underscore or a dot, so the job looks for those itself, at its start and at every interval.
-    Returns the queue, with each key's page address.
+    underscore or a dot, so the job looks for those itself, at its start and at every interval, and
+    notes in ``hidden_progress`` which it has read. Returns the queue, with each key's page address.
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "key-stream")
@@ -86,7 +90,10 @@ def registry_keys_stream(
     spark.range(0).to(QUEUE_SCHEMA).write.parquet(queue, mode="ignore")
 
     # Each kind of file has its own query, and they take turns at the queue.
-    turn, hidden_done = threading.Lock(), set()
+    turn, hidden_progress = threading.Lock(), f"{output_dir}/hidden_progress"
+    hidden_done = set()
+    if list_files(spark, hidden_progress, pattern="part-*"):
+        hidden_done = {version for (version,) in spark.read.text(hidden_progress).collect()}
 
     def queue_lines(lines: DataFrame, batch: str) -> None:
         session = lines.sparkSession
@@ -115,10 +122,11 @@ def registry_keys_stream(
 
     def queue_hidden_files(*tick: object) -> None:
         hidden = list_files(spark, folder, pattern=HIDDEN_PATTERN + CSV_SUFFIX)
-        if names := {file.name for file in hidden} - hidden_done:
-            lines = read_lines(spark, folder, names, numbered=False)
-            queue_lines(lines, f"hidden-{len(hidden_done)}")
-            hidden_done.update(names)
+        if new := [file for file in hidden if file.version not in hidden_done]:
+            queue_lines(read_listed_lines(spark, new, numbered=False), f"hidden-{len(hidden_done)}")
+            versions = spark.createDataFrame([(file.version,) for file in new], "version string")
+            versions.coalesce(1).write.mode("append").text(hidden_progress)
+            hidden_done.update(file.version for file in new)
 
     real_files = (
         spark.readStream.format("binaryFile")
@@ -165,69 +173,98 @@ def ingest_profiles_stream(
     """Store each listed key from its first valid capture, the one with the lowest ``seq``.
 
     Stored keys are never refreshed and failed ones stay open. The log ``stored_captures`` tells
-    which capture each row came from. Should an earlier one arrive out of turn, it takes that row's
-    place, so the order of the files does not matter. The key list is read once for each run.
-    Returns the added rows, each with its ``seq``.
+    which capture each row came from, and has a digest of the row. Should an earlier capture arrive
+    out of turn, it takes that row's place, but only while the row still is what this stream wrote.
+    So the order of the files does not matter, and another job's edit is never lost.
+
+    The table, the log and the key list, which is read once for each run, are partitioned by key. A
+    batch reads the partitions of its own keys, and those of the log only for captures that are
+    older than one stored before. Returns the added rows, each with its ``seq``.
     """
     if output_dir and not table:
         raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
     table = table or trial_table(spark, f"{data_dir}/charities.parquet", for_append=True)
     output_dir = output_dir or new_work_dir(spark, "ingest-stream")
     ensure_checkpoint_dir(spark)
-    create_table(spark, table, PROFILE_COLUMNS)
-    log = f"{output_dir}/stored_captures"
-    spark.range(0).to(STORED_CAPTURE_SCHEMA).write.parquet(log, mode="ignore")
 
-    keys = read_key_file(spark, f"{data_dir}/key_lines.parquet")
-    listed = keys.select("ein").dropna().distinct().checkpoint()
+    keys = read_key_file(spark, f"{data_dir}/key_lines.parquet").select("ein").dropna()
+    key_list, n_partitions = new_work_dir(spark, "listed-keys"), partitions_for(keys.count())
+    write_by_key(keys.distinct(), key_list, "ein", n_partitions, "errorifexists")
+    create_table(spark, table, PROFILE_COLUMNS, n_partitions)
+    log = KeyedLog.open(
+        spark,
+        f"{output_dir}/stored_captures",
+        STORED_CAPTURE_SCHEMA,
+        "ein",
+        latest_by("ein", "batch"),
+        n_partitions,
+    )
     prefix = base_url + PAGE_PATH
 
+    def high_water(batch_id: int) -> str:
+        # Two folders take turns, so that a repeated batch finds the mark of the one before it.
+        return f"{output_dir}/highest_seq/turn_{batch_id % 2}"
+
+    def pending_keys(arrived: DataFrame, highest_seq: int | None, batch_id: int) -> DataFrame:
+        """The listed keys that are not stored, or are stored from a capture after their first."""
+        session = arrived.sparkSession
+        numbers = key_partitions(arrived, "ein", n_partitions)
+        listed = read_partitions(session, key_list, f"ein string, {PARTITION} int", numbers)
+        stored = read_partitions_of(table, arrived).select("ein", F.lit(True).alias("is_stored"))
+        facts = listed.select("ein", F.lit(False).alias("is_stored")).union(stored)
+        facts, _ = split_by_key_filter(facts, arrived, "ein")
+
+        late = arrived.where(F.col("first_seq") < F.lit(highest_seq))
+        logged = log.reduce(log.entries_of(late, batch_id)).select(
+            "ein", F.col("seq").alias("stored_seq"), F.col("digest").alias("expected_digest")
+        )
+        return (
+            facts.groupBy("ein")
+            .agg(F.max("is_stored").alias("is_stored"), F.min("is_stored").alias("is_unlisted"))
+            .where(~F.col("is_unlisted"))
+            .join(arrived, "ein")
+            .join(logged, "ein", "left")
+            .where(~F.col("is_stored") | (F.col("first_seq") < F.col("stored_seq")))
+        )
+
     def store_batch(captures: DataFrame, batch_id: int) -> None:
-        session = captures.sparkSession
+        session, is_stored = captures.sparkSession, F.col("is_stored")
         arrived = (
             captures.where(F.col("url").startswith(prefix))
             .groupBy(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
-            .agg(F.min("seq").alias("first_seq"))
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
             .checkpoint()
         )
-        stored, _ = read_partitions_of(table, arrived)
-        logged = session.read.parquet(log).where(F.col("batch") < batch_id)
+        highest_seq = None
+        if batch_id > 0:
+            (highest_seq,) = session.read.json(high_water(batch_id - 1), "seq bigint").first()
 
-        # Only what is known about the batch's own keys is shuffled.
-        facts = logged.unionByName(
-            stored.select("ein", F.lit(True).alias("is_stored")), allowMissingColumns=True
-        ).unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
-        facts, _ = split_by_key_filter(facts, arrived, "ein")
-        pending = (
-            facts.groupBy("ein")
-            .agg(
-                F.bool_or("is_listed").alias("is_listed"),
-                (F.count("is_stored") > 0).alias("is_stored"),
-                F.max_by("seq", "batch").alias("stored_seq"),
-            )
-            .join(arrived, "ein")
-            .where(F.col("is_listed"))
-            .where(~F.col("is_stored") | (F.col("first_seq") < F.col("stored_seq")))
-            .checkpoint()
-        )
+        pending = pending_keys(arrived, highest_seq, batch_id).checkpoint()
         firsts = (
             parse_captures_of(pending.select("ein"), captures, base_url)
             .where(F.col("verdict") == "valid")
             .groupBy("ein")
             .agg(F.min_by(F.struct("seq", *PROFILE_FIELDS), "seq").alias("first"))
             .join(pending, "ein")
-            .where(~F.col("is_stored") | (F.col("first.seq") < F.col("stored_seq")))
-            .select("ein", "first.*", "is_stored")
+            .where(~is_stored | (F.col("first.seq") < F.col("stored_seq")))
+            .select("ein", "first.*", "is_stored", "expected_digest")
             .checkpoint()
         )
 
-        # The log goes first, so that no stored key lacks its entry. A repeated batch may repeat it.
-        entries = firsts.withColumn("batch", F.lit(batch_id)).to(STORED_CAPTURE_SCHEMA)
-        entries.write.parquet(log, mode="append")
-        append_rows(table, firsts.where(~F.col("is_stored")).select(*PROFILE_COLUMNS))
-        corrections = firsts.where(F.col("is_stored")).drop("is_stored")
-        if not corrections.isEmpty():
-            write_rows(corrections, table, on_conflict="REPLACE")
+        new_rows = firsts.where(~is_stored).select(*PROFILE_COLUMNS, "seq")
+        digest = row_digest(whole_row(new_rows.drop("seq"), table))
+        entries = new_rows.select("ein", "seq", digest.alias("digest"))
+        corrections = firsts.where(is_stored)
+        if batch_id > 0 and not corrections.isEmpty():
+            written = write_if_unchanged(corrections.drop("seq", "is_stored"), table)
+            written = written.where(F.col("holds")).withColumnRenamed("key", "ein")
+            entries = entries.union(corrections.join(written, "ein").select(*entries.columns))
+
+        # The log goes before the new rows, so that no stored key lacks its entry.
+        log.append(entries, batch_id)
+        append_rows(table, new_rows.drop("seq"))
+        mark = F.greatest(F.max("last_seq"), F.lit(highest_seq).cast("bigint")).alias("seq")
+        arrived.agg(mark).write.json(high_water(batch_id), mode="overwrite")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
@@ -243,7 +280,7 @@ def ingest_profiles_stream(
     )
 
     spark.catalog.refreshTable(table)
-    added = spark.read.parquet(log).groupBy("ein").agg(F.max_by("seq", "batch").alias("seq"))
+    added = log.all_entries(spark).select("ein", "seq")
     return spark.table(table).join(added, "ein").select(*PROFILE_COLUMNS, "seq")
 
 
@@ -253,25 +290,32 @@ def upsert_stream(
     table: str | None = None,
     output_dir: str | None = None,
     interval: str | None = None,
-    n_partitions: int = 16,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the profile table current from writes and removals that may arrive in any order.
 
     Every write replaces. The call with the highest ``seq`` decides its key, a removal winning a
     tie. The table gains the column ``source_seq``, which names the write behind a row, and removals
     are remembered in ``tombstones``, so a late write never revives a key. A write without a key is
-    stored once. A batch rewrites only the partitions of its keys; a table that this job has to
-    create gets ``n_partitions``. Returns the keyed rows.
+    stored once. A batch reads only the partitions of its keys and rewrites those in which a stored
+    row changes. ``n_partitions`` is for a table or log that this job has to create, and by default
+    follows the table's size. Returns the keyed rows.
     """
     if output_dir and not table:
         raise ValueError("A stream that can be resumed needs a table that lasts, not a trial copy.")
-    table = table or trial_table(spark, f"{data_dir}/charities.parquet", n_partitions=n_partitions)
+    table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "upsert-stream")
-    tombstones = f"{output_dir}/tombstones"
     ensure_checkpoint_dir(spark)
     create_table(spark, table, PROFILE_COLUMNS, n_partitions)
-    if "source_seq" not in spark.table(table).columns:
-        spark.sql("ALTER TABLE IDENTIFIER(:table) ADD COLUMN source_seq bigint", {"table": table})
+    add_columns(spark, table, StructType().add("source_seq", "long"))
+    tombstones = KeyedLog.open(
+        spark,
+        f"{output_dir}/tombstones",
+        TOMBSTONE_SCHEMA,
+        "ein",
+        latest_by("ein", "source_seq"),
+        n_partitions or partitions_for(spark.table(table).count()),
+    )
 
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     writes = reader.schema(WRITE_SCHEMA).parquet(f"{data_dir}/{{charity_writes.parquet}}")
@@ -283,42 +327,34 @@ def upsert_stream(
 
     def deciding(rivals: DataFrame) -> DataFrame:
         # A write without a key competes only with its own copies. An original row has no seq, and
-        # so loses to every call.
+        # so loses to every call. What is known already wins a tie with a call.
+        precedence = F.struct("source_seq", "is_removal", "is_known")
         return (
             rivals.groupBy("ein", F.when(F.col("ein").isNull(), F.col("source_seq")))
-            .agg(F.max_by(F.struct("*"), F.struct("source_seq", "is_removal")).alias("winner"))
+            .agg(F.max_by(F.struct("*"), precedence).alias("winner"))
             .select("winner.*")
         )
 
-    own_versions = defaultdict(list)
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changes = deciding(batch).checkpoint()
-        stored, partitions = read_partitions_of(table, changes)
-        (
-            changes.where(F.col("is_removal"))
-            .select("ein", "source_seq", partitioning(session, table)[0].alias(PARTITION))
-            .write.parquet(tombstones, mode="append", partitionBy=PARTITION)
+        is_removal = F.col("is_removal")
+        arrived = deciding(batch.withColumn("is_known", F.lit(False))).checkpoint()
+        stored = read_partitions_of(table, arrived).where(F.col("source_seq").isNotNull())
+        removed = tombstones.entries_of(arrived.dropna(subset="ein"), batch_id)
+        known = (
+            stored.select("ein", "source_seq", F.lit(False).alias("is_removal"))
+            .union(removed.select("ein", "source_seq", F.lit(True)))
+            .withColumn("is_known", F.lit(True))
         )
-        removed = read_partitions(session, tombstones, TOMBSTONE_SCHEMA, partitions).drop(PARTITION)
-
-        has_rivals = F.col("ein").isNotNull() | F.col("source_seq").isNotNull()
-        rivals = (
-            stored.where(has_rivals)
-            .withColumn("is_removal", F.lit(False))
-            .unionByName(removed.withColumn("is_removal", F.lit(True)), allowMissingColumns=True)
-            .unionByName(changes, allowMissingColumns=True)
+        winners = deciding(arrived.unionByName(known, allowMissingColumns=True))
+
+        row = whole_row(arrived, table, may_have=("is_removal", "is_known"))
+        changes = winners.where(~F.col("is_known")).select(
+            F.col("ein").alias("key"), "source_seq", F.when(~is_removal, row).alias("row")
         )
-        merged = deciding(rivals).where(~F.col("is_removal")).drop("is_removal")
-        folders = replace_rows(table, merged.unionByName(stored.where(~has_rivals)), partitions)
-
-        # Only folders that this run made are ever removed.
-        for partition, folder in folders.items():
-            own_versions[partition].append(folder)
-            if len(own_versions[partition]) > KEPT_VERSIONS:
-                oldest = spark._jvm.org.apache.hadoop.fs.Path(own_versions[partition].pop(0))
-                oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
+        changes = with_stored_digests(changes, table, keys=arrived).checkpoint()
+        removals = changes.where(F.col("row").isNull()).select("key", "source_seq")
+        tombstones.append(removals.withColumnRenamed("key", "ein"), batch_id)
+        apply_changes(changes, table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

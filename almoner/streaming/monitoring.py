@@ -8,7 +8,7 @@ running instead.
 Captures count however late they come, so there is no watermark and no state store. A batch appends
 to a narrow log that is partitioned by the day of fetching, and derives from it the same days of the
 result table. Copies of a capture have the same time, and so meet there. Spark repeats a batch that
-was cut short. That only repeats rows of the log, which count once, and writes the same results.
+was cut short. That only repeats rows of the log, which count once, and gives the same results.
 
 Input paths are given as patterns in braces, because a plain path would have to be a folder and not
 a single file.
@@ -19,25 +19,29 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import split_by_key_filter, spread_over_cores, with_neighbours
+from almoner.functions.skew import spread_over_cores, with_neighbours
 from almoner.operators.extraction import parse_profiles
 from almoner.schemas import CAPTURE_SCHEMA, HIGH_RATING
-from almoner.sources.tables import partition_folders, read_partitions, replace_partitions
+from almoner.sources.tables import (
+    MIN_PARTITIONS,
+    partition_folders,
+    read_partitions,
+    replace_partitions,
+)
 from almoner.streaming import FILES_PER_BATCH
+from almoner.streaming.logs import KeyedLog, latest_by
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
-# The last ratings are reduced to one row per url after so many batches.
-COMPACT_EVERY = 100
-
-# The result tables and the logs behind them. Each is partitioned by day.
+# The result tables and the logs behind them. All but the ratings are partitioned by day.
 HOURLY_SCHEMA = "hour_start timestamp_ntz, result string, n_captures bigint, day date"
 FETCH_LOG_SCHEMA = "seq bigint, hour_start timestamp_ntz, result string, day date"
 
 ALERT_SCHEMA = (
     "seq bigint, url string, old_rating double, new_rating double, direction string, day date"
 )
-RATING_LOG_SCHEMA = (
-    "url string, seq bigint, rating double, old_rating double, batch bigint, day date"
+RATING_SCHEMA = "url string, seq bigint, rating double, day date"
+COMPARISON_SCHEMA = (
+    "seq bigint, url string, old_rating double, new_rating double, batch bigint, day date"
 )
 
 STRETCH_SCHEMA = (
@@ -107,30 +111,60 @@ def rating_alert_stream(
     output_dir: str | None = None,
     threshold: float = HIGH_RATING,
     interval: str | None = None,
+    n_partitions: int = MIN_PARTITIONS,
 ) -> DataFrame:
     """Add to ``alerts`` whenever a page's rating goes ``up`` or ``down`` across ``threshold``.
 
     Each valid capture with a rating is compared with the one of its url that has the next lower
-    ``seq``. That is normally in the same batch or in ``last_ratings``, to which a batch appends and
-    which is compacted once in `COMPACT_EVERY` batches. A capture that comes out of turn sends its
-    url back to the log of all ratings, and may withdraw the alert of the capture after it.
+    ``seq``. That is normally in the same batch or in ``last_ratings``, and the alerts are then
+    appended as new files. A capture that comes out of turn sends its url back to the log of all
+    ``ratings``. Only if it withdraws or changes the alert of the capture after it is that alert's
+    day rewritten. Both logs are cut by url into ``n_partitions``, one for half a million urls.
     """
     output_dir = output_dir or new_work_dir(spark, "alert-stream")
     ensure_checkpoint_dir(spark)
-    log, alerts = f"{output_dir}/ratings", f"{output_dir}/alerts"
+    comparisons, alerts = f"{output_dir}/comparisons", f"{output_dir}/alerts"
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     captures = reader.schema(CAPTURE_SCHEMA).parquet(f"{data_dir}/{{page_captures.parquet}}")
     pages = captures.where((F.col("status") < 400) & (F.col("html") != ""))
     rating, day = ["url", "seq", "rating", "day"], F.to_date("fetched_at").alias("day")
-    newest = [F.max_by(column, "seq").alias(column) for column in rating[1:]]
+    is_high = F.col("new_rating") > threshold
+    crosses = is_high != (F.col("old_rating") > threshold)
 
-    def last_ratings(batch_id: int) -> str:
-        # Two folders take turns, so that a repeated compaction finds its input unchanged.
-        return f"{output_dir}/last_ratings/{batch_id // COMPACT_EVERY % 2}"
+    newest = latest_by("url", "seq")
+    ratings, last_ratings = (
+        KeyedLog.open(spark, f"{output_dir}/{name}", RATING_SCHEMA, "url", reduce, n_partitions)
+        for name, reduce in [("ratings", lambda rows: rows.distinct()), ("last_ratings", newest)]
+    )
+
+    def history_of(arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The last rating of each url, and all ratings of those with a capture out of turn."""
+        urls = arrived.groupBy("url").agg(F.min("seq").alias("first_seq")).checkpoint()
+        lasts = newest(last_ratings.entries_of(urls, batch_id)).join(urls, "url").checkpoint()
+        late = lasts.where(F.col("seq") > F.col("first_seq"))
+        earlier = ratings.entries_of(late, batch_id)
+        return lasts.select(*rating).union(earlier.select(*rating)).distinct().checkpoint()
+
+    def publish(session: SparkSession, days: list[date]) -> None:
+        """Bring the alerts of ``days`` in line with the newest comparison of each capture."""
+        due = (
+            read_partitions(session, comparisons, COMPARISON_SCHEMA, days)
+            .groupBy("seq", "url", "new_rating", "day")
+            .agg(F.max_by("old_rating", "batch").alias("old_rating"))
+            .where(crosses)
+            .withColumn("direction", F.when(is_high, "up").otherwise("down"))
+        )
+        published = read_partitions(session, alerts, ALERT_SCHEMA, days)
+        due = due.select(*published.columns).checkpoint()
+        wrong_days = [row.day for row in published.subtract(due).select("day").distinct().collect()]
+
+        is_rewritten = F.col("day").isin(wrong_days)
+        missing = due.where(~is_rewritten).subtract(published).hint("rebalance", "day")
+        missing.write.parquet(alerts, mode="append", partitionBy="day")
+        if wrong_days:
+            replace_partitions(due.where(is_rewritten), alerts, "day", wrong_days)
 
     def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
-        session, is_earlier = batch.sparkSession, F.col("batch") < batch_id
-        this_batch = F.lit(batch_id).cast("bigint").alias("batch")
         arrived = (
             parse_profiles(spread_over_cores(batch).select("seq", "url", day, "html"))
             .where((F.col("verdict") == "valid") & F.col("rating").isNotNull())
@@ -138,54 +172,27 @@ def rating_alert_stream(
             .distinct()
             .checkpoint()
         )
-        days = [row.day for row in arrived.select("day").distinct().collect()]
-        seen = read_partitions(session, log, RATING_LOG_SCHEMA, days).where(is_earlier)
-        fresh = arrived.join(seen, "seq", "left_anti").select(*rating).checkpoint()
-
-        known = history = fresh.limit(0)
-        if batch_id > 0:
-            known = session.read.parquet(last_ratings(batch_id - 1)).where(is_earlier).drop("batch")
-            lasts = (
-                known.groupBy("url")
-                .agg(*newest)
-                .join(fresh.groupBy("url").agg(F.min("seq").alias("first_seq")), "url")
-                .checkpoint()
-            )
-            history, late = lasts.select(*rating), lasts.where(F.col("seq") > F.col("first_seq"))
-            if not late.isEmpty():
-                logged = read_partitions(session, log, RATING_LOG_SCHEMA).where(is_earlier)
-                of_late_urls, _ = split_by_key_filter(logged.select(*rating), late, "url")
-                history = history.union(of_late_urls).distinct()
+        history = history_of(arrived, batch_id) if batch_id > 0 else arrived.limit(0)
+        fresh = arrived.join(history.select("seq"), "seq", "left_anti").select(*rating).checkpoint()
 
+        # An old capture is compared anew if a fresh one has come right before it.
+        is_fresh, this_batch = F.col("is_fresh"), F.lit(batch_id).cast("bigint")
         in_turn = history.withColumn("is_fresh", F.lit(False)).union(
             fresh.withColumn("is_fresh", F.lit(True))
         )
         compared = (
             with_neighbours(in_turn, "url", ["seq"], ["rating", "is_fresh"])
-            .where(F.col("is_fresh") | F.col("previous.is_fresh"))
-            .select(*rating, F.col("previous.rating").alias("old_rating"), this_batch)
+            .withColumns({"old_rating": F.col("previous.rating"), "new_rating": F.col("rating")})
+            .where(F.when(is_fresh, crosses).otherwise(F.col("previous.is_fresh")))
+            .select("seq", "url", "old_rating", "new_rating", this_batch.alias("batch"), "day")
             .checkpoint()
         )
-        compared.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
-
+        compared.hint("rebalance", "day").write.parquet(comparisons, "append", partitionBy="day")
         days = [row.day for row in compared.select("day").distinct().collect()]
-        is_high = F.col("new_rating") > threshold
-        crossings = (
-            read_partitions(session, log, RATING_LOG_SCHEMA, days)
-            .groupBy("seq", "url", "day", F.col("rating").alias("new_rating"))
-            .agg(F.max_by("old_rating", "batch").alias("old_rating"))
-            .where(is_high != (F.col("old_rating") > threshold))
-            .withColumn("direction", F.when(is_high, "up").otherwise("down"))
-        )
-        replace_partitions(crossings, alerts, "day", days)
-
-        is_compacting = batch_id % COMPACT_EVERY == 0
-        (
-            (fresh.union(known) if is_compacting else fresh)
-            .groupBy("url")
-            .agg(*newest, this_batch)
-            .write.parquet(last_ratings(batch_id), "overwrite" if is_compacting else "append")
-        )
+        publish(batch.sparkSession, days)
+
+        ratings.append(fresh, batch_id)
+        last_ratings.append(newest(fresh.withColumn("batch", this_batch)), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

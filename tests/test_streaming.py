@@ -3,16 +3,17 @@
 import os
 import threading
 import time
+from contextlib import contextmanager
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.sources.tables import PARTITION, replace_partitions, trial_table
-from almoner.streaming import collection, monitoring, sql
+from almoner.operators.keyed_writes import write_rows
+from almoner.sources.tables import replace_partitions, rows_on_disk, trial_table
+from almoner.streaming import collection, logs, monitoring, sql
 from tests import page_model
 from tests.ingest_model import added_by_hand
 from tests.odd_tables import START, page
@@ -202,7 +203,7 @@ def test_files_out_of_turn_give_the_same_rows_at_any_batch_size(
 def test_alerts_survive_restarts_and_repeated_deliveries(
     spark, odd_dir, arrivals, output_dir, crash_and_restart, monkeypatch
 ):
-    monkeypatch.setattr(monitoring, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
 
     def run():
         return monitoring.rating_alert_stream(spark, str(arrivals), output_dir)
@@ -214,8 +215,9 @@ def test_alerts_survive_restarts_and_repeated_deliveries(
 
 
 def test_the_ingest_stream_adds_no_key_twice(
-    spark, odd_dir, arrivals, output_dir, crash_and_restart
+    spark, odd_dir, arrivals, output_dir, crash_and_restart, monkeypatch
 ):
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
     table = trial_table(spark, f"{odd_dir}/charities.parquet", for_append=True)
     write_table(arrivals, "key_lines", read_table(odd_dir, "key_lines"))
 
@@ -229,6 +231,92 @@ def test_the_ingest_stream_adds_no_key_twice(
     assert_rows(spark.table(table), read_table(odd_dir, "charities") + first_profiles(odd_dir))
 
 
+def deliver_ratings(arrivals, part, *captures):
+    """Write ``(seq, ein, score)`` as captures, ten to a day."""
+    rows = [
+        {
+            "seq": seq,
+            "url": PAGE_URL + ein,
+            "fetched_at": START + timedelta(days=seq // 10),
+            "status": 200,
+            "html": page(score=score),
+        }
+        for seq, ein, score in captures
+    ]
+    write_table(arrivals, "page_captures", rows, part)
+
+
+@contextmanager
+def spoilt(files):
+    """Make files unreadable for a while, so that a job which reads one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"spoilt for the test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_late_capture_corrects_only_rows_that_nobody_has_edited(
+    spark, database, arrivals, output_dir, crash_and_restart
+):
+    table = f"{database}.charities"
+    write_table(arrivals, "key_lines", [{"line_no": n, "line_text": str(n)} for n in (1, 2)])
+
+    def run():
+        return collection.ingest_profiles_stream(spark, str(arrivals), table, output_dir)
+
+    deliver_ratings(arrivals, 0, (5, "1", 50), (6, "2", 60))
+    run()
+    write_rows(spark.createDataFrame([(1, "2", 99.0)], ["seq", "ein", "rating"]), table)
+    deliver_ratings(arrivals, 1, (1, "1", 10), (2, "2", 20))
+    added = crash_and_restart(run).select("ein", "rating", "seq")
+    assert sorted(added.collect()) == [("1", 10, 1), ("2", 99, 6)]
+
+
+def test_an_ingest_batch_reads_only_its_part_of_log_and_table(
+    spark, database, arrivals, output_dir, monkeypatch
+):
+    table, keys = f"{database}.charities", [str(number) for number in range(20)]
+    write_table(arrivals, "key_lines", [{"line_no": int(key), "line_text": key} for key in keys])
+
+    def run():
+        return collection.ingest_profiles_stream(spark, str(arrivals), table, output_dir)
+
+    deliver_ratings(arrivals, 0, *[(100 + int(key), key, 50) for key in keys])
+    run()
+    (own,) = logs.key_partitions(spark.createDataFrame([("7",)], ["ein"]), "ein", 16)
+    log_files = list(Path(output_dir, "stored_captures").rglob("part-*"))
+    table_files = [Path(uri.removeprefix("file:")) for uri in spark.table(table).inputFiles()]
+    others = [file for file in log_files + table_files if f"={own}/part-" not in str(file)]
+
+    with spoilt(log_files):
+        deliver_ratings(arrivals, 1, (200, "7", 60))
+        run()
+    with spoilt(others):
+        deliver_ratings(arrivals, 2, (1, "7", 70))
+        run()
+    ratings = dict(run().select("ein", "rating").collect())
+    assert ratings == dict.fromkeys(keys, 50) | {"7": 70}
+
+
+def test_alerts_are_only_appended_unless_one_has_to_be_withdrawn(spark, arrivals, output_dir):
+    def deliver(part, *captures):
+        deliver_ratings(arrivals, part, *captures)
+        alerts = monitoring.rating_alert_stream(spark, str(arrivals), output_dir)
+        return sorted(row.seq for row in alerts.collect()), set(alerts.inputFiles())
+
+    seqs, first_files = deliver(0, (1, "1", 70), (2, "1", 90), (11, "2", 70), (14, "2", 90))
+    assert seqs == [2, 14]
+    with spoilt(Path(output_dir, "ratings").rglob("part-*")):
+        seqs, files = deliver(1, (14, "2", 90), (15, "2", 60))
+    assert seqs == [2, 14, 15] and first_files < files
+
+    seqs, last_files = deliver(2, (12, "2", 85))
+    assert seqs == [2, 12, 15] and len(last_files & files) == 1
+
+
 def test_calls_may_arrive_in_any_order(spark, odd_dir, arrivals, output_dir, crash_and_restart):
     table = trial_table(spark, f"{odd_dir}/charities.parquet", n_partitions=3)
 
@@ -244,11 +332,11 @@ def test_calls_may_arrive_in_any_order(spark, odd_dir, arrivals, output_dir, cra
     writes = {row["seq"]: row for row in read_table(odd_dir, "charity_writes")}
     rows = [*read_table(odd_dir, "charities"), *writes.values()]
     keyless = [{**row, "source_seq": row.get("seq")} for row in rows if row["ein"] is None]
-    stored = spark.table(table).drop(PARTITION)
+    stored = spark.table(table)
     assert_rows(stored.where(stored["ein"].isNull()), keyless)
 
 
-def test_a_backlog_is_merged_in_batches_that_leave_few_versions(
+def test_a_backlog_is_merged_in_batches_that_leave_one_copy(
     spark, odd_dir, arrivals, monkeypatch
 ):
     write_table(arrivals, "charities", read_table(odd_dir, "charities"))
@@ -256,17 +344,16 @@ def test_a_backlog_is_merged_in_batches_that_leave_few_versions(
         for name in ("charity_writes", "charity_removals"):
             write_table(arrivals, name, read_table(odd_dir, name)[part::4], part)
     monkeypatch.setattr(collection, "FILES_PER_BATCH", 1)
-    monkeypatch.setattr(collection, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
 
     table = trial_table(spark, f"{arrivals}/charities.parquet")
     keyed = collection.upsert_stream(spark, str(arrivals), table)
     assert_matches_sql(keyed, sql.UPSERTED_PROFILES, arrivals)
-    database_dir = urlparse(spark.catalog.getDatabase(table.split(".")[0]).locationUri).path
-    assert len(list(Path(database_dir).iterdir())) == 2
+    assert rows_on_disk(spark, table).count() == spark.table(table).count()
 
 
 def test_arriving_csv_files_queue_each_key_once(
-    spark, odd_dir, arrivals, output_dir, crash_and_restart
+    spark, odd_dir, arrivals, output_dir, crash_and_restart, monkeypatch
 ):
     table = trial_table(spark, f"{odd_dir}/charities.parquet")
     stored_key = read_table(odd_dir, "charities")[0]["ein"]
@@ -285,6 +372,10 @@ def test_arriving_csv_files_queue_each_key_once(
     skipped = read_json_dataset(f"{output_dir}/skipped_files")
     assert [row["file_name"] for row in skipped] == ["cut.csv"]
 
+    with monkeypatch.context() as patch:
+        patch.delattr(collection, "read_listed_lines")
+        assert run().count() == 3
+
 
 def test_a_running_key_stream_picks_up_hidden_files(spark, odd_dir, arrivals, output_dir):
     table = trial_table(spark, f"{odd_dir}/charities.parquet")
