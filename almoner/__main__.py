@@ -25,7 +25,7 @@ from almoner.operators import (
     registry,
     reports,
 )
-from almoner.plans import ingest, upkeep
+from almoner.plans import erasure, ingest, provenance, upkeep
 from almoner.streaming import collection, monitoring
 
 JOB_MODULES = (
@@ -33,6 +33,8 @@ JOB_MODULES = (
     extraction,
     ingest,
     upkeep,
+    erasure,
+    provenance,
     keyed_writes,
     database,
     captures,

@@ -201,14 +201,17 @@ def discover_linked_keys(
     return found.select("ein", "hops", "via_ein")
 
 
-def related_charity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_charity_groups(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Group the stored organizations that shared phone numbers or websites connect.
 
     Spellings are unified first, and placeholders connect nobody. Chains of any length count. Each
     key gets the lowest key of its group as ``group_ein``, and the ``group_size``.
     """
     ensure_checkpoint_dir(spark)
-    keyed = spark.read.parquet(f"{data_dir}/charities.parquet").where(F.col("ein").isNotNull())
+    stored = spark.table(table) if table else spark.read.parquet(f"{data_dir}/charities.parquet")
+    keyed = stored.where(F.col("ein").isNotNull())
 
     digits = F.regexp_replace("phone", "[^0-9]+", "")
     lowered = F.translate("website", string.ascii_uppercase, string.ascii_lowercase)

@@ -5,33 +5,41 @@ midway thus leaves a readable table with no key twice. Without a ``table``, a jo
 copy of the folder's ``charities``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, split_by_key_filter
-from almoner.operators.database import high_rated_charities
+from almoner.operators.database import export_tables, fill_budget_geography, standardize_table
 from almoner.operators.extraction import parse_profiles
-from almoner.operators.graphs import resolve_redirects
-from almoner.operators.keyed_writes import replay_write_journal
+from almoner.operators.graphs import related_charity_groups, resolve_redirects
+from almoner.operators.keyed_writes import apply_journal, remove_charities
 from almoner.operators.reconciliation import prune_delisted
-from almoner.operators.reports import state_coverage
-from almoner.plans.ingest import (
-    FAILURES,
-    decide_keys,
-    ingest_profiles,
-    ingest_report,
-    refresh_stored_profiles,
-    retry_queue,
+from almoner.operators.registry import registry_state_keys
+from almoner.plans.ingest import FAILURES, decide_keys, ingest, refresh_stored_profiles
+from almoner.schemas import (
+    BASE_URL,
+    HIGH_RATING,
+    HOME_STATES,
+    KEY_HEADER,
+    PAGE_PATH,
+    PROFILE_COLUMNS,
+    PROFILE_FIELDS,
 )
-from almoner.schemas import BASE_URL, PAGE_PATH, PROFILE_COLUMNS
-from almoner.sources.files import read_key_file
-from almoner.sources.tables import append_rows, create_table, trial_table
+from almoner.sources.files import CSV_OPTIONS, glob_literal, read_key_file
+from almoner.sources.tables import append_rows, create_table_from, rows_on_disk, trial_table
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 CYCLE_REPORT_SCHEMA = (
     "stage_no int, stage string, n_rows bigint, n_high_rated bigint, n_retry bigint, "
     "n_already_stored bigint, n_storable bigint, n_registered_stored bigint"
 )
+DIRECTORY_COLUMNS = "ein id name rating cause website phone budget geography".split()
+WEEKLY_REPORT_SCHEMA = (
+    "week date, n_calls bigint, n_added bigint, n_changed bigint, n_removed bigint, "
+    "n_rows bigint, n_rows_on_disk bigint"
+)
 
 
 def collection_cycle(
@@ -43,38 +51,69 @@ def collection_cycle(
     and after each, the live table is counted: its rows, those highly rated and those in the
     registry, and the listed keys that it has, could get or would fail on. The keys that still fail
     at the end go to the key file ``retry_keys``. Returns the counts from ``cycle_report``.
+
+    What a listed key's captures give does not depend on the table, so each key is decided once.
     """
-    snapshot = f"{data_dir}/charities.parquet"
+    table = _live_table(spark, data_dir, table)
     output_dir = output_dir or new_work_dir(spark, "cycle")
-    table = table or trial_table(spark, snapshot, for_append=True)
-    if not spark.catalog.tableExists(table):
-        create_table(spark, table, PROFILE_COLUMNS)
-        append_rows(table, spark.read.parquet(snapshot))
+    ensure_checkpoint_dir(spark)
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
+    master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
+
+    decided = ingest(spark, f"{data_dir}/key_lines.parquet", f"{data_dir}/page_captures.parquet")
+    decided = decided.checkpoint()
+    registered = master.select("ein", F.lit(True).alias("is_registered")).dropna().distinct()
+    facts = decided.select("ein", "outcome").join(registered, "ein", "full").checkpoint()
+    outcome, is_stored = F.col("outcome"), F.col("is_stored").isNotNull()
+
+    def with_live_keys(rows: DataFrame) -> DataFrame:
+        live = spark.table(table).select("ein", F.lit(True).alias("is_stored")).dropna()
+        return rows.join(live, "ein", "left")
 
     def count_live_table() -> tuple[int, ...]:
-        outcomes = ingest_report(spark, data_dir, table=table)
-        n_keys = dict(outcomes.select("outcome", "n_keys").collect())
-        coverage = state_coverage(spark, data_dir, table=table)
-        return (
-            spark.table(table).count(),
-            high_rated_charities(spark, data_dir, table).count(),
-            sum(n_keys[failure] for failure in FAILURES),
-            n_keys["already_stored"],
-            n_keys["stored"],
-            coverage.agg(F.sum("n_stored")).first()[0] or 0,
+        # Spark orders NaN above every number.
+        is_high = (F.col("rating") > HIGH_RATING) & ~F.isnan("rating")
+        of_rows = spark.table(table).agg(F.count("*"), F.count_if(is_high))
+        of_keys = with_live_keys(facts).agg(
+            F.count_if(~is_stored & outcome.isin(*FAILURES)),
+            F.count_if(is_stored & outcome.isNotNull()),
+            F.count_if(~is_stored & (outcome == "stored")),
+            F.count_if(is_stored & F.col("is_registered")),
         )
+        return (*of_rows.first(), *of_keys.first())
 
-    spark.catalog.refreshTable(table)
-    report = [(0, "start", *count_live_table())]
-    ingest_profiles(spark, data_dir, table, output_dir)
-    report.append((1, "ingest", *count_live_table()))
-    refresh_stored_profiles(spark, data_dir, table)
-    report.append((2, "refresh", *count_live_table()))
-    replay_write_journal(spark, data_dir, table, output_dir)
-    report.append((3, "journal", *count_live_table()))
-    prune_delisted(spark, data_dir, table)
-    report.append((4, "prune", *count_live_table()))
-    retry_queue(spark, data_dir, output_dir=output_dir, table=table)
+    def store_new_keys() -> None:
+        path = f"{output_dir}/key_outcomes"
+        if_pending = {name: F.when(~is_stored, F.col(name)) for name in ("seq", *PROFILE_FIELDS)}
+        (
+            with_live_keys(decided)
+            .withColumns(if_pending)
+            .withColumn("outcome", F.when(is_stored, "already_stored").otherwise(outcome))
+            .drop("is_stored")
+            .write.parquet(path, mode="overwrite")
+        )
+        new_rows = spark.read.parquet(path).where(outcome == "stored")
+        append_rows(table, new_rows.select(*PROFILE_COLUMNS))
+
+    steps = {
+        "start": lambda: spark.catalog.refreshTable(table),
+        "ingest": store_new_keys,
+        "refresh": lambda: refresh_stored_profiles(spark, data_dir, table),
+        "journal": lambda: apply_journal(writes, removals, table, output_dir),
+        "prune": lambda: prune_delisted(spark, data_dir, table),
+    }
+    report = []
+    for stage_no, (stage, step) in enumerate(steps.items()):
+        step()
+        report.append((stage_no, stage, *count_live_table()))
+    (
+        with_live_keys(facts.where(outcome.isin(*FAILURES)))
+        .where(~is_stored)
+        .select(F.col("ein").alias(KEY_HEADER))
+        .write.options(**CSV_OPTIONS)
+        .csv(f"{output_dir}/retry_keys", mode="overwrite")
+    )
 
     report_path = f"{output_dir}/cycle_report"
     stages = spark.createDataFrame(report, CYCLE_REPORT_SCHEMA)
@@ -82,6 +121,107 @@ def collection_cycle(
     return spark.read.parquet(report_path)
 
 
+def maintain_table_in_place(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the folder's writes and removals week by week, keeping a single copy of the table.
+
+    A ``table`` that does not exist yet starts as the folder's ``charities``. A week starts on
+    Monday, and its calls are one batch for `apply_journal`. Returns ``weekly_report``: each week's
+    distinct calls, the keys that it added, changed and removed, the rows left, and the rows found
+    in the table's files. Those two differ only if a killed write has left files behind.
+    """
+    table = _live_table(spark, data_dir, table)
+    output_dir = output_dir or new_work_dir(spark, "maintenance")
+    writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
+    removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
+
+    # The calls are filed by week once, so that each batch reads only its own.
+    by_week, is_removal = new_work_dir(spark, "calls"), F.col("is_removal")
+    calls = (
+        writes.withColumn("is_removal", F.lit(False))
+        .unionByName(removals.withColumn("is_removal", F.lit(True)), allowMissingColumns=True)
+        .withColumn("week", F.date_sub(F.to_date("called_at"), F.weekday(F.to_date("called_at"))))
+    )
+    calls.hint("rebalance", "week").write.parquet(by_week, partitionBy="week")
+    calls = spark.read.schema(calls.schema).parquet(by_week)
+    weeks = calls.groupBy("week").agg(F.count_distinct("seq", is_removal))
+
+    report = []
+    for week, n_calls in sorted(weeks.collect()):
+        batch = calls.where(F.col("week") == week)
+        changes = apply_journal(
+            batch.where(~is_removal).select(*writes.columns),
+            batch.where(is_removal).select(*removals.columns),
+            table,
+            f"{output_dir}/weeks/{week}",
+        )
+        n_keys = changes.where(F.col("key").isNotNull()).agg(
+            *[F.count_if(F.col("change") == kind) for kind in ("added", "changed", "removed")]
+        )
+        n_rows = spark.table(table).count(), rows_on_disk(spark, table).count()
+        report.append((week, n_calls, *n_keys.first(), *n_rows))
+
+    report_path = f"{output_dir}/weekly_report"
+    weekly = spark.createDataFrame(report, WEEKLY_REPORT_SCHEMA)
+    weekly.coalesce(1).write.parquet(report_path, mode="overwrite")
+    return spark.read.parquet(report_path)
+
+
+def publish_directory(
+    spark: SparkSession,
+    data_dir: str,
+    registry_folder: str | None = None,
+    table: str | None = None,
+    output_dir: str | None = None,
+    states: Sequence[str] = HOME_STATES,
+) -> DataFrame:
+    """Go from a registry release to the published directory of profiles and their groups.
+
+    A ``table`` that does not exist yet starts as the folder's ``charities``. It is standardized,
+    takes in the release's keys of ``states``, loses the removed keys, and has its standard columns
+    filled. Its rows and the groups among them then replace ``json_export`` in ``output_dir``, and
+    ``export_counts`` tells how many rows each has.
+
+    Returns the profiles as read back from the export, with their groups and ``is_new``.
+    """
+    table = _live_table(spark, data_dir, table)
+    output_dir = output_dir or new_work_dir(spark, "directory")
+
+    standardize_table(spark, table)
+    registry_state_keys(spark, registry_folder or data_dir, "EIN", "STATE", states, output_dir)
+    key_file = f"{output_dir}/combined_EIN_filtered_by_STATE"
+    outcomes = ingest(spark, key_file, f"{data_dir}/page_captures.parquet", table, output_dir)
+    remove_charities(spark, data_dir, table)
+    # This standardizes again in the same rewrite, which gives the new rows their id and cause.
+    fill_budget_geography(spark, data_dir, table)
+
+    tables = {
+        "charities": spark.table(table),
+        "charity_groups": related_charity_groups(spark, data_dir, table),
+    }
+    exported = {
+        entry.table_name: spark.read.schema(entry.schema).json(glob_literal(entry.path))
+        for entry in export_tables(tables, output_dir, spark).collect()
+    }
+    profiles, groups = (exported[name] for name in tables)
+    counts = [(name, rows.count()) for name, rows in exported.items()]
+    counts = spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    counts.coalesce(1).write.json(f"{output_dir}/export_counts", mode="overwrite")
+
+    added = outcomes.where(F.col("outcome") == "stored").select("ein", F.lit(True).alias("is_new"))
+    is_keyless = F.col("ein").isNull()
+    return (
+        profiles.where(~is_keyless)
+        .join(added, "ein", "left")
+        .join(groups, "ein", "left")
+        .unionByName(profiles.where(is_keyless), allowMissingColumns=True)
+        .fillna({"is_new": False})
+        .withColumn("budget", F.col("budget").try_cast("bigint"))
+        .select(*DIRECTORY_COLUMNS, "is_new", "group_ein", "group_size")
+    )
+
+
 def recover_redirected_keys(
     spark: SparkSession,
     data_dir: str,
@@ -138,3 +278,13 @@ def recover_redirected_keys(
     added = spark.read.parquet(outcomes_path).where(F.col("outcome") == "stored").drop("outcome")
     append_rows(table, added.select(*PROFILE_COLUMNS))
     return added
+
+
+def _live_table(spark: SparkSession, data_dir: str, table: str | None) -> str:
+    """``table``, made from the folder's ``charities`` if it is absent, or else a trial copy."""
+    snapshot = f"{data_dir}/charities.parquet"
+    if table is None:
+        return trial_table(spark, snapshot, for_append=True)
+    if not spark.catalog.tableExists(table):
+        create_table_from(spark.read.parquet(snapshot).select(*PROFILE_COLUMNS), table)
+    return table

@@ -1,10 +1,19 @@
+from datetime import date, timedelta
+
 import pytest
 
 from almoner.plans import upkeep
 from almoner.schemas import PROFILE_COLUMNS
-from almoner.sources.tables import trial_table
+from almoner.sources.tables import open_table, trial_table
 from tests.odd_tables import START, page
-from tests.support import PAGE_URL, read_csv_dataset, write_table
+from tests.support import (
+    PAGE_URL,
+    assert_rows,
+    read_csv_dataset,
+    read_json_dataset,
+    read_table,
+    write_table,
+)
 
 
 def write_tables(folder, **tables):
@@ -55,6 +64,7 @@ def test_every_stage_of_the_cycle_reports_from_the_live_table(spark, database, t
         (4, "prune", 3, 1, 1, 2, 1, 1),
     ]
     assert spark.table(table).columns == list(PROFILE_COLUMNS)
+    assert open_table(spark, table).n_partitions > 1
     ratings = dict(spark.table(table).select("ein", "rating").collect())
     assert ratings == {"1": 85, "4": 10, None: None}
     assert read_csv_dataset(f"{folder}/out/retry_keys") == [{"EIN": "5"}]
@@ -98,3 +108,99 @@ def test_redirected_keys_are_stored_from_the_page_that_they_reach(spark, tmp_pat
     assert dict(reported.collect()) == failures
     stored_keys = sorted(row.ein for row in spark.table(table).collect())
     assert stored_keys == ["chained", "direct", "stored"]
+
+
+def maintain_by_hand(data_dir):
+    """Each week's report, from a table held as a dict."""
+    stored = read_table(data_dir, "charities")
+    rows = {row["ein"]: repr([row[name] for name in PROFILE_COLUMNS]) for row in stored}
+    rows.pop(None, None)
+    n_keyless, weeks, known = len(stored) - len(rows), {}, (b"REPLACE", b"IGNORE", b"ABORT")
+    for is_removal, name in enumerate(["charity_writes", "charity_removals"]):
+        for call in read_table(data_dir, name):
+            day = call["called_at"].date()
+            weeks.setdefault(day - timedelta(day.weekday()), {})[call["seq"], is_removal] = call
+
+    for week, calls in sorted(weeks.items()):
+        before = dict(rows)
+        for (_, is_removal), call in sorted(calls.items()):
+            policy = call.get("on_conflict")
+            policy = b"REPLACE" if policy is None else policy.encode().upper()
+            if is_removal:
+                rows.pop(call["ein"], None)
+            elif policy in known and call["ein"] is None:
+                n_keyless += 1
+            elif policy == b"REPLACE" or (policy in known and call["ein"] not in rows):
+                rows[call["ein"]] = repr([call[name] for name in PROFILE_COLUMNS])
+        yield {
+            "week": week,
+            "n_calls": len(calls),
+            "n_added": len(rows.keys() - before.keys()),
+            "n_changed": sum(rows[ein] != before[ein] for ein in rows.keys() & before.keys()),
+            "n_removed": len(before.keys() - rows.keys()),
+            "n_rows": len(rows) + n_keyless,
+            "n_rows_on_disk": len(rows) + n_keyless,
+        }
+
+
+def test_weekly_batches_match_a_dict_and_leave_one_copy(spark, data_dir):
+    assert_rows(upkeep.maintain_table_in_place(spark, data_dir), maintain_by_hand(data_dir))
+
+
+def test_a_week_ends_on_sunday_and_may_undo_its_own_calls(spark, database, tmp_path):
+    def calls(*made):
+        return [{"seq": n, "ein": ein, "called_at": START + timedelta(day)} for n, ein, day in made]
+
+    monday = 7 - START.weekday()
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": "1", "rating": 5.0}, {"ein": "2"}],
+        charity_writes=calls((1, "1", monday - 1), (3, "2", monday), (4, "3", monday)),
+        charity_removals=calls((2, "2", monday), (5, "3", monday + 6), (5, "3", monday + 6)),
+    )
+    table = f"{database}.charities"
+    report = sorted(upkeep.maintain_table_in_place(spark, folder, table).collect())
+    assert [row[1:] for row in report] == [(1, 0, 1, 0, 2, 2), (4, 0, 0, 0, 2, 2)]
+    assert all(date.weekday(row.week) == 0 for row in report)
+
+
+def test_the_directory_is_published_from_the_live_table(spark, database, tmp_path):
+    shared_phone, details = {"phone": "313-555-0100"}, '{"phone":"(313) 555 0100","causes":[]}'
+    folder = write_tables(
+        tmp_path,
+        charities=[
+            {"ein": "1", "categories": "Arts", **shared_phone},
+            {"ein": "2", "website": "b.example", **shared_phone},
+            {"ein": "4", "website": "http://b.example/"},
+            {"ein": None, "name": "Keyless"},
+            {"ein": None, "name": "Keyless"},
+        ],
+        registry_lines=lines("EIN,STATE", "3,MI", "5,NY", "1,GA"),
+        page_captures=captures(*[(ein, 200, page(details=details)) for ein in "135"]),
+        charity_removals=[{"seq": 1, "ein": "2"}],
+        registry_master=[{"row_id": 1, "ein": "3", "city": "FLINT", "income_amt": 7}],
+    )
+    table, arguments = f"{database}.charities", (spark, folder, None, f"{database}.charities")
+
+    def publish():
+        published = upkeep.publish_directory(*arguments, f"{folder}/out")
+        shown = "ein id budget geography is_new group_ein group_size".split()
+        return sorted(published.select(*shown).collect(), key=lambda row: row.ein or "")
+
+    keyless = (None, None, None, None, False, None, None)
+    assert publish() == [
+        keyless,
+        keyless,
+        ("1", "1", None, None, False, "1", 2),
+        ("3", "3", 7, "FLINT", True, "1", 2),
+        ("4", "4", None, None, False, "4", 1),
+    ]
+    exported = read_json_dataset(f"{folder}/out/json_export/charities")
+    assert {len(profile) for profile in exported} == {len(spark.table(table).columns)} == {21}
+    assert read_json_dataset(f"{folder}/out/export_counts") == [
+        {"table_name": "charities", "n_rows": 5},
+        {"table_name": "charity_groups", "n_rows": 3},
+    ]
+    assert not any(row.is_new for row in publish())
+    again = read_json_dataset(f"{folder}/out/json_export/charities")
+    assert sorted(map(str, again)) == sorted(map(str, exported))
