@@ -6,15 +6,14 @@ alone. It is saved in ``output_dir`` as ``cause_model``, ``rating_model`` or ``y
 its held-out ``*_metrics``. A later run with ``train=False`` scores with the saved model.
 """
 
-import math
 import string
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +23,13 @@ from almoner.schemas import BASE_URL, NO_GROUP, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 NUMERIC_FACTS = ("log_size", "log_assets", "ruling_decade", "no_income", "no_size", "no_ruling")
-CATEGORICAL_FACTS = ("sector", "subsection", "in_group")
 
-# A theme's centre has a weight for every hashed word, and has to fit in each task.
-N_WORD_FEATURES = 2**14
-
-MISSIONS_PER_PARTITION = 250_000
+# The values that the registry's coded facts can have. Each gets a feature of its own.
+CODED_FACTS = {
+    "sector": tuple(string.ascii_uppercase),
+    "subsection": tuple(f"{number:02d}" for number in range(100)),
+    "in_group": ("false", "true"),
+}
 
 
 def predict_causes(
@@ -228,11 +228,14 @@ def mission_themes(
     seed: int = 0,
     output_dir: str | None = None,
     table: str | None = None,
+    n_partitions: int = 8,
 ) -> DataFrame:
     """Group the keyed profiles into themes by k-means on the TF-IDF of their missions alone.
 
     Each theme's size and ten most telling words are written to ``themes``. The ``label``, the
-    first of a profile's causes, is returned only for comparison.
+    first of a profile's causes, is returned only for comparison. Every word is a feature of its
+    own, so a theme's centre is as long as the vocabulary. The grouping depends on the rows, the
+    ``seed`` and ``n_partitions`` alone; take a partition for each few hundred thousand missions.
     """
     output_dir = output_dir or new_work_dir(spark, "themes")
     ensure_checkpoint_dir(spark)
@@ -246,20 +249,20 @@ def mission_themes(
     )
     # k-means draws its first centres partition by partition. Laying the rows out by their content
     # alone makes the grouping independent of files, row order and cluster size.
-    n_partitions = max(8, math.ceil(missions.count() / MISSIONS_PER_PARTITION))
     missions = missions.repartition(n_partitions, "ein").sortWithinPartitions("ein").checkpoint()
 
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=N_WORD_FEATURES),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        # The block solver fails if there are fewer distinct missions than themes.
-        KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme", solver="row"),
-    ]
-    if missions.isEmpty():
-        themed = missions.withColumn("theme", F.lit(0))
-    else:
+    words = missions.select(F.explode("words").alias("word")).distinct()
+    if vocabulary := sorted(word for (word,) in words.collect()):
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            # The block solver fails if there are fewer distinct missions than themes.
+            KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme", solver="row"),
+        ]
         themed = Pipeline(stages=stages).fit(missions).transform(missions)
+    else:
+        themed = missions.withColumn("theme", F.lit(0))
     themed = themed.select("ein", "label", "theme", "words").checkpoint()
 
     # A word is telling if many of the theme's missions have it and few others do.
@@ -304,14 +307,21 @@ def registry_facts(master: DataFrame) -> DataFrame:
                 "no_income": log_income.isNull(),
                 "no_size": log_income.isNull() & log_assets.isNull(),
                 "no_ruling": ruling_year.isNull(),
-                "sector": F.substring("ntee_cd", 1, 1),
+                "sector": F.upper(F.substring("ntee_cd", 1, 1)),
                 "in_group": F.col("group_no") != NO_GROUP,
             }
         )
     )
-    hasher = FeatureHasher(inputCols=CATEGORICAL_FACTS, outputCol="kinds", numFeatures=256)
-    assembler = VectorAssembler(inputCols=[*NUMERIC_FACTS, "kinds"], outputCol="features")
-    return assembler.transform(hasher.transform(facts)).select("ein", "features")
+
+    def one_hot(fact: str, values: tuple[str, ...]) -> Column:
+        # A value that is none of the known ones has place 0, and a missing one has no place.
+        place = F.array_position(F.split(F.lit(" ".join(values)), " "), F.col(fact).cast("string"))
+        places = F.sequence(F.lit(0), F.lit(len(values)))
+        return F.transform(places, lambda each: each.eqNullSafe(place).cast("double"))
+
+    numbers = F.array(*[F.col(fact).cast("double") for fact in NUMERIC_FACTS])
+    features = F.concat(numbers, *[one_hot(*each) for each in CODED_FACTS.items()])
+    return facts.select("ein", array_to_vector(features).alias("features"))
 
 
 def _split() -> Column:

@@ -176,3 +176,15 @@ def test_a_single_row_is_enough(spark, tmp_path, job, ein, status):
     (row,) = rows_of(job(spark, str(tmp_path)))
     assert 0 <= row.get("probability", 0) <= 1
     assert (row.get("predicted", "") is None) == (ein == "5" and "predicted" in row)
+
+
+def test_no_two_codes_of_the_registry_share_a_feature(spark, tmp_path):
+    codes = [(chr(ord("A") + n % 26), f"{n:02d}") for n in range(100)]
+    rows = [
+        {"row_id": n, "ein": str(n), "ntee_cd": sector, "subsection": subsection}
+        for n, (sector, subsection) in enumerate(codes)
+    ]
+    write_table(tmp_path, "registry_master", rows)
+    facts = models.registry_facts(spark.read.parquet(f"{tmp_path}/registry_master.parquet"))
+    used = sum(row.features.toArray() for row in facts.collect())[len(models.NUMERIC_FACTS) :]
+    assert (used > 0).sum() == 26 + 100
