@@ -1,4 +1,4 @@
-"""Bound the memory of tasks whose working arrays are many times as large as the text they read."""
+"""Helpers for tasks: cut text into slices of bounded memory, split it and compress numbers."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -16,3 +17,54 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+
+
+def gathered_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Like `text_slices`, but small batches are also joined until they have about that size."""
+    parts, n_bytes = [], 0
+    for part in text_slices(batches, max_bytes // 8):
+        parts.append(part)
+        n_bytes += part.nbytes
+        if n_bytes >= max_bytes:
+            yield pa.concat_batches(parts)
+            parts, n_bytes = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def split_terms(texts: pa.Array, term_ascii: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and for every occurrence the number of its term and of its text.
+
+    A term is a run of ``term_ascii`` and of characters beyond ASCII, with A to Z in lower case.
+    """
+    table = bytes(n if n > 127 or chr(n) in term_ascii else ord(" ") for n in range(256)).lower()
+    validity, offsets, data = texts.buffers()
+    spaced = pa.py_buffer(data.to_pybytes().translate(table) if data else b"")
+    buffers = [validity, offsets, spaced]
+    texts = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    is_term = pc.greater(pc.binary_length(words), 0)
+    encoded = words.filter(is_term).dictionary_encode()
+    rows = pc.list_parent_indices(split).filter(is_term)
+    return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), rows.to_numpy()
+
+
+def spans_to_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress integers byte plane by byte plane, since each plane has its own statistics."""
+    planes = numbers.astype(f"<i{numbers.itemsize}").view(np.uint8).reshape(len(numbers), -1).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(plane.copy()) + stream.flush(end_block) for plane in planes]
+    return b"".join([bytes([len(planes)]), *blocks, stream.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).view(f"<i{len(planes)}").ravel()

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import fits_broadcast, split_by_key_filter, spread_over_cores
-from almoner.llm.batches import text_slices
+from almoner.llm.batches import pack, text_slices, unpack
 from almoner.workspace import checkpoint_and_free_shuffles, ensure_checkpoint_dir
 
 TOKENS_PER_SHARD = 2**20
@@ -590,17 +590,3 @@ def pack_words(words: pa.Array, ngrams: np.ndarray) -> tuple[bytes, np.ndarray]:
 
 def unpack_words(packed: bytes) -> pa.Array:
     return pc.split_pattern(pa.array([zstandard.decompress(packed)], pa.string()), " ").flatten()
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, since each plane has its own statistics."""
-    planes = numbers.astype(f"<i{numbers.itemsize}").view(np.uint8).reshape(len(numbers), -1).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.copy()) + stream.flush(end_block) for plane in planes]
-    return b"".join([bytes([len(planes)]), *blocks, stream.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"<i{len(planes)}").ravel()

@@ -75,3 +75,65 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 20
 """
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT NULL, item_id, text FROM benchmark),
+counts AS (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL),
+postings AS (
+    SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY doc_id) AS n, count(DISTINCT doc_id) OVER () AS n_documents,
+        sum(tf) OVER () AS n_terms
+    FROM counts WHERE doc_id IS NOT NULL),
+scores AS (
+    SELECT q.item_id, p.doc_id, sum(q.tf
+        * floor(1000 * ln((2 * n_documents + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 12 * (75 + 25 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM counts q JOIN postings p USING (term)
+    WHERE q.doc_id IS NULL GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents),
+occurrences AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (
+    SELECT lang, term,
+        1 + 1000000000 * (count(*) + 1)::HUGEINT // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM occurrences GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (SELECT lang, source, term, count(*) AS n FROM occurrences GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, n, q, 1 + 1000000000 * (coalesce(n, 0) + 1)::HUGEINT
+        // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN sums s ON (s.lang, s.source, s.item) = (a.lang, a.source, b.source)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
