@@ -56,3 +56,14 @@ def checkpoint_and_free_shuffles(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def release_checkpoint(rows: DataFrame) -> None:
+    """Remove the files of a checkpoint that this run has made and will not read again.
+
+    Spark would do so too, but only once the driver happens to collect its garbage.
+    """
+    spark = rows.sparkSession
+    folder = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
