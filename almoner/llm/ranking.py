@@ -59,7 +59,7 @@ def search_shards(
     """Broadcast each block of queries in turn, and ``search`` every row of ``shards`` with it.
 
     ``schema`` is that of the results: a query's id, a match's id and its ``score``. Returns each
-    query's ``k`` best with their ``rank``, ties going to the lower id. The shards are never shuffled,
+    query's ``k`` best with their ``rank``, ties going to the lower id. No shard is shuffled,
     and each block's results are written to the shared folder before the next block is sent.
     """
     spark, (query_id, match_id, score) = shards.sparkSession, schema.names

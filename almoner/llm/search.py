@@ -1,35 +1,49 @@
 """Exact top-k search by inner product, with Fagin's threshold algorithm.
 
-The vectors are dealt into shards and the queries into blocks, and one task takes one of each. It
-sorts its shard once by every dimension and reads those lists from the end that a query's sign
-favours. No unread vector can score more than the query's product with the values just read, so a
-query stops once its k-th result beats that bound (Fagin, Lotem and Naor, "Optimal Aggregation
-Algorithms for Middleware", 2001). The shards' results are then merged.
+The vectors are dealt into shards, and each shard is sorted once by every dimension. Blocks of
+queries are then broadcast past the shards. A query reads the lists of its own nonzero dimensions,
+from the end that their sign favours, and scores each vector that it meets. No unread vector can
+score more than the query's product with the values just read, so the query stops once its k-th
+result beats that bound (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware",
+2001). The shards' results are then merged.
 
 The bound prunes well when a few dimensions carry the score. On dense vectors whose dimensions are
-all alike, most of a shard is read, and the cost nears that of a blocked matrix product.
+all alike, it is still far off when the lists have shown a quarter of a shard. Such a query takes
+all that is left in its last round, as one matrix product.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructType
 
-from almoner.workspace import ensure_checkpoint_dir
+from almoner.llm.batches import pack, unpack
+from almoner.llm.ranking import bounded_blocks, search_shards
+from almoner.workspace import checkpoint_and_free_shuffles, ensure_checkpoint_dir
 
 # A shard of vectors or a block of queries has about this many rows, or this many components if
 # that is fewer.
 BLOCK_ROWS = 2**15
 BLOCK_VALUES = 2**21
 
-# So many queries walk down the lists together and share the vectors that any of them meets.
+# So many queries take their steps in the same array operations. Each has its own lists and reads.
 QUERIES_PER_WALK = 64
 
-# Below this squared length, every score fits a bigint and lies above the stand-in for "none".
-MAX_SQUARED_LENGTH = 2.0**62
-NO_SCORE = -(2**63) + 1
+# Scoring vectors one by one costs more than a matrix product once they are this share of a shard.
+MAX_WALKED_SHARE = 0.25
+
+# Doubles multiply fastest, and are exact for two vectors whose lengths have a product below this.
+EXACT_IN_DOUBLES = 2.0**52
+
+# A score beyond a bigint is held as the limit on its side, just above the stand-in for "none".
+SCORE_LIMIT = 2**63 - 1
+NO_SCORE = -(2**63)
+
+SHARD_SCHEMA = "ids binary, vectors binary, lists binary"
+MATCH_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 
 def nearest_embeddings(
@@ -40,151 +54,170 @@ def nearest_embeddings(
     Components are multiplied by ``scale`` and rounded down, so that scores are exact integers.
     """
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), scale).alias("vector"))
+    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
+    vectors = embeddings.select("vec_id", scaled.alias("vector"))
     queries = vectors.where(F.col("vec_id") % query_stride == 0)
     return top_k_by_threshold(vectors, queries.withColumnRenamed("vec_id", "query_id"), k)
 
 
-def quantize(embedding: Column, scale: int) -> Column:
-    """Whole-number components. Those that are null, not finite or beyond a bigint become null."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(embedding, whole)
-
-
 def top_k_by_threshold(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest products.
 
-    Both tables have an id and a ``vector`` of integers. A query never finds the vector with its own
-    id, ties go to the lower ``vec_id``, and with fewer than ``k`` candidates all are returned.
+    Both tables have an id and a ``vector`` of numbers, whose fractions are rounded down. A query
+    never finds the vector with its own id, ties go to the lower ``vec_id``, and with fewer than
+    ``k`` candidates all are returned. Scores are exact for components of any size. Reading the
+    result fails only if a score in it does not fit a bigint.
 
-    A row takes no part if its id or vector is null, holds a null, or is so long that a score could
-    overflow. Shorter vectors are padded with zeros. Of rows that repeat an id, the one whose vector
-    sorts first counts. Further columns are ignored, and an empty table gives no rows.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
+    vectors are padded with zeros. Of rows that repeat an id, the one whose vector sorts first
+    counts. Further columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
+    candidates, asked = usable_rows(vectors, "vec_id"), usable_rows(queries, "query_id")
 
-    vector, is_query = F.col("vector").cast("array<bigint>"), F.col("is_query")
-    candidates = vectors.select(F.lit(False), F.col("vec_id").cast("bigint"), vector)
-    asked = queries.select(F.lit(True), F.col("query_id").cast("bigint"), vector)
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = (
-        candidates.union(asked)
-        .toDF("is_query", "id", "vector")
-        .where(F.col("id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-        .groupBy("is_query", "id")
-        .agg(F.min("vector").alias("vector"))
-        .checkpoint()
-    )
-    n_vectors, n_queries, n_dimensions = rows.agg(
-        F.count_if(~is_query), F.count_if(is_query), F.greatest(F.max(F.size("vector")), F.lit(1))
-    ).first()
+    # A query's further dimensions would only meet zeros.
+    n_vectors, longest = candidates.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    n_dimensions = longest or 1
+    asked = asked.withColumn("vector", F.slice("vector", 1, n_dimensions))
     block_rows = min(math.ceil(BLOCK_VALUES / n_dimensions), BLOCK_ROWS)
     n_shards = max(math.ceil(n_vectors / block_rows), spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_queries / block_rows), 1)
+    number_type = np.float64 if has_fractions(vectors) else np.int64
 
-    def as_matrix(table: pa.Table, id_column: str) -> tuple[np.ndarray, np.ndarray]:
-        table = table.sort_by(id_column)
+    def as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        table = table.sort_by("id")
         lists = table["vector"].combine_chunks()
-        matrix = np.zeros((len(lists), n_dimensions), np.int64)
+        values = lists.flatten().to_numpy()
+        matrix = np.zeros((len(lists), n_dimensions), values.dtype)
         is_given = np.arange(n_dimensions) < lists.value_lengths().to_numpy()[:, None]
-        matrix[is_given] = lists.flatten().to_numpy()
-        return table[id_column].to_numpy(), matrix
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if shard.num_rows and block.num_rows:
-            lists = SortedLists(*as_matrix(shard, "vec_id"))
-            query_ids, weights = as_matrix(block, "query_id")
-            for start in range(0, len(query_ids), QUERIES_PER_WALK):
-                walk = slice(start, start + QUERIES_PER_WALK)
-                found.append(lists.top_k(query_ids[walk], weights[walk], k))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    shards = rows.where(~is_query).select(
-        F.pmod(F.hash("id"), n_shards).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-        F.col("id").alias("vec_id"),
-        vector.alias("vector"),
-    )
-    blocks = rows.where(is_query).select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
-        F.pmod(F.hash("id"), n_blocks).alias("block"),
-        F.col("id").alias("query_id"),
-        vector.alias("vector"),
+        matrix[is_given] = np.floor(values) if values.dtype == np.float64 else values
+        return table["id"].to_numpy(), matrix
+
+    def sort_shard(table: pa.Table) -> pa.Table:
+        shard = SortedLists(*as_matrix(table))
+        arrays = shard.ids, shard.vectors.view(np.int64), shard.lists.astype(np.int32)
+        return pa.table([[pack(each.ravel())] for each in arrays], ["ids", "vectors", "lists"])
+
+    def search(shard: pa.RecordBatch, block: pa.Table) -> pa.RecordBatch:
+        ids, values, order = (unpack(column[0].as_py()) for column in shard.columns)
+        matrix = values.view(number_type).reshape(len(ids), n_dimensions)
+        lists = SortedLists(ids, matrix, order.reshape(n_dimensions, len(ids)))
+        query_ids, weights = as_matrix(block)
+        walks = (slice(at, at + QUERIES_PER_WALK) for at in range(0, len(block), QUERIES_PER_WALK))
+        found = np.hstack([lists.top_k(query_ids[walk], weights[walk], k) for walk in walks])
+        return pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+
+    shards = checkpoint_and_free_shuffles(
+        candidates.withColumn("shard", F.pmod(F.hash("id"), n_shards))
+        .repartition(n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(sort_shard, SHARD_SCHEMA)
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    blocks = bounded_blocks(asked, "id", F.lit(1), block_rows)
+    found = search_shards(shards, blocks, search, StructType.fromDDL(MATCH_SCHEMA), k)
+    too_large = F.format_string("A score of query %d does not fit a bigint.", "query_id")
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(F.raise_error(too_large))
+    return found.withColumn("score", score)
+
+
+def has_fractions(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["vector"].dataType.elementType, FractionalType)
+
+
+def usable_rows(rows: DataFrame, id_column: str) -> DataFrame:
+    """One ``vector`` of doubles or bigints for each ``id`` that takes part."""
+
+    def is_finite(component: Column) -> Column:
+        # Spark orders NaN above infinity.
+        return F.coalesce(F.abs(component.cast("double")) < math.inf, F.lit(False))
+
+    vector = F.col("vector").cast("array<double>" if has_fractions(rows) else "array<bigint>")
     return (
-        shards.groupBy("shard", "block")
-        .cogroup(blocks.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        rows.where(F.col(id_column).isNotNull() & F.forall("vector", is_finite))
+        .groupBy(F.col(id_column).cast("bigint").alias("id"))
+        .agg(F.min(vector).alias("vector"))
     )
 
 
 class SortedLists:
     """A shard of vectors, in the order of their ids, with a descending list for each dimension."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.lists = np.argsort(-vectors, axis=0)
-        self.values = np.take_along_axis(vectors, self.lists, axis=0)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray | None = None):
+        self.ids, self.vectors, self.doubles = ids, vectors, vectors.astype(float, copy=False)
+        self.lists = np.argsort(vectors.T)[:, ::-1] if lists is None else lists
+        self.lengths = np.linalg.norm(self.doubles, axis=1)
         self.n_scored = 0
 
     def top_k(self, query_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         """The best matches as three rows: query ids, vector ids and scores."""
-        n_rows = len(self.ids)
-        # Doubles multiply fastest and are exact up to 2**53. Python's integers take the rest.
-        reach = np.abs(weights) @ np.abs(self.values[[0, -1]]).max(axis=0).astype(float)
-        exact_type = float if reach.max() < 2**52 else object
-        weights = weights.astype(exact_type)
-
-        best_scores = np.full((len(weights), k), NO_SCORE)
-        best_rows = np.full((len(weights), k), n_rows)
-        is_read = np.zeros(n_rows, bool)
+        n_rows, doubles = len(self.ids), weights.astype(float)
+        lengths, n_lists = np.linalg.norm(doubles, axis=1), np.count_nonzero(weights, axis=1) + 1
+        best_scores, best_rows = np.full((2, len(weights), k), NO_SCORE)
+        is_read = np.zeros((len(weights), n_rows), bool)
+
+        def keep_best(queries: np.ndarray, rows: np.ndarray, products: np.ndarray) -> None:
+            """Take in pairs with their products in doubles, which are redone where inexact."""
+            is_long = ~(lengths[queries] * self.lengths[rows] < EXACT_IN_DOUBLES)
+            scores = np.where(is_long, 0, products).astype(np.int64)
+            for place in np.flatnonzero(is_long):
+                scores[place] = exact_score(weights[queries[place]], self.vectors[rows[place]])
+            scores[query_ids[queries] == self.ids[rows]] = NO_SCORE
+
+            queries = np.append(np.repeat(np.arange(len(weights)), k), queries)
+            scores, rows = np.append(best_scores, scores), np.append(best_rows, rows)
+            is_rival = scores >= best_scores[queries, -1]
+            queries, scores, rows = queries[is_rival], scores[is_rival], rows[is_rival]
+            order = np.lexsort((rows, ~scores, queries))
+            firsts = np.flatnonzero(np.diff(queries[order], prepend=-1))
+            chosen = order[firsts[:, None] + np.arange(k)]
+            best_scores[:], best_rows[:] = scores[chosen], rows[chosen]
+
         active, depth = np.arange(len(weights)), 0
-        while active.size and not is_read.all():
+        while active.size:
+            start, depth = depth, max(2 * depth, k)
+            takes_rest = n_lists[active] * depth > MAX_WALKED_SHARE * n_rows
+            last, active = active[takes_rest], active[~takes_rest]
+            if last.size:
+                products, is_unread = doubles[last] @ self.doubles.T, ~is_read[last]
+                slack = lengths[last, None] * self.lengths.max() / 2**40
+                kth = np.where(best_scores[last, -1:] == NO_SCORE, -np.inf, best_scores[last, -1:])
+                queries, rows = np.nonzero(is_unread & ~(products + slack < kth))
+                keep_best(last[queries], rows, products[queries, rows])
+                self.n_scored += np.count_nonzero(is_unread)
+            if not active.size:
+                break
+
             # Sorted access. The order of ids is one more list, which settles ties with the bound.
-            start, depth = depth, min(max(2 * depth, k), n_rows)
-            is_positive, is_negative = weights[active] > 0, weights[active] < 0
-            was_read = is_read.copy()
-            is_read[self.lists[start:depth, is_positive.any(axis=0)]] = True
-            is_read[self.lists[::-1][start:depth, is_negative.any(axis=0)]] = True
-            is_read[start:depth] = True
-
-            # Random access: the full scores of the vectors met for the first time.
-            met = np.flatnonzero(is_read & ~was_read)
-            scores = (weights[active] @ self.vectors[met].astype(exact_type).T).astype(np.int64)
-            scores[query_ids[active, None] == self.ids[met]] = NO_SCORE
-            self.n_scored += scores.size
-            best_scores[active], best_rows[active] = highest(
-                np.hstack([best_scores[active], scores]),
-                np.hstack([best_rows[active], np.broadcast_to(met, scores.shape)]),
-                k,
-            )
-
-            frontier = np.where(is_positive, self.values[depth - 1], self.values[-depth])
-            bound = (weights[active] * frontier.astype(exact_type)).sum(axis=1)
+            steps, (queries, dimensions) = np.arange(start, depth), np.nonzero(doubles[active])
+            is_positive = doubles[active[queries], dimensions, None] > 0
+            listed = self.lists[dimensions[:, None], np.where(is_positive, steps, ~steps)]
+            by_id = active[:, None] * n_rows + steps
+            pairs = np.sort(np.append(active[queries, None] * n_rows + listed, by_id))
+            pairs = pairs[(np.diff(pairs, prepend=-1) > 0) & ~is_read.flat[pairs]]
+            is_read.flat[pairs] = True
+
+            # Random access: the full scores of the vectors that a query meets for the first time.
+            met_by, rows = np.divmod(pairs, n_rows)
+            of_each = np.split(rows, np.searchsorted(met_by, active[1:]))
+            products = [self.doubles[met] @ doubles[query] for query, met in zip(active, of_each)]
+            keep_best(met_by, rows, np.concatenate(products))
+            self.n_scored += len(pairs)
+
+            terms = doubles[active[queries], dimensions] * self.doubles[listed[:, -1], dimensions]
+            bound, reach = (np.bincount(queries, each, len(active)) for each in (terms, abs(terms)))
+            bound = bound + np.where(reach < EXACT_IN_DOUBLES, 0, reach / 2**40)
             last_score, last_row = best_scores[active, -1], best_rows[active, -1]
-            wins_ties = last_row < is_read.argmin()
-            active = active[~((last_score > bound) | ((last_score == bound) & wins_ties))]
+            is_done = (last_score > bound) | ((last_score == bound) & (last_row < depth))
+            active = active[~is_done | (last_score == NO_SCORE)]
 
         queries, places = np.nonzero(best_scores != NO_SCORE)
         found_ids = self.ids[best_rows[queries, places]]
         return np.array([query_ids[queries], found_ids, best_scores[queries, places]])
 
 
-def highest(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores of each query with their rows, best first, ties to the lower row."""
-    queries, places = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
-    scores, rows = scores[queries, places], rows[queries, places]
-    firsts = np.flatnonzero(np.diff(queries, prepend=-1))
-    chosen = np.lexsort((rows, -scores, queries))[firsts[:, None] + np.arange(k)]
-    return scores[chosen], rows[chosen]
+def exact_score(weights: np.ndarray, vector: np.ndarray) -> int:
+    """The product in Python's integers, held at the limits of a bigint."""
+    score = sum(int(weight) * int(value) for weight, value in zip(weights, vector))
+    return max(min(score, SCORE_LIMIT), -SCORE_LIMIT)

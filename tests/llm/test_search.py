@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,17 +26,19 @@ def test_the_job_matches_sql(spark, sample_dir):
     assert_matches_sql(result, sql.NEAREST_EMBEDDINGS, sample_dir)
 
 
+@pytest.mark.parametrize("walked_share", [0.25, 1])
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.tuples(st.integers(-2, 2), st.sampled_from([-3, 0, 1, 2**30 + 1])), min_size=1),
     st.integers(1, 4),
 )
-def test_stopping_early_loses_no_result_and_no_tie(rows, k):
-    lists = SortedLists(np.arange(len(rows)), np.array(rows))
-    for query_id, weights in enumerate(rows):
-        found = lists.top_k(np.array([query_id]), np.array([weights]), k)
-        expected = top_k_by_hand(dict(enumerate(rows)), [query_id], k)
-        assert found.T.tolist() == [[query, vec_id, score] for query, _, vec_id, score in expected]
+def test_stopping_early_loses_no_result_and_no_tie(walked_share, rows, k):
+    rows = np.array(rows * 4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(search, "MAX_WALKED_SHARE", walked_share)
+        found = SortedLists(np.arange(len(rows)), rows).top_k(np.arange(len(rows)), rows, k)
+    expected = top_k_by_hand(dict(enumerate(rows.tolist())), range(len(rows)), k)
+    assert found.T.tolist() == [[query, vec_id, score] for query, _, vec_id, score in expected]
 
 
 def test_the_bound_spares_most_vectors_of_few_dimensions():
@@ -45,12 +48,39 @@ def test_the_bound_spares_most_vectors_of_few_dimensions():
     assert lists.n_scored < 0.25 * 10 * len(vectors)
 
 
+def test_sparse_queries_prune_as_well_together_as_alone():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(0, 100, (20_000, 64)).astype(np.int64)
+    queries = np.zeros((64, 64), np.int64)
+    for query in queries:
+        query[rng.choice(64, 2, replace=False)] = rng.integers(50, 100, 2) * rng.choice([-1, 1], 2)
+    together, alone = (SortedLists(np.arange(len(vectors)), vectors) for _ in range(2))
+
+    found = together.top_k(-np.arange(1, 65), queries, 20)
+    for query in queries:
+        alone.top_k(np.array([-1]), query[None], 20)
+    assert together.n_scored == alone.n_scored < 0.1 * len(queries) * len(vectors)
+    assert (found[2].reshape(64, 20) == -np.sort(-queries @ vectors.T)[:, :20]).all()
+
+
+def test_long_vectors_are_scored_exactly_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [64.0, 0.0]), (1, [128.0]), (2, [2.56e9, 2e40]), (3, [2.0**56 + 16]), (4, [-1e30])]
+    vectors = spark.createDataFrame(rows, "vec_id int, vector array<double>")
+    queries = vectors.where("vec_id = 0").withColumnRenamed("vec_id", "query_id")
+    found = search.top_k_by_threshold(vectors, queries, 3).drop("query_id")
+    assert sorted(found.collect()) == [(1, 3, 2**62 + 1024), (2, 2, 163_840_000_000), (3, 1, 8192)]
+    with pytest.raises(Exception, match="query 0 does not fit"):
+        search.top_k_by_threshold(vectors, queries, 4).collect()
+
+
 def test_odd_vectors_across_many_blocks(spark, as_if_large, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_ROWS", 16)
     vectors = dict(enumerate(np.random.default_rng(1).integers(-3, 4, (150, 4)).tolist(), -10))
     vectors |= dict.fromkeys(range(200, 260), [3, 3, 3, 3]) | {300: [], 302: [0] * 4, 304: [-2]}
     rows = [(vec_id, [(x + 0.5) / 64 for x in vector]) for vec_id, vector in vectors.items()]
-    unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [float("-inf")], [3e38], [1e9]]
+    vectors[306] = [64 * 10**9]
+    rows.append((306, [1e9]))
+    unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [float("-inf")]]
     rows += [*zip(range(400, 500, 2), unusable), (None, [1.0]), rows[0]]
     embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     embeddings = with_columns_named(embeddings, "vector", "shard")
