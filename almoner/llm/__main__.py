@@ -8,10 +8,11 @@ from almoner.llm.line_dedup import deduplicated_lines
 from almoner.llm.near_duplicates import near_duplicate_components
 from almoner.llm.quality import perplexity_quality
 from almoner.llm.resharding import shard_assignments
-from almoner.llm.screening import benchmark_contamination, url_verdicts
+from almoner.llm.screening import benchmark_contamination
 from almoner.llm.search import nearest_embeddings
 from almoner.llm.secret_scan import secret_spans
 from almoner.llm.tokenization import token_digests
+from almoner.llm.url_filters import url_verdicts
 from almoner.llm.word_tokenization import streamed_token_digests
 
 JOBS = (

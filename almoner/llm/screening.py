@@ -1,28 +1,29 @@
-"""Scan texts for many patterns at once, with Aho-Corasick automata.
+"""Find the test questions and answers that have leaked into a corpus, by Aho-Corasick.
 
-`find_benchmark_passages` finds the test questions and answers that have leaked into a corpus, and
-`judge_urls` blocks pages by the words in their addresses. Both build their automaton on the driver
-from input of a bounded size and read each row once, where it lies, without a shuffle.
+The automaton reads one symbol for each word. It holds anchors and not whole windows: stretches of
+half a window, spaced so that every window of an item has one inside. Where an anchor matches, the
+few windows around it are looked up in a sorted array. That is exact, and takes a fifth of the
+memory. The automaton is built on the driver from a bounded number of windows, and each text is read
+once, where it lies, without a shuffle.
 """
 
 import re
-import string
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import repeat
-from typing import NamedTuple
-from urllib.parse import unquote
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from almoner.functions.skew import spread_over_cores
+from almoner.functions.skew import fits_broadcast, split_by_key_filter, spread_over_cores
 from almoner.workspace import ensure_checkpoint_dir
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. The table does the
@@ -37,54 +38,6 @@ SCAN_SCHEMA = (
     "n_words bigint, "
     "passages array<struct<first_word: int, end_word: int, start: int, end: int, item_id: string>>"
 )
-TERMS_SCHEMA = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
-
-
-class UrlRule(NamedTuple):
-    """A verdict on the paths of a host and its subdomains that begin with ``path``."""
-
-    verdict: str
-    host: str
-    path: str
-
-
-SITE_RULES = (
-    UrlRule("allow", "com", "/"),
-    UrlRule("block", "example.com", "/en/"),
-    UrlRule("allow", "www.example.com", "/en/"),
-    UrlRule("block", "net", "/es/"),
-    UrlRule("block", "net", "/fr/"),
-)
-
-# Words that mark an address as pornography, gambling, drug spam or piracy on their own.
-STRICT_TERMS = ("casino", "cialis", "hentai", "keygen", "porn", "porno", "viagra", "warez", "xxx")
-
-# Words that also have harmless uses, with how strongly each points to such a site or to tracking.
-SOFT_TERMS = {
-    "ads": 0.6,
-    "adult": 0.7,
-    "bet": 0.6,
-    "bets": 0.7,
-    "betting": 0.7,
-    "bonus": 0.4,
-    "cheap": 0.5,
-    "click": 0.4,
-    "dating": 0.5,
-    "escort": 0.7,
-    "free": 0.3,
-    "jackpot": 0.7,
-    "loans": 0.5,
-    "nude": 0.7,
-    "payday": 0.6,
-    "pills": 0.7,
-    "poker": 0.6,
-    "replica": 0.5,
-    "sex": 0.7,
-    "slots": 0.6,
-    "spam": 0.7,
-    "track": 0.4,
-    "win": 0.3,
-}
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +65,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     item_columns: Sequence[str] = ("text",),
     window_words: int = 10,
-    max_windows: int = 400_000,
+    max_windows: int = 2_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``passages`` and ``n_hit`` to documents, or replace columns of those names.
 
@@ -122,28 +75,33 @@ def find_benchmark_passages(
     range of words, and ``start`` and the exclusive ``end`` in code points of the original text.
     ``n_hit`` counts the words that lie in any passage.
 
-    One automaton holds up to ``max_windows``, at about 500 bytes each. A larger benchmark is worked
-    off in several scans with the same result.
+    One automaton holds up to ``max_windows``, at about 100 bytes each. A larger benchmark takes
+    further scans, which keep only their hits and give the same result.
 
-    Each row is scanned on its own, whatever its id. A null text, in either table, has no words.
-    Repeated items count once, items with a null id are matched like any other, and an empty
-    benchmark hits nothing.
+    Each row is scanned on its own, whatever its id and length, and an empty table gives no rows. A
+    null text, in either table, has no words. Repeated items count once, items with a null id are
+    matched like any other, and an empty benchmark hits nothing.
     """
-    spark = documents.sparkSession
+    context = documents.sparkSession.sparkContext
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*item_columns)).alias("text")
     )
-
     automata = build_automata(items.toLocalIterator(), window_words, max_windows)
-    scan = scan_text(F.col("text"), spark.sparkContext.broadcast(next(automata)))
-    scanned = documents.withColumn("passages", scan).withColumns(
+    first, hits, known = context.broadcast(next(automata)), [], None
+    for automaton in automata:
+        ensure_checkpoint_dir(documents.sparkSession)
+        shared = context.broadcast(automaton)
+        passage = F.explode(scan_text(F.col("text"), shared)["passages"])
+        found = documents.select(F.sha2("text", 256).alias("digest"), passage.alias("passage"))
+        hits.append(found.distinct().checkpoint())
+        shared.unpersist()
+    if hits:
+        documents = with_hits(documents, reduce(DataFrame.unionByName, hits))
+        known = F.col("passages")
+
+    scanned = documents.withColumn("passages", scan_text(F.col("text"), first, known)).withColumns(
         {"n_words": F.col("passages.n_words"), "passages": F.col("passages.passages")}
     )
-    for automaton in automata:
-        # Each scan is finished before the next begins, so that no task holds two automata.
-        ensure_checkpoint_dir(spark)
-        scan = scan_text(F.col("text"), spark.sparkContext.broadcast(automaton), F.col("passages"))
-        scanned = scanned.checkpoint().withColumn("passages", scan["passages"])
 
     def cover(so_far: Column, passage: Column) -> Column:
         reach = F.greatest(so_far["reach"], passage["end_word"])
@@ -154,42 +112,106 @@ def find_benchmark_passages(
     return scanned.withColumn("n_hit", F.aggregate("passages", nothing, cover)["n_hit"])
 
 
+def with_hits(documents: DataFrame, hits: DataFrame) -> DataFrame:
+    """Set ``passages`` to the ``hits`` of each text's digest. Texts without any stay put."""
+    known = hits.groupBy("digest").agg(F.collect_list("passage").alias("known")).checkpoint()
+    wrapped = documents.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    suspects, clear = split_by_key_filter(wrapped, known, "digest")
+    passages = F.coalesce("known", F.array())
+    return (
+        suspects.join(F.broadcast(known) if fits_broadcast(known) else known, "digest", "left")
+        .unionByName(clear, allowMissingColumns=True)
+        .select(F.col("row").withField("passages", passages).alias("row"))
+        .select("row.*")
+    )
+
+
 def normalized_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMALIZATION).split()
 
 
 def build_automata(
     items: Iterable[tuple[str | None, str | None]], window_words: int, max_windows: int
-) -> Iterator[tuple[dict[bytes, str], ahocorasick.Automaton]]:
-    """At least one automaton over the items' windows, each with the symbols of its words.
+) -> Iterator[tuple]:
+    """At least one result of `compile_windows`, which between them have all the items' windows.
 
     Spelling a word as one code point makes the automaton several times smaller, lets it match only
     whole words, and makes the position of a match a word number.
     """
-
-    def compile_windows() -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in windows.items():
-            automaton.add_word(window, (len(window), tuple(item_ids)))
-        automaton.make_automaton()
-        return automaton
-
-    symbols, windows, n_windows = {}, defaultdict(set), 0
     first_symbol = ord(OTHER_WORD) + 1
     max_symbols = sys.maxunicode - first_symbol - window_words
+    symbols, stretches, n_windows = {}, [], 0
     for item_id, text in items:
-        words = normalized_words(text)
-        for first in range(max(len(words) - window_words + 1, min(len(words), 1))):
-            if n_windows == max_windows or len(symbols) > max_symbols:
-                yield symbols, compile_windows()
-                symbols, windows, n_windows = {}, defaultdict(set), 0
-            window = "".join(
+        words, first = normalized_words(text), 0
+        while n_left := max(len(words) - window_words + 1, min(len(words), 1)) - first:
+            n_taken = min(n_left, max_windows - n_windows, max_symbols - len(symbols))
+            if n_taken <= 0:
+                yield compile_windows(symbols, stretches, window_words)
+                symbols, stretches, n_windows = {}, [], 0
+                continue
+            spelled = "".join(
                 symbols.setdefault(word, chr(first_symbol + len(symbols)))
-                for word in words[first : first + window_words]
+                for word in words[first : first + n_taken + window_words - 1]
             )
-            windows[window].add(item_id)
-            n_windows += 1
-    yield symbols, compile_windows()
+            stretches.append((item_id, spelled))
+            first, n_windows = first + n_taken, n_windows + n_taken
+    yield compile_windows(symbols, stretches, window_words)
+
+
+def anchor_spacing(window_words: int) -> tuple[int, int]:
+    """The words of an anchor, and from the start of one to that of the next."""
+    anchor_words = (window_words + 1) // 2
+    return anchor_words, window_words - anchor_words + 1
+
+
+def compile_windows(
+    symbols: dict[bytes, str], stretches: list[tuple[str | None, str]], window_words: int
+) -> tuple:
+    """The symbols, the automaton of anchors, the sorted windows, and the item of each window.
+
+    An item that is shorter than a window is its own anchor and its own window.
+    """
+    anchor_words, stride = anchor_spacing(window_words)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    windows, item_nos, numbers = [np.empty((0, window_words), np.uint32)], [], {}
+    for item_id, spelled in stretches:
+        if len(spelled) < window_words:
+            automaton.add_word(spelled)
+        else:
+            for start in range(0, len(spelled) - anchor_words + 1, stride):
+                automaton.add_word(spelled[start : start + anchor_words])
+        codes = np.array([spelled], f"U{max(len(spelled), window_words)}").view(np.uint32)
+        windows.append(sliding_window_view(codes, window_words))
+        item_nos.append(numbers.setdefault(item_id, len(numbers)))
+    automaton.make_automaton()
+
+    item_nos = np.repeat(np.array(item_nos, np.int32), [len(each) for each in windows[1:]])
+    windows = np.ascontiguousarray(np.concatenate(windows)).view(f"U{window_words}").ravel()
+    order = np.lexsort((item_nos, windows))
+    windows, item_nos, is_new = windows[order], item_nos[order], np.ones(len(order), bool)
+    is_new[1:] = (windows[1:] != windows[:-1]) | (item_nos[1:] != item_nos[:-1])
+    item_ids = np.array(list(numbers), object)[item_nos[is_new]]
+    return symbols, automaton if stretches else None, windows[is_new], item_ids
+
+
+def windows_in(words: list[bytes], compiled: tuple) -> Iterator[tuple[int, int, Sequence]]:
+    """The first word, the end and the items of every window that occurs among ``words``."""
+    symbols, automaton, windows, item_ids = compiled
+    window_words = windows.itemsize // 4
+    anchor_words, stride = anchor_spacing(window_words)
+    spelled, spans = "".join(map(symbols.get, words, repeat(OTHER_WORD))), set()
+    for last, length in automaton.iter(spelled) if symbols else ():
+        start = last + 1 - length
+        spans.add((start, last + 1))
+        if length == anchor_words:
+            firsts = range(max(start - stride + 1, 0), min(start, len(words) - window_words) + 1)
+            spans.update((first, first + window_words) for first in firsts)
+    if spans:
+        wanted = np.array([spelled[first:end] for first, end in spans], windows.dtype)
+        lows, highs = (windows.searchsorted(wanted, side).tolist() for side in ("left", "right"))
+        for (first, end), low, high in zip(spans, lows, highs):
+            if low < high:
+                yield first, end, item_ids[low:high]
 
 
 def scan_text(text: Column, shared: Broadcast, known: Column | None = None) -> Column:
@@ -197,13 +219,9 @@ def scan_text(text: Column, shared: Broadcast, known: Column | None = None) -> C
     schema = StructType.fromDDL(SCAN_SCHEMA)
 
     def scan_one(text: str | None, known: list[dict]) -> tuple[int, list[tuple]]:
-        symbols, automaton = shared.value
         words = normalized_words(text)
         hits = [(each["first_word"], each["end_word"], [each["item_id"]]) for each in known]
-        if symbols:
-            spelled = "".join(map(symbols.get, words, repeat(OTHER_WORD)))
-            for last, (length, item_ids) in automaton.iter(spelled):
-                hits.append((last + 1 - length, last + 1, item_ids))
+        hits += windows_in(words, shared.value)
         if not hits:
             return len(words), []
 
@@ -232,83 +250,3 @@ def scan_text(text: Column, shared: Broadcast, known: Column | None = None) -> C
         known = F.array().cast(schema["passages"].dataType)
     # Marked so that Spark does not copy the scan into a filter on its result.
     return scan.asNondeterministic()(text, known)
-
-
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each of the folder's ``pages``, by `SITE_RULES` and the default vocabulary."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, SITE_RULES).select(
-        "page_id",
-        "host",
-        "path",
-        "rule",
-        "verdict",
-        F.array_join("strict_terms", ",").alias("strict_terms"),
-        F.array_join("soft_terms", ",").alias("soft_terms"),
-        "soft_weight",
-    )
-
-
-def judge_urls(
-    pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
-    strict_terms: Sequence[str] = STRICT_TERMS,
-    soft_terms: Mapping[str, float] = SOFT_TERMS,
-    min_soft_terms: int = 2,
-    min_soft_weight: float = 1.0,
-) -> DataFrame:
-    """Give each row a ``verdict`` on its ``url``: ``allow`` or ``block``.
-
-    The longest fitting ``rule`` decides, and of equally long ones the first. Without one, the url
-    is blocked if it has a strict term, or at least ``min_soft_terms`` distinct soft terms that
-    together weigh ``min_soft_weight``. Terms are sought in the whole url, in any case and after
-    percent-decoding, and count only where no letter adjoins them: ``essex`` does not hold ``sex``.
-
-    Also adds ``host``, ``path``, and the ``strict_terms``, ``soft_terms`` and ``soft_weight``
-    found, replacing columns of any of these names. Each row is judged on its own. A url that is
-    null or lacks ``://`` has an empty host and path and fits no rule; a null url has no terms.
-    """
-    automaton = ahocorasick.Automaton()
-    for term, weight in soft_terms.items():
-        automaton.add_word(term.lower(), (term.lower(), weight))
-    for term in strict_terms:
-        automaton.add_word(term.lower(), (term.lower(), None))
-    automaton.make_automaton()
-    schema = StructType.fromDDL(TERMS_SCHEMA)
-
-    def terms_in(url: str | None) -> tuple[list[str], list[str], float]:
-        text, found = f" {unquote(url or '').lower()} ", {}
-        for last, (term, weight) in automaton.iter(text) if len(automaton) else ():
-            if not text[last - len(term)].isalpha() and not text[last + 1].isalpha():
-                found[term] = weight
-        strict = sorted(term for term, weight in found.items() if weight is None)
-        soft = sorted(found.keys() - strict)
-        return strict, soft, round(sum(found[term] for term in soft), 9)
-
-    @F.arrow_udf(schema)
-    def find_terms(urls: pa.Array) -> pa.Array:
-        return pa.array([terms_in(url) for url in urls.to_pylist()], to_arrow_type(schema))
-
-    url, address = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    host, path = F.col("host"), F.col("path")
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    longest = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-
-    terms = find_terms("url")
-    is_rejected = (F.array_size("strict_terms") > 0) | (
-        (F.array_size("soft_terms") >= min_soft_terms) & (F.col("soft_weight") >= min_soft_weight)
-    )
-    by_terms = F.when(is_rejected, "block").otherwise("allow")
-    return (
-        pages.withColumn("host", F.regexp_extract(url, address, 1))
-        .withColumn("host", F.translate(host, string.ascii_uppercase, string.ascii_lowercase))
-        .withColumn("path", F.regexp_extract(url, address, 2))
-        .withColumns({name: terms[name] for name in schema.names})
-        .withColumns({"rule": longest[0], "verdict": F.coalesce(longest[1], by_terms)})
-    )

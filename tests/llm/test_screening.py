@@ -1,11 +1,12 @@
-from urllib.parse import urlsplit
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.llm import screening, sql
-from almoner.llm.screening import SITE_RULES, find_benchmark_passages, judge_urls
+from almoner.llm.screening import find_benchmark_passages
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
-from tests.support import assert_matches_sql, plan_of, read_table
+from tests.support import assert_matches_sql, plan_of
 
 # The questions and answers are made up for the test.
 ITEM_SCHEMA = "item_id bigint, question string, answer string"
@@ -58,48 +59,50 @@ def test_a_filter_on_the_hits_scans_once_without_a_shuffle(spark):
     assert clean.collect() == [(1, "some text", [], 2, 0)]
 
 
-def test_urls_are_judged_by_rules_and_then_by_terms(spark):
-    # The addresses are made up for the test.
-    expected = {
-        "http://Example.COM/en/a?b#c": ("example.com", "/en/a", "example.com/en/", "block"),
-        "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
-        "http://myexample.com/en/casino": ("myexample.com", "/en/casino", "com/", "allow"),
-        "http://example.com?x=/en/": ("example.com", "", None, "allow"),
-        "x://a.net/fr/?u=y://b.com/": ("a.net", "/fr/", "net/fr/", "block"),
-        "http://a.net/FR/": ("a.net", "/FR/", None, "allow"),
-        "http://CASINO777.org/": ("casino777.org", "/", None, "block"),
-        "http://a.org/%63asino": ("a.org", "/%63asino", None, "block"),
-        "http://specialist.org/essex-abets": ("specialist.org", "/essex-abets", None, "allow"),
-        "http://adult.org/adult/adult": ("adult.org", "/adult/adult", None, "allow"),
-        "http://cheap-pills.org": ("cheap-pills.org", "", None, "block"),
-        "http://É.org/free/track": ("É.org", "/free/track", None, "allow"),
-        "http://a.org/?" + "x" * 200_000 + "=porn": ("a.org", "/", None, "block"),
-        "casino.com/": ("", "", None, "block"),
-        "": ("", "", None, "allow"),
-        None: ("", "", None, "allow"),
-    }
-    pages = spark.createDataFrame([(url,) for url in expected] * 2, "url string")
-    judged = judge_urls(with_columns_named(pages, "host", "soft_terms", "verdict"), SITE_RULES)
-    rows = judged.select("url", "host", "path", "rule", "verdict").collect()
-    assert len(rows) == 2 * len(expected)
-    assert {row[0]: row[1:] for row in rows} == expected
-
-
-def test_the_url_job_judges_every_page(spark, sample_dir):
-    urls = {row["page_id"]: urlsplit(row["url"] or "") for row in read_table(sample_dir, "pages")}
-    verdicts = screening.url_verdicts(spark, sample_dir)
-    assert "html" not in plan_of(verdicts) and plan_of(verdicts).count("find_terms(") == 1
-    rows = verdicts.collect()
-    assert {row.page_id: (row.host, row.path) for row in rows} == {
-        page_id: (url.netloc.lower(), url.path) for page_id, url in urls.items()
-    }
-    assert {row.verdict for row in rows if row.rule is None and "casino" in row.host} == {"block"}
-
-
-def test_empty_tables_and_vocabularies_are_accepted(spark):
-    pages = spark.createDataFrame([("http://casino.org",)], "url string")
-    assert judge_urls(pages, strict_terms=(), soft_terms={}).first().verdict == "allow"
-    assert judge_urls(pages.limit(0)).collect() == []
+@pytest.mark.parametrize("window_words, max_windows", [(1, 999), (5, 999), (10, 999), (6, 70)])
+def test_random_texts_match_brute_force(spark, as_if_large, window_words, max_windows):
+    rng = random.Random(window_words)
+    items = [(n % 17, rng.choices("abc", k=rng.randint(3, 25))) for n in range(20)]
+    texts = [rng.choices("abcd", k=rng.randint(0, 40)) for _ in range(100)]
+    texts += [rng.choices("abd", k=n % 3) + item[n % 4 :] for n, (_, item) in enumerate(items * 2)]
+
+    def by_brute_force(words):
+        hits = {
+            (str(item_id), at + offset)
+            for item_id, item in items
+            for width in [min(window_words, len(item))]
+            for first in range(len(item) - width + 1)
+            for at in range(len(words))
+            if words[at : at + width] == item[first : first + width]
+            for offset in range(width)
+        }
+        return hits, len({word for _, word in hits})
+
+    documents = spark.createDataFrame(enumerate(map(" ".join, texts)), DOCUMENT_SCHEMA)
+    benchmark = [(item_id, ", ".join(words).upper()) for item_id, words in items]
+    benchmark = spark.createDataFrame(benchmark, ["item_id", "text"])
+    scanned = find_benchmark_passages(documents, benchmark, ["text"], window_words, max_windows)
+    found = [
+        ({(p.item_id, n) for p in row.passages for n in range(p.first_word, p.end_word)}, row.n_hit)
+        for row in scanned.orderBy("doc_id").collect()
+    ]
+    assert found == list(map(by_brute_force, texts))
+
+
+def test_a_million_windows_take_one_scan(spark):
+    word = F.format_string("w%d", F.pmod(F.xxhash64("id"), 50_000))
+    words = spark.range(1_010_000).groupBy(F.floor(F.col("id") / 1010).alias("item_id"))
+    benchmark = words.agg(F.array_join(F.collect_list(word), " ").alias("text")).cache()
+    leaked = " ".join(benchmark.where("item_id = 999").first().text.split()[500:512])
+    documents = spark.createDataFrame([(1, f"before {leaked} after")], DOCUMENT_SCHEMA)
+
+    scanned = find_benchmark_passages(documents, benchmark)
+    benchmark.unpersist()
+    assert plan_of(scanned).count("ArrowEvalPython") == 1 and "Union" not in plan_of(scanned)
+    assert scanned.select("n_hit", "passages.item_id").collect() == [(12, ["999"])]
+
+
+def test_an_empty_table_gives_no_rows(spark):
     documents = spark.createDataFrame([], DOCUMENT_SCHEMA)
     benchmark = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     assert find_benchmark_passages(documents, benchmark, ["question"]).collect() == []
