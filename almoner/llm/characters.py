@@ -45,7 +45,8 @@ class Splitter:
             self.stand_ins = {ord(c): OTHER_STAND_IN for c in ours - theirs} | self.stand_ins
             self.stand_ins |= {ord(c): stand_in for c in theirs - ours}
         # One range is searched many times faster than the exact set, and spares most texts that.
-        self.near_dispute = re.compile(rf"[\U{min(self.stand_ins, default=0x10FFFF):08x}-\U0010ffff]")
+        lowest = min(self.stand_ins, default=0x10FFFF)
+        self.near_dispute = re.compile(rf"[\U{lowest:08x}-\U0010ffff]")
 
     def pieces(self, text: str) -> list[str]:
         if text.isascii() or not self.near_dispute.search(text):

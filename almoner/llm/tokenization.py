@@ -15,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import spread_over_cores
 from almoner.llm.batches import text_slices
+from almoner.llm.characters import Splitter, tiktoken_members
 
 # The public multilingual vocabulary, and the pattern that cuts text into the pieces it encodes.
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,7 +66,8 @@ def encode_documents(
     """``doc_id``, ``token_ids`` and ``n_tokens`` of each row's ``text``, without special tokens.
 
     With ``round_trip``, the same task also turns the ids back into the bytes ``decoded``. Each row
-    is encoded on its own, whatever its id, and further columns are ignored. A null text is empty.
+    is encoded on its own, whatever its id and length, and further columns are ignored. A null text
+    is empty, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
         self.ranks = dict(ranks)
-        self.splitter = regex.compile(split_pattern)
+        self.splitter = Splitter(split_pattern, tiktoken_members)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
@@ -129,7 +130,7 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        pieces = pa.array([self.splitter.findall(text) for text in texts], pa.list_(pa.binary()))
+        pieces = pa.array([self.splitter.pieces(text) for text in texts], pa.list_(pa.binary()))
         coded = pieces.values.dictionary_encode()
         piece_ids = self.encode_pieces(coded.dictionary.to_pylist()).take(coded.indices)
         return pa.ListArray.from_arrays(piece_ids.offsets.take(pieces.offsets), piece_ids.values)

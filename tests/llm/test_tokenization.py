@@ -73,3 +73,10 @@ def test_ids_outside_the_vocabulary_decode_to_null(spark, codec):
     tokens = spark.createDataFrame(lists, "token_ids array<int>").coalesce(1)
     decoded = [row.decoded for row in decode_documents(tokens, codec).collect()]
     assert decoded == [b"a", None, b"", None, None, None]
+
+
+def test_every_code_point_is_classed_as_tiktoken_classes_it(codec, encode_by_library):
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    for start in range(0, len(codes), 2**14):
+        text = "".join(f"a{c}1{c}'s {c} " for c in map(chr, codes[start : start + 2**14]))
+        assert codec.encode([text]).values.to_pylist() == encode_by_library(text), hex(codes[start])
