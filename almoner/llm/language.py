@@ -26,27 +26,29 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 LONGEST_NGRAM = 4
 
-# N-grams are hashed to this many bits, which bounds a model at 8 MB for each language.
-FEATURE_BITS = 20
-
 # The most cells of one batch's matrix of documents by n-grams.
 BATCH_CELLS = 2**21
 
-# The normal equations grow with the square of the landmarks, so many languages share this many.
-MAX_LANDMARKS = 2048
+# The landmarks are summed up into one weight for each n-gram and language, if those are this few.
+MAX_WEIGHTS = 2**23
 
 TRAINING_TASKS = 8
 
-# An odd multiplier with well-spread bits: about 2**32 divided by the golden ratio.
-MIXER = np.uint32(0x9E3779B1)
+# An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The regressions, as ``weights`` of the landmarks' ``ngrams`` for each of ``languages``."""
+    """The regressions, as ``weights`` for each of ``languages``.
+
+    ``ngrams`` are the sorted keys of all the landmarks' n-grams. There is a row of weights for each
+    of the ``landmarks``, given as places among those, or without them one for each n-gram.
+    """
 
     languages: list[str]
     ngrams: np.ndarray
+    landmarks: list[np.ndarray] | None
     weights: np.ndarray
 
 
@@ -70,12 +72,20 @@ def train_language_model(
     documents_per_language: int = 2000,
     landmarks_per_language: int = 64,
     ridge: float = 0.1,
+    max_landmarks: int = 2048,
+    landmark_chars: int = 8000,
 ) -> LanguageModel:
     """Fit the regressions to the ``text`` and ``lang`` of documents.
 
     Every language is learned, from a sample of at most ``documents_per_language`` that a hash of
     ``doc_id`` draws. Rows without a language or without a letter are skipped, and repeated rows
-    weigh more. With no rows left, the model knows no language.
+    weigh more. With no rows left, the model knows no language. Further columns are ignored.
+
+    The normal equations grow with the square of the landmarks. Languages that would together have
+    more than ``max_landmarks`` therefore share that many, each keeping at least one. Landmarks go
+    to the driver and into the model, so they are texts of at most ``landmark_chars``, or passages
+    of that size where a language has too few such texts. Every sampled text is learned from in
+    full, however long.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
@@ -93,27 +103,32 @@ def train_language_model(
         .repartition(TRAINING_TASKS)
         .checkpoint()
     )
-    n_each = min(landmarks_per_language, math.ceil(MAX_LANDMARKS / max(sizes.count(), 1)))
-    landmarks = sorted(sample.where(F.col("rank") <= n_each).collect())
+    n_each = min(landmarks_per_language, max(max_landmarks // max(sizes.count(), 1), 1))
+    passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{landmark_chars}}}"), 0)
+    whole_first = Window.partitionBy("lang").orderBy("is_cut", "passage_no", "rank")
+    landmarks = sorted(
+        sample.withColumn("is_cut", F.length("text") > landmark_chars)
+        .select("lang", "rank", "is_cut", F.posexplode(passages).alias("passage_no", "text"))
+        .where(F.col("text").rlike(LETTER))
+        .withColumn("landmark_no", F.row_number().over(whole_first))
+        .where(F.col("landmark_no") <= n_each)
+        .collect()
+    )
     if not landmarks:
-        return LanguageModel([], np.empty(0, np.uint32), np.empty((0, 0)))
+        return LanguageModel([], np.empty(0, np.uint64), None, np.empty((0, 0)))
 
     languages = sorted({landmark.lang for landmark in landmarks})
     spectra = [spectrum(landmark.text) for landmark in landmarks]
     ngrams = np.unique(np.concatenate(spectra))
     landmark_columns = [np.searchsorted(ngrams, each).astype(np.int32) for each in spectra]
-    landmark_norms = np.sqrt([len(each) for each in spectra])
+    n_landmarks = len(landmarks)
 
     def kernel_rows(texts: Iterable[str]) -> np.ndarray:
-        blocks = []
-        for presence, norms in presence_batches(texts, ngrams):
-            by_ngram = np.ascontiguousarray(presence.T)
-            shared = [by_ngram[columns].sum(axis=0, dtype=np.int32) for columns in landmark_columns]
-            blocks.append(np.transpose(shared) / np.outer(norms, landmark_norms))
-        return np.vstack(blocks)
+        batches = presence_batches(texts, ngrams)
+        return np.vstack([kernel_of(*batch, landmark_columns) for batch in batches])
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(landmark_norms), len(landmark_norms) + len(languages)))
+        sums = np.zeros((n_landmarks, n_landmarks + len(languages)))
         for batch in batches:
             kernel = kernel_rows(text.as_py() for text in batch["text"])
             targets = np.array(batch["lang"].to_pylist(), object)[:, None] == languages
@@ -127,33 +142,44 @@ def train_language_model(
     penalty = ridge * kernel_rows(landmark.text for landmark in landmarks)
     coefficients = np.linalg.lstsq(gram + penalty, moments, rcond=1e-12)[0]
 
+    if len(ngrams) * len(languages) > MAX_WEIGHTS:
+        return LanguageModel(languages, ngrams, landmark_columns, coefficients)
+
     # The kernel is an inner product, so the landmarks can be summed up ahead of time.
     weights = np.zeros((len(ngrams), len(languages)))
-    for columns, norm, coefficient in zip(landmark_columns, landmark_norms, coefficients):
-        weights[columns] += coefficient / norm
-    return LanguageModel(languages, ngrams, weights)
+    for columns, coefficient in zip(landmark_columns, coefficients):
+        weights[columns] += coefficient / math.sqrt(len(columns))
+    return LanguageModel(languages, ngrams, None, weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` to documents, or replace columns of those names.
 
     The prediction rests on the whole ``text`` and on nothing else. The score is the highest
-    regression's value, cut to the range from 0 to 1; it is near 0 for text unlike any that was
-    learned. Ties go to the language that sorts first. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if the model knows no language.
+    regression's value, cut to the range from 0 to 1; it is 0 for a text of any length that shares
+    no n-gram with a landmark. Ties go to the language that sorts first. A text that is null or has
+    no letter is ``und`` with score 0, and so is every text if the model knows no language. Each row
+    is judged on its own, and an empty table gives no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
-    shared = documents.sparkSession.sparkContext.broadcast((model.ngrams, model.weights))
+    # The parameters of the training bound this: four n-grams for each character of a landmark.
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast((model.ngrams, model.landmarks, model.weights))
+
+    def regressions(presence: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        _, landmarks, weights = shared.value
+        if landmarks is None:
+            return presence @ weights / norms[:, None]
+        return kernel_of(presence, norms, landmarks) @ weights
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        ngrams, weights = shared.value
+        ngrams, _, weights = shared.value
         best, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         rows = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
         if weights.size and rows.size:
             batches = presence_batches((text.as_py() for text in texts if text.is_valid), ngrams)
-            values = np.vstack([presence @ weights / norms[:, None] for presence, norms in batches])
-            values = values.round(6)
+            values = np.vstack([regressions(*batch) for batch in batches]).round(6)
             best[rows], scores[rows] = values.argmax(axis=1), values.max(axis=1).clip(0, 1)
         columns = [pa.array(names[best], pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -166,16 +192,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def spectrum(text: str) -> np.ndarray:
-    """The sorted, distinct hashes of the character n-grams of a lower-cased text.
+    """The sorted, distinct 64-bit keys of the character n-grams of a lower-cased text.
 
     A lone space is left out. It would make a short text in any script resemble every language.
     """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    hashes, by_length = np.full(len(codes), MIXER), []
+    keys, by_length = np.full(len(codes), MIXER), []
     for n in range(min(LONGEST_NGRAM, len(codes))):
-        hashes = (hashes[: len(codes) - n] ^ codes[n:]) * MIXER
-        by_length.append(hashes if n else hashes[codes != ord(" ")])
-    ngrams = np.concatenate(by_length) >> np.uint32(32 - FEATURE_BITS)
+        keys = (keys[: len(codes) - n] ^ codes[n:]) * MIXER
+        by_length.append(keys if n else keys[codes != ord(" ")])
+    ngrams = np.concatenate(by_length)
     ngrams.sort()
     return ngrams[np.append(True, ngrams[1:] != ngrams[:-1])]
 
@@ -184,14 +210,18 @@ def presence_batches(
     texts: Iterable[str], ngrams: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few texts at a time: which of ``ngrams`` each has, and the norm of its spectrum."""
-    # All other n-grams go to a spare last column.
-    column_of = np.full(2**FEATURE_BITS, len(ngrams), np.int32)
-    column_of[ngrams] = np.arange(len(ngrams))
-    batch_size = min(BATCH_CELLS // len(ngrams), 256)
-
+    batch_size = min(BATCH_CELLS // len(ngrams) + 1, 256)
     spectra = map(spectrum, texts)
     while batch := list(islice(spectra, batch_size)):
-        presence = np.zeros((len(batch), len(ngrams) + 1), np.uint8)
+        presence = np.zeros((len(batch), len(ngrams)), np.uint8)
         for row, present in zip(presence, batch):
-            row[column_of.take(present)] = 1
-        yield presence[:, :-1], np.sqrt([len(present) for present in batch])
+            columns = ngrams.searchsorted(present)
+            row[columns[ngrams.take(columns, mode="clip") == present]] = 1
+        yield presence, np.sqrt([len(present) for present in batch])
+
+
+def kernel_of(presence: np.ndarray, norms: np.ndarray, landmarks: list[np.ndarray]) -> np.ndarray:
+    """The kernel of each text in a batch from `presence_batches` with each landmark."""
+    by_ngram = np.ascontiguousarray(presence.T)
+    shared = [by_ngram[columns].sum(axis=0, dtype=np.int32) for columns in landmarks]
+    return np.transpose(shared) / np.outer(norms, np.sqrt([len(each) for each in landmarks]))

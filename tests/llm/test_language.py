@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.llm import language
 from almoner.llm.language import identify_languages, language_predictions, train_language_model
 from tests.llm.corpus import invented_words, with_columns_named
 from tests.support import read_table
@@ -50,7 +51,11 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert sorted(language_predictions(spark, str(tmp_path)).collect()) == rows
 
 
-def test_with_every_row_a_landmark_it_is_exact_kernel_ridge_regression(spark):
+@pytest.mark.parametrize("max_weights", [language.MAX_WEIGHTS, 0])
+def test_with_every_row_a_landmark_it_is_exact_kernel_ridge_regression(
+    spark, monkeypatch, max_weights
+):
+    monkeypatch.setattr(language, "MAX_WEIGHTS", max_weights)
     training, testing = labelled_rows(0, 6), labelled_rows(1, 4)
     model = train_language_model(spark.createDataFrame(training, SCHEMA), ridge=0.5)
     predicted = identify_languages(spark.createDataFrame(testing, SCHEMA), model).collect()
@@ -77,6 +82,27 @@ def test_odd_rows_and_rare_languages(spark):
     assert [row.score for row in predicted[:3]] == [0, 0, 0] and predicted[5].score < 0.1
 
 
+def test_text_that_shares_no_ngram_scores_nothing_at_any_length(spark):
+    model = train_language_model(spark.createDataFrame(labelled_rows(3, 30), SCHEMA))
+    rng = random.Random(0)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(n)) for n in (200, 400_000)]
+    predicted = identify_languages(spark.createDataFrame(zip(texts), "text string"), model)
+    assert predicted.select("lang_pred", "score").collect() == [("aa", 0)] * 2
+
+
+def test_landmarks_are_bounded_in_number_and_length_and_ties_go_to_the_first(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WEIGHTS", 0)
+    long_text = " ".join(invented_words(random.Random(1), 50_000, "αβγδεζηθ"))
+    rows = labelled_rows(4, 10) + [(100, long_text, "el"), (101, "xyz", "y2"), (102, "xyz", "y1")]
+    model = train_language_model(
+        spark.createDataFrame(rows, SCHEMA), max_landmarks=13, landmark_chars=50
+    )
+    assert len(model.landmarks) == 4 * 2 + 2 and max(map(len, model.landmarks)) <= 4 * 52
+
+    documents = spark.createDataFrame([(long_text,), ("xyz",)], "text string")
+    assert [row.lang_pred for row in identify_languages(documents, model).collect()] == ["el", "y1"]
+
+
 def test_a_model_of_nothing_determines_nothing(spark):
     model = train_language_model(spark.createDataFrame([], SCHEMA))
     documents = spark.createDataFrame([("text",)], "text string")
