@@ -44,14 +44,17 @@ N_CODES = 128
 SMOOTHING = 0.05
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the chains on the folder's ``documents`` and list the secrets in each.
+def secret_spans(spark: SparkSession, data_dir: str, samples_path: str | None = None) -> DataFrame:
+    """List the secrets in each of the folder's ``documents``.
 
-    ``spans`` has every finding as ``kind:start:end``, joined by commas. ``base_sha256`` is the
-    digest of the same list for the known shapes alone, which are also counted by kind.
+    The chains are trained on the Parquet table of ``token`` and ``is_random`` at ``samples_path``,
+    or else on what `label_samples` makes of the documents. ``spans`` has every finding as
+    ``kind:start:end``, joined by commas. ``base_sha256`` is the digest of the same list for the
+    known shapes alone, which are also counted by kind.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = find_secrets(documents, train_chains(label_samples(documents)))
+    samples = spark.read.parquet(samples_path) if samples_path else label_samples(documents)
+    found = find_secrets(documents, train_chains(samples))
 
     def listed(spans: Column) -> Column:
         described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -75,11 +78,17 @@ def label_samples(documents: DataFrame, sample_documents: int = 300) -> DataFram
     Every three words of about ``sample_documents`` documents give one sample of each class. The
     ordinary one joins them as identifiers and paths do, so the chain learns the corpus's own
     languages. The random one is their digest in one of the encodings that keys are issued in.
+
+    Only words of ASCII letters count, so null and empty texts and those in other scripts give none.
+    The descriptions of Spark's own settings are always added. They teach the technical English of
+    real identifiers, and leave enough samples for any corpus, even an empty one.
     """
     n_strides = documents.count() // sample_documents + 1
     three_words = r"(?<![A-Za-z])[A-Za-z]++ [A-Za-z]++ [A-Za-z]++"
     phrases = (
         documents.where(F.pmod(F.xxhash64("doc_id"), n_strides) == 0)
+        .select("text")
+        .union(documents.sparkSession.sql("SET -v").select("meaning"))
         .select(F.explode(F.regexp_extract_all("text", F.lit(three_words), 0)).alias("phrase"))
         .repartition(documents.sparkSession.sparkContext.defaultParallelism)
     )
@@ -118,8 +127,8 @@ def train_chains(samples: DataFrame) -> list[float]:
     """For each transition code, the bits by which it is likelier in random strings.
 
     ``samples`` has a ``token`` and its label ``is_random``; rows with a null in either are skipped.
-    After a character that a class never shows, its chain takes all characters as equally likely, so
-    a model trained on nothing reports nothing.
+    After a character that a class never shows, its chain takes all characters as equally likely. A
+    class without a single usable transition is an error, since the model would report nothing.
     """
     is_random = F.col("is_random")
     counts = (
@@ -139,13 +148,17 @@ def train_chains(samples: DataFrame) -> list[float]:
         seen = F.coalesce(F.try_divide(count, F.sum(count).over(same_start)), even)
         return (1 - SMOOTHING) * seen + SMOOTHING * even
 
-    log_ratios = dict(
+    ratio = F.log2(probability("n_random") / probability("n_ordinary")).alias("ratio")
+    learned = (
         possible.join(counts, "id", "left")
         .fillna(0)
         .withColumn("first", first)
-        .select("id", F.log2(probability("n_random") / probability("n_ordinary")))
+        .select("id", ratio, "n_random", "n_ordinary")
         .collect()
     )
+    if not any(row.n_random for row in learned) or not any(row.n_ordinary for row in learned):
+        raise ValueError("The samples need both random and ordinary tokens of ASCII characters.")
+    log_ratios = {row.id: row.ratio for row in learned}
     return [round(log_ratios.get(code, 0), 4) for code in range(N_CODES**2)]
 
 
@@ -162,8 +175,8 @@ def find_secrets(
     that have a letter and whose log-likelihood ratio, by the result of `train_chains`, is at least
     ``min_bits`` per transition.
 
-    Each row is scanned on its own, whatever its id, and further columns are ignored. A null or
-    empty text has no spans.
+    Each row is scanned on its own, whatever its id and length, and further columns are ignored. A
+    null or empty text has no spans, and an empty table gives no rows.
     """
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
     text = F.coalesce("text", F.lit(""))

@@ -1,9 +1,12 @@
 """Every key, token and password here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -93,7 +96,51 @@ def test_the_chains_tell_held_out_keys_from_identifiers(spark, chains):
     assert sum(is_right) >= 0.99 * len(tokens) and is_right[-1]
 
 
-def test_nothing_is_learned_from_or_found_in_no_rows(spark):
-    untrained = train_chains(spark.createDataFrame([], SAMPLE_SCHEMA))
-    assert not any(untrained)
-    assert_rows(find_secrets(spark.createDataFrame([], DOCUMENT_SCHEMA), untrained), [])
+def test_ratios_and_random_spans_match_plain_python(spark, chains):
+    alphabet = string.ascii_letters + string.digits + "+/_-"
+    samples = labelled_tokens(0, 1000)
+    counts = Counter((is_random, *pair) for token, is_random in samples for pair in pairwise(token))
+
+    def probability(is_random, first, second):
+        total = sum(counts[is_random, first, each] for each in alphabet)
+        seen = counts[is_random, first, second] / total if total else 1 / len(alphabet)
+        return 0.95 * seen + 0.05 / len(alphabet)
+
+    pairs = [(first, second) for first in alphabet for second in alphabet]
+    ratios = {p: math.log2(probability(True, *p) / probability(False, *p)) for p in pairs}
+    learned = {(first, second): chains[ord(first) * 128 + ord(second)] for first, second in pairs}
+    assert learned == pytest.approx(ratios, abs=1e-4)
+
+    def random_spans(text):
+        for match in re.finditer("([A-Za-z0-9+/_-]{16,})={0,2}", text):
+            bits = sum(map(ratios.get, pairwise(match[1])))
+            if re.search("[A-Za-z]", match[1]) and bits >= len(match[1]) - 1:
+                yield "random", *match.span()
+
+    rng = random.Random(5)
+    parts = [token[:12] for token, _ in labelled_tokens(2, 50)] + [" ", "=", "😀", "/"] * 10
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(200)]
+    found = find_secrets(spark.createDataFrame(enumerate(texts), DOCUMENT_SCHEMA), chains, ())
+    assert [row.spans for row in found.collect()] == [list(random_spans(text)) for text in texts]
+
+
+@pytest.mark.parametrize("samples", [[], [("abc", True), ("пароль", False), (None, False)]])
+def test_samples_that_lack_a_class_are_refused(spark, samples):
+    with pytest.raises(ValueError, match="both random and ordinary"):
+        train_chains(spark.createDataFrame(samples, SAMPLE_SCHEMA))
+
+
+@pytest.mark.parametrize("is_labelled", [True, False])
+def test_keys_are_found_in_a_corpus_without_ascii_prose(spark, tmp_path, is_labelled):
+    keys = [token for token, is_random in labelled_tokens(3, 100) if is_random]
+    rows = enumerate([f"ключ {key} и всё" for key in keys] + ODD_TEXTS)
+    spark.createDataFrame(rows, DOCUMENT_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    samples = spark.createDataFrame(labelled_tokens(0, 300), SAMPLE_SCHEMA)
+    samples.write.parquet(f"{tmp_path}/samples")
+
+    found = secret_spans(spark, str(tmp_path), f"{tmp_path}/samples" if is_labelled else None)
+    assert 95 <= sum("random:5:" in row.spans for row in found.collect()) <= 100
+
+
+def test_nothing_is_found_in_no_rows(spark, chains):
+    assert_rows(find_secrets(spark.createDataFrame([], DOCUMENT_SCHEMA), chains), [])
