@@ -8,43 +8,66 @@ n-gram of all trusted documents, and stays in a table of shards that grows with
                                      +-> join on shard -> sums per document -> quantiles by language
     trusted text -> counts by shard -+
 
-The trigrams and bigrams behind P(w | u, v) have v as their last word of context. They are therefore
-sharded by v, each shard gets the counts of the words in its bigrams, and a single join serves every
-order. The trigrams of a frequent v are spread over several shards by u, and each of those gets a
-copy of v's bigrams.
-
-N-grams cross the shuffle in compressed blocks, at a fraction of the size of one row for each. A
-block spells out its own ``words``, and its ``ngrams`` are an array of places among them, with the
-rows v, u, w for trigrams and v, w for bigrams. So words are told apart by their spelling, and no
-process needs the whole vocabulary. The empty word is a document's edge.
+P(w | u, v) is what the context (u, v) leaves over, times a term that needs only counts of n-grams
+ending in (v, w). The first factor is kept with the bigram (u, v), which the word before looks up
+anyway, and over a whole text the product is the same. So each word asks one shard, chosen by v. The
+n-grams of a frequent v are split over several shards by w, and none is stored twice.
+
+N-grams travel in the blocks of `ngram_blocks`. The empty word is a document's edge.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice, pairwise
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from almoner.functions.skew import fits_broadcast, split_by_key_filter, spread_over_cores
-from almoner.llm.batches import pack, text_slices, unpack
-from almoner.workspace import checkpoint_and_free_shuffles, ensure_checkpoint_dir
+from almoner.llm.batches import gathered_slices, text_slices
+from almoner.llm.ngram_blocks import (
+    BLOCK_SCHEMA,
+    CONTEXTS,
+    REQUESTS,
+    TRIGRAMS,
+    WORD_COUNTS,
+    Block,
+    deal,
+    join_blocks,
+    pack_block,
+    pack_values,
+    pair_keys,
+    range_sizes,
+    rank_words,
+    route,
+    rows_of,
+    run_starts,
+    sort_order,
+    unify_words,
+    unpack_block,
+    unpack_values,
+)
+from almoner.workspace import (
+    checkpoint_and_free_shuffles,
+    ensure_checkpoint_dir,
+    release_checkpoint,
+)
 
 TOKENS_PER_SHARD = 2**20
 SLICE_BYTES = 6 * 2**20
 
-# So many rows of a shard are handled at once. The first lot must take in its three rows of counts.
+# So many rows of a shard are handled at once.
 ROWS_PER_LOOKUP = 64
 
-# A word with a smaller share of a slice of text is not worth several shards. That only shapes the
-# plan: the model counts rare words like any other.
+# A word with a smaller share of the text is not worth several shards, so no more than 100,000 words
+# ever go to the driver. That only shapes the plan: the model counts rare words like any other.
 MIN_SPREAD_SHARE = 1e-5
 
 # Log-probabilities are summed as whole multiples of this many bits, so that the order of the
@@ -54,9 +77,18 @@ BIT_UNIT = 2.0**-24
 # The share of documents from which the load on each shard is estimated. It only shapes the plan.
 LOAD_SAMPLE = 0.01
 
-BLOCK_SCHEMA = "shard bigint, words binary, ngrams array<binary>, counts binary"
-COUNTS_SCHEMA = f"{BLOCK_SCHEMA}, order bigint"
-REQUESTS_SCHEMA = f"{BLOCK_SCHEMA}, n_tokens bigint, doc_ids binary"
+# An assembled shard also tells what the model needs of it as a whole.
+SHARD_FIELDS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "words": pa.binary(),
+        "ngrams": pa.list_(pa.binary()),
+        "values": pa.list_(pa.binary()),
+        "contexts": pa.list_(pa.binary()),
+        "tallies": pa.list_(pa.list_(pa.int64())),
+        "frequent": pa.list_(pa.struct({"word": pa.string(), "sums": pa.list_(pa.int64())})),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -66,47 +98,74 @@ class Layout:
     n_shards: int
     spreads: dict[str, int]
 
-    def locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard of each word, and over how many shards its trigrams go from there."""
-        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    @property
+    def frequent_words(self) -> pa.Array:
+        return pa.array(list(self.spreads), pa.string())
+
+    def shards_of(self, block: Block) -> np.ndarray:
+        """Each n-gram's shard: by its first word, and if that is frequent also by its second."""
+        spellings = block.words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64)
-        frequent = pc.index_in(words, pa.array(list(self.spreads), pa.string())).fill_null(-1)
-        return hashes % self.n_shards, np.array([*self.spreads.values(), 1])[frequent.to_numpy()]
+        frequent = pc.index_in(block.words, self.frequent_words).fill_null(-1)
+        spreads = np.array([*self.spreads.values(), 1])[frequent.to_numpy()]
+        first, second = block.ngrams[:2]
+        return (hashes[first] + hashes[second] % spreads[first]) % self.n_shards
 
-    def shard_of_trigrams(self, words: pa.Array, trigrams: np.ndarray) -> np.ndarray:
-        homes, spreads = self.locate(words)
-        v, u, _ = trigrams
-        return (homes[v] + homes[u] % spreads[v]) % self.n_shards
+    def deal(self, block: Block, kind: int) -> Iterator[pa.RecordBatch]:
+        return deal(block, kind, self.shards_of(block), range_sizes(self.n_shards)[0])
 
 
 @dataclass(frozen=True)
-class TrigramModel:
-    """Sharded ``counts`` of trigrams, bigrams and words, and the ``discounts`` of each order.
+class Smoothing:
+    """What every shard needs to know of the whole model.
 
-    A shard's row of order 1 has a count for each of the words in its row of order 2.
-    ``word_total`` is the sum of those counts over the vocabulary.
+    ``word_total`` is the sum of the words' counts, and ``start_share`` what the start of a text
+    leaves over. ``frequent`` has a column for each frequent word: its own count, the total of its
+    bigrams' counts, and how many of those are 1, 2, and 3 or more.
     """
 
-    layout: Layout
-    counts: DataFrame
     discounts: dict[int, np.ndarray]
     word_total: int
     unseen_probability: float
+    start_share: float
+    frequent: np.ndarray
+
+
+@dataclass(frozen=True)
+class TrigramModel:
+    """Three rows of ``counts`` for each shard.
+
+    Its trigrams are the rows v, w, u, each with its count and with how many trigrams of its context
+    have the counts 1, 2, and 3 or more. Its contexts give the total and the same three numbers for
+    each bigram (v, w) of those trigrams. Its word counts follow the order of its words.
+    """
+
+    layout: Layout
+    counts: DataFrame
+    smoothing: Smoothing
 
 
-def perplexity_quality(spark: SparkSession, data_dir: str, keep_share: float = 0.9) -> DataFrame:
+def perplexity_quality(
+    spark: SparkSession, data_dir: str, keep_share: float = 0.9, n_folds: int = 1
+) -> DataFrame:
     """Score the folder's ``documents`` by a model of those that ``labels`` call good and not toxic.
 
-    The best ``keep_share`` of each language is ``kept``. The trusted documents are scored too, and
-    do well, since the model has seen them.
+    A model flatters the text that it has seen, so only unseen text sets a language's limit, and the
+    best ``keep_share`` of that is ``kept``. The ``trusted`` documents are held to the same limit.
+    With two or more ``n_folds``, each fold of them is scored by a model of the others instead, at
+    the cost of as many more trainings, and then they count as unseen.
+
+    Repeated labels count once, and a document with a label against it is not trusted. A row with a
+    null id or without words has no perplexity and is not kept. An empty table gives no rows.
     """
     ensure_checkpoint_dir(spark)
     documents = spread_over_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
 
-    is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    trusted_ids = labels.where(is_trusted).select("doc_id").checkpoint()
-    candidates, _ = split_by_key_filter(documents, trusted_ids, "doc_id")
+    is_trusted = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
+    judged = labels.dropna(subset="doc_id").groupBy("doc_id").agg(is_trusted.alias("trusted"))
+    trusted_ids = judged.where(F.col("trusted")).checkpoint()
+    candidates, _ = split_by_key_filter(documents.select("doc_id", "text"), trusted_ids, "doc_id")
     # Few documents pass the filter by mistake, so it is those that the texts are joined with.
     strays = candidates.select("doc_id").join(trusted_ids, "doc_id", "left_anti").checkpoint()
     trusted = candidates.where(F.col("doc_id").isNotNull()).join(
@@ -114,9 +173,20 @@ def perplexity_quality(spark: SparkSession, data_dir: str, keep_share: float = 0
     )
 
     scores = score_perplexity(documents, train_trigram_model(trusted))
-    return keep_best_by_language(
-        documents.select("doc_id", "lang").join(scores, "doc_id", "left"), keep_share
+    if n_folds > 1:
+        scores = scores.join(trusted_ids, "doc_id", "left_anti")
+        for fold in range(n_folds):
+            is_held_out = F.pmod(F.hash("doc_id"), n_folds) == fold
+            model = train_trigram_model(trusted.where(~is_held_out))
+            scores = scores.union(score_perplexity(trusted.where(is_held_out), model, n_passes=1))
+    scored = (
+        documents.select("doc_id", "lang")
+        .join(scores, "doc_id", "left")
+        .join(trusted_ids, "doc_id", "left")
+        .fillna({"trusted": False})
     )
+    is_seen = F.col("trusted") & F.lit(n_folds <= 1)
+    return keep_best_by_language(scored, keep_share, is_seen, carried=["trusted"])
 
 
 def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramModel:
@@ -128,6 +198,53 @@ def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramMode
     """
     ensure_checkpoint_dir(trusted.sparkSession)
     texts = trusted.select("text")
+    layout = plan_layout(texts, min_shards)
+
+    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered_slices(batches, SLICE_BYTES):
+            words, trigrams, rows = find_trigrams(batch["text"])
+            ones = np.ones((1, len(rows)), np.int64)
+            yield from layout.deal(sum_counts(Block(*rank_words(words, trigrams), ones)), TRIGRAMS)
+
+    def describe_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum up each context while its trigrams are together, and send both to their bigrams."""
+        for row in rows_of(batches):
+            words, (v, u, w), (counts,) = unpack_block(row)
+            starts = run_starts(pair_keys(v, u))
+            sums = np.add.reduceat(with_classes(counts), starts, axis=1)
+            of_context = np.repeat(sums[1:], np.diff(starts, append=len(v)), axis=1)
+            trigrams = Block(words, np.stack([v, w, u]), np.vstack([counts, of_context]))
+            contexts = Block(words, np.stack([u[starts], v[starts]]), sums)
+            yield from layout.deal(trigrams.in_order(), TRIGRAMS)
+            yield from layout.deal(contexts.in_order(), CONTEXTS)
+
+    def assemble(rows: pa.Table) -> pa.Table:
+        return assemble_shard(rows.to_pylist(), layout.frequent_words)
+
+    by_context = checkpoint_and_free_shuffles(
+        route(texts.mapInArrow(count_trigrams, BLOCK_SCHEMA), layout.n_shards)
+        .groupBy("shard")
+        .applyInArrow(merge_counts, BLOCK_SCHEMA)
+    )
+    shards = checkpoint_and_free_shuffles(
+        route(by_context.mapInArrow(describe_contexts, BLOCK_SCHEMA), layout.n_shards)
+        .groupBy("shard")
+        .applyInArrow(assemble, from_arrow_schema(SHARD_FIELDS))
+    )
+    release_checkpoint(by_context)
+
+    filled = shards.where(F.col("words").isNotNull())
+    trigrams = filled.select("shard", F.lit(TRIGRAMS).alias("kind"), "words", "ngrams", "values")
+    contexts = filled.select("shard", F.lit(CONTEXTS), "contexts").toDF("shard", "kind", "values")
+    word_counts = count_word_endings(trigrams)
+    counts = trigrams.unionByName(contexts, allowMissingColumns=True).unionByName(
+        word_counts.drop("tally"), allowMissingColumns=True
+    )
+    return TrigramModel(layout, counts, summarize(shards, word_counts, layout))
+
+
+def plan_layout(texts: DataFrame, min_shards: int) -> Layout:
+    """As many shards as the texts need, and for each frequent word as many as it fills quarters."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts for the layout. Of rare words it needs just the total, given under a null word."""
@@ -145,108 +262,133 @@ def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramMode
     )
     n_tokens = frequencies.agg(F.sum("n")).first()[0] or 0
     n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, min_shards)
-    # A word is spread so that it fills about a quarter of a shard at most. No more than four words
-    # for each shard can be that frequent.
-    spread = F.least(F.floor(F.col("n") / (n_tokens + 1) * 4 * n_shards) + 1, F.lit(n_shards))
-    frequent = frequencies.where(F.col("word").isNotNull() & (spread > 1)).select("word", spread)
-    layout = Layout(n_shards, dict(frequent.collect()))
+    share = F.col("n") / (n_tokens + 1)
+    spread = F.least(F.floor(share * 4 * n_shards) + 1, F.lit(n_shards))
+    frequent = frequencies.where(F.col("word").isNotNull() & (share >= MIN_SPREAD_SHARE))
+    return Layout(n_shards, dict(frequent.where(spread > 1).select("word", spread).collect()))
+
+
+def with_classes(counts: np.ndarray) -> np.ndarray:
+    """Four rows: ``counts``, and whether each is 1, 2, and 3 or more."""
+    return np.array([counts, counts == 1, counts == 2, counts >= 3], np.int64)
 
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            words, trigrams, rows = find_trigrams(batch["text"])
-            words, trigrams = rank_words(words, trigrams)
-            trigrams, counts = sum_counts(trigrams, np.ones(len(rows), np.int64))
-            shards = layout.shard_of_trigrams(words, trigrams)
-            yield from pack_counts(shards, words, trigrams, counts)
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Below the highest order, an n-gram counts the distinct words that precede it."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            words, trigrams, counts = unpack_counts(row)
-            bigrams, n_preceding = sum_counts(trigrams[[0, 2]], np.ones_like(counts))
-            homes, spreads = layout.locate(words)
-            part = 0
-            while bigrams.size:
-                shards = (homes[bigrams[0]] + part) % n_shards
-                yield from pack_counts(shards, words, bigrams, n_preceding)
-                part += 1
-                goes_further = spreads[bigrams[0]] > part
-                bigrams, n_preceding = bigrams[:, goes_further], n_preceding[goes_further]
+
+def sum_counts(block: Block) -> Block:
+    """The distinct n-grams in ascending order, with the sum of the counts of each."""
+    words, ngrams, counts = block.in_order()
+    starts = run_starts(ngrams)
+    return Block(words, ngrams.take(starts, axis=1), np.add.reduceat(counts, starts, axis=1))
+
+
+def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the blocks of one shard into a single block, a batch at a time."""
+    merged = []
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        merged = [sum_counts(join_blocks([*merged, *map(unpack_block, batch.to_pylist())]))]
+    row = {"shard": shard, **pack_block(merged[0], TRIGRAMS), "offsets": b""}
+    yield pa.RecordBatch.from_pylist([row])
+
+
+def assemble_shard(rows: list[dict], frequent_words: pa.Array) -> pa.Table:
+    """Join a shard's trigrams, line its contexts up with their bigrams, and tally its counts.
+
+    The tallies are how many trigrams and bigrams have each count up to 5, and the sums of the one
+    context that is no bigram, the start of a text.
+    """
+    shard, tallies = {"shard": rows[0]["shard"]}, np.zeros((3, 6), np.int64)
+    blocks = {TRIGRAMS: [], CONTEXTS: []}
+    for row in rows:
+        blocks[row["kind"]].append(unpack_block(row))
+    for words, ngrams, sums in blocks[CONTEXTS]:
+        is_start = (ngrams == words.index("").as_py()).all(axis=0)
+        tallies[2, :4] += sums[:, is_start].sum(axis=1)
+
+    if blocks[TRIGRAMS]:
+        trigrams = join_blocks(blocks[TRIGRAMS]).in_order()
+        starts = run_starts(trigrams.ngrams[:2])
+        (v, w), n_words = trigrams.ngrams[:2, starts], len(trigrams.words)
+        # Below the highest order, an n-gram counts the distinct words that precede it.
+        counts = np.diff(starts, append=trigrams.ngrams.shape[1])
+        for tally, each in zip(tallies, (trigrams.values[0], counts)):
+            tally += np.bincount(each.clip(max=5), minlength=6)
+
+        aligned = np.zeros((4, len(starts) + 1), np.int64)
+        if blocks[CONTEXTS]:
+            words, ngrams, sums = zip(*blocks[CONTEXTS])
+            _, (_, *ngrams) = unify_words([trigrams.words, *words], [v[:0], *ngrams])
+            aligned[:, look_up(pair_keys(v, w), pair_keys(*np.hstack(ngrams)))] = np.hstack(sums)
+
+        sums = [np.bincount(w, minlength=n_words)]
+        sums += [np.bincount(v, each, n_words).astype(np.int64) for each in with_classes(counts)]
+        places = pc.index_in(frequent_words, trigrams.words).drop_null().to_numpy()
+        frequent = zip(trigrams.words.take(places).to_pylist(), np.array(sums).T[places].tolist())
+        shard |= pack_block(trigrams, TRIGRAMS)
+        shard |= {"contexts": pack_values(aligned[:, :-1]), "frequent": list(frequent)}
+    return pa.Table.from_pylist([shard | {"tallies": tallies.tolist()}], SHARD_FIELDS)
+
+
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each of ``wanted`` among the sorted ``keys``, or -1."""
+    places = keys.searchsorted(wanted)
+    return np.where(np.append(keys, -1)[places] == wanted, places, -1)
+
+
+def count_word_endings(trigrams: DataFrame) -> DataFrame:
+    """For each shard, in how many distinct bigrams of the whole model each of its words comes last.
+
+    ``tally`` has how many words have each such count up to 5, and takes each word in one shard.
+    """
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each shard, and how many of its bigrams end in them, copies aside."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            words, (v, w), _ = unpack_counts(row)
-            homes, _ = layout.locate(words)
-            yield pa.record_batch(
-                {
-                    "shard": np.full(len(words), row["shard"]),
-                    "place": np.arange(len(words)),
-                    "word": words,
-                    "is_home": homes == row["shard"],
-                    "n": np.bincount(w[homes[v] == row["shard"]], minlength=len(words)),
-                }
-            )
-
-    def pack_word_counts(words: pa.Table) -> pa.Table:
-        """A shard's word counts, and a tally of them for the words that are at home there."""
-        words = words.sort_by("place")
-        counts, is_home = words["count"].to_numpy(), words["is_home"].to_numpy()
-        tallied = np.bincount(counts[is_home].clip(max=5))
-        return pa.table({"shard": words["shard"][:1], "counts": [pack(counts)], "tally": [tallied]})
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many n-grams have each count from 1 to 5 or more, copies aside."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            counts = unpack(row["counts"])
-            if row["order"] == 2:
-                words, (v, _), _ = unpack_counts(row)
-                homes, _ = layout.locate(words)
-                counts = counts[homes[v] == row["shard"]]
-            values, n = np.unique(counts.clip(max=5), return_counts=True)
-            yield pa.record_batch({"order": np.full(len(n), row["order"]), "value": values, "n": n})
-
-    trigram_counts = checkpoint_and_free_shuffles(
-        texts.mapInArrow(count_trigrams, COUNTS_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(merge_counts, COUNTS_SCHEMA)
-    )
-    bigram_counts = checkpoint_and_free_shuffles(
-        trigram_counts.mapInArrow(count_bigrams, COUNTS_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(merge_counts, COUNTS_SCHEMA)
-    )
-    ngram_counts = trigram_counts.unionByName(bigram_counts)
+        for row in rows_of(batches):
+            words, ngrams, _ = unpack_block(row)
+            bigrams = ngrams[:2, run_starts(ngrams[:2])]
+            places = np.flatnonzero(np.bincount(bigrams.ravel()))
+            n = np.bincount(bigrams[1], minlength=len(words))[places]
+            columns = [np.full(len(places), row["shard"]), places, words.take(places), n]
+            yield pa.record_batch(columns, ["shard", "place", "word", "n"])
+
+    def pack_counts(words: pa.Table) -> pa.Table:
+        places, counts, is_first = (words[name].to_numpy() for name in ("place", "n", "is_first"))
+        by_place = np.zeros((1, places.max() + 1), np.int64)
+        by_place[0, places] = counts
+        tally = np.bincount(counts[is_first].clip(max=5), minlength=6)
+        columns = [words["shard"][:1], [pack_values(by_place)], [tally]]
+        return pa.table(columns, ["shard", "values", "tally"])
 
     # A word has at most one row for each shard, however frequent it is.
-    listed = bigram_counts.mapInArrow(
-        list_words, "shard bigint, place bigint, word string, is_home boolean, n bigint"
-    )
-    word_counts = checkpoint_and_free_shuffles(
-        listed.withColumn("count", F.sum("n").over(Window.partitionBy("word")))
-        .select("shard", "place", "is_home", "count")
+    word = Window.partitionBy("word")
+    is_first = F.col("shard") == F.min("shard").over(word)
+    return checkpoint_and_free_shuffles(
+        trigrams.mapInArrow(list_words, "shard bigint, place bigint, word string, n bigint")
+        .select("shard", "place", F.sum("n").over(word).alias("n"), is_first.alias("is_first"))
         .groupBy("shard")
-        .applyInArrow(pack_word_counts, "shard bigint, counts binary, tally array<bigint>")
-        .withColumn("order", F.lit(1))
+        .applyInArrow(pack_counts, "shard bigint, values array<binary>, tally array<bigint>")
+        .withColumn("kind", F.lit(WORD_COUNTS))
     )
 
-    tallies = (
-        ngram_counts.mapInArrow(tally, "order bigint, value bigint, n bigint")
-        .unionByName(word_counts.select("order", F.posexplode("tally").alias("value", "n")))
-        .groupBy("order", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    n_with_count = {order: np.zeros(6, np.int64) for order in (1, 2, 3)}
-    for order, value, n in tallies.collect():
-        n_with_count[order][value] = n
-    discounts = {order: estimate_discounts(n) for order, n in n_with_count.items()}
+
+def summarize(shards: DataFrame, word_counts: DataFrame, layout: Layout) -> Smoothing:
+    """Sum the shards' tallies and those of the frequent words, and estimate the discounts."""
+
+    def summed(numbers: Column, length: int) -> Column:
+        return F.array(*[F.coalesce(F.sum(numbers[n]), F.lit(0)) for n in range(length)])
+
+    tallies = shards.agg(summed(F.flatten("tallies"), 18)).first()[0]
+    of_trigrams, of_bigrams, (start_total, *start_classes) = np.reshape(tallies, (3, 6))
+    of_words = np.array(word_counts.agg(summed(F.col("tally"), 6)).first()[0])
+    discounts = dict(enumerate(map(estimate_discounts, (of_words, of_bigrams, of_trigrams)), 1))
+    sums = shards.select(F.inline("frequent")).groupBy("word").agg(summed(F.col("sums"), 5))
+    frequent = np.array(list(map(dict(sums.collect()).get, layout.spreads)), np.int64)
 
     # Every distinct bigram adds one to the count of its last word.
-    n_words, word_total = int(n_with_count[1].sum()), int(n_with_count[2].sum())
-    taken = n_with_count[1] @ discounts[1].take(np.arange(6), mode="clip")
+    n_words, word_total = int(of_words.sum()), int(of_bigrams.sum())
+    taken = of_words @ discounts[1].take(np.arange(6), mode="clip")
     left_over = taken / word_total if word_total else 1.0
-    counts = ngram_counts.unionByName(word_counts.drop("tally"), allowMissingColumns=True)
-    return TrigramModel(layout, counts, discounts, word_total, left_over / (n_words + 1))
+    start_share = discounts[3][1:] @ start_classes[:3] / start_total if start_total else 1.0
+    unseen = left_over / (n_words + 1)
+    return Smoothing(discounts, word_total, unseen, start_share, frequent.reshape(-1, 5).T)
 
 
 def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int = 4) -> DataFrame:
@@ -258,51 +400,42 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
     A document with a null id or without words gets no row. Rows that repeat an id are pooled into
     one score, and further columns are ignored.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    layout, discounts = model.layout, model.discounts
-    word_total, unseen_probability = model.word_total, model.unseen_probability
+    ensure_checkpoint_dir(documents.sparkSession)
+    layout, smoothing = model.layout, model.smoothing
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
+    def request_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in gathered_slices(batches, SLICE_BYTES):
             words, trigrams, rows = find_trigrams(batch["text"])
-            words, trigrams = rank_words(words, trigrams)
-            doc_ids, requests = batch["doc_id"].to_numpy(), []
-            for shard, places in places_by_shard(layout.shard_of_trigrams(words, trigrams)):
-                askers, counts = np.unique(rows[places], return_counts=True)
-                packed_words, ngrams = pack_words(words, trigrams.take(places, axis=1))
-                requests.append(
-                    {
-                        "shard": shard,
-                        "words": packed_words,
-                        "ngrams": [pack(each) for each in ngrams],
-                        "counts": pack(counts),
-                        "n_tokens": len(places),
-                        "doc_ids": pack(np.diff(doc_ids[askers], prepend=0)),
-                    }
-                )
-            if requests:
-                yield pa.RecordBatch.from_pylist(requests)
+            doc_ids = batch["doc_id"].to_numpy()[None, rows]
+            yield Block(*rank_words(words, trigrams[[0, 2, 1]]), doc_ids)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in request_blocks(batches):
+            shards, loads = np.unique(layout.shards_of(block), return_counts=True)
+            yield pa.record_batch({"shard": shards, "load": loads})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in request_blocks(batches):
+            yield from layout.deal(block, REQUESTS)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join by merging: a shard's counts come first, and its requests stream past them."""
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, rows_of_shard in groupby(rows, itemgetter("shard")):
-            shard = None
-            while chunk := list(islice(rows_of_shard, ROWS_PER_LOOKUP)):
-                if shard is None:
-                    blocks = {row["order"]: row for row in chunk if row["order"]}
-                    shard = ModelShard(blocks, discounts, word_total, unseen_probability)
-                if requests := [row for row in chunk if row["order"] is None]:
+        frequent_words = layout.frequent_words
+        for _, rows in groupby(rows_of(batches), itemgetter("shard")):
+            shard, counts = None, {}
+            while chunk := list(islice(rows, ROWS_PER_LOOKUP)):
+                counts |= {row["kind"]: row for row in chunk if row["kind"] != REQUESTS}
+                if requests := [unpack_block(row) for row in chunk if row["kind"] == REQUESTS]:
+                    shard = shard or ModelShard(counts, smoothing, frequent_words)
                     units = np.rint(shard.bits(requests) / BIT_UNIT).astype(np.int64)
-                    counts = np.concatenate([unpack(row["counts"]) for row in requests])
-                    doc_ids = [unpack(row["doc_ids"]).cumsum() for row in requests]
+                    doc_ids = np.concatenate([each.values[0] for each in requests])
+                    starts = run_starts(doc_ids)
                     yield pa.record_batch(
                         {
-                            "doc_id": np.concatenate(doc_ids),
-                            "units": np.add.reduceat(units, counts.cumsum() - counts),
-                            "n_tokens": counts,
+                            "doc_id": doc_ids[starts],
+                            "units": np.add.reduceat(units, starts),
+                            "n_tokens": np.diff(starts, append=len(units)),
                         }
                     )
 
@@ -310,9 +443,9 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
     # is copied, and its requests are dealt among the copies.
     loads = (
         texts.sample(LOAD_SAMPLE, seed=0)
-        .mapInArrow(ask, REQUESTS_SCHEMA)
+        .mapInArrow(measure, "shard bigint, load bigint")
         .groupBy("shard")
-        .agg(F.sum("n_tokens").alias("load"))
+        .agg(F.sum("load").alias("load"))
         .checkpoint()
     )
     mean_load = (loads.agg(F.sum("load")).first()[0] or 1) / layout.n_shards
@@ -327,16 +460,16 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
     bits_per_token = F.sum("units") * BIT_UNIT / F.sum("n_tokens")
     parts = []
     for part in range(n_passes):
+        asked = texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == part)
         requests = (
-            texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == part)
-            .mapInArrow(ask, REQUESTS_SCHEMA)
+            route(asked.mapInArrow(ask, BLOCK_SCHEMA), layout.n_shards)
             .join(busy, "shard", "left")
-            .withColumn("copy", F.pmod(F.xxhash64("doc_ids"), n_copies))
+            .withColumn("copy", F.pmod(F.xxhash64("values"), n_copies))
         )
         scores = (
-            counts.unionByName(requests, allowMissingColumns=True)
+            counts.unionByName(requests.drop("offsets"), allowMissingColumns=True)
             .repartition("shard", "copy")
-            .sortWithinPartitions("shard", F.asc_nulls_last("order"))
+            .sortWithinPartitions("shard", "kind")
             .mapInArrow(answer, "doc_id bigint, units bigint, n_tokens bigint")
             .groupBy("doc_id")
             .agg(F.pow(2, bits_per_token).alias("perplexity"))
@@ -345,23 +478,29 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
     return reduce(DataFrame.unionByName, parts)
 
 
-def keep_best_by_language(scores: DataFrame, keep_share: float = 0.9) -> DataFrame:
+def keep_best_by_language(
+    scores: DataFrame,
+    keep_share: float = 0.9,
+    is_seen: Column | bool = False,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """``doc_id``, ``lang`` and ``perplexity``, with the language's ``max_perplexity`` and ``kept``.
 
-    ``max_perplexity`` is the ``keep_share`` quantile over all scored rows of the language, rounded
-    up to a thousandth of a bit. On that grid a language has a bounded number of steps, however many
-    rows it has. Ties are all kept. A null language is one of its own, and a row without a
-    perplexity is not kept.
+    ``max_perplexity`` is the ``keep_share`` quantile over all scored rows of the language but those
+    that the model has seen, rounded up to a thousandth of a bit. On that grid a language has a
+    bounded number of steps, however many rows it has. Ties are all kept, and so are seen rows where
+    no other sets a limit. A null language is one of its own, and a row without a perplexity is not
+    kept. Of further columns, only the ``carried`` ones are returned.
     """
     ensure_checkpoint_dir(scores.sparkSession)
-    stepped = scores.select(
-        "doc_id", "lang", "perplexity", F.ceil(F.log2("perplexity") * 1000).alias("step")
-    ).checkpoint()
+    step, is_seen = F.ceil(F.log2("perplexity") * 1000).alias("step"), F.lit(is_seen)
+    stepped = scores.select("doc_id", "lang", "perplexity", step, is_seen.alias("seen"), *carried)
+    stepped = stepped.checkpoint()
 
     language = Window.partitionBy("lang")
     share_so_far = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
     limits = (
-        stepped.where(F.col("step").isNotNull())
+        stepped.where(F.col("step").isNotNull() & ~F.col("seen"))
         .groupBy("lang", "step")
         .count()
         .withColumn("share", share_so_far)
@@ -379,7 +518,8 @@ def keep_best_by_language(scores: DataFrame, keep_share: float = 0.9) -> DataFra
         "lang",
         "perplexity",
         F.pow(2, F.col("last_step") / 1000).alias("max_perplexity"),
-        F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)).alias("kept"),
+        F.coalesce(F.col("step") <= F.col("last_step"), F.col("step").isNotNull()).alias("kept"),
+        *carried,
     )
 
 
@@ -396,87 +536,70 @@ def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
 
 
 class ModelShard:
-    """One shard of the model in memory, built from its ``blocks`` of counts by order."""
-
-    def __init__(
-        self,
-        blocks: dict[int, dict],
-        discounts: dict[int, np.ndarray],
-        word_total: int,
-        unseen_probability: float,
-    ):
-        self.words, self.orders = pa.array([], pa.string()), {}
-        self.unigrams = np.array([unseen_probability])
-        if not blocks:
-            return
-
-        # The bigrams go first, so that their words keep the places that they have in ``unigrams``.
-        words, ngrams, counts = zip(*(unpack_counts(blocks[n]) for n in (2, 3) if n in blocks))
-        self.words, ngrams = unify_words(words, ngrams)
-        for places, n in zip(ngrams, counts):
-            self.orders[len(places)] = SmoothedOrder(places, n, discounts[len(places)])
-        n = np.append(unpack(blocks[1]["counts"]), 0)
-        self.unigrams = (n - discounts[1][n.clip(max=3)]) / word_total + unseen_probability
-
-    def bits(self, requests: list[dict]) -> np.ndarray:
+    """One shard of the model in memory, built from its ``rows`` of counts by kind.
+
+    Each array ends in an entry for what the shard has not seen, which the place -1 finds.
+    """
+
+    def __init__(self, rows: dict[int, dict], smoothing: Smoothing, frequent_words: pa.Array):
+        if TRIGRAMS in rows:
+            words, (v, w, u), trigram_sums = unpack_block(rows[TRIGRAMS])
+            context_sums, (endings,) = (unpack_values(rows[k]) for k in (CONTEXTS, WORD_COUNTS))
+        else:
+            words, trigram_sums = frequent_words[:0], np.empty((4, 0), np.int64)
+            (v, w, u, endings), context_sums = trigram_sums, trigram_sums
+        everywhere = np.arange(len(frequent_words))
+        self.words, (_, frequent) = unify_words([words, frequent_words], [v[:0], everywhere])
+        self.start_share, discounts = smoothing.start_share, smoothing.discounts
+
+        def discounted(counts: np.ndarray, order: int) -> np.ndarray:
+            return counts - discounts[order][counts.clip(max=3)]
+
+        def left_over(sums: np.ndarray, order: int) -> np.ndarray:
+            taken = discounts[order][1:] @ sums[1:]
+            return np.append(np.where(sums[0] > 0, taken / np.maximum(sums[0], 1), 1), 1)
+
+        starts = run_starts(pair_keys(v, w))
+        counts, firsts = np.diff(starts, append=len(v)), v[starts]
+        self.bigram_keys = pair_keys(firsts, w[starts])
+        self.trigram_keys = pair_keys(np.repeat(np.arange(len(starts)), counts), u)
+
+        # A word that is not frequent has all of its bigrams here.
+        word_sums = np.zeros((5, len(self.words)), np.int64)
+        word_sums[0, : len(endings)] = endings
+        word_sums[1:] = [np.bincount(firsts, row, len(self.words)) for row in with_classes(counts)]
+        word_sums[:, frequent] = smoothing.frequent
+
+        own = discounted(np.append(word_sums[0], 0), 1) / max(smoothing.word_total, 1)
+        self.unigrams = own + smoothing.unseen_probability
+        self.word_left, self.context_left = left_over(word_sums[1:], 2), left_over(context_sums, 3)
+        self.bigrams = np.append(discounted(counts, 2) / word_sums[1, firsts], 0)
+        taken = discounts[3][1:] @ trigram_sums[1:]
+        self.boosts = np.append(discounted(trigram_sums[0], 3) / taken, 0)
+
+    def bits(self, requests: list[Block]) -> np.ndarray:
         """What each trigram of the requests adds to the -log2 probability of its text."""
-        words = [unpack_words(row["words"]) for row in requests]
-        starts = np.cumsum([0, *map(len, words)])
-        places = [
-            np.stack([unpack(each) for each in row["ngrams"]]) + start
-            for row, start in zip(requests, starts)
-        ]
-        known = pc.index_in(pa.concat_arrays(words), self.words).fill_null(len(self.words))
-        trigrams = known.to_numpy()[np.hstack(places)]
+        words = pa.concat_arrays([each.words for each in requests])
+        starts = np.cumsum([0, *(len(each.words) for each in requests)])
+        places = np.hstack([each.ngrams + start for each, start in zip(requests, starts)])
+        is_end = pc.binary_length(words).to_numpy()[places[1]] == 0
+        trigrams = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()[places]
 
         # Sorted trigrams are looked up several times faster.
         ascending = sort_order(trigrams[:2])
-        trigrams = trigrams.take(ascending, axis=1)
-        ngrams = {2: trigrams[[0, 2]], 3: trigrams}
-        v_alone, w_alone = self.unigrams.take(ngrams[2], mode="clip")
-        probabilities = w_alone
-        for order, smoothed in self.orders.items():
-            probabilities = smoothed.interpolate(ngrams[order], probabilities)
+        v, w, u = trigrams.take(ascending, axis=1)
+        bigrams = look_up(self.bigram_keys, pair_keys(v, w))
+        seen, boosts = np.flatnonzero(bigrams >= 0), np.zeros(len(v))
+        boosts[seen] = self.boosts[look_up(self.trigram_keys, pair_keys(bigrams[seen], u[seen]))]
 
         # The shard always knows P(v). It lacks P(w) only if w never follows v, and then P(w) is a
         # plain factor of the result. Each word of a text, and its edge, is once a w and once a v,
-        # so trading P(w) for P(v) gives the exact product over the text.
+        # so trading P(w) for P(v) gives the exact product over the text. In the same way a bigram
+        # stands for the context of the next word, and the end for that of the first.
+        ratios = self.word_left[v] + (self.bigrams[bigrams] + boosts) / self.unigrams[w]
         bits = np.empty(len(ascending))
-        bits[ascending] = -np.log2(probabilities / w_alone * v_alone)
-        return bits
-
-
-class SmoothedOrder:
-    """The discounted bigrams or trigrams of a shard, which holds all of each context's."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        ascending = sort_order(ngrams)
-        ngrams, counts = ngrams.take(ascending, axis=1), counts[ascending]
-        contexts = reduce(pair_keys, ngrams[:-1])
-        is_first = np.diff(contexts, prepend=-1) != 0
-        context_of = np.cumsum(is_first) - 1
-        taken = discounts[counts.clip(max=3)]
-        totals = np.bincount(context_of, counts)
-        self.keys, self.contexts = pair_keys(context_of, ngrams[-1]), contexts[is_first]
-        self.own_shares = (counts - taken) / totals[context_of]
-        self.left_over = np.bincount(context_of, taken) / totals
-
-    def interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of n-grams, given those by the next lower order."""
-
-        def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            return places, keys[places] == wanted
-
-        context_of, has_context = look_up(self.contexts, reduce(pair_keys, ngrams[:-1]))
-        places, is_seen = look_up(self.keys, pair_keys(context_of, ngrams[-1]))
-        own_shares = np.where(is_seen, self.own_shares[places], 0.0)
-        return np.where(has_context, own_shares + self.left_over[context_of] * lower, lower)
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One sortable integer for each pair of places within a shard."""
-    return first.astype(np.int64) << 32 | second
+        bits[ascending] = -np.log2(ratios * self.unigrams[v] * self.context_left[bigrams])
+        return bits - is_end * np.log2(self.start_share)
 
 
 def find_trigrams(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -490,103 +613,3 @@ def find_trigrams(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     is_inside = (v != 0) | (w != 0)
     rows = pc.list_parent_indices(split).to_numpy()
     return encoded.dictionary, np.stack([v, u, w]).compress(is_inside, axis=1), rows[is_inside]
-
-
-def unify_words(
-    words: Sequence[pa.Array], ngrams: Sequence[np.ndarray]
-) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct words of several blocks as they first appear, and the n-grams renumbered."""
-    encoded = pa.concat_arrays(words).dictionary_encode()
-    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(each) for each in words]))
-    return encoded.dictionary, [new[places] for new, places in zip(numbers, ngrams)]
-
-
-def rank_words(words: pa.Array, ngrams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Sort words by rough frequency, then spelling, and renumber the n-grams to compress well."""
-    frequencies = np.bincount(ngrams.ravel(), minlength=len(words))
-    magnitudes = np.log10(frequencies + 1).astype(np.int8)
-    by_spelling = pc.sort_indices(words).to_numpy()
-    by_rank = by_spelling[np.argsort(-magnitudes[by_spelling], kind="stable")]
-    ranks = np.empty(len(words), np.int32)
-    ranks[by_rank] = np.arange(len(words))
-    return words.take(by_rank), ranks[ngrams]
-
-
-def sort_order(ngrams: np.ndarray) -> np.ndarray:
-    """The order that sorts n-grams. A plain sort for each row is far faster than ``np.lexsort``."""
-    order = places = np.arange(ngrams.shape[1])
-    for row in ngrams[::-1]:
-        order = order[np.sort(pair_keys(row[order], places)) & (2**32 - 1)]
-    return order
-
-
-def sum_counts(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, with the sum of the counts of each."""
-    ascending = sort_order(ngrams)
-    ngrams = ngrams.take(ascending, axis=1)
-    starts = np.flatnonzero(np.diff(ngrams, prepend=-1).any(axis=0))
-    return ngrams.take(starts, axis=1), np.add.reduceat(counts[ascending], starts)
-
-
-def places_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the places that have it in ascending order."""
-    places = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(shards[places], prepend=-1))
-    for start, end in pairwise([*starts, len(places)]):
-        yield int(shards[places[start]]), places[start:end]
-
-
-def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the blocks of one shard into a single block, a batch at a time."""
-    blocks = []
-    for batch in batches:
-        shard = batch["shard"][0].as_py()
-        words, ngrams, counts = zip(*blocks, *map(unpack_counts, batch.to_pylist()))
-        words, ngrams = unify_words(words, ngrams)
-        words, ngrams = rank_words(words, np.hstack(ngrams))
-        ngrams, counts = sum_counts(ngrams, np.concatenate(counts))
-        blocks = [(words, ngrams, counts)]
-    yield from pack_counts(np.full(len(counts), shard), words, ngrams, counts)
-
-
-def pack_counts(
-    shards: np.ndarray, words: pa.Array, ngrams: np.ndarray, counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One block for each shard. The first two rows of its sorted n-grams become differences."""
-    rows = []
-    for shard, places in places_by_shard(shards):
-        packed_words, steps = pack_words(words, ngrams.take(places, axis=1))
-        steps[:2] = np.diff(steps[:2], prepend=0) % (steps.max() + 1)
-        rows.append(
-            {
-                "shard": shard,
-                "words": packed_words,
-                "ngrams": [pack(each) for each in steps],
-                "counts": pack(counts[places]),
-                "order": len(ngrams),
-            }
-        )
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def unpack_counts(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words, n-grams and counts of a block from `pack_counts`."""
-    words, ngrams = unpack_words(row["words"]), np.stack([unpack(each) for each in row["ngrams"]])
-    ngrams[:2] = ngrams[:2].cumsum(axis=1) % len(words)
-    return words, ngrams, unpack(row["counts"])
-
-
-def pack_words(words: pa.Array, ngrams: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Compress the words that ``ngrams`` use, and renumber those as places among them."""
-    is_used = np.zeros(len(words), bool)
-    is_used[ngrams] = True
-    used = np.flatnonzero(is_used)
-    places = np.empty(len(words), np.int32)
-    places[used] = np.arange(len(used))
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(used)], words.take(used)), " ")
-    return zstandard.compress(joined[0].as_buffer()), places[ngrams]
-
-
-def unpack_words(packed: bytes) -> pa.Array:
-    return pc.split_pattern(pa.array([zstandard.decompress(packed)], pa.string()), " ").flatten()

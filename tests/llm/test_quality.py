@@ -2,9 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from almoner.llm import quality
+from almoner.llm import ngram_blocks, quality
 from almoner.llm.quality import score_perplexity, train_trigram_model
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, invented_words, with_columns_named
 from tests.support import read_table
@@ -53,7 +55,10 @@ def perplexities_by_hand(trusted, texts):
     return expected
 
 
-def test_sharded_perplexities_match_the_textbook(spark, as_if_large):
+@pytest.mark.parametrize("fanout", [128, 3], ids=["direct", "relayed"])
+def test_sharded_perplexities_match_the_textbook(spark, as_if_large, monkeypatch, fanout):
+    monkeypatch.setattr(ngram_blocks, "FANOUT", fanout)
+    monkeypatch.setattr(ngram_blocks, "RELAY_NGRAMS", 500)
     rng = random.Random(6)
     vocabulary = invented_words(rng, 300)
     weights = [1 / rank for rank in range(1, 301)]
@@ -70,6 +75,22 @@ def test_sharded_perplexities_match_the_textbook(spark, as_if_large):
     assert len(scores) == len(expected)
     assert dict(scores) == pytest.approx(expected, rel=1e-6)
 
+    stored = model.counts.where(model.counts["kind"] == ngram_blocks.TRIGRAMS).collect()
+    blocks = [ngram_blocks.unpack_block(row.asDict()) for row in stored]
+    n_bigrams = sum(len(ngram_blocks.run_starts(block.ngrams[:2])) for block in blocks)
+    assert n_bigrams == len({trigram[1:] for text in trusted for trigram in trigrams_of(text)})
+    assert max(model.layout.spreads.values()) > 4
+
+
+@pytest.mark.parametrize("n_shards", [1, 64, 6400, 64_000, 10**7])
+def test_a_task_cuts_few_blocks_for_any_number_of_shards(n_shards):
+    words = pa.array(invented_words(random.Random(0), 1000))
+    ngrams = np.random.default_rng(0).integers(0, 1000, (3, 50_000))
+    block = ngram_blocks.Block(words, ngrams, ngrams[:1])
+    (dealt,) = quality.Layout(n_shards, {}).deal(block, ngram_blocks.REQUESTS)
+    assert dealt.num_rows <= ngram_blocks.FANOUT
+    assert len(ngram_blocks.range_sizes(n_shards)) <= 1 + math.log(n_shards, ngram_blocks.FANOUT)
+
 
 def test_words_with_the_same_short_hash_keep_their_own_counts(spark):
     # Made-up words. Their XXH3 hashes are equal modulo 2**21 - 1 for word1300 and word2670,
@@ -96,6 +117,26 @@ def test_the_job_keeps_good_documents_and_drops_junk(spark, sample_dir):
     assert sum(kept[1]) > 0.98 * len(kept[1]) and sum(kept[0]) < 0.5 * len(kept[0])
 
 
+@pytest.mark.parametrize("n_folds", [1, 2])
+def test_only_unseen_text_sets_the_limit(spark, tmp_path, n_folds):
+    rng = random.Random(1)
+    vocabulary = invented_words(rng, 200)
+    texts = [" ".join(rng.choices(vocabulary, k=50)) for _ in range(200)]
+    rows = [(n, text, "aa") for n, text in enumerate(texts)] + [(None, texts[0], "aa")]
+    labels = [(n, 1, 0) for n in [0, *range(192)]] + [(190, 0, 0), (191, 1, 1), (None, 1, 0)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "lang"])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame(labels, ["doc_id", "quality", "toxic"])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    judged = quality.perplexity_quality(spark, str(tmp_path), n_folds=n_folds).collect()
+    assert sorted(row.doc_id for row in judged if row.trusted) == list(range(190))
+    assert [(row.perplexity, row.kept) for row in judged if row.doc_id is None] == [(None, False)]
+    assert sum(row.kept for row in judged if not row.trusted) >= 9
+    flattery = np.median([row.max_perplexity / row.perplexity for row in judged if row.trusted])
+    assert flattery > 5 if n_folds == 1 else flattery < 1.5
+
+
 def test_each_language_has_its_own_quantile(spark):
     scores = [(n, "aa", 2.0**n) for n in range(1, 5)] + [(n, None, 2.0**n) for n in range(5, 9)]
     scores += [(9, "bb", 4.0), (9, "bb", 4.0), (10, "bb", 4.0), (11, "aa", None), (12, "cc", None)]
