@@ -58,14 +58,14 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sources(documents: DataFrame, min_documents: int = 3, top_terms: int = 200) -> DataFrame:
-    """``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for each source of a language.
+    """``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for a language's sources.
 
     A language keeps the V terms that ``min_documents`` of its texts have, with only A to Z
     lower-cased. Where a source or the whole language has N of them, a term with some count has the
-    share ``1 + 10**9 * (count + 1) // (N + V)``. In the part ``pair``, the item is each other source
-    and the value the divergence from it. In the part ``term``, the items are the ``top_terms`` that
-    the source uses more than its language does, by what each adds to the divergence from that.
-    Ranks go by descending value, and ties to the item that comes first in UTF-8.
+    share ``1 + 10**9 * (count + 1) // (N + V)``. In the part ``pair``, the item is each other
+    source and the value the divergence from it. In the part ``term``, the items are the
+    ``top_terms`` that the source uses more than its language does, by what each adds to the
+    divergence from that. Ranks go by descending value, and ties to the item that is first in UTF-8.
 
     A null text, language or source counts as empty. A source without any kept term is still paired,
     with the value 0 if the language has none. Every row counts in full, however long and even if it

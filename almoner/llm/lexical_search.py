@@ -204,7 +204,8 @@ class ImpactLists:
             is_of_use = is_candidate[self.docs[places]]
             places, lists = places[is_of_use], lists[is_of_use]
             np.add.at(lower, self.docs[places], weights[lists] * self.impacts[places])
-            met_docs, met_lists = np.append(met_docs, self.docs[places]), np.append(met_lists, lists)
+            met_docs = np.append(met_docs, self.docs[places])
+            met_lists = np.append(met_lists, lists)
 
             # A list can add its head's impact at most, and nothing to a document that it has shown.
             at_head = np.where(heads < ends, weights * self.impacts[heads], 0)

@@ -38,7 +38,7 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
     Every row is returned with all of its columns. ``n_lines_kept`` and ``n_lines_removed`` are
     added, or replace columns of those names. A null text stays null, and a row with a null id takes
     no part and stays as it is. Rows that repeat an id are one document and keep the same line
-    numbers; each counts only the lines that it has.
+    numbers; each counts only the lines that it has. An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     line = F.col("line")

@@ -39,7 +39,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # That pattern decides on a piece by the next two characters at most.
 PATTERN_LOOKAHEAD = 2
 
-# The bytes that stand for themselves in the vocabulary's spelling. All others are numbered from 256.
+# The bytes that stand for themselves in the vocabulary's spelling. Others are numbered from 256.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 SLICE_BYTES = 2**20
@@ -120,7 +120,9 @@ def stream_decode(
     return tokens.withColumn("decoded", decode("packed_ids"))
 
 
-def load_vocabulary(folder: str | None = None, file_name: str = VOCABULARY_FILE) -> "WordVocabulary":
+def load_vocabulary(
+    folder: str | None = None, file_name: str = VOCABULARY_FILE
+) -> "WordVocabulary":
     """Read a file of the ``tokenizers`` library. The folder defaults to ``$TOKENIZER_DIR``."""
     described = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes())
     model, steps = described["model"], (described["normalizer"] or {}).get("normalizers", [])
@@ -153,7 +155,7 @@ def learn_normalizer() -> "Normalizer":
 
     # Between the marks of the highest and the lowest class, any other mark has to move.
     affected = [c for c in characters if unicodedata.combining(c) or unicodedata.decomposition(c)]
-    probes = [f"aͅ{character}̴" for character in affected]
+    probes = [f"a\u0345{character}\u0334" for character in affected]
     unknown = set()
     for character, probe, seen in zip(affected, probes, by_library(normalizers.NFD(), probes)):
         if seen != unicodedata.normalize("NFD", probe):
@@ -176,10 +178,10 @@ class Normalizer:
 
     @staticmethod
     def last_safe_cut(text: str, end: int) -> int:
-        """The last place up to ``end`` at which neither a mark nor a trailing Hangul jamo stands."""
+        """The last place up to ``end`` that has neither a mark nor a trailing Hangul jamo."""
         for place in range(end, 0, -1):
-            character = text[place]
-            if unicodedata.category(character)[0] != "M" and not "ᅠ" <= character <= "ᇿ":
+            is_jamo = "\u1160" <= text[place] <= "\u11ff"
+            if not is_jamo and not unicodedata.category(text[place]).startswith("M"):
                 return place
         return 0
 
@@ -243,7 +245,7 @@ class WordVocabulary:
         return max(reach.values())
 
     def merge(self, data: bytes, ends_piece: bool) -> list[int]:
-        """The tokens of ``data``: the lowest-ranked pair merges first, and of equals the leftmost."""
+        """The tokens of ``data``. The leftmost pair of the lowest rank always merges next."""
         rank_of, made = self.ranks.get, self.made
         ids = [self.byte_ids[byte] for byte in data]
         if ends_piece:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import invented_words, with_columns_named
@@ -28,10 +29,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     rows = [(n, text, "aa" if n < 19 else None, None, len(text or "")) for n, text in texts.items()]
     documents = write_inputs(spark, tmp_path, rows, [(1, question), (2, None)])
 
-    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
-    batch_bytes = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    settings = spark.conf.getAll
     tokens = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == batch_bytes
+    assert spark.conf.getAll == settings
 
     clean = set(range(20))
     survivors = [{24, 25, 26, 27}, {25, 26, 27}, {25, 27}, {25}]
@@ -82,6 +82,42 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
         assert {row[column] for row in kept for column in clashing} == {"true", "false"}
 
 
+def test_near_copies_go_although_line_dedup_has_taken_their_shared_lines(spark, tmp_path):
+    rng = random.Random(9)
+    originals = [[" ".join(invented_words(rng, 40)) for _ in range(8)] for _ in range(20)]
+    copies = [[f"{lines[0]} new words", f"new words {lines[1]}", *lines[2:]] for lines in originals]
+    rows = [(n, "\n".join(lines), "aa", None, None) for n, lines in enumerate(originals + copies)]
+    documents = write_inputs(spark, tmp_path, rows, [])
+
+    rewritten = corpus_pipeline.drop_repeated_lines(spark, documents, str(tmp_path)).checkpoint()
+    assert rewritten.count() == 40
+    unrelated = F.when(F.col("doc_id") == 39, "another text").otherwise(F.col("text"))
+    kept = corpus_pipeline.keep_one_of_each_group(
+        spark, rewritten.withColumn("text", unrelated).where("doc_id > 0"), str(tmp_path)
+    )
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(1, 21), 39]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_inputs(spark, tmp_path, [(1, "text", None, None, None)], [])
+    begun = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            begun.append(name)
+            is_first_try = begun == ["a", "b"]
+            stop = F.raise_error("stop made up for the test") if is_first_try else F.lit(name)
+            return docs.withColumn("text", F.concat("text", stop))
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    with pytest.raises(Exception, match="made up"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").first().text == "textabc"
+    assert begun == ["a", "b", "b", "c"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

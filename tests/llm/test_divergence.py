@@ -36,7 +36,8 @@ def audit_by_brute_force(documents, top_terms):
                 for other, theirs in by_source.items()
                 if other != source
             }
-            terms = {t: (own[t] - q) ** 2 // q for t, q in overall.items() if counted[t] and own[t] > q}
+            overused = {t: q for t, q in overall.items() if counted[t] and own[t] > q}
+            terms = {term: (own[term] - q) ** 2 // q for term, q in overused.items()}
             for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
                 ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
                 for rank, item in enumerate(ranked, 1):
@@ -51,8 +52,8 @@ def test_the_job_matches_sql(spark, sample_dir):
 
 def test_odd_rows_and_ties_match_brute_force(spark, as_if_large):
     rng = random.Random(0)
-    words = [*invented_words(rng, 300), "Éa", "éa", "￿", "😀", "A1b"]
-    sources = ["hot"] * 5 + ["a", "b", "￿", "😀", "", None]
+    words = [*invented_words(rng, 300), "Éa", "éa", "\uffff", "😀", "A1b"]
+    sources = ["hot"] * 5 + ["a", "b", "\uffff", "😀", "", None]
     documents = [
         (rng.choice(["x", "y", None]), rng.choice(sources), " ".join(rng.choices(words, k=12)))
         for _ in range(400)

@@ -15,7 +15,7 @@ def terms_of(text):
 
 
 def rank_by_brute_force(documents, queries, k):
-    counted = [(doc_id, Counter(terms_of(text))) for doc_id, text in documents if doc_id is not None]
+    counted = [(n, Counter(terms_of(text))) for n, text in documents if n is not None]
     n_documents = sum(bool(tfs) for _, tfs in counted)
     n_terms = sum(tfs.total() for _, tfs in counted)
     dfs = Counter(term for _, tfs in counted for term in tfs)
@@ -38,7 +38,8 @@ def rank_by_brute_force(documents, queries, k):
 
 def search(spark, documents, queries, k):
     frame = with_columns_named(spark.createDataFrame(documents, DOCUMENT_SCHEMA), "terms", "score")
-    items = with_columns_named(spark.createDataFrame(queries, "item_id string, text string"), "term")
+    items = spark.createDataFrame(queries, "item_id string, text string")
+    items = with_columns_named(items, "term", "count")
     return lexical_search.search_index(lexical_search.build_index(frame), items, k).collect()
 
 

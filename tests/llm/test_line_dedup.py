@@ -88,3 +88,11 @@ def test_rows_that_share_an_id_count_only_their_own_lines(spark):
     result = remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
     counts = {row.text: (row.n_lines_kept, row.n_lines_removed) for row in result.collect()}
     assert counts == {"one\ntwo\nthree": (3, 0), "one": (1, 0), None: (0, 0), "four": (1, 1)}
+
+
+def test_edits_count_in_lines_of_any_length_if_asked(spark):
+    rows = [(1, "a\ncat\nxyz"), (2, "b\ncut\ncats\nxyzzy")]
+    documents = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
+    assert sorted(remove_repeated_lines(documents).select("doc_id", "text").collect()) == rows
+    rewritten = remove_repeated_lines(documents, min_edited_chars=1).select("doc_id", "text")
+    assert sorted(rewritten.collect()) == [(1, "a\ncat\nxyz"), (2, "xyzzy")]

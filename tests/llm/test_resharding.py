@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from almoner.llm import resharding
 from almoner.llm.resharding import load_corpus, measure_corpus, read_shards, reshard
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
 from tests.support import read_table
 
 
@@ -68,9 +68,10 @@ def test_only_the_files_that_a_cut_falls_into_are_rewritten(spark, tmp_path, mon
     assert not (tmp_path / "merged" / "blocks").exists()
 
 
-def test_tables_with_fewer_rows_than_shards(spark, tmp_path):
+def test_tables_with_fewer_rows_than_shards_and_clashing_columns(spark, tmp_path):
     for n_rows in (0, 1):
         documents = spark.createDataFrame([(1, "x" * 10**6)][:n_rows], DOCUMENT_SCHEMA)
+        documents = with_columns_named(documents, "slot", "shard")
         documents.write.parquet(f"{tmp_path}/{n_rows}/documents.parquet")
         placed = resharding.shard_assignments(spark, f"{tmp_path}/{n_rows}").collect()
         assert [(row.doc_id, row.slot) for row in placed] == [(1, 0)][:n_rows]

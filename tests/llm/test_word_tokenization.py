@@ -14,7 +14,7 @@ from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
 from tests.support import plan_of, read_table
 
 FRAGMENTS = [
-    *"aeinrstlvdm'!. \n\t\x1c\xa01Σİ😀̣́각᷶",
+    *"aeinrstlvdm'!. \n\t\x1c\xa01Σİ😀\u0301\u0323\u1100\u1161\u11a8\u1df6",
     *["'ll", "'re", "<|endoftext|>", "<|startof", "text|>", "</w>", "ing", "the"],
 ]
 
@@ -60,7 +60,8 @@ def test_odd_rows_are_encoded_each_on_its_own(spark, vocabulary, library):
     assert "Exchange" not in plan_of(decoded)
     for (doc_id, text), row in zip(rows, decoded.collect(), strict=True):
         ids = ids_by(library, text)
-        assert row == (doc_id, packed(ids), len(ids), library.decode(ids, skip_special_tokens=False))
+        listed = library.decode(ids, skip_special_tokens=False)
+        assert row == (doc_id, packed(ids), len(ids), listed)
     assert word_tokenization.stream_encode(frame.limit(0), vocabulary).collect() == []
 
 
@@ -85,7 +86,7 @@ def test_every_code_point_matches_the_library(vocabulary, library):
     characters = list(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
     characters += map(chr, range(0x40000, 0x110000, 97))
     texts = [
-        "".join(f"a{c}̴'s{c}" for c in characters[at : at + 8]) + " \U00011935\U00011930"
+        "".join(f"a{c}\u0334's{c}" for c in characters[at : at + 8]) + " \U00011935\U00011930"
         for at in range(0, len(characters), 8)
     ]
     for text, encoding in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
