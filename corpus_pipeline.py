@@ -11,24 +11,46 @@ Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.functions.skew import split_by_key_filter
 from almoner.llm.language import LETTER, identify_languages, train_language_model
 from almoner.llm.line_dedup import remove_repeated_lines
-from almoner.llm.near_duplicates import drop_near_duplicates
+from almoner.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from almoner.llm.screening import find_benchmark_passages
 from almoner.llm.tokenization import BytePairCodec, encode_documents
-from almoner.workspace import new_work_dir
+from almoner.sources.files import list_files
+from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # Text without a letter, or in a script that no learned language uses, scores below this.
 MIN_LANGUAGE_SCORE = 0.1
 
-# A batch of texts on its way to Python is held several times, outside the executor's heap. The
-# stages that send texts there lower the session's limit on a batch, which is 64 MB by default.
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 * 2**20
+NEAR_COPY_SIMILARITY = 0.8
+
+# A batch of texts on its way to Python is held several times, outside the executor's heap, so the
+# default limit of 64 MB is lowered. Without isolation, all stages share the same Python workers.
+STAGE_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * 2**20,
+    "spark.sql.artifact.isolation.enabled": False,
+}
+
+
+def with_stage_settings(docs: DataFrame) -> DataFrame:
+    """``docs`` in a copy of their session that has `STAGE_SETTINGS`. Their own stays as it is."""
+    spark, view = docs.sparkSession, f"stage_{uuid.uuid4().hex}"
+    ensure_checkpoint_dir(spark)
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | STAGE_SETTINGS).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    docs.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +59,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A missing ``lang`` is filled with the prediction. A corpus without any labels has nothing to be
     held against, and loses only the documents without a letter, null and empty texts among them.
     Each row is judged on its own, whether its id is null or repeated. A tie between languages goes
-    to the one that sorts first.
+    to the one that sorts first. Very long texts are learned from and judged in full.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    docs = with_stage_settings(docs)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
@@ -71,11 +93,47 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by 80% or more shared five-word shingles, keep the lowest id.
 
+    Line dedup takes from a near copy just the lines that gave it away, and leaves the edited ones.
+    So the documents are compared twice: as they stand in the folder's ``documents``, and as they
+    are now. The first counts only for a text that is what is left of the one with its id there.
+
     Null and wordless texts and rows with a null id are connected with nothing, and stay. Of rows
     that repeat both id and text, one stays.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return drop_near_duplicates(docs, threshold=0.8)
+    docs = with_stage_settings(docs)
+    raw = docs.sparkSession.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    gone = raw.select("doc_id").dropna().join(docs.select("doc_id"), "doc_id", "left_anti")
+    raw = without_ids(raw, gone.distinct().checkpoint())
+    copies = (
+        find_near_duplicates(raw, NEAR_COPY_SIMILARITY)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"))
+        .where(~F.col("kept"))
+        .select("doc_id")
+        .checkpoint()
+    )
+
+    def lines_of_copies(rows: DataFrame, name: str) -> DataFrame:
+        likely, _ = split_by_key_filter(rows, copies, "doc_id")
+        return likely.select("doc_id", F.transform(F.split("text", "\n"), F.md5).alias(name))
+
+    remains = (
+        lines_of_copies(docs, "now")
+        .join(lines_of_copies(raw, "before").join(copies, "doc_id"), "doc_id")
+        .where(F.array_size(F.array_except("now", "before")) == 0)
+        .select("doc_id")
+        .distinct()
+        .checkpoint()
+    )
+    return drop_near_duplicates(without_ids(docs, remains), NEAR_COPY_SIMILARITY)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less those with one of the checkpointed ``ids``. Hardly any others are shuffled."""
+    has_id = F.col("doc_id").isNotNull()
+    suspects, others = split_by_key_filter(docs.where(has_id), ids, "doc_id")
+    cleared = suspects.join(ids, "doc_id", "left_anti")
+    return others.unionByName(cleared).unionByName(docs.where(~has_id))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +142,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row is judged on its own, whether its id is null or repeated. Null and empty texts stay,
     and null or wordless items hit nothing.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    docs = with_stage_settings(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return (
         find_benchmark_passages(docs.select("text", F.struct("*").alias("doc")), benchmark)
@@ -99,7 +157,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gives one row, whether its id is null or repeated. A null text counts as empty, and
     has no tokens. Further columns are left out.
     """
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    docs = with_stage_settings(docs)
     return encode_documents(docs, BytePairCodec.load(), round_trip=True).select(
         "doc_id", "token_ids", "n_tokens", F.col("decoded").cast("string").alias("text")
     )
@@ -117,18 +175,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last one's result.
 
-    Each stage writes a new dataset of its own name in ``output_dir``, which defaults to a new
-    folder below ``spark.checkpoint.dir``. The session's limit on a batch is put back at the end.
+    Each stage writes a dataset of its own name in ``output_dir``, which defaults to a new folder
+    below ``spark.checkpoint.dir``. Given the folder of a run that was stopped, this goes on after
+    the last stage that was finished there. Take a new folder for new inputs.
     """
     output_dir = output_dir or new_work_dir(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    batch_bytes = spark.conf.get(BATCH_SETTING)
-    try:
-        for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-            docs = spark.read.parquet(f"{output_dir}/{name}")
-    finally:
-        spark.conf.set(BATCH_SETTING, batch_bytes)
+    docs, is_resuming = spark.read.parquet(f"{sf_dir}/documents.parquet"), True
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        is_resuming = is_resuming and bool(list_files(spark, folder, pattern="_SUCCESS"))
+        if not is_resuming:
+            stage(spark, docs, sf_dir).write.parquet(folder, mode="overwrite")
+        docs = spark.read.parquet(folder)
     return docs
 
 
