@@ -16,7 +16,7 @@ n-grams of a frequent v are split over several shards by w, and none is stored t
 N-grams travel in the blocks of `ngram_blocks`. The empty word is a document's edge.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
@@ -146,14 +146,14 @@ class TrigramModel:
 
 
 def perplexity_quality(
-    spark: SparkSession, data_dir: str, keep_share: float = 0.9, n_folds: int = 1
+    spark: SparkSession, data_dir: str, keep_share: float = 0.9, n_folds: int = 10
 ) -> DataFrame:
     """Score the folder's ``documents`` by a model of those that ``labels`` call good and not toxic.
 
-    A model flatters the text that it has seen, so only unseen text sets a language's limit, and the
-    best ``keep_share`` of that is ``kept``. The ``trusted`` documents are held to the same limit.
-    With two or more ``n_folds``, each fold of them is scored by a model of the others instead, at
-    the cost of as many more trainings, and then they count as unseen.
+    The best ``keep_share`` of each language is ``kept``. A model flatters the text that it has
+    seen, so the limit comes from unseen text alone: one of ``n_folds`` of the trusted documents is
+    held out of the training, and its scores stand for all of them. Each row's ``role`` is
+    ``trained``, ``held_out`` or ``other``.
 
     Repeated labels count once, and a document with a label against it is not trusted. A row with a
     null id or without words has no perplexity and is not kept. An empty table gives no rows.
@@ -164,29 +164,20 @@ def perplexity_quality(
 
     is_trusted = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
     judged = labels.dropna(subset="doc_id").groupBy("doc_id").agg(is_trusted.alias("trusted"))
-    trusted_ids = judged.where(F.col("trusted")).checkpoint()
-    candidates, _ = split_by_key_filter(documents.select("doc_id", "text"), trusted_ids, "doc_id")
+    role = F.when(F.pmod(F.hash("doc_id"), n_folds) == 0, "held_out").otherwise("trained")
+    roles = judged.where(F.col("trusted")).select("doc_id", role.alias("role")).checkpoint()
+    trained_ids = roles.where(F.col("role") == "trained")
+    candidates, _ = split_by_key_filter(documents.select("doc_id", "text"), trained_ids, "doc_id")
     # Few documents pass the filter by mistake, so it is those that the texts are joined with.
-    strays = candidates.select("doc_id").join(trusted_ids, "doc_id", "left_anti").checkpoint()
-    trusted = candidates.where(F.col("doc_id").isNotNull()).join(
+    strays = candidates.select("doc_id").join(trained_ids, "doc_id", "left_anti").checkpoint()
+    trained = candidates.where(F.col("doc_id").isNotNull()).join(
         F.broadcast(strays) if fits_broadcast(strays) else strays, "doc_id", "left_anti"
     )
 
-    scores = score_perplexity(documents, train_trigram_model(trusted))
-    if n_folds > 1:
-        scores = scores.join(trusted_ids, "doc_id", "left_anti")
-        for fold in range(n_folds):
-            is_held_out = F.pmod(F.hash("doc_id"), n_folds) == fold
-            model = train_trigram_model(trusted.where(~is_held_out))
-            scores = scores.union(score_perplexity(trusted.where(is_held_out), model, n_passes=1))
-    scored = (
-        documents.select("doc_id", "lang")
-        .join(scores, "doc_id", "left")
-        .join(trusted_ids, "doc_id", "left")
-        .fillna({"trusted": False})
-    )
-    is_seen = F.col("trusted") & F.lit(n_folds <= 1)
-    return keep_best_by_language(scored, keep_share, is_seen, carried=["trusted"])
+    scores = score_perplexity(documents, train_trigram_model(trained))
+    scored = documents.select("doc_id", "lang").join(scores, "doc_id", "left")
+    role = F.coalesce("role", F.lit("other"))
+    return keep_best_by_language(scored.join(roles, "doc_id", "left"), keep_share, role)
 
 
 def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramModel:
@@ -479,32 +470,34 @@ def score_perplexity(documents: DataFrame, model: TrigramModel, n_passes: int =
 
 
 def keep_best_by_language(
-    scores: DataFrame,
-    keep_share: float = 0.9,
-    is_seen: Column | bool = False,
-    carried: Sequence[str] = (),
+    scores: DataFrame, keep_share: float = 0.9, role: Column | None = None
 ) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity``, with the language's ``max_perplexity`` and ``kept``.
+    """``doc_id``, ``lang``, ``perplexity``, the language's ``max_perplexity``, ``kept``, ``role``.
 
-    ``max_perplexity`` is the ``keep_share`` quantile over all scored rows of the language but those
-    that the model has seen, rounded up to a thousandth of a bit. On that grid a language has a
-    bounded number of steps, however many rows it has. Ties are all kept, and so are seen rows where
-    no other sets a limit. A null language is one of its own, and a row without a perplexity is not
-    kept. Of further columns, only the ``carried`` ones are returned.
+    ``max_perplexity`` is the ``keep_share`` quantile over the scored rows of the language, rounded
+    up to a thousandth of a bit. On that grid a language has a bounded number of steps, however many
+    rows it has. Rows whose ``role`` is ``trained`` pass their weight in it to those that are
+    ``held_out``, and are all kept where no other row sets a limit. Ties are all kept. A null
+    language is one of its own, and a row without a perplexity is not kept.
     """
     ensure_checkpoint_dir(scores.sparkSession)
-    step, is_seen = F.ceil(F.log2("perplexity") * 1000).alias("step"), F.lit(is_seen)
-    stepped = scores.select("doc_id", "lang", "perplexity", step, is_seen.alias("seen"), *carried)
-    stepped = stepped.checkpoint()
+    step = F.ceil(F.log2("perplexity") * 1000).alias("step")
+    role = (F.lit("other") if role is None else role).alias("role")
+    stepped = scores.select("doc_id", "lang", "perplexity", step, role).checkpoint()
 
     language = Window.partitionBy("lang")
-    share_so_far = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    counts = [F.count_if(F.col("role") == r).alias(r) for r in ("trained", "held_out", "other")]
+    n_trained, n_held_out = (F.sum(name).over(language) for name in ("trained", "held_out"))
+    stands_for = 1 + n_trained / F.greatest(n_held_out, F.lit(1))
+    share_so_far = F.sum("weight").over(language.orderBy("step")) / F.sum("weight").over(language)
     limits = (
-        stepped.where(F.col("step").isNotNull() & ~F.col("seen"))
+        stepped.where(F.col("step").isNotNull())
         .groupBy("lang", "step")
-        .count()
+        .agg(*counts)
+        .withColumn("weight", F.col("other") + F.col("held_out") * stands_for)
+        .where(F.col("weight") > 0)
         .withColumn("share", share_so_far)
-        .where(F.col("share") >= keep_share)
+        .where(F.round("share", 12) >= keep_share)
         .groupBy(F.col("lang").alias("limit_lang"))
         .agg(F.min("step").alias("last_step"))
         .checkpoint()
@@ -519,7 +512,7 @@ def keep_best_by_language(
         "perplexity",
         F.pow(2, F.col("last_step") / 1000).alias("max_perplexity"),
         F.coalesce(F.col("step") <= F.col("last_step"), F.col("step").isNotNull()).alias("kept"),
-        *carried,
+        "role",
     )
 
 

@@ -117,8 +117,7 @@ def test_the_job_keeps_good_documents_and_drops_junk(spark, sample_dir):
     assert sum(kept[1]) > 0.98 * len(kept[1]) and sum(kept[0]) < 0.5 * len(kept[0])
 
 
-@pytest.mark.parametrize("n_folds", [1, 2])
-def test_only_unseen_text_sets_the_limit(spark, tmp_path, n_folds):
+def test_only_unseen_text_sets_the_limit(spark, tmp_path):
     rng = random.Random(1)
     vocabulary = invented_words(rng, 200)
     texts = [" ".join(rng.choices(vocabulary, k=50)) for _ in range(200)]
@@ -129,12 +128,23 @@ def test_only_unseen_text_sets_the_limit(spark, tmp_path, n_folds):
     labels = spark.createDataFrame(labels, ["doc_id", "quality", "toxic"])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
-    judged = quality.perplexity_quality(spark, str(tmp_path), n_folds=n_folds).collect()
-    assert sorted(row.doc_id for row in judged if row.trusted) == list(range(190))
+    judged = quality.perplexity_quality(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in judged if row.role != "other") == list(range(190))
     assert [(row.perplexity, row.kept) for row in judged if row.doc_id is None] == [(None, False)]
-    assert sum(row.kept for row in judged if not row.trusted) >= 9
-    flattery = np.median([row.max_perplexity / row.perplexity for row in judged if row.trusted])
-    assert flattery > 5 if n_folds == 1 else flattery < 1.5
+    # All texts are alike, so the few that are not trusted must not all go.
+    assert sum(row.kept for row in judged if row.role == "other") >= 7
+    trained = max(row.perplexity for row in judged if row.role == "trained")
+    assert trained < min(row.perplexity for row in judged if row.role == "held_out")
+    assert trained < judged[0].max_perplexity
+
+
+def test_held_out_rows_stand_for_the_trained_ones(spark):
+    rows = [("aa", 2.0, "trained")] * 6 + [("aa", 8.0, "held_out"), ("aa", 16.0, "held_out")]
+    rows += [("aa", 32.0, "other"), ("aa", 64.0, "other"), ("bb", 2.0, "trained")]
+    frame = spark.createDataFrame(rows, ["lang", "perplexity", "role"])
+    judged = quality.keep_best_by_language(frame.withColumn("doc_id", frame.role), 0.8, frame.role)
+    limits = {row.lang: row.max_perplexity for row in judged.collect()}
+    assert limits == {"aa": 16, "bb": None} and judged.where("NOT kept").count() == 2
 
 
 def test_each_language_has_its_own_quantile(spark):
