@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from almoner.functions.skew import N_SALTS, with_neighbours
 from almoner.schemas import HIGH_RATING, PROFILE_COLUMNS
 from almoner.sources.tables import (
+    MIN_PARTITIONS,
     change_rows,
     create_table,
     open_table,
@@ -314,11 +315,12 @@ def charity_table_lifecycle(
     Returns the rows that the table held after the inserts, with the ``seq`` of their calls and
     whether each was ``high_rated`` and ``removed``.
     """
+    n_partitions = MIN_PARTITIONS if table else 0
     table = table or f"{trial_database(spark)}.charities"
     writes = spark.read.parquet(f"{data_dir}/charity_writes.parquet")
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
 
-    create_table(spark, table, {**PROFILE_COLUMNS, "seq": "INTEGER"})
+    create_table(spark, table, {**PROFILE_COLUMNS, "seq": "INTEGER"}, n_partitions)
     write_rows(writes.drop("called_at", "on_conflict"), table)
 
     # Spark orders NaN above every number.

@@ -40,7 +40,13 @@ from almoner.sources.files import (
     read_key_file,
     read_saved_pages,
 )
-from almoner.sources.tables import append_rows, create_table, partitions_for, trial_table
+from almoner.sources.tables import (
+    MIN_PARTITIONS,
+    append_rows,
+    create_table,
+    partitions_for,
+    trial_table,
+)
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 # What a run can do with a key.
@@ -389,7 +395,7 @@ def ingest_saved_pages(
     """
     table = table or trial_table(spark, f"{folder}/charities.parquet", for_append=True)
     outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/saved_page_outcomes"
-    create_table(spark, table, PROFILE_COLUMNS)
+    create_table(spark, table, PROFILE_COLUMNS, MIN_PARTITIONS)
     spark.catalog.refreshTable(table)
     stored = spark.table(table).select("ein")
 

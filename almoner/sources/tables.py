@@ -1,9 +1,9 @@
 """Parquet tables in the Spark catalog that have a unique key and are updated in place.
 
 Parquet has no constraints and no updates. The key is a table property that the writing jobs honour,
-and an update overwrites the rows around it. So that those are few, a keyed table is partitioned by
-a hash of its key. The partitions are the Spark table ``<name>__partitions``, and the name itself is
-a view of them with just the declared columns.
+and an update overwrites the rows around it. So that those are few, the jobs partition the tables
+that they create by a hash of the key. The partitions are the Spark table ``<name>__partitions``,
+and the name itself is a view of them with just the declared columns.
 
 Spark's overwrite is not atomic, so readers are led around it:
 
@@ -100,13 +100,13 @@ def partitions_for(n_rows: int) -> int:
 
 
 def create_table(
-    spark: SparkSession, table: str, columns: Mapping[str, str], n_partitions: int | None = None
+    spark: SparkSession, table: str, columns: Mapping[str, str], n_partitions: int = 0
 ) -> None:
     """Create ``table`` unless it exists, whatever columns the existing one has.
 
     ``columns`` maps each name to one of `COLUMN_TYPES`. The type of at most one column is followed
-    by ``UNIQUE``, which makes it the table's key. A keyed table is partitioned by a hash of that
-    key, unless ``n_partitions`` is 0. `compact_table` fits their number to a table that has grown.
+    by ``UNIQUE``, which makes it the table's key. With ``n_partitions``, the rows are partitioned
+    by a hash of that key. `partitions_for` gives a good number, and `compact_table` fits it later.
     """
     fields, keys = [], []
     for name, declaration in columns.items():
@@ -123,8 +123,7 @@ def create_table(
 
     if spark.catalog.tableExists(table):
         return
-    if keys and n_partitions != 0:
-        n_partitions = n_partitions or MIN_PARTITIONS
+    if n_partitions:
         _create_partitioned(spark, table, StructType(fields), keys[0], n_partitions)
     else:
         spark.sql(

@@ -49,6 +49,7 @@ from almoner.sources.files import (
     scan_csv_lines,
 )
 from almoner.sources.tables import (
+    MIN_PARTITIONS,
     PARTITION,
     add_columns,
     append_rows,
@@ -306,7 +307,7 @@ def upsert_stream(
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     output_dir = output_dir or new_work_dir(spark, "upsert-stream")
     ensure_checkpoint_dir(spark)
-    create_table(spark, table, PROFILE_COLUMNS, n_partitions)
+    create_table(spark, table, PROFILE_COLUMNS, n_partitions or MIN_PARTITIONS)
     add_columns(spark, table, StructType().add("source_seq", "long"))
     tombstones = KeyedLog.open(
         spark,
