@@ -149,10 +149,26 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def sort_order(ngrams: np.ndarray) -> np.ndarray:
-    """The order that sorts n-grams. A plain sort for each row is far faster than ``np.lexsort``."""
+    """The order that sorts n-grams.
+
+    Plain sorts are far faster than ``np.lexsort``. Each takes keys made of an n-gram's place and of
+    as many of its last words as fit beside that.
+    """
     order = places = np.arange(ngrams.shape[1])
-    for row in ngrams[::-1]:
-        order = order[np.sort(pair_keys(row[order], places)) & (2**32 - 1)]
+    place_bits, word_bits = len(places).bit_length(), int(ngrams.max(initial=1)).bit_length()
+    n_at_once = (63 - place_bits) // word_bits
+    for end in range(len(ngrams), 0, -n_at_once):
+        keys = np.zeros(len(places), np.int64)
+        for row in ngrams[max(end - n_at_once, 0) : end]:
+            keys <<= word_bits
+            keys |= row
+        if order is not places:
+            keys = keys[order]
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= 2**place_bits - 1
+        order = keys if order is places else order[keys]
     return order
 
 
@@ -175,7 +191,8 @@ def pack_values(values: np.ndarray) -> list[bytes]:
 
 
 def unpack_values(row: dict) -> np.ndarray:
-    return np.array([unpack(each) for each in row["values"]], np.int64)
+    """The rows of values, in the narrowest type that holds them all."""
+    return np.array([unpack(each) for each in row["values"]])
 
 
 def pack_block(block: Block, kind: int) -> dict:
@@ -204,7 +221,7 @@ def unpack_block(row: dict) -> Block:
     words, values = pc.split_pattern(spelled, " ").flatten(), unpack_values(row)
     ngrams = np.array([unpack(each) for each in row["ngrams"]], np.int32)
     if row["kind"] == REQUESTS:
-        values = values.cumsum(axis=1)
+        values = values.cumsum(axis=1, dtype=np.int64)
     else:
         ngrams[:2] = ngrams[:2].cumsum(axis=1) % len(words)
     return Block(words, ngrams, values)

@@ -41,6 +41,7 @@ from almoner.llm.ngram_blocks import (
     Block,
     deal,
     join_blocks,
+    narrow,
     pack_block,
     pack_values,
     pair_keys,
@@ -194,7 +195,7 @@ def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramMode
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered_slices(batches, SLICE_BYTES):
             words, trigrams, rows = find_trigrams(batch["text"])
-            ones = np.ones((1, len(rows)), np.int64)
+            ones = np.ones((1, len(rows)), np.int8)
             yield from layout.deal(sum_counts(Block(*rank_words(words, trigrams), ones)), TRIGRAMS)
 
     def describe_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +203,8 @@ def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramMode
         for row in rows_of(batches):
             words, (v, u, w), (counts,) = unpack_block(row)
             starts = run_starts(pair_keys(v, u))
-            sums = np.add.reduceat(with_classes(counts), starts, axis=1)
-            of_context = np.repeat(sums[1:], np.diff(starts, append=len(v)), axis=1)
+            sums = narrow(np.add.reduceat(with_classes(counts), starts, axis=1, dtype=np.int64))
+            of_context = np.repeat(narrow(sums[1:]), np.diff(starts, append=len(v)), axis=1)
             trigrams = Block(words, np.stack([v, w, u]), np.vstack([counts, of_context]))
             contexts = Block(words, np.stack([u[starts], v[starts]]), sums)
             yield from layout.deal(trigrams.in_order(), TRIGRAMS)
@@ -261,14 +262,15 @@ def plan_layout(texts: DataFrame, min_shards: int) -> Layout:
 
 def with_classes(counts: np.ndarray) -> np.ndarray:
     """Four rows: ``counts``, and whether each is 1, 2, and 3 or more."""
-    return np.array([counts, counts == 1, counts == 2, counts >= 3], np.int64)
+    return np.array([counts, counts == 1, counts == 2, counts >= 3], counts.dtype)
 
 
 def sum_counts(block: Block) -> Block:
     """The distinct n-grams in ascending order, with the sum of the counts of each."""
     words, ngrams, counts = block.in_order()
     starts = run_starts(ngrams)
-    return Block(words, ngrams.take(starts, axis=1), np.add.reduceat(counts, starts, axis=1))
+    sums = np.add.reduceat(counts, starts, axis=1, dtype=np.int64)
+    return Block(words, ngrams.take(starts, axis=1), narrow(sums))
 
 
 def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,6 +92,12 @@ def test_a_task_cuts_few_blocks_for_any_number_of_shards(n_shards):
     assert len(ngram_blocks.range_sizes(n_shards)) <= 1 + math.log(n_shards, ngram_blocks.FANOUT)
 
 
+@pytest.mark.parametrize("n_words", [1, 50, 2**22, 2**31 - 1])
+def test_ngrams_are_sorted_stably_for_a_vocabulary_of_any_size(n_words):
+    ngrams = np.random.default_rng(0).choice([0, n_words // 2, n_words - 1], (3, 5000))
+    assert (ngram_blocks.sort_order(ngrams.astype(np.int32)) == np.lexsort(ngrams[::-1])).all()
+
+
 def test_words_with_the_same_short_hash_keep_their_own_counts(spark):
     # Made-up words. Their XXH3 hashes are equal modulo 2**21 - 1 for word1300 and word2670,
     # which are both trusted, and for word3009 and word3753, of which only the first is.
