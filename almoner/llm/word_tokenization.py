@@ -19,7 +19,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -46,11 +46,11 @@ SLICE_BYTES = 2**20
 CHUNK_CHARS = 2**14
 CHUNK_IDS = 2**14
 
-# The ids of so many short words are remembered, which takes some 50 MB.
-REMEMBERED_WORDS = 2**18
+# The ids of so many short words are remembered, and of as many pieces, which takes some 130 MB.
+REMEMBERED_WORDS = 2**19
 SHORT_WORD_CHARS = 40
 
-NO_MERGE = 2**31
+NO_MERGE = 2**30 - 1
 
 
 def streamed_token_digests(
@@ -172,6 +172,8 @@ class Normalizer:
     def apply(self, text: str) -> str:
         if text.isascii():
             return text.lower()
+        if unicodedata.is_normalized("NFC", text):
+            return text.translate(self.lowercase)
         parts = self.unknown.split(text)
         parts[::2] = [unicodedata.normalize("NFC", part) for part in parts[::2]]
         return "".join(parts).translate(self.lowercase)
@@ -209,7 +211,7 @@ class WordVocabulary:
         letters = sorted(byte_of, key=byte_of.get)
         self.byte_ids = [ids[letter] for letter in letters]
         self.last_byte_ids = [ids[letter + suffix] for letter in letters]
-        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.pairs = [(ids[left], ids[right]) for left, right in merges]
         self.made = [ids[left + right] for left, right in merges]
 
         # A merged token has the bytes of its parts, so a suffix is never taken for plain text.
@@ -222,12 +224,17 @@ class WordVocabulary:
             self.contents[self.last_byte_ids[byte]] = bytes([byte]) + b" "
         for spelling, number in specials.items():
             self.contents[number] = spelling.encode() + b" "
-        for (left, right), made in zip(self.ranks, self.made):
+        for (left, right), made in zip(self.pairs, self.made):
             if not self.contents[left] or not self.contents[right] or self.contents[made]:
                 raise ValueError("Each merge has to make a new token of two earlier ones.")
             self.contents[made] = self.contents[left] + self.contents[right]
         self.lookahead = self.sufficient_lookahead()
 
+        # For each token, the rank of its merge with each token that can follow it.
+        self.ranks = [{} for _ in range(n_ids)]
+        for rank, (left, right) in enumerate(self.pairs):
+            self.ranks[left][right] = rank
+
     def sufficient_lookahead(self) -> int:
         """How far back from the end of the bytes read so far the next ones can change a token.
 
@@ -236,7 +243,7 @@ class WordVocabulary:
         part has then grown out of the last token to come into doubt, by merges to its right.
         """
         reach, left_part = dict.fromkeys(self.byte_ids + self.last_byte_ids, 1), {}
-        for (left, right), made in zip(self.ranks, self.made):
+        for (left, right), made in zip(self.pairs, self.made):
             doubt, start = 0, right
             while start is not None:
                 doubt, start = max(doubt, reach.get(start, 0)), left_part.get(start)
@@ -246,20 +253,22 @@ class WordVocabulary:
 
     def merge(self, data: bytes, ends_piece: bool) -> list[int]:
         """The tokens of ``data``. The leftmost pair of the lowest rank always merges next."""
-        rank_of, made = self.ranks.get, self.made
-        ids = [self.byte_ids[byte] for byte in data]
+        ranks_after, made = self.ranks, self.made
+        ids = list(map(self.byte_ids.__getitem__, data))
         if ends_piece:
             ids[-1] = self.last_byte_ids[data[-1]]
-        ranks = [rank_of(pair, NO_MERGE) for pair in pairwise(ids)]
-        while ranks and (rank := min(ranks)) != NO_MERGE:
+        # A last entry that merges with nothing gives every token a right neighbour.
+        ids.append(None)
+        followers = map(ranks_after.__getitem__, ids[:-1])
+        ranks = list(map(dict.get, followers, ids[1:], repeat(NO_MERGE)))
+        while (rank := min(ranks)) != NO_MERGE:
             at = ranks.index(rank)
             del ids[at], ranks[at]
             ids[at] = token = made[rank]
+            ranks[at] = ranks_after[token].get(ids[at + 1], NO_MERGE)
             if at:
-                ranks[at - 1] = rank_of((ids[at - 1], token), NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((token, ids[at + 1]), NO_MERGE)
-        return ids
+                ranks[at - 1] = ranks_after[ids[at - 1]].get(token, NO_MERGE)
+        return ids[:-1]
 
 
 class StreamEncoder:
@@ -275,7 +284,8 @@ class StreamEncoder:
         by_length = sorted(vocabulary.specials, key=len, reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
         self.longest_special = max(map(len, by_length), default=1)
-        self.remembered: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         starts = range(0, len(text), CHUNK_CHARS)
@@ -287,7 +297,7 @@ class StreamEncoder:
         packed = []
         if words:
             packed.append(self.advance(words.pop(0), is_end=True))
-            known = self.remembered.get
+            known = self.words.get
             packed += [known(word) or self.learn(word) for word in words]
         packed.append(self.advance(last, is_end=False))
         return b"".join(packed)
@@ -297,11 +307,19 @@ class StreamEncoder:
         return self.advance("", is_end=True)
 
     def learn(self, word: str) -> bytes:
-        packed = self.advance(word, is_end=True)
-        if len(word) <= SHORT_WORD_CHARS:
-            if len(self.remembered) == REMEMBERED_WORDS:
-                self.remembered.clear()
-            self.remembered[word] = packed
+        """The ids of a whole word. A short one is merged at once, and remembered."""
+        if len(word) > SHORT_WORD_CHARS or self.specials.search(word):
+            return self.advance(word, is_end=True)
+        if max(len(self.words), len(self.pieces)) >= REMEMBERED_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+        vocabulary, packed = self.vocabulary, b""
+        for piece in vocabulary.splitter.pieces(vocabulary.normalizer.apply(word)):
+            if piece not in self.pieces:
+                ids = vocabulary.merge(piece.encode(), ends_piece=True)
+                self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            packed += self.pieces[piece]
+        self.words[word] = packed
         return packed
 
     def advance(self, text: str, is_end: bool) -> bytes:
@@ -358,7 +376,8 @@ class StreamDecoder:
     """
 
     def __init__(self, vocabulary: WordVocabulary, as_words: bool = False):
-        self.table = [*(vocabulary.contents if as_words else vocabulary.spellings), b""]
+        table = vocabulary.contents if as_words else vocabulary.spellings
+        self.table = pa.array([*table, b""], pa.binary())
         self.characters = codecs.getincrementaldecoder("utf-8")(errors="replace")
         self.as_words, self.partial_id, self.has_begun = as_words, b"", False
 
@@ -372,7 +391,8 @@ class StreamDecoder:
         n_ids = len(packed) // 4
         self.partial_id = packed[4 * n_ids :]
         ids = np.minimum(np.frombuffer(packed, "<u4", n_ids), len(self.table) - 1)
-        data = b"".join(map(self.table.__getitem__, ids.tolist()))
+        _, offsets, joined = self.table.take(ids).buffers()
+        data = joined.to_pybytes()[: np.frombuffer(offsets, np.int32)[n_ids]]
         if data and not self.has_begun:
             # Each spelling brings the space before it, which the first does not need.
             data, self.has_begun = data if self.as_words else data[1:], True
