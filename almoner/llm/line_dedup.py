@@ -20,6 +20,9 @@ from almoner.workspace import ensure_checkpoint_dir
 
 EDGE_SPACE = " \t\r"
 
+# The numbers of so many kept lines make a hash table of about 100 MB at most.
+LINES_PER_HASH_TABLE = 2**20
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each of the folder's ``documents`` without its repeated lines, with counts."""
@@ -75,6 +78,11 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
         .agg(numbers.alias("numbers"))
     )
 
+    # A hash join spares sorting the texts, but its table cannot spill. Beyond that size they sort.
+    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_memory = originals.count() <= LINES_PER_HASH_TABLE * n_tasks
+    kept = kept.hint("shuffle_hash" if fits_memory else "merge")
+
     def rewrite(all_lines: Column) -> Column:
         every = F.sequence(F.lit(0), F.array_size(all_lines) - 1)
         filled = F.filter(every, lambda n: F.btrim(F.get(all_lines, n), F.lit(EDGE_SPACE)) != "")
@@ -95,7 +103,7 @@ def remove_repeated_lines(documents: DataFrame, min_edited_chars: int = 10) -> D
     rewritten = F.explode(F.transform(F.array(F.split(documents["text"], "\n")), rewrite))
     fields = ("text", "n_lines_kept", "n_lines_removed")
     return (
-        documents.join(kept.hint("shuffle_hash"), documents["doc_id"] == kept["kept_id"], "left")
+        documents.join(kept, documents["doc_id"] == kept["kept_id"], "left")
         .withColumn("text", rewritten)
         .withColumns({name: F.col("text")[name] for name in fields})
         .drop(kept["kept_id"], kept["numbers"])

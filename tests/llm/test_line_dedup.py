@@ -1,6 +1,10 @@
 import random
+import re
 from os.path import commonprefix
 
+import pytest
+
+from almoner.llm import line_dedup
 from almoner.llm.line_dedup import deduplicated_lines, remove_repeated_lines
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, with_columns_named
 from tests.support import assert_rows, plan_of, read_table
@@ -96,3 +100,12 @@ def test_edits_count_in_lines_of_any_length_if_asked(spark):
     assert sorted(remove_repeated_lines(documents).select("doc_id", "text").collect()) == rows
     rewritten = remove_repeated_lines(documents, min_edited_chars=1).select("doc_id", "text")
     assert sorted(rewritten.collect()) == [(1, "a\ncat\nxyz"), (2, "xyzzy")]
+
+
+@pytest.mark.parametrize("limit, join", [(2**20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_kept_lines_go_into_a_hash_table_only_while_they_fit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(line_dedup, "LINES_PER_HASH_TABLE", limit)
+    documents = [(n, f"A shared heading\n{n}\nA shared footer {n % 3}") for n in range(40)]
+    result = remove_repeated_lines(spark.createDataFrame(documents, DOCUMENT_SCHEMA))
+    assert re.search(rf"{join} \[doc_id#\w+\], \[kept_id#", plan_of(result))
+    assert_rows(result, deduplicated_by_hand(documents))
