@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 class Shape(NamedTuple):
-    """A kind of secret: the ``group`` that ends a match of ``pattern``, if it has ``min_chars``."""
+    """A kind of secret: a whole match of ``pattern``, if its ``group`` has ``min_chars``."""
 
     kind: str
     pattern: str
@@ -170,10 +170,11 @@ def find_secrets(
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of the secrets in ``text``, by start and then order of shapes.
 
-    A span has its ``kind``, and its ``start`` and exclusive ``end`` in code points. Each shape is
-    matched on its own, so spans of different kinds can overlap. The kind ``random`` marks tokens
-    that have a letter and whose log-likelihood ratio, by the result of `train_chains`, is at least
-    ``min_bits`` per transition.
+    A span has its ``kind``, and its ``start`` and exclusive ``end`` in code points. It covers the
+    whole match, so that of an assignment starts at the name. Each shape is matched on its own, so
+    spans of different kinds can overlap. The kind ``random`` marks tokens that have a letter and
+    whose log-likelihood ratio, by the result of `train_chains`, is at least ``min_bits`` per
+    transition.
 
     Each row is scanned on its own, whatever its id and length, and further columns are ignored. A
     null or empty text has no spans, and an empty table gives no rows.
@@ -201,7 +202,7 @@ def find_secrets(
             counts = F.length(secret) >= shape.min_chars
             if shape is RANDOM_SHAPE:
                 counts &= looks_random(secret)
-            return F.when(counts, F.array(end - F.length(secret), F.lit(rank), end))
+            return F.when(counts, F.array(end - F.length(match), F.lit(rank), end))
 
         return F.zip_with(f"matches_{rank}", running_totals(F.col(f"steps_{rank}")), span)
 

@@ -30,7 +30,7 @@ WORDS = (
 
 def known_spans_by_hand(text):
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, min_chars) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
@@ -85,6 +85,16 @@ def test_offsets_are_code_points_in_any_text(spark, chains):
     ]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, chains):
+    texts = ['😀 Token = "abcdef"', "password=abcde", "api_key:" + "0a" * 12]
+    found = find_secrets(spark.createDataFrame(enumerate(texts), DOCUMENT_SCHEMA), chains).collect()
+    assert [[span for span in row.spans if span.kind != "random"] for row in found] == [
+        [("assign", 2, 17)],
+        [],
+        [("assign", 0, 32), ("hex", 8, 32)],
+    ]
+
+
 def test_the_chains_tell_held_out_keys_from_identifiers(spark, chains):
     tokens = [*labelled_tokens(1, 200), ("1234567890123456789", False)]
     rows = [(n, f"é ({token})") for n, (token, _) in enumerate(tokens)]
