@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.skew import N_SALTS, fits_broadcast
+from almoner.functions.skew import N_SALTS, broadcast_limit, fits_broadcast
 from almoner.schemas import BASE_URL, NO_GROUP, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -58,6 +58,7 @@ def predict_causes(
         charities.where(F.col("ein").isNotNull() & (F.col("mission") != ""))
         .withColumn("label", F.nullif(F.substring_index("categories", ", ", 1), F.lit("")))
         .select("ein", "label", _split().alias("split"), terms.alias("terms"))
+        .checkpoint()
     )
     training = examples.where(F.col("split") == "train")
     model = f"{output_dir}/cause_model"
@@ -86,16 +87,12 @@ def predict_causes(
 
     weights = spark.read.parquet(f"{model}/weights")
     uses = examples.select("ein", F.size("terms").alias("n"), F.explode("terms").alias("term"))
-    if fits_broadcast(weights):
-        votes = uses.join(F.broadcast(weights), "term")
-    else:
-        salted = uses.withColumn("salt", F.pmod(F.hash("ein"), N_SALTS))
-        copies = salted.select("term", "salt").distinct().join(weights, "term")
-        votes = salted.join(copies, ["term", "salt"])
+    votes = _with_weights(uses, weights)
     # Of the causes that share no term with a profile, only the one with the highest base can win.
     fallback = spark.read.parquet(f"{model}/causes").orderBy(F.desc("base"), "cause").first()
+    no_weight = F.lit(0).cast(weights.schema["weight"].dataType)
     defaults = examples.select("ein", F.size("terms").alias("n")).withColumns(
-        {"cause": F.lit(fallback.cause), "base": F.lit(fallback.base), "weight": F.lit(0)}
+        {"cause": F.lit(fallback.cause), "base": F.lit(fallback.base), "weight": no_weight}
     )
     odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("ein")))
     predictions = (
@@ -110,7 +107,7 @@ def predict_causes(
             F.round(1 / F.sum("odds"), 6).alias("confidence"),
         )
     )
-    scored = examples.drop("terms").join(predictions, "ein").checkpoint()
+    scored = examples.drop("terms").join(predictions.hint("merge"), "ein").checkpoint()
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     (
         scored.where(F.col("split") == "test")
@@ -324,6 +321,36 @@ def registry_facts(master: DataFrame) -> DataFrame:
     return facts.select("ein", array_to_vector(features).alias("features"))
 
 
+def _with_weights(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    """Join the ``uses`` of terms with the model's ``weights``, broadcasting only what is measured.
+
+    Spark takes exploded words to be as small as the compressed file that they come from, and would
+    collect all of them on the driver. So every join here names its method.
+
+    The most used terms have the most causes and give nearly all rows. As many of them as fit are
+    broadcast, so that a profile's votes can be summed where it is read. The others are shuffled.
+    """
+    if fits_broadcast(weights):
+        return uses.join(F.broadcast(weights), "term")
+
+    bands = uses.groupBy("term").agg(F.floor(F.log2(F.count("*"))).alias("band"))
+    banded = weights.join(bands.hint("merge"), "term").checkpoint()
+    row_bytes = F.octet_length("term") + F.octet_length("cause") + 96
+    room, common_bands = broadcast_limit(uses.sparkSession), []
+    for band, n_bytes in sorted(banded.groupBy("band").agg(F.sum(row_bytes)).collect())[::-1]:
+        room -= n_bytes
+        if room >= 0:
+            common_bands.append(band)
+    is_common = F.col("band").isin(common_bands)
+    common, rare = (banded.where(each).drop("band") for each in (is_common, ~is_common))
+
+    others = uses.join(F.broadcast(common.select("term").distinct()), "term", "left_anti")
+    salted = others.withColumn("salt", F.pmod(F.hash("ein"), N_SALTS))
+    copies = salted.select("term", "salt").distinct().join(rare.hint("merge"), "term")
+    shuffled = salted.join(copies.hint("merge"), ["term", "salt"]).drop("salt")
+    return uses.join(F.broadcast(common), "term").unionByName(shuffled)
+
+
 def _split() -> Column:
     return (
         F.when(F.col("label").isNull(), "unlabelled")

@@ -1,4 +1,6 @@
 import os
+import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
@@ -36,6 +38,16 @@ def registered_keys(data_dir):
     return {row["ein"] for row in read_table(data_dir, "registry_master")} - {None}
 
 
+def invented_profiles(n_profiles):
+    """Made-up missions: a word that all have, some of their cause's, and a few rare ones."""
+    rng = random.Random(0)
+    for number in range(n_profiles):
+        cause = rng.randrange(8)
+        words = rng.sample(INVENTED_WORDS[10 * cause : 10 * cause + 25], 6)
+        mission = " ".join(["we", *words, *rng.sample(INVENTED_WORDS[200:4000], 3)])
+        yield {"ein": str(number), "mission": mission, "categories": f"Cause {cause}"}
+
+
 def test_every_profile_with_a_mission_gets_a_known_cause(spark, data_dir):
     expected = [labelled(p["ein"], main_cause(p)) for p in keyed_profiles(data_dir) if p["mission"]]
     scored = models.predict_causes(spark, data_dir)
@@ -138,6 +150,26 @@ def test_every_one_of_many_causes_is_learned(spark, tmp_path):
     assert len(scored) == 2400 and all(row.predicted == row.label for row in scored)
 
 
+def test_profiles_are_not_broadcast_to_a_large_cause_model(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "charities", invented_profiles(1000))
+    expected = models.predict_causes(spark, str(tmp_path))
+    checkpoint, broadcasts = type(expected).checkpoint, []
+
+    def recorded(rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        broadcasts.extend(re.findall(r"\) BroadcastExchange\nInput .*", plan))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(expected), "checkpoint", recorded)
+    # The table's file is smaller than this, and the model is larger.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        assert_rows(models.predict_causes(spark, str(tmp_path)), rows_of(expected))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert broadcasts and not [columns for columns in broadcasts if "ein#" in columns]
+
+
 def test_many_small_topics_still_give_many_themes(spark, tmp_path):
     missions = [" ".join(INVENTED_WORDS[3 * topic : 3 * topic + 3]) for topic in range(250)] * 10
     profiles = [{"ein": str(number), "mission": text} for number, text in enumerate(missions)]
