@@ -10,14 +10,13 @@ import string
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.clustering import cluster_by_words
 from almoner.functions.skew import N_SALTS, broadcast_limit, fits_broadcast
 from almoner.schemas import BASE_URL, NO_GROUP, PAGE_PATH
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
@@ -231,7 +230,7 @@ def mission_themes(
 
     Each theme's size and ten most telling words are written to ``themes``. The ``label``, the
     first of a profile's causes, is returned only for comparison. Every word is a feature of its
-    own, so a theme's centre is as long as the vocabulary. The grouping depends on the rows, the
+    own, and a large vocabulary stays on the executors. The grouping depends on the rows, the
     ``seed`` and ``n_partitions`` alone; take a partition for each few hundred thousand missions.
     """
     output_dir = output_dir or new_work_dir(spark, "themes")
@@ -244,23 +243,8 @@ def mission_themes(
         F.nullif(F.substring_index("categories", ", ", 1), F.lit("")).alias("label"),
         F.array_distinct(_words(F.col("mission"))).alias("words"),
     )
-    # k-means draws its first centres partition by partition. Laying the rows out by their content
-    # alone makes the grouping independent of files, row order and cluster size.
-    missions = missions.repartition(n_partitions, "ein").sortWithinPartitions("ein").checkpoint()
-
-    words = missions.select(F.explode("words").alias("word")).distinct()
-    if vocabulary := sorted(word for (word,) in words.collect()):
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            # The block solver fails if there are fewer distinct missions than themes.
-            KMeans(k=n_themes, seed=seed, maxIter=15, predictionCol="theme", solver="row"),
-        ]
-        themed = Pipeline(stages=stages).fit(missions).transform(missions)
-    else:
-        themed = missions.withColumn("theme", F.lit(0))
-    themed = themed.select("ein", "label", "theme", "words").checkpoint()
+    clustered = cluster_by_words(missions, "ein", n_themes, seed, n_partitions)
+    themed = clustered.select("ein", "label", F.col("cluster").alias("theme"), "words").checkpoint()
 
     # A word is telling if many of the theme's missions have it and few others do.
     n_in_theme = F.count("*")

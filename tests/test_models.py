@@ -9,6 +9,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from almoner.functions import clustering
 from almoner.operators import models
 from tests import page_model
 from tests.support import PAGE_URL, assert_rows, read_json_dataset, read_table, rows_of, write_table
@@ -170,6 +171,25 @@ def test_profiles_are_not_broadcast_to_a_large_cause_model(spark, tmp_path, monk
     assert broadcasts and not [columns for columns in broadcasts if "ein#" in columns]
 
 
+def test_a_large_vocabulary_gives_the_same_themes_off_the_driver(spark, tmp_path, monkeypatch):
+    profiles = [*invented_profiles(2000), {"ein": "only we", "mission": "We"}]
+    write_table(tmp_path, "charities", profiles + profiles[:20])
+    expected = rows_of(models.mission_themes(spark, str(tmp_path), n_themes=4))
+    fit, lengths = clustering.KMeans._fit, []
+
+    def recorded(k_means, rows):
+        lengths.append(len(rows.first().features))
+        return fit(k_means, rows)
+
+    monkeypatch.setattr(clustering.KMeans, "_fit", recorded)
+    monkeypatch.setattr(clustering, "DRIVER_WORDS", 500)
+    monkeypatch.setattr(clustering, "N_SLOTS", 1024)
+    monkeypatch.setattr(clustering, "BLOCK_WORDS", 8000)
+    assert_rows(models.mission_themes(spark, str(tmp_path), n_themes=4), expected)
+    vocabulary = {word for profile in profiles for word in profile["mission"].split()}
+    assert max(lengths) < len(vocabulary) / 2
+
+
 def test_many_small_topics_still_give_many_themes(spark, tmp_path):
     missions = [" ".join(INVENTED_WORDS[3 * topic : 3 * topic + 3]) for topic in range(250)] * 10
     profiles = [{"ein": str(number), "mission": text} for number, text in enumerate(missions)]
