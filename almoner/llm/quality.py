@@ -16,7 +16,7 @@ n-grams of a frequent v are split over several shards by w, and none is stored t
 N-grams travel in the blocks of `ngram_blocks`. The empty word is a document's edge.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
@@ -67,7 +67,7 @@ SLICE_BYTES = 6 * 2**20
 # So many rows of a shard are handled at once.
 ROWS_PER_LOOKUP = 64
 
-# A word with a smaller share of the text is not worth several shards, so no more than 100,000 words
+# A word with a smaller share of the text is not worth several shards, so no more than 200,000 words
 # ever go to the driver. That only shapes the plan: the model counts rare words like any other.
 MIN_SPREAD_SHARE = 1e-5
 
@@ -238,26 +238,42 @@ def train_trigram_model(trusted: DataFrame, min_shards: int = 64) -> TrigramMode
 def plan_layout(texts: DataFrame, min_shards: int) -> Layout:
     """As many shards as the texts need, and for each frequent word as many as it fills quarters."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts for the layout. Of rare words it needs just the total, given under a null word."""
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            words, (_, _, w), _ = find_trigrams(batch["text"])
-            n = np.bincount(w, minlength=len(words))
-            is_rare = n < MIN_SPREAD_SHARE * len(w)
-            yield pa.record_batch({"word": words.filter(~is_rare), "n": n[~is_rare]})
-            yield pa.record_batch({"word": pa.nulls(1, pa.string()), "n": [n[is_rare].sum()]})
-
-    frequencies = checkpoint_and_free_shuffles(
-        texts.mapInArrow(count_words, "word string, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-    )
-    n_tokens = frequencies.agg(F.sum("n")).first()[0] or 0
+            _, _, rows = find_trigrams(batch["text"])
+            yield pa.record_batch({"n": [len(rows)]})
+
+    n_tokens = texts.mapInArrow(count_tokens, "n bigint").agg(F.sum("n")).first()[0] or 0
     n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, min_shards)
-    share = F.col("n") / (n_tokens + 1)
-    spread = F.least(F.floor(share * 4 * n_shards) + 1, F.lit(n_shards))
-    frequent = frequencies.where(F.col("word").isNotNull() & (share >= MIN_SPREAD_SHARE))
-    return Layout(n_shards, dict(frequent.where(spread > 1).select("word", spread).collect()))
+    frequent = count_frequent_words(texts, n_tokens, max(1 / (4 * n_shards), MIN_SPREAD_SHARE))
+    spreads = {
+        word: min(4 * n_shards * n // (n_tokens + 1) + 1, n_shards) for word, n in frequent.items()
+    }
+    return Layout(n_shards, {word: spread for word, spread in spreads.items() if spread > 1})
+
+
+def count_frequent_words(texts: DataFrame, n_tokens: int, share: float) -> dict[str, int]:
+    """The exact counts of all words that make up more than ``share`` of the texts' ``n_tokens``.
+
+    Such a word has over half that many occurrences in the slices where it exceeds half the share.
+    One pass finds the words for which this holds, and a second counts those everywhere. Neither
+    reports more than 2 / ``share`` words for a slice, however large the vocabulary is.
+    """
+
+    def counts_above(least: float, select: Callable[[pa.Array, np.ndarray], np.ndarray]) -> dict:
+        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered_slices(batches, SLICE_BYTES):
+                words, (_, _, w), _ = find_trigrams(batch["text"])
+                n = np.bincount(w, minlength=len(words))
+                places = np.flatnonzero(select(words, n))
+                yield pa.record_batch({"word": words.take(places), "n": n[places]})
+
+        counts = texts.mapInArrow(count_words, "word string, n bigint").groupBy("word")
+        return dict(counts.agg(F.sum("n").alias("n")).where(F.col("n") > least).collect())
+
+    found = counts_above(share / 2 * n_tokens, lambda _, n: n > share / 2 * n.sum())
+    candidates = pa.array(list(found), pa.string())
+    return counts_above(share * n_tokens, lambda words, _: np.asarray(pc.is_in(words, candidates)))
 
 
 def with_classes(counts: np.ndarray) -> np.ndarray:

@@ -82,6 +82,28 @@ def test_sharded_perplexities_match_the_textbook(spark, as_if_large, monkeypatch
     assert max(model.layout.spreads.values()) > 4
 
 
+def test_the_layout_is_exact_without_each_task_listing_its_vocabulary(spark, monkeypatch):
+    # Made-up texts. "uneven" is frequent overall, but rare in every text except the first two.
+    texts = [
+        " ".join(["the"] * 100 + ["uneven"] * (60 if n < 2 else 2) + [f"w{i}" for i in range(400)])
+        for n in range(16)
+    ]
+    frame = spark.createDataFrame(zip([*texts, None, ""]), "text string").repartition(16)
+    map_in_arrow, outputs = type(frame).mapInArrow, []
+
+    def recorded(rows, *arguments):
+        outputs.append(map_in_arrow(rows, *arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(type(frame), "mapInArrow", recorded)
+    layout = quality.plan_layout(frame, min_shards=16)
+
+    counts = Counter(w for text in texts for _, _, w in trigrams_of(text))
+    spreads = {w.decode(): 64 * counts[w] // (counts.total() + 1) + 1 for w in (b"the", b"uneven")}
+    assert layout == quality.Layout(16, spreads) and spreads["uneven"] == 2
+    assert sum(rows.count() for rows in outputs) < 100
+
+
 @pytest.mark.parametrize("n_shards", [1, 64, 6400, 64_000, 10**7])
 def test_a_task_cuts_few_blocks_for_any_number_of_shards(n_shards):
     words = pa.array(invented_words(random.Random(0), 1000))
