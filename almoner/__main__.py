@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from types import UnionType
+from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,9 @@ def add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         annotation = parameter.annotation
         choices = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
         kinds = [get_origin(choice) or choice for choice in choices]
+        if kinds == [DataFrame, NoneType]:
+            # Only another job can pass rows.
+            continue
         if Mapping in kinds:
             options = {"nargs": "+", "action": StoreMapping, "metavar": "NAME=VALUE"}
         elif Sequence in kinds:

collection_cycle: stop reading pages and the live table over again

Symptom: The refresh stage parsed again the pages that the cycle had just parsed for its ingest, and every report scanned the live table twice.
Evidence: On 300,000 captures the refresh's parse was the largest stage, 24 task seconds, after three scans of the table just to pick its pages.
Fix: Listed and stored keys are decided together and the refresh takes those profiles; each report gets all six counts from one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 1027 s, shuffle 2.00 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.71 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 149 -> 145 MB; at 6 GB of input CPU 3782 -> 2320 s, shuffle 12.14 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 16.18 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 881 -> 821 s, shuffle 2.00 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 149 -> 145 MB.

@@ -79,6 +79,7 @@ def ingest(
     fetched_before: datetime | None = None,
     from_key: str | None = None,
     until_key: str | None = None,
+    unlisted: DataFrame | None = None,
 ) -> DataFrame:
     """Add the profiles of the keys in ``key_file`` to ``table``, which is created if it is absent.
 
@@ -86,7 +87,7 @@ def ingest(
     Without a table this is a dry run that writes neither. A new table gets as many partitions as
     the key file calls for. ``fetched_before`` hides later captures, so that a run can be reproduced
     while captures keep arriving. ``from_key`` and the exclusive ``until_key`` leave the keys
-    outside that range to other runs.
+    outside that range to other runs. A dry run also decides each ``ein`` of ``unlisted``.
     """
     keys = read_key_file(spark, key_file)
     captures = spark.read.parquet(captures_path)
@@ -102,7 +103,7 @@ def ingest(
         keys = keys.where(F.col("ein") < until_key)
         captures = captures.where(F.col("url") < base_url + PAGE_PATH + until_key)
     if table is None:
-        return decide_keys(keys, captures, None, base_url)
+        return decide_keys(keys, captures, None, base_url, unlisted)
 
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
@@ -150,16 +151,26 @@ def ingest_in_batches(
 
 
 def decide_keys(
-    keys: DataFrame, captures: DataFrame, stored: DataFrame | None, base_url: str = BASE_URL
+    keys: DataFrame,
+    captures: DataFrame,
+    stored: DataFrame | None,
+    base_url: str = BASE_URL,
+    unlisted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per listed ``ein``: its ``n_lines``, ``outcome``, deciding ``seq`` and profile.
 
     A key that is not ``already_stored`` is ``stored`` from its newest valid capture, whatever
     failed later. Without one, its newest capture of any kind tells what went wrong. Unless there
     are few to spare, a key's older captures are parsed only if its newest gives no profile.
+
+    Each ``ein`` of ``unlisted`` is decided in the same passes, without counting as a line.
     """
     ensure_checkpoint_dir(keys.sparkSession)
-    listed = keys.where(F.col("ein").isNotNull()).groupBy("ein").agg(F.count("*").alias("n_lines"))
+    lines = keys.select("ein", F.lit(True).alias("is_line"))
+    if unlisted is not None:
+        lines = lines.unionByName(unlisted.select("ein"), allowMissingColumns=True)
+    n_lines = F.count("is_line").alias("n_lines")
+    listed = lines.where(F.col("ein").isNotNull()).groupBy("ein").agg(n_lines)
     if stored is None:
         listed = listed.withColumn("is_stored", F.lit(False))
     else:
@@ -423,13 +434,20 @@ def ingest_saved_pages(
 
 
 def refresh_stored_profiles(
-    spark: SparkSession, data_dir: str, table: str | None = None, base_url: str = BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    base_url: str = BASE_URL,
+    decided: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each stored profile by that of its newest valid capture, nulls included.
 
     No key is added or removed, and only partitions with an updated row are rewritten. Returns every
     keyed row with the capture used and an ``outcome``: ``updated``, ``unchanged``, or ``kept`` if
     the key has no valid capture.
+
+    If a dry run of `ingest` has ``decided`` every stored key on the same captures, its profiles are
+    used and no page is read again.
     """
     table = table or trial_table(spark, f"{data_dir}/charities.parquet")
     ensure_checkpoint_dir(spark)
@@ -438,12 +456,17 @@ def refresh_stored_profiles(
     stored = spark.table(table)
     keyed = stored.where(F.col("ein").isNotNull())
 
-    newest = (
-        parse_captures_of(keyed.select("ein"), captures.where(F.col("status") < 400), base_url)
-        .where(F.col("verdict") == "valid")
-        .groupBy("ein")
-        .agg(F.max("seq").alias("seq"), F.max_by(F.struct(*PROFILE_FIELDS), "seq").alias("fresh"))
-    )
+    profile = F.struct(*PROFILE_FIELDS)
+    if decided is None:
+        newest = (
+            parse_captures_of(keyed.select("ein"), captures.where(F.col("status") < 400), base_url)
+            .where(F.col("verdict") == "valid")
+            .groupBy("ein")
+            .agg(F.max("seq").alias("seq"), F.max_by(profile, "seq").alias("fresh"))
+        )
+    else:
+        valid = decided.where(F.col("outcome") == "stored")
+        newest = valid.select("ein", "seq", profile.alias("fresh"))
     old = F.struct(*PROFILE_FIELDS)
     outcome = (
         F.when(F.col("fresh").isNull(), "kept")

@@ -52,7 +52,8 @@ def collection_cycle(
     registry, and the listed keys that it has, could get or would fail on. The keys that still fail
     at the end go to the key file ``retry_keys``. Returns the counts from ``cycle_report``.
 
-    What a listed key's captures give does not depend on the table, so each key is decided once.
+    What a key's captures give does not depend on the table. So each listed or stored key is decided
+    once, for the ingest, the refresh and all counts.
     """
     table = _live_table(spark, data_dir, table)
     output_dir = output_dir or new_work_dir(spark, "cycle")
@@ -61,10 +62,17 @@ def collection_cycle(
     removals = spark.read.parquet(f"{data_dir}/charity_removals.parquet")
     master = spark.read.parquet(f"{data_dir}/registry_master.parquet")
 
-    decided = ingest(spark, f"{data_dir}/key_lines.parquet", f"{data_dir}/page_captures.parquet")
+    spark.catalog.refreshTable(table)
+    decided = ingest(
+        spark,
+        f"{data_dir}/key_lines.parquet",
+        f"{data_dir}/page_captures.parquet",
+        unlisted=spark.table(table),
+    )
     decided = decided.checkpoint()
+    listed = decided.where(F.col("n_lines") > 0)
     registered = master.select("ein", F.lit(True).alias("is_registered")).dropna().distinct()
-    facts = decided.select("ein", "outcome").join(registered, "ein", "full").checkpoint()
+    facts = listed.select("ein", "outcome").join(registered, "ein", "full").checkpoint()
     outcome, is_stored = F.col("outcome"), F.col("is_stored").isNotNull()
 
     def with_live_keys(rows: DataFrame) -> DataFrame:
@@ -74,20 +82,36 @@ def collection_cycle(
     def count_live_table() -> tuple[int, ...]:
         # Spark orders NaN above every number.
         is_high = (F.col("rating") > HIGH_RATING) & ~F.isnan("rating")
-        of_rows = spark.table(table).agg(F.count("*"), F.count_if(is_high))
-        of_keys = with_live_keys(facts).agg(
-            F.count_if(~is_stored & outcome.isin(*FAILURES)),
-            F.count_if(is_stored & outcome.isNotNull()),
-            F.count_if(~is_stored & (outcome == "stored")),
-            F.count_if(is_stored & F.col("is_registered")),
+        live = spark.table(table).select("ein", "rating", F.lit(True).alias("is_stored"))
+        # Unlike a join, grouping sums up the rows without a key before they meet in one task.
+        by_key = (
+            live.unionByName(facts, allowMissingColumns=True)
+            .groupBy("ein")
+            .agg(
+                F.count_if(is_stored).alias("n_rows"),
+                F.count_if(is_high).alias("n_high_rated"),
+                F.bool_or(outcome.isin(*FAILURES)).alias("fails"),
+                F.bool_or(outcome.isNotNull()).alias("is_listed"),
+                F.bool_or(outcome == "stored").alias("is_storable"),
+                F.bool_or("is_registered").alias("is_registered"),
+            )
+        )
+        n_rows = F.col("n_rows")
+        counts = by_key.agg(
+            F.sum(n_rows),
+            F.sum("n_high_rated"),
+            F.count_if(F.col("fails") & (n_rows == 0)),
+            F.sum(F.when(F.col("is_listed"), n_rows)),
+            F.count_if(F.col("is_storable") & (n_rows == 0)),
+            F.sum(F.when(F.col("is_registered"), n_rows)),
         )
-        return (*of_rows.first(), *of_keys.first())
+        return tuple(count or 0 for count in counts.first())
 
     def store_new_keys() -> None:
         path = f"{output_dir}/key_outcomes"
         if_pending = {name: F.when(~is_stored, F.col(name)) for name in ("seq", *PROFILE_FIELDS)}
         (
-            with_live_keys(decided)
+            with_live_keys(listed)
             .withColumns(if_pending)
             .withColumn("outcome", F.when(is_stored, "already_stored").otherwise(outcome))
             .drop("is_stored")
@@ -99,7 +123,7 @@ def collection_cycle(
     steps = {
         "start": lambda: spark.catalog.refreshTable(table),
         "ingest": store_new_keys,
-        "refresh": lambda: refresh_stored_profiles(spark, data_dir, table),
+        "refresh": lambda: refresh_stored_profiles(spark, data_dir, table, decided=decided),
         "journal": lambda: apply_journal(writes, removals, table, output_dir),
         "prune": lambda: prune_delisted(spark, data_dir, table),
     }

@@ -25,6 +25,11 @@ def test_parameters_become_arguments_of_their_types():
     assert parse("extract_payload_flags data --members a=b").members == {"a": "b"}
 
 
+def test_optional_rows_become_no_option():
+    assert "unlisted" not in parse("ingest k c")
+    assert "decided" not in parse("refresh_stored_profiles data")
+
+
 def test_the_help_lists_the_jobs_with_their_purposes(capsys):
     with pytest.raises(SystemExit):
         parse("--help")

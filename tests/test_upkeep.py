@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from almoner.plans import upkeep
+from almoner.plans import ingest, upkeep
 from almoner.schemas import PROFILE_COLUMNS
 from almoner.sources.tables import open_table, trial_table
 from tests.odd_tables import START, page
@@ -70,6 +70,61 @@ def test_every_stage_of_the_cycle_reports_from_the_live_table(spark, database, t
     assert read_csv_dataset(f"{folder}/out/retry_keys") == [{"EIN": "5"}]
 
 
+def test_the_cycle_parses_a_page_once_for_ingest_and_refresh(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": ein, "rating": 1.0} for ein in ("listed", "unlisted", "pageless")],
+        key_lines=lines("listed", "new"),
+        page_captures=captures(
+            ("listed", 200, page(score=10)),
+            ("new", 200, page(score=20)),
+            ("unlisted", 200, page(score=30)),
+            ("unlisted", 200, "no profile"),
+        ),
+        charity_writes=[],
+        charity_removals=[],
+        registry_master=[],
+        registry_lines=[],
+    )
+    parsed, parse_profiles = [], ingest.parse_profiles
+
+    def note_and_parse(pages):
+        parsed.extend(row.seq for row in pages.collect())
+        return parse_profiles(pages)
+
+    monkeypatch.setattr(ingest, "parse_profiles", note_and_parse)
+    table = trial_table(spark, f"{folder}/charities.parquet", for_append=True)
+    upkeep.collection_cycle(spark, folder, table, f"{folder}/out")
+
+    ratings = dict(spark.table(table).select("ein", "rating").collect())
+    assert ratings == {"listed": 10, "new": 20, "unlisted": 30, "pageless": 1}
+    outcomes = spark.read.parquet(f"{folder}/out/key_outcomes").select("ein", "n_lines", "outcome")
+    assert sorted(outcomes.collect()) == [("listed", 1, "already_stored"), ("new", 1, "stored")]
+    assert sorted(parsed) == [0, 1, 2, 3]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_cycle_counts_null_and_repeated_keys_row_by_row(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": "1", "rating": 50.0}, {"ein": None, "rating": 90.0}] * 2
+        + [{"ein": "", "rating": float("nan")}],
+        key_lines=lines("1", "2", None),
+        page_captures=captures(("1", 200, page(score=85)), ("", 200, page(score=95))) * 2,
+        charity_writes=[],
+        charity_removals=[{"seq": 1, "ein": "1"}],
+        registry_master=[{"row_id": n, "ein": ein} for n, ein in enumerate(["1", "1", None])],
+        registry_lines=[],
+    )
+    assert sorted(upkeep.collection_cycle(spark, folder).collect()) == [
+        (0, "start", 5, 2, 1, 2, 0, 2),
+        (1, "ingest", 5, 2, 1, 2, 0, 2),
+        (2, "refresh", 5, 5, 1, 2, 0, 2),
+        (3, "journal", 3, 3, 1, 0, 1, 0),
+        (4, "prune", 3, 3, 1, 0, 1, 0),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_redirected_keys_are_stored_from_the_page_that_they_reach(spark, tmp_path):
     elsewhere = "http://other.test/about"
