maintain_table_in_place: stop repeating the same passes every week

Symptom: Every week put its calls in order against the stored keys anew, fetched the winning rows in two joins, and counted the same table files twice.
Evidence: On 80,000 calls in 12 weeks, ordering the calls took 17 of a week's 39 stages and 10 of its 17 file scans, and the table was read six times a week.
Fix: The effect of every call is worked out once for all weeks, in slices that scale with the calls; a batch joins its rows once and counts the files once unless a killed write left some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 649 s, shuffle 2.67 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.60 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 118 -> 69 MB; at 6 GB of input CPU 2304 -> 1406 s, shuffle 15.87 -> 15.11 GB, spill 0.00 -> 0.00 GB, read 21.64 -> 21.60 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 770 -> 760 s, shuffle 2.66 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.59 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 69 MB.

@@ -115,6 +115,7 @@ def with_neighbours(
     order: Sequence[str],
     columns: Sequence[str] = (),
     weight: Column | None = None,
+    n_slices: int | None = None,
 ) -> DataFrame:
     """Look along the rows of each ``key`` in ``order``, without giving any task a whole key.
 
@@ -125,13 +126,14 @@ def with_neighbours(
 
     The rows are range-partitioned by key and order into slices of even size, and the windows run
     within a slice. A frequent key spans many slices, which are stitched together from one summary
-    row each.
+    row each. Spark chooses their number and merges small ones, unless ``n_slices`` is given.
     """
     ensure_checkpoint_dir(rows.sparkSession)
+    slicing = [n_slices, key, *order] if n_slices else [key, *order]
     # The ranges come from a sample, so they have to be fixed before the slices are read twice.
     sliced = (
         rows.withColumn("weight", F.lit(1) if weight is None else weight)
-        .repartitionByRange(key, *order)
+        .repartitionByRange(*slicing)
         .withColumn("slice", F.spark_partition_id())
         .checkpoint()
     )
@@ -154,6 +156,8 @@ def with_neighbours(
         )
     )
 
+    if n_slices:
+        sliced = sliced.repartition(n_slices, key, "slice")
     within = Window.partitionBy(key, "slice").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -364,42 +364,48 @@ def replay_write_journal(
 
 
 def apply_journal(
-    writes: DataFrame, removals: DataFrame, table: str, output_dir: str | None = None
+    writes: DataFrame,
+    removals: DataFrame,
+    table: str,
+    output_dir: str | None = None,
+    effects: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a batch of mixed calls to ``table``, and report the refused in ``journal_errors``.
 
     Returns the last effective call of each ``key``, and every write without one: its
     ``source_seq``, its ``row`` unless it removes, and the ``change`` that the batch made on the
     whole, which is ``added``, ``changed``, ``removed`` or ``none``.
+
+    Pass the ``effects`` of these calls if `journal_effects` has already worked them out.
     """
     spark = writes.sparkSession
     output_dir = output_dir or new_work_dir(spark, "journal")
-    called = writes.select("ein").union(removals.select("ein")).distinct()
 
     # The keys alone decide what a call does. Only the rows that win are then fetched in full.
-    stored = read_partitions_of(table, called).select("ein").dropna().join(called, "ein")
-    events = call_effects(stored, writes.select("seq", "ein", "on_conflict"), removals).checkpoint()
+    if effects is None:
+        effects = journal_effects(writes, removals, table).checkpoint()
     (
-        events.where(F.col("effect").isin("refused", "unknown_policy"))
+        effects.where(F.col("effect").isin("refused", "unknown_policy"))
         .select("seq", "ein", "on_conflict", F.col("effect").alias("error"))
         .write.json(f"{output_dir}/journal_errors", mode="overwrite")
     )
 
     # A write without a key is a group of its own.
     last_calls = (
-        events.where(F.col("seq").isNotNull() & F.col("effect").isin("written", "removed"))
+        effects.where(F.col("seq").isNotNull() & F.col("effect").isin("written", "removed"))
         .groupBy("ein", F.when(F.col("ein").isNull(), F.col("seq")))
         .agg(F.max(F.struct("seq", "is_removal")).alias("call"))
         .select(F.col("ein").alias("key"), "call.*")
     )
     row = whole_row(writes, table, may_have=("seq", "called_at", "on_conflict"))
     rows = writes.dropDuplicates(["seq"]).select("seq", row.alias("row"))
-    decided = (
-        last_calls.join(rows, "seq", "left")
+    changes = (
+        with_stored_digests(last_calls, table, keys=_called_keys(writes, removals))
+        .join(rows, "seq", "left")
         .withColumn("row", F.when(~F.col("is_removal"), F.col("row")))
-        .select("key", F.col("seq").alias("source_seq"), "row")
+        .select("key", F.col("seq").alias("source_seq"), "row", "stored_digest")
+        .checkpoint()
     )
-    changes = with_stored_digests(decided, table, keys=called).checkpoint()
     apply_changes(changes, table)
 
     before, after = F.col("stored_digest"), row_digest(F.col("row"))
@@ -412,6 +418,20 @@ def apply_journal(
     return changes.select("key", "source_seq", "row", change.alias("change"))
 
 
+def journal_effects(
+    writes: DataFrame,
+    removals: DataFrame,
+    table: str,
+    batch_by: Sequence[str] = (),
+    n_slices: int | None = None,
+) -> DataFrame:
+    """The `call_effects` of a journal on the keys that ``table`` has now. Changes no row."""
+    called = _called_keys(writes, removals)
+    stored = read_partitions_of(table, called).select("ein").dropna().intersectAll(called)
+    writes = writes.select(*batch_by, "seq", "ein", "on_conflict")
+    return call_effects(stored, writes, removals, batch_by, n_slices)
+
+
 def charity_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
@@ -450,20 +470,31 @@ def charity_history(
     return spark.read.parquet(f"{output_dir}/charity_history")
 
 
-def call_effects(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> DataFrame:
+def call_effects(
+    stored: DataFrame,
+    writes: DataFrame,
+    removals: DataFrame,
+    batch_by: Sequence[str] = (),
+    n_slices: int | None = None,
+) -> DataFrame:
     """The stored rows and distinct calls as one list of events, each with its ``effect``.
 
     The effect is ``written``, ``removed``, ``refused``, ``unknown_policy`` or ``none``. Events run
     in the order of ``seq`` and ``is_removal``: stored rows, which have no ``seq``, come first, and
-    a write comes before a removal of equal ``seq``. A write without a policy replaces.
+    a write comes before a removal of equal ``seq``. A write without a policy replaces. Calls that
+    are applied batch after batch run in the order of the columns ``batch_by`` before that.
 
     Nothing has to be replayed step by step. Whatever its policy, a write leaves its key present
     and a removal leaves it absent, so the event just before a call tells all that the call needs.
+    `with_neighbours` finds that event, in ``n_slices`` if given.
     """
+    ensure_checkpoint_dir(writes.sparkSession)
     events = (
-        removals.select("seq", "ein", F.lit(True).alias("is_removal"))
+        removals.select(*batch_by, "seq", "ein", F.lit(True).alias("is_removal"))
         .unionByName(writes, allowMissingColumns=True)
         .distinct()
+        # The calls that can conflict and the others are both taken from these.
+        .checkpoint()
         .unionByName(stored, allowMissingColumns=True)
         .fillna({"is_removal": False})
     )
@@ -481,8 +512,13 @@ def call_effects(stored: DataFrame, writes: DataFrame, removals: DataFrame) -> D
         .otherwise("written")
     )
     effect_alone = F.when(~is_known, "unknown_policy").when(is_removal, "none").otherwise("written")
+    order = [*batch_by, "seq", "is_removal"]
     return (
-        with_neighbours(events.where(can_conflict), "ein", ["seq", "is_removal"])
+        with_neighbours(events.where(can_conflict), "ein", order, n_slices=n_slices)
         .select(*events.columns, effect_in_turn.alias("effect"))
         .unionByName(events.where(~can_conflict).withColumn("effect", effect_alone))
     )
+
+
+def _called_keys(writes: DataFrame, removals: DataFrame) -> DataFrame:
+    return writes.select("ein").union(removals.select("ein"))

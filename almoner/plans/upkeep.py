@@ -14,7 +14,7 @@ from almoner.functions.skew import N_SALTS, split_by_key_filter
 from almoner.operators.database import export_tables, fill_budget_geography, standardize_table
 from almoner.operators.extraction import parse_profiles
 from almoner.operators.graphs import related_charity_groups, resolve_redirects
-from almoner.operators.keyed_writes import apply_journal, remove_charities
+from almoner.operators.keyed_writes import apply_journal, journal_effects, remove_charities
 from almoner.operators.reconciliation import prune_delisted
 from almoner.operators.registry import registry_state_keys
 from almoner.plans.ingest import FAILURES, decide_keys, ingest, refresh_stored_profiles
@@ -28,7 +28,14 @@ from almoner.schemas import (
     PROFILE_FIELDS,
 )
 from almoner.sources.files import CSV_OPTIONS, glob_literal, read_key_file
-from almoner.sources.tables import append_rows, create_table_from, rows_on_disk, trial_table
+from almoner.sources.tables import (
+    append_rows,
+    create_table_from,
+    partitions_for,
+    rows_on_disk,
+    trial_table,
+    unique_key,
+)
 from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 
 CYCLE_REPORT_SCHEMA = (
@@ -170,20 +177,37 @@ def maintain_table_in_place(
     calls.hint("rebalance", "week").write.parquet(by_week, partitionBy="week")
     calls = spark.read.schema(calls.schema).parquet(by_week)
     weeks = calls.groupBy("week").agg(F.count_distinct("seq", is_removal))
+    calls_per_week = dict(sorted(weeks.collect()))
+
+    # What a call does follows from the one before it, in whichever week, so one pass decides all.
+    effects_by_week = new_work_dir(spark, "effects")
+    effects = journal_effects(
+        calls.where(~is_removal),
+        calls.where(is_removal),
+        table,
+        batch_by=["week"],
+        n_slices=partitions_for(sum(calls_per_week.values())),
+    )
+    effects = effects.where(F.col("week").isNotNull() & (F.col("effect") != "none"))
+    effects.hint("rebalance", "week").write.parquet(effects_by_week, partitionBy="week")
+    effects = spark.read.schema(effects.schema).parquet(effects_by_week)
+    # Removals take nothing out of a table without this key, so there each batch decides for itself.
+    is_keyed = unique_key(spark, table) == "ein"
 
     report = []
-    for week, n_calls in sorted(weeks.collect()):
+    for week, n_calls in calls_per_week.items():
         batch = calls.where(F.col("week") == week)
         changes = apply_journal(
             batch.where(~is_removal).select(*writes.columns),
             batch.where(is_removal).select(*removals.columns),
             table,
             f"{output_dir}/weeks/{week}",
+            effects.where(F.col("week") == week) if is_keyed else None,
         )
         n_keys = changes.where(F.col("key").isNotNull()).agg(
             *[F.count_if(F.col("change") == kind) for kind in ("added", "changed", "removed")]
         )
-        n_rows = spark.table(table).count(), rows_on_disk(spark, table).count()
+        n_rows = _count_live_and_on_disk(spark, table)
         report.append((week, n_calls, *n_keys.first(), *n_rows))
 
     report_path = f"{output_dir}/weekly_report"
@@ -304,6 +328,17 @@ def recover_redirected_keys(
     return added
 
 
+def _count_live_and_on_disk(spark: SparkSession, table: str) -> tuple[int, int]:
+    """The rows of ``table`` after a finished write, and those in all of its files.
+
+    Unless a killed write has left some behind, these are the same files and are counted once.
+    """
+    live, on_disk = spark.table(table), rows_on_disk(spark, table)
+    n_on_disk = on_disk.count()
+    has_same_files = set(live.inputFiles()) == set(on_disk.inputFiles())
+    return n_on_disk if has_same_files else live.count(), n_on_disk
+
+
 def _live_table(spark: SparkSession, data_dir: str, table: str | None) -> str:
     """``table``, made from the folder's ``charities`` if it is absent, or else a trial copy."""
     snapshot = f"{data_dir}/charities.parquet"

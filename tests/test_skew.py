@@ -46,6 +46,14 @@ def test_no_task_gets_all_rows_of_a_frequent_key(spark, as_if_large):
     assert max(row["count"] for row in per_task) < 10_000
 
 
+def test_a_given_number_of_slices_is_not_merged_into_one_task(spark):
+    rows = spark.range(20_000).withColumn("key", F.lit("hot"))
+    seen = with_neighbours(rows, "key", ["id"], n_slices=64)
+    in_order = seen.where(F.col("previous.id") == F.col("id") - 1)
+    per_task = [row["count"] for row in in_order.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 19_999 and max(per_task) < 5000
+
+
 def test_the_slices_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
     rows = spark.range(5000).withColumn("key", F.lit("hot"))
     numbered = with_neighbours(rows, "key", ["id"]).select("id", "running_total")

@@ -1,7 +1,9 @@
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
+from almoner.operators import keyed_writes
 from almoner.plans import ingest, upkeep
 from almoner.schemas import PROFILE_COLUMNS
 from almoner.sources.tables import open_table, trial_table
@@ -219,6 +221,71 @@ def test_a_week_ends_on_sunday_and_may_undo_its_own_calls(spark, database, tmp_p
     assert all(date.weekday(row.week) == 0 for row in report)
 
 
+def call(seq, ein, week, **fields):
+    return {"seq": seq, "ein": ein, "called_at": START + timedelta(weeks=week), **fields}
+
+
+def test_the_calls_of_all_weeks_are_put_in_order_once(spark, tmp_path, monkeypatch):
+    # The weeks run against seq: key 1 is removed, then written, and then refused.
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": "1", "name": "Stored"}],
+        charity_writes=[
+            call(1, "1", 2, on_conflict="ABORT", name="Refused"),
+            call(2, "1", 1, on_conflict="IGNORE", name="Written"),
+        ],
+        charity_removals=[call(3, "1", 0)],
+    )
+    with_neighbours = Mock(wraps=keyed_writes.with_neighbours)
+    monkeypatch.setattr(keyed_writes, "with_neighbours", with_neighbours)
+    table = trial_table(spark, f"{folder}/charities.parquet", for_append=True)
+    report = sorted(upkeep.maintain_table_in_place(spark, folder, table, f"{folder}/out").collect())
+
+    assert [row[2:] for row in report] == [(0, 0, 1, 0, 0), (1, 0, 0, 1, 1), (0, 0, 0, 1, 1)]
+    assert spark.table(table).select("ein", "name").collect() == [("1", "Written")]
+    errors = [read_json_dataset(f"{folder}/out/weeks/{row.week}") for row in report]
+    assert errors == [[], [], [{"seq": 1, "ein": "1", "on_conflict": "ABORT", "error": "refused"}]]
+    assert with_neighbours.call_count == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_weekly_batches_take_null_and_repeated_keys(spark, tmp_path):
+    writes = [call(1, "1", 0, name="New"), call(2, None, 0), call(3, "", 0, on_conflict="MERGE")]
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": "1"}, {"ein": None}] * 2,
+        charity_writes=[*writes, call(4, "", 1, on_conflict="ignore")] * 2,
+        charity_removals=[call(5, "1", 1), call(6, None, 1)] * 2,
+    )
+    report = sorted(upkeep.maintain_table_in_place(spark, folder).collect())
+    assert [row[1:] for row in report] == [(3, 0, 2, 0, 5, 5), (3, 1, 0, 2, 4, 4)]
+
+
+def test_a_table_without_a_key_still_conflicts_after_a_removal(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        charities=[{"ein": "1"}],
+        charity_writes=[call(2, "1", 1, on_conflict="IGNORE")],
+        charity_removals=[call(1, "1", 0)],
+    )
+    table = trial_table(spark, f"{folder}/charities.parquet", key="", for_append=True)
+    report = upkeep.maintain_table_in_place(spark, folder, table).collect()
+    assert [row[1:] for row in report] == [(1, 0, 0, 0, 1, 1)] * 2
+
+
+def test_files_left_by_a_killed_write_count_only_on_disk(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, charities=[{"ein": "1"}], charity_writes=[], charity_removals=[call(1, "2", 0)]
+    )
+    table = trial_table(spark, f"{folder}/charities.parquet", for_append=True)
+    files = spark.table(table).inputFiles()
+    spark.table(table).write.parquet(f"{open_table(spark, table).folder}/_temporary/0/task_0")
+
+    (week,) = upkeep.maintain_table_in_place(spark, folder, table).collect()
+    assert (week.n_rows, week.n_rows_on_disk) == (1, 2)
+    assert spark.table(table).inputFiles() == files
+
+
 def test_the_directory_is_published_from_the_live_table(spark, database, tmp_path):
     shared_phone, details = {"phone": "313-555-0100"}, '{"phone":"(313) 555 0100","causes":[]}'
     folder = write_tables(
