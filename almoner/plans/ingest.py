@@ -17,7 +17,7 @@ from datetime import datetime
 from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.skew import N_SALTS, fits_broadcast, split_by_key_filter, spread_over_cores
@@ -53,8 +53,10 @@ from almoner.workspace import ensure_checkpoint_dir, new_work_dir
 FAILURES = ("no_page", "parse_error", "no_name")
 OUTCOMES = ("already_stored", *FAILURES, "stored")
 
-# A second pass over the captures pays once it can spare the parsing of so many pages.
+# A second pass over the captures pays once it can spare the parsing of so many pages, and of this
+# share of those that it reads again. Parsing a page costs roughly as much as reading twenty.
 MIN_SPARED_PAGES = 50_000
+MIN_SPARED_SHARE = 0.05
 
 # The byte-order marks, and the charsets that are tried if neither a mark nor a declaration fits.
 MARKED_CHARSETS = {
@@ -109,8 +111,9 @@ def ingest(
     stored = spark.table(table)
     # The outcomes depend on the table, so they are written out before it changes.
     outcomes_path = f"{output_dir or new_work_dir(spark, 'ingest')}/key_outcomes"
-    decide_keys(keys, captures, stored, base_url).write.parquet(outcomes_path, mode="overwrite")
-    outcomes = spark.read.parquet(outcomes_path)
+    decided = decide_keys(keys, captures, stored, base_url)
+    decided.write.parquet(outcomes_path, mode="overwrite")
+    outcomes = spark.read.schema(decided.schema).parquet(outcomes_path)
 
     new_rows = outcomes.where(F.col("outcome") == "stored").select(*PROFILE_COLUMNS)
     append_rows(table, new_rows)
@@ -166,33 +169,43 @@ def decide_keys(
     Each ``ein`` of ``unlisted`` is decided in the same passes, without counting as a line.
     """
     ensure_checkpoint_dir(keys.sparkSession)
-    lines = keys.select("ein", F.lit(True).alias("is_line"))
+    lines = keys.select("ein", F.lit(1).alias("n_lines"))
     if unlisted is not None:
-        lines = lines.unionByName(unlisted.select("ein"), allowMissingColumns=True)
-    n_lines = F.count("is_line").alias("n_lines")
-    listed = lines.where(F.col("ein").isNotNull()).groupBy("ein").agg(n_lines)
-    if stored is None:
-        listed = listed.withColumn("is_stored", F.lit(False))
-    else:
-        known = stored.select("ein", F.lit(True).alias("is_stored"))
-        listed = listed.join(known, "ein", "left").fillna({"is_stored": False})
+        lines = lines.unionByName(unlisted.select("ein", F.lit(0).alias("n_lines")))
 
     prefix, success = base_url + PAGE_PATH, F.when(F.col("status") < 400, F.col("seq"))
-    attempts = (
+    by_key = (
         captures.where(F.col("url").startswith(prefix))
-        .groupBy(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"))
+        .select(F.substr("url", F.lit(len(prefix) + 1)).alias("ein"), "seq", "status")
+        .unionByName(lines.where(F.col("ein").isNotNull()), allowMissingColumns=True)
+        .groupBy("ein")
         .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count("seq").alias("n_captures"),
             F.max("seq").alias("last_seq"),
             F.count(success).alias("n_successes"),
             F.max(success).alias("last_success"),
         )
     )
-    listed = listed.join(attempts, "ein", "left").checkpoint()
-    pending = listed.where(~F.col("is_stored") & F.col("last_success").isNotNull())
+    if stored is None:
+        by_key = by_key.withColumn("is_stored", F.lit(False))
+    else:
+        known = stored.select("ein", F.lit(True).alias("is_stored"))
+        by_key = by_key.join(known, "ein", "left").fillna({"is_stored": False})
+
+    is_listed, totals = F.col("n_lines").isNotNull(), Observation()
+    needs_parsing = is_listed & ~F.col("is_stored") & F.col("last_success").isNotNull()
+    by_key = by_key.observe(
+        totals,
+        F.sum("n_captures").alias("n_captures"),
+        F.sum(F.when(needs_parsing, F.col("n_successes") - 1)).alias("n_older"),
+    )
+    listed = by_key.where(is_listed).drop("n_captures").checkpoint()
+    pending = listed.where(needs_parsing)
 
     successes, is_valid = captures.where(F.col("status") < 400), F.col("verdict") == "valid"
-    n_older = pending.agg(F.sum(F.col("n_successes") - 1)).first()[0] or 0
-    if n_older < MIN_SPARED_PAGES:
+    n_captures, n_older = totals.get["n_captures"] or 0, totals.get["n_older"] or 0
+    if n_older < max(MIN_SPARED_PAGES, MIN_SPARED_SHARE * n_captures):
         parsed = parse_captures_of(pending.select("ein"), successes, base_url)
     else:
         newest = pending.select(F.col("last_success").alias("seq"))
@@ -220,9 +233,10 @@ def decide_keys(
     )
     seq = F.when(is_pending, F.when(is_valid, F.col("seq")).otherwise(F.col("last_seq")))
     return (
-        listed.join(chosen, "ein", "left")
+        pending.join(chosen, "ein", "left")
+        # The other keys are not shuffled, and go to files that readers of the new rows skip.
+        .unionByName(listed.where(~needs_parsing), allowMissingColumns=True)
         .withColumns({"outcome": outcome, "seq": seq})
-        .withColumn("profile", F.when(is_pending, F.col("profile")))
         .select("ein", "n_lines", "outcome", "seq", "profile.*")
     )
 
